@@ -7,7 +7,9 @@ from shoplake.functions.clock import HOUR_PARTS, hour_parts
 from shoplake.functions.json_text import is_json_object, utf8_text
 from shoplake.functions.values import is_blank
 from shoplake.schemas import LINE_POSITION, BronzeLines, Messages, text_ddl
+from shoplake.sources.literals import literal_rows
 from shoplake.sources.scratch import materialize
+from shoplake.sources.storage import list_names
 from shoplake.sources.tables import refuse_self_overwrite
 
 FOLDER_LEVELS = ("topic", *HOUR_PARTS)
@@ -75,9 +77,7 @@ def compact(bronze: BronzeLines, target_path: str, file_bytes: int = 256 << 20)
         .drop("file_no")
     )
     # An empty folder name is stored as Spark's null partition, and read back as null.
-    stored = _replace_folders(dealt, target_path, ("day_folder",)).selectExpr(
-        "coalesce(day_folder, '') AS day_folder", "value", "_metadata.file_name"
-    )
+    stored = _replace_folders(dealt, target_path, ("day_folder",)).fillna({"day_folder": ""})
     texts = (
         stored.groupBy("day_folder", "value")
         .agg(F.count("*").alias("copies"))
@@ -97,4 +97,8 @@ def _replace_folders(lines: DataFrame, path: str, levels: tuple[str, ...]) -> Da
     refuse_self_overwrite(lines, path)
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*levels).text(path)
-    return lines.sparkSession.read.schema(text_ddl(("value", *levels))).text(path, lineSep="\n")
+    spark = lines.sparkSession
+    if not any(name.startswith(f"{levels[0]}=") for name in list_names(spark, path)):
+        return literal_rows(spark, [], text_ddl(("value", *levels, "file_name")))
+    stored = spark.read.schema(text_ddl(("value", *levels))).text(path, lineSep="\n")
+    return stored.select("*", "_metadata.file_name")

@@ -1,0 +1,191 @@
+"""The command line. Each parameter of a job is an option, and inputs are given as locations."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from types import UnionType
+from typing import get_args, get_origin
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from shoplake import schemas
+from shoplake.commands import COMMANDS
+from shoplake.ml.registry import EXPERIMENT, MODEL_NAME, ModelRegistry
+from shoplake.plans import runs
+from shoplake.plans.lake import Lake
+from shoplake.quality.validation import QualityGateError
+from shoplake.session import build_session, object_store_settings
+from shoplake.sources.database import SETTINGS_PREFIX, Database
+from shoplake.sources.lines import read_exports, read_lines, stream_lines
+from shoplake.sources.tables import read_table, replace_table, stream_table
+from shoplake.sources.topics import Topic, open_topic, union_sources
+from shoplake.sources.versioned import VersionedTable
+from shoplake.streaming.runner import UNTIL_DRAINED, Trigger, await_all
+
+log = logging.getLogger(__name__)
+
+GATE_FAILED = 1
+
+# The runs that report a failed gate in their result, and the rows that show it.
+_GATE_FAILURES = {runs.run_gated: "status = 'failed'", runs.run_end_to_end: "NOT gate_passed"}
+
+
+@dataclass(frozen=True)
+class _Opener:
+    """Turns the text of an option into what a job's parameter needs."""
+
+    spark: SparkSession
+    source_options: Mapping[str, str]
+
+    def topic(self, location: str) -> Topic:
+        return open_topic(location, self.source_options)
+
+    def topics(self, locations: Sequence[str]) -> dict[str, Topic]:
+        return {name: self.topic(location) for name, location in map(_pair, locations)}
+
+    def stream(self, path: str, schema: str) -> DataFrame:
+        return stream_table(self.spark, path, schema, **self.source_options)
+
+    def source_customers(self, location: str) -> DataFrame:
+        if not location.startswith("table:"):
+            return read_table(self.spark, location, schemas.text_ddl(schemas.CUSTOMER_FIELDS))
+        database = Database.from_session(self.spark)
+        if database is None:
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to read {location}.")
+        return database.extract(self.spark, location.removeprefix("table:"), schemas.CUSTOMER_FIELDS)
+
+    def registry(self, root: str) -> ModelRegistry:
+        name = self.spark.conf.get("spark.shoplake.model.name", MODEL_NAME)
+        experiment = self.spark.conf.get("spark.shoplake.model.experiment", EXPERIMENT)
+        return ModelRegistry(self.spark, root, name, experiment)
+
+
+@dataclass(frozen=True)
+class _Input:
+    """How one type of parameter is described and opened."""
+
+    help: str
+    open: Callable[[_Opener, object], object]
+    nargs: str | None = None
+
+
+_TOPIC = "kafka://host:port/topic, or a folder of archived messages"
+_INPUTS = {
+    schemas.CsvLines: _Input("folder of CSV exports", lambda o, path: read_exports(o.spark, path)),
+    schemas.SourceCustomers: _Input("Parquet folder, or table:NAME", _Opener.source_customers),
+    schemas.Messages: _Input(_TOPIC, lambda o, place: o.topic(place).read(o.spark)),
+    schemas.MessageStream: _Input(_TOPIC, lambda o, place: o.topic(place).stream(o.spark)),
+    schemas.SourcedMessages: _Input(
+        "NAME=TOPIC for each topic",
+        lambda o, places: union_sources({n: t.read(o.spark) for n, t in o.topics(places).items()}),
+        nargs="+",
+    ),
+    schemas.SourcedStream: _Input(
+        "NAME=TOPIC for each topic",
+        lambda o, places: union_sources({n: t.stream(o.spark) for n, t in o.topics(places).items()}),
+        nargs="+",
+    ),
+    schemas.BronzeLines: _Input("bronze folder", lambda o, path: read_lines(o.spark, path)),
+    schemas.BronzeStream: _Input("bronze folder", lambda o, path: stream_lines(o.spark, path, **o.source_options)),
+    schemas.Silver: _Input("silver table", lambda o, path: read_table(o.spark, path, schemas.SILVER_SCHEMA)),
+    schemas.StoredSilver: _Input("silver table", lambda o, path: read_table(o.spark, path)),
+    schemas.SilverStream: _Input("appended silver table", lambda o, path: o.stream(path, schemas.SILVER_SCHEMA)),
+    schemas.Requests: _Input("Parquet requests", lambda o, path: read_table(o.spark, path, schemas.REQUEST_SCHEMA)),
+    schemas.RequestStream: _Input("Parquet requests", lambda o, path: o.stream(path, schemas.REQUEST_SCHEMA)),
+    Topic: _Input(_TOPIC, _Opener.topic),
+    VersionedTable: _Input("versioned table", lambda o, root: VersionedTable(o.spark, root)),
+    ModelRegistry: _Input("registry folder", _Opener.registry),
+    Lake: _Input("root folder of the lake", lambda o, root: Lake.under(o.spark, root)),
+    Trigger: _Input(
+        "time between batches (default: '30 seconds'), or 'drain' to stop at the end of the input",
+        lambda o, pace: UNTIL_DRAINED if pace == "drain" else {"processingTime": pace},
+    ),
+}
+_FROM_SESSION = {SparkSession: lambda spark: spark, Database | None: Database.from_session}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a quality gate failed, and 0 otherwise."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    store = object_store_settings(args.s3_endpoint) if args.s3_endpoint else {}
+    spark = build_session(f"shoplake {args.command}", store | dict(args.conf))
+    job = COMMANDS[args.command]
+    try:
+        result = job(**_arguments(job, args, _Opener(spark, dict(args.source_option))))
+    except QualityGateError as error:
+        log.error("%s", error)
+        return GATE_FAILED
+    _deliver(result, args.output)
+    if job in _GATE_FAILURES and not result.where(_GATE_FAILURES[job]).isEmpty():
+        return GATE_FAILED
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
+    common = argparse.ArgumentParser(add_help=False)
+    shared = common.add_argument_group("options of every command")
+    pairs = {"action": "append", "default": [], "type": _pair, "metavar": "KEY=VALUE"}
+    shared.add_argument("--conf", **pairs, help="a Spark setting")
+    shared.add_argument("--source-option", **pairs, help="an option for topics and file streams")
+    shared.add_argument("--s3-endpoint", help="URL of the S3-compatible store behind s3a:// paths")
+    shared.add_argument("--output", help="store the result as Parquet instead of showing its start")
+
+    parser = argparse.ArgumentParser(prog="shoplake", description="A shop's customer lakehouse.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in COMMANDS.items():
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.annotation not in _FROM_SESSION:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+    return parser
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    kind, required = parameter.annotation, parameter.default is parameter.empty
+    if kind in _INPUTS:
+        return {"required": required, "help": _INPUTS[kind].help, "nargs": _INPUTS[kind].nargs}
+    if kind is bool:
+        return {"action": "store_true"}
+    return {
+        "required": required,
+        "help": None if required else f"default: {parameter.default}",
+        "nargs": "+" if get_origin(kind) is Sequence else None,
+        "type": get_args(kind)[0] if get_origin(kind) in (Sequence, UnionType) else kind,
+    }
+
+
+def _arguments(job: Callable, args: argparse.Namespace, opener: _Opener) -> dict:
+    values = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        kind, given = parameter.annotation, getattr(args, name, None)
+        if kind in _FROM_SESSION:
+            values[name] = _FROM_SESSION[kind](opener.spark)
+        elif given is not None:
+            values[name] = _INPUTS[kind].open(opener, given) if kind in _INPUTS else given
+    return values
+
+
+def _deliver(result: object, output: str | None) -> None:
+    if isinstance(result, StreamingQuery):
+        await_all(result)
+    elif isinstance(result, tuple):
+        await_all(*result)
+    elif not isinstance(result, DataFrame):
+        print(result)
+    elif output:
+        replace_table(result, output)
+    else:
+        result.show(truncate=80)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value

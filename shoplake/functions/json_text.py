@@ -5,6 +5,7 @@ documents and respells numbers (12.30 becomes '12.3'). Raw messages need better:
 whole or unreadable, and text columns show what was sent.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ _STRING = f'"{_STRING_BODY}"'
 _EXPONENT = r"[eE][+-]?\d++"
 _RESPELLED_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0(?!\d)"
 _SPELLED_NESTING = 8
+# Random, so that no message can pass for whole by ending the frame itself.
+_FRAME_END = secrets.token_hex(8)
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -54,7 +57,7 @@ def parse_objects(
     frame = F.col("_frame")
     whole = _is_closed(frame) & (frame["fault"].isNull() | is_json_object(text))
     parsed = evaluate_once(rows, "_frame", framed)
-    return evaluate_once(parsed, into, F.when(whole, F.get(frame["values"], 0))).drop("_frame")
+    return evaluate_once(parsed, into, F.when(whole, F.get(frame["parts"]["text"], 0))).drop("_frame")
 
 
 def spelled_container(text: Column | str, name: str, parsed: Column, spelled: Iterable[str]) -> Column:
@@ -114,12 +117,13 @@ def indent_json(rows: DataFrame, text: Column | str, into: str) -> DataFrame:
 
 def _parse_framed(text: Column | str, value_type: str) -> Column:
     """Parse the text inside a frame whose end the parser only reaches if the text is whole."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, f"values array<{value_type}>, closed boolean, fault string", _STRICT)
+    framed = F.concat(F.lit('{"parts":{"text":['), text, F.lit(f'],"{_FRAME_END}":null}}}}'))
+    return F.from_json(framed, f"parts map<string, array<{value_type}>>, fault string", _STRICT)
 
 
 def _is_closed(frame: Column) -> Column:
-    return frame["closed"].isNotNull() & F.array_size(frame["values"]).eqNullSafe(1)
+    ends_in_place = F.map_keys(frame["parts"]).eqNullSafe(F.lit(["text", _FRAME_END]))
+    return ends_in_place & F.array_size(frame["parts"]["text"]).eqNullSafe(1)
 
 
 def _parses_cleanly(text: Column | str, value_type: str) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def _standardized(customers: DataFrame) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, segments: int, starts: int) -> list[Point]:
-    vectors = points.select(F.array(*NUMERIC_FEATURES).alias("features"))
+    vectors = points.select(array_to_vector(F.array(*NUMERIC_FEATURES)).alias("features"))
     runs = [KMeans(k=segments, seed=SEED + n, maxIter=100, tol=0.005).fit(vectors) for n in range(starts)]
     best = min(runs, key=lambda run: run.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

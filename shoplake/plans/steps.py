@@ -2,9 +2,9 @@
 
 import json
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -41,5 +41,5 @@ class Steps:
                 return action()
             except Exception:
                 log.exception("Step %s failed; retrying in %s seconds.", name, self.retry_delay_seconds)
-                time.sleep(self.retry_delay_seconds)
+                sleep(self.retry_delay_seconds)
         return action()
