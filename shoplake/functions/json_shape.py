@@ -1,0 +1,113 @@
+"""JSON whose shape is unknown: listing an object's members, and indenting a value."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoplake.functions.json_text import STRING, STRING_BODY, parse_objects
+from shoplake.functions.values import evaluate_once
+
+# A control character, which valid JSON cannot contain.
+_CUT = "\x01"
+# A name, a scalar or nothing, and then the punctuation or the end of text that follows it.
+_TOKEN = rf'\G\s*+({STRING}|[\w.+-]*+)\s*+([,:\[\]{{}}]|\z)'
+# The punctuation that does not change the depth, and how it is laid out.
+_SAME_DEPTH = {
+    f"{_CUT}:": ": ",
+    f"{_CUT},": ",\n",
+    f"{_CUT}{{{_CUT}}}": "{}",
+    f"{_CUT}[{_CUT}]": "[]",
+}
+
+
+def explode_members(rows: DataFrame, text: Column | str) -> DataFrame:
+    """One row per top-level member of each whole object: `member_no`, `name` and `json_type`.
+
+    Of a repeated name, the last value counts. An empty object gives one row with all three null.
+
+    Read as text, the number 1 and the string "1" look alike. So every string, names included, is
+    given a leading `s` before parsing, and a value's first character then tells its type.
+    """
+    marked = F.regexp_replace(text, f'"({STRING_BODY}")', '"s$1')
+    objects = parse_objects(rows, marked, "map<string, string>", "_members")
+    entries = F.posexplode_outer(_last_entries(F.col("_members"))).alias("member_no", "_entry")
+    return (
+        objects.where("_members IS NOT NULL")
+        .select(*rows.columns, entries)
+        .select(
+            *rows.columns,
+            "member_no",
+            F.substr("_entry.key", F.lit(2)).alias("name"),
+            _type_of_marked(F.col("_entry.value")).alias("json_type"),
+        )
+    )
+
+
+def indent_json(rows: DataFrame, text: Column | str, into: str) -> DataFrame:
+    """Add `into`: valid JSON `text` with one member per line, indented two spaces a level.
+
+    Only white space changes. The text is cut before every bracket that changes the depth, which
+    leaves pieces of constant depth, and each piece is indented on its own.
+    """
+    cut = F.regexp_replace(text, _TOKEN, f"$1{_CUT}$2")
+    for punctuation, layout in _SAME_DEPTH.items():
+        cut = F.replace(cut, F.lit(punctuation), F.lit(layout))
+    pieces = F.transform(
+        F.array_remove(F.split(cut, _CUT), ""), lambda piece, index: _piece(index + 1, piece)
+    )
+    indented = _join_indented(F.col("_pieces")).alias(into)
+    return evaluate_once(rows, "_pieces", pieces).select(*rows.columns, indented)
+
+
+def _last_entries(members: Column) -> Column:
+    entries, names = F.map_entries(members), F.map_keys(members)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def _type_of_marked(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _piece(number: Column, text: Column) -> Column:
+    return F.struct(number.alias("number"), text.alias("text"))
+
+
+def _join_indented(pieces: Column) -> Column:
+    """Indent and join numbered pieces that each start with a bracket.
+
+    If piece n is the k-th to open, the other n - k have closed and the depth after it is 2k - n;
+    likewise n - 2k for the k-th to close. So no running total over the pieces is needed.
+    """
+
+    def opens(piece: Column) -> Column:
+        return piece["text"].startswith("{") | piece["text"].startswith("[")
+
+    def at_depth(text: Column, depth: Column) -> Column:
+        return F.replace(text, F.lit("\n"), F.rpad(F.lit("\n"), 1 + 2 * depth, " "))
+
+    def opening(piece: Column, index: Column) -> Column:
+        text = F.overlay(piece["text"], F.lit("\n"), pos=2, len=0)
+        return _piece(piece["number"], at_depth(text, 2 * (index + 1) - piece["number"]))
+
+    def closing(piece: Column, index: Column) -> Column:
+        text = F.concat(F.lit("\n"), piece["text"])
+        return _piece(piece["number"], at_depth(text, piece["number"] - 2 * (index + 1)))
+
+    indented = F.concat(
+        F.transform(F.filter(pieces, opens), opening),
+        F.transform(F.filter(pieces, lambda piece: ~opens(piece)), closing),
+    )
+    # A scalar or an empty container is a single piece, and stays as it is.
+    in_order = F.when(F.size(pieces) > 1, F.sort_array(indented)).otherwise(pieces)
+    return F.array_join(in_order["text"], "")

@@ -1,30 +1,40 @@
-"""Strict JSON handling on top of `from_json`.
+"""Strict JSON parsing on top of `from_json`.
 
 Left to itself, `from_json` ignores whatever follows the first value, keeps parts of broken
 documents and respells numbers (12.30 becomes '12.3'). Raw messages need better: a value is either
 whole or unreadable, and text columns show what was sent.
+
+To know that a text is whole, it is parsed inside a frame:
+
+    {"parts": {"text": [<the text>], "<end mark>": null}}
+
+The parser only finds one value in `text`, followed directly by the end mark, if the text is neither
+cut off nor followed by anything else.
 """
 
+import operator
 import secrets
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import as_column, evaluate_once
+from shoplake.functions.values import as_column
+
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+STRING = f'"{STRING_BODY}"'
 
-_STRICT = {
+_STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
-_EXPONENT = r"[eE][+-]?\d++"
-_RESPELLED_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0(?!\d)"
-_SPELLED_NESTING = 8
 # Random, so that no message can pass for whole by ending the frame itself.
-_FRAME_END = secrets.token_hex(8)
+_END_MARK = secrets.token_hex(4)
+# The numbers that the parser respells: those with a fraction or an exponent, and negative zero.
+_RESPELLED_NUMBER = r"-?\d++[.eE][\d.eE+-]++|-0"
+_SPELLED_NESTING = 8
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -33,158 +43,106 @@ def utf8_text(value: Column | str) -> Column:
 
 
 def is_json_value(text: Column | str) -> Column:
-    """Whether the text is exactly one JSON value of any type."""
-    return _parses_cleanly(text, "string")
+    """Whether the text is exactly one JSON value of any type. Never null."""
+    return is_json_object(text) | _parses_cleanly(text, "string")
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one JSON object. Null for null text."""
-    return as_column(text).rlike(r"\A\s*+\{") & _parses_cleanly(text, "struct<>")
+    """Whether the text is exactly one JSON object. Never null."""
+    return F.exists(
+        F.array(_parse_framed(text, "struct<>")),
+        lambda frame: _is_clean(frame) & _framed_value(frame).isNotNull(),
+    )
 
 
 def parse_objects(
-    rows: DataFrame, text: Column | str, schema: str, into: str, spelled: Iterable[str]
+    rows: DataFrame, text: Column | str, sql_type: str, into: str, spelled: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the struct column `into`, which is null unless `text` is one whole JSON object.
+    """Add the struct or map column `into`, which is null unless `text` is one whole JSON object.
 
-    A field of the wrong JSON type is null and costs the object nothing else. Numbers under the
-    names in `spelled` keep their spelling when the schema reads them as text.
+    A field of the wrong JSON type is null and costs the object nothing else. `spelled` lists the
+    text fields, as dotted paths, in which a JSON number must keep its spelling.
 
-    Sound text is parsed once. Only when the parser reports a fault does a second, schemaless pass
-    tell a mistyped field from broken syntax.
+    Ordinary text is parsed once. A second pass is only spent on a row with a fault, to tell a
+    mistyped field from broken syntax, or with a respelled number, to read that as a string.
     """
-    framed = _parse_framed(_quote_numbers(text, spelled), f"struct<{schema}>")
-    frame = F.col("_frame")
-    whole = _is_closed(frame) & (frame["fault"].isNull() | is_json_object(text))
-    parsed = evaluate_once(rows, "_frame", framed)
-    return evaluate_once(parsed, into, F.when(whole, F.get(frame["parts"]["text"], 0))).drop("_frame")
+    source = F.col("_text")
 
+    def whole_object(frame: Column) -> Column:
+        parsed = _framed_value(frame)
+        if spelled:
+            respelled = reduce(operator.or_, (_is_respelled(source, parsed, p) for p in spelled))
+            reparsed = F.from_json(_quote_numbers(source, spelled), sql_type)
+            parsed = F.when(respelled, reparsed).otherwise(parsed)
+        has_sound_syntax = frame["fault"].isNull() | is_json_object(source)
+        return F.when(_is_closed(frame) & has_sound_syntax, parsed)
 
-def spelled_container(text: Column | str, name: str, parsed: Column, spelled: Iterable[str]) -> Column:
+    # As a generator, the parsing is not copied into every filter that mentions its result.
+    result = F.explode_outer(F.transform(F.array(_parse_framed(source, sql_type)), whole_object))
+    return rows.withColumn("_text", as_column(text)).select(*rows.columns, result.alias(into))
+
+
+def spelled_container(
+    text: Column | str, path: str, parsed: Column, spelled: Sequence[str]
+) -> Column:
     """Restore the original spacing of an object or array that `parse_objects` read as text.
 
-    `parsed` is the field `name` as parsed, and `spelled` is what was passed to the parser. Other
+    `parsed` is the field at `path` as parsed, and `spelled` is what was passed to the parser. Other
     values pass through, as do containers nested more than eight deep, which stay compact.
     """
-    container = "(?!)"
-    for _ in range(_SPELLED_NESTING):
-        container = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{container})*+[\]}}]'
-    candidates = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*+:\s*+(?=({container}))'))
-    same_content = F.filter(
-        candidates, lambda raw: F.get_json_object(_quote_numbers(raw, spelled), "$") == parsed
-    )
-    is_container = F.substring(parsed, 1, 1).isin("{", "[")
-    return F.coalesce(F.when(is_container, F.try_element_at(same_content, F.lit(-1))), parsed)
-
 
-def member_types(text: Column | str) -> Column:
-    """The (name, json_type) pairs of a valid object; of a repeated name, the last value counts.
-
-    Read as text, the number 1 and the string "1" look alike. So every string, names included, is
-    given a leading `s` before parsing, and a value's first character tells its type.
-    """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    members = F.array(F.from_json(marked, "map<string, string>"))
-    return F.transform(
-        F.flatten(F.transform(members, _last_entries)),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("name"),
-            _type_of_marked(entry["value"]).alias("json_type"),
-        ),
-    )
+    def has_parsed_content(candidate: Column) -> Column:
+        readings = (candidate, _quote_numbers(candidate, spelled))
+        return parsed.isin(*(F.get_json_object(reading, "$") for reading in readings))
 
+    container = "(?!)"
+    for _ in range(_SPELLED_NESTING):
+        container = rf'[\[{{](?:{STRING}|[^"\[\]{{}}]++|{container})*+[\]}}]'
+    candidates = F.regexp_extract_all(text, F.lit(f"{_member_start([path])}(?=({container}))"))
+    original = F.try_element_at(F.filter(candidates, has_parsed_content), F.lit(-1))
+    is_container = parsed.startswith("{") | parsed.startswith("[")
+    return F.coalesce(F.when(is_container, original), parsed)
 
-def indent_json(rows: DataFrame, text: Column | str, into: str) -> DataFrame:
-    """Add `into`: valid JSON `text` with one member per line, indented two spaces a level.
 
-    Only white space changes. The text is cut before every bracket, which leaves pieces of constant
-    depth, and each piece is indented on its own.
-    """
-    compact = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\s]++)*+)\s++', "$1")
-    spaced = F.regexp_replace(compact, rf'\G(?:{_STRING}|[^":]++)*+:', "$0 ")
-    broken = F.regexp_replace(spaced, rf'\G(?:{_STRING}|[^",]++)*+,', "$0\n")
-    atom = rf'{_STRING}|\{{\}}|\[\]|[^"\[\]{{}}]++'
-    pieces = F.regexp_extract_all(broken, F.lit(rf"(?:{atom}|.)(?:{atom})*+"), 0)
-    numbered = F.transform(
-        pieces, lambda piece, index: F.struct((index + 1).alias("number"), piece.alias("text"))
-    )
-    return (
-        evaluate_once(rows, "_pieces", numbered)
-        .withColumn(into, _join_indented(F.col("_pieces")))
-        .drop("_pieces")
-    )
+def _parse_framed(text: Column | str, sql_type: str) -> Column:
+    framed = F.concat(F.lit('{"parts":{"text":['), text, F.lit(f'],"{_END_MARK}":null}}}}'))
+    schema = f"parts map<string, array<{sql_type}>>, fault string"
+    return F.from_json(framed, schema, _STRICT_OPTIONS)
 
 
-def _parse_framed(text: Column | str, value_type: str) -> Column:
-    """Parse the text inside a frame whose end the parser only reaches if the text is whole."""
-    framed = F.concat(F.lit('{"parts":{"text":['), text, F.lit(f'],"{_FRAME_END}":null}}}}'))
-    return F.from_json(framed, f"parts map<string, array<{value_type}>>, fault string", _STRICT)
+def _framed_value(frame: Column) -> Column:
+    return F.get(frame["parts"]["text"], 0)
 
 
 def _is_closed(frame: Column) -> Column:
-    ends_in_place = F.map_keys(frame["parts"]).eqNullSafe(F.lit(["text", _FRAME_END]))
+    ends_in_place = F.map_keys(frame["parts"]).eqNullSafe(F.lit(["text", _END_MARK]))
     return ends_in_place & F.array_size(frame["parts"]["text"]).eqNullSafe(1)
 
 
-def _parses_cleanly(text: Column | str, value_type: str) -> Column:
-    return F.exists(
-        F.array(_parse_framed(text, value_type)),
-        lambda frame: _is_closed(frame) & frame["fault"].isNull(),
-    )
+def _is_clean(frame: Column) -> Column:
+    return frame["fault"].isNull() & _is_closed(frame)
 
 
-def _quote_numbers(text: Column | str, names: Iterable[str]) -> Column:
-    """Quote the numbers under `names` that the parser would respell. Validity is unaffected."""
-    text = as_column(text)
-    member = rf'("(?:{"|".join(names)})"\s*+:\s*+)({_RESPELLED_NUMBER})'
-    may_have_one = text.rlike(r"[:\s](?:-0|-?\d++[.eE])")
-    return F.when(may_have_one, F.regexp_replace(text, member, '$1"$2"')).otherwise(text)
+def _parses_cleanly(text: Column | str, sql_type: str) -> Column:
+    return F.exists(F.array(_parse_framed(text, sql_type)), _is_clean)
 
 
-def _last_entries(members: Column) -> Column:
-    entries, names = F.reverse(F.map_entries(members)), F.reverse(F.map_keys(members))
-    last_of_each = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
-    return F.when(F.size(F.array_distinct(names)) == F.size(members), entries).otherwise(last_of_each)
+def _member_start(paths: Sequence[str]) -> str:
+    """The pattern of a member up to its value, for the last name of any of the paths."""
+    names = list(dict.fromkeys(path.rpartition(".")[2] for path in paths))
+    # A pattern that starts with plain text is searched for several times faster.
+    name = names[0] if len(names) == 1 else f"(?:{'|'.join(names)})"
+    return rf'"{name}"\s*+:\s*+'
 
 
-def _type_of_marked(value: Column) -> Column:
-    first = F.substring(value, 1, 1)
-    return (
-        F.when(value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+def _is_respelled(text: Column, parsed: Column, path: str) -> Column:
+    """Whether the field may have been respelled. Most values rule that out without a search."""
+    value = reduce(operator.getitem, path.split("."), parsed)
+    looks_respelled = value.contains(".") | value.isin("0", '"Infinity"', '"-Infinity"')
+    return looks_respelled.eqNullSafe(True) & text.rlike(
+        f"{_member_start([path])}(?:{_RESPELLED_NUMBER})"
     )
 
 
-def _join_indented(pieces: Column) -> Column:
-    """Indent and join numbered pieces that each start with a bracket.
-
-    If piece n is the k-th to open, the other n - k have closed and the depth after it is 2k - n;
-    likewise n - 2k for the k-th to close. So no running total over the pieces is needed.
-    """
-
-    def opens(piece: Column) -> Column:
-        return F.substring(piece["text"], 1, 1).isin("{", "[")
-
-    def indented(piece: Column, text: Column, depth: Column) -> Column:
-        line_break = F.concat(F.lit("\n"), F.repeat(F.lit("  "), depth))
-        lines = F.replace(text, F.lit("\n"), line_break)
-        return F.struct(piece["number"].alias("number"), lines.alias("text"))
-
-    opening = F.transform(
-        F.filter(pieces, opens),
-        lambda piece, i: indented(
-            piece, F.overlay(piece["text"], F.lit("\n"), 2, 0), 2 * (i + 1) - piece["number"]
-        ),
-    )
-    closing = F.transform(
-        F.filter(pieces, lambda piece: ~opens(piece)),
-        lambda piece, i: indented(
-            piece, F.concat(F.lit("\n"), piece["text"]), piece["number"] - 2 * (i + 1)
-        ),
-    )
-    in_order = F.when(F.size(pieces) > 1, F.sort_array(F.concat(opening, closing))).otherwise(pieces)
-    return F.array_join(in_order["text"], "")
+def _quote_numbers(text: Column, paths: Sequence[str]) -> Column:
+    return F.regexp_replace(text, f"({_member_start(paths)})({_RESPELLED_NUMBER})", '$1"$2"')

@@ -2,9 +2,10 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
 never grows, and the number of passes is polylogarithmic in the size of the largest component.
+Every edge leads from a `child` to a smaller `parent`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import hot_keys, salted_join
@@ -14,18 +15,20 @@ from shoplake.sources.scratch import materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """For links given as two columns, return (node, root): the smallest node of its component.
 
-    Roots themselves have no row.
+    Roots themselves have no row. Each pass is stored, so a lost executor costs one pass at most.
     """
     first, second = links.columns
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("child"), F.least(first, second).alias("parent")
     )
     edges = materialize(edges.distinct(), "edges")
-    while True:
-        hot = hot_keys(edges, "child", "parent")
-        edges = materialize(_small_star(_large_star(edges, hot["parent"]), hot["child"]), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
+    settled = edges.isEmpty()
+    while not settled:
+        hot, progress = hot_keys(edges, "child", "parent"), Observation()
+        rehung = _small_star(_large_star(edges, hot["parent"]), hot["child"])
+        edges = materialize(rehung.observe(progress, F.count_if("moved").alias("moved")), "edges")
+        settled = progress.get["moved"] == 0
+    return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -45,9 +48,11 @@ def _large_star(edges: DataFrame, hot_parents: list) -> DataFrame:
 def _small_star(edges: DataFrame, hot_children: list) -> DataFrame:
     """Leave every child its lowest parent, and hang its other parents from that one."""
     is_other = F.col("parent") != F.col("lowest")
-    rehung = salted_join(edges, _lowest_parents(edges), "child", hot_children, spread_by="parent").select(
-        F.when(is_other, F.col("parent")).otherwise(F.col("child")).alias("child"),
-        F.col("lowest").alias("parent"),
-        (F.col("moved") | is_other).alias("moved"),
+    return (
+        salted_join(edges, _lowest_parents(edges), "child", hot_children, spread_by="parent")
+        .groupBy(
+            F.when(is_other, F.col("parent")).otherwise(F.col("child")).alias("child"),
+            F.col("lowest").alias("parent"),
+        )
+        .agg(F.bool_or(F.col("moved") | is_other).alias("moved"))
     )
-    return rehung.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved"))

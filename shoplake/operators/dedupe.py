@@ -22,7 +22,22 @@ def latest_per_key(
 
     `aggregates` are computed over all rows of the key in the same pass and added as columns.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    grouped = rows.groupBy(*keys).agg(winner, *(v.alias(name) for name, v in aggregates.items()))
-    return grouped.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
+    # Structs compare field by field, so the order decides and the other columns only break ties.
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winner = F.max(F.struct(*order, *others)).alias("_winner")
+    figures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(winner, *figures).select(*columns, *aggregates)
+
+
+def merge_action(incoming_column: str) -> Column:
+    """What a merge does to a key, as an aggregate over its stored row and its incoming rows.
+
+    `incoming_column` is null on the stored row only. The result is kept, inserted or updated.
+    """
+    incoming = F.count(incoming_column)
+    return (
+        F.when(incoming == 0, "kept")
+        .when(incoming == F.count("*"), "inserted")
+        .otherwise("updated")
+    )

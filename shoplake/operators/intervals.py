@@ -17,27 +17,33 @@ def sum_covering(points: DataFrame, spans: DataFrame, measures: Sequence[str]) -
     All three columns are integers from 0 to `OPEN_END`, which lies beyond any day number. Points
     that no span covers get null sums.
 
-    Each span is cut into aligned pieces whose lengths are powers of two, and a point looks up the
-    one piece of each length that contains it. So a span is never expanded into all its points and
-    nothing is ever subtracted: an extreme value cannot blur the sums after its span has ended.
+    Each span is cut into aligned pieces whose lengths are powers of two: 3 to 14 becomes 3-4, 4-8,
+    8-12 and 12-14. A point looks up the one piece of each length that contains it. So a span is
+    never expanded into all its points and nothing is ever subtracted: an extreme value cannot blur
+    the sums after its span has ended.
     """
     totals = [F.sum(name).alias(name) for name in measures]
     level = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1)))
+    # Pieces `low` to `high - 1` of a level lie inside the span. Only an outermost one can lack
+    # the partner with which it would form a piece of the next level.
+    unpaired = F.expr("array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL))")
     pieces = (
         spans.withColumn("level", level)
         .withColumn("low", F.expr("shiftright(start - 1, level) + 1"))
         .withColumn("high", F.expr("shiftright(stop, level)"))
         .where("low < high")
-        .withColumn(
-            "piece",
-            F.expr("explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"),
-        )
+        .withColumn("piece", F.explode(unpaired))
         .where("piece IS NOT NULL")
         .groupBy("level", "piece")
         .agg(*totals)
     )
-    lookups = points.withColumn("level", level).withColumn("piece", F.expr("shiftright(point, level)"))
-    return lookups.join(pieces, ["level", "piece"], "left").groupBy("point").agg(*totals)
+    return (
+        points.withColumn("level", level)
+        .withColumn("piece", F.expr("shiftright(point, level)"))
+        .join(pieces, ["level", "piece"], "left")
+        .groupBy("point")
+        .agg(*totals)
+    )
 
 
 def merge_close_spans(spans: DataFrame, key: str, count: str, gap_ms: int) -> DataFrame:

@@ -12,6 +12,7 @@ from shoplake.operators.ordered import with_running
 from shoplake.sources.scratch import materialize
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 4
 _MAX_SALTS = 2_000
 
 
@@ -21,11 +22,12 @@ def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     One pass with a fixed-size frequent-items sketch finds them; there are at most 2,000.
     """
     salts = _salt_count(rows)
-    sketches = [F.expr(f"approx_top_k({c}, {salts}, {max(10 * salts, 1000)}) AS {c}") for c in columns]
+    tracked = max(10 * salts, 1_000)
+    sketches = [F.expr(f"approx_top_k({name}, {salts}, {tracked}) AS {name}") for name in columns]
     found = rows.agg(F.count("*").alias("_rows"), *sketches).first()
     return {
-        column: [top["item"] for top in found[column] if top["count"] * salts >= found["_rows"]]
-        for column in columns
+        name: [top["item"] for top in found[name] if top["count"] * salts >= found["_rows"]]
+        for name in columns
     }
 
 
@@ -40,11 +42,15 @@ def salted_join(
     if not hot:
         return facts.join(table, key, how)
     salts = _salt_count(facts)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    group = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).otherwise(0)
-    all_groups = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = facts.withColumn(_SALT, group).join(table.withColumn(_SALT, all_groups), [key, _SALT], how)
-    return joined.drop(_SALT)
+    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
+    dealt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+    own_group = F.when(is_hot, dealt).otherwise(0)
+    every_group = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        facts.withColumn(_SALT, own_group)
+        .join(table.withColumn(_SALT, every_group), [key, _SALT], how)
+        .drop(_SALT)
+    )
 
 
 def lookup(
@@ -72,14 +78,18 @@ def as_of_join(
     """
     payload = [name for name in versions.columns if name not in (key, time, tiebreak)]
     timeline = (
-        versions.where(F.col(key).isNotNull())
+        versions.where(F.isnotnull(key))
         .select(key, time, F.struct(time, tiebreak, *payload).alias("_version"))
         .unionByName(facts, allowMissingColumns=True)
-        .withColumns({"_key": F.struct(key), "_is_fact": F.col("_version").isNull()})
+        .withColumn("_is_fact", F.isnull("_version"))
+    )
+    return (
+        with_running(timeline, [key], [time, "_is_fact", spread_by], maxima=["_version"])
+        .where("_is_fact")
+        .select(*facts.columns, F.col("_version_before").alias("version"))
     )
-    carried = with_running(timeline, ["_key"], [time, "_is_fact", spread_by], maxima=["_version"])
-    return carried.where("_is_fact").select(*facts.columns, F.col("_version_before").alias("version"))
 
 
 def _salt_count(rows: DataFrame) -> int:
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_SALTS_PER_TASK * tasks, _MAX_SALTS)

@@ -4,7 +4,7 @@ A plain window sends all rows of a key to one task. These operators cut each key
 consecutive blocks, work inside the blocks, and pass only a row or two per block between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.sources.scratch import materialize
 
 _BLOCK = "_block"
-_EARLIER = (Window.unboundedPreceding, -1)
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def with_previous(
@@ -24,13 +24,12 @@ def with_previous(
     consecutive values has at most that many rows. Only the first and last row of each block meet
     the key's other blocks.
     """
-    state = F.struct(*columns)
-    block = F.shiftright(order, block_bits)
+    state, block = F.struct(*columns), F.shiftright(order, block_bits)
     inside = Window.partitionBy(*keys, block).orderBy(order)
     marked = rows.withColumns(
         {"previous": F.lag(state).over(inside), "_next": F.lead(order).over(inside)}
     )
-    is_interior = F.col("previous").isNotNull() & F.col("_next").isNotNull()
+    is_interior = F.isnotnull("previous") & F.isnotnull("_next")
     edges_together = Window.partitionBy(*keys, F.when(is_interior, block)).orderBy(order)
     previous = F.coalesce("previous", F.lag(state).over(edges_together))
     return marked.withColumn("previous", previous).drop("_next")
@@ -44,7 +43,7 @@ def with_running(
     maxima: Sequence[str] = (),
     block: Column | None = None,
 ) -> DataFrame:
-    """Add running figures over the earlier rows of the same key. Keys must not be null.
+    """Add running figures over the earlier rows of the same key. Null is a key like any other.
 
     Each column `c` in `sums` gives `c_before`, its sum over the earlier rows (0 on the first), and
     `c_total`, its sum over the key. Each in `maxima` gives `c_before`, its greatest earlier value.
@@ -54,30 +53,24 @@ def with_running(
     """
     if block is None:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        blocked = materialize(ranged, "blocks")
+        numbered = materialize(ranged, "blocks")
     else:
-        blocked = rows.withColumn(_BLOCK, block)
+        numbered = rows.withColumn(_BLOCK, block)
+    # Inside a struct a null key equals itself, and the join below can reuse the window's shuffle.
+    blocked = numbered.withColumn(_BLOCK, F.struct(*keys, F.col(_BLOCK).alias("number")))
 
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(*_EARLIER)
-    whole_key = Window.partitionBy(*keys)
-    earlier_blocks = whole_key.orderBy(_BLOCK).rowsBetween(*_EARLIER)
+    inside = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+    in_block = F.struct(*(fold(name).over(inside).alias(name) for name, fold in folds.items()))
+    joined = blocked.withColumn("_inside", in_block).join(_carried(blocked, keys, folds), _BLOCK)
 
-    summaries = blocked.groupBy(*keys, _BLOCK).agg(*(fold(c).alias(c) for c, fold in folds.items()))
-    carried = summaries.select(
-        *keys,
-        _BLOCK,
-        *(fold(c).over(earlier_blocks).alias(f"_{c}_carried") for c, fold in folds.items()),
-        *(F.sum(c).over(whole_key).alias(f"{c}_total") for c in sums),
-    )
-    local = blocked.withColumns({f"{c}_before": fold(c).over(inside) for c, fold in folds.items()})
-    added = {f"{c}_before": F.zeroifnull(f"{c}_before") + F.zeroifnull(f"_{c}_carried") for c in sums}
-    raised = {f"{c}_before": F.greatest(f"{c}_before", f"_{c}_carried") for c in maxima}
-    return (
-        local.join(carried, [*keys, _BLOCK])
-        .withColumns(added | raised)
-        .drop(_BLOCK, *(f"_{c}_carried" for c in folds))
-    )
+    running = {}
+    for name in sums:
+        running[f"{name}_before"] = F.zeroifnull(f"_inside.{name}") + F.zeroifnull(f"_ahead.{name}")
+        running[f"{name}_total"] = F.col(f"_total.{name}")
+    for name in maxima:
+        running[f"{name}_before"] = F.greatest(f"_inside.{name}", f"_ahead.{name}")
+    return joined.select(*rows.columns, *(value.alias(name) for name, value in running.items()))
 
 
 def top_per_group(
@@ -89,3 +82,19 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+
+def _carried(blocked: DataFrame, keys: Sequence[str], folds: Mapping[str, Callable]) -> DataFrame:
+    """One row per block: the folds over its key's blocks `_ahead` of it, and over all in `_total`."""
+    summaries = blocked.groupBy(_BLOCK).agg(*(fold(c).alias(c) for c, fold in folds.items()))
+    in_key = Window.partitionBy(*(f"{_BLOCK}.{key}" for key in keys)).orderBy(f"{_BLOCK}.number")
+
+    def folded(first: int, last: int) -> Column:
+        frame = in_key.rowsBetween(first, last)
+        return F.struct(*(fold(c).over(frame).alias(c) for c, fold in folds.items()))
+
+    return summaries.select(
+        _BLOCK,
+        folded(*_EARLIER_ROWS).alias("_ahead"),
+        folded(Window.unboundedPreceding, Window.unboundedFollowing).alias("_total"),
+    )

@@ -12,26 +12,38 @@ from pyspark.sql import functions as F
 from shoplake.operators.ordered import with_running
 
 
-def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of each group's non-null values: the mean of the middle two if even."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n"))
-    middle = with_running(counts, groups, [value], sums=["n"]).where(
-        "2 * n_before <= n_total AND 2 * (n_before + n) >= n_total"
-    )
-    return middle.groupBy(*groups).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+def ranked_counts(
+    rows: DataFrame, groups: Sequence[str], values: Sequence[str], **conditions: Column
+) -> DataFrame:
+    """For each group and distinct value, count the rows that meet each named condition.
+
+    For the condition `c`, `c_before` counts those with a lower value and `c_total` those of the
+    whole group.
+    """
+    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    counts = rows.groupBy(*groups, *values).agg(*tallies)
+    return with_running(counts, groups, values, sums=list(conditions))
 
 
-def class_counts_by_score(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
-    """Count `positives` (label 1) and `negatives` (label 0) for each group and distinct score.
+def is_middle(count: str) -> Column:
+    """Whether a row of `ranked_counts` holds its group's middle value, or one of the middle two."""
+    before, total = F.col(f"{count}_before"), F.col(f"{count}_total")
+    return (2 * before <= total) & (2 * (before + F.col(count)) >= total)
 
-    `positives_before` counts those with a lower score and `positives_total` those of the whole
-    group; likewise for negatives.
-    """
-    counts = rows.groupBy(*groups, score).agg(
-        F.count_if(F.col(label) == 1).alias("positives"),
-        F.count_if(F.col(label) == 0).alias("negatives"),
+
+def median(value: str, count: str) -> Column:
+    """The exact median, as an aggregate over `ranked_counts`: the mean of the middle values."""
+    middle = F.when(is_middle(count), F.col(value))
+    return F.min(middle) / 2 + F.max(middle) / 2
+
+
+def class_counts_by_score(
+    rows: DataFrame, groups: Sequence[str], score: str, label: str
+) -> DataFrame:
+    """The `ranked_counts` of `positives` (label 1) and `negatives` (label 0) by score."""
+    return ranked_counts(
+        rows, groups, [score], positives=F.col(label) == 1, negatives=F.col(label) == 0
     )
-    return with_running(counts, groups, [score], sums=["positives", "negatives"])
 
 
 def roc_auc() -> Column:
@@ -40,9 +52,6 @@ def roc_auc() -> Column:
     It is the share of positive-negative pairs in which the positive scores higher, ties counting
     half, and null if either class is absent.
     """
-    return F.expr(
-        """try_divide(
-               sum(positives * (negatives_before + negatives / 2)),
-               double(sum(positives)) * sum(negatives)
-           ) AS roc_auc"""
-    )
+    won_pairs = F.sum(F.col("positives") * (F.col("negatives_before") + F.col("negatives") / 2))
+    all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return F.try_divide(won_pairs, all_pairs)

@@ -1,12 +1,13 @@
 """An exact stratified split that never shuffles the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-_BUCKET_SHIFT = 48
 MAX_CLASSES = 1_000
+# The upper 16 bits of a row's 64-bit draw name its bucket.
+_BUCKET_SHIFT = 48
 
 
 def with_stratified_split(
@@ -18,57 +19,49 @@ def with_stratified_split(
     them, to the nearest row, provided that the keys identify a row. Rows with equal keys stay
     together. The draw depends on nothing else, so any order or file layout gives the same split.
 
-    Two aggregations find the hash of the last test row of each class. The split itself is then a
+    Two aggregations find the draw of the last test row of each class: one counts the rows in 65,536
+    buckets, and one ranks the bucket in which the quota runs out. The split itself is then a
     comparison on each row.
     """
-    draw = _draw(keys, seed)
-    is_test, class_test_rows = F.lit(False), F.lit(0)
-    for cutoff in _cutoffs(rows.select(label, draw.alias("draw")), label, test_share):
-        in_class = F.col(label) == cutoff[label]
-        last_draw = F.array(*(F.lit(part).cast("bigint") for part in cutoff["draw"]))
-        is_test = is_test | (in_class & (draw <= last_draw))
-        class_test_rows = F.when(in_class, cutoff["quota"]).otherwise(class_test_rows)
+    draw = F.xxhash64(F.lit(seed), *keys)
+    bucket = F.shiftright(draw, _BUCKET_SHIFT)
+    draws = rows.select(F.col(label).alias("label"), draw.alias("draw"), bucket.alias("bucket"))
+    last_buckets = _last_buckets(draws, test_share)
+    last_draw = _by_class(label, _last_draws(draws, last_buckets))
+    quota = _by_class(label, {last.label: last.quota for last in last_buckets})
     return rows.withColumns(
         {
-            "split_name": F.when(is_test, "test").otherwise("train"),
-            "class_test_rows": class_test_rows.cast("bigint"),
+            "split_name": F.when(draw <= last_draw, "test").otherwise("train"),
+            "class_test_rows": F.zeroifnull(quota),
         }
     )
 
 
-def _draw(keys: Sequence[str], seed: int) -> Column:
-    """128 random bits per key; 64 would collide among billions of rows."""
-    return F.array(*(F.xxhash64(F.lit(seed), F.lit(half), *keys) for half in range(2)))
+def _last_buckets(draws: DataFrame, test_share: float) -> list[Row]:
+    """For each class with test rows: their `quota`, their last `bucket` and the rows `taken` ahead."""
+    whole_class = Window.partitionBy("label")
+    found = (
+        draws.groupBy("label", "bucket")
+        .agg(F.count("*").alias("size"))
+        .withColumn("quota", F.floor(F.sum("size").over(whole_class) * test_share + 0.5))
+        .withColumn("taken", F.sum("size").over(whole_class.orderBy("bucket")) - F.col("size"))
+        .where("taken < quota AND quota <= taken + size")
+        .take(MAX_CLASSES + 1)
+    )
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"Cannot stratify by more than {MAX_CLASSES} classes.")
+    return found
 
 
-def _cutoffs(draws: DataFrame, label: str, test_share: float) -> list:
-    """One row per class with test rows: their number, `quota`, and the `draw` of the last one.
+def _last_draws(draws: DataFrame, last_buckets: Sequence[Row]) -> dict:
+    bucket = _by_class("label", {last.label: last.bucket for last in last_buckets})
+    wanted = _by_class("label", {last.label: last.quota - last.taken for last in last_buckets})
+    place = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw"))
+    ranked = draws.where(F.col("bucket") == bucket).withColumn("place", place)
+    return dict(ranked.where(F.col("place") == wanted).select("label", "draw").collect())
 
-    Rows are counted in 65,536 hash buckets. Only the bucket where the quota runs out is ranked.
-    """
-    draws = draws.withColumn("bucket", F.shiftright(F.col("draw")[0], _BUCKET_SHIFT))
-    whole_class = Window.partitionBy(label)
-    last_buckets = (
-        draws.groupBy(label, "bucket")
-        .agg(F.count("*").alias("n"))
-        .withColumn("quota", F.floor(F.sum("n").over(whole_class) * test_share + 0.5))
-        .withColumn("taken", F.sum("n").over(whole_class.orderBy("bucket")) - F.col("n"))
-        .where("taken < quota AND quota <= taken + n")
-        .take(MAX_CLASSES + 1)
-    )
-    if len(last_buckets) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
 
-    plan = F.lit(None).cast("struct<quota: bigint, wanted: bigint>")
-    for last in last_buckets:
-        here = (F.col(label) == last[label]) & (F.col("bucket") == last["bucket"])
-        wanted = F.lit(last["quota"] - last["taken"]).alias("wanted")
-        plan = F.when(here, F.struct(F.lit(last["quota"]).alias("quota"), wanted)).otherwise(plan)
-    return (
-        draws.withColumn("plan", plan)
-        .where("plan IS NOT NULL")
-        .withColumn("place", F.row_number().over(whole_class.orderBy("draw")))
-        .where("place = plan.wanted")
-        .select(label, "draw", "plan.quota")
-        .collect()
-    )
+def _by_class(label: str, numbers: Mapping) -> Column:
+    """The number listed for the row's class, or null."""
+    cases = [F.when(F.col(label) == value, number) for value, number in numbers.items()]
+    return F.coalesce(*cases, F.lit(None)).cast("bigint")

@@ -16,6 +16,11 @@ def text_ddl(names: Iterable[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
+def text_struct(names: Iterable[str]) -> str:
+    """The struct type in which every field is text."""
+    return f"struct<{text_ddl(names)}>"
+
+
 # The eight customer fields in table order, with the types they have in silver.
 CUSTOMER_TYPES = {
     "customer_id": "bigint",
@@ -29,6 +34,8 @@ CUSTOMER_TYPES = {
 }
 CUSTOMER_FIELDS = tuple(CUSTOMER_TYPES)
 CUSTOMER_STATE = CUSTOMER_FIELDS[1:]
+# The fields whose silver value depends on how a JSON number is spelled: 1e2 is no integer.
+SPELLED_FIELDS = tuple(name for name, sql_type in CUSTOMER_TYPES.items() if sql_type != "double")
 
 # The columns of the three source tables that have a change topic.
 CONTACT_FIELDS = ("id", "name", "email")

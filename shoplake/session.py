@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -13,7 +14,8 @@ _SETTINGS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Its master and resources come from `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def object_store_settings(
@@ -30,4 +32,4 @@ def object_store_settings(
         "access.key": access_key,
         "secret.key": secret_key,
     }
-    return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value is not None}
+    return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}

@@ -44,7 +44,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside a local session's own process, for trial runs and tests."""
         if not is_local(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
+            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         folder = tempfile.mkdtemp(prefix="shoplake-derby-")
         log_file = os.path.join(folder, "derby.log")
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", log_file)
@@ -88,17 +88,23 @@ class Database:
         split by its slices, and any other table by the last digit of its first listed column.
         """
         if predicates is None:
-            if SLICE_COLUMN in self._read(spark, table).columns:
-                column = self._quoted(spark, SLICE_COLUMN)
-                cases = [f"{column} = '{number}'" for number in range(1, self.connections)]
-            else:
-                column = self._quoted(spark, columns[0])
-                cases = [f"{column} LIKE '%{digit}'" for digit in range(1, 10)]
-            rest = f"{column} IS NULL OR NOT ({' OR '.join(cases) or '1 = 0'})"
-            predicates = [*cases, rest]
-        return self._read(spark, table, list(predicates)).select(*columns).coalesce(self.connections)
-
-    def _read(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
+            predicates = self._slices(spark, table, columns[0])
+        rows = self._read(spark, table, list(predicates))
+        return rows.select(*columns).coalesce(self.connections)
+
+    def _slices(self, spark: SparkSession, table: str, id_column: str) -> list[str]:
+        """Predicates that split the table. The last takes every row that the others leave."""
+        if SLICE_COLUMN in self._read(spark, table).columns:
+            column = self._quoted(spark, SLICE_COLUMN)
+            cases = [f"{column} = '{number}'" for number in range(1, self.connections)]
+        else:
+            column = self._quoted(spark, id_column)
+            cases = [f"{column} LIKE '%{digit}'" for digit in range(1, 10)]
+        return [*cases, f"{column} IS NULL OR NOT ({' OR '.join(cases) or '1 = 0'})"]
+
+    def _read(
+        self, spark: SparkSession, table: str, predicates: list[str] | None = None
+    ) -> DataFrame:
         properties = {"fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 

@@ -77,8 +77,13 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     first_file = min(files.inputFiles(), default=None)
     if first_file is None:
         return data
-    header = spark.read.text(storage.path_of_uri(first_file)).where("_metadata.file_block_start = 0")
-    return data.union(header.select("_metadata.file_path", F.lit(1), "value").limit(1))
+    header = (
+        spark.read.text(storage.path_of_uri(first_file))
+        .where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", F.lit(1), "value")
+        .limit(1)
+    )
+    return data.union(header)
 
 
 def _line_number() -> Column:

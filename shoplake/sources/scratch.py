@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.sources.storage import join_path
+from shoplake.sources.storage import OwnFolders, join_path
+
+_open_scopes: list[OwnFolders] = []
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -20,16 +24,31 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a shared Parquet table and return a reader of it.
+    """Compute the rows once into a shared working table and return a reader of it.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer a true size
     to decide broadcasts by.
     """
     folder = run_folder(rows.sparkSession, label)
+    if _open_scopes:
+        _open_scopes[-1].claim(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that `materialize` writes inside the block when the block ends.
+
+    A job's result may still read from them, so store or show it before leaving.
+    """
+    _open_scopes.append(OwnFolders(spark))
+    try:
+        yield
+    finally:
+        _open_scopes.pop().remove_all()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -3,6 +3,7 @@
 import json
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,7 +110,13 @@ class OwnFolders:
         file_system, target = _resolve(self._spark, folder)
         return file_system.delete(target, True)
 
+    def remove_all(self) -> None:
+        """Remove every folder that this run created."""
+        for folder in sorted(self._created):
+            self.remove(folder)
 
-def _resolve(spark: SparkSession, path: str):
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, configured as the session's, and the path as its type."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

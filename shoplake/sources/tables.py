@@ -1,15 +1,19 @@
 """Reading tables, and replacing them as a whole."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.concurrency import side_by_side
 from shoplake.sources import storage
-from shoplake.sources.versioned import VersionedTable
+from shoplake.sources.versioned import VersionedTable, is_committed
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a plain, appended or versioned Parquet table; without `schema`, the files tell it."""
     versioned = VersionedTable(spark, path)
-    if not storage.exists(spark, storage.join_path(path, "_SUCCESS")) and versioned.exists():
+    if not is_committed(spark, path) and versioned.exists():
         return versioned.read(schema)
     reader = spark.read.option("recursiveFileLookup", "true")
     return reader.load(path, format="parquet", schema=schema)
@@ -32,6 +36,12 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_tables(spark: SparkSession, rows_by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace several Parquet tables at the same time and return their rows as stored, in order."""
+    writes = [partial(replace_table, rows, path) for path, rows in rows_by_path.items()]
+    return side_by_side(spark, writes)
+
+
 def replace_record(record: DataFrame, path: str, indented: bool = False) -> DataFrame:
     """Replace the folder with one JSON record, null fields included, and return it as stored."""
     refuse_self_overwrite(record, path)

@@ -65,7 +65,7 @@ class FolderTopic:
         return stream_table(spark, self.path, MESSAGE_SCHEMA, **self.options)
 
     def send(self, messages: DataFrame) -> None:
-        """Append keyless (topic, msg_value) rows after the existing offsets, a partition a task."""
+        """Append keyless (topic, msg_value) rows at new offsets; each task is one partition."""
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         messages.select(
             (row_in_task + self._next_offset(messages.sparkSession)).alias("msg_offset"),
@@ -109,5 +109,5 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 def union_sources(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames of the same columns, each labelled with its name in `source_table`."""
-    labelled = [rows.select(F.lit(name).alias("source_table"), "*") for name, rows in frames.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    named = [rows.select(F.lit(name).alias("source_table"), "*") for name, rows in frames.items()]
+    return reduce(DataFrame.unionByName, named)

@@ -102,7 +102,7 @@ class VersionedTable:
         become folder names: they are in the returned rows, but not columns of the table.
         """
         if is_committed(self._spark, self.root):
-            raise ValueError(f"{self.root} holds a plain table; versions need a folder of their own.")
+            raise ValueError(f"{self.root} holds a plain table; versions need their own folder.")
         number = 1 + max(map(self._folders.number, self._folders.all()), default=0)
         folder = self._folders.write(rows, number, partition_by=labels)
         return self._spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
