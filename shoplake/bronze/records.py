@@ -21,8 +21,8 @@ def with_record(lines: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS) -> Da
 
     Its `data` holds the given customer fields as text; asking for fewer makes parsing cheaper.
     """
-    schema = f"topic string, ts_ms bigint, kafka_ts bigint, op string, data struct<{text_ddl(fields)}>"
-    return parse_objects(lines, "line_text", schema, "record", (*_TOP_LEVEL_TEXT, *fields))
+    schema = f"struct<topic string, ts_ms bigint, kafka_ts bigint, op string, data struct<{text_ddl(fields)}>>"
+    return parse_objects(lines, "line_text", schema, "record", (*_TOP_LEVEL_TEXT, *(f"data.{n}" for n in fields)))
 
 
 def event_time() -> Column:

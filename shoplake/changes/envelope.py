@@ -32,8 +32,9 @@ def after_images(messages: DataFrame, fields: Sequence[str], drop_empty: bool =
     `drop_empty` is set.
     """
     text = utf8_text("msg_value")
-    schema = f"payload struct<after struct<{text_ddl(fields)}>>"
-    parsed = parse_objects(messages, text, schema, "envelope", fields)
+    schema = f"struct<payload struct<after struct<{text_ddl(fields)}>>>"
+    paths = [f"payload.after.{name}" for name in fields]
+    parsed = parse_objects(messages, text, schema, "envelope", paths)
     after = F.col("envelope.payload.after")
     if drop_empty:
         parsed = parsed.where(after.isNotNull())
@@ -48,7 +49,9 @@ def open_envelopes(messages: DataFrame, fields: Sequence[str] = ("id",)) -> Data
     """
     row = f"struct<{text_ddl(fields)}>"
     payload = f"before {row}, after {row}, source struct<lsn bigint, ts_ms bigint>, op string"
-    parsed = parse_objects(messages, utf8_text("msg_value"), f"payload struct<{payload}>", "envelope", fields)
+    paths = [f"payload.{side}.{name}" for side in ("before", "after") for name in fields]
+    schema = f"struct<payload struct<{payload}>>"
+    parsed = parse_objects(messages, utf8_text("msg_value"), schema, "envelope", paths)
     return (
         parsed.select("*", "envelope.payload.*")
         .selectExpr("*", "if(op = 'd', before.id, after.id) AS id", "source.lsn", "source.ts_ms AS commit_ms")

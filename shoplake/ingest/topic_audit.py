@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import is_json_object, member_types, utf8_text
+from shoplake.functions.json_shape import explode_members
+from shoplake.functions.json_text import utf8_text
 from shoplake.operators.ordered import with_running
 from shoplake.schemas import CUSTOMER_FIELDS, Messages, SourcedMessages
 from shoplake.sources.scratch import materialize
@@ -16,17 +17,14 @@ def field_census(messages: Messages) -> DataFrame:
 
     No schema is assumed. Only messages that are one whole JSON object count.
     """
-    text = utf8_text("msg_value")
-    members = messages.where(is_json_object(text)).select(
-        F.unix_millis("msg_ts").alias("sent_ms"),
-        F.posexplode_outer(member_types(text)).alias("index", "member"),
-    )
+    timed = messages.select(F.unix_millis("msg_ts").alias("sent_ms"), "msg_value")
+    members = explode_members(timed, utf8_text("msg_value"))
     # Each message has one first member, or one null row if it is empty; that counts the messages.
-    counts = members.groupBy(F.col("member.name").alias("field_name"), "member.json_type").agg(
+    counts = members.groupBy(F.col("name").alias("field_name"), "json_type").agg(
         F.count("*").alias("messages"),
         F.min("sent_ms").alias("first_ms"),
         F.max("sent_ms").alias("last_ms"),
-        F.count_if(F.zeroifnull("index") == 0).alias("first_members"),
+        F.count_if(F.zeroifnull("member_no") == 0).alias("first_members"),
     )
     counts = materialize(counts, "census")
     all_messages = counts.agg(F.sum("first_members")).scalar()

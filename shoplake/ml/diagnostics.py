@@ -38,7 +38,7 @@ def label_classes(silver: Silver) -> DataFrame:
 def single_feature_auc(silver: Silver) -> DataFrame:
     """Measure how well each numeric feature alone ranks churners, by exact area under the curve."""
     report = _classes_by_value(silver).groupBy("feature").agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), roc_auc()
+        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), roc_auc().alias("roc_auc")
     )
     return for_every_feature(report, NUMERIC_FEATURES, ["positives", "negatives"])
 

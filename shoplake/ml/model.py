@@ -48,7 +48,7 @@ def measure(scored: DataFrame, *groups: str) -> DataFrame:
         F.expr("coalesce(sum(positives + negatives), 0) AS test_rows"),
         F.expr(f"sum(if({says_churn}, positives, 0)) AS hits"),
         F.expr(f"sum(if({says_churn}, negatives, positives)) AS errors"),
-        roc_auc(),
+        roc_auc().alias("roc_auc"),
     )
     return counts.selectExpr(
         *groups,

@@ -5,7 +5,7 @@ never grows, and the number of passes is polylogarithmic in the size of the larg
 Every edge leads from a `child` to a smaller `parent`.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import hot_keys, salted_join
@@ -24,10 +24,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = materialize(edges.distinct(), "edges")
     settled = edges.isEmpty()
     while not settled:
-        hot, progress = hot_keys(edges, "child", "parent"), Observation()
+        hot = hot_keys(edges, "child", "parent")
         rehung = _small_star(_large_star(edges, hot["parent"]), hot["child"])
-        edges = materialize(rehung.observe(progress, F.count_if("moved").alias("moved")), "edges")
-        settled = progress.get["moved"] == 0
+        edges = materialize(rehung, "edges")
+        settled = edges.where("moved").isEmpty()
     return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
 

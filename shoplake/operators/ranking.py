@@ -37,6 +37,12 @@ def median(value: str, count: str) -> Column:
     return F.min(middle) / 2 + F.max(middle) / 2
 
 
+def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """The exact `median` of each group's non-null values."""
+    counts = ranked_counts(rows.where(F.isnotnull(value)), groups, [value], rows_=F.lit(True))
+    return counts.groupBy(*groups).agg(median(value, "rows_").alias("median"))
+
+
 def class_counts_by_score(
     rows: DataFrame, groups: Sequence[str], score: str, label: str
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from shoplake.schemas import (
     RequestStream,
     SilverStream,
     ddl,
-    text_ddl,
+    text_struct,
 )
 from shoplake.silver.build import silver_records, typed_fields
 from shoplake.sources.tables import replace_record
@@ -64,7 +64,7 @@ _GOLD_FIGURES = RunningTable(f"total struct<{_ROW_FIGURES}>, new_keys bigint", _
 
 def with_customer(messages: DataFrame) -> DataFrame:
     """Add the eight typed fields and `is_readable`: whether the value is one whole JSON object."""
-    parsed = parse_objects(messages, utf8_text("msg_value"), text_ddl(CUSTOMER_FIELDS), "data", CUSTOMER_FIELDS)
+    parsed = parse_objects(messages, utf8_text("msg_value"), text_struct(CUSTOMER_FIELDS), "data", CUSTOMER_FIELDS)
     return parsed.select(*messages.columns, *typed_fields("data."), F.isnotnull("data").alias("is_readable"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.bronze.files import FOLDER_LEVELS, bronze_lines, is_landable
 from shoplake.changes.envelope import after_images
-from shoplake.functions.json_text import indent_json, is_json_value, utf8_text
+from shoplake.functions.json_shape import indent_json
+from shoplake.functions.json_text import is_json_value, utf8_text
 from shoplake.functions.values import evaluate_once
 from shoplake.schemas import MESSAGE_POSITION, MessageStream, SourcedStream
 from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.functions import casts, clock, json_text
+from shoplake.functions import casts, clock, json_shape, json_text
 from shoplake.functions.csv_text import csv_fields
 from tests.support import frame, settings
 
@@ -48,7 +48,7 @@ def evaluate(spark, values, *expressions, sql_type="string"):
 
 def parse(spark, texts):
     rows = frame(spark, [(text,) for text in texts], "v string")
-    return json_text.parse_objects(rows, "v", "a string, t bigint, n struct<a string>", "parsed", ["a"])
+    return json_text.parse_objects(rows, "v", "a string, t bigint, n struct<a string>", "parsed", ["a", "n.a"])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -88,8 +88,8 @@ def test_containers_read_as_text_keep_their_spacing(spark):
 
 def test_member_types_tell_quoted_values_apart_and_take_the_last_of_a_name(spark):
     text = '{"a": 1, "A": "1", "": "{", "o": {"a": 1}, "l": [], "b": false, "n": null, "x": 1e999, "a": "\\""}'
-    members = evaluate(spark, [text], json_text.member_types("v"))[text]
-    assert sorted(members) == [
+    members = json_shape.explode_members(frame(spark, [(text,)], "v string"), "v")
+    assert sorted(members.select("name", "json_type").collect()) == [
         *[("", "string"), ("A", "string"), ("a", "string"), ("b", "boolean")],
         *[("l", "array"), ("n", "null"), ("o", "object"), ("x", "number")],
     ]
@@ -102,7 +102,7 @@ def test_indenting_agrees_with_the_standard_library(spark):
         {"long": "x\\\" " * 50_000, "many": [{"n": [n]} for n in range(5_000)]},
     ]
     texts = [json.dumps(value, indent="\t", separators=(" , ", " : ")) + " " for value in values]
-    indented = json_text.indent_json(frame(spark, [(text,) for text in texts], "v string"), "v", "pretty")
+    indented = json_shape.indent_json(frame(spark, [(text,) for text in texts], "v string"), "v", "pretty")
     assert [row.pretty for row in indented.collect()] == [json.dumps(value, indent=2) for value in values]
 
 
