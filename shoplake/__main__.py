@@ -2,7 +2,7 @@
 
 import sys
 
-from shoplake.cli import main
+from shoplake.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -77,9 +77,10 @@ def late_arrivals(bronze: BronzeLines) -> DataFrame:
 
 def daily_summaries(bronze: BronzeLines) -> DataFrame:
     """One row per event day: its `records` and a HyperLogLog sketch of its `customers` (8 KB)."""
-    dated = _with_customer_id(bronze).withColumn("day_start_ms", period_start(event_time(), DAY_MS))
     return (
-        dated.where("customer_id IS NOT NULL AND day_start_ms IS NOT NULL")
+        _with_customer_id(bronze)
+        .withColumn("day_start_ms", period_start(event_time(), DAY_MS))
+        .where("customer_id IS NOT NULL AND day_start_ms IS NOT NULL")
         .groupBy("day_start_ms")
         .agg(
             F.count("*").alias("records"),

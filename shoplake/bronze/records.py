@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.json_text import parse_objects, spelled_container
 from shoplake.functions.values import evaluate_once, is_blank
-from shoplake.schemas import CUSTOMER_FIELDS, BronzeLines, text_ddl
+from shoplake.schemas import CUSTOMER_FIELDS, SPELLED_FIELDS, BronzeLines, text_struct
 
-_TOP_LEVEL_TEXT = ("topic", "op")
+_RAW_TYPE = f"struct<topic string, ts_ms bigint, op string, data {text_struct(CUSTOMER_FIELDS)}>"
+# Landing puts the message last in its line, exactly as it was sent.
+_LANDED_MESSAGE = r'(?s)"kafka_ts":-?\d+,"data":(.*)\}\z'
 
 
 def with_record(lines: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
@@ -21,15 +23,15 @@ def with_record(lines: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS) -> Da
 
     Its `data` holds the given customer fields as text; asking for fewer makes parsing cheaper.
     """
-    schema = f"struct<topic string, ts_ms bigint, kafka_ts bigint, op string, data struct<{text_ddl(fields)}>>"
-    return parse_objects(lines, "line_text", schema, "record", (*_TOP_LEVEL_TEXT, *(f"data.{n}" for n in fields)))
+    record_type = f"struct<ts_ms bigint, kafka_ts bigint, op string, data {text_struct(fields)}>"
+    spelled = ["op", *(f"data.{name}" for name in fields if name in SPELLED_FIELDS)]
+    return parse_objects(lines, "line_text", record_type, "record", spelled)
 
 
 def event_time() -> Column:
     """A record's `ts_ms`, or else its `kafka_ts`. Negative times are placeholders and not used."""
-    return F.expr(
-        "CASE WHEN record.ts_ms >= 0 THEN record.ts_ms WHEN record.kafka_ts >= 0 THEN record.kafka_ts END"
-    )
+    times = (F.col("record.ts_ms"), F.col("record.kafka_ts"))
+    return F.coalesce(*(F.when(time >= 0, time) for time in times))
 
 
 def raw_view(bronze: BronzeLines) -> DataFrame:
@@ -37,27 +39,27 @@ def raw_view(bronze: BronzeLines) -> DataFrame:
 
     Values are spelled as in the line. An unreadable line stays visible as a row of nulls.
     """
-
-    def as_spelled(name: str, parent: str) -> Column:
-        parsed = F.col(f"{parent}.{name}")
-        return spelled_container("line_text", name, parsed, (*_TOP_LEVEL_TEXT, *CUSTOMER_FIELDS)).alias(name)
-
-    return with_record(bronze.where(~is_blank("line_text"))).select(
-        as_spelled("topic", "record"),
-        "record.ts_ms",
-        as_spelled("op", "record"),
-        *(as_spelled(name, "record.data") for name in CUSTOMER_FIELDS),
-    )
+    paths = {"topic": "topic", "op": "op", **{name: f"data.{name}" for name in CUSTOMER_FIELDS}}
+    spelled = list(paths.values())
+    texts = {
+        name: spelled_container("line_text", path, F.col(f"record.{path}"), spelled)
+        for name, path in paths.items()
+    }
+    lines = bronze.where(~is_blank("line_text"))
+    records = parse_objects(lines, "line_text", _RAW_TYPE, "record", spelled)
+    return records.withColumns(texts).select("topic", "record.ts_ms", "op", *CUSTOMER_FIELDS)
 
 
 def landed_messages(bronze: BronzeLines) -> DataFrame:
     """Show each line that landing a topic wrote, with its folder and the message that it holds."""
     shown = ("customer_id", "country")
-    data = F.regexp_extract("line_text", r'(?s)"kafka_ts":-?\d+,"data":(.*)\}\z', 1)
-    return evaluate_once(with_record(bronze, shown), "data", data).select(
+    record_type = f"struct<topic string, kafka_ts bigint, data {text_struct(shown)}>"
+    spelled = [f"data.{name}" for name in shown]
+    records = parse_objects(bronze, "line_text", record_type, "record", spelled)
+    return evaluate_once(records, "data", F.regexp_extract("line_text", _LANDED_MESSAGE, 1)).select(
         "record.topic",
         "record.kafka_ts",
-        *(f"record.data.{name}" for name in shown),
+        "record.data.*",
         F.array_size(F.array_distinct(F.json_object_keys("data"))).alias("field_count"),
         "data",
         folder_of("file_path").alias("folder"),

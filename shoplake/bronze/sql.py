@@ -13,7 +13,8 @@ PARSED_LINES = f"""
 """
 
 PARSED_TOPIC = f"""
-    SELECT *, epoch_us(msg_ts) // 1000 AS sent_ms, {sql.json_object(sql.MESSAGE_TEXT, CUSTOMER_FIELDS)} AS doc
+    SELECT *, epoch_us(msg_ts) // 1000 AS sent_ms,
+           {sql.json_object(sql.MESSAGE_TEXT, CUSTOMER_FIELDS)} AS doc
     FROM customer_topic
 """
 
@@ -79,6 +80,7 @@ EXACT_ACTIVE_CUSTOMERS = f"""
     )
     SELECT day_start_ms, count(*) AS records, count(DISTINCT customer_id) AS customers_day,
            (SELECT count(DISTINCT customer_id) FROM seen week
-            WHERE seen.day_start_ms - week.day_start_ms BETWEEN 0 AND {6 * DAY_MS}) AS customers_week
+            WHERE seen.day_start_ms - week.day_start_ms BETWEEN 0 AND {6 * DAY_MS})
+               AS customers_week
     FROM seen GROUP BY day_start_ms
 """

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.changes.envelope import distinct_changes, open_envelopes, parse_changes
+from shoplake.changes.envelope import distinct_changes, log_block, open_envelopes, parse_changes
 from shoplake.functions.clock import DAY_MS, period_start
 from shoplake.functions.values import names_where
 from shoplake.operators.ordered import with_previous
-from shoplake.schemas import CHANGE_FIELDS, MESSAGE_POSITION, ORDER_FIELDS, Messages, SourcedMessages
+from shoplake.schemas import (
+    CHANGE_FIELDS,
+    MESSAGE_POSITION,
+    ORDER_FIELDS,
+    Messages,
+    SourcedMessages,
+)
 from shoplake.sources.tables import replace_table
 from shoplake.sources.topics import union_sources
 
@@ -19,18 +25,19 @@ _LAG_ACCURACY = 2_000
 
 
 def quarantine_dead_letters(messages: SourcedMessages, table_path: str) -> DataFrame:
-    """Store the change messages that cannot be applied, with their bytes and reason, and list them.
+    """Store and list the change messages that cannot be applied, with their bytes and reason.
 
     A null value is the marker that follows a delete, and no fault.
     """
     faulty = open_envelopes(messages.where("msg_value IS NOT NULL")).where("fault IS NOT NULL")
     stored = replace_table(faulty.selectExpr(*messages.columns, "fault AS reason"), table_path)
-    return stored.selectExpr(
-        "source_table", *MESSAGE_POSITION, "reason", "bigint(octet_length(msg_value)) AS value_bytes"
-    )
+    value_bytes = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
+    return stored.select("source_table", *MESSAGE_POSITION, "reason", value_bytes)
 
 
-def write_journal(customers: Messages, orders: Messages, products: Messages, table_path: str) -> DataFrame:
+def write_journal(
+    customers: Messages, orders: Messages, products: Messages, table_path: str
+) -> DataFrame:
     """Replace the audit journal: each change once, with the fields that an update changed."""
     topics = zip(CHANGE_FIELDS.items(), (customers, orders, products), strict=True)
     entries = {table: _journal_entries(messages, fields) for (table, fields), messages in topics}
@@ -40,7 +47,7 @@ def write_journal(customers: Messages, orders: Messages, products: Messages, tab
 def chain_breaks(orders: Messages) -> DataFrame:
     """Detect lost order changes: list each change that does not continue the one before it."""
     state = ORDER_FIELDS[1:]
-    changes = distinct_changes(parse_changes(orders, ORDER_FIELDS, "before"))
+    changes = distinct_changes(parse_changes(orders, ORDER_FIELDS, keep=["before"]))
     continues = " AND ".join(f"before.{name} <=> previous.{name}" for name in state)
     break_kind = f"""
         CASE WHEN op = 'r' THEN NULL
@@ -50,7 +57,7 @@ def chain_breaks(orders: Messages) -> DataFrame:
              WHEN NOT ({continues}) THEN 'before_mismatch' END AS break_kind
     """
     return (
-        with_previous(changes, ["id"], "lsn", ["lsn", "op", *state])
+        with_previous(changes, ["id"], "lsn", ["lsn", "op", *state], log_block())
         .selectExpr("id AS order_id", "lsn", "op", "previous.lsn AS previous_lsn", break_kind)
         .where("break_kind IS NOT NULL")
     )
@@ -59,21 +66,21 @@ def chain_breaks(orders: Messages) -> DataFrame:
 def capture_lag(messages: SourcedMessages) -> DataFrame:
     """Estimate daily percentiles of the delay between a commit and its change message."""
     lag = F.try_subtract(F.unix_millis("msg_ts"), "commit_ms")
-    days = (
-        parse_changes(messages, ["id"], "source_table", "msg_ts")
+    percentiles = F.percentile_approx(lag, list(_LAG_SHARES.values()), _LAG_ACCURACY)
+    return (
+        parse_changes(messages, keep=["source_table", "msg_ts"])
         .groupBy("source_table", period_start("commit_ms", DAY_MS).alias("day_start_ms"))
         .agg(
             F.count("*").alias("deliveries"),
             F.max(lag).alias("max_lag_ms"),
-            F.percentile_approx(lag, list(_LAG_SHARES.values()), _LAG_ACCURACY).alias("lags"),
+            *(percentiles[index].alias(name) for index, name in enumerate(_LAG_SHARES)),
         )
     )
-    return days.withColumns({name: F.get("lags", i) for i, name in enumerate(_LAG_SHARES)}).drop("lags")
 
 
 def _journal_entries(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     changed = names_where({name: F.expr(f"NOT before.{name} <=> {name}") for name in fields[1:]})
-    described = parse_changes(messages, fields, "before").select(
+    described = parse_changes(messages, fields, keep=["before"]).select(
         "id",
         "lsn",
         "op",

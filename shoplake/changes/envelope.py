@@ -1,4 +1,4 @@
-"""The change-capture envelope: `{"payload": {"before", "after", "source": {"lsn", "ts_ms"}, "op"}}`.
+"""The change envelope: `{"payload": {"before", "after", "source": {"lsn", "ts_ms"}, "op"}}`.
 
 `op` is c (create), r (snapshot row), u (update) or d (delete). The log position `lsn` orders the
 changes of a table; offsets do not, because changes arrive late, twice and out of order. Row fields
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.json_text import parse_objects, spelled_container, utf8_text
 from shoplake.operators.dedupe import latest_per_key
-from shoplake.schemas import MESSAGE_POSITION, text_ddl
+from shoplake.schemas import MESSAGE_POSITION, text_struct
 
 CHANGE_ORDER = ("lsn", *MESSAGE_POSITION)
 
+_LOG_BLOCK_BITS = 24
 _FAULT = """
     CASE WHEN envelope IS NULL THEN 'unreadable'
          WHEN envelope.payload IS NULL THEN 'no_payload'
@@ -32,43 +33,61 @@ def after_images(messages: DataFrame, fields: Sequence[str], drop_empty: bool =
     `drop_empty` is set.
     """
     text = utf8_text("msg_value")
-    schema = f"struct<payload struct<after struct<{text_ddl(fields)}>>>"
+    envelope_type = f"struct<payload struct<after {text_struct(fields)}>>"
     paths = [f"payload.after.{name}" for name in fields]
-    parsed = parse_objects(messages, text, schema, "envelope", paths)
-    after = F.col("envelope.payload.after")
+    parsed = parse_objects(messages, text, envelope_type, "envelope", paths)
     if drop_empty:
-        parsed = parsed.where(after.isNotNull())
-    return parsed.select(*(spelled_container(text, f, after[f], fields).alias(f) for f in fields))
+        parsed = parsed.where("envelope.payload.after IS NOT NULL")
+    values = [spelled_container(text, path, F.col(f"envelope.{path}"), paths) for path in paths]
+    return parsed.select(*values).toDF(*fields)
 
 
-def open_envelopes(messages: DataFrame, fields: Sequence[str] = ("id",)) -> DataFrame:
+def open_envelopes(
+    messages: DataFrame, fields: Sequence[str] = ("id",), old_fields: Sequence[str] = ("id",)
+) -> DataFrame:
     """Add `id`, `lsn`, `commit_ms`, `op`, `before`, `after` and `fault` to every message.
 
-    `fault` is the first reason why the message is no change, or null. `before` and `after` hold
-    the given row fields, which must include `id`.
+    `fault` is the first reason why the message is no change, or null. `after` holds `fields` and
+    `before` holds `old_fields`. Both must include `id`; asking for fewer makes parsing cheaper.
     """
-    row = f"struct<{text_ddl(fields)}>"
-    payload = f"before {row}, after {row}, source struct<lsn bigint, ts_ms bigint>, op string"
-    paths = [f"payload.{side}.{name}" for side in ("before", "after") for name in fields]
-    schema = f"struct<payload struct<{payload}>>"
-    parsed = parse_objects(messages, utf8_text("msg_value"), schema, "envelope", paths)
+    payload_type = (
+        f"struct<before {text_struct(old_fields)}, after {text_struct(fields)}, "
+        "source struct<lsn bigint, ts_ms bigint>, op string>"
+    )
+    paths = [f"payload.after.{name}" for name in fields]
+    paths += [f"payload.before.{name}" for name in old_fields]
+    parsed = parse_objects(
+        messages, utf8_text("msg_value"), f"struct<payload {payload_type}>", "envelope", paths
+    )
     return (
         parsed.select("*", "envelope.payload.*")
-        .selectExpr("*", "if(op = 'd', before.id, after.id) AS id", "source.lsn", "source.ts_ms AS commit_ms")
+        .selectExpr("*", "source.lsn", "source.ts_ms AS commit_ms")
+        .withColumn("id", F.expr("if(op = 'd', before.id, after.id)"))
         .withColumn("fault", F.expr(_FAULT))
         .drop("envelope", "source")
     )
 
 
-def parse_changes(messages: DataFrame, fields: Sequence[str] = ("id",), *extra: str) -> DataFrame:
+def parse_changes(
+    messages: DataFrame, fields: Sequence[str] = ("id",), keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per delivery of a sound change. Works on streams too.
 
     The columns are `id`, the other `fields` as they are after the change, `op`, `lsn`, `commit_ms`,
-    the message's position and the `extra` ones, such as `before`.
+    the message's position, and those in `keep`: message columns, or `before` for the old fields.
     """
+    old_fields = fields if "before" in keep else ["id"]
     after = [f"after.{name}" for name in fields if name != "id"]
-    sound = open_envelopes(messages, fields).where("fault IS NULL")
-    return sound.select("id", *after, "op", "lsn", "commit_ms", *MESSAGE_POSITION, *extra)
+    sound = open_envelopes(messages, fields, old_fields).where("fault IS NULL")
+    return sound.select("id", *after, "op", "lsn", "commit_ms", *MESSAGE_POSITION, *keep)
+
+
+def created_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The `fields` and `commit_ms` of every delivery of a create. Works on streams too."""
+    text = F.col("msg_value").cast("string")
+    # JSON has two ways to spell the op. A message that holds neither is not worth parsing.
+    candidates = messages.where(text.contains('"c"') | text.contains(r"\u0063"))
+    return parse_changes(candidates, fields).where("op = 'c'").select(*fields, "commit_ms")
 
 
 def distinct_changes(changes: DataFrame, **aggregates: Column) -> DataFrame:
@@ -84,3 +103,8 @@ def last_changes(changes: DataFrame, **aggregates: Column) -> DataFrame:
 def current_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The source table as it stands after all changes in the messages."""
     return last_changes(parse_changes(messages, fields)).where("op != 'd'").select(*fields)
+
+
+def log_block() -> Column:
+    """Cuts the log into stretches of 16 MB, so that tasks can share the changes of a hot id."""
+    return F.shiftright("lsn", _LOG_BLOCK_BITS)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from shoplake.changes.envelope import current_rows, distinct_changes, last_changes, parse_changes
 from shoplake.functions.casts import to_double, to_integer
+from shoplake.functions.clock import DAY_MS, period_start
 from shoplake.operators.dedupe import latest_per_key
 from shoplake.operators.joins import as_of_join, lookup
 from shoplake.operators.ordered import top_per_group
 from shoplake.schemas import CONTACT_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, Messages, Silver
 from shoplake.sources.tables import replace_table
 
+_ORDER_LINKS = ("id", "customer_id", "product_id")
 
-def enrich_orders(customers: Messages, orders: Messages, products: Messages, table_path: str) -> DataFrame:
+
+def enrich_orders(
+    customers: Messages, orders: Messages, products: Messages, table_path: str
+) -> DataFrame:
     """Replace the table of current orders with their current customer, product and amount."""
     contacts = current_rows(customers, CONTACT_FIELDS).toDF("customer_id", "customer_name", "email")
     tables = {"customer_id": contacts, "product_id": _current_products(products)}
@@ -38,44 +43,41 @@ def derive_order_features(
     customers: Messages, orders: Messages, products: Messages, table_path: str
 ) -> DataFrame:
     """Replace the table of each current customer's order count, revenue and mean order value."""
-    priced = lookup(_current_orders(orders), {"product_id": _current_products(products)}, "order_id")
-    amount = F.col("quantity") * F.col("price")
+    tables = {"product_id": _current_products(products)}
+    priced = lookup(_current_orders(orders), tables, spread_by="order_id")
     totals = priced.groupBy("customer_id").agg(
-        F.count("*").alias("total_orders"),
-        F.count(amount).alias("priced_orders"),
-        F.sum(amount).alias("revenue"),
-        F.avg(amount).alias("avg_order_value"),
+        F.count("*").alias("total_orders"), *_revenue_figures(F.col("quantity") * F.col("price"))
     )
-    features = current_rows(customers, ["id"]).toDF("customer_id").join(totals, "customer_id", "left")
-    return replace_table(features.fillna(0, ["total_orders", "priced_orders"]), table_path)
+    features = (
+        current_rows(customers, ["id"])
+        .toDF("customer_id")
+        .join(totals, "customer_id", "left")
+        .fillna(0, ["total_orders", "priced_orders"])
+    )
+    return replace_table(features, table_path)
 
 
 def find_orphans(customers: Messages, orders: Messages, products: Messages) -> DataFrame:
     """Find the current orders whose customer or product is missing, unknown or deleted."""
-
-    def last_ops(messages: DataFrame, side: str) -> DataFrame:
-        return last_changes(parse_changes(messages)).selectExpr(f"id AS {side}_id", f"op AS {side}_op")
-
-    def state(side: str) -> Column:
-        return F.expr(
-            f"""CASE WHEN {side}_id IS NULL THEN 'missing'
-                     WHEN {side}_op IS NULL THEN 'unknown'
-                     WHEN {side}_op = 'd' THEN 'deleted'
-                     ELSE 'ok' END AS {side}_state"""
-        )
-
-    tables = {"customer_id": last_ops(customers, "customer"), "product_id": last_ops(products, "product")}
+    tables = {
+        "customer_id": _last_ops(customers).toDF("customer_id", "customer_op"),
+        "product_id": _last_ops(products).toDF("product_id", "product_op"),
+    }
     return (
-        lookup(_current_orders(orders).drop("quantity"), tables, spread_by="order_id")
-        .select("order_id", "customer_id", "product_id", state("customer"), state("product"))
+        lookup(current_rows(orders, _ORDER_LINKS), tables, spread_by="id")
+        .select(*_ORDER_LINKS, _link_state("customer"), _link_state("product"))
+        .withColumnRenamed("id", "order_id")
         .where("customer_state != 'ok' OR product_state != 'ok'")
     )
 
 
 def price_at_order_time(orders: Messages, products: Messages) -> DataFrame:
     """Price every newly placed order at the product price in force when it was committed."""
-    placed = distinct_changes(parse_changes(orders, ["id", "product_id", "quantity"])).where("op = 'c'")
-    placed = placed.select("id", "lsn", "commit_ms", "product_id", to_integer("quantity").alias("quantity"))
+    placed = (
+        distinct_changes(parse_changes(orders, ["id", "product_id", "quantity"]))
+        .where("op = 'c'")
+        .select("id", "lsn", "commit_ms", "product_id", to_integer("quantity").alias("quantity"))
+    )
     prices = distinct_changes(parse_changes(products, ["id", "price"])).select(
         F.col("id").alias("product_id"),
         "commit_ms",
@@ -94,6 +96,18 @@ def price_at_order_time(orders: Messages, products: Messages) -> DataFrame:
     )
 
 
+def revenue_by_day(orders: Messages, products: Messages) -> DataFrame:
+    """Add up each day's newly placed orders at the prices that were in force when they were placed.
+
+    Orders without a usable quantity or price are counted, but bring no revenue.
+    """
+    return (
+        price_at_order_time(orders, products)
+        .groupBy(period_start("ordered_ms", DAY_MS).alias("day_start_ms"))
+        .agg(F.count("*").alias("placed_orders"), *_revenue_figures(F.col("amount")))
+    )
+
+
 def best_sellers_by_country(orders: Messages, silver: Silver, top: int = 10) -> DataFrame:
     """Rank each country's most ordered products, with the share ordered by churned customers.
 
@@ -104,7 +118,7 @@ def best_sellers_by_country(orders: Messages, silver: Silver, top: int = 10) ->
         "string(customer_id) AS customer_id", "country", "churn"
     )
     purchases = (
-        current_rows(orders, ["id", "customer_id", "product_id"])
+        current_rows(orders, _ORDER_LINKS)
         .where("customer_id IS NOT NULL AND product_id IS NOT NULL")
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("orders"))
@@ -118,8 +132,9 @@ def best_sellers_by_country(orders: Messages, silver: Silver, top: int = 10) ->
             F.expr("sum(if(churn = 1, orders, 0)) / sum(orders) AS churned_share"),
         )
     )
-    ranked = top_per_group(sales, ["country"], [F.desc("order_count"), "product_id"], top)
-    return ranked.select("country", "rank_no", "product_id", "order_count", "buyers", "churned_share")
+    return top_per_group(sales, ["country"], [F.desc("order_count"), "product_id"], top).select(
+        "country", "rank_no", "product_id", "order_count", "buyers", "churned_share"
+    )
 
 
 def _current_orders(orders: DataFrame) -> DataFrame:
@@ -130,3 +145,25 @@ def _current_orders(orders: DataFrame) -> DataFrame:
 def _current_products(products: DataFrame) -> DataFrame:
     current = current_rows(products, PRODUCT_FIELDS).toDF("product_id", "product_name", "price")
     return current.withColumn("price", to_double("price"))
+
+
+def _revenue_figures(amount: Column) -> list[Column]:
+    return [
+        F.count(amount).alias("priced_orders"),
+        F.sum(amount).alias("revenue"),
+        F.avg(amount).alias("avg_order_value"),
+    ]
+
+
+def _last_ops(messages: DataFrame) -> DataFrame:
+    return last_changes(parse_changes(messages)).select("id", "op")
+
+
+def _link_state(side: str) -> Column:
+    return (
+        F.when(F.isnull(f"{side}_id"), "missing")
+        .when(F.isnull(f"{side}_op"), "unknown")
+        .when(F.col(f"{side}_op") == "d", "deleted")
+        .otherwise("ok")
+        .alias(f"{side}_state")
+    )

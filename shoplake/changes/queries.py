@@ -47,7 +47,9 @@ def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.merge_orders(table, inputs.messages("order_cdc"))
 
 
-def orders_as_of(spark: SparkSession, data_dir: str, moment_ms: int = DEFAULT_MOMENT_MS) -> DataFrame:
+def orders_as_of(
+    spark: SparkSession, data_dir: str, moment_ms: int = DEFAULT_MOMENT_MS
+) -> DataFrame:
     """The orders table at a past moment, and what became of each order."""
     return tables.restore_orders(Inputs(spark, data_dir).messages("order_cdc"), moment_ms)
 
@@ -81,6 +83,12 @@ def orders_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.price_at_order_time(inputs.messages("order_cdc"), inputs.messages("product_cdc"))
 
 
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders placed on each day and their revenue at the prices of the time."""
+    inputs = Inputs(spark, data_dir)
+    return orders.revenue_by_day(inputs.messages("order_cdc"), inputs.messages("product_cdc"))
+
+
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ordered products of each country."""
     inputs = Inputs(spark, data_dir)

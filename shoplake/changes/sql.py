@@ -57,7 +57,8 @@ def _dead_letters(table: str) -> str:
 
 
 def _journal(table: str) -> str:
-    changed = sql.names_where({f: f"old_{f} IS DISTINCT FROM new_{f}" for f in CHANGE_FIELDS[table][1:]})
+    fields = CHANGE_FIELDS[table][1:]
+    changed = sql.names_where({name: f"old_{name} IS DISTINCT FROM new_{name}" for name in fields})
     return f"""
         SELECT source_table, id, lsn, op, commit_ms, count(*) OVER same AS deliveries,
                CASE WHEN op = 'u' THEN {changed} END AS changed_fields
@@ -66,7 +67,8 @@ def _journal(table: str) -> str:
 
 
 ALL_CHANGES = sql.union_all(
-    f"SELECT source_table, id, lsn, op, commit_ms, msg_ts FROM ({changes(table)})" for table in CHANGE_FIELDS
+    f"SELECT source_table, id, lsn, op, commit_ms, msg_ts FROM ({changes(table)})"
+    for table in CHANGE_FIELDS
 )
 
 DEAD_LETTERS = sql.union_all(map(_dead_letters, CHANGE_FIELDS))
@@ -102,7 +104,9 @@ CURRENT_CONTACTS = f"""
           FROM ({changes("customer_cdc")}) GROUP BY id) USING (id)
 """
 
-ORDER_COLUMNS = "id, new_customer_id AS customer_id, new_product_id AS product_id, new_quantity AS quantity"
+ORDER_COLUMNS = (
+    "id, new_customer_id AS customer_id, new_product_id AS product_id, new_quantity AS quantity"
+)
 
 MERGED_ORDERS = f"""
     WITH exported AS (
@@ -186,6 +190,12 @@ HISTORIC_PRICES = f"""
     QUALIFY row_number() OVER (PARTITION BY o.id, o.lsn ORDER BY p.commit_ms DESC, p.lsn DESC) = 1
 """
 
+DAILY_REVENUE = f"""
+    SELECT {sql.period_start("ordered_ms", DAY_MS)} AS day_start_ms, count(*) AS placed_orders,
+           count(amount) AS priced_orders, sum(amount) AS revenue, avg(amount) AS avg_order_value
+    FROM ({HISTORIC_PRICES}) GROUP BY day_start_ms
+"""
+
 BEST_SELLERS = f"""
     WITH newest AS (
         SELECT * FROM customer_profiles
@@ -216,5 +226,6 @@ LINKED_ACCOUNTS = f"""
         SELECT id, id FROM uses
         UNION SELECT id, far FROM reached JOIN neighbours ON near = other
     )
-    SELECT id AS customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY id
+    SELECT id AS customer_id, min(other) AS group_id, count(*) AS group_size
+    FROM reached GROUP BY id
 """

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.changes.envelope import distinct_changes, last_changes, parse_changes
+from shoplake.changes.envelope import distinct_changes, last_changes, log_block, parse_changes
 from shoplake.ingest.exports import export_rows
-from shoplake.operators.dedupe import latest_per_key
+from shoplake.operators.dedupe import latest_per_key, merge_action
 from shoplake.operators.ordered import with_previous, with_running
-from shoplake.schemas import CONTACT_FIELDS, LINE_POSITION, ORDER_FIELDS, CsvLines, Messages, text_ddl
+from shoplake.schemas import (
+    CONTACT_FIELDS,
+    LINE_POSITION,
+    ORDER_FIELDS,
+    CsvLines,
+    Messages,
+    text_ddl,
+)
 from shoplake.sources.tables import replace_table
 from shoplake.sources.versioned import VersionedTable
 
@@ -17,8 +24,11 @@ _ORDER_TABLE_SCHEMA = f"{text_ddl(ORDER_FIELDS)}, lsn bigint"
 def rebuild_contacts(customers: Messages, table_path: str) -> DataFrame:
     """Replace the table of current customer names and emails from its change topic."""
     changes = distinct_changes(parse_changes(customers, CONTACT_FIELDS))
-    current = last_changes(changes, change_count=F.count("*")).where("op != 'd'")
-    contacts = current.selectExpr(*CONTACT_FIELDS, "lsn", "commit_ms AS updated_ms", "change_count")
+    contacts = (
+        last_changes(changes, change_count=F.count("*"))
+        .where("op != 'd'")
+        .selectExpr(*CONTACT_FIELDS, "lsn", "commit_ms AS updated_ms", "change_count")
+    )
     return replace_table(contacts, table_path)
 
 
@@ -36,19 +46,22 @@ def merge_orders(table: VersionedTable, orders: Messages) -> DataFrame:
     to any change. The table forgets deleted ids, so pass the whole retained topic and not only its
     new messages. Returns the new table with each row's `merge_action`: inserted, updated or kept.
     """
-    candidates = table.read(_ORDER_TABLE_SCHEMA).unionByName(
-        parse_changes(orders, ORDER_FIELDS), allowMissingColumns=True
+    stored = table.read(_ORDER_TABLE_SCHEMA)
+    candidates = stored.unionByName(parse_changes(orders, ORDER_FIELDS), allowMissingColumns=True)
+    merged = (
+        last_changes(candidates, merge_action=merge_action("op"))
+        .where("op IS DISTINCT FROM 'd'")
+        .select(*ORDER_FIELDS, "lsn", "merge_action")
     )
-    action = F.expr("CASE count(op) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END")
-    merged = last_changes(candidates, merge_action=action).where("op IS DISTINCT FROM 'd'")
-    return table.commit(merged.select(*ORDER_FIELDS, "lsn", "merge_action"), labels=["merge_action"])
+    return table.commit(merged, labels=["merge_action"])
 
 
 def restore_orders(orders: Messages, moment_ms: int) -> DataFrame:
     """Restore the orders table as it stood just before a moment, with each order's later fate."""
     changes = distinct_changes(parse_changes(orders, ORDER_FIELDS))
+    is_past = F.col("commit_ms") < moment_ms
     standing = latest_per_key(
-        changes.withColumn("is_past", F.col("commit_ms") < moment_ms),
+        changes.select(*ORDER_FIELDS, "lsn", "op", is_past.alias("is_past")),
         ["id"],
         ["is_past", "lsn"],
         final=F.max(F.struct("lsn", "op")),
@@ -68,28 +81,15 @@ def price_periods(products: Messages) -> DataFrame:
     A change may open a period, close the one before, or both. Counting the openings numbers the
     periods, and the two ends of a period then meet under its number.
     """
-    changes = distinct_changes(parse_changes(products, ["id", "price"]))
-    boundaries = (
-        with_previous(changes, ["id"], "lsn", ["op", "price"])
-        .withColumn("was_listed", F.expr("coalesce(previous.op != 'd', false)"))
-        .withColumn("opens", F.expr("int(op != 'd' AND NOT (was_listed AND price <=> previous.price))"))
-        .where("opens = 1 OR op = 'd'")
-        .select("id", "lsn", "commit_ms", "price", "was_listed", "opens")
-    )
-    ends = with_running(boundaries, ["id"], ["lsn"], sums=["opens"]).selectExpr(
-        "*",
-        """explode(array(
-               if(was_listed, opens_before, NULL), if(opens = 1, opens_before + 1, NULL)
-           )) AS period""",
-    )
+    ends = """stack(2, opens = 1, opens_before + 1, price, commit_ms, NULL,
+                       was_listed, opens_before, NULL, NULL, commit_ms)
+              AS (applies, period_no, price, valid_from_ms, valid_to_ms)"""
     return (
-        ends.where("period IS NOT NULL")
-        .groupBy(F.col("id").alias("product_id"), F.col("period").cast("int").alias("period_no"))
-        .agg(
-            F.expr("max(if(period > opens_before, price, NULL)) AS price"),
-            F.expr("max(if(period > opens_before, commit_ms, NULL)) AS valid_from_ms"),
-            F.expr("max(if(period = opens_before, commit_ms, NULL)) AS valid_to_ms"),
-        )
+        with_running(_price_changes(products), ["id"], ["lsn"], sums=["opens"], block=log_block())
+        .selectExpr("id AS product_id", ends)
+        .where("applies")
+        .groupBy("product_id", F.col("period_no").cast("int").alias("period_no"))
+        .agg(*(F.max(name).alias(name) for name in ("price", "valid_from_ms", "valid_to_ms")))
         .withColumn("is_current", F.isnull("valid_to_ms"))
     )
 
@@ -97,3 +97,16 @@ def price_periods(products: Messages) -> DataFrame:
 def rebuild_price_history(products: Messages, table_path: str) -> DataFrame:
     """Replace the table of product prices and the periods in which they were valid."""
     return replace_table(price_periods(products), table_path)
+
+
+def _price_changes(products: DataFrame) -> DataFrame:
+    """The deletes, and the changes that open a period by listing a product or by repricing it."""
+    changes = distinct_changes(parse_changes(products, ["id", "price"]))
+    keeps_price = "was_listed AND price <=> previous.price"
+    return (
+        with_previous(changes, ["id"], "lsn", ["op", "price"], log_block())
+        .withColumn("was_listed", F.expr("coalesce(previous.op != 'd', false)"))
+        .withColumn("opens", F.expr(f"int(op != 'd' AND NOT ({keeps_price}))"))
+        .where("opens = 1 OR op = 'd'")
+        .select("id", "lsn", "commit_ms", "price", "was_listed", "opens")
+    )

@@ -6,7 +6,16 @@ from shoplake.changes import accounts, orders, tables
 from shoplake.changes import audit as change_audit
 from shoplake.gold import breakdowns, kpis
 from shoplake.ingest import exports, publish, topic_audit
-from shoplake.ml import diagnostics, features, preprocessing, scoring, segments, training
+from shoplake.ml import (
+    diagnostics,
+    features,
+    preprocessing,
+    registry,
+    scoring,
+    segments,
+    training,
+    tuning,
+)
 from shoplake.plans import runs
 from shoplake.quality import offenders, profile, validation
 from shoplake.silver import build, reconcile, standing, versions
@@ -19,6 +28,7 @@ COMMANDS = {
     "run-gated": runs.run_gated,
     "run-end-to-end": runs.run_end_to_end,
     "csv-load": exports.load_exports,
+    "csv-malformed": exports.malformed_lines,
     "csv-types": exports.infer_column_types,
     "source-publish": publish.publish,
     "source-rejects": publish.rejected_rows,
@@ -64,6 +74,7 @@ COMMANDS = {
     "orders-features": orders.derive_order_features,
     "orders-orphans": orders.find_orphans,
     "orders-historic-prices": orders.price_at_order_time,
+    "orders-revenue": orders.revenue_by_day,
     "orders-best-sellers": orders.best_sellers_by_country,
     "features-export": features.export_training_frame,
     "features-split": features.store_split,
@@ -77,10 +88,14 @@ COMMANDS = {
     "model-train": training.train_and_register,
     "model-train-final": training.register_final_model,
     "model-holdout": training.store_holdout_predictions,
-    "model-tune": training.cross_validate,
+    "model-by-country": training.holdout_by_country,
+    "model-weights": training.model_weights,
+    "model-lift": training.lift_by_decile,
+    "model-tune": tuning.cross_validate,
+    "model-runs": registry.read_run_log,
     "model-score": scoring.answer_requests,
-    "model-weights": scoring.model_weights,
-    "model-lift": scoring.lift_by_decile,
+    "model-explain": scoring.explain_requests,
+    "model-check-requests": scoring.check_requests,
     "model-spend-at-risk": scoring.publish_spend_at_risk,
     "model-segments": segments.segment_customers,
     "stream-land": feeds.land_topic,

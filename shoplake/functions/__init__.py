@@ -1 +1 @@
-"""Column expressions: conversions, JSON, CSV and time arithmetic, all evaluated in the JVM."""
+"""Column expressions: conversions, JSON, CSV and time arithmetic."""

@@ -26,6 +26,11 @@ def finite(number: str) -> str:
     return f"CASE WHEN isfinite(({number})::double) THEN ({number})::double END"
 
 
+def without_nan(number: str) -> str:
+    """The number unless it is NaN. Comparing with NaN is unsafe: file statistics leave it out."""
+    return f"CASE WHEN NOT isnan({number}::double) THEN {number} END"
+
+
 def double(text: str) -> str:
     """A finite decimal as a double."""
     decimal = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
@@ -41,7 +46,8 @@ def typed_customer(template: str) -> str:
         return double(text) if sql_type == "double" else integer(text, sql_type)
 
     return ", ".join(
-        f"{converted(template.format(name), kind)} AS {name}" for name, kind in CUSTOMER_TYPES.items()
+        f"{converted(template.format(name), kind)} AS {name}"
+        for name, kind in CUSTOMER_TYPES.items()
     )
 
 
@@ -56,7 +62,8 @@ def json_object(text: str, spelled: Iterable[str] = ()) -> str:
     document = text
     if names := "|".join(spelled):
         fraction = r"-?\d+(?:\.\d+)?[eE][+-]?\d+|-?\d+\.\d+|-0"
-        document = rf"""regexp_replace({text}, '("(?:{names})"\s*:\s*)({fraction})', '\1"\2"', 'g')"""
+        member = rf'("(?:{names})"\s*:\s*)({fraction})'
+        document = rf"""regexp_replace({text}, '{member}', '\1"\2"', 'g')"""
     return rf"""
         CASE WHEN json_valid({text}) AND regexp_matches({text}, '^\s*\{{')
               AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]')

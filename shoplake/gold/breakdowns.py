@@ -42,8 +42,10 @@ def daily_snapshots(silver: Silver) -> DataFrame:
         finite("annual_income_usd").alias("income"),
         "total_orders",
     )
-    next_day = F.lead("start", default=OPEN_END).over(Window.partitionBy("customer_id").orderBy("start"))
-    states = latest_per_key(versions, ["customer_id", "start"], ["ts_ms"]).withColumn("stop", next_day)
+    # This window sees one row per day of a customer, however many versions there are.
+    own_days = Window.partitionBy("customer_id").orderBy("start")
+    states = latest_per_key(versions, ["customer_id", "start"], ["ts_ms"])
+    states = states.withColumn("stop", F.lead("start", default=OPEN_END).over(own_days))
     spans = _partial_sums(states.where(NOT_DELETED), "start", "stop")
     days = versions.select(F.col("start").alias("point")).distinct()
     return sum_covering(days, spans, list(_PARTIAL_SUMS)).selectExpr(
@@ -68,17 +70,19 @@ def income_deciles(silver: Silver) -> DataFrame:
     """
     live = live_rows(silver, "annual_income_usd", "total_orders", "churn")
     by_income = _partial_sums(live.withColumn("income", finite("annual_income_usd")), "income")
-    ranked = with_running(
-        by_income.withColumn("has_income", F.isnotnull("income")), ["has_income"], ["income"], ["customers"]
-    )
-    decile = F.expr("int(if(has_income, 1 + 10 * customers_before DIV customers_total, 0)) AS decile")
-    deciles = ranked.groupBy(decile).agg(
+    by_income = by_income.withColumn("has_income", F.isnotnull("income"))
+    ranked = with_running(by_income, ["has_income"], ["income"], sums=["customers"])
+    decile = F.expr("int(if(has_income, 1 + 10 * customers_before DIV customers_total, 0))")
+    deciles = ranked.groupBy(decile.alias("decile")).agg(
         F.min("income").alias("min_income"),
         F.max("income").alias("max_income"),
         *(F.sum(name).alias(name) for name in _PARTIAL_SUMS),
     )
-    return deciles.selectExpr("decile", "customers", "min_income", "max_income", _CHURN_RATE, _MEAN_ORDERS)
+    return deciles.selectExpr(
+        "decile", "customers", "min_income", "max_income", _CHURN_RATE, _MEAN_ORDERS
+    )
 
 
 def _partial_sums(customers: DataFrame, *keys: str) -> DataFrame:
-    return customers.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in _PARTIAL_SUMS.items()))
+    sums = [F.expr(sql).alias(name) for name, sql in _PARTIAL_SUMS.items()]
+    return customers.groupBy(*keys).agg(*sums)

@@ -25,19 +25,19 @@ KPI_TYPES = {
 
 # 2 ** 16 registers give the estimated customer count a standard error of 0.4 percent.
 _SKETCH_BITS = 16
-
-
-def churn_rate() -> Column:
-    """The mean of `churn` where it is 0 or 1; other values count on neither side."""
-    return F.expr("avg(if(churn IN (0, 1), churn, NULL)) AS churn_rate")
+# In the order of Spark's grouping ids for a cube of country and gender.
+_GROUPING_LEVELS = ["country_gender", "country", "gender", "total"]
 
 
 def row_figures() -> list[Column]:
-    """The nine figures that need no distinct count. Means skip null and non-finite values."""
+    """The nine figures that need no distinct count.
+
+    Means skip null and non-finite values. A churn other than 0 or 1 is on neither side of the rate.
+    """
     return [
         F.count("*").alias("rows_total"),
         F.expr("sum(int(churn <=> 1)) AS churned_customers"),
-        churn_rate(),
+        F.expr("avg(if(churn IN (0, 1), churn, NULL)) AS churn_rate"),
         F.avg("age").alias("avg_age"),
         F.avg(finite("annual_income_usd")).alias("avg_income_usd"),
         F.avg("total_orders").alias("avg_total_orders"),
@@ -70,15 +70,18 @@ def publish_kpis(silver: Silver, gold_path: str, estimate_customers: bool = Fals
 def segment_kpis(silver: Silver) -> DataFrame:
     """The key figures by country and gender, by each alone, and in total.
 
-    `grouping_level` tells a subtotal from the group whose country or gender is null.
+    `grouping_level` tells a subtotal from the group whose country or gender is null. As in
+    `customer_kpis`, the customers are counted apart from the other figures.
     """
-    levels = F.array(*map(F.lit, ("country_gender", "country", "gender", "total")))
-    figures = silver.cube("country", "gender").agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("grouping_level"),
-        F.count_distinct("customer_id").alias("customers_distinct"),
-        *row_figures(),
-    )
-    return figures.select("grouping_level", "country", "gender", *KPI_TYPES)
+
+    def by_segment(*figures: Column) -> DataFrame:
+        level = F.get(F.lit(_GROUPING_LEVELS), F.grouping_id().cast("int"))
+        # Inside a struct, null equals null in the join below.
+        segment = F.struct(level.alias("grouping_level"), "country", "gender").alias("segment")
+        return silver.cube("country", "gender").agg(segment, *figures)
+
+    customers = by_segment(F.count_distinct("customer_id").alias("customers_distinct"))
+    return by_segment(*row_figures()).join(customers, "segment").select("segment.*", *KPI_TYPES)
 
 
 def publish_segment_kpis(silver: Silver, table_path: str) -> DataFrame:

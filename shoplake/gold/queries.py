@@ -19,7 +19,8 @@ def approx_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the key figures by country and gender, with subtotals and the total."""
-    return kpis.publish_segment_kpis(Inputs(spark, data_dir).silver(), run_folder(spark, "segments"))
+    silver = Inputs(spark, data_dir).silver()
+    return kpis.publish_segment_kpis(silver, run_folder(spark, "segments"))
 
 
 def kpis_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV exports of the source database: loading them as text tables and inferring column types."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -12,12 +12,13 @@ from shoplake.functions.values import evaluate_once, is_blank
 from shoplake.schemas import CUSTOMER_FIELDS, LINE_POSITION, ORDER_FIELDS, PRODUCT_FIELDS, CsvLines
 from shoplake.sources.database import Database
 from shoplake.sources.storage import join_path
-from shoplake.sources.tables import replace_table
+from shoplake.sources.tables import replace_tables
 
 EXPORT_COLUMNS = {"customers": CUSTOMER_FIELDS, "products": PRODUCT_FIELDS, "orders": ORDER_FIELDS}
+DATASETS = tuple(EXPORT_COLUMNS)
 MALFORMED_TABLE = "malformed_lines"
 
-_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+_VALUE_KINDS = ("integer", "decimal", "other")
 
 
 def export_rows(exports: CsvLines, dataset: str) -> DataFrame:
@@ -25,27 +26,24 @@ def export_rows(exports: CsvLines, dataset: str) -> DataFrame:
 
     Text is unchanged, white space included. Empty and absent trailing fields are null.
     """
-    columns = enumerate(EXPORT_COLUMNS[dataset])
-    return (
-        _checked_lines(exports, dataset)
-        .where("fault IS NULL")
-        .select(*(field_or_null("fields", i).alias(name) for i, name in columns), *LINE_POSITION)
-    )
+    names = EXPORT_COLUMNS[dataset]
+    columns = [field_or_null("fields", index).alias(name) for index, name in enumerate(names)]
+    well_formed = _checked_lines(exports, [dataset]).where("fault IS NULL")
+    return well_formed.select(*columns, *LINE_POSITION)
 
 
-def malformed_lines(exports: CsvLines, datasets: Sequence[str]) -> DataFrame:
-    """The lines that cannot be loaded, with their `fault`: broken_quoting or surplus_fields."""
-    checked = _stack(_checked_lines(exports, dataset) for dataset in datasets)
-    return checked.where("fault IS NOT NULL").drop("fields")
+def malformed_lines(exports: CsvLines, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """List the lines that cannot be loaded, with their fault: broken_quoting or surplus_fields."""
+    malformed = _checked_lines(exports, datasets).where("fault IS NOT NULL")
+    return malformed.select("dataset", *LINE_POSITION, "line_text", "fault")
 
 
 def load_tables(exports: CsvLines, folder: str, datasets: Sequence[str]) -> dict[str, DataFrame]:
     """Replace the datasets' text tables and the table of malformed lines; return the former."""
-    replace_table(malformed_lines(exports, datasets), join_path(folder, MALFORMED_TABLE))
-    return {
-        name: replace_table(export_rows(exports, name).drop(*LINE_POSITION), join_path(folder, name))
-        for name in datasets
-    }
+    tables = {name: export_rows(exports, name).drop(*LINE_POSITION) for name in datasets}
+    tables[MALFORMED_TABLE] = malformed_lines(exports, datasets)
+    *stored, _ = replace_tables({join_path(folder, name): rows for name, rows in tables.items()})
+    return dict(zip(datasets, stored, strict=True))
 
 
 def load_exports(exports: CsvLines, folder: str, database: Database | None = None) -> DataFrame:
@@ -54,18 +52,17 @@ def load_exports(exports: CsvLines, folder: str, database: Database | None = Non
     The tables are stored below `folder` and, if one is given, in the database too. Returns the
     stored rows of all three, told apart by `table_name`.
     """
-    tables = load_tables(exports, folder, tuple(EXPORT_COLUMNS))
+    tables = load_tables(exports, folder, DATASETS)
     if database is not None:
         for name, rows in tables.items():
             database.replace_table(rows, name)
-    return _stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return _stack(tables[name].select(F.lit(name).alias("table_name"), "*") for name in DATASETS)
 
 
 def infer_column_types(exports: CsvLines) -> DataFrame:
     """Infer each CSV column's type from all its values, and count the values of each kind.
 
-    The header of a dataset's first file names its columns. Values are counted before they meet the
-    header, separately for each line width, so that the lines themselves are never shuffled.
+    The header of a dataset's first file names its columns. Lines wider than that are ignored.
     """
     columns = (
         exports.where("line_no = 1")
@@ -73,26 +70,12 @@ def infer_column_types(exports: CsvLines) -> DataFrame:
         .agg(csv_fields(F.min_by("line_text", "file_path")).alias("names"))
         .selectExpr("dataset", "size(names) AS width", "posexplode(names) AS (index, column_name)")
     )
-    kind = (
-        F.when(F.col("value") == "", "missing")
-        .when(to_exact_integer("value", "bigint").isNotNull(), "integer")
-        .when(to_double("value").isNotNull(), "decimal")
-        .otherwise("other")
-    )
-    counts = (
-        _data_lines(exports)
-        .selectExpr("dataset", "size(fields) AS line_width", "posexplode(fields) AS (index, value)")
-        .groupBy("dataset", "index", "line_width", kind.alias("kind"))
-        .count()
-    )
+    kinds = [F.expr(f"sum(if(kind = '{kind}', n, 0)) AS {kind}_values") for kind in _VALUE_KINDS]
     per_column = (
-        columns.join(counts, ["dataset", "index"], "left")
+        columns.join(_value_kinds(exports), ["dataset", "index"], "left")
         .withColumn("n", F.expr("if(line_width <= width, count, 0)"))
         .groupBy("dataset", "index", "column_name")
-        .agg(
-            F.sum("n").alias("fields"),
-            *(F.expr(f"sum(if(kind = '{k}', n, 0)) AS {k}_values") for k in ("integer", "decimal", "other")),
-        )
+        .agg(F.sum("n").alias("fields"), *kinds)
     )
     # Every line has a first field, so the fullest column has one field for each line.
     lines = F.max("fields").over(Window.partitionBy("dataset"))
@@ -110,13 +93,37 @@ def infer_column_types(exports: CsvLines) -> DataFrame:
     )
 
 
+def _value_kinds(exports: DataFrame) -> DataFrame:
+    """Count the values of each kind in each column, separately for each width of line.
+
+    That lets the counts meet the header, and not the lines, which are thus never shuffled.
+    """
+    kind = (
+        F.when(F.col("value") == "", "missing")
+        .when(to_exact_integer("value", "bigint").isNotNull(), "integer")
+        .when(to_double("value").isNotNull(), "decimal")
+        .otherwise("other")
+    )
+    return (
+        _data_lines(exports)
+        .selectExpr("dataset", "size(fields) AS line_width", "posexplode(fields) AS (index, value)")
+        .groupBy("dataset", "index", "line_width", kind.alias("kind"))
+        .count()
+    )
+
+
 def _data_lines(exports: DataFrame) -> DataFrame:
     data = exports.where((F.col("line_no") != 1) & ~is_blank("line_text"))
     return evaluate_once(data, "fields", csv_fields("line_text"))
 
 
-def _checked_lines(exports: DataFrame, dataset: str) -> DataFrame:
-    fault = F.when(F.col("fields").isNull(), "broken_quoting").when(
-        F.size("fields") > len(EXPORT_COLUMNS[dataset]), "surplus_fields"
-    )
-    return _data_lines(exports.where(F.col("dataset") == dataset)).withColumn("fault", fault)
+def _checked_lines(exports: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    dataset = F.col("dataset")
+    width = F.coalesce(*(F.when(dataset == name, len(EXPORT_COLUMNS[name])) for name in datasets))
+    fault = F.when(F.isnull("fields"), "broken_quoting")
+    fault = fault.when(F.size("fields") > width, "surplus_fields")
+    return _data_lines(exports.where(dataset.isin(*datasets))).withColumn("fault", fault)
+
+
+def _stack(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

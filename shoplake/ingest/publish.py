@@ -32,10 +32,12 @@ def rejected_rows(source: SourceCustomers) -> DataFrame:
 def publish(source: SourceCustomers, topic: Topic, rejects_path: str) -> DataFrame:
     """Send every convertible customer row to the topic, and store and return the other rows.
 
-    One bad row does not stop the job. It ends when every message is written.
+    One bad row does not stop the job. Sending cannot be undone, so it comes last, and the job ends
+    when every message is written.
     """
+    rejected = replace_table(rejected_rows(source), rejects_path)
     topic.send(customer_messages(source))
-    return replace_table(rejected_rows(source), rejects_path)
+    return rejected
 
 
 def decode_published(messages: Messages) -> DataFrame:

@@ -16,6 +16,11 @@ def load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.load_exports(lines, run_folder(spark, "tables"))
 
 
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that loading sets aside, with their place and fault."""
+    return exports.malformed_lines(Inputs(spark, data_dir).read("csv_lines"))
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every exported column, with the counts behind it."""
     return exports.infer_column_types(Inputs(spark, data_dir).read("csv_lines"))

@@ -10,7 +10,9 @@ _SPLIT_LINES = f"""
                 FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
     FROM csv_lines
 """
-_DATA_LINES = f"SELECT * FROM ({_SPLIT_LINES}) WHERE line_no <> 1 AND NOT {sql.is_blank('line_text')}"
+_DATA_LINES = f"""
+    SELECT * FROM ({_SPLIT_LINES}) WHERE line_no <> 1 AND NOT {sql.is_blank("line_text")}
+"""
 
 
 def export_rows(dataset: str, columns: tuple[str, ...]) -> str:
@@ -28,6 +30,15 @@ LOADED_TABLES = f"""
         UNION ALL BY NAME {export_rows("orders", ORDER_FIELDS)})
 """
 
+MALFORMED_LINES = f"""
+    SELECT dataset, file_path, line_no, line_text,
+           CASE WHEN fields IS NULL THEN 'broken_quoting'
+                WHEN len(fields) > width THEN 'surplus_fields' END AS fault
+    FROM ({_DATA_LINES})
+    JOIN (VALUES ('customers', 8), ('products', 3), ('orders', 4)) w(dataset, width) USING (dataset)
+    WHERE fault IS NOT NULL
+"""
+
 COLUMN_TYPES = f"""
     WITH headers AS (
         SELECT dataset, arg_min(fields, file_path) AS names FROM ({_SPLIT_LINES})
@@ -40,7 +51,8 @@ COLUMN_TYPES = f"""
         SELECT named.*,
                CASE WHEN fields IS NULL THEN NULL
                     WHEN coalesce(fields[column_no], '') = '' THEN 'missing'
-                    WHEN {sql.exact_integer("fields[column_no]", "bigint")} IS NOT NULL THEN 'integer'
+                    WHEN {sql.exact_integer("fields[column_no]", "bigint")} IS NOT NULL
+                    THEN 'integer'
                     WHEN {sql.double("fields[column_no]")} IS NOT NULL THEN 'decimal'
                     ELSE 'other' END AS kind
         FROM named LEFT JOIN ({_DATA_LINES}) l ON l.dataset = named.dataset AND len(fields) <= width
@@ -82,24 +94,28 @@ PUBLISHED_VALUES = f"""
 
 FIELD_CENSUS = f"""
     WITH objects AS (
-        SELECT *, {sql.json_object(sql.MESSAGE_TEXT)} AS doc FROM customer_topic WHERE doc IS NOT NULL
+        SELECT *, {sql.json_object(sql.MESSAGE_TEXT)} AS doc
+        FROM customer_topic WHERE doc IS NOT NULL
     ), members AS (
         SELECT epoch_us(msg_ts) // 1000 AS sent_ms, m.key AS field_name,
                CASE WHEN m.type = 'VARCHAR' THEN 'string'
                     WHEN m.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                     ELSE lower(m.type) END AS json_type
         FROM objects, json_each(doc) m
-        QUALIFY row_number() OVER (PARTITION BY partition_no, msg_offset, m.key ORDER BY m.id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY partition_no, msg_offset, m.key
+                                   ORDER BY m.id DESC) = 1
     )
     SELECT field_name, json_type, count(*) AS messages,
            count(*) / (SELECT count(*) FROM objects) AS message_share,
-           min(sent_ms) AS first_ms, max(sent_ms) AS last_ms, field_name IN {CUSTOMER_FIELDS} AS declared
+           min(sent_ms) AS first_ms, max(sent_ms) AS last_ms,
+           field_name IN {CUSTOMER_FIELDS} AS declared
     FROM members GROUP BY field_name, json_type
 """
 
 PARTITION_HEALTH = f"""
     WITH ordered AS (
-        SELECT *, max(msg_offset) OVER earlier AS previous_offset, max(msg_ts) OVER earlier AS latest
+        SELECT *, max(msg_offset) OVER earlier AS previous_offset,
+               max(msg_ts) OVER earlier AS latest
         FROM ({sql.sourced(["customer_topic", *CHANGE_FIELDS])})
         WINDOW earlier AS (PARTITION BY source_table, partition_no ORDER BY msg_offset
                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_shape import explode_members
+from shoplake.functions.json_members import explode_members
 from shoplake.functions.json_text import utf8_text
 from shoplake.operators.ordered import with_running
 from shoplake.schemas import CUSTOMER_FIELDS, Messages, SourcedMessages
 from shoplake.sources.scratch import materialize
-
-OFFSET_BLOCK_BITS = 16
+from shoplake.sources.topics import offset_block
 
 
 def field_census(messages: Messages) -> DataFrame:
@@ -45,13 +44,11 @@ def partition_health(messages: SourcedMessages) -> DataFrame:
     A partition is worked through in blocks of offsets, so its size does not limit the parallelism.
     """
     partition = ["source_table", "partition_no"]
-    facts = messages.selectExpr(*partition, "msg_offset", "msg_ts", "octet_length(msg_value) AS bytes")
+    sized = messages.select(
+        *partition, "msg_offset", "msg_ts", F.length("msg_value").alias("bytes")
+    )
     in_sequence = with_running(
-        facts,
-        partition,
-        ["msg_offset"],
-        maxima=["msg_offset", "msg_ts"],
-        block=F.shiftright("msg_offset", OFFSET_BLOCK_BITS),
+        sized, partition, ["msg_offset"], maxima=["msg_offset", "msg_ts"], block=offset_block()
     )
     figures = in_sequence.groupBy(*partition).agg(
         F.count("*").alias("messages"),
@@ -84,16 +81,14 @@ def heavy_keys(messages: SourcedMessages, share: float = 0.01) -> DataFrame:
     of that. The sketch errs by under a tenth of `share`, and the cut lies halfway between the two.
     """
     most_keys, tracked = int(2 / share), int(40 / share)
-    sketched = (
+    return (
         messages.where("msg_key IS NOT NULL")
         .groupBy("source_table")
         .agg(
             F.count("*").alias("keyed_messages"),
             F.expr(f"approx_top_k(msg_key, {most_keys}, {tracked}) AS top"),
         )
-    )
-    return (
-        sketched.select("source_table", "keyed_messages", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("keyed_messages"))
-        .selectExpr("source_table", "item AS msg_key", "keyed_messages", "count AS estimated_messages")
+        .select("*", F.inline("top").alias("msg_key", "estimated_messages"))
+        .where(F.col("estimated_messages") >= 0.75 * share * F.col("keyed_messages"))
+        .select("source_table", "msg_key", "keyed_messages", "estimated_messages")
     )

@@ -1,8 +1,9 @@
 """What the label and the features look like before any model is trained."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import finite
 from shoplake.ml.features import (
     NUMERIC_FEATURES,
     TEXT_FEATURES,
@@ -19,10 +20,19 @@ _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 
+_DRIFT_COUNTS = {
+    "train_present": "if(present, train, 0)",
+    "train_missing": "if(present, 0, train)",
+    "request_present": "if(present, asked, 0)",
+    "request_missing": "if(present, 0, asked)",
+}
+
 
 def label_classes(silver: Silver) -> DataFrame:
     """Show the label's classes and balance, and whether stratifying and a ranking metric apply."""
-    labelled = silver.agg(F.struct(F.count(LABEL).alias("rows"), F.count_distinct(LABEL).alias("classes")))
+    labelled = silver.agg(
+        F.struct(F.count(LABEL).alias("rows"), F.count_distinct(LABEL).alias("classes"))
+    )
     classes = silver.groupBy(LABEL).agg(
         F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customers")
     )
@@ -36,11 +46,11 @@ def label_classes(silver: Silver) -> DataFrame:
 
 
 def single_feature_auc(silver: Silver) -> DataFrame:
-    """Measure how well each numeric feature alone ranks churners, by exact area under the curve."""
-    report = _classes_by_value(silver).groupBy("feature").agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), roc_auc().alias("roc_auc")
-    )
-    return for_every_feature(report, NUMERIC_FEATURES, ["positives", "negatives"])
+    """Measure how well each numeric feature alone ranks churners, by the exact ROC area."""
+    classes = ["positives", "negatives"]
+    figures = [*(F.sum(name).alias(name) for name in classes), roc_auc().alias("roc_auc")]
+    report = _classes_by_value(silver).groupBy("feature").agg(*figures)
+    return for_every_feature(report, NUMERIC_FEATURES, classes)
 
 
 def cutoff_rules(silver: Silver) -> DataFrame:
@@ -67,53 +77,61 @@ def drift(silver: Silver, requests: Requests) -> DataFrame:
     `distance` is the exact Kolmogorov-Smirnov statistic for numbers and the total variation
     distance for texts. `unseen_count` counts the request records with a text that training lacks.
     """
-    train = feature_cells(labelled_rows(silver), FEATURES).withColumn("is_train", F.lit(True))
-    asked = feature_cells(distinct_records(requests), FEATURES).withColumn("is_train", F.lit(False))
-    counts = (
-        train.union(asked)
-        .groupBy("feature", "number", "text")
-        .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS asked"))
-        .withColumn("present", F.expr("number IS NOT NULL OR text IS NOT NULL"))
-    )
-    ranked = with_running(counts, ["feature", "present"], ["number", "text"], sums=["train", "asked"])
-    gaps = ranked.selectExpr(
-        "*",
-        """if(number IS NULL, NULL, abs(try_divide(train_before + train, train_total)
-                                       - try_divide(asked_before + asked, asked_total))) AS rank_gap""",
-        """if(text IS NULL, NULL, abs(try_divide(train, train_total)
-                                     - try_divide(asked, asked_total))) AS share_gap""",
-    )
-    tallies = {
-        "train_present": "if(present, train, 0)",
-        "train_missing": "if(present, 0, train)",
-        "request_present": "if(present, asked, 0)",
-        "request_missing": "if(present, 0, asked)",
-    }
-    report = gaps.groupBy("feature").agg(
-        *(F.expr(f"sum({rows}) AS {name}") for name, rows in tallies.items()),
-        F.expr("coalesce(max(rank_gap), sum(share_gap) / 2) AS distance"),
+    counts = _counts_on_both_sides(labelled_rows(silver), distinct_records(requests))
+    ranked = with_running(counts, ["feature", "present"], ["number", "text"], ["train", "asked"])
+
+    def share_gap(train_rows: str, asked_rows: str) -> Column:
+        train_share = F.try_divide(F.expr(train_rows), "train_total")
+        return F.abs(train_share - F.try_divide(F.expr(asked_rows), "asked_total"))
+
+    up_to_value = share_gap("train_before + train", "asked_before + asked")
+    number_distance = F.max(F.when(F.isnotnull("number"), up_to_value))
+    text_distance = F.sum(F.when(F.isnotnull("text"), share_gap("train", "asked"))) / 2
+    report = ranked.groupBy("feature").agg(
+        *(F.expr(f"sum({rows}) AS {name}") for name, rows in _DRIFT_COUNTS.items()),
+        F.coalesce(number_distance, text_distance).alias("distance"),
         F.expr("sum(if(present AND train = 0, asked, 0)) AS unseen_count"),
     )
     unseen_texts = F.when(F.col("feature").isin(*TEXT_FEATURES), F.zeroifnull("unseen_count"))
-    return for_every_feature(report, FEATURES, list(tallies)).withColumn("unseen_count", unseen_texts)
+    completed = for_every_feature(report, FEATURES, list(_DRIFT_COUNTS))
+    return completed.withColumn("unseen_count", unseen_texts)
 
 
 def quantiles_by_country(silver: Silver) -> DataFrame:
     """Estimate quantiles of the numeric features per country, to review ranges and fill values."""
-    groups = (
-        feature_cells(silver, NUMERIC_FEATURES, "country")
-        .where("number IS NOT NULL")
-        .groupBy("country", "feature")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-            F.percentile_approx("number", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("found"),
-        )
+    return (
+        silver.groupBy("country")
+        .agg(F.array(*map(_distribution, NUMERIC_FEATURES)).alias("features"))
+        .select("country", F.inline("features"))
+        .where("value_count > 0")
     )
-    return groups.withColumns({name: F.get("found", i) for i, name in enumerate(_QUANTILES)}).drop("found")
 
 
 def _classes_by_value(silver: DataFrame) -> DataFrame:
-    cells = feature_cells(labelled_rows(silver), NUMERIC_FEATURES, LABEL).where("number IS NOT NULL")
-    return class_counts_by_score(cells, ["feature"], "number", LABEL)
+    cells = feature_cells(labelled_rows(silver), NUMERIC_FEATURES, LABEL)
+    return class_counts_by_score(cells.where("number IS NOT NULL"), ["feature"], "number", LABEL)
+
+
+def _counts_on_both_sides(train: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each value of each feature, its rows in `train` and in `asked`."""
+    sides = train.selectExpr(*FEATURES, "true AS is_train").union(
+        asked.selectExpr(*FEATURES, "false")
+    )
+    return (
+        feature_cells(sides, FEATURES, "is_train")
+        .groupBy("feature", "number", "text")
+        .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS asked"))
+        .withColumn("present", F.expr("number IS NOT NULL OR text IS NOT NULL"))
+    )
+
+
+def _distribution(feature: str) -> Column:
+    value = finite(feature)
+    quantiles = F.percentile_approx(value, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return F.struct(
+        F.lit(feature).alias("feature"),
+        F.count(value).alias("value_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import finite
@@ -11,7 +11,7 @@ from shoplake.operators.split import with_stratified_split
 from shoplake.schemas import CUSTOMER_TYPES, FEATURES, LABEL, SILVER_KEY, Requests, StoredSilver
 from shoplake.sources.literals import literal_rows
 from shoplake.sources.storage import join_path
-from shoplake.sources.tables import replace_table
+from shoplake.sources.tables import replace_table, replace_tables
 
 NUMERIC_FEATURES = tuple(name for name in FEATURES if CUSTOMER_TYPES[name] != "string")
 TEXT_FEATURES = tuple(name for name in FEATURES if CUSTOMER_TYPES[name] == "string")
@@ -20,6 +20,9 @@ TEXT_FEATURES = tuple(name for name in FEATURES if CUSTOMER_TYPES[name] == "stri
 TEST_SHARE = 0.2
 SEED = 42
 
+IS_TRAIN = "split_name = 'train'"
+IS_TEST = "split_name = 'test'"
+
 
 def feature_columns(silver: DataFrame) -> list[str]:
     """Those of the six features that the table has. A table without the label is an error."""
@@ -55,9 +58,11 @@ def split_labelled(silver: DataFrame) -> DataFrame:
 def store_split(silver: StoredSilver, folder: str) -> DataFrame:
     """Store the labelled rows as the disjoint tables `train` and `test`, and return both."""
     rows = split_labelled(silver)
-    train, test = (
-        replace_table(rows.where(F.col("split_name") == side), join_path(folder, side))
-        for side in ("train", "test")
+    train, test = replace_tables(
+        {
+            join_path(folder, "train"): rows.where(IS_TRAIN),
+            join_path(folder, "test"): rows.where(IS_TEST),
+        }
     )
     return train.union(test)
 
@@ -84,15 +89,23 @@ def feature_cells(rows: DataFrame, features: Sequence[str], *keep: str) -> DataF
     A numeric feature fills `number` and a categorical one `text`. Missing and non-finite values
     leave both null. In this shape, one aggregation serves all features.
     """
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    cells = []
-    for name in features:
-        number, text = (no_number, F.col(name)) if name in TEXT_FEATURES else (finite(name), no_text)
-        cells.append(F.struct(F.lit(name).alias("feature"), number.alias("number"), text.alias("text")))
-    return rows.select(*keep, F.inline(F.array(*cells)))
+    return rows.select(*keep, F.inline(F.array(*map(_cell, features))))
 
 
-def for_every_feature(report: DataFrame, features: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Complete a report by `feature`: one that had no rows gets 0 in `counts` and null elsewhere."""
-    names = literal_rows(report.sparkSession, ({"feature": name} for name in features), "feature string")
+def for_every_feature(
+    report: DataFrame, features: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Complete a report by `feature`: one without rows gets 0 in `counts` and null elsewhere."""
+    rows = [{"feature": name} for name in features]
+    names = literal_rows(report.sparkSession, rows, "feature string")
     return names.join(report, "feature", "left").fillna(0, list(counts))
+
+
+def _cell(feature: str) -> Column:
+    is_text = feature in TEXT_FEATURES
+    number, text = (F.lit(None), F.col(feature)) if is_text else (finite(feature), F.lit(None))
+    return F.struct(
+        F.lit(feature).alias("feature"),
+        number.cast("double").alias("number"),
+        text.cast("string").alias("text"),
+    )

@@ -1,59 +1,87 @@
 """The churn classifier: L2-penalized logistic regression on unscaled, one-hot encoded features."""
 
-from pyspark.ml import Pipeline, PipelineModel
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.ml.preprocessing import Preprocessing
-from shoplake.operators.ranking import class_counts_by_score, roc_auc
 from shoplake.schemas import LABEL
 
 MAX_ITERATIONS = 200
+TOLERANCE = 1e-4
 THRESHOLD = 0.5
 
 
-def fit(labelled: DataFrame, preprocessing: Preprocessing | None = None, c: float = 1.0) -> PipelineModel:
-    """Fit preprocessing and classifier as one model, made of Spark's built-in stages only.
+@dataclass(frozen=True)
+class ChurnModel:
+    """Preprocessing and classifier as one model. `weights` follow the preprocessing's terms.
 
-    It minimizes `c` times the summed log loss plus half the squared weights. Spark averages the
-    loss over the n rows, so its penalty strength is 1 / (c * n). Spark still scales the features
-    while optimizing; switching `standardization` off makes the penalty apply to the raw weights.
+    Scoring builds no vectors: it is column arithmetic, which runs on batches and streams alike.
     """
-    preprocessing = preprocessing or Preprocessing.fit(labelled)
-    if len(preprocessing.class_counts) < 2:
-        raise ValueError("Training needs both churned and active customers.")
-    classifier = LogisticRegression(
-        labelCol=LABEL,
-        family="binomial",
-        maxIter=MAX_ITERATIONS,
-        regParam=1 / (c * preprocessing.row_count),
-        standardization=False,
-    )
-    return Pipeline(stages=[*preprocessing.stages(), classifier]).fit(labelled)
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add `churn_probability` and `prediction` to batch or streaming rows that have the features."""
-    probability = vector_to_array("probability")[1].alias("churn_probability")
-    scored = model.transform(rows).select(*rows.columns, probability)
-    return scored.withColumn("prediction", (F.col("churn_probability") > THRESHOLD).cast("int"))
-
-
-def measure(scored: DataFrame, *groups: str) -> DataFrame:
-    """`test_rows`, `accuracy`, `f1` of the churned class (0 if undefined) and exact `roc_auc`."""
-    says_churn = f"churn_probability > {THRESHOLD}"
-    counts = class_counts_by_score(scored, groups, "churn_probability", LABEL).groupBy(*groups).agg(
-        F.expr("coalesce(sum(positives + negatives), 0) AS test_rows"),
-        F.expr(f"sum(if({says_churn}, positives, 0)) AS hits"),
-        F.expr(f"sum(if({says_churn}, negatives, positives)) AS errors"),
-        roc_auc().alias("roc_auc"),
-    )
-    return counts.selectExpr(
-        *groups,
-        "test_rows",
-        "try_divide(test_rows - errors, test_rows) AS accuracy",
-        "coalesce(try_divide(2 * hits, 2 * hits + errors), 0) AS f1",
-        "roc_auc",
-    )
+
+    preprocessing: Preprocessing
+    intercept: float
+    weights: list[float]
+
+    @classmethod
+    def fit(
+        cls,
+        labelled: DataFrame,
+        preprocessing: Preprocessing | None = None,
+        c: float = 1.0,
+        tolerance: float = TOLERANCE,
+    ) -> "ChurnModel":
+        """Minimize `c` times the summed log loss plus half the squared weights.
+
+        Spark averages the loss over the n rows, so its penalty strength is 1 / (c * n). It scales
+        the features while optimizing in any case; switching `standardization` off makes the penalty
+        apply to the raw weights.
+        """
+        preprocessing = preprocessing or Preprocessing.fit(labelled)
+        if not preprocessing.has_both_classes:
+            raise ValueError("Training needs both churned and active customers.")
+        classifier = LogisticRegression(
+            labelCol=LABEL,
+            family="binomial",
+            maxIter=MAX_ITERATIONS,
+            tol=tolerance,
+            regParam=1 / (c * preprocessing.row_count),
+            standardization=False,
+        )
+        fitted = classifier.fit(preprocessing.vectorize(labelled).select(LABEL, "features"))
+        return cls(preprocessing, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    @classmethod
+    def from_json(cls, text: str) -> "ChurnModel":
+        """The model that `to_json` described."""
+        fields = json.loads(text)
+        return cls(Preprocessing(**fields.pop("preprocessing")), **fields)
+
+    def to_json(self) -> str:
+        """The whole model as readable text."""
+        return json.dumps(asdict(self), indent=2)
+
+    def score(self, rows: DataFrame, explain: bool = False) -> DataFrame:
+        """Add `churn_probability` and `prediction` to rows that have the features.
+
+        `explain` also adds `<feature>_effect`: how much the feature raises the row's log odds of
+        churn above those of a typical customer, who has the fill value in every feature.
+        """
+        parts = self.preprocessing.weigh(self.weights)
+        log_odds = sum(parts.values(), F.lit(self.intercept))
+        added = [(1 / (1 + F.exp(-log_odds))).alias("churn_probability")]
+        if explain:
+            effects = {name: part - self._typical_part(name) for name, part in parts.items()}
+            added += [effect.alias(f"{name}_effect") for name, effect in effects.items()]
+        scored = self.preprocessing.fill(rows).select(*rows.columns, *added)
+        return scored.withColumn("prediction", (F.col("churn_probability") > THRESHOLD).cast("int"))
+
+    def _typical_part(self, feature: str) -> float:
+        fitted = self.preprocessing
+        weights = self.weights[fitted.places()[feature]]
+        if feature in fitted.medians:
+            return fitted.medians[feature] * weights[0]
+        return weights[list(fitted.categories[feature]).index(fitted.commonest(feature))]

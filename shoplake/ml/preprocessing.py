@@ -1,29 +1,38 @@
-"""Fill values and categories, and the Spark ML stages that turn a record into a vector with them."""
+"""Fill values and categories, and how they turn a record into the vector that the model sees."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.concurrency import side_by_side
 from shoplake.functions.values import finite
 from shoplake.ml import features
-from shoplake.ml.features import NUMERIC_FEATURES, TEXT_FEATURES, feature_cells
-from shoplake.operators.ordered import top_per_group
-from shoplake.operators.ranking import medians
+from shoplake.ml.features import NUMERIC_FEATURES, TEXT_FEATURES
+from shoplake.operators.medians import exact_medians
 from shoplake.schemas import FEATURES, LABEL, Requests, Silver
+from shoplake.sources.literals import literal_array
 
 # A model holds one weight per category, so a column of free text is refused and not loaded.
 MAX_CATEGORIES = 500_000
-# Spark's own median holds all values in one task. Above this many rows, they are ranked in blocks.
-_ONE_TASK_ROWS = 100_000
 # Spark ML cannot name a vector slot after empty text, so every category gets this prefix.
 _CATEGORY_PREFIX = "="
 
 
+class Term(NamedTuple):
+    """One slot of the feature vector, and the training rows that use it after filling."""
+
+    feature: str
+    category: str | None
+    support_rows: int
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """What the training rows say about each feature.
@@ -31,7 +40,8 @@ class Preprocessing:
     `categories` lists each categorical feature's texts in code point order, with their row counts.
     """
 
-    class_counts: dict[int, int]
+    churned_rows: int
+    active_rows: int
     medians: dict[str, float]
     categories: dict[str, dict[str, int]]
 
@@ -39,107 +49,135 @@ class Preprocessing:
     def fit(cls, labelled: DataFrame) -> "Preprocessing":
         """Learn from labelled rows. A numeric feature without any value gets the median 0."""
         present = features.feature_columns(labelled)
-        counts = _value_counts(labelled, [LABEL, *(c for c in TEXT_FEATURES if c in present)])
-        class_counts = {int(label): rows for label, rows in counts.pop(LABEL, {}).items()}
-        numeric = [name for name in NUMERIC_FEATURES if name in present]
-        found = _medians(labelled, numeric, sum(class_counts.values())) if numeric else {}
-        return cls(class_counts, {name: found.get(name) or 0.0 for name in numeric}, counts)
+        numbers = [name for name in NUMERIC_FEATURES if name in present]
+        texts = [name for name in TEXT_FEATURES if name in present]
+        find_medians = partial(exact_medians, labelled, numbers)
+        count_values = partial(_value_counts, labelled, [LABEL, *texts])
+        medians, counts = side_by_side(labelled.sparkSession, [find_medians, count_values])
+        classes = counts.pop(LABEL, {})
+        fills = {name: median or 0.0 for name, median in medians.items()}
+        return cls(classes.get("1", 0), classes.get("0", 0), fills, counts)
 
     @property
     def row_count(self) -> int:
         """The number of rows learned from."""
-        return sum(self.class_counts.values())
+        return self.churned_rows + self.active_rows
+
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether the rows hold both churned and active customers."""
+        return self.churned_rows > 0 and self.active_rows > 0
 
     def commonest(self, feature: str) -> str:
         """The feature's most frequent category; of several, the smallest."""
         return max(self.categories[feature], key=self.categories[feature].get)
 
-    def terms(self) -> list[tuple[str, str | None, int]]:
-        """(feature, category, supporting rows after filling) for each vector slot, in order."""
-        terms = [(name, None, self.row_count) for name in self.medians]
+    def terms(self) -> list[Term]:
+        """The slots of the feature vector in order: the numbers, then each category."""
+        terms = [Term(name, None, self.row_count) for name in self.medians]
         for name, counts in self.categories.items():
             filled = dict(counts)
             filled[self.commonest(name)] += self.row_count - sum(counts.values())
-            terms += [(name, category, rows) for category, rows in filled.items()]
+            terms += [Term(name, category, rows) for category, rows in filled.items()]
         return terms
 
-    def stages(self) -> list:
-        """Built-in stages that add `<feature>_filled`, `<feature>_slot` and the vector `features`.
+    def places(self) -> dict[str, slice]:
+        """Where each feature's slots lie among the terms."""
+        widths = dict.fromkeys(self.medians, 1)
+        widths |= {name: len(known) for name, known in self.categories.items()}
+        bounds = pairwise(accumulate(widths.values(), initial=0))
+        return {name: slice(*span) for name, span in zip(widths, bounds, strict=True)}
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Add `<feature>_filled` for each number and `<feature>_slot` for each text.
 
-        The indexer puts an unseen category in an extra last slot, and the encoder drops just that
-        slot. So every known category has its own entry and an unseen one gives zeros.
+        The slot is the filled text's place among the categories, or one past the last if unseen.
         """
-        texts = list(self.categories)
-        stages = [SQLTransformer(statement=f"SELECT *, {', '.join(self._fills())} FROM __THIS__")]
+        fills = {name: F.coalesce(finite(name), F.lit(mid)) for name, mid in self.medians.items()}
+        for name in self.categories:
+            text = F.coalesce(name, F.lit(self.commonest(name)))
+            fills[name] = F.concat(F.lit(_CATEGORY_PREFIX), text)
+        rows = rows.withColumns({f"{name}_filled": value for name, value in fills.items()})
         for name, counts in self.categories.items():
             labels = [_CATEGORY_PREFIX + category for category in counts]
-            stages.append(StringIndexerModel.from_labels(labels, f"{name}_filled", f"{name}_slot", "keep"))
-        one_hot = [f"{name}_one_hot" for name in texts]
-        if texts:
-            stages.append(OneHotEncoder(inputCols=[f"{name}_slot" for name in texts], outputCols=one_hot))
-        numbers = [f"{name}_filled" for name in self.medians]
-        return [*stages, VectorAssembler(inputCols=[*numbers, *one_hot], outputCol="features")]
-
-    def _fills(self) -> list[str]:
-        """The filling as SQL. Texts come from the data, so they are written as byte literals."""
-        numbers = [
-            f"if(abs(double({name})) < double('Infinity'), {name}, double('{median!r}')) AS {name}_filled"
-            for name, median in self.medians.items()
-        ]
-        texts = [
-            f"'{_CATEGORY_PREFIX}' || coalesce({name}, string(X'{self.commonest(name).encode().hex()}'))"
-            f" AS {name}_filled"
-            for name in self.categories
-        ]
-        return numbers + texts
+            indexer = StringIndexerModel.from_labels(labels, f"{name}_filled", f"{name}_slot")
+            rows = indexer.setHandleInvalid("keep").transform(rows)
+        return rows
+
+    def weigh(self, weights: Sequence[float]) -> dict[str, Column]:
+        """Each feature's part of the weighted sum of a row's vector, from the columns of `fill`."""
+        own = {name: list(weights[place]) for name, place in self.places().items()}
+        parts = {name: F.col(f"{name}_filled") * own[name][0] for name in self.medians}
+        for name in self.categories:
+            by_slot = literal_array([*own[name], 0.0], "double")
+            parts[name] = F.get(by_slot, F.col(f"{name}_slot").cast("int"))
+        return parts
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of `fill` and the vector `features`.
+
+        The encoder drops just the last slot, which is that of unseen texts. So every known category
+        has its own entry and an unseen one gives zeros.
+        """
+        rows = self.fill(rows)
+        one_hot = {f"{name}_slot": f"{name}_one_hot" for name in self.categories}
+        if one_hot:
+            encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()))
+            rows = encoder.fit(rows).transform(rows)
+        parts = [*(f"{name}_filled" for name in self.medians), *one_hot.values()]
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 
 
 def fill_values(silver: Silver) -> DataFrame:
     """Report each feature's fill value: its exact median, or its commonest text."""
     labelled = features.labelled_rows(silver)
-    counts = feature_cells(labelled, FEATURES).groupBy("feature").agg(
-        F.expr("count(number) + count(text) AS present_count"),
-        F.expr("count_if(number IS NULL AND text IS NULL) AS missing_count"),
+    medians = exact_medians(labelled, NUMERIC_FEATURES)
+    median = F.coalesce(*(F.when(F.col("feature") == name, mid) for name, mid in medians.items()))
+    report = (
+        features.feature_cells(labelled, FEATURES)
+        .groupBy("feature", "text", F.expr("number IS NULL AND text IS NULL AS is_missing"))
+        .count()
+        .groupBy("feature")
+        .agg(
+            F.expr("sum(if(is_missing, 0, count)) AS present_count"),
+            F.expr("sum(if(is_missing, count, 0)) AS missing_count"),
+            F.expr("min_by(text, struct(is_missing, -count, text)) AS fill_text"),
+        )
     )
-    middle = medians(feature_cells(labelled, NUMERIC_FEATURES), ["feature"], "number")
-    texts = feature_cells(labelled, TEXT_FEATURES).where("text IS NOT NULL").groupBy("feature", "text").count()
-    commonest = top_per_group(texts, ["feature"], [F.desc("count"), "text"], 1)
-    fills = middle.toDF("feature", "fill_number").unionByName(
-        commonest.selectExpr("feature", "text AS fill_text"), allowMissingColumns=True
+    counts = ["present_count", "missing_count"]
+    return features.for_every_feature(report, FEATURES, counts).select(
+        "feature", *counts, median.cast("double").alias("fill_number"), "fill_text"
     )
-    report = counts.join(fills, "feature", "left")
-    return features.for_every_feature(report, FEATURES, ["present_count", "missing_count"])
 
 
 def encode_records(requests: Requests, silver: Silver) -> DataFrame:
-    """Turn scoring records into model vectors, with fill values and categories from silver alone."""
-    labelled = features.labelled_rows(silver)
-    fitted = Preprocessing.fit(labelled)
-    encoded = Pipeline(stages=fitted.stages()).fit(labelled).transform(features.distinct_records(requests))
-    slots = {name: f"nullif({name}_slot, {len(known)})" for name, known in fitted.categories.items()}
-    return encoded.select(
+    """Turn scoring records into model vectors, with fill values and categories from silver."""
+    fitted = Preprocessing.fit(features.labelled_rows(silver))
+    slots = dict.fromkeys(TEXT_FEATURES, F.lit(None))
+    for name, known in fitted.categories.items():
+        slots[name] = F.nullif(f"{name}_slot", F.lit(len(known)))
+    return fitted.vectorize(features.distinct_records(requests)).select(
         "request_id",
         "record_no",
         *(F.col(f"{name}_filled").alias(name) for name in fitted.medians),
-        *(F.expr(f"int({slots.get(name, 'NULL')}) AS {name}_slot") for name in TEXT_FEATURES),
+        *(slot.cast("int").alias(f"{name}_slot") for name, slot in slots.items()),
         vector_to_array("features").alias("features"),
     )
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
     """For each column that has values, their texts in code point order with their row counts."""
-    cells = rows.select(*(F.col(name).cast("string") for name in columns)).unpivot([], columns, "name", "text")
-    counted = cells.where("text IS NOT NULL").groupBy("name", "text").count()
-    found = counted.orderBy("name", "text").take(MAX_CATEGORIES + 1)
+    found = (
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], columns, "name", "text")
+        .where("text IS NOT NULL")
+        .groupBy("name", "text")
+        .count()
+        .take(MAX_CATEGORIES + 1)
+    )
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"{', '.join(columns)} have more than {MAX_CATEGORIES} distinct values.")
     counts = {}
-    for name, text, row_count in found:
+    for name, text, row_count in sorted(found):
         counts.setdefault(name, {})[text] = row_count
     return counts
-
-
-def _medians(rows: DataFrame, numeric: Sequence[str], row_count: int) -> dict[str, float | None]:
-    if row_count <= _ONE_TASK_ROWS:
-        return rows.agg(*(F.median(finite(name)).alias(name) for name in numeric)).first().asDict()
-    return dict(medians(feature_cells(rows, numeric), ["feature"], "number").collect())

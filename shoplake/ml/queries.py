@@ -4,7 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.ml import diagnostics, features, preprocessing, scoring, segments, training
+from shoplake.ml import diagnostics, features, preprocessing, scoring, segments, training, tuning
 from shoplake.ml.registry import ModelRegistry
 from shoplake.schemas import LABEL, SILVER_KEY
 from shoplake.sources.inputs import Inputs
@@ -57,33 +57,49 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.store_holdout_predictions(silver, run_folder(spark, "predictions"))
 
 
+def holdout_metrics_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's accuracy, F1 and area under the curve on each country's held-out rows."""
+    return training.holdout_by_country(Inputs(spark, data_dir).silver())
+
+
 def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated area under the curve for three penalty strengths."""
-    return training.cross_validate(Inputs(spark, data_dir).silver())
+    return tuning.cross_validate(Inputs(spark, data_dir).silver())
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the model, then answer all scoring requests with the stored model."""
     inputs = Inputs(spark, data_dir)
-    registry = ModelRegistry(spark, run_folder(spark, "registry"))
-    training.register_final_model(inputs.silver(), registry)
-    requests = inputs.read("scoring_requests")
-    return scoring.answer_requests(requests, registry, run_folder(spark, "predictions"))
+    requests, table_path = inputs.read("scoring_requests"), run_folder(spark, "predictions")
+    return scoring.answer_requests(requests, trained_registry(inputs), table_path)
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring record's churn probability, and what each feature adds to it."""
+    inputs = Inputs(spark, data_dir)
+    return scoring.explain_requests(inputs.read("scoring_requests"), trained_registry(inputs))
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the verdict of silver's value rules on the scoring records."""
+    requests = Inputs(spark, data_dir).read("scoring_requests")
+    return scoring.check_requests(requests, run_folder(spark, "report")).drop("parameters")
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each active customer's churn probability and the spend that it puts at risk."""
-    return scoring.publish_spend_at_risk(Inputs(spark, data_dir).silver(), run_folder(spark, "scores"))
+    """Store and return each active customer's churn probability and the spend it puts at risk."""
+    silver = Inputs(spark, data_dir).silver()
+    return scoring.publish_spend_at_risk(silver, run_folder(spark, "scores"))
 
 
 def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every term of the churn model."""
-    return scoring.model_weights(Inputs(spark, data_dir).silver())
+    return training.model_weights(Inputs(spark, data_dir).silver())
 
 
 def churn_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and observed churn in each decile of risk."""
-    return scoring.lift_by_decile(Inputs(spark, data_dir).silver())
+    return training.lift_by_decile(Inputs(spark, data_dir).silver())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +131,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five estimated quantiles of each numeric feature in each country."""
     return diagnostics.quantiles_by_country(Inputs(spark, data_dir).silver())
+
+
+def trained_registry(inputs: Inputs) -> ModelRegistry:
+    """A new registry that holds one model, trained on all labelled silver rows."""
+    registry = ModelRegistry(inputs.spark, run_folder(inputs.spark, "registry"))
+    training.register_final_model(inputs.silver(), registry)
+    return registry

@@ -1,21 +1,23 @@
 """A run log and numbered model versions, kept in one folder.
 
-    runs/                       Parquet, one row per parameter or metric of a run
-    artifacts/<run_id>/         the run's model, loadable with `PipelineModel.load`
+    runs/<run_id>.json          the run's parameters and metrics, one JSON line each
+    artifacts/<run_id>.json     the run's model
     models/<name>/<version>     a small file that names the version's run
 
 The version file is written last and never overwritten. So a run that fails registers nothing, and
-two runs that finish together take different numbers.
+two runs that finish together take different numbers where creating a file is atomic.
 """
 
+import json
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import count
+from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.ml.model import ChurnModel
 from shoplake.sources import storage
 from shoplake.sources.literals import literal_rows
 
@@ -26,7 +28,7 @@ RUN_NAME = "logreg_customers_churn"
 
 _LOG_SCHEMA = (
     "entry_name string, model_name string, experiment string, run_name string, run_id string, "
-    "entry_kind string, text_value string, metric_value double"
+    "entry_kind string, text_value string, metric_value double, logged_at timestamp"
 )
 
 
@@ -41,48 +43,48 @@ class ModelRegistry:
 
     def register(
         self,
-        model: PipelineModel,
+        model: ChurnModel,
         params: Mapping[str, str],
         metrics: Mapping[str, float | None],
         run_name: str = RUN_NAME,
     ) -> int:
         """Save the model, log its run, and return its new version number."""
         run_id = uuid.uuid4().hex
-        model.save(self._path("artifacts", run_id))
+        storage.write_text(self.spark, self._path("artifacts", f"{run_id}.json"), model.to_json())
         self._log(run_id, run_name, params, metrics)
-        for version in count(max(self.versions(), default=0) + 1):
-            try:
-                storage.write_text(self.spark, self._path("models", self.model_name, str(version)), run_id)
+        version = max(self.versions(), default=0)
+        while True:
+            version += 1
+            with suppress(FileExistsError):
+                storage.write_text(self.spark, self._version_path(version), run_id)
                 return version
-            except FileExistsError:
-                continue
 
-    def versions(self) -> dict[int, str]:
-        """The run id of each registered version."""
-        folder = self._path("models", self.model_name)
-        numbers = filter(str.isdecimal, storage.list_names(self.spark, folder))
-        runs = {int(n): storage.read_text(self.spark, storage.join_path(folder, n)) for n in numbers}
-        return {version: run_id for version, run_id in sorted(runs.items()) if run_id}
+    def versions(self) -> list[int]:
+        """The registered version numbers, in rising order."""
+        sizes = storage.file_sizes(self.spark, self._path("models", self.model_name))
+        return sorted(int(name) for name, size in sizes.items() if name.isdecimal() and size > 0)
 
-    def load(self, version: int | None = None) -> PipelineModel:
+    def load(self, version: int | None = None) -> ChurnModel:
         """The given version of the model, or the latest."""
         versions = self.versions()
-        run_id = versions.get(max(versions, default=None) if version is None else version)
-        if run_id is None:
-            wanted = "version" if version is None else f"version {version}"
-            raise LookupError(f"{self.root} has no {wanted} of {self.model_name}.")
-        return PipelineModel.load(self._path("artifacts", run_id))
+        if version is None:
+            version = max(versions, default=1)
+        if version not in versions:
+            raise LookupError(f"{self.root} has no version {version} of {self.model_name}.")
+        artifact = self._path("artifacts", f"{self._run_id(version)}.json")
+        return ChurnModel.from_json(storage.read_text(self.spark, artifact))
 
     def run_log(self) -> DataFrame:
         """The parameters and metrics of every version, with `model_version` and `is_latest`."""
         versions = self.versions()
-        registered = literal_rows(
-            self.spark,
-            ({"model_version": v, "run_id": run, "is_latest": v == max(versions)} for v, run in versions.items()),
-            "model_version int, run_id string, is_latest boolean",
-        )
-        entries = self.spark.read.schema(f"{_LOG_SCHEMA}, logged_at timestamp").parquet(self._path("runs"))
-        return entries.join(registered, "run_id").select("model_version", *entries.columns, "is_latest")
+        runs = [
+            {"model_version": n, "run_id": self._run_id(n), "is_latest": n == versions[-1]}
+            for n in versions
+        ]
+        schema = "model_version int, run_id string, is_latest boolean"
+        entries = self.spark.read.json(self._path("runs"), _LOG_SCHEMA)
+        registered = entries.join(literal_rows(self.spark, runs, schema), "run_id")
+        return registered.select("model_version", *entries.columns, "is_latest")
 
     def _log(self, run_id: str, run_name: str, params: Mapping, metrics: Mapping) -> None:
         run = {
@@ -90,14 +92,28 @@ class ModelRegistry:
             "experiment": self.experiment,
             "run_name": run_name,
             "run_id": run_id,
+            "logged_at": datetime.now(UTC).isoformat(),
         }
         entries = [
-            {**run, "entry_kind": kind, "entry_name": name, column: value}
-            for kind, column, values in (("param", "text_value", params), ("metric", "metric_value", metrics))
-            for name, value in values.items()
+            {**run, "entry_kind": "param", "entry_name": name, "text_value": value}
+            for name, value in params.items()
+        ] + [
+            {**run, "entry_kind": "metric", "entry_name": name, "metric_value": value}
+            for name, value in metrics.items()
         ]
-        rows = literal_rows(self.spark, entries, _LOG_SCHEMA).selectExpr("*", "now() AS logged_at")
-        rows.write.mode("append").parquet(self._path("runs"))
+        lines = "".join(f"{json.dumps(entry)}\n" for entry in entries)
+        storage.write_text(self.spark, self._path("runs", f"{run_id}.json"), lines)
+
+    def _run_id(self, version: int) -> str:
+        return storage.read_text(self.spark, self._version_path(version))
+
+    def _version_path(self, version: int) -> str:
+        return self._path("models", self.model_name, str(version))
 
     def _path(self, *names: str) -> str:
         return storage.join_path(self.root, *names)
+
+
+def read_run_log(registry: ModelRegistry) -> DataFrame:
+    """List the parameters and metrics of every registered version of the model, newest first."""
+    return registry.run_log().orderBy("model_version", "entry_name", ascending=[False, True])

@@ -1,17 +1,16 @@
-"""Using the churn model: answering requests, weighing risk by spend, and explaining the model."""
+"""Using the churn model: answering requests, explaining the answers and weighing risk by spend."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import finite
-from shoplake.ml import model
 from shoplake.ml.features import distinct_records, labelled_rows
-from shoplake.ml.preprocessing import Preprocessing
+from shoplake.ml.model import ChurnModel
 from shoplake.ml.registry import ModelRegistry
-from shoplake.operators.ordered import with_running
-from shoplake.schemas import LABEL, SILVER_KEY, Requests, Silver
+from shoplake.quality.suites import REQUEST_SUITE
+from shoplake.quality.validation import validate
+from shoplake.schemas import FEATURES, LABEL, Requests, Silver
 from shoplake.silver.versions import live_rows
-from shoplake.sources.literals import literal_rows
 from shoplake.sources.tables import replace_table
 
 
@@ -19,64 +18,35 @@ def answer_requests(
     requests: Requests, registry: ModelRegistry, table_path: str, version: int | None = None
 ) -> DataFrame:
     """Score every record of every request with a registered model, and store the predictions."""
-    scored = model.score(registry.load(version), distinct_records(requests))
-    predictions = scored.select("request_id", "record_no", "churn_probability", "prediction")
-    return replace_table(predictions, table_path)
+    scored = registry.load(version).score(distinct_records(requests))
+    return replace_table(scored.drop("sent_ms", *FEATURES), table_path)
+
+
+def explain_requests(
+    requests: Requests, registry: ModelRegistry, version: int | None = None
+) -> DataFrame:
+    """Show for every scoring record how much each feature raises or lowers its risk of churn.
+
+    The effects are in log odds, against a typical customer, and add up to the whole difference.
+    """
+    scored = registry.load(version).score(distinct_records(requests), explain=True)
+    return scored.drop("sent_ms", "prediction", *FEATURES)
+
+
+def check_requests(requests: Requests, report_path: str) -> DataFrame:
+    """Check the scoring records against silver's value rules, and store and return the report."""
+    return validate(distinct_records(requests), report_path, REQUEST_SUITE)
 
 
 def publish_spend_at_risk(silver: Silver, table_path: str) -> DataFrame:
     """Score the live customers who have not churned, and weigh the risk by what they have spent."""
+    model = ChurnModel.fit(labelled_rows(silver))
     customers = live_rows(silver).where(f"{LABEL} IS DISTINCT FROM 1")
     past_spend = F.col("total_orders") * finite("avg_order_value")
-    scored = model.score(model.fit(labelled_rows(silver)), customers).select(
+    scored = model.score(customers).select(
         "customer_id",
         past_spend.alias("past_spend"),
         "churn_probability",
         (past_spend * F.col("churn_probability")).alias("spend_at_risk"),
     )
     return replace_table(scored, table_path)
-
-
-def model_weights(silver: Silver) -> DataFrame:
-    """Fit the model on all labelled rows and list its weights, with the rows behind each."""
-    labelled = labelled_rows(silver)
-    preprocessing = Preprocessing.fit(labelled)
-    classifier = model.fit(labelled, preprocessing).stages[-1]
-    terms = [("intercept", None, preprocessing.row_count), *preprocessing.terms()]
-    weights = [classifier.intercept, *classifier.coefficients.toArray().tolist()]
-    report = (
-        {"feature": feature, "category": category, "support_rows": rows, "weight": weight}
-        for (feature, category, rows), weight in zip(terms, weights, strict=True)
-    )
-    schema = "feature string, category string, support_rows bigint, weight double"
-    return literal_rows(silver.sparkSession, report, schema)
-
-
-def lift_by_decile(silver: Silver) -> DataFrame:
-    """Fit the model on all labelled rows and show its lift and calibration by decile of risk."""
-    labelled = labelled_rows(silver)
-    return risk_deciles(model.score(model.fit(labelled), labelled))
-
-
-def risk_deciles(scored: DataFrame) -> DataFrame:
-    """Cut scored silver rows into ten equal parts by falling probability, and compare their churn.
-
-    Ties are ordered by a hash of the key, so that any number of them can be split between tasks.
-    """
-    rows = scored.select(
-        "churn_probability",
-        LABEL,
-        (-F.col("churn_probability")).alias("safety"),
-        F.xxhash64(*SILVER_KEY).alias("draw"),
-        F.lit(1).alias("row"),
-    )
-    ranked = with_running(rows, [], ["safety", "draw"], sums=["row", LABEL])
-    # Rounding may push a mean of equal values past them, and above the mean of the decile before.
-    mean = "greatest(least(avg(churn_probability), max(churn_probability)), min(churn_probability))"
-    return ranked.groupBy(F.expr("int(1 + 10 * row_before DIV row_total) AS decile")).agg(
-        F.count("*").alias("row_count"),
-        F.expr(f"{mean} AS mean_probability"),
-        F.sum(LABEL).alias("churned_rows"),
-        F.avg(LABEL).alias("churn_rate"),
-        F.expr(f"try_divide(avg({LABEL}), max({LABEL}_total / row_total)) AS lift"),
-    )

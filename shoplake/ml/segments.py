@@ -1,16 +1,18 @@
 """Customer segments by k-means on the standardized numeric features."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.concurrency import side_by_side
 from shoplake.functions.values import finite
 from shoplake.ml.features import NUMERIC_FEATURES, SEED
-from shoplake.quality.rules import SILVER_SUITE
-from shoplake.schemas import SILVER_TYPES, Silver
+from shoplake.quality.suites import value_rules_for
+from shoplake.schemas import Silver
 from shoplake.silver.versions import live_rows
 from shoplake.sources.scratch import materialize
 
@@ -27,16 +29,14 @@ def segment_customers(silver: Silver, segments: int = 5, starts: int = 2) -> Dat
     centres = [] if points.isEmpty() else _best_centres(points, segments, starts)
     centres, means = _without_empty_segments(points, centres, segments)
     to_means = F.array(*map(_squared_distance, means)).cast("array<double>")
-    return _assigned(points, centres).select(
-        "customer_id", "churn", "segment_no", F.element_at(to_means, F.col("segment_no")).alias("squared_distance")
-    )
+    to_own_mean = F.element_at(to_means, F.col("segment_no")).alias("squared_distance")
+    return _assigned(points, centres).select("customer_id", "churn", "segment_no", to_own_mean)
 
 
 def _plausible_customers(silver: DataFrame) -> DataFrame:
     customers = live_rows(silver, *NUMERIC_FEATURES, "churn")
-    for rule in SILVER_SUITE.value_rules:
-        if rule.column in NUMERIC_FEATURES:
-            customers = customers.where(finite(rule.column).isNotNull() & ~rule.offends(SILVER_TYPES))
+    for rule in value_rules_for(NUMERIC_FEATURES):
+        customers = customers.where(finite(rule.column).isNotNull() & ~rule.offends(customers))
     return customers.select("customer_id", "churn", *NUMERIC_FEATURES)
 
 
@@ -52,7 +52,8 @@ def _standardized(customers: DataFrame) -> DataFrame:
 
 def _best_centres(points: DataFrame, segments: int, starts: int) -> list[Point]:
     vectors = points.select(array_to_vector(F.array(*NUMERIC_FEATURES)).alias("features"))
-    runs = [KMeans(k=segments, seed=SEED + n, maxIter=100, tol=0.005).fit(vectors) for n in range(starts)]
+    searches = [KMeans(k=segments, seed=SEED + n, maxIter=100, tol=0.005) for n in range(starts)]
+    runs = side_by_side(points.sparkSession, [partial(search.fit, vectors) for search in searches])
     best = min(runs, key=lambda run: run.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
@@ -92,5 +93,6 @@ def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
 
 
 def _squared_distance(point: Point) -> Column:
-    gaps = [f"({name} - double('{value!r}'))" for name, value in zip(NUMERIC_FEATURES, point, strict=True)]
+    coordinates = zip(NUMERIC_FEATURES, point, strict=True)
+    gaps = [f"({name} - double('{value!r}'))" for name, value in coordinates]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))

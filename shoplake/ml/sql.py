@@ -2,6 +2,7 @@
 
 from shoplake.functions import sql
 from shoplake.ml.features import NUMERIC_FEATURES, TEXT_FEATURES
+from shoplake.quality.sql import VALUE_RULES
 from shoplake.schemas import FEATURES
 
 LABELLED_ROWS = "SELECT * FROM customer_profiles WHERE churn IN (0, 1)"
@@ -30,7 +31,8 @@ def _fill(feature: str) -> str:
 
 
 def _fill_row(feature: str) -> str:
-    number, text = ("NULL", _fill(feature)) if feature in TEXT_FEATURES else (_fill(feature), "NULL")
+    fill = _fill(feature)
+    number, text = ("NULL", fill) if feature in TEXT_FEATURES else (fill, "NULL")
     return f"""
         SELECT '{feature}' AS feature, count({_value(feature)}) AS present_count,
                count(*) - present_count AS missing_count,
@@ -85,16 +87,30 @@ def _drift(feature: str) -> str:
         FROM counts"""
 
 
+def _request_rule(column: str) -> str:
+    name, breaks, mostly = VALUE_RULES[column]
+    value = column if column in TEXT_FEATURES else sql.without_nan(column)
+    return f"""
+        SELECT '{name}' AS rule_name, '{column}' AS column_name, {mostly}::double AS mostly,
+               count({value}) AS considered, count(*) FILTER ({breaks}) AS unexpected,
+               CASE WHEN considered = 0 OR (considered - unexpected) / considered >= mostly
+                    THEN 'passed' ELSE 'failed' END AS status
+        FROM ({REQUEST_RECORDS})"""
+
+
 _FILLED = ", ".join(
     [f"coalesce({_value(name)}, {_fill(name)}, 0) AS {name}" for name in NUMERIC_FEATURES]
     + [
         f"""coalesce({name}, {_fill(name)}) AS {name}_text,
-            (SELECT coalesce(list(DISTINCT v ORDER BY v), []) FROM ({_present(name)})) AS {name}_list"""
+            (SELECT coalesce(list(DISTINCT v ORDER BY v), []) FROM ({_present(name)}))
+                AS {name}_list"""
         for name in TEXT_FEATURES
     ]
 )
 
-TRAINING_FRAME = f"SELECT {', '.join(FEATURES)}, churn FROM customer_profiles WHERE churn IS NOT NULL"
+TRAINING_FRAME = f"""
+    SELECT {", ".join(FEATURES)}, churn FROM customer_profiles WHERE churn IS NOT NULL
+"""
 
 FILL_VALUES = sql.union_all(map(_fill_row, FEATURES))
 
@@ -113,6 +129,11 @@ ENCODED_RECORDS = f"""
     FROM (SELECT request_id, record_no, {_FILLED} FROM ({REQUEST_RECORDS}))
 """
 
+REQUEST_REPORT = f"""
+    SELECT *, bool_and(status = 'passed') OVER () AS suite_passed
+    FROM ({sql.union_all(_request_rule(name) for name in FEATURES if name in VALUE_RULES)})
+"""
+
 LABEL_CLASSES = """
     SELECT churn, count(*) AS row_count, count(DISTINCT customer_id) AS customers,
            nullif(count(churn), 0) / sum(count(churn)) OVER () AS labelled_share,

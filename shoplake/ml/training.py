@@ -1,28 +1,22 @@
-"""Training runs: with a hold-out, on all labelled rows, and across penalty strengths."""
+"""Training runs: with a hold-out, and on all labelled rows."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
-from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoplake.ml import model
-from shoplake.ml.features import feature_columns, labelled_rows, split_labelled
-from shoplake.ml.preprocessing import Preprocessing
+from shoplake.ml.features import IS_TEST, IS_TRAIN, feature_columns, labelled_rows, split_labelled
+from shoplake.ml.metrics import measure, risk_deciles
+from shoplake.ml.model import ChurnModel
+from shoplake.ml.preprocessing import Term
 from shoplake.ml.registry import ModelRegistry
 from shoplake.schemas import LABEL, SILVER_KEY, Silver, StoredSilver
 from shoplake.sources.literals import literal_rows
 from shoplake.sources.tables import replace_table
 
 RESULT_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double, f1 double, roc_auc double"
-_TUNING_SCHEMA = (
-    "c_value double, fold_no int, train_rows bigint, test_rows bigint, roc_auc double, is_best boolean"
-)
+_WEIGHT_SCHEMA = "feature string, category string, support_rows bigint, weight double"
+# The weights of rare categories settle long after the scores do.
+_WEIGHT_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,78 +32,53 @@ class TrainingResult:
 
 
 def train_and_register(silver: StoredSilver, registry: ModelRegistry) -> TrainingResult:
-    """Train the churn model, measure it on a stratified hold-out, and register it as a new version."""
-    rows = split_labelled(silver)
-    train = rows.where("split_name = 'train'")
-    preprocessing = Preprocessing.fit(train)
-    fitted = model.fit(train, preprocessing)
-    metrics = model.measure(model.score(fitted, rows.where("split_name = 'test'"))).first().asDict()
+    """Train the churn model, measure it on a stratified hold-out, and register a new version."""
+    model, scored = _fit_with_holdout(silver)
+    metrics = measure(scored.where(IS_TEST)).first().asDict()
     test_rows = metrics.pop("test_rows")
-    version = registry.register(fitted, _run_parameters(silver), metrics)
-    return TrainingResult(version, preprocessing.row_count, test_rows, **metrics)
+    version = registry.register(model, _run_parameters(silver), metrics)
+    return TrainingResult(version, model.preprocessing.row_count, test_rows, **metrics)
 
 
 def register_final_model(silver: StoredSilver, registry: ModelRegistry) -> int:
     """Train on all labelled rows, without a hold-out, and return the registered version."""
-    return registry.register(model.fit(labelled_rows(silver)), _run_parameters(silver), metrics={})
+    model = ChurnModel.fit(labelled_rows(silver))
+    return registry.register(model, _run_parameters(silver), metrics={})
 
 
 def store_holdout_predictions(silver: Silver, table_path: str) -> DataFrame:
-    """Store the prediction for every labelled row with its side of the split, for error analysis."""
-    rows = split_labelled(silver)
-    scored = model.score(model.fit(rows.where("split_name = 'train'")), rows)
+    """Store each labelled row's prediction with its side of the split, for error analysis."""
+    _, scored = _fit_with_holdout(silver)
     predictions = scored.select(*SILVER_KEY, LABEL, "split_name", "churn_probability", "prediction")
     return replace_table(predictions, table_path)
 
 
-def cross_validate(silver: Silver, c_values: Sequence[float] = (0.01, 0.1, 1.0), folds: int = 3) -> DataFrame:
-    """Cross-validate the penalty strength, keeping all versions of a customer in one fold.
-
-    The folds run side by side. Each learns its preprocessing once for all strengths, and all scores
-    are then measured in one job. `is_best` marks the strength with the highest mean `roc_auc`.
-    """
-    spark = silver.sparkSession
-    rows = labelled_rows(silver).withColumn("fold_no", F.expr(f"int(pmod(customer_id, {folds}))"))
-
-    def run_fold(fold_no: int) -> list[DataFrame]:
-        return _score_fold(rows, fold_no, c_values)
-
-    with ThreadPoolExecutor(folds) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run_fold), n) for n in range(folds)]
-        sizes = dict(rows.groupBy("fold_no").count().collect())
-        scored = [frame for fold in running for frame in fold.result()]
-
-    aucs = {}
-    if scored:
-        measured = model.measure(reduce(DataFrame.union, scored), "c_value", "fold_no")
-        aucs = {(m.c_value, m.fold_no): m.roc_auc for m in measured.collect() if m.roc_auc is not None}
-    means = {c: fmean(auc for (value, _), auc in aucs.items() if value == c) for c, _ in sorted(aucs)}
-    best = max(means, key=means.get, default=None)
-    report = (
-        {
-            "c_value": c,
-            "fold_no": fold_no,
-            "train_rows": sum(sizes.values()) - sizes.get(fold_no, 0),
-            "test_rows": sizes.get(fold_no, 0),
-            "roc_auc": aucs.get((c, fold_no)),
-            "is_best": c == best,
-        }
-        for c, fold_no in product(c_values, range(folds))
-    )
-    return literal_rows(spark, report, _TUNING_SCHEMA)
-
-
-def _score_fold(rows: DataFrame, fold_no: int, c_values: Sequence[float]) -> list[DataFrame]:
-    """The fold's scores under each strength; none if the other folds lack a class."""
-    in_fold = F.col("fold_no") == fold_no
-    train, test = rows.where(~in_fold), rows.where(in_fold)
-    preprocessing = Preprocessing.fit(train)
-    if len(preprocessing.class_counts) < 2:
-        return []
-    return [
-        model.score(model.fit(train, preprocessing, c), test).withColumn("c_value", F.lit(float(c)))
-        for c in c_values
-    ]
+def holdout_by_country(silver: Silver) -> DataFrame:
+    """Measure the model on each country's held-out rows, since a good total can hide a bad part."""
+    _, scored = _fit_with_holdout(silver)
+    return measure(scored.where(IS_TEST), "country")
+
+
+def model_weights(silver: Silver) -> DataFrame:
+    """Fit the model on all labelled rows and list its weights, with the rows behind each."""
+    model = ChurnModel.fit(labelled_rows(silver), tolerance=_WEIGHT_TOLERANCE)
+    terms = [Term("intercept", None, model.preprocessing.row_count), *model.preprocessing.terms()]
+    weighted = zip(terms, [model.intercept, *model.weights], strict=True)
+    report = [{**term._asdict(), "weight": weight} for term, weight in weighted]
+    return literal_rows(silver.sparkSession, report, _WEIGHT_SCHEMA)
+
+
+def lift_by_decile(silver: Silver) -> DataFrame:
+    """Fit the model on all labelled rows and show its lift and calibration by decile of risk."""
+    labelled = labelled_rows(silver)
+    return risk_deciles(ChurnModel.fit(labelled).score(labelled))
+
+
+def _fit_with_holdout(silver: DataFrame) -> tuple[ChurnModel, DataFrame]:
+    """A model that has seen only the training side, and the rows of both sides with its scores."""
+    rows = split_labelled(silver)
+    model = ChurnModel.fit(rows.where(IS_TRAIN))
+    return model, model.score(rows)
 
 
 def _run_parameters(silver: DataFrame) -> dict[str, str]:

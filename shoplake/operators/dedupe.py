@@ -1,11 +1,12 @@
 """One row per key.
 
-Both operators are aggregations: every task reduces its own rows first, so a hot key sends one row
-per task through the shuffle however many copies it has.
+Every task reduces its own rows first, so a hot key sends next to nothing through the shuffle
+however many copies it has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,20 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(winner, *figures).select(*columns, *aggregates)
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle or any state.
+
+    A stream's `distinct` reduces nothing before its shuffle, so this goes in front of it.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)
+
+
 def merge_action(incoming_column: str) -> Column:
     """What a merge does to a key, as an aggregate over its stored row and its incoming rows.
 

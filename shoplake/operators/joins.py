@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.ordered import with_running
+from shoplake.session import shuffle_tasks
 from shoplake.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -91,5 +92,4 @@ def as_of_join(
 
 
 def _salt_count(rows: DataFrame) -> int:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(_SALTS_PER_TASK * tasks, _MAX_SALTS)
+    return min(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession), _MAX_SALTS)

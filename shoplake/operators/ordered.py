@@ -4,27 +4,28 @@ A plain window sends all rows of a key to one task. These operators cut each key
 consecutive blocks, work inside the blocks, and pass only a row or two per block between them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import shuffle_tasks
 from shoplake.sources.scratch import materialize
 
 _BLOCK = "_block"
+_IS_CARRY = "_is_carry"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block_bits: int = 24
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block: Column
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, null on its first.
 
-    `order` is an integer column without repeats inside a key, so a block of `2 ** block_bits`
-    consecutive values has at most that many rows. Only the first and last row of each block meet
-    the key's other blocks.
+    `order` has no nulls and no repeats inside a key, and `block` never falls as it rises. Only the
+    first and last row of each block meet the key's other blocks.
     """
-    state, block = F.struct(*columns), F.shiftright(order, block_bits)
+    state = F.struct(*columns)
     inside = Window.partitionBy(*keys, block).orderBy(order)
     marked = rows.withColumns(
         {"previous": F.lag(state).over(inside), "_next": F.lead(order).over(inside)}
@@ -53,24 +54,18 @@ def with_running(
     """
     if block is None:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        numbered = materialize(ranged, "blocks")
+        blocks = _with_carry_rows(materialize(ranged, "blocks"), keys, sums, maxima)
+        blocks = blocks.repartitionById(shuffle_tasks(rows.sparkSession), _BLOCK)
     else:
-        numbered = rows.withColumn(_BLOCK, block)
-    # Inside a struct a null key equals itself, and the join below can reuse the window's shuffle.
-    blocked = numbered.withColumn(_BLOCK, F.struct(*keys, F.col(_BLOCK).alias("number")))
+        blocks = _with_carry_rows(rows.withColumn(_BLOCK, block), keys, sums, maxima)
 
-    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    inside = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    in_block = F.struct(*(fold(name).over(inside).alias(name) for name, fold in folds.items()))
-    joined = blocked.withColumn("_inside", in_block).join(_carried(blocked, keys, folds), _BLOCK)
-
-    running = {}
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc_nulls_last(_IS_CARRY), *order)
+    earlier = in_block.rowsBetween(*_EARLIER_ROWS)
+    running = {f"{name}_before": F.max(name).over(earlier) for name in maxima}
     for name in sums:
-        running[f"{name}_before"] = F.zeroifnull(f"_inside.{name}") + F.zeroifnull(f"_ahead.{name}")
-        running[f"{name}_total"] = F.col(f"_total.{name}")
-    for name in maxima:
-        running[f"{name}_before"] = F.greatest(f"_inside.{name}", f"_ahead.{name}")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in running.items()))
+        running[f"{name}_before"] = F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        running[f"{name}_total"] = F.first(f"{name}_total").over(earlier)
+    return blocks.withColumns(running).where(F.isnull(_IS_CARRY)).select(*rows.columns, *running)
 
 
 def top_per_group(
@@ -84,17 +79,23 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def _carried(blocked: DataFrame, keys: Sequence[str], folds: Mapping[str, Callable]) -> DataFrame:
-    """One row per block: the folds over its key's blocks `_ahead` of it, and over all in `_total`."""
-    summaries = blocked.groupBy(_BLOCK).agg(*(fold(c).alias(c) for c, fold in folds.items()))
-    in_key = Window.partitionBy(*(f"{_BLOCK}.{key}" for key in keys)).orderBy(f"{_BLOCK}.number")
-
-    def folded(first: int, last: int) -> Column:
-        frame = in_key.rowsBetween(first, last)
-        return F.struct(*(fold(c).over(frame).alias(c) for c, fold in folds.items()))
-
-    return summaries.select(
-        _BLOCK,
-        folded(*_EARLIER_ROWS).alias("_ahead"),
-        folded(Window.unboundedPreceding, Window.unboundedFollowing).alias("_total"),
+def _with_carry_rows(
+    blocks: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
+) -> DataFrame:
+    """Add a row to each block that stands for all earlier blocks and holds the key's totals."""
+    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    in_key = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier = in_key.rowsBetween(*_EARLIER_ROWS)
+    whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry_rows = (
+        blocks.groupBy(*keys, _BLOCK)
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        .select(
+            *keys,
+            _BLOCK,
+            F.lit(True).alias(_IS_CARRY),
+            *(fold(name).over(earlier).alias(name) for name, fold in folds.items()),
+            *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in sums),
+        )
     )
+    return blocks.unionByName(carry_rows, allowMissingColumns=True)

@@ -1,7 +1,7 @@
-"""Exact rank statistics for groups of any size.
+"""Exact ranking of two classes by a score, for groups of any size.
 
-Rows are first counted per distinct value, which absorbs repeated values before the shuffle.
-Running totals over those counts then stand in for a sort of the whole group in one task.
+Rows are first counted per distinct score, which absorbs ties before the shuffle. Running totals
+over those counts then stand in for a sort of the whole group in one task.
 """
 
 from collections.abc import Sequence
@@ -12,44 +12,19 @@ from pyspark.sql import functions as F
 from shoplake.operators.ordered import with_running
 
 
-def ranked_counts(
-    rows: DataFrame, groups: Sequence[str], values: Sequence[str], **conditions: Column
-) -> DataFrame:
-    """For each group and distinct value, count the rows that meet each named condition.
-
-    For the condition `c`, `c_before` counts those with a lower value and `c_total` those of the
-    whole group.
-    """
-    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    counts = rows.groupBy(*groups, *values).agg(*tallies)
-    return with_running(counts, groups, values, sums=list(conditions))
-
-
-def is_middle(count: str) -> Column:
-    """Whether a row of `ranked_counts` holds its group's middle value, or one of the middle two."""
-    before, total = F.col(f"{count}_before"), F.col(f"{count}_total")
-    return (2 * before <= total) & (2 * (before + F.col(count)) >= total)
-
-
-def median(value: str, count: str) -> Column:
-    """The exact median, as an aggregate over `ranked_counts`: the mean of the middle values."""
-    middle = F.when(is_middle(count), F.col(value))
-    return F.min(middle) / 2 + F.max(middle) / 2
-
-
-def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of each group's non-null values."""
-    counts = ranked_counts(rows.where(F.isnotnull(value)), groups, [value], rows_=F.lit(True))
-    return counts.groupBy(*groups).agg(median(value, "rows_").alias("median"))
-
-
 def class_counts_by_score(
     rows: DataFrame, groups: Sequence[str], score: str, label: str
 ) -> DataFrame:
-    """The `ranked_counts` of `positives` (label 1) and `negatives` (label 0) by score."""
-    return ranked_counts(
-        rows, groups, [score], positives=F.col(label) == 1, negatives=F.col(label) == 0
+    """Count `positives` (label 1) and `negatives` (label 0) for each group and distinct score.
+
+    `positives_before` counts those with a lower score and `positives_total` those of the whole
+    group; likewise for negatives.
+    """
+    counts = rows.groupBy(*groups, score).agg(
+        F.count_if(F.col(label) == 1).alias("positives"),
+        F.count_if(F.col(label) == 0).alias("negatives"),
     )
+    return with_running(counts, groups, [score], sums=["positives", "negatives"])
 
 
 def roc_auc() -> Column:

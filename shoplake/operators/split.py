@@ -38,7 +38,7 @@ def with_stratified_split(
 
 
 def _last_buckets(draws: DataFrame, test_share: float) -> list[Row]:
-    """For each class with test rows: their `quota`, their last `bucket` and the rows `taken` ahead."""
+    """For each class with test rows: their `quota`, last `bucket` and rows `taken` before it."""
     whole_class = Window.partitionBy("label")
     found = (
         draws.groupBy("label", "bucket")

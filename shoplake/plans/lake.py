@@ -44,15 +44,17 @@ class Lake:
 
     def build_silver(self, bronze: DataFrame) -> dict:
         """Replace silver so that a retry gives the same table."""
-        return {"silver_rows": rebuild_silver(bronze, self.silver_path, last_line_wins=True).count()}
+        silver = rebuild_silver(bronze, self.silver_path, last_line_wins=True)
+        return {"silver_rows": silver.count()}
 
     def validate_silver(self) -> dict:
         """Write the quality report. `failed_rules` is None if the gate passes."""
-        report = validation.validate(read_table(self.spark, self.silver_path), self.report_path).collect()
+        silver = read_table(self.spark, self.silver_path)
+        report = validation.validate(silver, self.report_path).collect()
         return {
             "rules": len(report),
             "skipped_rules": sum(rule.status == "skipped" for rule in report),
-            "failed_rules": validation.rule_list(validation.failures(report)) or None,
+            "failed_rules": validation.rule_list(validation.log_failures(report)) or None,
         }
 
     def publish_gold(self) -> dict:

@@ -10,12 +10,13 @@ from shoplake.ingest.publish import publish
 from shoplake.ml.training import RESULT_SCHEMA
 from shoplake.plans.lake import Lake
 from shoplake.plans.steps import RETRY_DELAY_SECONDS, Steps
-from shoplake.schemas import BronzeLines, CsvLines, ddl
+from shoplake.schemas import CUSTOMER_FIELDS, BronzeLines, CsvLines, ddl, text_ddl
 from shoplake.sources.lines import read_lines
 from shoplake.sources.literals import literal_rows
 from shoplake.sources.storage import join_path
 from shoplake.sources.tables import read_table
 from shoplake.sources.topics import FolderTopic
+from shoplake.sources.versioned import is_committed
 from shoplake.streaming.feeds import land_topic
 from shoplake.streaming.runner import UNTIL_DRAINED, await_all
 
@@ -28,7 +29,10 @@ _LAYER_SCHEMA = (
 
 
 def run_hourly(
-    bronze: BronzeLines, lake: Lake, run_id: str | None = None, retry_delay_seconds: float = RETRY_DELAY_SECONDS
+    bronze: BronzeLines,
+    lake: Lake,
+    run_id: str | None = None,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
     """Rebuild silver, publish gold and register a model, without a quality gate.
 
@@ -36,20 +40,23 @@ def run_hourly(
     `run_id`, by default the current UTC hour, resumes at that step. Returns the gold figures and
     the model's metrics as one row.
     """
-    steps = _steps(lake, run_id, retry_delay_seconds)
+    steps = _steps(lake, "hourly", run_id, retry_delay_seconds)
     steps.run("bronze_to_silver", lambda: lake.build_silver(bronze))
     outcome = _gold_and_model(lake, steps)
     return literal_rows(lake.spark, [outcome], f"{ddl(KPI_TYPES)}, {RESULT_SCHEMA}")
 
 
 def run_gated(
-    bronze: BronzeLines, lake: Lake, run_id: str | None = None, retry_delay_seconds: float = RETRY_DELAY_SECONDS
+    bronze: BronzeLines,
+    lake: Lake,
+    run_id: str | None = None,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
     """Run the hourly chain with the quality gate after silver, and report on each of its steps.
 
     A failed gate is an outcome and not an error: earlier gold and models stay as they are.
     """
-    outcome = _through_gate(bronze, lake, _steps(lake, run_id, retry_delay_seconds))
+    outcome = _through_gate(bronze, lake, _steps(lake, "gated", run_id, retry_delay_seconds))
     passed = outcome["gate_passed"]
     after_gate = "done" if passed else "skipped"
     steps = [
@@ -72,28 +79,36 @@ def run_gated(
 
 
 def run_end_to_end(
-    exports: CsvLines, lake: Lake, run_id: str | None = None, retry_delay_seconds: float = RETRY_DELAY_SECONDS
+    exports: CsvLines,
+    lake: Lake,
+    run_id: str | None = None,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
     """Carry the customers export through table, topic and bronze into the gated chain.
 
     The layers before silver are kept in the run's own folder. Returns one row with the row count
     of every layer, the gate's verdict and, if it passed, figures from gold and the model.
     """
-    spark, steps = lake.spark, _steps(lake, run_id, retry_delay_seconds)
+    spark, steps = lake.spark, _steps(lake, "end-to-end", run_id, retry_delay_seconds)
     tables_path, bronze_path = join_path(steps.folder, "tables"), join_path(steps.folder, "bronze")
     topic = FolderTopic(join_path(steps.folder, "topic"))
 
     def load() -> dict:
-        return {"loaded_rows": load_tables(exports, tables_path, ["customers"])["customers"].count()}
+        tables = load_tables(exports, tables_path, ["customers"])
+        return {"loaded_rows": tables["customers"].count()}
 
     def send() -> dict:
-        source = read_table(spark, join_path(tables_path, "customers"))
-        rejected_rows = publish(source, topic, join_path(steps.folder, "rejects")).count()
-        return {"rejected_rows": rejected_rows, "sent_rows": topic.read(spark).count()}
+        rejects_path, schema = join_path(steps.folder, "rejects"), text_ddl(CUSTOMER_FIELDS)
+        # An attempt that failed after it had sent the messages must not send them again.
+        if not is_committed(spark, topic.path):
+            source = read_table(spark, join_path(tables_path, "customers"), schema)
+            publish(source, topic, rejects_path)
+        rejected = read_table(spark, rejects_path, schema)
+        return {"rejected_rows": rejected.count(), "sent_rows": topic.read(spark).count()}
 
     def land() -> dict:
-        unreadable_path = join_path(steps.folder, "unreadable")
-        await_all(*land_topic(topic.stream(spark), bronze_path, unreadable_path, trigger=UNTIL_DRAINED))
+        messages, unreadable_path = topic.stream(spark), join_path(steps.folder, "unreadable")
+        await_all(*land_topic(messages, bronze_path, unreadable_path, trigger=UNTIL_DRAINED))
         return {"bronze_rows": read_lines(spark, bronze_path).count()}
 
     outcome = steps.run("load_csv_tables", load)
@@ -103,17 +118,20 @@ def run_end_to_end(
     return literal_rows(spark, [outcome], _LAYER_SCHEMA)
 
 
-def _steps(lake: Lake, run_id: str | None, retry_delay_seconds: float) -> Steps:
+def _steps(lake: Lake, chain: str, run_id: str | None, retry_delay_seconds: float) -> Steps:
     run_id = run_id or f"{datetime.now(UTC):%Y-%m-%dT%H}"
-    return Steps(lake.spark, join_path(lake.runs_path, run_id), retry_delay_seconds)
+    return Steps(lake.spark, join_path(lake.runs_path, chain, run_id), retry_delay_seconds)
 
 
 def _through_gate(bronze: DataFrame, lake: Lake, steps: Steps) -> dict:
     outcome = steps.run("bronze_to_silver", lambda: lake.build_silver(bronze))
     outcome |= steps.run("validate_silver", lake.validate_silver)
     outcome["gate_passed"] = outcome["failed_rules"] is None
-    return outcome | _gold_and_model(lake, steps) if outcome["gate_passed"] else outcome
+    if outcome["gate_passed"]:
+        outcome |= _gold_and_model(lake, steps)
+    return outcome
 
 
 def _gold_and_model(lake: Lake, steps: Steps) -> dict:
-    return steps.run("silver_to_gold", lake.publish_gold) | steps.run("train_churn_model", lake.train_model)
+    figures = steps.run("silver_to_gold", lake.publish_gold)
+    return figures | steps.run("train_churn_model", lake.train_model)

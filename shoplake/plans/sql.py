@@ -15,7 +15,8 @@ HOURLY_FIGURES = f"""
 
 GATED_STEPS = f"""
     WITH outcome AS (
-        SELECT *, (SELECT string_agg(rule_name || ':' || column_name, ',' ORDER BY rule_name, column_name)
+        SELECT *, (SELECT string_agg(rule_name || ':' || column_name, ','
+                                     ORDER BY rule_name, column_name)
                    FROM ({report(LAST_RECORDS)}) WHERE status = 'failed') AS failed
         FROM ({HOURLY_FIGURES})
     )

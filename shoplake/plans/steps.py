@@ -27,7 +27,7 @@ class Steps:
     retries: int = RETRIES
 
     def run(self, name: str, action: Callable[[], dict]) -> dict:
-        """The step's recorded outcome if it has finished before; otherwise run it and record that."""
+        """The step's recorded outcome if it has finished before; otherwise run and record it."""
         marker = storage.join_path(self.folder, f"{name}.json")
         outcome = storage.read_json(self.spark, marker)
         if outcome is None:
@@ -40,6 +40,6 @@ class Steps:
             try:
                 return action()
             except Exception:
-                log.exception("Step %s failed; retrying in %s seconds.", name, self.retry_delay_seconds)
+                log.exception("%s failed; retrying in %s seconds.", name, self.retry_delay_seconds)
                 sleep(self.retry_delay_seconds)
         return action()

@@ -1,14 +1,15 @@
 """What breaks silver's rules: which rows, which values, which countries and which customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import name_count, names_where, nan_to_null
 from shoplake.operators.ordered import top_per_group
-from shoplake.quality.rules import SILVER_SUITE, good_share
+from shoplake.quality.rules import good_share
+from shoplake.quality.suites import SILVER_SUITE
 from shoplake.quality.validation import value_rule_counts
 from shoplake.schemas import CUSTOMER_STATE, SILVER_COLUMNS, SILVER_KEY, SILVER_TYPES, Silver
-from shoplake.sources.tables import replace_table
+from shoplake.sources.tables import replace_tables
 
 
 def quarantine_rows(silver: Silver, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -16,10 +17,14 @@ def quarantine_rows(silver: Silver, clean_path: str, quarantine_path: str) -> Da
 
     Quarantined rows are stored with `broken_columns`, the columns whose rule they break.
     """
-    broken = names_where({rule.column: rule.offends(SILVER_TYPES) for rule in SILVER_SUITE.value_rules})
+    broken = names_where({rule.column: rule.offends(silver) for rule in SILVER_SUITE.value_rules})
     judged = silver.select(*SILVER_COLUMNS, broken.alias("broken_columns"))
-    clean = replace_table(judged.where("broken_columns = ''").drop("broken_columns"), clean_path)
-    quarantined = replace_table(judged.where("broken_columns != ''"), quarantine_path)
+    clean, quarantined = replace_tables(
+        {
+            clean_path: judged.where("broken_columns = ''").drop("broken_columns"),
+            quarantine_path: judged.where("broken_columns != ''"),
+        }
+    )
     return (
         clean.selectExpr(*SILVER_KEY, "'clean' AS destination", "'' AS broken_columns")
         .union(quarantined.selectExpr(*SILVER_KEY, "'quarantine'", "broken_columns"))
@@ -29,31 +34,22 @@ def quarantine_rows(silver: Silver, clean_path: str, quarantine_path: str) -> Da
 
 def commonest_offenders(silver: Silver, top: int = 20) -> DataFrame:
     """Rank the commonest offending values of each value rule, to guide repairs at the source."""
-    checks = SILVER_SUITE.value_rules
-    offences = []
-    for rule in checks:
-        is_text = SILVER_TYPES[rule.column] == "string"
-        text, number = (rule.column, "NULL") if is_text else ("NULL", rule.column)
-        offence = F.expr(
-            f"struct('{rule.column}' AS column_name, "
-            f"string({text}) AS text_value, double({number}) AS number_value)"
-        )
-        offences.append(F.when(rule.offends(SILVER_TYPES), offence))
+    value = ["text_value", "number_value"]
+    offences = [
+        F.when(rule.offends(silver), _named_value(rule.column)) for rule in SILVER_SUITE.value_rules
+    ]
     counts = (
         silver.select(F.inline(F.array(*offences)))
         .where("column_name IS NOT NULL")
-        .groupBy("column_name", "text_value", "number_value")
+        .groupBy("column_name", *value)
         .agg(F.count("*").alias("row_count"))
     )
     totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("offenders"))
-    ranked = top_per_group(counts, ["column_name"], [F.desc("row_count"), "text_value", "number_value"], top)
-    return ranked.join(totals, "column_name").selectExpr(
-        "column_name",
-        "rank_no",
-        "text_value",
-        "number_value",
-        "row_count",
-        "row_count / offenders AS offender_share",
+    return (
+        top_per_group(counts, ["column_name"], [F.desc("row_count"), *value], top)
+        .join(totals, "column_name")
+        .withColumn("offender_share", F.col("row_count") / F.col("offenders"))
+        .select("column_name", "rank_no", *value, "row_count", "offender_share")
     )
 
 
@@ -68,7 +64,7 @@ def failures_by_country(silver: Silver) -> DataFrame:
 
 
 def repeated_customers(silver: Silver) -> DataFrame:
-    """List the customers with more than one silver row, and how many of those rows really differ."""
+    """List the customers with more than one silver row, and how many of those really differ."""
     state = [nan_to_null(name, SILVER_TYPES[name]).alias(name) for name in CUSTOMER_STATE]
     states = silver.groupBy("customer_id", *state).agg(
         F.count("*").alias("row_count"),
@@ -84,3 +80,13 @@ def repeated_customers(silver: Silver) -> DataFrame:
         F.bool_or("has_delete").alias("has_delete"),
     )
     return customers.where("row_count > 1")
+
+
+def _named_value(column: str) -> Column:
+    is_text = SILVER_TYPES[column] == "string"
+    text, number = (F.col(column), F.lit(None)) if is_text else (F.lit(None), F.col(column))
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        text.cast("string").alias("text_value"),
+        number.cast("double").alias("number_value"),
+    )

@@ -42,6 +42,7 @@ def profile_columns(silver: StoredSilver) -> DataFrame:
 
 
 def _cell(column_no: int, name: str, sql_type: str) -> Column:
-    filled = {_SLOTS.get(sql_type, "text"): nan_to_null(name, sql_type)}
-    slots = (filled.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in _SLOT_TYPES.items())
+    values = dict.fromkeys(_SLOT_TYPES, F.lit(None))
+    values[_SLOTS.get(sql_type, "text")] = nan_to_null(name, sql_type)
+    slots = [values[slot].cast(kind).alias(slot) for slot, kind in _SLOT_TYPES.items()]
     return F.struct(F.lit(column_no).alias("column_no"), *slots)

@@ -9,9 +9,10 @@ from shoplake.sources.scratch import run_folder
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check silver against its thirteen rules, log the failures and return the stored report."""
-    report = validation.validate(Inputs(spark, data_dir).stored_silver(), run_folder(spark, "report"))
-    validation.failures(report.collect())
-    return report.select(*validation.REPORT_COLUMNS)
+    silver = Inputs(spark, data_dir).stored_silver()
+    report = validation.validate(silver, run_folder(spark, "report"))
+    validation.log_failures(report.collect())
+    return report.drop("parameters")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,8 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver as a clean and a quarantine table, and return each row's destination."""
-    silver = Inputs(spark, data_dir).silver()
-    return offenders.quarantine_rows(silver, run_folder(spark, "clean"), run_folder(spark, "quarantine"))
+    clean, quarantine = run_folder(spark, "clean"), run_folder(spark, "quarantine")
+    return offenders.quarantine_rows(Inputs(spark, data_dir).silver(), clean, quarantine)
 
 
 def unexpected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

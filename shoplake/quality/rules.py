@@ -1,117 +1,163 @@
-"""Quality rules and the suite that silver must pass. NaN counts as null throughout."""
+"""Quality rules, each of which is measured by aggregates. NaN counts as null throughout."""
 
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, asdict, dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import nan_to_null
-from shoplake.schemas import SILVER_COLUMNS
 
 
-@dataclass(frozen=True)
-class TableRule:
-    """A rule about the table as a whole."""
+class Rule(ABC):
+    """Something that a table must meet. `column` is '*' for a rule about the whole table."""
 
     name: ClassVar[str]
-    column: ClassVar[str] = "*"
-    mostly: ClassVar[float] = 1.0
+    column: str
+    mostly: float
+
+    @abstractmethod
+    def measure(self, rows: DataFrame) -> Column:
+        """An aggregate over `rows`: a struct of `considered`, `unexpected` and `verdict`.
 
-    def holds(self, columns: list[str], row_count: Column) -> Column:
-        """Whether a table with these columns and this many rows meets the rule."""
-        raise NotImplementedError
+        It holds either the two counts, or a verdict that was reached without counting values.
+        """
+
+    def parameters(self) -> dict:
+        """The settings that the rule was made with, for reports."""
+        return {name: value for name, value in asdict(self).items() if value is not None}
+
+
+class TableRule(Rule):
+    """A rule about the table as a whole."""
+
+    column = "*"
+    mostly = 1.0
+
+    @abstractmethod
+    def holds(self, rows: DataFrame) -> Column:
+        """Whether the table meets the rule, as an aggregate."""
+
+    def measure(self, rows: DataFrame) -> Column:
+        return _measurement(verdict=F.when(self.holds(rows), "passed").otherwise("failed"))
 
 
 @dataclass(frozen=True)
 class RowCount(TableRule):
     """The table has at least `low` rows and, if given, at most `high`."""
 
-    name: ClassVar[str] = "row_count"
+    name = "row_count"
     low: int = 1
     high: int | None = None
 
-    def holds(self, columns: list[str], row_count: Column) -> Column:
-        return ~_outside(row_count, self.low, self.high)
+    def holds(self, rows: DataFrame) -> Column:
+        return ~_outside(F.count("*"), self.low, self.high)
 
 
 @dataclass(frozen=True)
 class Columns(TableRule):
     """The table has exactly these columns, in this order."""
 
-    name: ClassVar[str] = "columns"
+    name = "columns"
     expected: tuple[str, ...]
 
-    def holds(self, columns: list[str], row_count: Column) -> Column:
-        return F.lit(tuple(columns) == self.expected)
+    def holds(self, rows: DataFrame) -> Column:
+        return F.lit(tuple(rows.columns) == self.expected)
 
 
 @dataclass(frozen=True)
-class ColumnRule:
+class ColumnRule(Rule):
     """A rule that at least the share `mostly` of a column's considered values must meet.
 
     An `optional` rule is skipped when the column is absent or has no value.
     """
 
-    name: ClassVar[str]
     column: str
     _: KW_ONLY
     mostly: float = 1.0
     optional: bool = False
 
-    def value(self, types: Mapping[str, str]) -> Column:
-        """The column as the rule sees it, in a table with the given column types."""
-        return nan_to_null(self.column, types[self.column])
+    def value(self, rows: DataFrame) -> Column:
+        """The column as the rule sees it."""
+        return nan_to_null(self.column, dict(rows.dtypes)[self.column])
+
+    def considered(self, rows: DataFrame) -> Column:
+        """The number of rows that the rule judges, as an aggregate."""
+        return F.count(self.value(rows))
+
+    @abstractmethod
+    def unexpected(self, rows: DataFrame) -> Column:
+        """The number of rows that break the rule, as an aggregate."""
+
+    def measure(self, rows: DataFrame) -> Column:
+        if self.column not in rows.columns:
+            return _measurement(verdict="skipped" if self.optional else "failed")
+        counts = _measurement(self.considered(rows), self.unexpected(rows))
+        if not self.optional:
+            return counts
+        has_values = F.count(self.value(rows)) > 0
+        return F.when(has_values, counts).otherwise(_measurement(verdict="skipped"))
 
 
 @dataclass(frozen=True)
 class NotNull(ColumnRule):
     """Every row has a value."""
 
-    name: ClassVar[str] = "not_null"
+    name = "not_null"
+
+    def considered(self, rows: DataFrame) -> Column:
+        return F.count("*")
+
+    def unexpected(self, rows: DataFrame) -> Column:
+        return F.count_if(self.value(rows).isNull())
 
 
 @dataclass(frozen=True)
 class Unique(ColumnRule):
     """No value occurs twice. All rows of a repeated value offend."""
 
-    name: ClassVar[str] = "unique"
+    name = "unique"
+
+    def unexpected(self, rows: DataFrame) -> Column:
+        values = rows.select(self.value(rows).alias("value")).dropna()
+        repeated = values.groupBy("value").count().where("count > 1")
+        return repeated.agg(F.zeroifnull(F.sum("count"))).scalar()
 
 
 @dataclass(frozen=True)
 class ValueRule(ColumnRule):
     """A rule that each non-null value meets or breaks on its own."""
 
-    def offends(self, types: Mapping[str, str]) -> Column:
+    @abstractmethod
+    def offends(self, rows: DataFrame) -> Column:
         """Whether a row breaks the rule; null for a row without a value."""
-        raise NotImplementedError
+
+    def unexpected(self, rows: DataFrame) -> Column:
+        return F.count_if(self.offends(rows))
 
 
 @dataclass(frozen=True)
 class Between(ValueRule):
     """Values lie within inclusive bounds. A missing bound is open."""
 
-    name: ClassVar[str] = "between"
+    name = "between"
     low: float | None = None
     high: float | None = None
 
-    def offends(self, types: Mapping[str, str]) -> Column:
-        return _outside(self.value(types), self.low, self.high)
+    def offends(self, rows: DataFrame) -> Column:
+        return _outside(self.value(rows), self.low, self.high)
 
 
 @dataclass(frozen=True)
 class InSet(ValueRule):
     """Values are exactly one of those allowed, case and white space included."""
 
-    name: ClassVar[str] = "in_set"
+    name = "in_set"
     allowed: tuple
 
-    def offends(self, types: Mapping[str, str]) -> Column:
-        return ~self.value(types).isin(*self.allowed)
-
-
-Rule = TableRule | ColumnRule
+    def offends(self, rows: DataFrame) -> Column:
+        return ~self.value(rows).isin(*self.allowed)
 
 
 @dataclass(frozen=True)
@@ -127,43 +173,25 @@ class Suite:
         return [rule for rule in self.rules if isinstance(rule, ValueRule) and not rule.optional]
 
 
-# Silver's bounds, allowed values and pass shares. Lines landed from a plain topic carry no event
-# time, so the rules on ts_ms only apply to a table that has some.
-SILVER_SUITE = Suite(
-    "customers_silver_suite",
-    (
-        RowCount(low=1),
-        Columns(SILVER_COLUMNS),
-        NotNull("customer_id"),
-        Unique("customer_id"),
-        Between("age", 0, 120, mostly=0.99),
-        InSet("gender", ("Male", "Female"), mostly=0.95),
-        Between("annual_income_usd", 0, mostly=0.99),
-        Between("total_orders", 0, mostly=0.99),
-        Between("avg_order_value", 0, mostly=0.99),
-        InSet("churn", (0, 1), mostly=0.99),
-        InSet("op", ("c", "u", "d", "r"), mostly=0.95),
-        NotNull("ts_ms", mostly=0.95, optional=True),
-        Between("ts_ms", 0, mostly=0.95, optional=True),
-    ),
-)
-
-
-def parameters(rule: Rule) -> dict:
-    """The settings that the rule was made with, for reports."""
-    return {name: value for name, value in asdict(rule).items() if value is not None}
-
-
 def good_share(considered: Column, unexpected: Column) -> Column:
     """The share of considered values that meet a rule; null if there are none."""
     return F.try_divide(considered - unexpected, considered)
 
 
-def reaches(considered: Column, unexpected: Column, mostly: Column | float) -> Column:
+def reaches(considered: Column, unexpected: Column, mostly: Column) -> Column:
     """Whether the good share is at least `mostly`. Having nothing to consider passes."""
     return F.coalesce(good_share(considered, unexpected) >= mostly, F.lit(True))
 
 
+def _measurement(
+    considered: Column | None = None,
+    unexpected: Column | None = None,
+    verdict: Column | str | None = None,
+) -> Column:
+    fields = F.struct(F.lit(considered), F.lit(unexpected), F.lit(verdict))
+    return fields.cast("struct<considered bigint, unexpected bigint, verdict string>")
+
+
 def _outside(value: Column, low: float | None, high: float | None) -> Column:
     too_low = F.lit(False) if low is None else value < low
     return too_low if high is None else too_low | (value > high)

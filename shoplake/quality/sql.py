@@ -14,9 +14,9 @@ VALUE_RULES = {
     "op": ("in_set", "op NOT IN ('c', 'u', 'd', 'r')", 0.95),
 }
 
-_WITHOUT_NAN = """
-    SELECT * REPLACE (nullif(annual_income_usd, 'NaN'::double) AS annual_income_usd,
-                      nullif(avg_order_value, 'NaN'::double) AS avg_order_value)
+_WITHOUT_NAN = f"""
+    SELECT * REPLACE ({sql.without_nan("annual_income_usd")} AS annual_income_usd,
+                      {sql.without_nan("avg_order_value")} AS avg_order_value)
     FROM customer_profiles
 """
 
@@ -30,11 +30,16 @@ def report(silver: str) -> str:
         ("between", "ts_ms", 0.95, "count(ts_ms)", "count(*) FILTER (ts_ms < 0)"),
         ("not_null", "ts_ms", 0.95, "count(*)", "count(*) - count(ts_ms)"),
         ("not_null", "customer_id", 1, "count(*)", "count(*) - count(customer_id)"),
-        ("unique", "customer_id", 1, "count(customer_id)", "count(customer_id) FILTER (copies > 1)"),
+        ("unique", "customer_id", 1, "count(customer_id)", "count(*) FILTER (copies > 1)"),
     ]
-    counts = sql.union_all("SELECT '{}', '{}', {}::double, {}, {} FROM silver".format(*c) for c in counted)
+    counts = sql.union_all(
+        f"SELECT '{name}', '{column}', {mostly}::double, {seen}, {bad} FROM silver"
+        for name, column, mostly, seen, bad in counted
+    )
     return f"""
-        WITH silver AS (SELECT *, count(*) OVER (PARTITION BY customer_id) AS copies FROM ({silver})),
+        WITH silver AS (
+            SELECT *, count(customer_id) OVER (PARTITION BY customer_id) AS copies FROM ({silver})
+        ),
         counts(rule_name, column_name, mostly, seen, bad) AS ({counts}),
         judged AS (
             SELECT rule_name, column_name, mostly,
@@ -43,7 +48,8 @@ def report(silver: str) -> str:
                    CASE WHEN NOT applies THEN 'skipped'
                         WHEN seen = 0 OR (seen - bad) / seen >= mostly THEN 'passed'
                         ELSE 'failed' END AS status
-            FROM (SELECT *, column_name <> 'ts_ms' OR (SELECT count(ts_ms) > 0 FROM silver) AS applies
+            FROM (SELECT *, column_name <> 'ts_ms' OR (SELECT count(ts_ms) > 0 FROM silver)
+                                AS applies
                   FROM counts)
             UNION ALL SELECT 'columns', '*', 1, NULL, NULL, 'passed'
             UNION ALL SELECT 'row_count', '*', 1, NULL, NULL, if(count(*) > 0, 'passed', 'failed')
@@ -53,7 +59,8 @@ def report(silver: str) -> str:
 
 
 def _profile(column: str) -> str:
-    number, text = ("NULL", column) if SILVER_TYPES[column] == "string" else (column, "NULL::varchar")
+    is_text = SILVER_TYPES[column] == "string"
+    number, text = ("NULL", column) if is_text else (column, "NULL::varchar")
     return f"""
         SELECT '{column}' AS column_name, count(*) AS row_count, count({column}) AS non_null_count,
                count({column}) / greatest(count(*), 1) AS non_null_ratio,
@@ -67,9 +74,10 @@ def _commonest(column: str) -> str:
     return f"""
         SELECT '{column}' AS column_name,
                (row_number() OVER (ORDER BY count(*) DESC, {column}))::int AS rank_no,
-               {text}::varchar AS text_value, {number}::double AS number_value, count(*) AS row_count,
-               count(*) / sum(count(*)) OVER () AS offender_share
-        FROM ({_WITHOUT_NAN}) WHERE {VALUE_RULES[column][1]} GROUP BY {column} QUALIFY rank_no <= 20"""
+               {text}::varchar AS text_value, {number}::double AS number_value,
+               count(*) AS row_count, count(*) / sum(count(*)) OVER () AS offender_share
+        FROM ({_WITHOUT_NAN}) WHERE {VALUE_RULES[column][1]}
+        GROUP BY {column} QUALIFY rank_no <= 20"""
 
 
 def _failing_countries(column: str) -> str:
@@ -92,7 +100,8 @@ FAILURES_BY_COUNTRY = sql.union_all(map(_failing_countries, VALUE_RULES))
 
 ROW_DESTINATIONS = f"""
     SELECT customer_id, ts_ms, if(broken = '', 'clean', 'quarantine') AS destination,
-           broken AS broken_columns, if(broken = '', 0, len(string_split(broken, ',')))::int AS broken_count
+           broken AS broken_columns,
+           if(broken = '', 0, len(string_split(broken, ',')))::int AS broken_count
     FROM (SELECT *, {sql.names_where({c: rule[1] for c, rule in VALUE_RULES.items()})} AS broken
           FROM ({_WITHOUT_NAN}))
 """

@@ -3,27 +3,19 @@
 import json
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shoplake.quality import rules
-from shoplake.quality.rules import SILVER_SUITE, NotNull, Rule, Suite, TableRule, Unique, ValueRule
+from shoplake.quality.rules import Rule, Suite, ValueRule, reaches
+from shoplake.quality.suites import SILVER_SUITE
 from shoplake.schemas import StoredSilver
+from shoplake.sources.literals import literal_array
 from shoplake.sources.tables import replace_record
 
 log = logging.getLogger(__name__)
 
-REPORT_COLUMNS = (
-    "rule_name",
-    "column_name",
-    "mostly",
-    "considered",
-    "unexpected",
-    "status",
-    "suite_passed",
-)
+_DESCRIPTION_TYPE = "struct<rule_name string, column_name string, parameters string, mostly double>"
 
 
 class QualityGateError(Exception):
@@ -35,16 +27,18 @@ class QualityGateError(Exception):
 
 
 def evaluate(rows: DataFrame, suite: Suite) -> DataFrame:
-    """The suite's verdict as one record: `suite_name`, `suite_passed` and `results`, one per rule.
+    """The suite's verdict as one record: its name, `row_count`, `suite_passed` and `results`.
 
     All rules share a single scan. Each uniqueness rule adds an aggregation of its one column.
     """
-    results = F.array(*(_result(rule, number, rows.columns) for number, rule in enumerate(suite.rules)))
+    descriptions = literal_array([_describe(rule) for rule in suite.rules], _DESCRIPTION_TYPE)
+    measurements = F.array(*(rule.measure(rows) for rule in suite.rules))
     return (
-        _tallies(rows, suite)
-        .select(results.alias("results"))
+        rows.agg(F.count("*").alias("row_count"), measurements.alias("measurements"))
+        .withColumn("results", F.zip_with(descriptions, "measurements", _result))
         .select(
             F.lit(suite.name).alias("suite_name"),
+            "row_count",
             F.expr("NOT array_contains(results.status, 'failed') AS suite_passed"),
             "results",
         )
@@ -53,19 +47,19 @@ def evaluate(rows: DataFrame, suite: Suite) -> DataFrame:
 
 def report_rows(verdict: DataFrame) -> DataFrame:
     """A verdict from `evaluate` as one row per rule."""
-    return verdict.select(F.inline("results"), "suite_passed").select(*REPORT_COLUMNS, "parameters")
+    return verdict.select(F.inline("results"), "suite_passed")
 
 
-def validate(silver: StoredSilver, report_path: str, suite: Suite = SILVER_SUITE) -> DataFrame:
+def validate(rows: DataFrame, report_path: str, suite: Suite = SILVER_SUITE) -> DataFrame:
     """Evaluate the suite, store the JSON report whatever the outcome, and return it by rule."""
-    return report_rows(replace_record(evaluate(silver, suite), report_path, indented=True))
+    return report_rows(replace_record(evaluate(rows, suite), report_path, indented=True))
 
 
-def failures(report: Sequence[Row]) -> list[Row]:
-    """Log and return the report's failed rules with their parameters."""
+def log_failures(report: Sequence[Row]) -> list[Row]:
+    """Log the report's failed rules with their parameters, and return them."""
     failed = [rule for rule in report if rule.status == "failed"]
     for rule in failed:
-        log.warning("Rule %s failed on %s values: %s", rule.rule_name, rule.unexpected, rule.parameters)
+        log.warning("Failed quality rule %s %s", rule.rule_name, rule.parameters)
     return failed
 
 
@@ -77,68 +71,42 @@ def rule_list(failed: Sequence[Row]) -> str:
 def enforce_quality(silver: StoredSilver, report_path: str) -> DataFrame:
     """Check silver against its rules, store the report, and fail if any rule does."""
     report = validate(silver, report_path)
-    if failed := failures(report.collect()):
+    if failed := log_failures(report.collect()):
         raise QualityGateError(failed)
     return report
 
 
-def value_rule_counts(rows: DataFrame, groups: Sequence[str], checks: Sequence[ValueRule]) -> DataFrame:
-    """For each group and rule, from one pass: `column_name`, `mostly`, `considered`, `unexpected`."""
-    types = dict(rows.dtypes)
+def value_rule_counts(
+    rows: DataFrame, groups: Sequence[str], rules: Sequence[ValueRule]
+) -> DataFrame:
+    """For each group and rule, in one pass: `column_name`, `mostly`, `considered`, `unexpected`."""
     counts = [
         F.struct(
             F.lit(rule.column).alias("column_name"),
             F.lit(rule.mostly).alias("mostly"),
-            F.count(rule.value(types)).alias("considered"),
-            F.count_if(rule.offends(types)).alias("unexpected"),
+            rule.considered(rows).alias("considered"),
+            rule.unexpected(rows).alias("unexpected"),
         )
-        for rule in checks
+        for rule in rules
     ]
     grouped = rows.groupBy(*groups).agg(F.array(*counts).alias("counts"))
     return grouped.select(*groups, F.inline("counts"))
 
 
-def _tallies(rows: DataFrame, suite: Suite) -> DataFrame:
-    """One row: `row_count`, and for rule n its column's `values_n` and its `offenders_n`."""
-    types = dict(rows.dtypes)
-    scan = [F.count("*").alias("row_count")]
-    repeats = []
-    for number, rule in enumerate(suite.rules):
-        if rule.column not in types:
-            continue
-        value, offenders = rule.value(types), f"offenders_{number}"
-        scan.append(F.count(value).alias(f"values_{number}"))
-        if isinstance(rule, Unique):
-            copies = rows.where(value.isNotNull()).groupBy(value).agg(F.count("*").alias("_copies"))
-            repeated = copies.where("_copies > 1")
-            repeats.append(repeated.agg(F.zeroifnull(F.sum("_copies")).alias(offenders)))
-        else:
-            offends = value.isNull() if isinstance(rule, NotNull) else rule.offends(types)
-            scan.append(F.count_if(offends).alias(offenders))
-    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), repeats, rows.agg(*scan))
-    return parts.selectExpr(*(f"max({name}) AS {name}" for name in parts.columns))
-
-
-def _result(rule: Rule, number: int, columns: list[str]) -> Column:
-    considered = unexpected = F.lit(None).cast("bigint")
-    if isinstance(rule, TableRule):
-        status = F.when(rule.holds(columns, F.col("row_count")), "passed").otherwise("failed")
-    elif rule.column not in columns:
-        status = F.lit("skipped" if rule.optional else "failed")
-    else:
-        considered = F.col("row_count" if isinstance(rule, NotNull) else f"values_{number}")
-        unexpected = F.col(f"offenders_{number}")
-        status = F.when(rules.reaches(considered, unexpected, rule.mostly), "passed").otherwise("failed")
-        if rule.optional:
-            applies = F.col(f"values_{number}") > 0
-            considered, unexpected = F.when(applies, considered), F.when(applies, unexpected)
-            status = F.when(applies, status).otherwise("skipped")
-    return F.struct(
-        F.lit(rule.name).alias("rule_name"),
-        F.lit(rule.column).alias("column_name"),
-        F.lit(json.dumps(rules.parameters(rule))).alias("parameters"),
-        F.lit(float(rule.mostly)).alias("mostly"),
-        considered.alias("considered"),
-        unexpected.alias("unexpected"),
-        status.alias("status"),
+def _describe(rule: Rule) -> dict:
+    return {
+        "rule_name": rule.name,
+        "column_name": rule.column,
+        "parameters": json.dumps(rule.parameters()),
+        "mostly": rule.mostly,
+    }
+
+
+def _result(rule: Column, measured: Column) -> Column:
+    passes = reaches(measured["considered"], measured["unexpected"], rule["mostly"])
+    status = F.coalesce(measured["verdict"], F.when(passes, "passed").otherwise("failed"))
+    return (
+        rule.withField("considered", measured["considered"])
+        .withField("unexpected", measured["unexpected"])
+        .withField("status", status)
     )

@@ -1,4 +1,4 @@
-"""Building a session for the command line. The jobs themselves accept any Spark 4.1 session."""
+"""Building and inspecting sessions. The jobs themselves accept any Spark 4.1 session."""
 
 from collections.abc import Mapping
 
@@ -18,6 +18,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def object_store_settings(
     endpoint: str, access_key: str | None = None, secret_key: str | None = None
 ) -> dict[str, str]:

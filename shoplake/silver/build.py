@@ -1,5 +1,7 @@
 """From bronze text to the typed silver table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from shoplake.schemas import (
 from shoplake.sources.tables import replace_table
 
 
-def typed_fields(prefix: str = "") -> list[Column]:
-    """The eight customer fields, converted from the text columns `<prefix><field>`."""
-    return [lenient_cast(prefix + name, kind).alias(name) for name, kind in CUSTOMER_TYPES.items()]
+def typed_fields(prefix: str = "", fields: Sequence[str] = CUSTOMER_FIELDS) -> list[Column]:
+    """The customer fields, converted from the text columns `<prefix><field>`."""
+    return [lenient_cast(prefix + name, CUSTOMER_TYPES[name]).alias(name) for name in fields]
 
 
 def silver_records(lines: DataFrame, use_message_time: bool = False) -> DataFrame:
@@ -53,7 +55,10 @@ def silver_rows(
 
 
 def rebuild_silver(
-    bronze: BronzeLines, silver_path: str, last_line_wins: bool = False, use_message_time: bool = False
+    bronze: BronzeLines,
+    silver_path: str,
+    last_line_wins: bool = False,
+    use_message_time: bool = False,
 ) -> DataFrame:
     """Replace the silver table from all bronze lines, dropping those that cannot be read."""
     return replace_table(silver_rows(bronze, last_line_wins, use_message_time), silver_path)
@@ -61,6 +66,6 @@ def rebuild_silver(
 
 def conversion_losses(source: SourceCustomers) -> DataFrame:
     """Type the source customers by silver's rules, naming the columns whose value is lost."""
-    lost = {name: F.expr(f"{name} IS NOT NULL AND typed.{name} IS NULL") for name in CUSTOMER_FIELDS}
+    lost = {name: F.isnotnull(name) & F.isnull(f"typed.{name}") for name in CUSTOMER_FIELDS}
     converted = evaluate_once(source, "typed", F.struct(*typed_fields()))
     return converted.select("typed.*", names_where(lost).alias("lost_columns"))

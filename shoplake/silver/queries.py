@@ -37,7 +37,8 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one current row for each customer who is not deleted."""
-    return versions.store_live_customers(Inputs(spark, data_dir).silver(), run_folder(spark, "live"))
+    silver = Inputs(spark, data_dir).silver()
+    return versions.store_live_customers(silver, run_folder(spark, "live"))
 
 
 def churn_transitions_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,10 @@ from shoplake.silver.versions import live_rows
 def key_conflicts(bronze: BronzeLines) -> DataFrame:
     """Find the silver keys whose bronze records disagree, and the columns they disagree on."""
     content = (*CUSTOMER_STATE, "op")
-    differs = {c: F.expr(f"min({c}) != max({c}) OR count({c}) NOT IN (0, count(*))") for c in content}
+    differs = {
+        name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
+        for name in content
+    }
     return (
         silver_records(bronze)
         .groupBy(*SILVER_KEY, *content)
@@ -41,8 +44,8 @@ def diff_with_source(source: SourceCustomers, silver: Silver) -> DataFrame:
     Both sides are stacked and grouped by content, so that equal rows meet without a join and the
     copies of a hot customer are counted before the shuffle.
     """
-    finite_numbers = {name: finite(name) for name, kind in CUSTOMER_TYPES.items() if kind == "double"}
-    live = live_rows(silver).withColumns(finite_numbers).select(*CUSTOMER_FIELDS)
+    amounts = {name: finite(name) for name, kind in CUSTOMER_TYPES.items() if kind == "double"}
+    live = live_rows(silver).withColumns(amounts).select(*CUSTOMER_FIELDS)
     typed = source.select(*typed_fields()).where("customer_id IS NOT NULL")
     contents = (
         typed.withColumn("is_live", F.lit(False))

@@ -20,7 +20,8 @@ def _last_records(time: str) -> str:
 
 
 ALL_RECORDS = f"""
-    SELECT {", ".join(CUSTOMER_FIELDS)}, op, ts_ms FROM ({PARSED_LINES}) WHERE customer_id IS NOT NULL
+    SELECT {", ".join(CUSTOMER_FIELDS)}, op, ts_ms FROM ({PARSED_LINES})
+    WHERE customer_id IS NOT NULL
 """
 
 LAST_RECORDS = _last_records("line.ts_ms")
@@ -44,7 +45,8 @@ UPSERTED_SILVER = f"""
 
 SILVER_AFTER_ERASURE = f"""
     SELECT * FROM customer_profiles
-    WHERE customer_id::varchar NOT IN (SELECT id FROM ({last_per("id", "customer_cdc")}) WHERE op = 'd')
+    WHERE customer_id::varchar NOT IN (
+        SELECT id FROM ({last_per("id", "customer_cdc")}) WHERE op = 'd')
 """
 
 LIVE_CUSTOMERS = """
@@ -69,7 +71,8 @@ CHURN_TRANSITIONS = f"""
 KEY_CONFLICTS = f"""
     SELECT customer_id, ts_ms, count(*) AS records,
            count(DISTINCT row({", ".join(_CONTENT)})) AS variants,
-           {sql.names_where({c: f"count(DISTINCT [{c}]) > 1" for c in _CONTENT})} AS differing_columns
+           {sql.names_where({c: f"count(DISTINCT [{c}]) > 1" for c in _CONTENT})}
+               AS differing_columns
     FROM ({ALL_RECORDS}) GROUP BY customer_id, ts_ms HAVING variants > 1
 """
 
@@ -80,9 +83,11 @@ SOURCE_DIFFERENCES = f"""
                           {sql.finite("avg_order_value")} AS avg_order_value)
         FROM ({LIVE_CUSTOMERS})
     )
-    SELECT coalesce(s.customer_id, l.customer_id) AS customer_id, count(s.customer_id) AS source_rows,
+    SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+           count(s.customer_id) AS source_rows,
            count(*) FILTER (s.customer_id = l.customer_id AND {_MATCHES}) AS matching_rows,
-           CASE WHEN count(l.customer_id) = 0 THEN 'only_source' WHEN source_rows = 0 THEN 'only_silver'
+           CASE WHEN count(l.customer_id) = 0 THEN 'only_source'
+                WHEN source_rows = 0 THEN 'only_silver'
                 WHEN matching_rows = source_rows THEN 'equal' ELSE 'different' END AS status
     FROM s FULL JOIN l ON s.customer_id = l.customer_id
     WHERE coalesce(s.customer_id, l.customer_id) IS NOT NULL GROUP BY 1

@@ -3,11 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplake.changes.envelope import last_changes, parse_changes
 from shoplake.functions.casts import to_exact_integer
-from shoplake.operators.dedupe import latest_per_key
+from shoplake.operators.dedupe import latest_per_key, merge_action
 from shoplake.operators.joins import hot_keys, salted_join
 from shoplake.schemas import (
     LINE_POSITION,
@@ -37,10 +36,9 @@ def upsert_bronze(table: VersionedTable, bronze: BronzeLines) -> DataFrame:
     position, so they rank below every record and one aggregation both picks the last record and
     merges it. Returns the new table with each row's `merge_action`: inserted, updated or kept.
     """
-    candidates = table.read(SILVER_SCHEMA).unionByName(silver_records(bronze), allowMissingColumns=True)
-    action = F.expr(
-        "CASE count(file_path) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END"
-    )
+    stored = table.read(SILVER_SCHEMA)
+    candidates = stored.unionByName(silver_records(bronze), allowMissingColumns=True)
+    action = merge_action("file_path")
     merged = latest_per_key(candidates, SILVER_KEY, LINE_POSITION, merge_action=action)
     return table.commit(merged.drop(*LINE_POSITION), labels=["merge_action"])
 

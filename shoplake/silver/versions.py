@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.clock import DAY_MS, period_start
+from shoplake.functions.clock import DAY_MS, HOUR_MS, period_start
 from shoplake.operators.dedupe import latest_per_key
 from shoplake.operators.ordered import with_previous
 from shoplake.schemas import Silver
@@ -36,9 +36,10 @@ def churn_transitions(silver: Silver) -> DataFrame:
     transitions out of the active state that end in churn.
     """
     counted = silver.where(f"ts_ms >= 0 AND churn IN (0, 1) AND {NOT_DELETED}")
-    steps = with_previous(counted.select("customer_id", "ts_ms", "churn"), ["customer_id"], "ts_ms", ["churn"])
+    hour = period_start("ts_ms", HOUR_MS)
     return (
-        steps.where("previous IS NOT NULL")
+        with_previous(counted, ["customer_id"], "ts_ms", ["churn"], block=hour)
+        .where("previous IS NOT NULL")
         .groupBy(period_start("ts_ms", DAY_MS).alias("day_start_ms"))
         .agg(
             F.expr("count_if(previous.churn = 0 AND churn = 1) AS churned"),

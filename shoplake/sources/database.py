@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.sources.scratch import is_local
+from shoplake.session import is_local
 
 SETTINGS_PREFIX = "spark.shoplake.jdbc."
 SLICE_COLUMN = "EXTRACT_SLICE"

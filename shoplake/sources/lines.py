@@ -38,7 +38,7 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder that holds `<dataset>.csv` files or `<dataset>/` folders of CSV files."""
-    names = [name for name in storage.list_names(spark, folder) if name[0] not in "._"]
+    names = list(filter(storage.is_visible, storage.list_names(spark, folder)))
     if not names:
         raise FileNotFoundError(f"{folder} holds no exports.")
     paths = {name.removesuffix(".csv"): storage.join_path(folder, name) for name in names}

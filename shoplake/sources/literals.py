@@ -1,13 +1,21 @@
-"""Frames of a few rows that are known in Python, such as a run's metrics."""
+"""Constants in a plan, for values that are known in Python, such as a run's metrics."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """The values as one constant. `lit` would make a call to the JVM for each of them."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """The rows as a constant in the plan. Unlike `createDataFrame`, it starts no Python workers."""
-    constant = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    """A frame of a few rows. Unlike `createDataFrame`, it starts no Python workers.
+
+    Keys that the schema lacks are ignored, and columns that a row lacks are null.
+    """
+    constant = literal_array(list(rows), f"struct<{schema}>")
     return spark.range(1, numPartitions=1).select(F.inline(constant))

@@ -7,17 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import is_local
 from shoplake.sources.storage import OwnFolders, join_path
 
 _open_scopes: list[OwnFolders] = []
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
     return join_path(_shared_root(spark), "shoplake", f"{label}-{uuid.uuid4().hex}")

@@ -13,6 +13,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def is_visible(name: str) -> bool:
+    """Whether Spark reads a file or folder of this name as data."""
+    return not name.startswith((".", "_"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, target = _resolve(spark, path)
@@ -21,10 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside the folder; none if it does not exist."""
+    return sorted(file_sizes(spark, folder))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names directly inside the folder with their lengths in bytes, from one listing."""
     file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

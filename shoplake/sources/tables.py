@@ -36,8 +36,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_tables(spark: SparkSession, rows_by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
+def replace_tables(rows_by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
     """Replace several Parquet tables at the same time and return their rows as stored, in order."""
+    spark = next(iter(rows_by_path.values())).sparkSession
     writes = [partial(replace_table, rows, path) for path, rows in rows_by_path.items()]
     return side_by_side(spark, writes)
 

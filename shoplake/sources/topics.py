@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import MESSAGE_SCHEMA
@@ -13,6 +13,7 @@ from shoplake.sources.tables import stream_table
 
 _KAFKA_SCHEME = "kafka://"
 _ROWS_PER_TASK = 1 << 33
+_OFFSET_BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,11 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def offset_block() -> Column:
+    """Cuts a partition into runs of at most 65,536 messages, which tasks can order separately."""
+    return F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
+
+
 def union_sources(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames of the same columns, each labelled with its name in `source_table`."""
     named = [rows.select(F.lit(name).alias("source_table"), "*") for name, rows in frames.items()]

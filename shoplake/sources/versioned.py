@@ -6,13 +6,14 @@ marker, so readers see the old table or the new one and never a part. One writer
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.sources import storage
 
-_VERSION_NAME = re.compile(r"v(\d{9})(-delta)?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d{9})(?:-since-(?P<since>\d+))?")
 
 
 def write_committed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -31,46 +32,52 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return storage.exists(spark, storage.join_path(folder, "_SUCCESS"))
 
 
+class Version(NamedTuple):
+    """A folder that stands for the versions `since` to `number`. Since 0, it is the whole table."""
+
+    number: int
+    since: int
+    folder: str
+
+
 class VersionFolders:
-    """The numbered folders below a table's root. Each is the full table or a delta to it."""
+    """The numbered folders below a table's root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
         self._own = storage.OwnFolders(spark)
 
-    @staticmethod
-    def number(folder: str) -> int:
-        """The version number in a folder's name."""
-        return int(_VERSION_NAME.fullmatch(folder.rpartition("/")[2]).group(1))
+    def all(self) -> list[Version]:
+        """Every version, finished or not, oldest first."""
+        names = map(_VERSION_NAME.fullmatch, storage.list_names(self._spark, self._root))
+        return [self._version(int(n["number"]), int(n["since"] or 0)) for n in names if n]
 
-    def all(self) -> list[str]:
-        """Every version folder, finished or not, oldest first."""
-        names = filter(_VERSION_NAME.fullmatch, storage.list_names(self._spark, self._root))
-        return [storage.join_path(self._root, name) for name in names]
-
-    def live(self) -> list[str]:
-        """The newest finished full version and the finished deltas after it, oldest first."""
+    def live(self) -> list[Version]:
+        """The finished versions that together make up the table, oldest first."""
         found = []
-        for folder in reversed(self.all()):
-            if is_committed(self._spark, folder):
-                found.append(folder)
-                if not folder.endswith("-delta"):
-                    break
+        for version in reversed(self.all()):
+            is_superseded = found and version.number >= found[-1].since
+            if not is_superseded and is_committed(self._spark, version.folder):
+                found.append(version)
         return found[::-1]
 
     def write(
-        self, rows: DataFrame, number: int, delta: bool = False, partition_by: Sequence[str] = ()
-    ) -> str:
-        """Write the rows as version `number` and return its folder."""
-        folder = storage.join_path(self._root, f"v{number:09d}{'-delta' if delta else ''}")
-        self._own.claim(folder)
-        write_committed(rows, folder, partition_by)
-        return folder
+        self, rows: DataFrame, number: int, since: int = 0, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Write the rows as version `number`, in place of all versions from `since` on."""
+        version = self._version(number, since)
+        self._own.claim(version.folder)
+        write_committed(rows, version.folder, partition_by)
+        return version
+
+    def drop_own(self, versions: Iterable[Version]) -> list[Version]:
+        """Remove those of the versions that this object wrote, and return the others."""
+        return [version for version in versions if not self._own.remove(version.folder)]
 
-    def drop_own(self, folders: Sequence[str]) -> list[str]:
-        """Remove those of the folders that this object wrote, and return the others."""
-        return [folder for folder in folders if not self._own.remove(folder)]
+    def _version(self, number: int, since: int) -> Version:
+        name = f"v{number:09d}-since-{since}" if since else f"v{number:09d}"
+        return Version(number, since, storage.join_path(self._root, name))
 
 
 class VersionedTable:
@@ -79,21 +86,21 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self._spark = spark
-        self._folders = VersionFolders(spark, root)
+        self._versions = VersionFolders(spark, root)
 
     def exists(self) -> bool:
         """Whether a version has been committed."""
-        return bool(self._folders.live())
+        return bool(self._versions.live())
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows of the newest committed version."""
-        live = self._folders.live()
+        live = self._versions.live()
         if not live:
             raise FileNotFoundError(f"{self.root} has no committed version.")
         if len(live) > 1:
             raise ValueError(f"{self.root} is kept by a stream; use that job's reader.")
         reader = self._spark.read.option("recursiveFileLookup", "true")
-        return reader.load(live[0], format="parquet", schema=schema)
+        return reader.load(live[0].folder, format="parquet", schema=schema)
 
     def commit(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's content and return them as stored.
@@ -103,11 +110,12 @@ class VersionedTable:
         """
         if is_committed(self._spark, self.root):
             raise ValueError(f"{self.root} holds a plain table; versions need their own folder.")
-        number = 1 + max(map(self._folders.number, self._folders.all()), default=0)
-        folder = self._folders.write(rows, number, partition_by=labels)
-        return self._spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        number = 1 + max((version.number for version in self._versions.all()), default=0)
+        written = self._versions.write(rows, number, partition_by=labels)
+        return self._spark.read.schema(rows.schema).parquet(written.folder).select(*rows.columns)
 
     def drop_superseded(self) -> list[str]:
-        """Remove the outdated versions that this run wrote, and return those of earlier runs."""
-        live = self._folders.live()
-        return self._folders.drop_own([f for f in self._folders.all() if f not in live])
+        """Remove the outdated versions that this run wrote; return the folders of earlier runs."""
+        live = self._versions.live()
+        outdated = [version for version in self._versions.all() if version not in live]
+        return [version.folder for version in self._versions.drop_own(outdated)]

@@ -1,5 +1,7 @@
 """Streams about customers: silver, latest state, gold, hourly quality and churn scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions.clock import HOUR_MS, period_start
 from shoplake.functions.json_text import parse_objects, utf8_text
 from shoplake.gold.kpis import KPI_TYPES, row_figures
-from shoplake.ml import model
 from shoplake.ml.features import request_records
 from shoplake.ml.registry import ModelRegistry
 from shoplake.operators.dedupe import latest_per_key
-from shoplake.quality.rules import SILVER_SUITE, reaches
+from shoplake.quality.rules import reaches
+from shoplake.quality.suites import value_rules_for
 from shoplake.quality.validation import value_rule_counts
 from shoplake.schemas import (
     CUSTOMER_FIELDS,
@@ -20,6 +22,7 @@ from shoplake.schemas import (
     MESSAGE_POSITION,
     SILVER_COLUMNS,
     SILVER_KEY,
+    SPELLED_FIELDS,
     BronzeStream,
     MessageStream,
     RequestStream,
@@ -29,46 +32,47 @@ from shoplake.schemas import (
 )
 from shoplake.silver.build import silver_records, typed_fields
 from shoplake.sources.tables import replace_record
-from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start
-from shoplake.streaming.sinks import RunningTable, append_batches
+from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start_batches
+from shoplake.streaming.running_table import RunningTable, TableWriter
+from shoplake.streaming.sinks import append_batches
 from shoplake.streaming.state import first_arrivals, totals_and_new_keys
 
-SCORE_SCHEMA = "request_id bigint, record_no int, sent_ms bigint, churn_probability double, prediction int"
+SCORE_SCHEMA = (
+    "request_id bigint, record_no int, sent_ms bigint, churn_probability double, prediction int"
+)
 
 _MESSAGE_ORDER = ("msg_ts", *MESSAGE_POSITION)
 _ROW_FIGURES = ddl({name: kind for name, kind in KPI_TYPES.items() if name != "customers_distinct"})
 
-
-def _newest_messages(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["customer_id"], _MESSAGE_ORDER)
-
-
-def _add_rule_counts(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("considered", "unexpected"))
-    return rows.groupBy("hour_start_ms", "column_name", "mostly").agg(*sums)
-
-
-def _newest_figures(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.max_by("total", "total.rows_total").alias("total"), F.sum("new_keys").alias("new_keys"))
-
-
-LATEST_CUSTOMERS = RunningTable(
-    f"{ddl(CUSTOMER_TYPES)}, msg_ts timestamp, partition_no int, msg_offset bigint", _newest_messages
+_LATEST_CUSTOMERS = RunningTable(
+    f"{ddl(CUSTOMER_TYPES)}, msg_ts timestamp, partition_no int, msg_offset bigint",
+    merge=lambda rows: latest_per_key(rows, ["customer_id"], _MESSAGE_ORDER),
 )
-HOURLY_QUALITY = RunningTable(
+_HOURLY_QUALITY = RunningTable(
     "hour_start_ms bigint, column_name string, mostly double, considered bigint, unexpected bigint",
-    _add_rule_counts,
+    merge=lambda rows: rows.groupBy("hour_start_ms", "column_name", "mostly").agg(
+        F.sum("considered").alias("considered"), F.sum("unexpected").alias("unexpected")
+    ),
+)
+_GOLD_FIGURES = RunningTable(
+    f"total struct<{_ROW_FIGURES}>, new_keys bigint",
+    merge=lambda rows: rows.agg(
+        F.max_by("total", "total.rows_total").alias("total"), F.sum("new_keys").alias("new_keys")
+    ),
 )
-_GOLD_FIGURES = RunningTable(f"total struct<{_ROW_FIGURES}>, new_keys bigint", _newest_figures)
 
 
-def with_customer(messages: DataFrame) -> DataFrame:
-    """Add the eight typed fields and `is_readable`: whether the value is one whole JSON object."""
-    parsed = parse_objects(messages, utf8_text("msg_value"), text_struct(CUSTOMER_FIELDS), "data", CUSTOMER_FIELDS)
-    return parsed.select(*messages.columns, *typed_fields("data."), F.isnotnull("data").alias("is_readable"))
+def with_customer(messages: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
+    """Add the typed customer fields and `is_readable`: whether the value is a whole JSON object."""
+    spelled = [name for name in fields if name in SPELLED_FIELDS]
+    parsed = parse_objects(messages, utf8_text("msg_value"), text_struct(fields), "data", spelled)
+    is_readable = F.isnotnull("data").alias("is_readable")
+    return parsed.select(*messages.columns, *typed_fields("data.", fields), is_readable)
 
 
-def follow_bronze(bronze: BronzeStream, silver_path: str, trigger: Trigger = EVERY_30_SECONDS) -> StreamingQuery:
+def follow_bronze(
+    bronze: BronzeStream, silver_path: str, trigger: Trigger = EVERY_30_SECONDS
+) -> StreamingQuery:
     """Append bronze records to silver as they land; a key that was written before is dropped."""
     records = silver_records(bronze).select(*SILVER_COLUMNS)
     return append_batches(first_arrivals(records, SILVER_KEY), silver_path, trigger)
@@ -79,50 +83,56 @@ def keep_latest_customers(
 ) -> StreamingQuery:
     """Keep each customer's latest state from the customers topic; a late message never wins."""
     usable = with_customer(messages).where("customer_id IS NOT NULL")
-    return LATEST_CUSTOMERS.follow(usable.select(*CUSTOMER_FIELDS, *_MESSAGE_ORDER), table_path, trigger)
+    states = usable.select(*CUSTOMER_FIELDS, *_MESSAGE_ORDER)
+    return _LATEST_CUSTOMERS.follow(states, table_path, trigger)
 
 
 def read_latest_customers(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the table of each customer's latest state."""
-    stored = LATEST_CUSTOMERS.read(spark, table_path)
+    stored = _LATEST_CUSTOMERS.read(spark, table_path)
     return stored.selectExpr(*CUSTOMER_FIELDS, "unix_millis(msg_ts) AS ts_ms")
 
 
 def keep_gold_record(
     silver: SilverStream, gold_path: str, state_path: str, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
-    """Replace the gold JSON record after each batch of silver rows, never rereading earlier rows."""
+    """Replace the gold JSON record after each batch of silver rows, never rereading older rows."""
     spark = silver.sparkSession
-    store_figures = _GOLD_FIGURES.batch_writer(spark, state_path)
+    figures = TableWriter(_GOLD_FIGURES, spark, state_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store_figures(batch, batch_id)
-        figures = _GOLD_FIGURES.read(spark, state_path).selectExpr("total.*", "new_keys AS customers_distinct")
-        replace_record(figures.fillna(0, ["rows_total", "customers_distinct"]).select(*KPI_TYPES), gold_path)
+        figures.store(batch, batch_id)
+        record = (
+            _GOLD_FIGURES.read(spark, state_path)
+            .selectExpr("total.*", "new_keys AS customers_distinct")
+            .fillna(0, ["rows_total", "customers_distinct"])
+        )
+        replace_record(record.select(*KPI_TYPES), gold_path)
 
     updates = totals_and_new_keys(silver, [], ["customer_id"], F.struct(*row_figures()))
-    return start(spark, updates.writeStream.outputMode("update").foreachBatch(publish), state_path, trigger)
+    return start_batches(updates, publish, state_path, trigger)
 
 
 def keep_hourly_quality(
     messages: MessageStream, table_path: str, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
-    """Apply the value rules to the customers topic by hour, to catch a bad release before silver."""
-    checks = [rule for rule in SILVER_SUITE.value_rules if rule.column in CUSTOMER_FIELDS]
+    """Apply the value rules to the customers topic by hour, to catch a bad release early."""
+    rules = value_rules_for(CUSTOMER_FIELDS)
+    checked = [rule.column for rule in rules]
     hour = period_start(F.unix_millis("msg_ts"), HOUR_MS).alias("hour_start_ms")
-    values = with_customer(messages).where("is_readable").select(hour, *(rule.column for rule in checks))
-    store_counts = HOURLY_QUALITY.batch_writer(messages.sparkSession, table_path)
+    values = with_customer(messages, checked).where("is_readable").select(hour, *checked)
+    report = TableWriter(_HOURLY_QUALITY, messages.sparkSession, table_path)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        store_counts(value_rule_counts(batch, ["hour_start_ms"], checks), batch_id)
+        report.store(value_rule_counts(batch, ["hour_start_ms"], rules), batch_id)
 
-    return start(messages.sparkSession, values.writeStream.foreachBatch(count_batch), table_path, trigger)
+    return start_batches(values, count_batch, table_path, trigger)
 
 
 def read_hourly_quality(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the hourly quality report, with each rule's verdict."""
     passed = reaches(F.col("considered"), F.col("unexpected"), F.col("mostly"))
-    return HOURLY_QUALITY.read(spark, table_path).withColumn("passed", passed).drop("mostly")
+    return _HOURLY_QUALITY.read(spark, table_path).withColumn("passed", passed).drop("mostly")
 
 
 def score_request_stream(
@@ -136,5 +146,5 @@ def score_request_stream(
 
     Retries are dropped after scoring, so that the state holds small answers and not whole requests.
     """
-    answers = model.score(registry.load(version), request_records(requests)).drop(*FEATURES)
+    answers = registry.load(version).score(request_records(requests)).drop(*FEATURES)
     return append_batches(first_arrivals(answers, ["request_id", "record_no"]), table_path, trigger)

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.bronze.files import FOLDER_LEVELS, bronze_lines, is_landable
 from shoplake.changes.envelope import after_images
-from shoplake.functions.json_shape import indent_json
+from shoplake.functions.json_layout import indent_json
 from shoplake.functions.json_text import is_json_value, utf8_text
 from shoplake.functions.values import evaluate_once
 from shoplake.schemas import MESSAGE_POSITION, MessageStream, SourcedStream
-from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start
+from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger
 from shoplake.streaming.sinks import append_rows
 
 VIEW_SCHEMA = (
@@ -34,12 +34,14 @@ def land_topic(
     than the trigger. A second query sets aside the messages that are not one whole JSON object.
     """
     lines = bronze_lines(messages, folder_time=F.current_timestamp())
-    writer = lines.writeStream.format("text").partitionBy(*FOLDER_LEVELS)
-    writer = writer.options(path=bronze_path, maxRecordsPerFile=flush_rows)
-    return (
-        start(messages.sparkSession, writer, bronze_path, trigger),
-        append_rows(messages.where(~is_landable()), unreadable_path, trigger),
+    landing = append_rows(
+        lines, bronze_path, trigger, "text", FOLDER_LEVELS, maxRecordsPerFile=flush_rows
     )
+    try:
+        return landing, append_rows(messages.where(~is_landable()), unreadable_path, trigger)
+    except Exception:
+        landing.stop()
+        raise
 
 
 def unpack_changes(
@@ -61,13 +63,22 @@ def message_view(messages: DataFrame) -> DataFrame:
         .when(is_json_value(utf8_text("msg_value")), "json")
         .otherwise("unreadable")
     )
-    json_text = F.expr("if(status = 'json', string(msg_value), NULL)")
-    viewed = indent_json(evaluate_once(messages, "status", status), json_text, "pretty_value")
-    return viewed.select("source_table", *MESSAGE_POSITION, "topic", "msg_key", "status", "pretty_value")
+    pretty_value = indent_json(F.expr("if(status = 'json', string(msg_value), NULL)"))
+    return evaluate_once(messages, "status", status).select(
+        "source_table",
+        *MESSAGE_POSITION,
+        "topic",
+        "msg_key",
+        "status",
+        pretty_value.alias("pretty_value"),
+    )
 
 
 def view_topics(
-    messages: SourcedStream, sink_path: str, sink_format: str = "console", trigger: Trigger = EVERY_30_SECONDS
+    messages: SourcedStream,
+    sink_path: str,
+    sink_format: str = "console",
+    trigger: Trigger = EVERY_30_SECONDS,
 ) -> StreamingQuery:
     """Follow several topics together and show every message with its indented JSON value."""
     return append_rows(message_view(messages), sink_path, trigger, sink_format)

@@ -4,28 +4,27 @@ Spark's watermark drops late rows unseen, and which rows it drops depends on bat
 each partition has a clock instead: the latest `msg_ts` at any lower offset. A message is late if
 that clock had passed the end of its hour plus the allowance. An hour closes when all clocks have,
 not waiting for partitions that lag far behind. Every message is either counted or in `late/`.
-
-The state is one clock per partition and one row per open hour. A batch reads the state of the batch
-before and overwrites the one before that, so state stays bounded and a replay starts the same.
 """
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.concurrency import side_by_side
 from shoplake.functions.clock import HOUR_MS, MINUTE_MS, period_start
-from shoplake.ingest.topic_audit import OFFSET_BLOCK_BITS
 from shoplake.operators.ordered import with_running
 from shoplake.schemas import MESSAGE_SCHEMA, MessageStream
 from shoplake.sources import storage
 from shoplake.sources.literals import literal_rows
-from shoplake.sources.storage import join_path
+from shoplake.sources.topics import offset_block
 from shoplake.sources.versioned import write_committed
 from shoplake.streaming.customers import with_customer
-from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start
+from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start_batches
 
 # What one message adds to its hour.
 _SUMS = {
@@ -40,23 +39,57 @@ _HOUR_SCHEMA = (
     "hour_start_ms bigint, messages bigint, readable_messages bigint, churned bigint, "
     "labelled bigint, incomes bigint, income_sum double"
 )
+_STATE_SCHEMAS = {"clocks": "partition_no int, sent_ms bigint", "open": _HOUR_SCHEMA}
+_OUTPUT_SCHEMAS = {"closed": _HOUR_SCHEMA, "late": f"{MESSAGE_SCHEMA}, hour_start_ms bigint"}
 
 
-@dataclass(frozen=True)
-class _Clocks:
-    """Each partition's clock after batch `batch_id`, and the time that all are taken to have passed."""
+class _Progress(NamedTuple):
+    """The last finished batch, and the time that all clocks are taken to have passed."""
 
     batch_id: int = -1
     passed_ms: int | None = None
-    partitions: list[dict] = field(default_factory=list)
 
-    def advanced(self, latest: dict[int, int], max_lag_ms: int) -> "_Clocks":
-        clocks = {entry["partition_no"]: entry["clock_ms"] for entry in self.partitions}
-        clocks |= {partition: max(time, clocks.get(partition, time)) for partition, time in latest.items()}
-        bounds = [min(clocks.values()), max(clocks.values()) - max_lag_ms] if clocks else []
-        passed_ms = max((time for time in [self.passed_ms, *bounds] if time is not None), default=None)
-        entries = [{"partition_no": partition, "clock_ms": time} for partition, time in clocks.items()]
-        return _Clocks(self.batch_id + 1, passed_ms, entries)
+
+@dataclass(frozen=True)
+class _Tables:
+    """The job's folder. Each batch adds to the output tables and replaces the state.
+
+    The state is one clock per partition and one row per open hour. A batch reads the state of the
+    batch before and overwrites the one before that, so it stays small and a replay starts the same.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def progress(self) -> _Progress:
+        markers = [storage.read_json(self.spark, self._path("done.json", n)) for n in range(2)]
+        return max((_Progress(**marker) for marker in markers if marker), default=_Progress())
+
+    def read(self, name: str, batch_id: int) -> DataFrame:
+        """The table as it stood after the batch."""
+        schema = (_STATE_SCHEMAS | _OUTPUT_SCHEMAS)[name]
+        if batch_id < 0:
+            return literal_rows(self.spark, [], schema)
+        if name in _STATE_SCHEMAS:
+            return self.spark.read.schema(schema).parquet(self._path(name, batch_id))
+        reader = self.spark.read.schema(f"{schema}, batch bigint")
+        batches = reader.parquet(storage.join_path(self.folder, name))
+        return batches.where(F.col("batch") <= batch_id).drop("batch")
+
+    def commit(self, progress: _Progress, **tables: DataFrame) -> None:
+        """Store a batch's tables, and then the marker that makes them count."""
+        writes = [
+            partial(write_committed, rows, self._path(name, progress.batch_id))
+            for name, rows in tables.items()
+        ]
+        side_by_side(self.spark, writes)
+        marker = self._path("done.json", progress.batch_id)
+        storage.write_text(self.spark, marker, json.dumps(progress._asdict()), overwrite=True)
+
+    def _path(self, name: str, batch_id: int) -> str:
+        if name in _OUTPUT_SCHEMAS:
+            return storage.join_path(self.folder, name, f"batch={batch_id}")
+        return storage.join_path(self.folder, "state", str(batch_id % 2), name)
 
 
 def close_hours(
@@ -67,95 +100,83 @@ def close_hours(
     trigger: Trigger = EVERY_30_SECONDS,
 ) -> StreamingQuery:
     """Close hourly customer figures after a lateness allowance, diverting later messages."""
-    spark, message_columns = messages.sparkSession, messages.columns
-
-    def is_over(clock: Column) -> Column:
-        deadline = F.col("hour_start_ms") + HOUR_MS + allowance_minutes * MINUTE_MS
-        return F.coalesce(deadline <= clock, F.lit(False))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        before = _read_clocks(spark, folder)
-        if before.batch_id >= batch_id:
-            return
-        latest = dict(batch.groupBy("partition_no").agg(F.max("sent_ms")).collect())
-        after = before.advanced(latest, max_lag_minutes * MINUTE_MS)
-
-        judged = _with_clock(batch, before).withColumn("is_late", is_over(F.col("clock_ms"))).persist()
-        hours = _add_to_hours(judged.where("NOT is_late"), _open_hours(spark, folder, before)).persist()
-        is_closed = is_over(F.lit(after.passed_ms))
-        try:
-            late = judged.where("is_late").select(*message_columns, "hour_start_ms")
-            write_committed(late, join_path(folder, "late", f"batch={batch_id}"))
-            write_committed(hours.where(is_closed), join_path(folder, "closed", f"batch={batch_id}"))
-            write_committed(hours.where(~is_closed), _state_path(folder, batch_id, "open"))
-        finally:
-            hours.unpersist()
-            judged.unpersist()
-        storage.write_text(spark, _state_path(folder, batch_id, "clocks.json"), json.dumps(asdict(after)), overwrite=True)
-
     timed = messages.withColumn("sent_ms", F.unix_millis("msg_ts"))
     timed = timed.withColumn("hour_start_ms", period_start("sent_ms", HOUR_MS))
-    return start(spark, timed.writeStream.foreachBatch(process), folder, trigger)
+    process = partial(
+        _process_batch,
+        tables=_Tables(messages.sparkSession, folder),
+        allowance_ms=allowance_minutes * MINUTE_MS,
+        max_lag_ms=max_lag_minutes * MINUTE_MS,
+    )
+    return start_batches(timed, process, folder, trigger)
 
 
 def read_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Read the messages that came too late, unchanged, with the hour that they missed."""
-    schema = f"{MESSAGE_SCHEMA}, hour_start_ms bigint"
-    return _appended(spark, join_path(folder, "late"), schema, _read_clocks(spark, folder))
+    tables = _Tables(spark, folder)
+    return tables.read("late", tables.progress().batch_id)
 
 
 def read_hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Read the figures of closed and still open hours, with the number of messages each missed."""
-    clocks = _read_clocks(spark, folder)
-    closed = _appended(spark, join_path(folder, "closed"), _HOUR_SCHEMA, clocks)
-    hours = closed.withColumn("is_open", F.lit(False)).union(
-        _open_hours(spark, folder, clocks).withColumn("is_open", F.lit(True))
-    )
-    late = read_late_messages(spark, folder).groupBy("hour_start_ms").count()
+    tables = _Tables(spark, folder)
+    read = partial(tables.read, batch_id=tables.progress().batch_id)
+    hours = read("closed").withColumn("is_open", F.lit(False))
+    hours = hours.union(read("open").withColumn("is_open", F.lit(True)))
+    late = read("late").groupBy("hour_start_ms").count()
     return hours.join(late, "hour_start_ms", "full").selectExpr(
         "hour_start_ms",
         "is_open IS NOT TRUE AS is_closed",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("messages", "readable_messages", "churned")),
+        "coalesce(messages, 0) AS messages",
+        "coalesce(readable_messages, 0) AS readable_messages",
+        "coalesce(churned, 0) AS churned",
         "try_divide(churned, labelled) AS churn_rate",
         "try_divide(income_sum, incomes) AS avg_income_usd",
         "coalesce(count, 0) AS late_messages",
     )
 
 
-def _with_clock(batch: DataFrame, before: _Clocks) -> DataFrame:
-    """Add `clock_ms`: where the message's partition stood when the message arrived."""
-    stored = literal_rows(batch.sparkSession, before.partitions, "partition_no int, clock_ms bigint")
-    block = F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
-    ordered = with_running(batch, ["partition_no"], ["msg_offset"], maxima=["sent_ms"], block=block)
-    clock = F.greatest("sent_ms_before", "clock_ms", F.lit(before.passed_ms))
-    # The stored clocks are one row per topic partition.
-    return ordered.join(F.broadcast(stored), "partition_no", "left").withColumn("clock_ms", clock)
+def _process_batch(
+    batch: DataFrame, batch_id: int, tables: _Tables, allowance_ms: int, max_lag_ms: int
+) -> None:
+    before = tables.progress()
+    if before.batch_id >= batch_id:
+        return
+    deadline = F.col("hour_start_ms") + HOUR_MS + allowance_ms
+    judged = _judge(batch, tables.read("clocks", before.batch_id), before, deadline).persist()
+    on_time = judged.where("msg_offset IS NOT NULL AND NOT is_late")
+    hours = _add_to_hours(on_time, tables.read("open", before.batch_id)).persist()
+    try:
+        clocks = judged.groupBy("partition_no").agg(F.max("sent_ms").alias("sent_ms"))
+        slowest_awaited = F.greatest(F.min("sent_ms"), F.max("sent_ms") - max_lag_ms)
+        passed_ms = clocks.agg(F.greatest(slowest_awaited, F.lit(before.passed_ms))).first()[0]
+        tables.commit(
+            _Progress(batch_id, passed_ms),
+            clocks=clocks,
+            open=hours.where(deadline > passed_ms),
+            closed=hours.where(deadline <= passed_ms),
+            late=judged.where("is_late").select(*batch.columns).drop("sent_ms"),
+        )
+    finally:
+        hours.unpersist()
+        judged.unpersist()
+
+
+def _judge(batch: DataFrame, clocks: DataFrame, before: _Progress, deadline: Column) -> DataFrame:
+    """Add `is_late`. The stored clocks take part as rows without an offset, which sort first."""
+    timeline = batch.unionByName(clocks, allowMissingColumns=True)
+    ordered = with_running(
+        timeline, ["partition_no"], ["msg_offset"], maxima=["sent_ms"], block=offset_block()
+    )
+    clock = F.greatest("sent_ms_before", F.lit(before.passed_ms))
+    return ordered.withColumn("is_late", F.coalesce(deadline <= clock, F.lit(False)))
 
 
 def _add_to_hours(on_time: DataFrame, open_hours: DataFrame) -> DataFrame:
-    added = with_customer(on_time).selectExpr("hour_start_ms", *(f"{sql} AS {name}" for name, sql in _SUMS.items()))
-    return added.unionByName(open_hours).groupBy("hour_start_ms").agg(*(F.sum(name).alias(name) for name in _SUMS))
-
-
-def _state_path(folder: str, batch_id: int, name: str) -> str:
-    return join_path(folder, "state", str(batch_id % 2), name)
-
-
-def _read_clocks(spark: SparkSession, folder: str) -> _Clocks:
-    """The clocks of the last finished batch. They are written last, and so commit their batch."""
-    stored = (storage.read_json(spark, _state_path(folder, slot, "clocks.json")) for slot in range(2))
-    return max((_Clocks(**state or {}) for state in stored), key=lambda clocks: clocks.batch_id)
-
-
-def _open_hours(spark: SparkSession, folder: str, clocks: _Clocks) -> DataFrame:
-    if clocks.batch_id < 0:
-        return literal_rows(spark, [], _HOUR_SCHEMA)
-    return spark.read.schema(_HOUR_SCHEMA).parquet(_state_path(folder, clocks.batch_id, "open"))
-
-
-def _appended(spark: SparkSession, path: str, schema: str, clocks: _Clocks) -> DataFrame:
-    """The rows that finished batches appended."""
-    if clocks.batch_id < 0:
-        return literal_rows(spark, [], schema)
-    rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    return rows.where(F.col("batch") <= clocks.batch_id).drop("batch")
+    return (
+        with_customer(on_time, ["annual_income_usd", "churn"])
+        .select("hour_start_ms", *(F.expr(sql).alias(name) for name, sql in _SUMS.items()))
+        .unionByName(open_hours)
+        .groupBy("hour_start_ms")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )

@@ -4,83 +4,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.changes.envelope import CHANGE_ORDER, last_changes, parse_changes
+from shoplake.changes.envelope import CHANGE_ORDER, created_rows, last_changes, parse_changes
 from shoplake.functions.casts import to_integer
 from shoplake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_number, period_start
+from shoplake.operators.dedupe import drop_nearby_copies
 from shoplake.operators.intervals import merge_close_spans
 from shoplake.schemas import ORDER_FIELDS, MessageStream, SourcedStream, text_ddl
 from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger
-from shoplake.streaming.sinks import RunningTable, append_rows
+from shoplake.streaming.running_table import RunningTable
+from shoplake.streaming.sinks import append_rows
 from shoplake.streaming.state import first_arrivals, totals_and_new_keys
 
 SESSION_GAP_MS = 30 * MINUTE_MS
-SIGNUP_ORDER_SCHEMA = "customer_id string, signup_ms bigint, order_id string, ordered_ms bigint, wait_ms bigint"
+SIGNUP_ORDER_SCHEMA = (
+    "customer_id string, signup_ms bigint, order_id string, ordered_ms bigint, wait_ms bigint"
+)
 
 _COUNT_GROUP = ("source_table", "hour_start_ms", "op")
 
-
-def _add_change_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_COUNT_GROUP).agg(F.max("total").alias("total"), F.sum("new_keys").alias("new_keys"))
-
-
-def _add_units(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("units_added", "units_removed", "net_units"))
-    return rows.groupBy("product_id").agg(*sums)
-
-
-def _join_sessions(rows: DataFrame) -> DataFrame:
-    return merge_close_spans(rows, "customer_id", "order_count", SESSION_GAP_MS)
-
-
-ORDER_MIRROR = RunningTable(
-    f"{text_ddl(ORDER_FIELDS)}, op string, lsn bigint, partition_no int, msg_offset bigint", last_changes
+_ORDER_MIRROR = RunningTable(
+    f"{text_ddl(ORDER_FIELDS)}, op string, lsn bigint, partition_no int, msg_offset bigint",
+    merge=last_changes,
 )
-CHANGE_COUNTS = RunningTable(
-    "source_table string, hour_start_ms bigint, op string, total bigint, new_keys bigint", _add_change_counts
+_CHANGE_COUNTS = RunningTable(
+    "source_table string, hour_start_ms bigint, op string, total bigint, new_keys bigint",
+    merge=lambda rows: rows.groupBy(*_COUNT_GROUP).agg(
+        F.max("total").alias("total"), F.sum("new_keys").alias("new_keys")
+    ),
 )
-PRODUCT_UNITS = RunningTable(
-    "product_id string, units_added bigint, units_removed bigint, net_units bigint", _add_units
+_PRODUCT_UNITS = RunningTable(
+    "product_id string, units_added bigint, units_removed bigint",
+    merge=lambda rows: rows.groupBy("product_id").agg(
+        F.sum("units_added").alias("units_added"), F.sum("units_removed").alias("units_removed")
+    ),
 )
-ORDER_SESSIONS = RunningTable(
-    "customer_id string, first_ms bigint, last_ms bigint, order_count bigint", _join_sessions
+_ORDER_SESSIONS = RunningTable(
+    "customer_id string, first_ms bigint, last_ms bigint, order_count bigint",
+    merge=lambda rows: merge_close_spans(rows, "customer_id", "order_count", SESSION_GAP_MS),
 )
 
 
-def mirror_orders(orders: MessageStream, table_path: str, trigger: Trigger = EVERY_30_SECONDS) -> StreamingQuery:
+def mirror_orders(
+    orders: MessageStream, table_path: str, trigger: Trigger = EVERY_30_SECONDS
+) -> StreamingQuery:
     """Mirror the orders table by applying its inserts, updates and deletes as they arrive.
 
     A delete stays stored as a marker, so that an older change cannot revive the order later.
     """
     changes = parse_changes(orders, ORDER_FIELDS).select(*ORDER_FIELDS, "op", *CHANGE_ORDER)
-    return ORDER_MIRROR.follow(changes, table_path, trigger)
+    return _ORDER_MIRROR.follow(changes, table_path, trigger)
 
 
 def read_order_mirror(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the mirrored orders table."""
-    return ORDER_MIRROR.read(spark, table_path).where("op != 'd'").select(*ORDER_FIELDS, "lsn")
+    return _ORDER_MIRROR.read(spark, table_path).where("op != 'd'").select(*ORDER_FIELDS, "lsn")
 
 
 def keep_change_counts(
     messages: SourcedStream, table_path: str, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
     """Count deliveries and distinct changes per table, commit hour and kind of change."""
-    changes = parse_changes(messages, ["id"], "source_table").withColumn(
-        "hour_start_ms", period_start("commit_ms", HOUR_MS)
-    )
+    changes = parse_changes(messages, keep=["source_table"])
+    changes = changes.withColumn("hour_start_ms", period_start("commit_ms", HOUR_MS))
     updates = totals_and_new_keys(changes, _COUNT_GROUP, ["id", "lsn"], F.count("*"))
-    return CHANGE_COUNTS.follow(updates, table_path, trigger)
+    return _CHANGE_COUNTS.follow(updates, table_path, trigger)
 
 
 def read_change_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the hourly counts of deliveries and changes."""
-    return CHANGE_COUNTS.read(spark, table_path).toDF(*_COUNT_GROUP, "deliveries", "change_count")
+    return _CHANGE_COUNTS.read(spark, table_path).toDF(*_COUNT_GROUP, "deliveries", "change_count")
 
 
 def keep_product_units(
     orders: MessageStream, table_path: str, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
     """Keep the ordered units per product: a change adds its new row and takes back its old one."""
-    changes = parse_changes(orders, ["id", "product_id", "quantity"], "before").selectExpr(
+    changes = parse_changes(orders, ["id", "product_id", "quantity"], keep=["before"]).selectExpr(
         "id",
         "lsn",
         "op",
@@ -89,27 +88,27 @@ def keep_product_units(
         "before.product_id AS old_product_id",
         "before.quantity AS old_quantity",
     )
-    sides = first_arrivals(changes, changes.columns).selectExpr(
-        """stack(2, op != 'd', true, product_id, quantity,
-                    op IN ('u', 'd'), false, old_product_id, old_quantity)
-           AS (applies, adds, product_id, quantity)"""
-    )
+    sides = """stack(2, op != 'd', true, product_id, quantity,
+                        op IN ('u', 'd'), false, old_product_id, old_quantity)
+               AS (applies, adds, product_id, quantity)"""
     movements = (
-        sides.withColumn("units", to_integer("quantity").cast("bigint"))
+        first_arrivals(changes, changes.columns)
+        .selectExpr(sides)
+        .withColumn("units", to_integer("quantity").cast("bigint"))
         .where("applies AND product_id IS NOT NULL AND units IS NOT NULL")
         .selectExpr(
             "product_id",
             "if(adds, units, 0) AS units_added",
             "if(adds, 0, units) AS units_removed",
-            "if(adds, units, -units) AS net_units",
         )
     )
-    return PRODUCT_UNITS.follow(movements, table_path, trigger)
+    return _PRODUCT_UNITS.follow(movements, table_path, trigger)
 
 
 def read_product_units(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the running units per product."""
-    return PRODUCT_UNITS.read(spark, table_path)
+    units = _PRODUCT_UNITS.read(spark, table_path)
+    return units.withColumn("net_units", F.col("units_added") - F.col("units_removed"))
 
 
 def keep_order_sessions(
@@ -120,16 +119,16 @@ def keep_order_sessions(
     Every placement enters the table as a session of its own and is merged with its neighbours, so
     a late one can still join two stored sessions.
     """
-    placed = _placements(orders)
+    placed = created_rows(orders, ["id", "customer_id"]).where("customer_id IS NOT NULL")
     sessions = first_arrivals(placed, placed.columns).selectExpr(
-        "customer_id", "ordered_ms AS first_ms", "ordered_ms AS last_ms", "1L AS order_count"
+        "customer_id", "commit_ms AS first_ms", "commit_ms AS last_ms", "1L AS order_count"
     )
-    return ORDER_SESSIONS.follow(sessions, table_path, trigger)
+    return _ORDER_SESSIONS.follow(sessions, table_path, trigger)
 
 
 def read_order_sessions(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the shopping sessions, open ones included."""
-    return ORDER_SESSIONS.read(spark, table_path)
+    return _ORDER_SESSIONS.read(spark, table_path)
 
 
 def match_signup_orders(
@@ -146,16 +145,17 @@ def match_signup_orders(
     the signups of two days. Keep `salts` the same for as long as a checkpoint lives.
     """
     signups = (
-        parse_changes(customers)
-        .where("op = 'c'")
-        .selectExpr("id AS customer_id", "commit_ms AS signup_ms")
-        .distinct()
+        _distinct(created_rows(customers, ["id"]))
+        .toDF("customer_id", "signup_ms")
         .withColumn("day", period_number("signup_ms", DAY_MS))
         .withColumn("day", F.expr("explode(array(day, day + 1))"))
         .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     )
-    placed = _placements(orders).distinct().withColumns(
-        {"day": period_number("ordered_ms", DAY_MS), "salt": F.expr(f"int(pmod(xxhash64(order_id), {salts}))")}
+    placed = (
+        _distinct(created_rows(orders, ["id", "customer_id"]).where("customer_id IS NOT NULL"))
+        .toDF("order_id", "customer_id", "ordered_ms")
+        .withColumn("day", period_number("ordered_ms", DAY_MS))
+        .withColumn("salt", F.expr(f"int(pmod(xxhash64(order_id, ordered_ms), {salts}))"))
     )
     matches = (
         signups.join(placed, ["customer_id", "day", "salt"])
@@ -166,6 +166,6 @@ def match_signup_orders(
     return append_rows(matches, table_path, trigger)
 
 
-def _placements(orders: DataFrame) -> DataFrame:
-    created = parse_changes(orders, ["id", "customer_id"]).where("op = 'c' AND customer_id IS NOT NULL")
-    return created.selectExpr("id AS order_id", "customer_id", "commit_ms AS ordered_ms")
+def _distinct(stream: DataFrame) -> DataFrame:
+    """Each row once, in append mode, which a join needs and `first_arrivals` cannot give."""
+    return drop_nearby_copies(stream).distinct()

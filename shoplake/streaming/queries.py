@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.bronze.records import landed_messages
 from shoplake.gold.kpis import KPI_TYPES
-from shoplake.ml.registry import ModelRegistry
-from shoplake.ml.training import register_final_model
+from shoplake.ml.queries import trained_registry
 from shoplake.schemas import CHANGE_FIELDS, SILVER_SCHEMA, ddl, text_ddl
 from shoplake.sources.inputs import Inputs
 from shoplake.sources.lines import read_lines
@@ -74,20 +73,20 @@ def stream_gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of each value rule on each hour of the customers topic."""
     messages = Inputs(spark, data_dir).messages("customer_topic", streaming=True)
-    return customers.read_hourly_quality(spark, _drain(spark, customers.keep_hourly_quality, messages))
+    table = _drain(spark, customers.keep_hourly_quality, messages)
+    return customers.read_hourly_quality(spark, table)
 
 
 def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the model, then answer the scoring requests as a stream."""
     inputs = Inputs(spark, data_dir)
-    registry = ModelRegistry(spark, run_folder(spark, "registry"))
-    register_final_model(inputs.silver(), registry)
-    table = _drain(spark, customers.score_request_stream, inputs.stream("scoring_requests"), registry)
+    requests = inputs.stream("scoring_requests")
+    table = _drain(spark, customers.score_request_stream, requests, trained_registry(inputs))
     return read_table(spark, table, customers.SCORE_SCHEMA)
 
 
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly figures of the customers topic that close an hour late, with the messages they missed."""
+    """Hourly figures of the customers topic that close an hour late, and what each missed."""
     messages = Inputs(spark, data_dir).stream("customer_topic")
     return late_cutoff.read_hourly_figures(spark, _drain(spark, late_cutoff.close_hours, messages))
 
@@ -126,7 +125,8 @@ def stream_signup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpacked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     messages, fields = Inputs(spark, data_dir).messages(table, streaming=True), CHANGE_FIELDS[table]
-    return read_table(spark, _drain(spark, feeds.unpack_changes, messages, fields), text_ddl(fields))
+    sink = _drain(spark, feeds.unpack_changes, messages, fields)
+    return read_table(spark, sink, text_ddl(fields))
 
 
 def _drain(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs, **options) -> str:

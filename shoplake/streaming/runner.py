@@ -1,14 +1,15 @@
 """Starting and awaiting streaming queries."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.sources.storage import join_path
 
 Trigger = Mapping[str, str | bool]
+BatchHandler = Callable[[DataFrame, int], None]
 
 EVERY_30_SECONDS: Trigger = {"processingTime": "30 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
@@ -19,10 +20,14 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, trigger: Trigger) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output_path: str, trigger: Trigger
+) -> StreamingQuery:
     """Start or resume the query that writes to `output_path`.
 
     The checkpoint lies inside the output folder, so the two cannot be moved or reset apart.
@@ -32,6 +37,14 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_path: str, trigg
         return writer.trigger(**trigger).start()
 
 
+def start_batches(
+    rows: DataFrame, handle: BatchHandler, output_path: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start or resume passing each batch of new or updated rows, with its number, to `handle`."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return start(rows.sparkSession, writer, output_path, trigger)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
@@ -45,7 +58,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a query copies its configuration."""
+    """Apply the settings that the session leaves open, just while a query takes its own copy."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -1,22 +1,34 @@
-"""Where streams write. Every sink stores each batch exactly once, even if the batch is replayed."""
+"""Where streams append rows. Each batch is stored exactly once, even if it is replayed."""
 
-import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.sources import storage
-from shoplake.sources.literals import literal_rows
-from shoplake.sources.versioned import VersionFolders, is_committed, write_committed
-from shoplake.streaming.runner import Trigger, start
-
-
-def append_rows(rows: DataFrame, path: str, trigger: Trigger, sink_format: str = "parquet") -> StreamingQuery:
-    """Append an append-only stream to one of Spark's sinks, such as parquet, json or console."""
-    writer = rows.writeStream.outputMode("append").format(sink_format).option("path", path)
-    return start(rows.sparkSession, writer.option("truncate", "false"), path, trigger)
+from shoplake.sources.versioned import is_committed, write_committed
+from shoplake.streaming.runner import Trigger, start, start_batches
+
+
+def append_rows(
+    rows: DataFrame,
+    path: str,
+    trigger: Trigger,
+    sink_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: object,
+) -> StreamingQuery:
+    """Append an append-only stream to one of Spark's sinks, such as parquet, json or console.
+
+    A file sink keeps a log of its files, and readers see no others in its folder. So a folder that
+    already holds data from elsewhere is refused.
+    """
+    names = storage.list_names(rows.sparkSession, path)
+    if "_spark_metadata" not in names and any(map(storage.is_visible, names)):
+        raise ValueError(f"{path} holds files that a stream's log would hide; use a new folder.")
+    writer = rows.writeStream.outputMode("append").format(sink_format).partitionBy(*partition_by)
+    writer = writer.options(path=path, truncate=False, **options)
+    return start(rows.sparkSession, writer, path, trigger)
 
 
 def append_batches(rows: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
@@ -25,78 +37,13 @@ def append_batches(rows: DataFrame, path: str, trigger: Trigger) -> StreamingQue
     def store(batch: DataFrame, batch_id: int) -> None:
         folder = storage.join_path(path, f"batch={batch_id}")
         if is_committed(batch.sparkSession, folder):
-            _skip(batch)
+            discard(batch)
         else:
             write_committed(batch, folder)
 
-    return start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(store), path, trigger)
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A kind of table that a stream keeps current by merging each batch into it.
-
-    `merge` reduces rows of `schema` to rows of `schema`, such as the newest or the sum per key.
-    Merging parts and then their results must equal merging everything at once.
-
-    A table of up to `rewrite_bytes` is rewritten with every batch. A larger one takes each batch as
-    a delta, at a cost that follows the batch and not the table. Reading merges the deltas in, and
-    after `max_deltas` they are folded into a new full version.
-    """
-
-    schema: str
-    merge: Callable[[DataFrame], DataFrame]
-    rewrite_bytes: int = 256 << 20
-    max_deltas: int = 120
-    reader_grace_seconds: float = 3600
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table as of the last stored batch."""
-        live = VersionFolders(spark, path).live()
-        stored = self._stored(spark, live)
-        return self.merge(stored) if len(live) > 1 else stored
-
-    def follow(self, rows: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
-        """Start or resume merging the stream into the table at `path`."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(self.batch_writer(rows.sparkSession, path))
-        return start(rows.sparkSession, writer, path, trigger)
-
-    def batch_writer(self, spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
-        """The function that stores one numbered batch.
-
-        It also removes the versions that it wrote itself, once they have been outdated for
-        `reader_grace_seconds`. Versions left by earlier runs are never removed.
-        """
-        folders = VersionFolders(spark, path)
-        outdated_since: dict[str, float] = {}
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            live = folders.live()
-            if live and folders.number(live[-1]) >= batch_id:
-                _skip(batch)
-            elif self._takes_delta(spark, live):
-                folders.write(self.merge(batch), batch_id, delta=True)
-            else:
-                rows = batch.unionByName(self._stored(spark, live)) if live else batch
-                folders.write(self.merge(rows), batch_id)
-                now = time.monotonic()
-                outdated_since.update(dict.fromkeys(live, now))
-                expired = [f for f, since in outdated_since.items() if now - since >= self.reader_grace_seconds]
-                folders.drop_own(expired)
-                for folder in expired:
-                    del outdated_since[folder]
-
-        return store
-
-    def _takes_delta(self, spark: SparkSession, live: list[str]) -> bool:
-        return 0 < len(live) <= self.max_deltas and storage.size_bytes(spark, live[0]) > self.rewrite_bytes
-
-    def _stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if not folders:
-            return literal_rows(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*folders)
+    return start_batches(rows, store, path, trigger)
 
 
-def _skip(batch: DataFrame) -> None:
+def discard(batch: DataFrame) -> None:
     """Run a replayed batch without storing it: its operators still have to commit their state."""
     batch.write.format("noop").mode("append").save()

@@ -39,7 +39,8 @@ HOURLY_QUALITY = sql.union_all(_hourly_rule(column) for column in VALUE_RULES if
 # Without the message text and the folder, which names the hour of writing.
 LANDED_FIELDS = f"""
     SELECT topic, sent_ms AS kafka_ts, {sql.json_text("customer_id")} AS customer_id,
-           {sql.json_text("country")} AS country, len(list_distinct(json_keys(doc)))::int AS field_count
+           {sql.json_text("country")} AS country,
+           len(list_distinct(json_keys(doc)))::int AS field_count
     FROM ({PARSED_TOPIC}) WHERE doc IS NOT NULL
 """
 
@@ -81,7 +82,8 @@ PRODUCT_UNITS = f"""
         SELECT DISTINCT id, lsn, op, new_product_id, new_quantity, old_product_id, old_quantity
         FROM ({changes("order_cdc")})
     ), sides(product_id, added, removed) AS (
-        SELECT new_product_id, {sql.integer("new_quantity")}, 0 FROM once WHERE op IN ('c', 'r', 'u')
+        SELECT new_product_id, {sql.integer("new_quantity")}, 0 FROM once
+        WHERE op IN ('c', 'r', 'u')
         UNION ALL
         SELECT old_product_id, 0, {sql.integer("old_quantity")} FROM once WHERE op IN ('u', 'd')
     )
@@ -96,14 +98,16 @@ ORDER_SESSIONS = f"""
         SELECT DISTINCT id, new_customer_id AS customer_id, commit_ms FROM ({changes("order_cdc")})
         WHERE op = 'c' AND new_customer_id IS NOT NULL
     ), gaps AS (
-        SELECT *, commit_ms - lag(commit_ms) OVER (PARTITION BY customer_id ORDER BY commit_ms) AS gap
+        SELECT *,
+               commit_ms - lag(commit_ms) OVER (PARTITION BY customer_id ORDER BY commit_ms) AS gap
         FROM placed
     ), numbered AS (
         SELECT *, count(*) FILTER (gap > {30 * MINUTE_MS})
                       OVER (PARTITION BY customer_id ORDER BY commit_ms) AS session_no
         FROM gaps
     )
-    SELECT customer_id, min(commit_ms) AS first_ms, max(commit_ms) AS last_ms, count(*) AS order_count
+    SELECT customer_id, min(commit_ms) AS first_ms, max(commit_ms) AS last_ms,
+           count(*) AS order_count
     FROM numbered GROUP BY customer_id, session_no
 """
 

@@ -21,7 +21,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").select(*stream.columns)
 
 
-def totals_and_new_keys(stream: DataFrame, groups: Sequence[str], keys: Sequence[str], total: Column) -> DataFrame:
+def totals_and_new_keys(
+    stream: DataFrame, groups: Sequence[str], keys: Sequence[str], total: Column
+) -> DataFrame:
     """A running aggregate and an exact distinct count from one stateful step.
 
     Each batch emits two kinds of rows with the `groups` columns. One row per touched group has

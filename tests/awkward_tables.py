@@ -7,40 +7,57 @@ come from small pools, so that repeats, ties and conflicts are common, and one i
 import json
 import math
 import random
+from collections.abc import Callable
+from functools import partial
 
 from shoplake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
-from shoplake.schemas import CHANGE_FIELDS, CUSTOMER_FIELDS, FEATURES, ORDER_FIELDS, PRODUCT_FIELDS
+from shoplake.ingest.exports import EXPORT_COLUMNS
+from shoplake.schemas import CHANGE_FIELDS, CUSTOMER_FIELDS, FEATURES, ORDER_FIELDS
 from tests.support import NEW_YEAR_MS, message, moment
 
 HOT_ID = 7
 IDS = [HOT_ID] * 12 + list(range(1, 22)) + [-3, 2**53, 2**53 + 1]
-TEXTS = ["North", "North", "north", "North ", "", "Süd", "Süd", "Ａ", "\U0001f600", "it's, \"so\"", None]
+TEXTS = [
+    *["North", "North", "north", "North ", ""],
+    *["S\N{LATIN SMALL LETTER U WITH DIAERESIS}d", "Su\N{COMBINING DIAERESIS}d"],
+    *["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{GRINNING FACE}", "it's, \"so\"", None],
+]
 GENDERS = ["Male", "Female", "Male", "Female", "male", "Male ", "", None]
 OPS = ["c", "c", "c", "u", "u", "u", "d", "r", "D", "", None]
+CHURNS = [0, 0, 0, 1, 1, 2, None]
 SPELLINGS = [
-    *["0", "1", "1", "2", "35", "121", "-4", " 12 ", "\t5", "+12", "0012", "12.7", "12.", ".5", "-0.0"],
-    *["1e2", "1E400", "1,250.00", "n/a", "NaN", "Infinity", "1d", "0x1f", "４２", "", " "],
+    *["0", "1", "1", "2", "35", "121", "-4", " 12 ", "\t5", "+12", "0012", "12.7", "12.", ".5"],
+    *["-0.0", "1e2", "1E400", "1,250.00", "n/a", "NaN", "Infinity", "1d", "0x1f", "４２", "", " "],
     *["2147483648", "-2147483648", "9223372036854775808", None],
 ]
 JSON_NUMBERS = ["0", "1", "3", "-2", "12.30", "12.3", "1e2", "12345678.90", "true"]
+EXTRA_VALUES = ['{"age": 1.50, "list": [[], {}]}', '"a \\"}\\": 1.5,"', "[1.0]", "false"]
 DOUBLES = [0.0, -0.0, 12.5, 12.5, 40.25, 900.0, 55000.0, -3.0, math.nan, math.inf, -math.inf, None]
 INTEGERS = [0, 1, 5, 5, 33, 64, 120, 121, -1, None]
 OFFSETS_MS = [0, 1, 30 * MINUTE_MS, 30 * MINUTE_MS + 1, HOUR_MS + 1, DAY_MS - 1, DAY_MS, DAY_MS + 1]
 TIMES = [NEW_YEAR_MS + day * DAY_MS + offset for day in (0, 6, 20) for offset in OFFSETS_MS]
+LOG_POSITIONS = [n << 21 for n in range(90)]
+BRONZE_FOLDERS = [
+    *["customers/2026/01/01/00", "customers/2026/01/01/01", "customers/2026/01/08/23"] * 2,
+    *["customers/2026/02/30/00", "customers/2026/01/01/25", "other/2026/01/01/00"],
+    *["a", "a-b", "a/b"],
+]
 
 
-def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 1) -> dict[str, list]:
     """The rows of each input table."""
     maker = _Maker(random.Random(seed))
-    return {
+    tables = {
         "csv_lines": maker.csv_lines(),
         "source_customers": maker.source_customers(),
         "customer_topic": maker.topic(maker.customer_json, 300),
         "bronze_lines": maker.bronze_lines(),
         "customer_profiles": maker.profiles(),
         "scoring_requests": maker.requests(),
-        **{name: maker.topic(lambda f=fields: maker.change_json(f), 500) for name, fields in CHANGE_FIELDS.items()},
     }
+    for name, fields in CHANGE_FIELDS.items():
+        tables[name] = maker.topic(partial(maker.change_json, fields), 500)
+    return tables
 
 
 class _Maker:
@@ -59,19 +76,25 @@ class _Maker:
             return self.pick([name, name, name.upper(), f" {name} ", f"É{name}", "none", None])
         return self.pick({"country": TEXTS, "name": TEXTS, "gender": GENDERS}.get(field, SPELLINGS))
 
+    def json_value(self, field: str) -> str:
+        if self.sometimes(0.15):
+            return self.pick(JSON_NUMBERS)
+        return json.dumps(self.text(field), ensure_ascii=self.sometimes(0.5))
+
     def json_object(self, members: dict[str, str]) -> str:
-        kept = [f'"{name}":{self.pick(["", " "])}{value}' for name, value in members.items() if not self.sometimes(0.02)]
+        kept = [
+            f'"{name}":{self.pick(["", " "])}{value}'
+            for name, value in members.items()
+            if not self.sometimes(0.02)
+        ]
         return "{" + ", ".join(kept) + "}"
 
     def row_json(self, fields: tuple[str, ...]) -> str:
         if self.sometimes():
             return self.pick(["null", '"text"', "[1, {}]", "5", "{}"])
-        members = {
-            field: self.pick(JSON_NUMBERS) if self.sometimes(0.15) else json.dumps(self.text(field), ensure_ascii=self.sometimes(0.5))
-            for field in fields
-        }
+        members = {field: self.json_value(field) for field in fields}
         if self.sometimes(0.2):
-            members["Extra"] = self.pick(['{"age": 1.50, "list": [[], {}]}', '"a \\"}\\": 1.5,"', "[1.0]", "false"])
+            members["Extra"] = self.pick(EXTRA_VALUES)
         return self.json_object(members)
 
     def customer_json(self) -> str:
@@ -84,51 +107,58 @@ class _Maker:
 
     def change_json(self, fields: tuple[str, ...]) -> str:
         after = self.row_json(fields)
-        source = {"lsn": self.json_integer([n << 21 for n in range(90)]), "ts_ms": self.json_integer(TIMES)}
+        source = {"lsn": self.json_integer(LOG_POSITIONS), "ts_ms": self.json_integer(TIMES)}
         payload = {
             "before": after if self.sometimes(0.3) else self.row_json(fields),
             "after": after,
             "source": self.json_object(source),
             "op": json.dumps(self.pick(OPS)),
         }
-        return self.json_object(payload if self.sometimes(0.02) else {"payload": self.json_object(payload)})
+        if self.sometimes(0.02):
+            return self.json_object(payload)
+        return self.json_object({"payload": self.json_object(payload)})
 
     def damaged(self, text: str) -> str:
         if not self.sometimes(0.12):
             return text
         cut = self.rng.randrange(len(text))
-        return self.pick(
-            [text[:cut], text[:-1], text[cut:], f"{text} x", text * 2, f"{text},{text}", f"[{text}]", f" {text}\t"]
-            + [text.replace('"', "'"), text.replace("null", "NaN"), f"{text[:-1]},}}", "", " \t", "null", "ping"]
-        )
+        cut_off = [text[:cut], text[:-1], text[cut:]]
+        surrounded = [f"{text} x", text * 2, f"{text},{text}", f"[{text}]", f" {text}\t"]
+        misspelled = [text.replace('"', "'"), text.replace("null", "NaN"), f"{text[:-1]},}}"]
+        return self.pick([*cut_off, *surrounded, *misspelled, "", " \t", "null", "ping"])
 
-    def topic(self, make_value, count: int) -> list[dict]:
+    def topic(self, make_value: Callable[[], str], count: int) -> list[dict]:
         messages, offset, value = [], 65_000, b"{}"
         for _ in range(count):
             offset += self.pick([1, 1, 1, 2, 9_000])
             if not self.sometimes(0.15):
-                value = self.damaged(make_value()).replace(", \"", self.pick([", \"", ",\r\n\""])).encode()
+                text = self.damaged(make_value())
+                value = text.replace(', "', self.pick([', "', ',\r\n"'])).encode()
             sent = self.pick([value] * 30 + [None, b"\x00\xff", value.replace(b"e", b"\xe9")])
             sent_ms = self.pick(TIMES) + self.pick([0, 0.25, 0.75])
             key = self.pick([None, str(self.pick(IDS))])
-            messages.append(message(offset, sent, sent_ms, partition=self.pick([0, 0, 0, 1, 5]), key=key))
+            messages.append(message(offset, sent, sent_ms, self.pick([0, 0, 0, 1, 5]), key))
         self.rng.shuffle(messages)
         return messages
 
-    def bronze_lines(self) -> list[dict]:
-        folders = ["customers/2026/01/01/00", "customers/2026/01/01/01", "customers/2026/01/08/23"] * 2
-        folders += ["customers/2026/02/30/00", "customers/2026/01/01/25", "other/2026/01/01/00", "a", "a-b", "a/b"]
-        paths = [f"{folder}/part-{n}.jsonl" for n, folder in enumerate(folders)] + ["loose.jsonl"]
-        lines = [{"file_path": "customers/2026/01/01/05/blank.jsonl", "line_no": 1, "line_text": ""}]
-        for path in paths:
+    def bronze_record(self) -> dict[str, str]:
+        record = {"topic": '"customers"', "data": self.customer_json()}
+        if not self.sometimes(0.2):
+            record |= {"ts_ms": self.json_integer(TIMES), "op": json.dumps(self.pick(OPS))}
+        if self.sometimes(0.4):
+            record["kafka_ts"] = self.json_integer(TIMES)
+        return record
+
+    def bronze_lines(self) -> list[tuple]:
+        paths = [f"{folder}/part-{n}.jsonl" for n, folder in enumerate(BRONZE_FOLDERS)]
+        text = ""
+        lines = [("customers/2026/01/01/05/blank.jsonl", 1, text)]
+        for path in [*paths, "loose.jsonl"]:
             for line_no in range(1, 36):
-                record = {"topic": '"customers"', "data": self.customer_json()}
-                if not self.sometimes(0.2):
-                    record |= {"ts_ms": self.json_integer(TIMES), "op": json.dumps(self.pick(OPS))}
-                if self.sometimes(0.4):
-                    record["kafka_ts"] = self.json_integer(TIMES)
-                text = lines[-1]["line_text"] if self.sometimes() else self.damaged(self.json_object(record))
-                lines.append({"file_path": path, "line_no": line_no, "line_text": text})
+                record = self.bronze_record()
+                if not self.sometimes():
+                    text = self.damaged(self.json_object(record))
+                lines.append((path, line_no, text))
         return lines
 
     def csv_line(self, fields: tuple[str, ...]) -> str:
@@ -137,14 +167,14 @@ class _Maker:
             quoted = self.sometimes(0.1) or "," in text or '"' in text
             cells.append('"' + text.replace('"', '""') + '"' if quoted else text)
         line = ",".join(cells)
-        odd = ["", "  ", f"{line},", f"{line},x", ",".join(cells[:2]), f'"{line}', f'"a"b,{cells[0]}', "#1"]
+        wrong_width = ["", "  ", f"{line},", f"{line},x", ",".join(cells[:2])]
+        odd = [*wrong_width, f'"{line}', f'"a"b,{cells[0]}', "#1"]
         return self.pick(odd) if self.sometimes(0.2) else line
 
-    def csv_lines(self) -> list[dict]:
-        datasets = {"customers": CUSTOMER_FIELDS, "orders": ORDER_FIELDS, "products": PRODUCT_FIELDS}
+    def csv_lines(self) -> list[tuple]:
         files = {
             (name, part): [",".join(fields), *(self.csv_line(fields) for _ in range(50))]
-            for name, fields in datasets.items()
+            for name, fields in sorted(EXPORT_COLUMNS.items())
             for part in "ab"
         }
         files["numbers", "a"] = ["whole,decimal,void", "1,2,", " -5,.5"]
@@ -152,45 +182,47 @@ class _Maker:
         files["header_only", "a"] = ['a,"b,c"']
         files["orders", "c"] = [",".join(ORDER_FIELDS), "500,1,2,3", "500,4", "501"]
         lines = [
-            {"dataset": name, "file_path": f"{name}/{part}.csv", "line_no": number, "line_text": text}
+            (name, f"{name}/{part}.csv", line_no, text)
             for (name, part), texts in files.items()
-            for number, text in enumerate(texts, start=1)
+            for line_no, text in enumerate(texts, start=1)
         ]
-        return [*lines, {"dataset": "headless", "file_path": "headless.csv", "line_no": 2, "line_text": "1"}]
+        return [*lines, ("headless", "headless.csv", 2, "1")]
 
     def source_customers(self) -> list[dict]:
         rows = [{field: self.text(field) for field in CUSTOMER_FIELDS} for _ in range(300)]
-        like_silver = [{"customer_id": text, "age": "30", "annual_income_usd": "NaN"} for text in ("100", "+100", "101")]
-        return [*rows, *rows[:20], *like_silver, {"customer_id": "101"}, {"country": "long " * 9_000}]
+        like_silver = [
+            {"customer_id": text, "age": "30", "annual_income_usd": "NaN"}
+            for text in ("100", "+100", "101")
+        ]
+        nearly_empty = [{"customer_id": "101"}, {"country": "long " * 9_000}]
+        return [*rows, *rows[:20], *like_silver, *nearly_empty]
 
     def features(self) -> dict:
         pools = (INTEGERS, TEXTS, GENDERS, DOUBLES, INTEGERS, DOUBLES)
         return {name: self.pick(pool) for name, pool in zip(FEATURES, pools, strict=True)}
 
     def profiles(self) -> list[dict]:
-        keys = dict.fromkeys((self.pick(IDS + list(range(30, 70))), self.pick([*TIMES, None, -1])) for _ in range(350))
+        ids, times = [*IDS, *range(30, 70)], [*TIMES, None, -1]
+        keys = dict.fromkeys((self.pick(ids), self.pick(times)) for _ in range(350))
         rows = [
-            {"customer_id": customer_id, "ts_ms": ts_ms, "op": self.pick(OPS), "churn": self.pick([0, 0, 0, 1, 1, 2, None])}
+            {"customer_id": key, "ts_ms": time, "op": self.pick(OPS), "churn": self.pick(CHURNS)}
             | self.features()
-            for customer_id, ts_ms in keys
+            for key, time in keys
         ]
-        rows += [{"customer_id": n, "age": 30, "annual_income_usd": math.inf} for n in (100, 101)]
         return rows + [
+            {"customer_id": 100, "age": 30, "annual_income_usd": math.inf},
+            {"customer_id": 101, "age": 30, "annual_income_usd": math.inf},
             {"customer_id": 102, "ts_ms": TIMES[0], "annual_income_usd": 1e30},
             {"customer_id": 102, "ts_ms": TIMES[8], "op": "d"},
         ]
 
-    def requests(self) -> list[dict]:
-        def record() -> dict | None:
-            unseen = {"country": "Elsewhere"} if self.sometimes(0.2) else {}
-            return None if self.sometimes(0.1) else self.features() | unseen
+    def record(self) -> dict | None:
+        unseen = {"country": "Elsewhere"} if self.sometimes(0.2) else {}
+        return None if self.sometimes(0.1) else self.features() | unseen
 
-        rows = [
-            {
-                "request_id": request_id,
-                "sent_at": moment(self.pick(TIMES) + 0.75),
-                "dataframe_records": None if self.sometimes() else [record() for _ in range(self.pick([0, 1, 1, 4]))],
-            }
-            for request_id in range(60)
-        ]
+    def records(self) -> list | None:
+        return None if self.sometimes() else [self.record() for _ in range(self.pick([0, 1, 1, 4]))]
+
+    def requests(self) -> list[tuple]:
+        rows = [(number, moment(self.pick(TIMES) + 0.75), self.records()) for number in range(60)]
         return rows + rows[:10] + rows[3:4] * 30

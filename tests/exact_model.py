@@ -14,8 +14,8 @@ def is_present(value: float | None) -> bool:
 
 
 def area_under_curve(scores: np.ndarray, labels: np.ndarray) -> float:
-    negatives = np.sort(scores[labels == 0])
-    below, not_above = (np.searchsorted(negatives, scores[labels == 1], side) for side in ("left", "right"))
+    positives, negatives = scores[labels == 1], np.sort(scores[labels == 0])
+    below, not_above = (np.searchsorted(negatives, positives, side) for side in ("left", "right"))
     return float((below + not_above).mean() / 2 / len(negatives))
 
 
@@ -26,7 +26,10 @@ def labels_of(rows: Sequence[Mapping]) -> np.ndarray:
 class ExactModel:
     def __init__(self, rows: Sequence[Mapping], c: float = 1.0):
         self.c = c
-        self.fills = {name: np.median([r[name] for r in rows if is_present(r[name])]) for name in NUMERIC_FEATURES}
+        self.fills = {
+            name: np.median([row[name] for row in rows if is_present(row[name])])
+            for name in NUMERIC_FEATURES
+        }
         self.terms = [("intercept", None), *((name, None) for name in NUMERIC_FEATURES)]
         for name in TEXT_FEATURES:
             counts = Counter(sorted(row[name] for row in rows if row[name] is not None))
@@ -35,8 +38,11 @@ class ExactModel:
         self.design, self.labels = self._encode(rows), labels_of(rows)
         self.weights = self._solve()
 
+    def log_odds(self, rows: Sequence[Mapping]) -> np.ndarray:
+        return self._encode(rows) @ self.weights
+
     def probabilities(self, rows: Sequence[Mapping]) -> np.ndarray:
-        return 1 / (1 + np.exp(-self._encode(rows) @ self.weights))
+        return 1 / (1 + np.exp(-self.log_odds(rows)))
 
     def objective(self, weights: np.ndarray) -> float:
         margins = self.design @ weights

@@ -10,10 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoplake.schemas import MESSAGE_SCHEMA, SILVER_SCHEMA
 from shoplake.sources.inputs import TABLE_SCHEMAS
 
 NEW_YEAR_MS = 1_767_225_600_000
@@ -45,7 +46,10 @@ class Tables:
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(named, fields)
 
 
@@ -53,6 +57,14 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: str) ->
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(
+    spark: SparkSession, values: Iterable, *expressions: Column, sql_type: str = "string"
+) -> dict:
+    """For each value, what the expressions make of it as the column `v`."""
+    rows = frame(spark, [(value,) for value in values], f"v {sql_type}").select("v", *expressions)
+    return {row[0]: row[1:] if len(expressions) > 1 else row[1] for row in rows.collect()}
+
+
 def write_rows(file: Path, rows: Iterable[Mapping | tuple], schema: str) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), file)
@@ -74,7 +86,17 @@ def customer(customer_id: int, **changed) -> dict:
     } | changed
 
 
-def message(offset: int, value: object, sent_ms: float = NEW_YEAR_MS, partition: int = 0, key: str | None = None) -> dict:
+def silver(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, rows, SILVER_SCHEMA)
+
+
+def message(
+    offset: int,
+    value: object,
+    sent_ms: float = NEW_YEAR_MS,
+    partition: int = 0,
+    key: str | None = None,
+) -> dict:
     """A message. Text and bytes are its value as they are; anything else is written as JSON."""
     if value is not None and not isinstance(value, bytes):
         value = (value if isinstance(value, str) else json.dumps(value)).encode()
@@ -88,11 +110,32 @@ def message(offset: int, value: object, sent_ms: float = NEW_YEAR_MS, partition:
     }
 
 
-def change(op: str, lsn: int, after: dict | None = None, before: dict | None = None, commit_ms: int = NEW_YEAR_MS) -> dict:
+def topic(spark: SparkSession, *values: object) -> DataFrame:
+    """One partition that holds the values in order."""
+    return frame(spark, [message(*numbered) for numbered in enumerate(values)], MESSAGE_SCHEMA)
+
+
+def change(
+    op: str,
+    lsn: int,
+    after: dict | None = None,
+    before: dict | None = None,
+    commit_ms: int = NEW_YEAR_MS,
+) -> dict:
+    """The value of a change message."""
     source = {"ts_ms": commit_ms, "lsn": lsn}
     return {"payload": {"before": before, "after": after, "source": source, "op": op}}
 
 
+def strict_json(text: str) -> object:
+    """The value of the text. Unlike `json.loads`, it raises ValueError for NaN and Infinity."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    return json.loads(text, parse_constant=refuse)
+
+
 def moment(time_ms: float) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=time_ms)
 
@@ -140,7 +183,7 @@ def by_key(rows: Sequence, *key: str) -> dict:
     return keyed
 
 
-def assert_is_quantile(estimate: float, values: Sequence[float], share: float, slack: float) -> None:
+def assert_is_quantile(estimate: float, values: list[float], share: float, slack: float) -> None:
     assert estimate in values
     assert sum(value < estimate for value in values) <= (share + slack) * len(values) + 1
     assert sum(value <= estimate for value in values) >= (share - slack) * len(values) - 1

@@ -1,11 +1,12 @@
 """The command line, from files on disk to exit statuses."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from shoplake.cli import build_parser, main
-from shoplake.commands import COMMANDS
+from shoplake.cli.commands import COMMANDS
+from shoplake.cli.main import build_parser, main
 from shoplake.schemas import CUSTOMER_FIELDS
 from shoplake.sources.tables import read_table
 from tests.support import customer
@@ -19,6 +20,11 @@ def run(tmp_path):
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 
+def write_lines(file, lines):
+    file.parent.mkdir(parents=True)
+    file.write_text("\n".join(lines))
+
+
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
     for name in COMMANDS:
@@ -29,15 +35,14 @@ def test_every_command_explains_itself(capsys):
 
 def test_commands_carry_an_export_to_gold(spark, run, tmp_path):
     rows = [",".join(str(customer(n)[name]) for name in CUSTOMER_FIELDS) for n in range(12)]
-    (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "customers.csv").write_text("\n".join([",".join(CUSTOMER_FIELDS), *rows, "99,old"]))
+    write_lines(tmp_path / "csv" / "customers.csv", [",".join(CUSTOMER_FIELDS), *rows, "99,old"])
     for command in (
         "csv-load --exports @csv --folder @tables",
         "source-publish --source @tables/customers --topic @topic --rejects-path @rejects",
         "topic-health --messages customers=@topic --output @health",
-        "stream-land --messages @topic --bronze-path @bronze --unreadable-path @bad --trigger drain",
-        "bronze-lateness --bronze @bronze --output @lateness",
-        "stream-silver --bronze @bronze --silver-path @silver --trigger drain",
+        "stream-land --messages @topic --bronze-path @raw --unreadable-path @bad --trigger drain",
+        "bronze-lateness --bronze @raw --output @lateness",
+        "stream-silver --bronze @raw --silver-path @silver --trigger drain",
         "quality-validate --silver @silver --report-path @report",
         "stream-gold --silver @silver --gold-path @gold --state-path @state --trigger drain",
     ):
@@ -49,9 +54,18 @@ def test_commands_carry_an_export_to_gold(spark, run, tmp_path):
 
 
 def test_a_failed_gate_gives_exit_status_one(run, tmp_path):
-    folder = tmp_path / "bronze" / "customers" / "2026" / "01" / "05" / "13"
-    folder.mkdir(parents=True)
-    (folder / "a.jsonl").write_text("\n".join(json.dumps({"ts_ms": n, "data": customer(1)}) for n in range(2)))
-    assert run("run-gated --bronze @bronze --lake @lake --retry-delay-seconds 0") == 1
+    for ts_ms, root in enumerate(["old", "new"]):
+        line = json.dumps({"ts_ms": ts_ms, "data": customer(1)})
+        write_lines(tmp_path / root / "customers/2026/01/05/13/a.jsonl", [line])
+    assert run("run-gated --bronze @old @new --lake @lake --retry-delay-seconds 0") == 1
     assert run("quality-validate --silver @lake/silver/customers --report-path @report") == 1
     assert not (tmp_path / "lake" / "gold").exists()
+
+
+def test_a_command_leaves_no_working_tables_behind(spark, sample, run, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shoplake/*"))
+    silver = f"{sample.path}/customer_profiles.parquet"
+    assert run(f"gold-income-deciles --silver {silver} --output @deciles") == 0
+    assert set(shared.glob("shoplake/*")) == before
+    assert read_table(spark, str(tmp_path / "deciles")).count() == 11

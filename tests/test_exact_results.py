@@ -24,6 +24,7 @@ from tests.support import assert_same
 
 EXPECTED = {
     ingest.load_csv_tables: ingest_sql.LOADED_TABLES,
+    ingest.malformed_csv_lines: ingest_sql.MALFORMED_LINES,
     ingest.csv_column_types: ingest_sql.COLUMN_TYPES,
     ingest.database_table_extract: ingest_sql.SOURCE_ROWS,
     ingest.publish_rejects: ingest_sql.REJECTED_ROWS,
@@ -61,11 +62,13 @@ EXPECTED = {
     changes.customer_order_features: changes_sql.ORDER_FEATURES,
     changes.orphan_orders: changes_sql.ORPHAN_ORDERS,
     changes.orders_at_historic_price: changes_sql.HISTORIC_PRICES,
+    changes.daily_revenue: changes_sql.DAILY_REVENUE,
     changes.top_products_by_country: changes_sql.BEST_SELLERS,
     changes.linked_accounts: changes_sql.LINKED_ACCOUNTS,
     ml.training_frame: ml_sql.TRAINING_FRAME,
     ml.imputation_values: ml_sql.FILL_VALUES,
     ml.encode_requests: ml_sql.ENCODED_RECORDS,
+    ml.validate_requests: ml_sql.REQUEST_REPORT,
     ml.label_balance: ml_sql.LABEL_CLASSES,
     ml.feature_auc: ml_sql.SINGLE_FEATURE_AUC,
     ml.threshold_metrics: ml_sql.CUTOFF_RULES,

@@ -1,14 +1,16 @@
-"""Conversions, JSON, CSV and time arithmetic on single values. Broken text is made up for the tests."""
-
-import json
+"""Conversions, CSV splitting and time arithmetic. The broken texts are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.functions import casts, clock, json_shape, json_text
+from shoplake.functions import casts, clock
 from shoplake.functions.csv_text import csv_fields
-from tests.support import frame, settings
+from tests.support import evaluate, settings
 
+NO_NUMBERS = [
+    *["", " ", ".", "-", "1 2", "1.2.3", "12.x", "12,5", "0x1f", "0x1p3", "1d", "1f", "1e"],
+    *["1e400", "NaN", "Infinity", "inf", "４２", "abc", None],
+]
 # Each text as a lenient integer, an exact integer and a double.
 NUMBERS = {
     "12": (12, 12, 12.0),
@@ -24,32 +26,9 @@ NUMBERS = {
     ".5": (None, None, 0.5),
     "1e3": (None, None, 1000.0),
     "1.5E-1": (None, None, 0.15),
-    **dict.fromkeys(
-        ["", " ", ".", "-", "1 2", "1.2.3", "12.x", "12,5", "0x1f", "0x1p3", "1d", "1f", "1e", "1e400"]
-        + ["NaN", "Infinity", "inf", "４２", "abc", None],
-        (None, None, None),
-    ),
+    **dict.fromkeys(NO_NUMBERS, (None, None, None)),
 }
 
-BROKEN_JSON = [
-    *['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1},"b": 2', '{"a": 1}]', '{"a": 1}}'],
-    *['{"a": 1', '{"a": "x', '{"n": {"a": 1}', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": 01}', '{"a": 1.}'],
-    *['{"a": NaN}', '{"n": {"a": NaN}}', '{"n": {"a": "\\x"}, "t": 1}', '{"a": "\t"}', '{"t": "1", "z": tru}'],
-    *['{"a": 1}],"z":[1', '{"a": 1}],"values":[{"a": 2}', '{"a": 1}],"closed":true}', '{"a": 1},null]'],
-    *['﻿{"a": 1}', "", " ", "}{", None],
-]
-OTHER_JSON = ['[{"a": 1}]', "[]", "null", "5", '"{}"', "true"]
-
-
-def evaluate(spark, values, *expressions, sql_type="string"):
-    rows = frame(spark, [(value,) for value in values], f"v {sql_type}").select("v", *expressions)
-    return {row[0]: row[1:] if len(expressions) > 1 else row[1] for row in rows.collect()}
-
-
-def parse(spark, texts):
-    rows = frame(spark, [(text,) for text in texts], "v string")
-    return json_text.parse_objects(rows, "v", "a string, t bigint, n struct<a string>", "parsed", ["a", "n.a"])
-
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_convert_the_same_with_and_without_ansi_mode(spark, ansi):
@@ -58,54 +37,6 @@ def test_numbers_convert_the_same_with_and_without_ansi_mode(spark, ansi):
         assert evaluate(spark, NUMBERS, *conversions) == NUMBERS
 
 
-def test_only_one_whole_value_is_json(spark):
-    verdicts = evaluate(spark, BROKEN_JSON + OTHER_JSON, json_text.is_json_value("v"), json_text.is_json_object("v"))
-    assert verdicts == dict.fromkeys(BROKEN_JSON, (False, False)) | dict.fromkeys(OTHER_JSON, (True, False))
-
-
-def test_nothing_is_kept_of_a_text_that_is_no_whole_object(spark):
-    assert parse(spark, BROKEN_JSON + OTHER_JSON).where("parsed IS NOT NULL").collect() == []
-
-
-def test_a_mistyped_field_costs_no_other_and_numbers_keep_their_spelling(spark):
-    expected = {
-        " {}\n": (None, None, None),
-        '{"t": "5", "a": 12.30, "n": {"a": 1e2}}': ("12.30", None, ("1e2",)),
-        '{"t": 5.0, "n": [1, {"a": 2}], "a": -0}': ("-0", None, None),
-        '{"t": 99999999999999999999, "a"\n:\n12345678.90}': ("12345678.90", None, None),
-        '{"n": "text", "t": -0, "a": true}': ("true", 0, None),
-        '{"a": "\\"a\\": 1.50", "t": 1, "t": 2}': ('"a": 1.50', 2, None),
-    }
-    assert dict(parse(spark, expected).collect()) == expected
-
-
-def test_containers_read_as_text_keep_their_spacing(spark):
-    containers = ['{ "a": 1.50, "b": ["\\u00d8", "]"] }', "[1,  [2, {}]]"]
-    texts = [f'{{"n": {{"a": [0]}}, "a": {container}}}' for container in containers] + ['{"a": "[ text"}']
-    spelled = json_text.spelled_container("v", "a", F.col("parsed.a"), ["a"])
-    assert [row[0] for row in parse(spark, texts).select(spelled).collect()] == [*containers, "[ text"]
-
-
-def test_member_types_tell_quoted_values_apart_and_take_the_last_of_a_name(spark):
-    text = '{"a": 1, "A": "1", "": "{", "o": {"a": 1}, "l": [], "b": false, "n": null, "x": 1e999, "a": "\\""}'
-    members = json_shape.explode_members(frame(spark, [(text,)], "v string"), "v")
-    assert sorted(members.select("name", "json_type").collect()) == [
-        *[("", "string"), ("A", "string"), ("a", "string"), ("b", "boolean")],
-        *[("l", "array"), ("n", "null"), ("o", "object"), ("x", "number")],
-    ]
-
-
-def test_indenting_agrees_with_the_standard_library(spark):
-    values = [
-        *[{}, [], 5, None, "a, b: {c} ", [[]], [[1], [[], {"a": {}}], 2]],
-        {"a": {"b": [1, {"c": None}], 'q"\\': " [,:] "}, "ü": 1.5},
-        {"long": "x\\\" " * 50_000, "many": [{"n": [n]} for n in range(5_000)]},
-    ]
-    texts = [json.dumps(value, indent="\t", separators=(" , ", " : ")) + " " for value in values]
-    indented = json_shape.indent_json(frame(spark, [(text,) for text in texts], "v string"), "v", "pretty")
-    assert [row.pretty for row in indented.collect()] == [json.dumps(value, indent=2) for value in values]
-
-
 def test_csv_lines_split_strictly(spark):
     expected = {
         "a, b ,": ["a", " b ", ""],
@@ -121,5 +52,7 @@ def test_hours_are_utc_in_any_time_zone(cluster_like):
     hours = {0: "1970/01/01/00", -3_600_000: "1969/12/31/23", 1_709_247_600_000: "2024/02/29/23"}
     prefix = F.concat_ws("/", *clock.hour_parts(F.col("v") + 3_599_999).values())
     assert evaluate(cluster_like, hours, prefix, sql_type="bigint") == hours
-    starts = {text: time for time, text in hours.items()} | dict.fromkeys(["2026/02/29/00", "2026/01/01/24", ""])
+
+    starts = {text: time for time, text in hours.items()}
+    starts |= dict.fromkeys(["2026/02/29/00", "2026/01/01/24", ""])
     assert evaluate(cluster_like, starts, clock.parse_hour("v")) == starts

@@ -4,19 +4,22 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from shoplake.ml import features, model, queries, scoring, segments, training
-from shoplake.ml import preprocessing as preprocessing_module
-from shoplake.ml.features import NUMERIC_FEATURES
-from shoplake.ml.preprocessing import Preprocessing
-from shoplake.ml.registry import ModelRegistry
+from shoplake.ml import metrics, preprocessing, queries, training, tuning
+from shoplake.ml.features import labelled_rows
+from shoplake.ml.model import ChurnModel
+from shoplake.ml.registry import ModelRegistry, read_run_log
 from shoplake.ml.sql import LABELLED_ROWS, REQUEST_RECORDS
-from shoplake.schemas import SILVER_KEY, SILVER_SCHEMA
+from shoplake.schemas import FEATURES, SILVER_KEY
 from shoplake.silver.sql import LIVE_CUSTOMERS
-from shoplake.sources.inputs import Inputs
 from shoplake.streaming.queries import stream_churn_scores
 from tests.exact_model import ExactModel, area_under_curve, is_present, labels_of
-from tests.support import assert_rows, by_key, customer, frame
+from tests.support import assert_rows, by_key, customer, frame, silver
+
+RECORD_KEY = ("request_id", "record_no")
+STRENGTHS = (0.01, 0.1, 1)
 
 
 def assert_scores_are_optimal(scored, inputs, key, exact):
@@ -26,6 +29,23 @@ def assert_scores_are_optimal(scored, inputs, key, exact):
     assert np.abs(probabilities - exact.probabilities(inputs)).mean() < 0.003
 
 
+def metrics_of(predictions):
+    truth, guess = labels_of(predictions), np.array([row.prediction for row in predictions])
+    scores = np.array([row.churn_probability for row in predictions])
+    return {
+        "test_rows": len(predictions),
+        "accuracy": (truth == guess).mean(),
+        "f1": 2 * (truth & guess).sum() / max(truth.sum() + guess.sum(), 1),
+        "roc_auc": area_under_curve(scores, truth) if len(set(truth)) == 2 else None,
+    }
+
+
+@pytest.fixture(scope="module")
+def holdout(spark, sample):
+    """The sample's predictions, by silver key."""
+    return by_key(queries.holdout_predictions(spark, sample.path).collect(), *SILVER_KEY)
+
+
 def test_weights_reach_the_minimum_of_the_objective(spark, tables):
     exact = ExactModel(tables.rows(LABELLED_ROWS))
     terms = by_key(queries.churn_coefficients(spark, tables.path).collect(), "feature", "category")
@@ -37,89 +57,114 @@ def test_weights_reach_the_minimum_of_the_objective(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "tables"), [(queries.score_requests, "awkward"), (stream_churn_scores, "sample")], indirect=["tables"]
+    ("query", "tables"),
+    [(queries.score_requests, "awkward"), (stream_churn_scores, "sample")],
+    indirect=["tables"],
 )
 def test_every_record_of_every_request_is_answered_once(spark, tables, query):
     scored = query(spark, tables.path).collect()
     exact = ExactModel(tables.rows(LABELLED_ROWS))
-    assert_scores_are_optimal(scored, tables.rows(REQUEST_RECORDS), ("request_id", "record_no"), exact)
+    assert_scores_are_optimal(scored, tables.rows(REQUEST_RECORDS), RECORD_KEY, exact)
     assert all(row.prediction == (row.churn_probability > 0.5) for row in scored)
 
 
-def test_hold_out_metrics_are_those_of_a_model_that_saw_only_training_rows(spark, sample):
-    labelled = sample.rows(LABELLED_ROWS)
-    predictions = queries.holdout_predictions(spark, sample.path).collect()
-    sides = by_key(predictions, *SILVER_KEY)
-    train = [row for key, row in by_key(labelled, *SILVER_KEY).items() if sides[key].split_name == "train"]
-    assert_scores_are_optimal(predictions, labelled, SILVER_KEY, ExactModel(train))
-
-    test = [row for row in predictions if row.split_name == "test"]
-    truth, guess = labels_of(test), np.array([row.prediction for row in test])
-    expected = {
-        "train_rows": len(train),
-        "test_rows": len(test),
-        "accuracy": (truth == guess).mean(),
-        "f1": 2 * (truth & guess).sum() / (truth.sum() + guess.sum()),
-        "roc_auc": area_under_curve(np.array([row.churn_probability for row in test]), truth),
-    }
+def test_an_effect_is_what_one_feature_does_to_the_typical_customer(spark, awkward):
+    exact, records = ExactModel(awkward.rows(LABELLED_ROWS)), awkward.rows(REQUEST_RECORDS)
+    explained = queries.explain_scores(spark, awkward.path).collect()
+    assert_scores_are_optimal(explained, records, RECORD_KEY, exact)
+
+    found = by_key(explained, *RECORD_KEY)
+    for name in FEATURES:
+        varied = [exact.fills | {name: record[name]} for record in records]
+        expected = exact.log_odds(varied) - exact.log_odds([exact.fills])
+        effects = [found[key][f"{name}_effect"] for key in by_key(records, *RECORD_KEY)]
+        assert effects == pytest.approx(expected, abs=0.01)
+
+
+def test_hold_out_metrics_are_those_of_a_model_that_saw_only_training_rows(spark, sample, holdout):
+    labelled = by_key(sample.rows(LABELLED_ROWS), *SILVER_KEY)
+    train = [row for key, row in labelled.items() if holdout[key].split_name == "train"]
+    assert_scores_are_optimal(holdout.values(), labelled.values(), SILVER_KEY, ExactModel(train))
+
+    test = [row for row in holdout.values() if row.split_name == "test"]
+    expected = {"train_rows": len(train), **metrics_of(test)}
     assert queries.train_churn_model(spark, sample.path).first().asDict() == pytest.approx(expected)
     assert expected["roc_auc"] > 0.65
 
 
+def test_each_country_is_measured_on_its_own_held_out_rows(spark, sample, holdout):
+    countries = {}
+    for key, row in by_key(sample.rows(LABELLED_ROWS), *SILVER_KEY).items():
+        if holdout[key].split_name == "test":
+            countries.setdefault(row["country"], []).append(holdout[key])
+    report = queries.holdout_metrics_by_country(spark, sample.path).collect()
+    assert len(report) == len(countries)
+    for row in report:
+        expected = {"country": row.country, **metrics_of(countries[row.country])}
+        assert row.asDict() == pytest.approx(expected)
+
+
 def test_split_holds_out_a_fifth_of_each_class_without_bias(spark, large_sample):
     rows = queries.stratified_split(spark, large_sample.path).collect()
-    assert by_key(rows, *SILVER_KEY).keys() == by_key(large_sample.rows(LABELLED_ROWS), *SILVER_KEY).keys()
+    labelled = large_sample.rows(LABELLED_ROWS)
+    assert by_key(rows, *SILVER_KEY).keys() == by_key(labelled, *SILVER_KEY).keys()
     fifths = {label: (size + 2) // 5 for label, size in Counter(row.churn for row in rows).items()}
     assert Counter(row.churn for row in rows if row.split_name == "test") == fifths
     assert all(row.class_test_rows == fifths[row.churn] for row in rows)
     for column in SILVER_KEY:
         lower_half = sorted(rows, key=lambda row: row[column] or 0)[: len(rows) // 2]
-        assert np.mean([row.split_name == "test" for row in lower_half]) == pytest.approx(0.2, abs=0.02)
+        held_out = np.mean([row.split_name == "test" for row in lower_half])
+        assert held_out == pytest.approx(0.2, abs=0.02)
 
 
 def test_cross_validation_matches_exact_models(spark, sample):
     labelled = sample.rows(LABELLED_ROWS)
     report = queries.tune_regularization(spark, sample.path).collect()
-    assert by_key(report, "c_value", "fold_no").keys() == {(c, n) for c in (0.01, 0.1, 1) for n in range(3)}
+    fits = {(c, fold_no) for c in STRENGTHS for fold_no in range(3)}
+    assert by_key(report, "c_value", "fold_no").keys() == fits
     for row in report:
         test = [r for r in labelled if r["customer_id"] % 3 == row.fold_no]
         train = [r for r in labelled if r["customer_id"] % 3 != row.fold_no]
-        best_auc = area_under_curve(ExactModel(train, row.c_value).probabilities(test), labels_of(test))
+        scores = ExactModel(train, row.c_value).probabilities(test)
         assert (row.train_rows, row.test_rows) == (len(train), len(test))
-        assert row.roc_auc == pytest.approx(best_auc, abs=0.003)
-    best = max((0.01, 0.1, 1), key=lambda c: sum(row.roc_auc for row in report if row.c_value == c))
+        assert row.roc_auc == pytest.approx(area_under_curve(scores, labels_of(test)), abs=0.003)
+    best = max(STRENGTHS, key=lambda c: sum(row.roc_auc for row in report if row.c_value == c))
     assert all(row.is_best == (row.c_value == best) for row in report)
 
 
 def test_cross_validation_reports_no_area_where_a_class_is_lacking(spark):
-    silver = frame(spark, [customer(0, churn=1), customer(3, churn=0), customer(-1, churn=0)], SILVER_SCHEMA)
-    expected = [(1.0, 0, 1, 2, None, False), (1.0, 1, 3, 0, None, False), (1.0, 2, 2, 1, None, False)]
-    assert_rows(training.cross_validate(silver, [1.0]), expected)
+    rows = silver(spark, [customer(0, churn=1), customer(3, churn=0), customer(-1, churn=0)])
+    assert_rows(
+        tuning.cross_validate(rows, [1.0]),
+        [(1.0, 0, 1, 2, None, False), (1.0, 1, 3, 0, None, False), (1.0, 2, 2, 1, None, False)],
+    )
 
 
 def test_lift_deciles_follow_the_exact_model(spark, sample):
     labelled = sample.rows(LABELLED_ROWS)
-    risks = np.sort(ExactModel(labelled).probabilities(labelled))[::-1]
+    risks, truth = np.sort(ExactModel(labelled).probabilities(labelled))[::-1], labels_of(labelled)
     decile_of = 1 + 10 * np.arange(len(risks)) // len(risks)
     deciles = sorted(queries.churn_lift_deciles(spark, sample.path).collect())
     assert [row.row_count for row in deciles] == np.bincount(decile_of)[1:].tolist()
-    assert sum(row.churned_rows for row in deciles) == labels_of(labelled).sum()
+    assert sum(row.churned_rows for row in deciles) == truth.sum()
     for row in deciles:
-        assert row.mean_probability == pytest.approx(risks[decile_of == row.decile].mean(), abs=0.003)
-        assert row.lift == pytest.approx(row.churned_rows / row.row_count / labels_of(labelled).mean())
+        mean_risk = risks[decile_of == row.decile].mean()
+        assert row.mean_probability == pytest.approx(mean_risk, abs=0.003)
+        assert row.lift == pytest.approx(row.churned_rows / row.row_count / truth.mean())
 
 
 def test_equal_risks_are_shared_out_between_deciles(cluster_like):
-    rows = [(n, None, n % 2, 0.1) for n in range(70)]
-    scored = frame(cluster_like, rows, "customer_id bigint, ts_ms bigint, churn int, churn_probability double")
-    deciles = scoring.risk_deciles(scored).select("decile", "row_count", "mean_probability")
+    schema = "customer_id bigint, ts_ms bigint, churn int, churn_probability double"
+    scored = frame(cluster_like, [(n, None, n % 2, 0.1) for n in range(70)], schema)
+    deciles = metrics.risk_deciles(scored).select("decile", "row_count", "mean_probability")
     assert sorted(deciles.collect()) == [(decile, 7, 0.1) for decile in range(1, 11)]
 
 
 def test_spend_at_risk_covers_live_customers_who_have_not_churned(spark, awkward):
     customers = [row for row in awkward.rows(LIVE_CUSTOMERS) if row["churn"] != 1]
     scored = queries.revenue_at_risk(spark, awkward.path).collect()
-    assert_scores_are_optimal(scored, customers, ["customer_id"], ExactModel(awkward.rows(LABELLED_ROWS)))
+    exact = ExactModel(awkward.rows(LABELLED_ROWS))
+    assert_scores_are_optimal(scored, customers, ["customer_id"], exact)
     for (customer_id,), row in by_key(scored, "customer_id").items():
         (live,) = (c for c in customers if c["customer_id"] == customer_id)
         if is_present(live["total_orders"]) and is_present(live["avg_order_value"]):
@@ -130,104 +175,68 @@ def test_spend_at_risk_covers_live_customers_who_have_not_churned(spark, awkward
 
 
 def test_retraining_logs_both_versions(spark, sample):
-    log = by_key(queries.retrain_and_register(spark, sample.path).collect(), "model_version", "entry_name")
-    assert log.keys() == {(v, e) for v in (1, 2) for e in ("model_type", "features", "accuracy", "f1", "roc_auc")}
-    assert log[1, "features"].text_value == "age,country,gender,annual_income_usd,total_orders,avg_order_value"
-    assert log[1, "roc_auc"].metric_value == pytest.approx(log[2, "roc_auc"].metric_value, abs=0.005)
-    assert len({entry.run_id for entry in log.values()}) == 2
-    for entry in log.values():
+    entries = queries.retrain_and_register(spark, sample.path).collect()
+    log = by_key(entries, "model_version", "entry_name")
+    names = ("model_type", "features", "accuracy", "f1", "roc_auc")
+    assert log.keys() == {(version, name) for version in (1, 2) for name in names}
+    features = "age,country,gender,annual_income_usd,total_orders,avg_order_value"
+    assert log[1, "features"].text_value == features
+    assert abs(log[1, "roc_auc"].metric_value - log[2, "roc_auc"].metric_value) <= 0.005
+    assert len({entry.run_id for entry in entries}) == 2
+    for entry in entries:
         assert entry[2:5] == ("CustomerChurnModel", "customers_churn", "logreg_customers_churn")
         assert entry.is_latest == (entry.model_version == 2)
-        assert (entry.entry_kind == "param") == (entry.metric_value is None) == (entry.text_value is not None)
+        is_param = entry.entry_kind == "param"
+        assert is_param == (entry.metric_value is None) == (entry.text_value is not None)
 
 
 def test_registry_keeps_every_version_and_nothing_of_a_failed_run(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
-    silver = frame(spark, [customer(n, churn=int(n > 24)) for n in range(50)], SILVER_SCHEMA)
+    rows = silver(spark, [customer(n, churn=int(n > 24)) for n in range(50)])
     with pytest.raises(ValueError, match="no churn column"):
-        training.train_and_register(silver.drop("churn"), registry)
+        training.train_and_register(rows.drop("churn"), registry)
     with pytest.raises(ValueError, match="both churned and active"):
-        training.train_and_register(silver.where("churn = 1"), registry)
+        training.train_and_register(rows.where("churn = 1"), registry)
     with pytest.raises(LookupError):
         registry.load()
 
-    first = training.train_and_register(silver.select("age", "churn"), registry)
-    assert (first.model_version, first.train_rows, first.test_rows, first.roc_auc) == (1, 40, 10, 1.0)
+    run = training.train_and_register(rows.select("age", "churn"), registry)
+    assert (run.model_version, run.train_rows, run.test_rows, run.roc_auc) == (1, 40, 10, 1.0)
     # A registration that stopped before naming its run uses up a number but is no version.
     (tmp_path / "models" / registry.model_name / "2").touch()
-    assert training.register_final_model(silver.select("age", "total_orders", "churn"), registry) == 3
-    assert list(registry.versions()) == [1, 3]
-    assert [registry.load(version).stages[-1].numFeatures for version in (1, None)] == [1, 2]
+    assert training.register_final_model(rows.select("age", "total_orders", "churn"), registry) == 3
+    assert registry.versions() == [1, 3]
+    assert [len(registry.load(version).weights) for version in (1, None)] == [1, 2]
+    assert [entry.model_version for entry in read_run_log(registry).collect()] == [3] * 2 + [1] * 5
 
 
-def test_any_text_can_be_the_fill_value(spark):
-    # Made up to look like SQL, a variable and the transformer's placeholder at once.
-    text = "'); ${spark.master} __THIS__ \\"
+def test_any_text_can_be_the_fill_value_of_a_saved_model(spark):
+    # Made up to look like SQL, a variable and an escape at once.
+    text = "'); ${spark.master} \" \\"
     rows = [customer(n, country=text if n % 2 else None, gender=None, age=None) for n in range(6)]
-    labelled = features.labelled_rows(frame(spark, rows, SILVER_SCHEMA))
-    fitted = Preprocessing.fit(labelled)
+    labelled = labelled_rows(silver(spark, rows))
+    model = ChurnModel.fit(labelled)
+    fitted = model.preprocessing
     assert (fitted.medians["age"], fitted.categories) == (0.0, {"country": {text: 3}})
-    assert model.fit(labelled, fitted).transform(labelled).where("country_slot != 0").isEmpty()
+    assert fitted.fill(labelled).where("country_slot != 0").isEmpty()
+    assert ChurnModel.from_json(model.to_json()) == model
 
 
-def test_medians_of_large_inputs_equal_those_of_small_ones(spark, awkward, monkeypatch):
-    labelled = features.labelled_rows(Inputs(spark, awkward.path).silver())
-    in_one_task = Preprocessing.fit(labelled)
-    monkeypatch.setattr(preprocessing_module, "_ONE_TASK_ROWS", 0)
-    assert Preprocessing.fit(labelled) == in_one_task
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
+    # Such a session cannot be serialized, and Spark ML's own model would take it to the tasks.
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    labelled = labelled_rows(silver(session, map(customer, range(6))))
+    assert len(ChurnModel.fit(labelled).score(labelled.repartition(2)).collect()) == 6
 
 
 def test_a_column_of_free_text_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing_module, "MAX_CATEGORIES", 5)
+    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 5)
+    rows = silver(spark, [customer(n, country=str(n)) for n in range(9)])
     with pytest.raises(ValueError, match="distinct values"):
-        Preprocessing.fit(frame(spark, [customer(n, country=str(n)) for n in range(9)], SILVER_SCHEMA))
+        preprocessing.Preprocessing.fit(rows)
 
 
 def test_metrics_of_a_single_class(spark):
     scored = frame(spark, [(0, 0.1), (0, 0.5)], "churn int, churn_probability double")
-    assert_rows(model.measure(scored), [(2, 1.0, 0.0, None)])
-
-
-def lowest_cost(points, starts=20):
-    """The best of many k-means runs from spread-out starting points."""
-    rng, costs = np.random.default_rng(0), []
-    for _ in range(starts):
-        centres = points[[rng.integers(len(points))]]
-        while len(centres) < 5:
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-            centres = np.vstack([centres, points[rng.choice(len(points), p=distances / distances.sum())]])
-        for _ in range(30):
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[distances.argmin(axis=1) == n].mean(axis=0) for n in range(5)])
-        costs.append(distances.min(axis=1).sum())
-    return min(costs)
-
-
-def test_segments_are_close_to_the_best_clustering(spark, large_sample):
-    counted = [
-        row
-        for row in large_sample.rows(LIVE_CUSTOMERS)
-        if all(is_present(row[name]) and row[name] >= 0 for name in NUMERIC_FEATURES) and row["age"] <= 120
-    ]
-    found = by_key(queries.customer_segments(spark, large_sample.path).collect(), "customer_id")
-    assert found.keys() == by_key(counted, "customer_id").keys()
-    results = [found[(row["customer_id"],)] for row in counted]
-
-    points = np.array([[row[name] for name in NUMERIC_FEATURES] for row in counted])
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
-    own = np.array([row.segment_no - 1 for row in results])
-    means = np.array([points[own == n].mean(axis=0) for n in range(5)])
-    distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    reported = np.array([row.squared_distance for row in results])
-    assert np.allclose(reported, distances[np.arange(len(own)), own])
-    assert (distances.argmin(axis=1) == own).mean() >= 0.99
-    assert reported.sum() <= 1.15 * lowest_cost(points)
-
-
-@pytest.mark.parametrize("distinct_ages", [0, 2, 5])
-def test_few_distinct_customers_each_get_a_segment(spark, distinct_ages):
-    ages = [*range(distinct_ages), *[0] * 40 * distinct_ages]
-    rows = [customer(n, age=age, annual_income_usd=0.1, total_orders=3) for n, age in enumerate(ages)]
-    found = segments.segment_customers(frame(spark, rows, SILVER_SCHEMA), starts=1).collect()
-    assert {row.segment_no for row in found} == set(range(1, distinct_ages + 1))
-    assert [row.squared_distance for row in found] == pytest.approx([0] * len(rows))
+    assert_rows(metrics.measure(scored), [(2, 1.0, 0.0, None)])

@@ -23,7 +23,14 @@ from shoplake.silver.build import silver_rows
 from shoplake.sources.inputs import Inputs
 from shoplake.streaming import queries as streaming
 from shoplake.streaming import sql as streaming_sql
-from tests.support import assert_is_quantile, assert_one_record_per_key, assert_rows, assert_same, by_key
+from tests.support import (
+    assert_is_quantile,
+    assert_one_record_per_key,
+    assert_rows,
+    assert_same,
+    by_key,
+    strict_json,
+)
 
 
 def test_raw_view_shows_every_line(spark, tables):
@@ -44,7 +51,8 @@ def test_published_messages_carry_the_eight_fields_in_order(spark, tables):
     sent = ingest.publish_customers(spark, tables.path)
     assert_same(sent.drop("message"), tables.sql(ingest_sql.PUBLISHED_VALUES))
     for row in sent.collect():
-        assert list(json.loads(row.message).items()) == [(name, row[name]) for name in CUSTOMER_FIELDS]
+        fields = [(name, row[name]) for name in CUSTOMER_FIELDS]
+        assert list(json.loads(row.message).items()) == fields
 
 
 def test_compaction_keeps_every_line(spark, tables):
@@ -58,14 +66,12 @@ def test_landed_lines_hold_whole_messages(spark, tables):
     assert_same(landed.drop("data", "folder"), tables.sql(streaming_sql.LANDED_FIELDS))
     sent = tables.rows(f"SELECT msg_value FROM ({bronze_sql.PARSED_TOPIC}) WHERE doc IS NOT NULL")
     lines = landed.collect()
-    assert_rows([(json.loads(line.data),) for line in lines], [(json.loads(m["msg_value"]),) for m in sent])
+    contents = [(json.loads(message["msg_value"]),) for message in sent]
+    assert_rows([(json.loads(line.data),) for line in lines], contents)
     assert all(re.fullmatch(r"customers/\d{4}/\d\d/\d\d/\d\d", line.folder) for line in lines)
 
 
 def test_viewer_indents_json_and_survives_the_rest(spark, tables):
-    def refuse(constant):
-        raise ValueError(constant)
-
     def indents(text):
         return [len(line) - len(line.lstrip(" ")) for line in text.split("\n")]
 
@@ -77,9 +83,10 @@ def test_viewer_indents_json_and_survives_the_rest(spark, tables):
         value = messages[key]["msg_value"]
         assert (shown.topic, shown.msg_key) == (messages[key]["topic"], messages[key]["msg_key"])
         try:
-            content = json.loads((value or b"").decode(), parse_constant=refuse)
+            content = strict_json((value or b"").decode())
         except ValueError:
-            assert (shown.status, shown.pretty_value) == ("empty" if value is None else "unreadable", None)
+            status = "empty" if value is None else "unreadable"
+            assert (shown.status, shown.pretty_value) == (status, None)
         else:
             assert (shown.status, json.loads(shown.pretty_value)) == ("json", content)
             assert indents(shown.pretty_value) == indents(json.dumps(content, indent=2))
@@ -87,7 +94,8 @@ def test_viewer_indents_json_and_survives_the_rest(spark, tables):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"], indirect=True)
 def test_estimated_kpis_differ_only_in_the_customer_count(spark, tables):
-    estimated, exact = gold.approx_customer_kpis(spark, tables.path), tables.sql(gold_sql.CUSTOMER_KPIS)
+    estimated = gold.approx_customer_kpis(spark, tables.path)
+    exact = tables.sql(gold_sql.CUSTOMER_KPIS)
     assert_same(estimated.drop("customers_distinct"), exact.drop_columns("customers_distinct"))
     customers = exact["customers_distinct"][0].as_py()
     assert estimated.first().customers_distinct == pytest.approx(customers, rel=0.03, abs=2)
@@ -116,21 +124,25 @@ def test_capture_lag_percentiles_have_the_right_rank(spark, tables):
 
 
 def test_feature_quantiles_have_the_right_rank(spark, tables):
-    estimated = by_key(ml.approx_feature_quantiles(spark, tables.path).collect(), "country", "feature")
-    exact = by_key(tables.rows(ml_sql.VALUES_BY_COUNTRY), "country", "feature")
+    group = ("country", "feature")
+    estimated = by_key(ml.approx_feature_quantiles(spark, tables.path).collect(), *group)
+    exact = by_key(tables.rows(ml_sql.VALUES_BY_COUNTRY), *group)
     assert estimated.keys() == exact.keys()
     for key, row in estimated.items():
         values = exact[key]["numbers"]
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for percent in (5, 25, 50, 75, 95):
             assert_is_quantile(row[f"p{percent:02}"], values, percent / 100, slack=0.01)
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "awkward"], indirect=True)
 def test_heavy_keys_are_found_and_light_ones_are_not(spark, tables):
-    reported = by_key(ingest.heavy_message_keys(spark, tables.path).collect(), "source_table", "msg_key")
-    exact = by_key(tables.rows(ingest_sql.EXACT_KEY_COUNTS), "source_table", "msg_key")
-    assert {key for key, row in exact.items() if row["messages"] >= 0.01 * row["keyed_messages"]} <= reported.keys()
+    group = ("source_table", "msg_key")
+    reported = by_key(ingest.heavy_message_keys(spark, tables.path).collect(), *group)
+    exact = by_key(tables.rows(ingest_sql.EXACT_KEY_COUNTS), *group)
+    heavy = {key for key, row in exact.items() if row["messages"] >= 0.01 * row["keyed_messages"]}
+    assert heavy <= reported.keys()
     for key, row in reported.items():
         assert row.keyed_messages == exact[key]["keyed_messages"]
         assert exact[key]["messages"] >= 0.005 * row.keyed_messages

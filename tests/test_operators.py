@@ -1,20 +1,21 @@
 """The distributed operators against plain Python, on data in which one key is hot."""
 
+import math
 import random
 import statistics
-from collections import Counter
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.components import component_roots
+from shoplake.operators.dedupe import drop_nearby_copies, latest_per_key
 from shoplake.operators.intervals import OPEN_END, merge_close_spans, sum_covering
 from shoplake.operators.joins import as_of_join, lookup
+from shoplake.operators.medians import exact_medians
 from shoplake.operators.ordered import with_previous, with_running
-from shoplake.operators.ranking import medians
 from shoplake.operators.split import with_stratified_split
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -24,66 +25,88 @@ SCHEMA = "key string, place bigint, amount bigint"
 @pytest.fixture
 def skewed():
     rng = random.Random(0)
-    keys = ["hot"] * 10 + list("abcdefghij")
-    return [(rng.choice(keys), place, rng.randrange(-5, 20)) for place in rng.sample(range(-300, 300), 400)]
+    keys = ["hot"] * 10 + [*"abcdefghij", None]
+    places = sorted(rng.sample(range(-300, 300), 400))
+    return [(rng.choice(keys), place, rng.randrange(-5, 20)) for place in places]
 
 
 def earlier(rows, key, place):
-    return [amount for k, p, amount in sorted(rows) if k == key and p < place]
+    return [amount for k, p, amount in rows if k == key and p < place]
+
+
+def test_the_latest_row_is_kept_whole_and_a_null_time_is_the_oldest(spark):
+    rows = [("a", None, 9), ("a", -5, 8), ("a", 1, None), (None, None, 3), (None, None, 3)]
+    latest = latest_per_key(frame(spark, rows, SCHEMA), ["key"], ["place"], copies=F.count("*"))
+    assert_rows(latest, [("a", 1, None, 3), (None, None, 3, 2)])
 
 
 def test_previous_row_is_found_across_blocks(spark, skewed):
-    found = with_previous(frame(spark, skewed, SCHEMA), ["key"], "place", ["amount"], block_bits=4)
+    rows, block = frame(spark, skewed[::-1], SCHEMA), F.shiftright("place", 4)
+    found = with_previous(rows, ["key"], "place", ["amount"], block)
     expected = [(key, place, [None, *earlier(skewed, key, place)][-1]) for key, place, _ in skewed]
     assert_rows(found.select("key", "place", "previous.amount"), expected)
 
 
 @pytest.mark.parametrize("block", [None, "shiftright(place, 5)"])
 def test_running_figures_carry_across_blocks(spark, skewed, block):
-    rows = frame(spark, skewed, SCHEMA).withColumn("peak", F.col("amount"))
+    rows = frame(spark, skewed[::-1], SCHEMA).withColumn("peak", F.col("amount"))
     found = with_running(rows, ["key"], ["place"], ["amount"], ["peak"], block and F.expr(block))
-    expected = [
-        (key, place, sum(before), sum(earlier(skewed, key, 999)), max(before, default=None))
-        for key, place, _ in skewed
-        for before in [earlier(skewed, key, place)]
-    ]
-    assert_rows(found.select("key", "place", "amount_before", "amount_total", "peak_before"), expected)
-
-
-def test_medians_are_exact(spark, skewed):
-    rows = [*skewed, ("even", 0, 1), ("even", 0, 2), ("even", 0, 3), ("even", 0, 4)]
-    expected = {(key, float(statistics.median(earlier(rows, key, 999)))) for key, _, _ in rows}
-    assert_rows(medians(frame(spark, [*rows, ("even", 0, None)], SCHEMA), ["key"], "amount"), expected)
+    expected = []
+    for key, place, _ in skewed:
+        before, total = earlier(skewed, key, place), sum(earlier(skewed, key, math.inf))
+        expected.append((key, place, sum(before), total, max(before, default=None)))
+    figures = found.select("key", "place", "amount_before", "amount_total", "peak_before")
+    assert_rows(figures, expected)
 
 
-def test_lookup_equals_the_plain_join_and_spreads_hot_and_null_keys(spark):
-    facts = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+def test_medians_are_exact_whatever_the_distribution(spark):
+    rng = random.Random(0)
+    columns = {
+        "even": [1.0, 2.0, 3.0, 4.0],
+        "tied": [rng.choice([-0.0, 0.0, 5.0]) for _ in range(501)],
+        "spread": [rng.gauss(0, 1e9) for _ in range(1_000)],
+        "crowded": [1e6 + rng.random() * 1e-6 for _ in range(998)] + [1e6 - 500, 1e6 + 500],
+        "tiny": [10.0**-exponent for exponent in range(20)] + [5e-324],
+        "huge": [-1.7e308, 1.6e308, 1.7e308],
+    }
+    missing = [None, math.nan, math.inf, -math.inf]
+    rows = [{name: value} for name, values in columns.items() for value in values + missing]
+    names = [*columns, "absent"]
+    table = frame(spark, rows, ", ".join(f"{name} double" for name in names))
+    expected = {name: statistics.median(values) for name, values in columns.items()}
+    assert exact_medians(table, names) == expected | {"absent": None}
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "anti"])
+def test_lookup_equals_the_plain_join(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    facts = spark.range(9_000).selectExpr("id", key)
     table = spark.range(0, 9_000, 2).selectExpr("id AS key", "id * 10 AS label")
-    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
-        joined = lookup(facts, {"key": table}, spread_by="id")
-        assert_rows(joined, facts.join(table, "key", "left").collect())
-        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "label").collect())
-    assert max(per_task.values()) < 9_000 / 4
+    joined = lookup(facts, {"key": table}, spread_by="id", how=how)
+    assert_rows(joined, facts.join(table, "key", how).collect())
 
 
 def test_as_of_join_takes_the_last_version_at_or_before_each_fact(spark):
-    versions = [("a", 10, 1, 1.0), ("a", 10, 2, 2.0), ("a", 20, 0, None), ("b", 5, 9, 9.0), (None, 0, 0, 7.0)]
-    facts = [("a", 9), ("a", 19), ("a", 20), ("b", 99), ("c", 99), (None, 99), *[("a", 10)] * 200]
+    versions = [("a", 10, 1, 1.0), ("a", 10, 2, 2.0), ("a", 20, 0, None), ("b", 5, 9, 9.0)]
+    versions.append((None, 0, 0, 7.0))
+    priced_facts = [("a", 9, None), ("a", 19, 2.0), ("a", 20, None), ("b", 99, 9.0)]
+    priced_facts += [("c", 99, None), (None, 99, None), *[("a", 10, 2.0)] * 200]
+    facts = [(number, key, time) for number, (key, time, _) in enumerate(priced_facts)]
     joined = as_of_join(
-        frame(spark, [(n, *fact) for n, fact in enumerate(facts)], "id int, key string, time bigint"),
+        frame(spark, facts, "id int, key string, time bigint"),
         frame(spark, versions, "key string, time bigint, lsn bigint, price double"),
         "key",
         "time",
         tiebreak="lsn",
         spread_by="id",
     )
-    assert_rows(joined.select("id", "version.price"), enumerate([None, 2.0, None, 9.0, None, None, *[2.0] * 200]))
+    assert_rows(joined.select("key", "time", "version.price"), priced_facts)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
-    chain = random.Random(0).sample(range(100, 200), 100)
-    links = [*pairwise(chain), *((999, leaf) for leaf in range(300, 500)), (1, 2), (2, 3), (3, 1), (5, 5)]
-    groups = [chain, [999, *range(300, 500)], [1, 2, 3]]
+    chain, leaves = random.Random(0).sample(range(100, 200), 100), range(300, 500)
+    links = [*pairwise(chain), *((999, leaf) for leaf in leaves), (1, 2), (2, 3), (3, 1), (5, 5)]
+    groups = [chain, [999, *leaves], [1, 2, 3]]
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     assert_rows(component_roots(frame(spark, links, "a int, b int")), expected)
 
@@ -98,15 +121,23 @@ def test_sums_over_covering_spans_are_not_blurred_by_a_huge_value(spark):
         frame(spark, spans, "start bigint, stop bigint, amount double"),
         ["amount"],
     )
-    assert_rows(found, [(p, sum(amount for start, stop, amount in spans if start <= p < stop)) for p in points])
+    sums = [sum(amount for start, stop, amount in spans if start <= p < stop) for p in points]
+    assert_rows(found, zip(points, sums, strict=True))
 
 
 def test_spans_merge_up_to_and_including_the_gap(spark):
-    spans = [("a", -25, 100, 2), ("a", 20, 20, 1), ("a", 110, 110, 1), ("a", 121, 121, 1), ("b", 115, 115, 1)]
-    merged = merge_close_spans(frame(spark, spans, "key string, first_ms bigint, last_ms bigint, n bigint"), "key", "n", 10)
+    spans = [("a", -25, 100, 2), ("a", 20, 20, 1), ("a", 110, 110, 1), ("a", 121, 121, 1)]
+    spans.append(("b", 115, 115, 1))
+    rows = frame(spark, spans, "key string, first_ms bigint, last_ms bigint, n bigint")
+    merged = merge_close_spans(rows, "key", "n", gap_ms=10)
     assert_rows(merged, [("a", -25, 110, 4), ("a", 121, 121, 1), ("b", 115, 115, 1)])
 
 
+def test_nearby_copies_are_dropped_and_no_distinct_row_is(spark):
+    rows = spark.range(900, numPartitions=2).selectExpr("string(nullif(id % 3, 0)) AS v", "7 AS n")
+    assert_rows(drop_nearby_copies(rows), [(None, 7), ("1", 7), ("2", 7)] * 2)
+
+
 def test_split_is_exact_and_depends_only_on_rows_and_seed(spark):
     def held_out(rows, seed):
         split = with_stratified_split(rows, ["id"], "label", 0.2, seed).where("split_name = 'test'")

@@ -5,56 +5,64 @@ import math
 
 import pytest
 
-from shoplake.quality import rules, validation
-from shoplake.schemas import SILVER_SCHEMA
-from tests.support import customer, frame
+from shoplake.quality import validation
+from shoplake.quality.rules import Between, RowCount, Suite, Unique
+from shoplake.quality.suites import SILVER_SUITE
+from tests.support import customer, frame, silver
 
+TIME_RULES = ("not_null:ts_ms", "between:ts_ms")
 
-def not_passed(rows, suite=rules.SILVER_SUITE):
+
+def not_passed(rows, suite=SILVER_SUITE):
     report = validation.report_rows(validation.evaluate(rows, suite)).collect()
-    assert {rule.suite_passed for rule in report} == {all(rule.status != "failed" for rule in report)}
-    return {f"{rule.rule_name}:{rule.column_name}": rule.status for rule in report if rule.status != "passed"}
+    statuses = {f"{rule.rule_name}:{rule.column_name}": rule.status for rule in report}
+    assert {rule.suite_passed for rule in report} == {"failed" not in statuses.values()}
+    return {rule: status for rule, status in statuses.items() if status != "passed"}
 
 
-@pytest.mark.parametrize(("bad_rows", "expected"), [(1, {}), (2, {"between:age": "failed", "in_set:op": "failed"})])
-def test_a_share_exactly_at_the_threshold_passes(spark, bad_rows, expected):
-    rows = [customer(n, age=121 if n < bad_rows else 120, op="x" if n < bad_rows + 4 else "d") for n in range(100)]
-    assert not_passed(frame(spark, rows, SILVER_SCHEMA)) == expected
+@pytest.mark.parametrize(("bad_rows", "failed"), [(1, []), (2, ["between:age", "in_set:op"])])
+def test_a_share_exactly_at_the_threshold_passes(spark, bad_rows, failed):
+    rows = [
+        customer(n, age=121 if n < bad_rows else 120, op="x" if n < bad_rows + 4 else "d")
+        for n in range(100)
+    ]
+    assert not_passed(silver(spark, rows)) == dict.fromkeys(failed, "failed")
 
 
 def test_missing_values_break_no_value_rule_and_skip_the_rules_on_event_time(spark):
     rows = [customer(n, gender=None, annual_income_usd=math.nan, ts_ms=None) for n in range(3)]
-    assert not_passed(frame(spark, rows, SILVER_SCHEMA)) == {"not_null:ts_ms": "skipped", "between:ts_ms": "skipped"}
+    assert not_passed(silver(spark, rows)) == dict.fromkeys(TIME_RULES, "skipped")
 
 
 def test_one_event_time_switches_its_rules_on(spark):
     rows = [customer(1, ts_ms=-1), customer(2, ts_ms=None)]
-    assert not_passed(frame(spark, rows, SILVER_SCHEMA)) == {"not_null:ts_ms": "failed", "between:ts_ms": "failed"}
+    assert not_passed(silver(spark, rows)) == dict.fromkeys(TIME_RULES, "failed")
 
 
 def test_missing_and_reordered_columns_fail_without_an_error(spark):
-    silver = frame(spark, [customer(1)], SILVER_SCHEMA)
-    assert not_passed(silver.select(*reversed(silver.columns))) == {"columns:*": "failed"}
-    assert not_passed(silver.drop("age", "ts_ms")) == {
+    rows = silver(spark, [customer(1)])
+    assert not_passed(rows.select(*reversed(rows.columns))) == {"columns:*": "failed"}
+    assert not_passed(rows.drop("age", "ts_ms")) == {
         "columns:*": "failed",
         "between:age": "failed",
-        "not_null:ts_ms": "skipped",
-        "between:ts_ms": "skipped",
+        **dict.fromkeys(TIME_RULES, "skipped"),
     }
 
 
 def test_other_suites_can_be_declared(spark):
-    checks = rules.RowCount(high=3), rules.Unique("id"), rules.Unique("name"), rules.Between("id", high=2)
-    products = frame(spark, [(1, "lamp"), (2, "lamp"), (None, None), (None, None)], "id int, name string")
-    assert not_passed(products, rules.Suite("products", checks)) == {"row_count:*": "failed", "unique:name": "failed"}
+    rules = RowCount(high=3), Unique("id"), Unique("name"), Between("id", high=2)
+    rows = [(1, "lamp"), (2, "lamp"), (None, None), (None, None)]
+    verdicts = not_passed(frame(spark, rows, "id int, name string"), Suite("products", rules))
+    assert verdicts == {"row_count:*": "failed", "unique:name": "failed"}
 
 
 def test_a_failed_gate_still_writes_its_report(spark, tmp_path, caplog):
-    silver = frame(spark, [customer(1), customer(1, ts_ms=5), customer(2)], SILVER_SCHEMA)
+    rows = silver(spark, [customer(1), customer(1, ts_ms=5), customer(2)])
     with pytest.raises(validation.QualityGateError, match="unique:customer_id") as raised:
-        validation.enforce_quality(silver, str(tmp_path))
+        validation.enforce_quality(rows, str(tmp_path))
     assert [(rule.considered, rule.unexpected) for rule in raised.value.failures] == [(3, 2)]
     assert '"column": "customer_id"' in caplog.text
     (file,) = tmp_path.glob("part-*")
     report = json.loads(file.read_text())
-    assert (report["suite_name"], report["suite_passed"], len(report["results"])) == ("customers_silver_suite", False, 13)
+    assert len(report.pop("results")) == 13
+    assert report == {"suite_name": "customers_silver_suite", "row_count": 3, "suite_passed": False}

@@ -8,7 +8,7 @@ from shoplake.changes import tables
 from shoplake.functions.clock import HOUR_MS
 from shoplake.gold.kpis import KPI_TYPES, publish_kpis
 from shoplake.ingest.exports import MALFORMED_TABLE, load_exports
-from shoplake.schemas import CSV_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, PRODUCT_FIELDS, SILVER_SCHEMA
+from shoplake.schemas import CSV_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, PRODUCT_FIELDS
 from shoplake.silver import sql as silver_sql
 from shoplake.silver import standing
 from shoplake.sources.database import Database
@@ -16,12 +16,14 @@ from shoplake.sources.inputs import Inputs
 from shoplake.sources.lines import read_lines
 from shoplake.sources.tables import read_table
 from shoplake.sources.versioned import VersionedTable
-from tests.support import NEW_YEAR_MS, assert_rows, assert_same, customer, frame, message
+from tests.support import NEW_YEAR_MS, assert_rows, assert_same, customer, frame, message, silver
 
 
 def test_loading_twice_gives_the_tables_once(spark, tmp_path):
+    # The two malformed lines are made up for the test.
     texts = ["id,name,price", "1,lamp", "2,desk,9,extra", '3,"chair']
-    exports = frame(spark, [("products", "p.csv", n, text) for n, text in enumerate(texts, 1)], CSV_LINE_SCHEMA)
+    lines = [("products", "p.csv", line_no, text) for line_no, text in enumerate(texts, start=1)]
+    exports = frame(spark, lines, CSV_LINE_SCHEMA)
     database = Database.embedded(spark)
     load_exports(exports, str(tmp_path))
     loaded = load_exports(exports, str(tmp_path), database)
@@ -33,28 +35,34 @@ def test_loading_twice_gives_the_tables_once(spark, tmp_path):
 
 def test_backfill_replaces_only_the_hours_that_it_writes(spark, tmp_path):
     def backfill(*hours):
-        messages = [message(n, {"n": n}, NEW_YEAR_MS + hour * HOUR_MS) for n, hour in enumerate(hours)]
+        times = [NEW_YEAR_MS + hour * HOUR_MS for hour in hours]
+        messages = [message(n, {"n": n}, sent_ms) for n, sent_ms in enumerate(times)]
         return files.backfill_by_hour(frame(spark, messages, MESSAGE_SCHEMA), str(tmp_path))
 
     backfill(0, 0, 1, 1)
-    assert_rows(backfill(1).select("hour_prefix", "line_count"), [("2026/01/01/00", 2), ("2026/01/01/01", 1)])
-    (line,) = read_lines(spark, str(tmp_path)).where("file_path LIKE 'customers/2026/01/01/01/%'").collect()
-    assert json.loads(line.line_text) == {"topic": "customers", "kafka_ts": NEW_YEAR_MS + HOUR_MS, "data": {"n": 0}}
+    stored_hours = backfill(1).select("hour_prefix", "line_count")
+    assert_rows(stored_hours, [("2026/01/01/00", 2), ("2026/01/01/01", 1)])
+    lines = read_lines(spark, str(tmp_path))
+    (line,) = lines.where("file_path LIKE 'customers/2026/01/01/01/%'").collect()
+    expected = {"topic": "customers", "kafka_ts": NEW_YEAR_MS + HOUR_MS, "data": {"n": 0}}
+    assert json.loads(line.line_text) == expected
 
 
 def test_compacting_twice_stores_each_line_once_and_splits_a_large_day(cluster_like, tmp_path):
-    lines = [(f"customers/2026/01/05/{n % 24:02}/a.jsonl", n, f" line {n % 50} ü\t") for n in range(300)]
+    folder = "customers/2026/01/05"
+    lines = [(f"{folder}/{n % 24:02}/a.jsonl", n, f" line {n % 50} ü\t") for n in range(300)]
+    bronze = frame(cluster_like, lines, LINE_SCHEMA)
     for _ in range(2):
-        (day,) = files.compact(frame(cluster_like, lines, LINE_SCHEMA), str(tmp_path), file_bytes=500).collect()
+        (day,) = files.compact(bronze, str(tmp_path), file_bytes=500).collect()
     assert 1 < day.files_after < day.files_before == 24
-    stored = read_lines(cluster_like, str(tmp_path)).where("file_path LIKE 'customers/2026/01/05/%'")
+    stored = read_lines(cluster_like, str(tmp_path)).where(f"file_path LIKE '{folder}/%'")
     assert_rows(stored.select("line_text"), [line[2:] for line in lines])
 
 
 def test_gold_is_one_record_that_spells_out_null_figures(spark, tmp_path):
-    silver = frame(spark, [customer(n, ts_ms=None) for n in range(20)], SILVER_SCHEMA)
+    rows = silver(spark, [customer(n, ts_ms=None) for n in range(20)])
     for _ in range(2):
-        publish_kpis(silver, str(tmp_path))
+        publish_kpis(rows, str(tmp_path))
     (file,) = tmp_path.glob("part-*")
     record = json.loads(file.read_text())
     assert (list(record), record["rows_total"], record["min_ts_ms"]) == (list(KPI_TYPES), 20, None)

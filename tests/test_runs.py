@@ -7,17 +7,18 @@ from unittest.mock import Mock, patch
 import pytest
 
 from shoplake.functions.sql import integer
+from shoplake.ingest.publish import publish
 from shoplake.ingest.sql import PUBLISHED_VALUES, REJECTED_ROWS, export_rows
 from shoplake.plans import queries, runs, sql
 from shoplake.plans.lake import Lake
 from shoplake.plans.steps import Steps
-from shoplake.schemas import CUSTOMER_FIELDS, LINE_SCHEMA
+from shoplake.schemas import CSV_LINE_SCHEMA, CUSTOMER_FIELDS, LINE_SCHEMA
 from tests.support import assert_same, customer, frame
 
 
 def bronze_of(spark, customers):
     texts = [json.dumps({"ts_ms": row["ts_ms"], "op": row["op"], "data": row}) for row in customers]
-    return frame(spark, [("customers/a.jsonl", n, text) for n, text in enumerate(texts)], LINE_SCHEMA)
+    return frame(spark, [("a.jsonl", n, text) for n, text in enumerate(texts)], LINE_SCHEMA)
 
 
 def test_a_failed_step_is_retried_once_after_two_minutes(spark, tmp_path, retry_sleep):
@@ -42,12 +43,12 @@ def test_hourly_run_stops_at_a_final_failure_and_resumes_there(spark, tmp_path):
     lake, bronze = Lake.under(spark, str(tmp_path)), bronze_of(spark, map(customer, range(20)))
     with patch.object(Lake, "publish_gold", side_effect=OSError) as gold, pytest.raises(OSError):
         runs.run_hourly(bronze, lake, "run", retry_delay_seconds=0)
-    assert (gold.call_count, lake.registry.versions()) == (2, {})
+    assert (gold.call_count, lake.registry.versions()) == (2, [])
 
     result = runs.run_hourly(bronze.limit(0), lake, "run", retry_delay_seconds=0).first()
     assert (result.rows_total, result.train_rows, result.test_rows) == (20, 16, 4)
     assert runs.run_hourly(bronze, lake, "run").first() == result
-    assert list(lake.registry.versions()) == [1]
+    assert lake.registry.versions() == [1]
 
 
 def test_a_failed_gate_leaves_earlier_gold_and_models_alone(spark, tmp_path):
@@ -63,7 +64,25 @@ def test_a_failed_gate_leaves_earlier_gold_and_models_alone(spark, tmp_path):
         ("failed", 13, "between:age,unique:customer_id"),
         *[("skipped", None, None)] * 2,
     ]
-    assert (set(Path(lake.gold_path).iterdir()), list(lake.registry.versions())) == (gold_files, [1])
+    assert (set(Path(lake.gold_path).iterdir()), lake.registry.versions()) == (gold_files, [1])
+
+
+def test_chains_with_the_same_run_id_do_not_take_over_each_others_steps(spark, tmp_path):
+    lake, versions = Lake.under(spark, str(tmp_path)), [customer(1, ts_ms=n) for n in range(3)]
+    with patch.object(Lake, "train_model", return_value={}):
+        runs.run_hourly(bronze_of(spark, versions[:1]), lake, "run")
+    assert runs.run_gated(bronze_of(spark, versions), lake, "run").first().row_count == 3
+
+
+def test_a_run_that_fails_after_publishing_sends_nothing_twice(spark, tmp_path):
+    def publish_and_fail(*arguments):
+        publish(*arguments)
+        raise OSError
+
+    exports = frame(spark, [("customers", "a.csv", 2, "1,200,North,Male,1,1,1,0")], CSV_LINE_SCHEMA)
+    with patch.object(runs, "publish", publish_and_fail):
+        result = runs.run_end_to_end(exports, Lake.under(spark, str(tmp_path))).first()
+    assert (result.loaded_rows, result.sent_rows, result.bronze_rows) == (1, 1, 1)
 
 
 def test_end_to_end_run_counts_every_layer(spark, tables, sample):

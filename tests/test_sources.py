@@ -1,5 +1,6 @@
 """Files, topics, databases and stored tables."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,8 @@ from shoplake.schemas import MESSAGE_SCHEMA
 from shoplake.session import object_store_settings
 from shoplake.sources.database import Database
 from shoplake.sources.lines import read_exports, read_lines
-from shoplake.sources.scratch import run_folder
+from shoplake.sources.scratch import materialize, run_folder, working_tables
+from shoplake.sources.storage import exists
 from shoplake.sources.tables import read_table, replace_table
 from shoplake.sources.topics import FolderTopic, from_kafka_columns, open_topic
 from shoplake.sources.versioned import VersionedTable
@@ -40,7 +42,8 @@ def test_exports_are_read_line_by_line_with_one_header_per_dataset(spark, tmp_pa
     write(tmp_path / "all exports/products.csv", "\r\n".join(["id,name,price", *odd_lines]))
     write(tmp_path / "all exports/orders/a.csv", "id,quantity\n1,2\n")
     write(tmp_path / "all exports/orders/b.csv", "other,names\n3,4\n")
-    lines = read_exports(spark, str(tmp_path / "all exports")).orderBy("file_path", "line_no").collect()
+    exports = read_exports(spark, str(tmp_path / "all exports"))
+    lines = exports.orderBy("file_path", "line_no").collect()
     assert [(line.dataset, line.line_no == 1, line.line_text) for line in lines] == [
         *[("orders", True, "id,quantity"), ("orders", False, "1,2"), ("orders", False, "3,4")],
         *[("products", True, "id,name,price"), *(("products", False, text) for text in odd_lines)],
@@ -63,8 +66,8 @@ def test_a_failed_commit_leaves_the_old_version_readable(spark, tmp_path):
     (tmp_path / "v000000007").mkdir()
     assert_rows(read_table(spark, str(tmp_path)), [(0,), (1,), (2,)])
 
-    stored = table.commit(table.read().where("id = 1").withColumn("action", F.lit("kept")), labels=["action"])
-    assert_rows(stored, [(1, "kept")])
+    kept = table.read().where("id = 1").withColumn("action", F.lit("kept"))
+    assert_rows(table.commit(kept, labels=["action"]), [(1, "kept")])
     assert_rows(read_table(spark, str(tmp_path)), [(1,)])
 
 
@@ -85,19 +88,31 @@ def test_versions_are_not_mixed_into_a_plain_table(spark, tmp_path):
 
 def test_working_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
     assert run_folder(spark, "a").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         run_folder(cluster, "a")
     with pytest.raises(RuntimeError, match="spark.shoplake.jdbc.url"):
         Database.embedded(cluster)
 
 
+def test_working_tables_are_removed_with_their_block_and_no_others_are(spark):
+    outside = materialize(spark.range(1), "outside")
+    with working_tables(spark):
+        inside = materialize(spark.range(2), "inside")
+        assert inside.count() == 2
+    assert not any(exists(spark, file) for file in inside.inputFiles())
+    assert outside.count() == 1
+
+
 def test_sending_to_a_folder_topic_continues_its_offsets(spark, tmp_path):
     topic = open_topic(str(tmp_path / "topic"))
+    numbers = spark.range(10, numPartitions=2)
     for _ in range(2):
-        topic.send(spark.range(10, numPartitions=2).selectExpr("'customers' AS topic", "string(id) AS msg_value"))
+        topic.send(numbers.selectExpr("'customers' AS topic", "string(id) AS msg_value"))
     assert isinstance(topic, FolderTopic)
-    assert_rows(topic.read(spark).select("partition_no", "msg_offset"), [(p, n) for p in range(2) for n in range(10)])
+    positions = topic.read(spark).select("partition_no", "msg_offset")
+    assert_rows(positions, product(range(2), range(10)))
 
 
 def test_kafka_topics_are_read_from_the_start_with_the_callers_options():
@@ -113,8 +128,11 @@ def test_kafka_topics_are_read_from_the_start_with_the_callers_options():
 
 
 def test_kafka_records_take_the_message_columns(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    renamed = from_kafka_columns(frame(spark, [(b"7", b"{}", "customers", 2, 40, moment(5))], schema))
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
+    records = frame(spark, [(b"7", b"{}", "customers", 2, 40, moment(5))], schema)
+    renamed = from_kafka_columns(records)
     expected = frame(spark, [message(40, {}, 5, partition=2, key="7")], MESSAGE_SCHEMA)
     assert (renamed.dtypes, renamed.collect()) == (expected.dtypes, expected.collect())
 
@@ -130,7 +148,8 @@ def test_a_replaced_database_table_is_extracted_in_even_slices(spark):
 
 
 def test_a_foreign_database_table_is_extracted_whole(spark):
-    database, ids = Database.embedded(spark), [(text,) for text in [*map(str, range(25)), "7 ", "C-1x", "", None]]
+    database = Database.embedded(spark)
+    ids = [(text,) for text in [*map(str, range(25)), "7 ", "C-1x", "", None]]
     frame(spark, ids, "customer_id string").write.jdbc(database.url, "people")
     assert_rows(database.extract(spark, "people", ["customer_id"]), ids)
 
@@ -139,7 +158,8 @@ def test_connection_settings_come_from_the_session(spark):
     # The credentials are made up for the test.
     session = spark.newSession()
     assert Database.from_session(session) is None
-    for key, value in {"url": "jdbc:x", "user": "shop", "password": "made-up", "connections": "2"}.items():
+    connection = {"url": "jdbc:x", "user": "shop", "password": "made-up", "connections": "2"}
+    for key, value in connection.items():
         session.conf.set(f"spark.shoplake.jdbc.{key}", value)
     database = Database.from_session(session)
     assert database == Database("jdbc:x", {"user": "shop", "password": "made-up"}, 2)

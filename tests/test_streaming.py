@@ -2,13 +2,14 @@
 
 import json
 import random
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from shoplake.bronze.records import landed_messages
+from shoplake.functions.clock import HOUR_MS, MINUTE_MS
 from shoplake.gold.kpis import KPI_TYPES
 from shoplake.gold.sql import CUSTOMER_KPIS
 from shoplake.ml.registry import ModelRegistry
@@ -20,15 +21,15 @@ from shoplake.sources.inputs import TABLE_SCHEMAS, Inputs
 from shoplake.sources.lines import read_lines
 from shoplake.sources.tables import read_table
 from shoplake.sources.topics import FolderTopic, union_sources
+from shoplake.sources.versioned import VersionFolders
 from shoplake.streaming import customers, feeds, late_cutoff, orders, sql
 from shoplake.streaming.runner import UNTIL_DRAINED, await_all
+from shoplake.streaming.running_table import RunningTable, TableWriter
 from tests.support import (
-    NEW_YEAR_MS,
     assert_one_record_per_key,
     assert_rows,
     assert_same,
     change,
-    frame,
     message,
     write_rows,
 )
@@ -64,34 +65,59 @@ def interrupted(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "topics", "read", "expected"),
+    ("job", "read", "expected"),
     [
-        (customers.keep_latest_customers, ["customer_topic"], customers.read_latest_customers, sql.LATEST_CUSTOMERS),
-        (customers.keep_hourly_quality, ["customer_topic"], customers.read_hourly_quality, sql.HOURLY_QUALITY),
-        (orders.mirror_orders, ["order_cdc"], orders.read_order_mirror, sql.ORDER_MIRROR),
-        (orders.keep_product_units, ["order_cdc"], orders.read_product_units, sql.PRODUCT_UNITS),
-        (orders.keep_order_sessions, ["order_cdc"], orders.read_order_sessions, sql.ORDER_SESSIONS),
-        (orders.match_signup_orders, ["customer_cdc", "order_cdc"], read_table, sql.SIGNUP_ORDERS),
+        (customers.keep_latest_customers, customers.read_latest_customers, sql.LATEST_CUSTOMERS),
+        (customers.keep_hourly_quality, customers.read_hourly_quality, sql.HOURLY_QUALITY),
     ],
-    ids=["latest", "quality", "mirror", "units", "sessions", "signups"],
+    ids=["latest", "quality"],
 )
-def test_table_survives_a_crash(spark, awkward, interrupted, job, topics, read, expected):
-    assert_same(read(spark, interrupted(job, *topics)), awkward.sql(expected))
+def test_customer_table_survives_a_crash(spark, awkward, interrupted, job, read, expected):
+    assert_same(read(spark, interrupted(job, "customer_topic")), awkward.sql(expected))
+
+
+@pytest.mark.parametrize(
+    ("job", "read", "expected"),
+    [
+        (orders.mirror_orders, orders.read_order_mirror, sql.ORDER_MIRROR),
+        (orders.keep_product_units, orders.read_product_units, sql.PRODUCT_UNITS),
+        (orders.keep_order_sessions, orders.read_order_sessions, sql.ORDER_SESSIONS),
+    ],
+    ids=["mirror", "units", "sessions"],
+)
+def test_order_table_survives_a_crash(spark, awkward, interrupted, job, read, expected):
+    assert_same(read(spark, interrupted(job, "order_cdc")), awkward.sql(expected))
+
+
+def test_signup_matches_survive_a_crash(spark, awkward, interrupted):
+    table = interrupted(orders.match_signup_orders, "customer_cdc", "order_cdc")
+    assert_same(read_table(spark, table), awkward.sql(sql.SIGNUP_ORDERS))
 
 
 def test_change_counts_survive_a_crash(spark, awkward, interrupted):
     def job(*arguments, trigger):
         *topics, path = arguments
-        return orders.keep_change_counts(union_sources(dict(zip(CHANGE_FIELDS, topics, strict=True))), path, trigger)
+        messages = union_sources(dict(zip(CHANGE_FIELDS, topics, strict=True)))
+        return orders.keep_change_counts(messages, path, trigger)
 
-    assert_same(orders.read_change_counts(spark, interrupted(job, *CHANGE_FIELDS)), awkward.sql(sql.CHANGE_COUNTS))
+    counts = orders.read_change_counts(spark, interrupted(job, *CHANGE_FIELDS))
+    assert_same(counts, awkward.sql(sql.CHANGE_COUNTS))
 
 
 def test_unpacked_changes_survive_a_crash(spark, awkward, interrupted):
     def job(messages, path, trigger):
         return feeds.unpack_changes(messages, PRODUCT_FIELDS, path, trigger=trigger)
 
-    assert_same(read_table(spark, interrupted(job, "product_cdc")), awkward.sql(sql.PRODUCT_AFTER_IMAGES))
+    rows = read_table(spark, interrupted(job, "product_cdc"))
+    assert_same(rows, awkward.sql(sql.PRODUCT_AFTER_IMAGES))
+
+
+def test_the_viewer_survives_a_crash(spark, awkward, interrupted):
+    def job(messages, path, trigger):
+        return feeds.view_topics(union_sources({"products": messages}), path, "parquet", trigger)
+
+    shown = read_table(spark, interrupted(job, "product_cdc")).select("partition_no", "msg_offset")
+    assert_same(shown, awkward.sql("SELECT partition_no, msg_offset FROM product_cdc"))
 
 
 def test_silver_survives_a_crash(spark, awkward, interrupted):
@@ -100,11 +126,13 @@ def test_silver_survives_a_crash(spark, awkward, interrupted):
 
 
 def test_gold_survives_a_crash(spark, awkward, interrupted, tmp_path):
+    gold_path = str(tmp_path / "gold")
+
     def job(silver, path, trigger):
-        return customers.keep_gold_record(silver, str(tmp_path / "gold"), path, trigger)
+        return customers.keep_gold_record(silver, gold_path, path, trigger)
 
     interrupted(job, "customer_profiles")
-    assert_same(spark.read.json(str(tmp_path / "gold"), ddl(KPI_TYPES)), awkward.sql(CUSTOMER_KPIS))
+    assert_same(spark.read.json(gold_path, ddl(KPI_TYPES)), awkward.sql(CUSTOMER_KPIS))
 
 
 def test_scores_survive_a_crash(spark, awkward, interrupted, tmp_path):
@@ -114,79 +142,119 @@ def test_scores_survive_a_crash(spark, awkward, interrupted, tmp_path):
     def job(requests, path, trigger):
         return customers.score_request_stream(requests, registry, path, trigger=trigger)
 
-    answered = read_table(spark, interrupted(job, "scoring_requests")).select("request_id", "record_no", "sent_ms")
-    assert_same(answered, awkward.sql(REQUEST_RECORDS).select(answered.columns))
+    answers = read_table(spark, interrupted(job, "scoring_requests"))
+    columns = ["request_id", "record_no", "sent_ms"]
+    assert_same(answers.select(columns), awkward.sql(REQUEST_RECORDS).select(columns))
 
 
-def test_landing_survives_a_crash_and_accounts_for_every_message(spark, awkward, interrupted, tmp_path):
+def test_landing_survives_a_crash_and_loses_no_message(spark, awkward, interrupted, tmp_path):
+    unreadable_path = str(tmp_path / "unreadable")
+
     def job(messages, path, trigger):
-        return feeds.land_topic(messages, path, str(tmp_path / "unreadable"), flush_rows=50, trigger=trigger)
+        return feeds.land_topic(messages, path, unreadable_path, flush_rows=50, trigger=trigger)
 
     lines = read_lines(spark, interrupted(job, "customer_topic"))
     assert_same(landed_messages(lines).drop("data", "folder"), awkward.sql(sql.LANDED_FIELDS))
     assert max(file["count"] for file in lines.groupBy("file_path").count().collect()) == 50
-    set_aside = read_table(spark, str(tmp_path / "unreadable")).count()
+    set_aside = read_table(spark, unreadable_path).count()
     assert lines.count() + set_aside == len(awkward.sql("SELECT * FROM customer_topic"))
 
 
-def test_a_large_table_takes_deltas_and_folds_them_in(spark, tmp_path):
-    table = replace(orders.PRODUCT_UNITS, rewrite_bytes=0, max_deltas=2, reader_grace_seconds=0)
-    one_unit = frame(spark, [("lamp", 1, 0, 1)], table.schema)
-    table.batch_writer(spark, str(tmp_path))(one_unit, 0)
+def test_a_large_table_is_kept_in_few_parts_and_seldom_rewritten(spark, tmp_path):
+    def add_up(rows):
+        return rows.selectExpr("sum(units) AS units")
+
+    table = RunningTable("units bigint", add_up, rewrite_bytes=0, reader_grace_seconds=0)
+    path, one_unit = str(tmp_path), spark.range(1).selectExpr("1L AS units")
+    TableWriter(table, spark, path).store(one_unit, 0)
 
-    store = table.batch_writer(spark, str(tmp_path))
-    for batch_id in (1, 1, 2):
-        store(one_unit, batch_id)
-    assert sorted(f.name for f in tmp_path.iterdir()) == ["v000000000", "v000000001-delta", "v000000002-delta"]
-    assert_rows(table.read(spark, str(tmp_path)), [("lamp", 3, 0, 3)])
+    writer, oldest_parts = TableWriter(table, spark, path), set()
+    for batch_id in (1, 1, 2, 3, 3, 4, 5, 6):
+        writer.store(one_unit, batch_id)
+        assert_rows(table.read(spark, path), [(batch_id + 1,)])
+        parts = VersionFolders(spark, path).live()
+        assert len(parts) <= 3
+        oldest_parts.add(parts[0])
+    assert 1 < len(oldest_parts) <= 4
+    # The outdated parts are gone, except for the one that another run wrote.
+    outdated = [version for version in VersionFolders(spark, path).all() if version not in parts]
+    assert [version.number for version in outdated] == [0]
 
-    store(one_unit, 3)
-    assert sorted(f.name for f in tmp_path.iterdir()) == ["v000000000", "v000000003"]
-    assert_rows(table.read(spark, str(tmp_path)), [("lamp", 4, 0, 4)])
+
+def test_small_batches_are_merged_with_each_other_and_not_with_a_large_table(spark, tmp_path):
+    table, path = RunningTable("id bigint", DataFrame.distinct, rewrite_bytes=20_000), str(tmp_path)
+    writer = TableWriter(table, spark, path)
+    writer.store(spark.range(50_000), 0)
+    for batch_id in (1, 2, 3):
+        writer.store(spark.range(49_999, 50_000 + batch_id), batch_id)
+    parts = VersionFolders(spark, path).live()
+    assert [(part.since, part.number) for part in parts] == [(0, 0), (1, 3)]
+    assert table.read(spark, path).count() == 50_003
 
 
 def test_a_closed_hour_never_changes_and_leaves_the_state(cluster_like, tmp_path):
     spark, topic, folder = cluster_like, tmp_path / "topic", tmp_path / "hours"
 
     def deliver(*arrivals):
+        """Send (partition, offset, minute); get each hour's (is_closed, on time, late)."""
         messages = [
-            message(offset, {"churn": 1}, NEW_YEAR_MS + minute * 60_000, partition)
+            message(offset, {"churn": 1}, minute * MINUTE_MS, partition)
             for partition, offset, minute in arrivals
         ]
         write_rows(topic / f"{arrivals[0][1]}.parquet", messages, MESSAGE_SCHEMA)
         stream = FolderTopic(str(topic)).stream(spark)
-        await_all(late_cutoff.close_hours(stream, str(folder), max_lag_minutes=300, trigger=UNTIL_DRAINED))
+        await_all(late_cutoff.close_hours(stream, str(folder), 60, 300, UNTIL_DRAINED))
         forget_last_commit(folder)
         return {
-            (hour.hour_start_ms - NEW_YEAR_MS) // 3_600_000: (hour.is_closed, hour.messages, hour.late_messages)
+            hour.hour_start_ms // HOUR_MS: (hour.is_closed, hour.messages, hour.late_messages)
             for hour in late_cutoff.read_hourly_figures(spark, str(folder)).collect()
         }
 
     # Partition 0 moves past the first hour's allowance, but partition 1 keeps that hour open.
-    assert deliver((0, 1, 10), (0, 2, 120), (0, 3, 59), (1, 1, 20)) == {0: (False, 2, 1), 2: (False, 1, 0)}
+    hours = deliver((0, 1, 10), (0, 2, 120), (0, 3, 59), (1, 1, 20))
+    assert hours == {0: (False, 2, 1), 2: (False, 1, 0)}
     # Partition 1 falls too far behind to be waited for.
-    assert deliver((1, 4, 30), (0, 4, 430)) == {0: (True, 3, 1), 2: (False, 1, 0), 7: (False, 1, 0)}
+    hours = deliver((1, 4, 30), (0, 4, 430))
+    assert hours == {0: (True, 3, 1), 2: (False, 1, 0), 7: (False, 1, 0)}
     # Not even a new partition reopens the hour.
-    assert deliver((2, 5, 40), (1, 5, 130)) == {0: (True, 3, 2), 2: (False, 2, 0), 7: (False, 1, 0)}
+    hours = deliver((2, 5, 40), (1, 5, 130))
+    assert hours == {0: (True, 3, 2), 2: (False, 2, 0), 7: (False, 1, 0)}
+    # Partition 0 has kept its clock through a batch without any of its messages.
+    hours = deliver((0, 6, 130))
+    assert hours == {0: (True, 3, 2), 2: (False, 2, 1), 7: (False, 1, 0)}
 
     late = late_cutoff.read_late_messages(spark, str(folder))
-    assert_rows(late.select("partition_no", "msg_offset"), [(0, 3), (2, 5)])
+    assert_rows(late.select("partition_no", "msg_offset"), [(0, 3), (2, 5), (0, 6)])
     assert spark.read.parquet(str(folder / "state" / "0" / "open")).count() == 2
 
 
+def stream_of(spark, folder, *values):
+    messages = [message(*numbered) for numbered in enumerate(values)]
+    write_rows(folder / "0.parquet", messages, MESSAGE_SCHEMA)
+    return FolderTopic(str(folder)).stream(spark)
+
+
 def test_changes_can_be_shown_on_the_console_without_the_empty_ones(spark, tmp_path):
-    values = [change("c", 1, {"id": "desk-lamp"}), change("d", 2, before={"id": "desk-lamp"}), None]
-    write_rows(tmp_path / "topic" / "0.parquet", [message(*pair) for pair in enumerate(values)], MESSAGE_SCHEMA)
-    stream = FolderTopic(str(tmp_path / "topic")).stream(spark)
-    query = feeds.unpack_changes(stream, ["id"], str(tmp_path / "sink"), "console", True, UNTIL_DRAINED)
+    lamp = {"id": "desk-lamp"}
+    values = [change("c", 1, lamp), change("d", 2, before=lamp), None]
+    stream, sink = stream_of(spark, tmp_path / "topic", *values), str(tmp_path / "sink")
+    query = feeds.unpack_changes(stream, ["id"], sink, "console", True, UNTIL_DRAINED)
     await_all(query)
     progress = json.loads(query.lastProgress.json)
     assert (progress["numInputRows"], progress["sink"]["numOutputRows"]) == (3, 1)
 
 
+def test_a_stream_does_not_hide_the_files_that_a_folder_already_holds(spark, tmp_path):
+    stream = stream_of(spark, tmp_path / "topic", {})
+    (tmp_path / "used" / "customers").mkdir(parents=True)
+    for bronze, unreadable in (("used", "new"), ("new", "used")):
+        with pytest.raises(ValueError, match="use a new folder"):
+            feeds.land_topic(stream, str(tmp_path / bronze), str(tmp_path / unreadable))
+    assert spark.streams.active == []
+
+
 def test_one_failing_query_stops_the_others(spark, tmp_path):
-    write_rows(tmp_path / "topic" / "0.parquet", [message(1, {})], MESSAGE_SCHEMA)
-    stream = FolderTopic(str(tmp_path / "topic")).stream(spark)
+    stream = stream_of(spark, tmp_path / "topic", {})
     healthy = feeds.unpack_changes(stream, ["id"], str(tmp_path / "healthy"))
     broken_input = stream.selectExpr("binary(raise_error(topic)) AS msg_value")
     with pytest.raises(StreamingQueryException):
