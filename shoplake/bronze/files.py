@@ -56,7 +56,7 @@ def backfill_by_hour(messages: Messages, bronze_path: str) -> DataFrame:
     )
 
 
-def compact(bronze: BronzeLines, target_path: str, file_bytes: int = 256 << 20) -> DataFrame:
+def compact(bronze: BronzeLines, target_path: str, file_bytes: int = 128 << 20) -> DataFrame:
     """Rewrite each day's small bronze files as files of about `file_bytes`, and measure the result.
 
     Blank lines are dropped and all others are kept as they are. A rerun replaces the days that it
@@ -76,8 +76,11 @@ def compact(bronze: BronzeLines, target_path: str, file_bytes: int = 256 << 20)
         .repartition("day_folder", "file_no")
         .drop("file_no")
     )
-    # An empty folder name is stored as Spark's null partition, and read back as null.
-    stored = _replace_folders(dealt, target_path, ("day_folder",)).fillna({"day_folder": ""})
+    stored = _replace_folders(dealt, target_path, ("day_folder",))
+    return days.drop("files_needed").join(_measure_days(stored), "day_folder")
+
+
+def _measure_days(stored: DataFrame) -> DataFrame:
     texts = (
         stored.groupBy("day_folder", "value")
         .agg(F.count("*").alias("copies"))
@@ -89,7 +92,7 @@ def compact(bronze: BronzeLines, target_path: str, file_bytes: int = 256 << 20)
         )
     )
     files = stored.groupBy("day_folder").agg(F.count_distinct("file_name").alias("files_after"))
-    return days.drop("files_needed").join(texts, "day_folder").join(files, "day_folder")
+    return texts.join(files, "day_folder")
 
 
 def _replace_folders(lines: DataFrame, path: str, levels: tuple[str, ...]) -> DataFrame:
@@ -101,4 +104,5 @@ def _replace_folders(lines: DataFrame, path: str, levels: tuple[str, ...]) -> Da
     if not any(name.startswith(f"{levels[0]}=") for name in list_names(spark, path)):
         return literal_rows(spark, [], text_ddl(("value", *levels, "file_name")))
     stored = spark.read.schema(text_ddl(("value", *levels))).text(path, lineSep="\n")
-    return stored.select("*", "_metadata.file_name")
+    # An empty folder name is stored as Spark's null partition, and read back as null.
+    return stored.select("*", "_metadata.file_name").fillna("", list(levels))

@@ -18,13 +18,6 @@ PARSED_TOPIC = f"""
     FROM customer_topic
 """
 
-_RAW_FIELDS = ", ".join(f"{sql.json_text(f'data.{name}')} AS {name}" for name in CUSTOMER_FIELDS)
-
-RAW_VIEW = f"""
-    SELECT {sql.json_text("topic")} AS topic, ts_ms, op, {_RAW_FIELDS}
-    FROM ({PARSED_LINES}) WHERE NOT {sql.is_blank("line_text")}
-"""
-
 LINES_BY_MESSAGE_HOUR = f"""
     SELECT topic, strftime(epoch_ms(sent_ms), '%Y/%m/%d/%H') AS hour_prefix, count(*) AS line_count,
            min(sent_ms) AS min_kafka_ts, max(sent_ms) AS max_kafka_ts

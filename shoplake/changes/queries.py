@@ -43,7 +43,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exported orders as a table, and bring it up to date from the change topic."""
     inputs = Inputs(spark, data_dir)
     table = VersionedTable(spark, run_folder(spark, "orders"))
-    tables.store_exported_orders(inputs.read("csv_lines"), table)
+    tables.store_exported_orders(inputs.exports(), table)
     return tables.merge_orders(table, inputs.messages("order_cdc"))
 
 

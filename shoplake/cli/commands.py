@@ -94,6 +94,7 @@ COMMANDS = {
     "model-tune": tuning.cross_validate,
     "model-runs": registry.read_run_log,
     "model-score": scoring.answer_requests,
+    "model-ask": scoring.answer_payload,
     "model-explain": scoring.explain_requests,
     "model-check-requests": scoring.check_requests,
     "model-spend-at-risk": scoring.publish_spend_at_risk,

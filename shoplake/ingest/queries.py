@@ -12,18 +12,18 @@ from shoplake.sources.topics import FolderTopic, union_sources
 
 def load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three CSV exports into all-text tables, and return the rows of all three."""
-    lines = Inputs(spark, data_dir).read("csv_lines")
+    lines = Inputs(spark, data_dir).exports()
     return exports.load_exports(lines, run_folder(spark, "tables"))
 
 
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that loading sets aside, with their place and fault."""
-    return exports.malformed_lines(Inputs(spark, data_dir).read("csv_lines"))
+    return exports.malformed_lines(Inputs(spark, data_dir).exports())
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every exported column, with the counts behind it."""
-    return exports.infer_column_types(Inputs(spark, data_dir).read("csv_lines"))
+    return exports.infer_column_types(Inputs(spark, data_dir).exports())
 
 
 def database_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def database_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source customers to a folder topic, and return the messages that it received."""
     topic = FolderTopic(run_folder(spark, "topic"))
-    source = Inputs(spark, data_dir).read("source_customers")
+    source = Inputs(spark, data_dir).source_customers()
     publish.publish(source, topic, run_folder(spark, "rejects"))
     return publish.decode_published(topic.read(spark))
 
 
 def publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source customers that cannot be published, with their failing fields."""
-    return publish.rejected_rows(Inputs(spark, data_dir).read("source_customers"))
+    return publish.rejected_rows(Inputs(spark, data_dir).source_customers())
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

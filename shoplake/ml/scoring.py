@@ -9,7 +9,7 @@ from shoplake.ml.model import ChurnModel
 from shoplake.ml.registry import ModelRegistry
 from shoplake.quality.suites import REQUEST_SUITE
 from shoplake.quality.validation import validate
-from shoplake.schemas import FEATURES, LABEL, Requests, Silver
+from shoplake.schemas import FEATURES, LABEL, RECORD_SCHEMA, Requests, Silver
 from shoplake.silver.versions import live_rows
 from shoplake.sources.tables import replace_table
 
@@ -22,6 +22,14 @@ def answer_requests(
     return replace_table(scored.drop("sent_ms", *FEATURES), table_path)
 
 
+def answer_payload(payload: str, registry: ModelRegistry, version: int | None = None) -> DataFrame:
+    """Score the records of one request, given as the JSON text {"dataframe_records": [...]}."""
+    schema = f"dataframe_records array<struct<{RECORD_SCHEMA}>>"
+    request = F.from_json(F.lit(payload), schema, {"mode": "FAILFAST"})
+    records = registry.spark.range(1).select(F.inline(request["dataframe_records"]))
+    return registry.load(version).score(records)
+
+
 def explain_requests(
     requests: Requests, registry: ModelRegistry, version: int | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's own `median` holds every distinct value in one task. Here each pass over the rows builds a
 histogram of bounded size, and the next pass looks only inside the bin that holds the middle. Most
-columns are settled after one or two passes, and each further one narrows the range 65,536-fold.
+columns are settled after one or two passes, and each further one narrows the range 4,096-fold.
 """
 
 from bisect import bisect_right
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.values import finite
 
-_EVEN_BINS = 1 << 16
+_EVEN_BINS = 4_096
 # The first pass knows no range and bins the logarithm. All doubles together fill 46,000 bins.
 _BINS_PER_LOG_UNIT = 32
 

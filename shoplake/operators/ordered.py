@@ -52,6 +52,10 @@ def with_running(
     `block` must never fall as `order` rises, and `rows` are then read twice. Without it, the rows
     are range-partitioned into blocks of equal size whatever their distribution, and stored once.
     """
+    if not keys:
+        # Spark would warn of a window over all rows, though it only sees one row per block.
+        keyed = rows.withColumn("_key", F.lit(0))
+        return with_running(keyed, ["_key"], order, sums, maxima, block).drop("_key")
     if block is None:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         blocks = _with_carry_rows(materialize(ranged, "blocks"), keys, sums, maxima)

@@ -20,7 +20,7 @@ def gated_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the customers export through every layer, and return the rows counted in each."""
-    return runs.run_end_to_end(Inputs(spark, data_dir).read("csv_lines"), _new_lake(spark))
+    return runs.run_end_to_end(Inputs(spark, data_dir).exports(), _new_lake(spark))
 
 
 def _new_lake(spark: SparkSession) -> Lake:

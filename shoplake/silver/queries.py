@@ -10,7 +10,7 @@ from shoplake.sources.versioned import VersionedTable
 
 def lenient_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source customers with silver's types, and the columns that the conversion empties."""
-    return build.conversion_losses(Inputs(spark, data_dir).read("source_customers"))
+    return build.conversion_losses(Inputs(spark, data_dir).source_customers())
 
 
 def silver_rebuild_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def silver_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_silver_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, whether the source table and silver agree."""
     inputs = Inputs(spark, data_dir)
-    return reconcile.diff_with_source(inputs.read("source_customers"), inputs.silver())
+    return reconcile.diff_with_source(inputs.source_customers(), inputs.silver())
 
 
 def _standing_copy(inputs: Inputs) -> VersionedTable:

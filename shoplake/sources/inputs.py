@@ -1,4 +1,13 @@
-"""A folder that holds each of the library's inputs as `<table>.parquet`, a file or a folder."""
+"""A folder that holds each of the library's inputs as `<table>.parquet`, a file or a folder.
+
+    csv_lines           the lines of the customers, products and orders CSV exports
+    source_customers    the all-text customers table of the source database
+    customer_topic      the messages of the topic `customers`
+    bronze_lines        the lines of the bronze JSON files
+    customer_profiles   a silver table
+    scoring_requests    requests to the churn model, each with a list of records
+    customer_cdc, order_cdc, product_cdc    the messages of the three change topics
+"""
 
 from dataclasses import dataclass
 
@@ -51,6 +60,14 @@ class Inputs:
         """The silver table with the columns that its files really have."""
         return self.spark.read.parquet(self.path("customer_profiles"))
 
+    def exports(self) -> DataFrame:
+        """The lines of the CSV exports, spread over the cores for parsing."""
+        return self._for_parsing("csv_lines", schemas.LINE_POSITION)
+
+    def source_customers(self) -> DataFrame:
+        """The all-text customers table, spread over the cores for conversion."""
+        return self._for_parsing("source_customers")
+
     def bronze(self, streaming: bool = False) -> DataFrame:
         """The bronze lines, spread over the cores for parsing."""
         return self._for_parsing("bronze_lines", schemas.LINE_POSITION, streaming)
@@ -67,10 +84,12 @@ class Inputs:
         """The messages of the three change topics together, named in `source_table`."""
         return union_sources({table: self.messages(table, streaming) for table in CHANGE_TABLES})
 
-    def _for_parsing(self, table: str, position: tuple[str, str], streaming: bool) -> DataFrame:
+    def _for_parsing(
+        self, table: str, position: tuple[str, ...] = (), streaming: bool = False
+    ) -> DataFrame:
         """Spread a single file that is too small to give half of the cores a scan task.
 
-        JSON compresses about tenfold, so even one such file is seconds of parsing. Folders and
+        Text compresses about tenfold, so even one such file is seconds of parsing. Folders and
         larger files are parsed where they are read, without a shuffle.
         """
         rows = self.stream(table) if streaming else self.read(table)

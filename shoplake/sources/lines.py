@@ -74,11 +74,11 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
         _line_number().alias("line_no"),
         F.coalesce("unsplit", "line", F.lit("")).alias("line_text"),
     )
-    first_file = min(files.inputFiles(), default=None)
+    first_file = min(storage.input_paths(files), default=None)
     if first_file is None:
         return data
     header = (
-        spark.read.text(storage.path_of_uri(first_file))
+        spark.read.text(first_file)
         .where("_metadata.file_block_start = 0")
         .select("_metadata.file_path", F.lit(1), "value")
         .limit(1)

@@ -48,9 +48,11 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
-def path_of_uri(uri: str) -> str:
-    """The path that a URI from `DataFrame.inputFiles` stands for."""
-    return unquote(uri).replace(":///", ":/", 1)
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that the rows are read from. `inputFiles` would fetch them one call at a time."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join("\n", rows._jdf.inputFiles())
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.splitlines()]
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -63,7 +65,7 @@ def reads_from(rows: DataFrame, path: str) -> bool:
     """Whether computing the rows would read the file, or any file below the folder."""
     file_system, target = _resolve(rows.sparkSession, path)
     prefix = join_path(file_system.makeQualified(target).toString(), "")
-    return any(f"{path_of_uri(uri)}/".startswith(prefix) for uri in rows.inputFiles())
+    return any(f"{file}/".startswith(prefix) for file in input_paths(rows))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

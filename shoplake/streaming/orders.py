@@ -1,5 +1,7 @@
 """Streams over the change topics. Arrival order, batch boundaries and restarts change no result."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,8 @@ from shoplake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_number,
 from shoplake.operators.dedupe import drop_nearby_copies
 from shoplake.operators.intervals import merge_close_spans
 from shoplake.schemas import ORDER_FIELDS, MessageStream, SourcedStream, text_ddl
-from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger
+from shoplake.session import shuffle_tasks
+from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, settings_of_first_start
 from shoplake.streaming.running_table import RunningTable
 from shoplake.streaming.sinks import append_rows
 from shoplake.streaming.state import first_arrivals, totals_and_new_keys
@@ -21,6 +24,7 @@ SIGNUP_ORDER_SCHEMA = (
 )
 
 _COUNT_GROUP = ("source_table", "hour_start_ms", "op")
+_MAX_DEFAULT_SALTS = 64
 
 _ORDER_MIRROR = RunningTable(
     f"{text_ddl(ORDER_FIELDS)}, op string, lsn bigint, partition_no int, msg_offset bigint",
@@ -135,15 +139,19 @@ def match_signup_orders(
     customers: MessageStream,
     orders: MessageStream,
     table_path: str,
-    salts: int = 4,
+    salts: int | None = None,
     trigger: Trigger = EVERY_30_SECONDS,
 ) -> StreamingQuery:
     """Append the orders placed within a day of their customer's signup, whichever arrives first.
 
     The streams join on customer, order day and a salt, with each signup copied to its two possible
     days and all `salts`. A hot customer's orders thus spread over tasks, and an order only meets
-    the signups of two days. Keep `salts` the same for as long as a checkpoint lives.
+    the signups of two days. By default `salts` grows with the shuffle tasks, and a resumed stream
+    keeps the number that it began with.
     """
+    spark = orders.sparkSession
+    salts = salts or min(math.ceil(shuffle_tasks(spark) / 2), _MAX_DEFAULT_SALTS)
+    salts = settings_of_first_start(spark, table_path, salts=salts)["salts"]
     signups = (
         _distinct(created_rows(customers, ["id"]))
         .toDF("customer_id", "signup_ms")

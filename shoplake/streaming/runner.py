@@ -1,12 +1,13 @@
 """Starting and awaiting streaming queries."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoplake.sources.storage import join_path
+from shoplake.sources import storage
 
 Trigger = Mapping[str, str | bool]
 BatchHandler = Callable[[DataFrame, int], None]
@@ -14,6 +15,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 EVERY_30_SECONDS: Trigger = {"processingTime": "30 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+_CHECKPOINT = "_checkpoint"
 # Jobs that accept any lateness remember every key, which outgrows the default in-memory store.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +34,7 @@ def start(
 
     The checkpoint lies inside the output folder, so the two cannot be moved or reset apart.
     """
-    writer = writer.option("checkpointLocation", join_path(output_path, "_checkpoint"))
+    writer = writer.option("checkpointLocation", storage.join_path(output_path, _CHECKPOINT))
     with _defaults(spark, _STATE_ON_DISK):
         return writer.trigger(**trigger).start()
 
@@ -45,6 +47,15 @@ def start_batches(
     return start(rows.sparkSession, writer, output_path, trigger)
 
 
+def settings_of_first_start(spark: SparkSession, output_path: str, **settings: object) -> dict:
+    """The settings that the query was first started with, for those that its state depends on."""
+    file = storage.join_path(output_path, _CHECKPOINT, "settings.json")
+    stored = storage.read_json(spark, file)
+    if stored is None:
+        storage.write_text(spark, file, json.dumps(settings), overwrite=True)
+    return stored or settings
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

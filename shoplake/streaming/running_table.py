@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +56,8 @@ class TableWriter:
         self._table = table
         self._spark = spark
         self._versions = VersionFolders(spark, path)
+        # A finished part never changes, and measuring a large one means listing all its files.
+        self._size_of = lru_cache(partial(storage.size_bytes, spark))
         self._outdated_since: dict[Version, float] = {}
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +74,7 @@ class TableWriter:
         self._retire(rewritten)
 
     def _parts_to_keep(self, parts: Sequence[Version]) -> int:
-        sizes = [storage.size_bytes(self._spark, part.folder) for part in parts]
+        sizes = [self._size_of(part.folder) for part in parts]
         for index, size in enumerate(sizes):
             if size <= max(self._table.rewrite_bytes, sum(sizes[index + 1 :])):
                 return index

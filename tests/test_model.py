@@ -1,5 +1,6 @@
 """Training, scoring and the registry, held against an exactly solved model."""
 
+import json
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from shoplake.ml import metrics, preprocessing, queries, training, tuning
+from shoplake.ml import metrics, preprocessing, queries, scoring, training, tuning
 from shoplake.ml.features import labelled_rows
 from shoplake.ml.model import ChurnModel
 from shoplake.ml.registry import ModelRegistry, read_run_log
@@ -68,6 +69,15 @@ def test_every_record_of_every_request_is_answered_once(spark, tables, query):
     assert all(row.prediction == (row.churn_probability > 0.5) for row in scored)
 
 
+def test_one_request_can_be_given_as_json(spark, tmp_path):
+    registry, rows = ModelRegistry(spark, str(tmp_path)), [customer(n) for n in range(30)]
+    training.register_final_model(silver(spark, rows), registry)
+    asked = [customer(40, country="Elsewhere"), dict.fromkeys(FEATURES)]
+    answers = scoring.answer_payload(json.dumps({"dataframe_records": asked}), registry).collect()
+    expected = ExactModel(rows).probabilities(asked)
+    assert [row.churn_probability for row in answers] == pytest.approx(expected, abs=0.003)
+
+
 def test_an_effect_is_what_one_feature_does_to_the_typical_customer(spark, awkward):
     exact, records = ExactModel(awkward.rows(LABELLED_ROWS)), awkward.rows(REQUEST_RECORDS)
     explained = queries.explain_scores(spark, awkward.path).collect()

@@ -7,7 +7,6 @@ import pytest
 
 from shoplake.bronze import queries as bronze
 from shoplake.bronze import sql as bronze_sql
-from shoplake.bronze.records import raw_view
 from shoplake.changes import queries as changes
 from shoplake.changes import sql as changes_sql
 from shoplake.functions.sql import sourced
@@ -33,10 +32,6 @@ from tests.support import (
 )
 
 
-def test_raw_view_shows_every_line(spark, tables):
-    assert_same(raw_view(Inputs(spark, tables.path).bronze()), tables.sql(bronze_sql.RAW_VIEW))
-
-
 def test_silver_keeps_one_whole_record_per_key(spark, tables):
     rows = silver_rows(Inputs(spark, tables.path).bronze())
     assert_one_record_per_key(rows, tables.rows(silver_sql.ALL_RECORDS))

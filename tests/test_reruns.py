@@ -48,6 +48,15 @@ def test_backfill_replaces_only_the_hours_that_it_writes(spark, tmp_path):
     assert json.loads(line.line_text) == expected
 
 
+def test_backfill_stores_a_topic_of_any_name(spark, tmp_path):
+    names = ["", "007", "../a b/c=d", 'say "hi"', "[x]"]
+    messages = [message(n, {}) | {"topic": name} for n, name in enumerate(names)]
+    stored = files.backfill_by_hour(frame(spark, messages, MESSAGE_SCHEMA), str(tmp_path))
+    assert_rows(stored.select("topic", "line_count"), [(name, 1) for name in names])
+    lines = read_lines(spark, str(tmp_path)).collect()
+    assert {json.loads(line.line_text)["topic"] for line in lines} == set(names)
+
+
 def test_compacting_twice_stores_each_line_once_and_splits_a_large_day(cluster_like, tmp_path):
     folder = "customers/2026/01/05"
     lines = [(f"{folder}/{n % 24:02}/a.jsonl", n, f" line {n % 50} ü\t") for n in range(300)]

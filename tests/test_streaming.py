@@ -89,8 +89,13 @@ def test_order_table_survives_a_crash(spark, awkward, interrupted, job, read, ex
     assert_same(read(spark, interrupted(job, "order_cdc")), awkward.sql(expected))
 
 
-def test_signup_matches_survive_a_crash(spark, awkward, interrupted):
-    table = interrupted(orders.match_signup_orders, "customer_cdc", "order_cdc")
+def test_signup_matches_survive_a_crash_and_a_change_of_salts(spark, awkward, interrupted):
+    salts = iter([None, 7])
+
+    def job(*arguments, trigger):
+        return orders.match_signup_orders(*arguments, next(salts), trigger)
+
+    table = interrupted(job, "customer_cdc", "order_cdc")
     assert_same(read_table(spark, table), awkward.sql(sql.SIGNUP_ORDERS))
 
 

@@ -3,6 +3,7 @@
 import json
 
 from shoplake.bronze import audit as bronze_audit
+from shoplake.bronze.records import raw_view
 from shoplake.changes import accounts, audit, orders, tables
 from shoplake.changes.envelope import created_rows
 from shoplake.functions.clock import DAY_MS, HOUR_MS
@@ -43,6 +44,20 @@ def test_the_last_written_line_of_a_key_wins_with_its_nulls(spark):
     assert_rows(accounted, [("a", 1, 0, 0, 0, 1, 0), ("b", 6, 1, 1, 1, 1, 2)])
 
 
+def test_the_raw_view_keeps_spellings_and_shows_an_unreadable_line_as_nulls(spark):
+    texts = [
+        '{"topic": "t", "ts_ms": "5", "data": {"age": 1e2, "country": [1, "a"], "churn": 0.50}}',
+        '{"ts_ms": 5, "op": 7, "data": "text"}',
+        '{"ts_ms": 5, "data": {"age": 30}',
+        "\t",
+    ]
+    view = raw_view(frame(spark, [("a", n, text) for n, text in enumerate(texts)], LINE_SCHEMA))
+    assert_rows(
+        view.select("topic", "ts_ms", "op", "age", "country", "churn"),
+        [("t", None, None, "1e2", '[1, "a"]', "0.50"), (None, 5, "7", *[None] * 3), [None] * 6],
+    )
+
+
 def test_lateness_is_counted_in_whole_hours(spark):
     times = [NEW_YEAR_MS - 1, NEW_YEAR_MS - DAY_MS, NEW_YEAR_MS, NEW_YEAR_MS + HOUR_MS, -1]
     lines = [("customers/2026/01/01/00/a", n, line(1, ts_ms=time)) for n, time in enumerate(times)]
