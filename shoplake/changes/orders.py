@@ -84,7 +84,7 @@ def price_at_order_time(orders: Messages, products: Messages) -> DataFrame:
         "lsn",
         F.when(F.col("op") != "d", to_double("price")).alias("price"),
     )
-    priced = as_of_join(placed, prices, "product_id", "commit_ms", tiebreak="lsn", spread_by="id")
+    priced = as_of_join(placed, prices, "product_id", "commit_ms", tiebreak="lsn")
     return priced.selectExpr(
         "id AS order_id",
         "lsn",

@@ -19,21 +19,30 @@ from shoplake.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
 
+# Exit statuses. 2 is that of a wrong command line.
 SUCCEEDED = 0
 GATE_FAILED = 1
+JOB_FAILED = 3
 
 # The runs that report a failed gate in their result, and the rows that show it.
 _GATE_FAILURES = {runs.run_gated: "status = 'failed'", runs.run_end_to_end: "NOT gate_passed"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a quality gate failed."""
+    """Run one command and return its exit status, which tells bad data from a broken job."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     store = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
     spark = build_session(f"shoplake {options.command}", store | dict(options.conf))
-    with working_tables(spark):
-        return _run(COMMANDS[options.command], options, spark)
+    try:
+        with working_tables(spark):
+            return _run(COMMANDS[options.command], options, spark)
+    except QualityGateError as error:
+        log.error("%s", error)
+        return GATE_FAILED
+    except Exception:
+        log.exception("%s failed.", options.command)
+        return JOB_FAILED
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -58,11 +67,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
 
 
 def _run(job: Callable, options: argparse.Namespace, spark: SparkSession) -> int:
-    try:
-        result = job(**job_arguments(job, options, spark))
-    except QualityGateError as error:
-        log.error("%s", error)
-        return GATE_FAILED
+    result = job(**job_arguments(job, options, spark))
     _deliver(result, options.output)
     if job in _GATE_FAILURES and not result.where(_GATE_FAILURES[job]).isEmpty():
         return GATE_FAILED

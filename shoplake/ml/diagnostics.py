@@ -98,7 +98,7 @@ def drift(silver: Silver, requests: Requests) -> DataFrame:
 
 
 def quantiles_by_country(silver: Silver) -> DataFrame:
-    """Estimate quantiles of the numeric features per country, to review ranges and fill values."""
+    """Estimate quantiles of the numeric features per country, to check ranges and fill values."""
     return (
         silver.groupBy("country")
         .agg(F.array(*map(_distribution, NUMERIC_FEATURES)).alias("features"))

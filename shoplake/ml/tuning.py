@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from itertools import chain, product
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -23,16 +23,19 @@ _REPORT_SCHEMA = (
 
 
 def cross_validate(
-    silver: Silver, c_values: Sequence[float] = (0.01, 0.1, 1.0), folds: int = 3
+    silver: Silver,
+    c_values: Sequence[float] = (0.01, 0.1, 1.0),
+    folds: int = 3,
+    fits_at_once: int = 5,
 ) -> DataFrame:
     """Cross-validate the penalty strength, keeping all versions of a customer in one fold.
 
-    All fits run side by side. Each fold learns its preprocessing once for all strengths, and all
-    scores are measured in one job. `is_best` marks the strength with the highest mean `roc_auc`.
+    `is_best` marks the strength with the highest mean `roc_auc`. A fit caches its training rows
+    while it runs, so lower `fits_at_once` if the executors are short of memory.
     """
     rows = labelled_rows(silver).withColumn("fold_no", F.expr(f"int(pmod(customer_id, {folds}))"))
     sizes = dict(rows.groupBy("fold_no").count().collect())
-    areas = _areas_under_curve(rows, c_values, folds)
+    areas = _areas_under_curve(_scored_folds(rows, c_values, folds, fits_at_once))
     best = _best_strength(areas)
     report = [
         {
@@ -48,12 +51,25 @@ def cross_validate(
     return literal_rows(silver.sparkSession, report, _REPORT_SCHEMA)
 
 
-def _areas_under_curve(
-    rows: DataFrame, c_values: Sequence[float], folds: int
-) -> dict[float, dict[int, float]]:
-    """The `roc_auc` by strength and fold, wherever both sides of the fold have both classes."""
-    jobs = [partial(_score_fold, rows, fold_no, c_values) for fold_no in range(folds)]
-    scored = list(chain.from_iterable(side_by_side(rows.sparkSession, jobs)))
+def _scored_folds(
+    rows: DataFrame, c_values: Sequence[float], folds: int, fits_at_once: int
+) -> list[DataFrame]:
+    """Each fold's scores under each strength, unless the other folds lack a class."""
+    spark, fold = rows.sparkSession, F.col("fold_no")
+    training = [rows.where(fold != fold_no) for fold_no in range(folds)]
+    prepared = side_by_side(spark, [partial(Preprocessing.fit, train) for train in training])
+
+    def score(c: float, fold_no: int) -> DataFrame:
+        model = ChurnModel.fit(training[fold_no], prepared[fold_no], c)
+        return model.score(rows.where(fold == fold_no)).withColumn("c_value", F.lit(float(c)))
+
+    trainable = [fold_no for fold_no in range(folds) if prepared[fold_no].has_both_classes]
+    fits = [partial(score, c, fold_no) for c, fold_no in product(c_values, trainable)]
+    return side_by_side(spark, fits, fits_at_once)
+
+
+def _areas_under_curve(scored: Sequence[DataFrame]) -> dict[float, dict[int, float]]:
+    """The `roc_auc` by strength and fold, from one job, for the folds that have both classes."""
     areas = {}
     if scored:
         measured = measure(reduce(DataFrame.union, scored), "c_value", "fold_no")
@@ -62,21 +78,6 @@ def _areas_under_curve(
     return areas
 
 
-def _score_fold(rows: DataFrame, fold_no: int, c_values: Sequence[float]) -> list[DataFrame]:
-    """The fold's scores under each strength; none if the other folds lack a class."""
-    in_fold = F.col("fold_no") == fold_no
-    train, test = rows.where(~in_fold), rows.where(in_fold)
-    preprocessing = Preprocessing.fit(train)
-    if not preprocessing.has_both_classes:
-        return []
-
-    def score(c: float) -> DataFrame:
-        model = ChurnModel.fit(train, preprocessing, c)
-        return model.score(test).withColumn("c_value", F.lit(float(c)))
-
-    return side_by_side(rows.sparkSession, [partial(score, c) for c in c_values])
-
-
 def _best_strength(areas: Mapping[float, Mapping[int, float]]) -> float | None:
     """The strength with the highest mean over its folds; of several, the smallest."""
     return max(sorted(areas), key=lambda c: fmean(areas[c].values()), default=None)

@@ -69,23 +69,23 @@ def lookup(
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, key: str, time: str, tiebreak: str, spread_by: str
+    facts: DataFrame, versions: DataFrame, key: str, time: str, tiebreak: str
 ) -> DataFrame:
     """Add `version`: a struct of the key's version in force at each fact's time, or null.
 
     That is the highest (`time`, `tiebreak`) at or before the fact's `time`. Facts and versions are
     sorted into one timeline along which the version is carried forward, so no fact is ever paired
-    with more than one. `spread_by` lets even facts of one key and instant be split between tasks.
+    with more than one. A hash orders the facts of one key and instant, so tasks can share them too.
     """
     payload = [name for name in versions.columns if name not in (key, time, tiebreak)]
     timeline = (
         versions.where(F.isnotnull(key))
         .select(key, time, F.struct(time, tiebreak, *payload).alias("_version"))
         .unionByName(facts, allowMissingColumns=True)
-        .withColumn("_is_fact", F.isnull("_version"))
+        .withColumns({"_is_fact": F.isnull("_version"), "_draw": F.hash(*facts.columns)})
     )
     return (
-        with_running(timeline, [key], [time, "_is_fact", spread_by], maxima=["_version"])
+        with_running(timeline, [key], [time, "_is_fact", "_draw"], maxima=["_version"])
         .where("_is_fact")
         .select(*facts.columns, F.col("_version_before").alias("version"))
     )

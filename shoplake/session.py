@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -25,8 +27,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle has before Spark merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle whose small tasks Spark cannot merge, such as a stream's.
+
+    A local session that leaves it open gets one per core, and not Spark's default of 200.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_TASKS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_TASKS))
 
 
 def object_store_settings(

@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, **options: str) ->
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return its rows as stored."""
-    refuse_self_overwrite(rows, path)
+    _check_replaceable(rows, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -45,7 +45,7 @@ def replace_tables(rows_by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
 
 def replace_record(record: DataFrame, path: str, indented: bool = False) -> DataFrame:
     """Replace the folder with one JSON record, null fields included, and return it as stored."""
-    refuse_self_overwrite(record, path)
+    _check_replaceable(record, path)
     record.write.mode("overwrite").options(ignoreNullFields=False, pretty=indented).json(path)
     return record.sparkSession.read.schema(record.schema).json(path, multiLine=indented)
 
@@ -54,3 +54,13 @@ def refuse_self_overwrite(rows: DataFrame, path: str) -> None:
     """Raise if the rows are read from `path`: Spark would delete its input and then fail."""
     if storage.exists(rows.sparkSession, path) and storage.reads_from(rows, path):
         raise ValueError(f"Cannot replace {path} with rows that are read from it.")
+
+
+def _check_replaceable(rows: DataFrame, path: str) -> None:
+    """Raise unless the path is free or holds a table, so that a wrong path destroys nothing."""
+    refuse_self_overwrite(rows, path)
+    if is_committed(rows.sparkSession, path):
+        return
+    names = filter(storage.is_visible, storage.list_names(rows.sparkSession, path))
+    if others := [name for name in names if not name.startswith("part-")]:
+        raise ValueError(f"Cannot replace {path}: {others[0]} is not part of a plain table.")

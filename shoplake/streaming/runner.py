@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoplake.session import SHUFFLE_TASKS, shuffle_tasks
 from shoplake.sources import storage
 
 Trigger = Mapping[str, str | bool]
@@ -35,7 +36,7 @@ def start(
     The checkpoint lies inside the output folder, so the two cannot be moved or reset apart.
     """
     writer = writer.option("checkpointLocation", storage.join_path(output_path, _CHECKPOINT))
-    with _defaults(spark, _STATE_ON_DISK):
+    with _defaults(spark, {**_STATE_ON_DISK, SHUFFLE_TASKS: str(shuffle_tasks(spark))}):
         return writer.trigger(**trigger).start()
 
 

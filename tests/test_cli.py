@@ -62,6 +62,11 @@ def test_a_failed_gate_gives_exit_status_one(run, tmp_path):
     assert not (tmp_path / "lake" / "gold").exists()
 
 
+def test_a_broken_job_is_not_mistaken_for_a_failed_gate(run, caplog):
+    assert run("quality-validate --silver @nowhere --report-path @report") == 3
+    assert "nowhere" in caplog.text
+
+
 def test_a_command_leaves_no_working_tables_behind(spark, sample, run, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("shoplake/*"))

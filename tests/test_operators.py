@@ -98,7 +98,6 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_fact(spark):
         "key",
         "time",
         tiebreak="lsn",
-        spread_by="id",
     )
     assert_rows(joined.select("key", "time", "version.price"), priced_facts)
 

@@ -49,7 +49,7 @@ def test_lookup_spreads_hot_and_null_keys(spark, facts):
 
 def test_as_of_join_spreads_the_facts_of_one_key_and_instant(spark, facts):
     versions = spark.range(10).selectExpr("0L AS key", "id AS time", "id AS lsn")
-    assert_evenly_spread(as_of_join(facts, versions, "key", "time", "lsn", "id"), "version")
+    assert_evenly_spread(as_of_join(facts, versions, "key", "time", "lsn"), "version")
 
 
 def test_running_sums_spread_a_hot_key(facts):

@@ -1,4 +1,4 @@
-"""Files, topics, databases and stored tables."""
+"""Files, topics, databases and stored tables. Broken lines and host names are made up."""
 
 from itertools import product
 from types import SimpleNamespace
@@ -13,7 +13,7 @@ from shoplake.sources.database import Database
 from shoplake.sources.lines import read_exports, read_lines
 from shoplake.sources.scratch import materialize, run_folder, working_tables
 from shoplake.sources.storage import exists
-from shoplake.sources.tables import read_table, replace_table
+from shoplake.sources.tables import read_table, replace_record, replace_table
 from shoplake.sources.topics import FolderTopic, from_kafka_columns, open_topic
 from shoplake.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame, message, moment, settings
@@ -58,6 +58,20 @@ def test_a_table_is_not_replaced_by_rows_read_from_it(spark, tmp_path):
     assert replace_table(replace_table(stored, f"{path} 2").where("id > 0"), path).count() == 2
 
 
+def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
+    write(tmp_path / "silver" / "notes.txt", "keep")
+    for replace in (replace_table, replace_record):
+        for path in (tmp_path, tmp_path / "silver" / "notes.txt"):
+            with pytest.raises(ValueError, match="not part of a plain table"):
+                replace(spark.range(1), str(path))
+    assert (tmp_path / "silver" / "notes.txt").read_text() == "keep"
+
+
+def test_a_half_written_table_can_be_replaced(spark, tmp_path):
+    write(tmp_path / "part-00000.parquet", "")
+    assert replace_table(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_a_failed_commit_leaves_the_old_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(spark.range(3))
