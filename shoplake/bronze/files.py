@@ -1,5 +1,7 @@
 """Writing bronze: the line that a message becomes, hourly backfills and compaction."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from shoplake.functions.clock import HOUR_PARTS, hour_parts
 from shoplake.functions.json_text import is_json_object, utf8_text
 from shoplake.functions.values import is_blank
 from shoplake.schemas import LINE_POSITION, BronzeLines, Messages, text_ddl
+from shoplake.session import shuffle_tasks
 from shoplake.sources.literals import literal_rows
 from shoplake.sources.scratch import materialize
 from shoplake.sources.storage import list_names
@@ -57,27 +60,38 @@ def backfill_by_hour(messages: Messages, bronze_path: str) -> DataFrame:
 
 
 def compact(bronze: BronzeLines, target_path: str, file_bytes: int = 128 << 20) -> DataFrame:
-    """Rewrite each day's small bronze files as files of about `file_bytes`, and measure the result.
+    """Rewrite each day's small bronze files as files of up to about `file_bytes`, and measure them.
 
     Blank lines are dropped and all others are kept as they are. A rerun replaces the days that it
-    covers. Each output file is one shuffle key, so a large day is written by many tasks.
+    covers.
     """
     lines = bronze.withColumn("day_folder", F.substring_index("file_path", "/", 4))
     days = lines.groupBy("day_folder").agg(
         F.count_distinct("file_path").alias("files_before"),
-        F.ceil(F.sum(F.octet_length("line_text") + 1) / file_bytes).alias("files_needed"),
+        F.sum(F.octet_length("line_text") + 1).alias("day_bytes"),
     )
     days = materialize(days, "days")
-    file_no = F.pmod(F.xxhash64(*LINE_POSITION), F.least("files_before", "files_needed"))
-    dealt = (
-        lines.where(~is_blank("line_text"))
-        .join(days, "day_folder")
-        .select(F.col("line_text").alias("value"), "day_folder", file_no.alias("file_no"))
-        .repartition("day_folder", "file_no")
-        .drop("file_no")
-    )
+    dealt = _deal_into_files(lines.where(~is_blank("line_text")), days, file_bytes)
     stored = _replace_folders(dealt, target_path, ("day_folder",))
-    return days.drop("files_needed").join(_measure_days(stored), "day_folder")
+    return days.drop("day_bytes").join(_measure_days(stored), "day_folder")
+
+
+def _deal_into_files(lines: DataFrame, days: DataFrame, file_bytes: int) -> DataFrame:
+    """Give each file of a day a task of its own, so that a large day is written by many.
+
+    Files shrink to as little as an eighth of `file_bytes` where tasks would otherwise stand idle.
+    """
+    total_bytes = days.agg(F.sum("day_bytes")).first()[0] or 0
+    tasks = max(shuffle_tasks(lines.sparkSession), math.ceil(total_bytes / file_bytes))
+    files_needed = F.ceil(F.col("day_bytes") / max(total_bytes / tasks, file_bytes / 8))
+    file_no = F.pmod(F.xxhash64(*LINE_POSITION), F.least("files_before", files_needed))
+    task_no = F.pmod(F.hash("day_folder") + file_no, F.lit(tasks)).cast("int")
+    return (
+        lines.join(days, "day_folder")
+        .select(F.col("line_text").alias("value"), "day_folder", task_no.alias("task_no"))
+        .repartitionById(tasks, "task_no")
+        .drop("task_no")
+    )
 
 
 def _measure_days(stored: DataFrame) -> DataFrame:

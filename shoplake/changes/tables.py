@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.changes.envelope import distinct_changes, last_changes, log_block, parse_changes
+from shoplake.changes.envelope import (
+    CHANGE_ORDER,
+    distinct_changes,
+    last_changes,
+    log_block,
+    parse_changes,
+)
 from shoplake.ingest.exports import export_rows
-from shoplake.operators.dedupe import latest_per_key, merge_action
+from shoplake.operators.dedupe import latest_per_key
+from shoplake.operators.merge import merge_rows
 from shoplake.operators.ordered import with_previous, with_running
 from shoplake.schemas import (
     CONTACT_FIELDS,
@@ -46,10 +53,9 @@ def merge_orders(table: VersionedTable, orders: Messages) -> DataFrame:
     to any change. The table forgets deleted ids, so pass the whole retained topic and not only its
     new messages. Returns the new table with each row's `merge_action`: inserted, updated or kept.
     """
-    stored = table.read(_ORDER_TABLE_SCHEMA)
-    candidates = stored.unionByName(parse_changes(orders, ORDER_FIELDS), allowMissingColumns=True)
+    stored, changes = table.read(_ORDER_TABLE_SCHEMA), parse_changes(orders, ORDER_FIELDS)
     merged = (
-        last_changes(candidates, merge_action=merge_action("op"))
+        merge_rows(stored, changes, ["id"], CHANGE_ORDER, table.size_bytes())
         .where("op IS DISTINCT FROM 'd'")
         .select(*ORDER_FIELDS, "lsn", "merge_action")
     )

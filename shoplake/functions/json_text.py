@@ -34,6 +34,8 @@ _STRICT_OPTIONS = {
 _END_MARK = secrets.token_hex(4)
 # The numbers that the parser respells: those with a fraction or an exponent, and negative zero.
 _RESPELLED_NUMBER = r"-?\d++[.eE][\d.eE+-]++|-0"
+# What the parser makes of them.
+_RESPELLING = r'\A(?:-?\d++\.|0\z|"-?Infinity")'
 _SPELLED_NESTING = 8
 
 
@@ -138,10 +140,8 @@ def _member_start(paths: Sequence[str]) -> str:
 def _is_respelled(text: Column, parsed: Column, path: str) -> Column:
     """Whether the field may have been respelled. Most values rule that out without a search."""
     value = reduce(operator.getitem, path.split("."), parsed)
-    looks_respelled = value.contains(".") | value.isin("0", '"Infinity"', '"-Infinity"')
-    return looks_respelled.eqNullSafe(True) & text.rlike(
-        f"{_member_start([path])}(?:{_RESPELLED_NUMBER})"
-    )
+    was_number = text.rlike(f"{_member_start([path])}(?:{_RESPELLED_NUMBER})")
+    return value.rlike(_RESPELLING).eqNullSafe(True) & was_number
 
 
 def _quote_numbers(text: Column, paths: Sequence[str]) -> Column:

@@ -43,16 +43,3 @@ def drop_nearby_copies(rows: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct_batches, rows.schema)
-
-
-def merge_action(incoming_column: str) -> Column:
-    """What a merge does to a key, as an aggregate over its stored row and its incoming rows.
-
-    `incoming_column` is null on the stored row only. The result is kept, inserted or updated.
-    """
-    incoming = F.count(incoming_column)
-    return (
-        F.when(incoming == 0, "kept")
-        .when(incoming == F.count("*"), "inserted")
-        .otherwise("updated")
-    )

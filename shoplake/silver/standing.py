@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from shoplake.changes.envelope import last_changes, parse_changes
 from shoplake.functions.casts import to_exact_integer
-from shoplake.operators.dedupe import latest_per_key, merge_action
 from shoplake.operators.joins import hot_keys, salted_join
+from shoplake.operators.merge import merge_rows
 from shoplake.schemas import (
     LINE_POSITION,
     SILVER_COLUMNS,
@@ -32,14 +32,11 @@ def store_standing_silver(silver: Silver, table: VersionedTable) -> DataFrame:
 def upsert_bronze(table: VersionedTable, bronze: BronzeLines) -> DataFrame:
     """Merge new and corrected bronze records into a standing silver table.
 
-    The last written record of a key replaces the whole stored row. Stored rows have no line
-    position, so they rank below every record and one aggregation both picks the last record and
-    merges it. Returns the new table with each row's `merge_action`: inserted, updated or kept.
+    The last written record of a key replaces the whole stored row. Returns the new table with each
+    row's `merge_action`: inserted, updated or kept.
     """
-    stored = table.read(SILVER_SCHEMA)
-    candidates = stored.unionByName(silver_records(bronze), allowMissingColumns=True)
-    action = merge_action("file_path")
-    merged = latest_per_key(candidates, SILVER_KEY, LINE_POSITION, merge_action=action)
+    stored, records = table.read(SILVER_SCHEMA), silver_records(bronze)
+    merged = merge_rows(stored, records, SILVER_KEY, LINE_POSITION, table.size_bytes())
     return table.commit(merged.drop(*LINE_POSITION), labels=["merge_action"])
 
 

@@ -94,13 +94,12 @@ class VersionedTable:
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows of the newest committed version."""
-        live = self._versions.live()
-        if not live:
-            raise FileNotFoundError(f"{self.root} has no committed version.")
-        if len(live) > 1:
-            raise ValueError(f"{self.root} is kept by a stream; use that job's reader.")
         reader = self._spark.read.option("recursiveFileLookup", "true")
-        return reader.load(live[0].folder, format="parquet", schema=schema)
+        return reader.load(self._newest_folder(), format="parquet", schema=schema)
+
+    def size_bytes(self) -> int:
+        """The size of the newest committed version's files."""
+        return storage.size_bytes(self._spark, self._newest_folder())
 
     def commit(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's content and return them as stored.
@@ -119,3 +118,11 @@ class VersionedTable:
         live = self._versions.live()
         outdated = [version for version in self._versions.all() if version not in live]
         return [version.folder for version in self._versions.drop_own(outdated)]
+
+    def _newest_folder(self) -> str:
+        live = self._versions.live()
+        if not live:
+            raise FileNotFoundError(f"{self.root} has no committed version.")
+        if len(live) > 1:
+            raise ValueError(f"{self.root} is kept by a stream; use that job's reader.")
+        return live[0].folder

@@ -2,12 +2,15 @@
 
 import json
 
+import pytest
+
 from shoplake.bronze import files
 from shoplake.changes import sql as changes_sql
 from shoplake.changes import tables
 from shoplake.functions.clock import HOUR_MS
 from shoplake.gold.kpis import KPI_TYPES, publish_kpis
 from shoplake.ingest.exports import MALFORMED_TABLE, load_exports
+from shoplake.operators import merge
 from shoplake.schemas import CSV_LINE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, PRODUCT_FIELDS
 from shoplake.silver import sql as silver_sql
 from shoplake.silver import standing
@@ -19,6 +22,15 @@ from shoplake.sources.versioned import VersionedTable
 from tests.support import NEW_YEAR_MS, assert_rows, assert_same, customer, frame, message, silver
 
 
+@pytest.fixture(params=["small table", "few keys into a large table", "many keys"])
+def any_table_size(request, monkeypatch):
+    """Makes the same rows take each of the three ways through a merge."""
+    if request.param != "small table":
+        monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", 0)
+    if request.param == "many keys":
+        monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+
+
 def test_loading_twice_gives_the_tables_once(spark, tmp_path):
     # The two malformed lines are made up for the test.
     texts = ["id,name,price", "1,lamp", "2,desk,9,extra", '3,"chair']
@@ -64,6 +76,7 @@ def test_compacting_twice_stores_each_line_once_and_splits_a_large_day(cluster_l
     for _ in range(2):
         (day,) = files.compact(bronze, str(tmp_path), file_bytes=500).collect()
     assert 1 < day.files_after < day.files_before == 24
+    assert max(file.stat().st_size for file in tmp_path.rglob("part-*")) < 2 * 500
     stored = read_lines(cluster_like, str(tmp_path)).where(f"file_path LIKE '{folder}/%'")
     assert_rows(stored.select("line_text"), [line[2:] for line in lines])
 
@@ -77,20 +90,24 @@ def test_gold_is_one_record_that_spells_out_null_figures(spark, tmp_path):
     assert (list(record), record["rows_total"], record["min_ts_ms"]) == (list(KPI_TYPES), 20, None)
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_upserting_again_changes_nothing(spark, awkward, tmp_path):
     inputs, table = Inputs(spark, awkward.path), VersionedTable(spark, str(tmp_path))
     standing.store_standing_silver(inputs.silver(), table)
-    for _ in range(2):
-        standing.upsert_bronze(table, inputs.bronze())
-    assert_same(table.read(), awkward.sql(silver_sql.UPSERTED_SILVER).drop_columns("merge_action"))
+    expected = awkward.sql(silver_sql.UPSERTED_SILVER)
+    assert_same(standing.upsert_bronze(table, inputs.bronze()), expected)
+    standing.upsert_bronze(table, inputs.bronze())
+    assert_same(table.read(), expected.drop_columns("merge_action"))
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_merging_orders_again_changes_nothing(spark, awkward, tmp_path):
     inputs, table = Inputs(spark, awkward.path), VersionedTable(spark, str(tmp_path))
     tables.store_exported_orders(inputs.read("csv_lines"), table)
-    for _ in range(2):
-        tables.merge_orders(table, inputs.messages("order_cdc"))
-    assert_same(table.read(), awkward.sql(changes_sql.MERGED_ORDERS).drop_columns("merge_action"))
+    expected = awkward.sql(changes_sql.MERGED_ORDERS)
+    assert_same(tables.merge_orders(table, inputs.messages("order_cdc")), expected)
+    tables.merge_orders(table, inputs.messages("order_cdc"))
+    assert_same(table.read(), expected.drop_columns("merge_action"))
 
 
 def test_erasing_again_changes_nothing_and_no_file_keeps_an_erased_row(spark, awkward, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.changes import queries as changes
 from shoplake.gold import kpis
+from shoplake.operators import merge
 from shoplake.operators.joins import as_of_join, lookup
 from shoplake.operators.ordered import with_previous, with_running
 from shoplake.operators.split import with_stratified_split
@@ -61,6 +62,20 @@ def test_previous_rows_spread_a_hot_key(facts):
     assert_evenly_spread(linked, "previous")
 
 
+def test_a_small_merge_into_a_large_table_leaves_the_other_rows_in_their_tasks(facts, plan_of):
+    incoming = facts.where("id < 3").withColumn("version", F.lit(1))
+    merged = merge.merge_rows(facts, incoming, ["id"], ["version"], stored_bytes=1 << 40)
+    untouched_branch = plan_of(merged).rpartition("\n   +- ")[2]
+    assert "LeftAnti" in untouched_branch
+    assert "hashpartitioning" not in untouched_branch
+
+
+def test_a_large_merge_broadcasts_nothing(facts, plan_of, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", ROWS - 1)
+    merged = merge.merge_rows(facts, facts, ["id"], ["time"], stored_bytes=1 << 40)
+    assert "Broadcast" not in plan_of(merged)
+
+
 def test_a_split_is_applied_without_a_shuffle(facts, plan_of):
     assert "Exchange" not in plan_of(with_stratified_split(facts, ["id"], "time", 0.2, seed=1))
 
