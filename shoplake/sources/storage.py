@@ -88,6 +88,11 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Write a small UTF-8 file. Without `overwrite`, an existing one raises FileExistsError."""
+    write_bytes(spark, path, text.encode("utf-8"), overwrite)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = False) -> None:
+    """Write a small file. Without `overwrite`, an existing one raises FileExistsError."""
     file_system, target = _resolve(spark, path)
     try:
         stream = file_system.create(target, overwrite)
@@ -96,7 +101,7 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
             raise FileExistsError(path) from error
         raise
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(data)
     finally:
         stream.close()
 
