@@ -1,0 +1,16 @@
+"""Column expressions that several operators share."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, and not anew for each element of a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space, which is all that Java's patterns know."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
