@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import parse_objects, spelled_container
+from shoplake.functions.json_text import parse_objects
 from shoplake.functions.values import evaluate_once, is_blank
 from shoplake.schemas import CUSTOMER_FIELDS, SPELLED_FIELDS, BronzeLines, text_struct
 
@@ -39,15 +39,10 @@ def raw_view(bronze: BronzeLines) -> DataFrame:
 
     Values are spelled as in the line. An unreadable line stays visible as a row of nulls.
     """
-    paths = {"topic": "topic", "op": "op", **{name: f"data.{name}" for name in CUSTOMER_FIELDS}}
-    spelled = list(paths.values())
-    texts = {
-        name: spelled_container("line_text", path, F.col(f"record.{path}"), spelled)
-        for name, path in paths.items()
-    }
+    fields = [f"data.{name}" for name in CUSTOMER_FIELDS]
     lines = bronze.where(~is_blank("line_text"))
-    records = parse_objects(lines, "line_text", _RAW_TYPE, "record", spelled)
-    return records.withColumns(texts).select("topic", "record.ts_ms", "op", *CUSTOMER_FIELDS)
+    records = parse_objects(lines, "line_text", _RAW_TYPE, "record", ["topic", "op", *fields])
+    return records.select("record.topic", "record.ts_ms", "record.op", "record.data.*")
 
 
 def landed_messages(bronze: BronzeLines) -> DataFrame:

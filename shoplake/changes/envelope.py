@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import parse_objects, spelled_container, utf8_text
+from shoplake.functions.json_text import parse_objects, utf8_text
 from shoplake.operators.dedupe import latest_per_key
 from shoplake.schemas import MESSAGE_POSITION, text_struct
 
@@ -32,14 +32,12 @@ def after_images(messages: DataFrame, fields: Sequence[str], drop_empty: bool =
     A message without such a row, like a delete or an unreadable value, gives a row of nulls unless
     `drop_empty` is set.
     """
-    text = utf8_text("msg_value")
     envelope_type = f"struct<payload struct<after {text_struct(fields)}>>"
     paths = [f"payload.after.{name}" for name in fields]
-    parsed = parse_objects(messages, text, envelope_type, "envelope", paths)
+    parsed = parse_objects(messages, utf8_text("msg_value"), envelope_type, "envelope", paths)
     if drop_empty:
         parsed = parsed.where("envelope.payload.after IS NOT NULL")
-    values = [spelled_container(text, path, F.col(f"envelope.{path}"), paths) for path in paths]
-    return parsed.select(*values).toDF(*fields)
+    return parsed.select("envelope.payload.after.*")
 
 
 def open_envelopes(

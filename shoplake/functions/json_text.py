@@ -12,23 +12,27 @@ The parser only finds one value in `text`, followed directly by the end mark, if
 cut off nor followed by anything else.
 """
 
+import json
 import operator
 import secrets
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import as_column
+from shoplake.functions.values import as_column, let
 
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 STRING = f'"{STRING_BODY}"'
 
+# By default the parser takes a long number, a long string or deep nesting for broken JSON.
+_NO_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    **_NO_LIMITS,
 }
 # Random, so that no message can pass for whole by ending the frame itself.
 _END_MARK = secrets.token_hex(4)
@@ -36,7 +40,15 @@ _END_MARK = secrets.token_hex(4)
 _RESPELLED_NUMBER = r"-?\d++[.eE][\d.eE+-]++|-0"
 # What the parser makes of them.
 _RESPELLING = r'\A(?:-?\d++\.|0\z|"-?Infinity")'
-_SPELLED_NESTING = 8
+_UP_TO_NUMBER = rf'\G((?:{STRING}|[^"\d-]++|(?!{_RESPELLED_NUMBER})-?\d++)*+)({_RESPELLED_NUMBER})'
+# An empty container, a bracket, or all that lies between two brackets.
+_TOKEN = rf'[\[{{]\s*+[\]}}]|[\[\]{{}}]|(?:{STRING}|[^"\[\]{{}}]++)++'
+# How a token is given its place, by its first and last character, and how the places are read back.
+_BRACKET_LAYOUTS = {
+    **{"[[": "[%s,", "]]": ",%s]", "[]": "[%s]"},
+    **{"{{": '{"":%s,', "}}": ',"":%s}', "{}": '{"":%s}'},
+}
+_BRACKET_PLACES = (r'\A(?:\[|\{"":)(\d++)', r"[\[,:](\d++)[\]}]\z")
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -63,10 +75,11 @@ def parse_objects(
     """Add the struct or map column `into`, which is null unless `text` is one whole JSON object.
 
     A field of the wrong JSON type is null and costs the object nothing else. `spelled` lists the
-    text fields, as dotted paths, in which a JSON number must keep its spelling.
+    text fields, as dotted paths, in which a number, object or array must keep its exact spelling.
+    Spark cannot turn a value nested over 1,000 deep into text, so such a field is null.
 
     Ordinary text is parsed once. A second pass is only spent on a row with a fault, to tell a
-    mistyped field from broken syntax, or with a respelled number, to read that as a string.
+    mistyped field from broken syntax, or with a value that the parser may have respelled.
     """
     source = F.col("_text")
 
@@ -74,8 +87,8 @@ def parse_objects(
         parsed = _framed_value(frame)
         if spelled:
             respelled = reduce(operator.or_, (_is_respelled(source, parsed, p) for p in spelled))
-            reparsed = F.from_json(_quote_numbers(source, spelled), sql_type)
-            parsed = F.when(respelled, reparsed).otherwise(parsed)
+            exact = _as_spelled(source, parsed, sql_type, spelled)
+            parsed = F.when(respelled, exact).otherwise(parsed)
         has_sound_syntax = frame["fault"].isNull() | is_json_object(source)
         return F.when(_is_closed(frame) & has_sound_syntax, parsed)
 
@@ -84,28 +97,6 @@ def parse_objects(
     return rows.withColumn("_text", as_column(text)).select(*rows.columns, result.alias(into))
 
 
-def spelled_container(
-    text: Column | str, path: str, parsed: Column, spelled: Sequence[str]
-) -> Column:
-    """Restore the original spacing of an object or array that `parse_objects` read as text.
-
-    `parsed` is the field at `path` as parsed, and `spelled` is what was passed to the parser. Other
-    values pass through, as do containers nested more than eight deep, which stay compact.
-    """
-
-    def has_parsed_content(candidate: Column) -> Column:
-        readings = (candidate, _quote_numbers(candidate, spelled))
-        return parsed.isin(*(F.get_json_object(reading, "$") for reading in readings))
-
-    container = "(?!)"
-    for _ in range(_SPELLED_NESTING):
-        container = rf'[\[{{](?:{STRING}|[^"\[\]{{}}]++|{container})*+[\]}}]'
-    candidates = F.regexp_extract_all(text, F.lit(f"{_member_start([path])}(?=({container}))"))
-    original = F.try_element_at(F.filter(candidates, has_parsed_content), F.lit(-1))
-    is_container = parsed.startswith("{") | parsed.startswith("[")
-    return F.coalesce(F.when(is_container, original), parsed)
-
-
 def _parse_framed(text: Column | str, sql_type: str) -> Column:
     framed = F.concat(F.lit('{"parts":{"text":['), text, F.lit(f'],"{_END_MARK}":null}}}}'))
     schema = f"parts map<string, array<{sql_type}>>, fault string"
@@ -129,20 +120,61 @@ def _parses_cleanly(text: Column | str, sql_type: str) -> Column:
     return F.exists(F.array(_parse_framed(text, sql_type)), _is_clean)
 
 
-def _member_start(paths: Sequence[str]) -> str:
-    """The pattern of a member up to its value, for the last name of any of the paths."""
-    names = list(dict.fromkeys(path.rpartition(".")[2] for path in paths))
-    # A pattern that starts with plain text is searched for several times faster.
-    name = names[0] if len(names) == 1 else f"(?:{'|'.join(names)})"
-    return rf'"{name}"\s*+:\s*+'
+def _field(parsed: Column, path: str) -> Column:
+    return reduce(operator.getitem, path.split("."), parsed)
 
 
 def _is_respelled(text: Column, parsed: Column, path: str) -> Column:
     """Whether the field may have been respelled. Most values rule that out without a search."""
-    value = reduce(operator.getitem, path.split("."), parsed)
-    was_number = text.rlike(f"{_member_start([path])}(?:{_RESPELLED_NUMBER})")
-    return value.rlike(_RESPELLING).eqNullSafe(True) & was_number
+    value, name = _field(parsed, path), path.rpartition(".")[2]
+    was_number = text.rlike(rf'"{name}"\s*+:\s*+(?:{_RESPELLED_NUMBER})')
+    # Only an escape of an ASCII letter or an underscore can spell the name in another way.
+    was_number |= text.rlike(r"\\u00[4-7]")
+    return value.rlike(r"\A[\[{]") | (value.rlike(_RESPELLING).eqNullSafe(True) & was_number)
+
 
+def _as_spelled(text: Column, parsed: Column, sql_type: str, paths: Sequence[str]) -> Column:
+    """`parsed`, with the fields at the paths as the text spells them.
+
+    The text is parsed again with its numbers in quotes, and with each container carrying the places
+    of its two brackets among the text's tokens. So the parser itself finds a field, by its whole
+    path and at any depth, and the field then says which part of the text to cut out.
+    """
 
-def _quote_numbers(text: Column, paths: Sequence[str]) -> Column:
-    return F.regexp_replace(text, f"({_member_start(paths)})({_RESPELLED_NUMBER})", '$1"$2"')
+    def restore(tokens: Column, marked: Column) -> Column:
+        def spelling(plain: Column, value: Column) -> Column:
+            places = (F.regexp_extract(value, pattern, 1) for pattern in _BRACKET_PLACES)
+            first, last = (place.try_cast("int") for place in places)
+            container = F.array_join(F.slice(tokens, first + 1, last - first + 1), "")
+            # Strings are the same in both readings, whatever they look like.
+            return F.coalesce(F.when(value != plain, container), value)
+
+        readings = (F.array(*(_field(side, path) for path in paths)) for side in (parsed, marked))
+        return let(
+            F.zip_with(*readings, spelling),
+            lambda exact: _replaced(parsed, {path: exact[n] for n, path in enumerate(paths)}),
+        )
+
+    def reparse(tokens: Column) -> Column:
+        numbered = F.array_join(F.transform(tokens, _with_place), "")
+        quoted = F.regexp_replace(numbered, _UP_TO_NUMBER, '$1"$2"')
+        return let(F.from_json(quoted, sql_type, _NO_LIMITS), partial(restore, tokens))
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), reparse)
+
+
+def _with_place(token: Column, place: Column) -> Column:
+    """A bracket with its place as the first or last member of its container."""
+    layouts = F.from_json(F.lit(json.dumps(_BRACKET_LAYOUTS)), "map<string, string>")
+    ends = F.concat(F.substring(token, 1, 1), F.substring(token, -1, 1))
+    return F.coalesce(F.printf(F.try_element_at(layouts, ends), place.cast("string")), token)
+
+
+def _replaced(parsed: Column, values: Mapping[str, Column]) -> Column:
+    """The struct with these values at their paths. Each dotted `withField` would double it."""
+    result = parsed
+    for name in dict.fromkeys(path.partition(".")[0] for path in values):
+        prefix = f"{name}."
+        inner = {p.removeprefix(prefix): values[p] for p in values if p.startswith(prefix)}
+        result = result.withField(name, _replaced(parsed[name], inner) if inner else values[name])
+    return result

@@ -1,7 +1,7 @@
 """Small expressions for missing values and for naming the columns that meet a condition."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often and wherever `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def finite(value: Column | str) -> Column:
     """The value as a double, or null if it is NaN or infinite."""
     number = as_column(value).cast("double")

@@ -72,14 +72,48 @@ def test_a_mistyped_field_costs_no_other_and_numbers_keep_their_spelling(spark):
     assert dict(parse(spark, expected).collect()) == expected
 
 
-def test_containers_read_as_text_keep_their_spacing(spark):
-    containers = ['{ "a": 1.50, "b": ["\\u00d8", "]"] }', "[1,  [2, {}]]"]
+def test_containers_read_as_text_keep_their_spelling_at_any_depth(spark):
+    containers = ['{ "a": 1.50, "b": ["\\u00d8", "]"] }', "[1,  [2, {}]]", "[ ]", '{"": 7}']
+    containers += ["[ " * depth + "1.50" + " ]" * depth for depth in (9, 50, 1_000)]
     texts = [f'{{"n": {{"a": [0]}}, "a": {container}}}' for container in containers]
-    spelled = json_text.spelled_container("v", "a", F.col("parsed.a"), ["a"])
-    found = parse(spark, [*texts, '{"a": "[ text"}']).select(spelled).collect()
+    found = parse(spark, [*texts, '{"a": "[ text"}']).select("parsed.a").collect()
     assert [row[0] for row in found] == [*containers, "[ text"]
 
 
+def test_a_spelling_is_found_by_its_whole_path_however_the_names_are_written(spark):
+    expected = {
+        '{"n": {"a": "[1,2]"}, "x": {"a": [1,   2]}}': (None, None, ("[1,2]",)),
+        '{"n": {"a": [1,  2]}, "a": "[1,2]", "t": -0}': ("[1,2]", 0, ("[1,  2]",)),
+        '{"a": [1, 2], "a": [1,2 ], "x": {"a": [ 1,2]}}': ("[1,2 ]", None, None),
+        '{"\\u0061": 1e2, "\\u006e": {"a": 12345678.0}}': ("1e2", None, ("12345678.0",)),
+        '{"unknown": ' + "7" * 1_001 + ', "a": 0.50}': ("0.50", None, None),
+    }
+    assert dict(parse(spark, expected).collect()) == expected
+
+
+def test_random_values_come_back_exactly_as_they_were_spelled(spark):
+    rng = random.Random(1)
+
+    def value(depth):
+        gap = rng.choice(["", " ", "\n\t"])
+        if depth == 0 or rng.random() < 0.3:
+            return rng.choice(["-0", "-0.0", "10", "1.10", "2E+3", "true", '"[1.50, \\"}"', '"a"'])
+        parts = [value(depth - 1) for _ in range(rng.randrange(3))]
+        if rng.random() < 0.5:
+            return f"[{gap}{f',{gap}'.join(parts)}]"
+        return "{" + ",".join(f'"a"{gap}:{part}' for part in parts) + gap + "}"
+
+    def read(spelled):
+        return json.loads(spelled) if spelled.startswith('"') else spelled
+
+    triples = [[value(4) for _ in range(3)] for _ in range(2_000)]
+    expected = {
+        f'{{"x": {other}, "n": {{"a": {deep}}}, "a": {top} }}': (read(top), None, (read(deep),))
+        for other, deep, top in triples
+    }
+    assert dict(parse(spark, expected).collect()) == expected
+
+
 def test_member_types_tell_quoted_values_apart_and_take_the_last_of_a_name(spark):
     text = """{"a": 1, "A": "1", "": "{", "o": {"a": 1}, "l": [], "b": false, "n": null,
                "x": 1e999, "a": "\\""}"""
