@@ -72,6 +72,7 @@ REQUEST_SCHEMA = (
 )
 
 CsvLines = Annotated[DataFrame, "lines of CSV exports, one file or folder per dataset"]
+CsvFiles = Annotated[DataFrame, "lines of CSV files with every header, named in source_table"]
 SourceCustomers = Annotated[DataFrame, "the all-text customers table"]
 Messages = Annotated[DataFrame, "the messages of a topic"]
 SourcedMessages = Annotated[DataFrame, "the messages of several topics, named in source_table"]
@@ -82,5 +83,6 @@ BronzeStream = Annotated[DataFrame, "lines of bronze JSON files, read as a strea
 Silver = Annotated[DataFrame, "the silver table"]
 StoredSilver = Annotated[DataFrame, "the silver table with the columns that its files have"]
 SilverStream = Annotated[DataFrame, "the silver table, read as a stream"]
+LatestCustomers = Annotated[DataFrame, "the latest state of each customer"]
 Requests = Annotated[DataFrame, "scoring requests"]
 RequestStream = Annotated[DataFrame, "scoring requests, read as a stream"]

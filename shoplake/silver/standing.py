@@ -44,7 +44,8 @@ def erase_deleted(table: VersionedTable, customers: Messages) -> DataFrame:
     """Remove every row of the customers whose last change is a delete, and return what remains.
 
     Outdated versions of the table still hold the erased rows. Those that this run wrote are
-    removed; those of earlier runs are logged, for the retention process to expire.
+    removed. The erasure is only complete once you have removed those of earlier runs too, which
+    are logged and which `list_superseded` lists.
     """
     deleted = (
         last_changes(parse_changes(customers))

@@ -1,6 +1,7 @@
 """A folder that holds each of the library's inputs as `<table>.parquet`, a file or a folder.
 
     csv_lines           the lines of the customers, products and orders CSV exports
+    csv_uploads         the lines of hand-edited CSV files, whose headers differ
     source_customers    the all-text customers table of the source database
     customer_topic      the messages of the topic `customers`
     bronze_lines        the lines of the bronze JSON files
@@ -21,6 +22,7 @@ from shoplake.sources.topics import union_sources
 CHANGE_TABLES = tuple(schemas.CHANGE_FIELDS)
 TABLE_SCHEMAS = {
     "csv_lines": schemas.CSV_LINE_SCHEMA,
+    "csv_uploads": schemas.CSV_LINE_SCHEMA,
     "source_customers": schemas.text_ddl(schemas.CUSTOMER_FIELDS),
     "customer_topic": schemas.MESSAGE_SCHEMA,
     "bronze_lines": schemas.LINE_SCHEMA,
@@ -64,6 +66,10 @@ class Inputs:
         """The lines of the CSV exports, spread over the cores for parsing."""
         return self._for_parsing("csv_lines", schemas.LINE_POSITION)
 
+    def csv_files(self) -> DataFrame:
+        """The lines of the exports and of the uploads together, named in `source_table`."""
+        return union_sources({table: self.read(table) for table in ("csv_lines", "csv_uploads")})
+
     def source_customers(self) -> DataFrame:
         """The all-text customers table, spread over the cores for conversion."""
         return self._for_parsing("source_customers")

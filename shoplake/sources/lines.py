@@ -5,7 +5,7 @@ Exact numbers would take a second pass over files that are split between tasks,
 given here rise through each file but have gaps.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,28 +37,36 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder that holds `<dataset>.csv` files or `<dataset>/` folders of CSV files."""
+    """Read a folder that holds `<dataset>.csv` files or `<dataset>/` folders of CSV files.
+
+    Every file starts with a header line, and that of each dataset's first file is kept.
+    """
+    return _read_datasets(spark, folder, _first_header)
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_exports`, but with every file's own header, and the folder as `source_table`."""
+    return _read_datasets(spark, folder, _all_headers).withColumn("source_table", F.lit(folder))
+
+
+def _read_datasets(
+    spark: SparkSession, folder: str, headers: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
     names = list(filter(storage.is_visible, storage.list_names(spark, folder)))
     if not names:
         raise FileNotFoundError(f"{folder} holds no exports.")
     paths = {name.removesuffix(".csv"): storage.join_path(folder, name) for name in names}
-    return read_csv_lines(spark, paths)
-
-
-def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read the CSV file or folder of each dataset. Every file starts with a header line."""
     parts = [
-        _csv_lines(spark, path).withColumn("dataset", F.lit(dataset))
+        _data_lines(spark, path).union(headers(spark, path)).withColumn("dataset", F.lit(dataset))
         for dataset, path in paths.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of all files, and the header of the first file.
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV reader skips each file's header but is told not to split lines.
 
-    The CSV reader skips each file's header but is told not to split lines, because fields are
-    split strictly later. A line that does contain the unit separator arrives whole in `unsplit`.
+    Fields are split strictly later. A line with the unit separator arrives whole in `unsplit`.
     """
     files = spark.read.csv(
         path,
@@ -69,21 +77,31 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
         columnNameOfCorruptRecord="unsplit",
         recursiveFileLookup=True,
     )
-    data = files.select(
+    return files.select(
         "_metadata.file_path",
         _line_number().alias("line_no"),
         F.coalesce("unsplit", "line", F.lit("")).alias("line_text"),
     )
-    first_file = min(storage.input_paths(files), default=None)
-    if first_file is None:
-        return data
-    header = (
-        spark.read.text(first_file)
+
+
+def _first_header(spark: SparkSession, path: str) -> DataFrame:
+    files = storage.input_paths(spark.read.text(path, recursiveFileLookup=True))
+    return (
+        spark.read.text(min(files, default=path))
         .where("_metadata.file_block_start = 0")
         .select("_metadata.file_path", F.lit(1), "value")
         .limit(1)
     )
-    return data.union(header)
+
+
+def _all_headers(spark: SparkSession, path: str) -> DataFrame:
+    return (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", F.monotonically_increasing_id().alias("place"), "value")
+        .groupBy("file_path")
+        .agg(F.lit(1), F.min_by("value", "place"))
+    )
 
 
 def _line_number() -> Column:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +18,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return join_path(_shared_root(spark), "shoplake", f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a shared working table and return a reader of it.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer a true size
-    to decide broadcasts by.
+    to decide broadcasts by. A filter on the columns `partition_by` then reads only its own files.
     """
     folder = run_folder(rows.sparkSession, label)
     if _open_scopes:
         _open_scopes[-1].claim(folder)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

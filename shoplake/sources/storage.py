@@ -106,6 +106,19 @@ def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = F
         stream.close()
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move each data file below `source` to the same place below `target`, replacing nothing."""
+    for name in filter(is_visible, list_names(spark, source)):
+        old, new = join_path(source, name), join_path(target, name)
+        if not is_file(spark, old):
+            move_files(spark, old, new)
+            continue
+        file_system, destination = _resolve(spark, new)
+        file_system.mkdirs(destination.getParent())
+        if exists(spark, new) or not file_system.rename(_resolve(spark, old)[1], destination):
+            raise OSError(f"Cannot move {old} to {new}.")
+
+
 class OwnFolders:
     """Remembers the folders that this run created, and can remove those and no others."""
 

@@ -1,22 +1,37 @@
-"""Reading tables, and replacing them as a whole."""
+"""Reading tables and JSON records, and replacing them as a whole by a new version."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoplake.concurrency import side_by_side
 from shoplake.sources import storage
-from shoplake.sources.versioned import VersionedTable, is_committed
+from shoplake.sources.literals import literal_rows
+from shoplake.sources.versioned import VersionedTable
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a plain, appended or versioned Parquet table; without `schema`, the files tell it."""
     versioned = VersionedTable(spark, path)
-    if not is_committed(spark, path) and versioned.exists():
-        return versioned.read(schema)
-    reader = spark.read.option("recursiveFileLookup", "true")
-    return reader.load(path, format="parquet", schema=schema)
+    if version := versioned.current():
+        return versioned.read(schema, version)
+    return spark.read.load(path, "parquet", schema, recursiveFileLookup=True)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """Read all Parquet files below the folders, of which there may be none."""
+    if not folders:
+        return literal_rows(spark, [], schema)
+    return spark.read.load(list(folders), "parquet", schema, recursiveFileLookup=True)
+
+
+def read_record(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read the current version of a JSON record, such as gold or a quality report."""
+    return spark.read.json(VersionedTable(spark, path).folder(), schema, multiLine=True)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
@@ -31,9 +46,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, **options: str) ->
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return its rows as stored."""
-    _check_replaceable(rows, path)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return VersionedTable(rows.sparkSession, path).commit(rows)
 
 
 def replace_tables(rows_by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -43,24 +56,12 @@ def replace_tables(rows_by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
     return side_by_side(spark, writes)
 
 
+def write_record(record: DataFrame, table: VersionedTable, indented: bool = False) -> int:
+    """Store one JSON record, null fields included, as the table's next version."""
+    return table.write(record, file_format="json", ignoreNullFields=False, pretty=indented)
+
+
 def replace_record(record: DataFrame, path: str, indented: bool = False) -> DataFrame:
-    """Replace the folder with one JSON record, null fields included, and return it as stored."""
-    _check_replaceable(record, path)
-    record.write.mode("overwrite").options(ignoreNullFields=False, pretty=indented).json(path)
-    return record.sparkSession.read.schema(record.schema).json(path, multiLine=indented)
-
-
-def refuse_self_overwrite(rows: DataFrame, path: str) -> None:
-    """Raise if the rows are read from `path`: Spark would delete its input and then fail."""
-    if storage.exists(rows.sparkSession, path) and storage.reads_from(rows, path):
-        raise ValueError(f"Cannot replace {path} with rows that are read from it.")
-
-
-def _check_replaceable(rows: DataFrame, path: str) -> None:
-    """Raise unless the path is free or holds a table, so that a wrong path destroys nothing."""
-    refuse_self_overwrite(rows, path)
-    if is_committed(rows.sparkSession, path):
-        return
-    names = filter(storage.is_visible, storage.list_names(rows.sparkSession, path))
-    if others := [name for name in names if not name.startswith("part-")]:
-        raise ValueError(f"Cannot replace {path}: {others[0]} is not part of a plain table.")
+    """Replace the JSON record at `path` and return it as stored."""
+    write_record(record, VersionedTable(record.sparkSession, path), indented)
+    return read_record(record.sparkSession, path, record.schema)

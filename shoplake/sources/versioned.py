@@ -1,29 +1,34 @@
-"""Parquet tables that are changed from their own content.
+"""Tables whose content is replaced without a moment in which it is missing.
 
-Overwriting a folder while reading it loses the data if the job stops. These tables write each new
-state to the next numbered folder instead. A version counts once Spark has left its `_SUCCESS`
-marker, so readers see the old table or the new one and never a part. One writer at a time.
+Overwriting a folder loses the data if the job stops, and readers find nothing while it runs. These
+tables write each new state to the next numbered folder instead. A version counts once Spark has
+left its `_SUCCESS` marker and never changes afterwards, so readers see the old table or the new one
+and never a part. One writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.sources import storage
+from shoplake.sources.literals import literal_rows
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{9})(?:-since-(?P<since>\d+))?")
+_VERSION_NAME = re.compile(r"v\d{9}")
 
 
-def write_committed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the folder as Parquet, replacing an unfinished attempt, and mark it as complete."""
+def write_committed(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: object,
+) -> None:
+    """Write the folder, replacing an unfinished attempt, and mark it as complete."""
     (
-        rows.write.mode("overwrite")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(partitionOverwriteMode="static", **options)
+        .save(folder, file_format, "overwrite", list(partition_by))
     )
 
 
@@ -32,74 +37,47 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return storage.exists(spark, storage.join_path(folder, "_SUCCESS"))
 
 
-class Version(NamedTuple):
-    """A folder that stands for the versions `since` to `number`. Since 0, it is the whole table."""
-
-    number: int
-    since: int
-    folder: str
-
-
-class VersionFolders:
-    """The numbered folders below a table's root."""
+class VersionedTable:
+    """The numbered folders below `root`, of which the newest finished one is the table."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
+        self.spark = spark
+        self.root = root
         self._own = storage.OwnFolders(spark)
 
-    def all(self) -> list[Version]:
-        """Every version, finished or not, oldest first."""
-        names = map(_VERSION_NAME.fullmatch, storage.list_names(self._spark, self._root))
-        return [self._version(int(n["number"]), int(n["since"] or 0)) for n in names if n]
-
-    def live(self) -> list[Version]:
-        """The finished versions that together make up the table, oldest first."""
-        found = []
-        for version in reversed(self.all()):
-            is_superseded = found and version.number >= found[-1].since
-            if not is_superseded and is_committed(self._spark, version.folder):
-                found.append(version)
-        return found[::-1]
-
-    def write(
-        self, rows: DataFrame, number: int, since: int = 0, partition_by: Sequence[str] = ()
-    ) -> Version:
-        """Write the rows as version `number`, in place of all versions from `since` on."""
-        version = self._version(number, since)
-        self._own.claim(version.folder)
-        write_committed(rows, version.folder, partition_by)
-        return version
-
-    def drop_own(self, versions: Iterable[Version]) -> list[Version]:
-        """Remove those of the versions that this object wrote, and return the others."""
-        return [version for version in versions if not self._own.remove(version.folder)]
-
-    def _version(self, number: int, since: int) -> Version:
-        name = f"v{number:09d}-since-{since}" if since else f"v{number:09d}"
-        return Version(number, since, storage.join_path(self._root, name))
-
+    def current(self) -> int | None:
+        """The number of the newest committed version, if there is one."""
+        newest_first = reversed(self._numbers())
+        return next((n for n in newest_first if is_committed(self.spark, self.folder(n))), None)
 
-class VersionedTable:
-    """A table that batch jobs merge into or delete from."""
+    def folder(self, version: int | None = None) -> str:
+        """Where the version lies, by default the current one."""
+        version = version or self.current()
+        if version is None:
+            raise FileNotFoundError(f"{self.root} has no committed version.")
+        return storage.join_path(self.root, f"v{version:09d}")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self._spark = spark
-        self._versions = VersionFolders(spark, root)
+    def read(self, schema: str | None = None, version: int | None = None) -> DataFrame:
+        """The rows of a Parquet version, by default the current one."""
+        folder = self.folder(version)
+        return self.spark.read.load(folder, "parquet", schema, recursiveFileLookup=True)
 
-    def exists(self) -> bool:
-        """Whether a version has been committed."""
-        return bool(self._versions.live())
+    def size_bytes(self) -> int:
+        """The size of the current version's files."""
+        return storage.size_bytes(self.spark, self.folder())
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The rows of the newest committed version."""
-        reader = self._spark.read.option("recursiveFileLookup", "true")
-        return reader.load(self._newest_folder(), format="parquet", schema=schema)
+    def write(self, rows: DataFrame, labels: Sequence[str] = (), **options: object) -> int:
+        """Make the rows the table's content, as `write_committed` does, and return the version.
 
-    def size_bytes(self) -> int:
-        """The size of the newest committed version's files."""
-        return storage.size_bytes(self._spark, self._newest_folder())
+        A folder that holds anything but versions is refused, so that a wrong path harms nothing.
+        """
+        names = list(filter(storage.is_visible, storage.list_names(self.spark, self.root)))
+        if others := [name for name in names if not _VERSION_NAME.fullmatch(name)]:
+            raise ValueError(f"Cannot write to {self.root}: {others[0]} is no version of a table.")
+        version = 1 + max((int(name[1:]) for name in names), default=0)
+        self._own.claim(self.folder(version))
+        write_committed(rows, self.folder(version), labels, **options)
+        return version
 
     def commit(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's content and return them as stored.
@@ -107,22 +85,36 @@ class VersionedTable:
         The columns in `labels` describe the commit, such as what a merge did to each row. They
         become folder names: they are in the returned rows, but not columns of the table.
         """
-        if is_committed(self._spark, self.root):
-            raise ValueError(f"{self.root} holds a plain table; versions need their own folder.")
-        number = 1 + max((version.number for version in self._versions.all()), default=0)
-        written = self._versions.write(rows, number, partition_by=labels)
-        return self._spark.read.schema(rows.schema).parquet(written.folder).select(*rows.columns)
-
-    def drop_superseded(self) -> list[str]:
-        """Remove the outdated versions that this run wrote; return the folders of earlier runs."""
-        live = self._versions.live()
-        outdated = [version for version in self._versions.all() if version not in live]
-        return [version.folder for version in self._versions.drop_own(outdated)]
-
-    def _newest_folder(self) -> str:
-        live = self._versions.live()
-        if not live:
-            raise FileNotFoundError(f"{self.root} has no committed version.")
-        if len(live) > 1:
-            raise ValueError(f"{self.root} is kept by a stream; use that job's reader.")
-        return live[0].folder
+        folder = self.folder(self.write(rows, labels))
+        if labels and not any(map(storage.is_visible, storage.list_names(self.spark, folder))):
+            # Without rows, Spark leaves no file that would tell readers the columns.
+            rows.drop(*labels).limit(0).write.parquet(folder, "append")
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        return stored.select(*rows.columns) if labels else stored
+
+    def superseded(self) -> list[str]:
+        """The folders of all versions before the current one, finished or not."""
+        current = self.current() or 0
+        return [self.folder(version) for version in self._numbers() if version < current]
+
+    def drop_superseded(self, keep: int = 0) -> list[str]:
+        """Remove those of them that this object wrote, but for the last `keep`; return the rest."""
+        folders = self.superseded()
+        removed = {folder for folder in folders[::-1][keep:] if self._own.remove(folder)}
+        return [folder for folder in folders if folder not in removed]
+
+    def _numbers(self) -> list[int]:
+        names = storage.list_names(self.spark, self.root)
+        return [int(name[1:]) for name in names if _VERSION_NAME.fullmatch(name)]
+
+
+def list_superseded(table: VersionedTable) -> DataFrame:
+    """List the folders of a table that no new reader needs, for your retention job to remove.
+
+    The library itself removes nothing that an earlier run wrote.
+    """
+    folders = [
+        {"folder": folder, "size_bytes": storage.size_bytes(table.spark, folder)}
+        for folder in table.superseded()
+    ]
+    return literal_rows(table.spark, folders, "folder string, size_bytes bigint")

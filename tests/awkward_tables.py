@@ -9,6 +9,7 @@ import math
 import random
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 from shoplake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from shoplake.ingest.exports import EXPORT_COLUMNS
@@ -37,6 +38,15 @@ INTEGERS = [0, 1, 5, 5, 33, 64, 120, 121, -1, None]
 OFFSETS_MS = [0, 1, 30 * MINUTE_MS, 30 * MINUTE_MS + 1, HOUR_MS + 1, DAY_MS - 1, DAY_MS, DAY_MS + 1]
 TIMES = [NEW_YEAR_MS + day * DAY_MS + offset for day in (0, 6, 20) for offset in OFFSETS_MS]
 LOG_POSITIONS = [n << 21 for n in range(90)]
+UPLOAD_DATASETS = ["products", "returns", "Returns", "", "../a b=c", "set-aside"]
+UPLOAD_HEADERS = [
+    *["id,name,price", '\N{BYTE ORDER MARK}" PRICE ", Id', 'É,é,_line,a.b,"`x`,\ty"', "é_,id"],
+    *["id,ID ", "id,,name", 'id,"name', "", None],
+]
+UPLOAD_LINES = [
+    *["1", "1,a", '" 2 ","a ""b"", c"', '"",,x', "1,2,3,4,5", "1,2,", "\N{BYTE ORDER MARK}1"],
+    *['"open', '"a" ,b', '27" screen', "", " \t", "\f", "id,name,price"],
+]
 BRONZE_FOLDERS = [
     *["customers/2026/01/01/00", "customers/2026/01/01/01", "customers/2026/01/08/23"] * 2,
     *["customers/2026/02/30/00", "customers/2026/01/01/25", "other/2026/01/01/00"],
@@ -57,7 +67,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     }
     for name, fields in CHANGE_FIELDS.items():
         tables[name] = maker.topic(partial(maker.change_json, fields), 500)
-    return tables
+    return tables | {"csv_uploads": maker.csv_uploads()}
 
 
 class _Maker:
@@ -188,6 +198,15 @@ class _Maker:
         ]
         return [*lines, ("headless", "headless.csv", 2, "1")]
 
+    def csv_uploads(self) -> list:
+        lines = []
+        for dataset, (file_no, header) in product(UPLOAD_DATASETS, enumerate(UPLOAD_HEADERS)):
+            if self.sometimes(0.6):
+                numbered = enumerate([header, *self.rng.choices(UPLOAD_LINES, k=8)], start=1)
+                file = (dataset, f"{file_no}.csv")
+                lines += [(*file, line_no, text) for line_no, text in numbered if text is not None]
+        return [*lines, ("headless", "0.csv", 2, "1,2")]
+
     def source_customers(self) -> list[dict]:
         rows = [{field: self.text(field) for field in CUSTOMER_FIELDS} for _ in range(300)]
         like_silver = [

@@ -2,18 +2,20 @@
 
 from itertools import product
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoplake.schemas import MESSAGE_SCHEMA
 from shoplake.session import object_store_settings
 from shoplake.sources.database import Database
-from shoplake.sources.lines import read_exports, read_lines
+from shoplake.sources.lines import read_csv_files, read_exports, read_lines
 from shoplake.sources.scratch import materialize, run_folder, working_tables
 from shoplake.sources.storage import exists
-from shoplake.sources.tables import read_table, replace_record, replace_table
+from shoplake.sources.tables import read_record, read_table, replace_record, replace_table
 from shoplake.sources.topics import FolderTopic, from_kafka_columns, open_topic
 from shoplake.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame, message, moment, settings
@@ -50,28 +52,48 @@ def test_exports_are_read_line_by_line_with_one_header_per_dataset(spark, tmp_pa
     ]
 
 
-def test_a_table_is_not_replaced_by_rows_read_from_it(spark, tmp_path):
+def test_every_csv_file_can_be_read_with_its_own_header(spark, tmp_path):
+    write(tmp_path / "orders/a.csv", "id,quantity\n" + "1,2\n" * 400)
+    write(tmp_path / "orders/b.csv", "other,names\n3,4\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = read_csv_files(spark, str(tmp_path)).orderBy("file_path", "line_no").collect()
+    assert [(line.line_no == 1, line.line_text) for line in lines] == [
+        *[(True, "id,quantity"), *[(False, "1,2")] * 400],
+        *[(True, "other,names"), (False, "3,4")],
+    ]
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it_while_readers_go_on(spark, tmp_path):
     path = str(tmp_path / "my table")
     stored = replace_table(spark.range(3), path)
-    with pytest.raises(ValueError, match="read from it"):
-        replace_table(stored.where("id > 0"), path)
-    assert replace_table(replace_table(stored, f"{path} 2").where("id > 0"), path).count() == 2
+    assert replace_table(stored.where("id > 0"), path).count() == 2
+    assert (stored.count(), read_table(spark, path).count()) == (3, 2)
 
 
 def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
     write(tmp_path / "silver" / "notes.txt", "keep")
     for replace in (replace_table, replace_record):
         for path in (tmp_path, tmp_path / "silver" / "notes.txt"):
-            with pytest.raises(ValueError, match="not part of a plain table"):
+            with pytest.raises(ValueError, match="no version of a table"):
                 replace(spark.range(1), str(path))
     assert (tmp_path / "silver" / "notes.txt").read_text() == "keep"
 
 
 def test_a_half_written_table_can_be_replaced(spark, tmp_path):
-    write(tmp_path / "part-00000.parquet", "")
+    write(tmp_path / "v000000001" / "part-00000.parquet", "")
     assert replace_table(spark.range(3), str(tmp_path)).count() == 3
 
 
+@pytest.mark.parametrize("access", [(replace_table, read_table), (replace_record, read_record)])
+def test_a_failed_replacement_leaves_the_old_content_readable(spark, tmp_path, access):
+    replace, read = access
+    replace(spark.range(1, numPartitions=1), str(tmp_path))
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('stop'), id) AS id")
+    with pytest.raises(SparkRuntimeException):
+        replace(failing, str(tmp_path))
+    assert_rows(read(spark, str(tmp_path)), [(0,)])
+
+
 def test_a_failed_commit_leaves_the_old_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(spark.range(3))
@@ -95,8 +117,8 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
 
 
 def test_versions_are_not_mixed_into_a_plain_table(spark, tmp_path):
-    replace_table(spark.range(1), str(tmp_path))
-    with pytest.raises(ValueError, match="plain table"):
+    spark.range(1).write.parquet(str(tmp_path), "append")
+    with pytest.raises(ValueError, match="no version of a table"):
         VersionedTable(spark, str(tmp_path)).commit(spark.range(2))
 
 
@@ -141,6 +163,24 @@ def test_kafka_topics_are_read_from_the_start_with_the_callers_options():
         open_topic("kafka://one:9092")
 
 
+def test_sending_to_kafka_hands_the_connector_keyless_values_and_the_topic(spark):
+    topic = open_topic("kafka://one:9092/customers", {"kafka.acks": "all"})
+    messages = frame(spark, [message(0, {"a": 1}, key="7"), message(1, "ü")], MESSAGE_SCHEMA)
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        topic.send(messages)
+    (writer,), options = save.call_args
+    assert [row.asDict() for row in writer._df.collect()] == [
+        {"value": b'{"a": 1}'},
+        {"value": "ü".encode()},
+    ]
+    assert options == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "one:9092",
+        "topic": "customers",
+        "kafka.acks": "all",
+    }
+
+
 def test_kafka_records_take_the_message_columns(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
