@@ -11,6 +11,7 @@ from shoplake.functions.csv_text import csv_fields, field_or_null
 from shoplake.functions.values import evaluate_once, is_blank
 from shoplake.schemas import CUSTOMER_FIELDS, LINE_POSITION, ORDER_FIELDS, PRODUCT_FIELDS, CsvLines
 from shoplake.sources.database import Database
+from shoplake.sources.scratch import materialize
 from shoplake.sources.storage import join_path
 from shoplake.sources.tables import replace_tables
 
@@ -26,22 +27,22 @@ def export_rows(exports: CsvLines, dataset: str) -> DataFrame:
 
     Text is unchanged, white space included. Empty and absent trailing fields are null.
     """
-    names = EXPORT_COLUMNS[dataset]
-    columns = [field_or_null("fields", index).alias(name) for index, name in enumerate(names)]
-    well_formed = _checked_lines(exports, [dataset]).where("fault IS NULL")
-    return well_formed.select(*columns, *LINE_POSITION)
+    return _table_rows(_checked_lines(exports, [dataset]), dataset)
 
 
 def malformed_lines(exports: CsvLines, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """List the lines that cannot be loaded, with their fault: broken_quoting or surplus_fields."""
-    malformed = _checked_lines(exports, datasets).where("fault IS NOT NULL")
-    return malformed.select("dataset", *LINE_POSITION, "line_text", "fault")
+    return _malformed_rows(_checked_lines(exports, datasets))
 
 
 def load_tables(exports: CsvLines, folder: str, datasets: Sequence[str]) -> dict[str, DataFrame]:
-    """Replace the datasets' text tables and the table of malformed lines; return the former."""
-    tables = {name: export_rows(exports, name).drop(*LINE_POSITION) for name in datasets}
-    tables[MALFORMED_TABLE] = malformed_lines(exports, datasets)
+    """Replace the datasets' text tables and the table of malformed lines; return the former.
+
+    The exports are read and split once and stored by destination, so each table reads only its own.
+    """
+    checked = materialize(_checked_lines(exports, datasets), "lines", partition_by=["destination"])
+    tables = {name: _table_rows(checked, name).drop(*LINE_POSITION) for name in datasets}
+    tables[MALFORMED_TABLE] = _malformed_rows(checked)
     *stored, _ = replace_tables({join_path(folder, name): rows for name, rows in tables.items()})
     return dict(zip(datasets, stored, strict=True))
 
@@ -122,7 +123,24 @@ def _checked_lines(exports: DataFrame, datasets: Sequence[str]) -> DataFrame:
     width = F.coalesce(*(F.when(dataset == name, len(EXPORT_COLUMNS[name])) for name in datasets))
     fault = F.when(F.isnull("fields"), "broken_quoting")
     fault = fault.when(F.size("fields") > width, "surplus_fields")
-    return _data_lines(exports.where(dataset.isin(*datasets))).withColumn("fault", fault)
+    lines = _data_lines(exports.where(dataset.isin(*datasets))).withColumn("fault", fault)
+    return lines.withColumns(
+        {
+            "line_text": F.when(F.isnotnull("fault"), F.col("line_text")),
+            "destination": F.when(F.isnull("fault"), dataset).otherwise(MALFORMED_TABLE),
+        }
+    )
+
+
+def _table_rows(checked: DataFrame, dataset: str) -> DataFrame:
+    names = EXPORT_COLUMNS[dataset]
+    columns = [field_or_null("fields", index).alias(name) for index, name in enumerate(names)]
+    return checked.where(F.col("destination") == dataset).select(*columns, *LINE_POSITION)
+
+
+def _malformed_rows(checked: DataFrame) -> DataFrame:
+    malformed = checked.where(F.col("destination") == MALFORMED_TABLE)
+    return malformed.select("dataset", *LINE_POSITION, "line_text", "fault")
 
 
 def _stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.ingest import exports, publish, topic_audit
+from shoplake.ingest import by_header, exports, publish, topic_audit
 from shoplake.schemas import CUSTOMER_FIELDS
 from shoplake.sources.database import Database
 from shoplake.sources.inputs import CHANGE_TABLES, Inputs
@@ -16,6 +16,12 @@ def load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.load_exports(lines, run_folder(spark, "tables"))
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports and the uploads into tables shaped by their headers; return every value."""
+    files = Inputs(spark, data_dir).csv_files()
+    return by_header.load_by_header(files, run_folder(spark, "tables"))
+
+
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that loading sets aside, with their place and fault."""
     return exports.malformed_lines(Inputs(spark, data_dir).exports())

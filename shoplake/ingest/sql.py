@@ -1,15 +1,17 @@
 """What the ingest jobs return, as DuckDB SQL for the tests to compare with."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from shoplake.functions import sql
 from shoplake.schemas import CHANGE_FIELDS, CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 
 _FIELD = """("(?:[^"]|"")*"|[^",]*)"""
-_SPLIT_LINES = f"""
-    SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN
-               [CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
-                FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
-    FROM csv_lines
+_FIELDS = f"""
+    CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN
+        [CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
+         FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END
 """
+_SPLIT_LINES = f"SELECT *, {_FIELDS} AS fields FROM csv_lines"
 _DATA_LINES = f"""
     SELECT * FROM ({_SPLIT_LINES}) WHERE line_no <> 1 AND NOT {sql.is_blank("line_text")}
 """
@@ -30,6 +32,27 @@ LOADED_TABLES = f"""
         UNION ALL BY NAME {export_rows("orders", ORDER_FIELDS)})
 """
 
+VALUES_BY_HEADER = rf"""
+    WITH split AS (
+        SELECT *, {_FIELDS} AS fields FROM (
+            SELECT * REPLACE (if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:],
+                                 line_text) AS line_text)
+            FROM ({sql.sourced(["csv_lines", "csv_uploads"])}))
+    ), headers AS (
+        SELECT * FROM (
+            SELECT source_table, dataset, file_path,
+                   [translate(trim(f, ' '), '{ascii_uppercase}', '{ascii_lowercase}')
+                    FOR f IN fields] AS names
+            FROM split WHERE line_no = 1)
+        WHERE NOT list_contains(names, '') AND list_unique(names) = len(names)
+    )
+    SELECT source_table, file_path, line_no, dataset AS table_name, column_name,
+           nullif(fields[list_position(names, column_name)], '') AS field_value
+    FROM split JOIN headers USING (source_table, dataset, file_path)
+    JOIN (SELECT DISTINCT dataset, unnest(names) AS column_name FROM headers) USING (dataset)
+    WHERE line_no <> 1 AND NOT regexp_full_match(line_text, '[ \t]*') AND len(fields) <= len(names)
+"""
+
 MALFORMED_LINES = f"""
     SELECT dataset, file_path, line_no, line_text,
            CASE WHEN fields IS NULL THEN 'broken_quoting'
