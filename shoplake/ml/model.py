@@ -1,23 +1,35 @@
 """The churn classifier: L2-penalized logistic regression on unscaled, one-hot encoded features."""
 
 import json
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.ml.preprocessing import Preprocessing
 from shoplake.schemas import LABEL
+from shoplake.sources import storage
+from shoplake.sources.literals import literal_array, literal_rows
+from shoplake.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 200
-TOLERANCE = 1e-4
 THRESHOLD = 0.5
 
+# One extreme value can make the search creep so that it looks settled far from the minimum. A fit
+# only counts if the objective is flat there, and is otherwise repeated without any early stop.
+_TOLERANCES = (1e-6, 0.0)
+_FLAT_SLOPE = 1e-4
+_WEIGHT_SCHEMA = "feature string, category string, support_rows bigint, weight double"
+
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Preprocessing and classifier as one model. `weights` follow the preprocessing's terms.
+    """Preprocessing and classifier as one model. `weights` follow the preprocessing's places.
 
     Scoring builds no vectors: it is column arithmetic, which runs on batches and streams alike.
     """
@@ -25,44 +37,39 @@ class ChurnModel:
     preprocessing: Preprocessing
     intercept: float
     weights: list[float]
+    converged: bool = True
+
+    @classmethod
+    def fit(cls, labelled: DataFrame, c: float = 1.0) -> "ChurnModel":
+        """Minimize `c` times the summed log loss plus half the squared weights."""
+        return cls.fit_each(labelled, Preprocessing.fit(labelled), [c])[0]
 
     @classmethod
-    def fit(
-        cls,
-        labelled: DataFrame,
-        preprocessing: Preprocessing | None = None,
-        c: float = 1.0,
-        tolerance: float = TOLERANCE,
-    ) -> "ChurnModel":
-        """Minimize `c` times the summed log loss plus half the squared weights.
-
-        Spark averages the loss over the n rows, so its penalty strength is 1 / (c * n). It scales
-        the features while optimizing in any case; switching `standardization` off makes the penalty
-        apply to the raw weights.
+    def fit_each(
+        cls, labelled: DataFrame, preprocessing: Preprocessing, c_values: Sequence[float]
+    ) -> list["ChurnModel"]:
+        """One model for each strength, all from the same vectors.
+
+        A fit that does not reach the minimum in 200 iterations is logged and is not `converged`.
         """
-        preprocessing = preprocessing or Preprocessing.fit(labelled)
         if not preprocessing.has_both_classes:
             raise ValueError("Training needs both churned and active customers.")
-        classifier = LogisticRegression(
-            labelCol=LABEL,
-            family="binomial",
-            maxIter=MAX_ITERATIONS,
-            tol=tolerance,
-            regParam=1 / (c * preprocessing.row_count),
-            standardization=False,
-        )
-        fitted = classifier.fit(preprocessing.vectorize(labelled).select(LABEL, "features"))
-        return cls(preprocessing, fitted.intercept, fitted.coefficients.toArray().tolist())
+        vectors = preprocessing.vectorize(labelled)
+        vectors = materialize(vectors, "vectors") if len(c_values) > 1 else vectors
+        return [cls._fit_to_minimum(vectors, preprocessing, c) for c in c_values]
 
     @classmethod
-    def from_json(cls, text: str) -> "ChurnModel":
-        """The model that `to_json` described."""
-        fields = json.loads(text)
-        return cls(Preprocessing(**fields.pop("preprocessing")), **fields)
+    def load(cls, spark: SparkSession, folder: str) -> "ChurnModel":
+        """The model that `save` stored."""
+        classifier = storage.read_json(spark, storage.join_path(folder, "classifier.json"))
+        return cls(Preprocessing.load(spark, folder), **classifier)
 
-    def to_json(self) -> str:
-        """The whole model as readable text."""
-        return json.dumps(asdict(self), indent=2)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the whole model in a new folder."""
+        self.preprocessing.save(spark, folder)
+        classifier = {name: getattr(self, name) for name in ("intercept", "weights", "converged")}
+        file = storage.join_path(folder, "classifier.json")
+        storage.write_text(spark, file, json.dumps(classifier, indent=2))
 
     def score(self, rows: DataFrame, explain: bool = False) -> DataFrame:
         """Add `churn_probability` and `prediction` to rows that have the features.
@@ -70,18 +77,70 @@ class ChurnModel:
         `explain` also adds `<feature>_effect`: how much the feature raises the row's log odds of
         churn above those of a typical customer, who has the fill value in every feature.
         """
-        parts = self.preprocessing.weigh(self.weights)
-        log_odds = sum(parts.values(), F.lit(self.intercept))
-        added = [(1 / (1 + F.exp(-log_odds))).alias("churn_probability")]
+        added = [self._probability().alias("churn_probability")]
         if explain:
+            parts = self.preprocessing.weigh(self.weights)
             effects = {name: part - self._typical_part(name) for name, part in parts.items()}
             added += [effect.alias(f"{name}_effect") for name, effect in effects.items()]
         scored = self.preprocessing.fill(rows).select(*rows.columns, *added)
         return scored.withColumn("prediction", (F.col("churn_probability") > THRESHOLD).cast("int"))
 
+    def terms(self) -> DataFrame:
+        """The `weight` of the intercept, each number and each category, with the rows behind it."""
+        fitted, places = self.preprocessing, self.preprocessing.places()
+        weights = {"intercept": self.intercept, **dict(zip(fitted.medians, self.weights))}
+        numbers = [
+            {"feature": name, "support_rows": fitted.row_count, "weight": weight}
+            for name, weight in weights.items()
+        ]
+        starts = (F.when(F.col("feature") == name, places[name].start) for name in fitted.texts)
+        place = F.coalesce(*starts, F.lit(0)) + F.col("slot")
+        weight = F.get(literal_array(self.weights, "double"), place)
+        categories = fitted.categories.select("feature", "category", "support_rows", weight)
+        return literal_rows(categories.sparkSession, numbers, _WEIGHT_SCHEMA).union(categories)
+
+    @classmethod
+    def _fit_to_minimum(cls, vectors: DataFrame, fitted: Preprocessing, c: float) -> "ChurnModel":
+        """Spark averages the loss over the n rows, so its penalty strength is 1 / (c * n).
+
+        It scales the features while optimizing in any case. Switching `standardization` off makes
+        the penalty apply to the raw weights.
+        """
+        penalty = 1 / (c * fitted.row_count)
+        classifier = LogisticRegression(
+            labelCol=LABEL,
+            family="binomial",
+            maxIter=MAX_ITERATIONS,
+            regParam=penalty,
+            standardization=False,
+        )
+        for tolerance in _TOLERANCES:
+            found = classifier.setTol(tolerance).fit(vectors.select(LABEL, "features"))
+            model = cls(fitted, found.intercept, found.coefficients.toArray().tolist())
+            if (slope := model._steepest_slope(vectors, penalty)) <= _FLAT_SLOPE:
+                return model
+        log.warning("The fit has not converged: its objective still has a slope of %.2g.", slope)
+        return replace(model, converged=False)
+
+    def _steepest_slope(self, filled: DataFrame, penalty: float) -> float:
+        """The mean objective's largest slope along the intercept or a number's weight.
+
+        Each number is measured in units of its median, which no outlier can move.
+        """
+        medians, residual = self.preprocessing.medians, self._probability() - F.col(LABEL)
+        slopes = [
+            (F.avg(residual * F.col(f"{name}_filled")) + penalty * weight) / (abs(median) or 1)
+            for (name, median), weight in zip(medians.items(), self.weights)
+        ]
+        return max(map(abs, filled.agg(F.avg(residual), *slopes).first()))
+
+    def _probability(self) -> Column:
+        log_odds = sum(self.preprocessing.weigh(self.weights).values(), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))
+
     def _typical_part(self, feature: str) -> float:
         fitted = self.preprocessing
         weights = self.weights[fitted.places()[feature]]
         if feature in fitted.medians:
             return fitted.medians[feature] * weights[0]
-        return weights[list(fitted.categories[feature]).index(fitted.commonest(feature))]
+        return weights[fitted.texts[feature].commonest_slot]

@@ -1,14 +1,14 @@
 """Fill values and categories, and how they turn a record into the vector that the model sees."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, pairwise
-from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.concurrency import side_by_side
@@ -17,33 +17,35 @@ from shoplake.ml import features
 from shoplake.ml.features import NUMERIC_FEATURES, TEXT_FEATURES
 from shoplake.operators.medians import exact_medians
 from shoplake.schemas import FEATURES, LABEL, Requests, Silver
+from shoplake.sources import storage
 from shoplake.sources.literals import literal_array
+from shoplake.sources.scratch import materialize
 
-# A model holds one weight per category, so a column of free text is refused and not loaded.
-MAX_CATEGORIES = 500_000
-# Spark ML cannot name a vector slot after empty text, so every category gets this prefix.
-_CATEGORY_PREFIX = "="
+_CATEGORY_SCHEMA = "feature string, category string, slot int, support_rows bigint"
 
 
-class Term(NamedTuple):
-    """One slot of the feature vector, and the training rows that use it after filling."""
+@dataclass(frozen=True)
+class TextFeature:
+    """How many `slots` a feature's categories take, and its commonest; of several, the smallest."""
 
-    feature: str
-    category: str | None
-    support_rows: int
+    slots: int
+    commonest: str
+    commonest_slot: int
 
 
 @dataclass(frozen=True)
 class Preprocessing:
     """What the training rows say about each feature.
 
-    `categories` lists each categorical feature's texts in code point order, with their row counts.
+    `categories` is a table, so a feature may have any number of them. It gives each `category` of
+    each `feature` its `slot` in code point order, and the `support_rows` that use it after filling.
     """
 
     churned_rows: int
     active_rows: int
     medians: dict[str, float]
-    categories: dict[str, dict[str, int]]
+    texts: dict[str, TextFeature]
+    categories: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "Preprocessing":
@@ -52,11 +54,25 @@ class Preprocessing:
         numbers = [name for name in NUMERIC_FEATURES if name in present]
         texts = [name for name in TEXT_FEATURES if name in present]
         find_medians = partial(exact_medians, labelled, numbers)
-        count_values = partial(_value_counts, labelled, [LABEL, *texts])
-        medians, counts = side_by_side(labelled.sparkSession, [find_medians, count_values])
-        classes = counts.pop(LABEL, {})
-        fills = {name: median or 0.0 for name, median in medians.items()}
-        return cls(classes.get("1", 0), classes.get("0", 0), fills, counts)
+        count_values = partial(_count_values, labelled, texts)
+        medians, counted = side_by_side(labelled.sparkSession, [find_medians, count_values])
+        return cls(medians={name: median or 0.0 for name, median in medians.items()}, **counted)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Preprocessing":
+        """What `save` stored."""
+        fields = storage.read_json(spark, storage.join_path(folder, "preprocessing.json"))
+        fields["texts"] = {name: TextFeature(**text) for name, text in fields["texts"].items()}
+        table = storage.join_path(folder, "categories")
+        return cls(**fields, categories=spark.read.schema(_CATEGORY_SCHEMA).parquet(table))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the categories as a table and the rest as readable text."""
+        self.categories.write.parquet(storage.join_path(folder, "categories"))
+        fields = {name: getattr(self, name) for name in ("churned_rows", "active_rows", "medians")}
+        fields["texts"] = {name: asdict(text) for name, text in self.texts.items()}
+        file = storage.join_path(folder, "preprocessing.json")
+        storage.write_text(spark, file, json.dumps(fields, indent=2))
 
     @property
     def row_count(self) -> int:
@@ -68,23 +84,10 @@ class Preprocessing:
         """Whether the rows hold both churned and active customers."""
         return self.churned_rows > 0 and self.active_rows > 0
 
-    def commonest(self, feature: str) -> str:
-        """The feature's most frequent category; of several, the smallest."""
-        return max(self.categories[feature], key=self.categories[feature].get)
-
-    def terms(self) -> list[Term]:
-        """The slots of the feature vector in order: the numbers, then each category."""
-        terms = [Term(name, None, self.row_count) for name in self.medians]
-        for name, counts in self.categories.items():
-            filled = dict(counts)
-            filled[self.commonest(name)] += self.row_count - sum(counts.values())
-            terms += [Term(name, category, rows) for category, rows in filled.items()]
-        return terms
-
     def places(self) -> dict[str, slice]:
-        """Where each feature's slots lie among the terms."""
+        """Where each feature's slots lie in the vector: the numbers, then each category."""
         widths = dict.fromkeys(self.medians, 1)
-        widths |= {name: len(known) for name, known in self.categories.items()}
+        widths |= {name: text.slots for name, text in self.texts.items()}
         bounds = pairwise(accumulate(widths.values(), initial=0))
         return {name: slice(*span) for name, span in zip(widths, bounds, strict=True)}
 
@@ -92,25 +95,28 @@ class Preprocessing:
         """Add `<feature>_filled` for each number and `<feature>_slot` for each text.
 
         The slot is the filled text's place among the categories, or one past the last if unseen.
+        Spark broadcasts the categories if their table is small, and otherwise splits the hot ones.
         """
         fills = {name: F.coalesce(finite(name), F.lit(mid)) for name, mid in self.medians.items()}
-        for name in self.categories:
-            text = F.coalesce(name, F.lit(self.commonest(name)))
-            fills[name] = F.concat(F.lit(_CATEGORY_PREFIX), text)
         rows = rows.withColumns({f"{name}_filled": value for name, value in fills.items()})
-        for name, counts in self.categories.items():
-            labels = [_CATEGORY_PREFIX + category for category in counts]
-            indexer = StringIndexerModel.from_labels(labels, f"{name}_filled", f"{name}_slot")
-            rows = indexer.setHandleInvalid("keep").transform(rows)
+        for name, text in self.texts.items():
+            filled, slot = f"{name}_filled", f"{name}_slot"
+            known = self.categories.where(F.col("feature") == name).select("category", "slot")
+            size = {"ml_attr": {"type": "nominal", "num_vals": text.slots + 1}}
+            rows = (
+                rows.withColumn(filled, F.coalesce(name, F.lit(text.commonest)))
+                .join(known.toDF(filled, slot), filled, "left")
+                .withColumn(slot, F.coalesce(slot, F.lit(text.slots)).alias(slot, metadata=size))
+            )
         return rows
 
     def weigh(self, weights: Sequence[float]) -> dict[str, Column]:
         """Each feature's part of the weighted sum of a row's vector, from the columns of `fill`."""
         own = {name: list(weights[place]) for name, place in self.places().items()}
         parts = {name: F.col(f"{name}_filled") * own[name][0] for name in self.medians}
-        for name in self.categories:
+        for name in self.texts:
             by_slot = literal_array([*own[name], 0.0], "double")
-            parts[name] = F.get(by_slot, F.col(f"{name}_slot").cast("int"))
+            parts[name] = F.get(by_slot, f"{name}_slot")
         return parts
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
@@ -120,7 +126,7 @@ class Preprocessing:
         has its own entry and an unseen one gives zeros.
         """
         rows = self.fill(rows)
-        one_hot = {f"{name}_slot": f"{name}_one_hot" for name in self.categories}
+        one_hot = {f"{name}_slot": f"{name}_one_hot" for name in self.texts}
         if one_hot:
             encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()))
             rows = encoder.fit(rows).transform(rows)
@@ -154,8 +160,8 @@ def encode_records(requests: Requests, silver: Silver) -> DataFrame:
     """Turn scoring records into model vectors, with fill values and categories from silver."""
     fitted = Preprocessing.fit(features.labelled_rows(silver))
     slots = dict.fromkeys(TEXT_FEATURES, F.lit(None))
-    for name, known in fitted.categories.items():
-        slots[name] = F.nullif(f"{name}_slot", F.lit(len(known)))
+    for name, text in fitted.texts.items():
+        slots[name] = F.nullif(f"{name}_slot", F.lit(text.slots))
     return fitted.vectorize(features.distinct_records(requests)).select(
         "request_id",
         "record_no",
@@ -165,19 +171,36 @@ def encode_records(requests: Requests, silver: Silver) -> DataFrame:
     )
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    """For each column that has values, their texts in code point order with their row counts."""
-    found = (
+def _count_values(rows: DataFrame, texts: Sequence[str]) -> dict:
+    """All fields of a `Preprocessing` but the medians. One pass counts the label like a feature."""
+    columns = [LABEL, *texts]
+    in_order = Window.partitionBy("feature").orderBy(F.asc_nulls_last("category"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    commonest = F.expr("min_by(category, struct(category IS NULL, -count, category))").over(whole)
+    missing = F.expr("sum(if(category IS NULL, count, 0))").over(whole)
+    counts = materialize(
         rows.select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], columns, "name", "text")
-        .where("text IS NOT NULL")
-        .groupBy("name", "text")
+        .unpivot([], columns, "feature", "category")
+        .groupBy("feature", "category")
         .count()
-        .take(MAX_CATEGORIES + 1)
+        .withColumn("slot", F.row_number().over(in_order) - 1)
+        .withColumns({"is_commonest": F.col("category") == commonest, "missing": missing})
+        .where("category IS NOT NULL"),
+        "categories",
+    )
+    summary = counts.groupBy("feature").agg(
+        F.count("*").alias("slots"),
+        F.expr("max_by(struct(category, slot), is_commonest) AS commonest"),
+        *(F.expr(f"sum(if(category = '{n}', count, 0)) AS rows_with_{n}") for n in (0, 1)),
     )
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_CATEGORIES} distinct values.")
-    counts = {}
-    for name, text, row_count in sorted(found):
-        counts.setdefault(name, {})[text] = row_count
-    return counts
+    found = {row.feature: row for row in summary.collect()}
+    label = found.get(LABEL)
+    support = "count + if(is_commonest, missing, 0) AS support_rows"
+    return {
+        "churned_rows": label.rows_with_1 if label else 0,
+        "active_rows": label.rows_with_0 if label else 0,
+        "texts": {n: TextFeature(found[n].slots, *found[n].commonest) for n in texts if n in found},
+        "categories": counts.where(F.col("feature") != LABEL).selectExpr(
+            "feature", "category", "slot", support
+        ),
+    }

@@ -1,10 +1,11 @@
 """A run log and numbered model versions, kept in one folder.
 
-    runs/<run_id>.json          the run's parameters and metrics, one JSON line each
-    artifacts/<run_id>.json     the run's model
+    runs/*.json                 the parameters and metrics of runs, one JSON line each
+    artifacts/<run_id>/         the run's model
     models/<name>/<version>     a small file that names the version's run
+    serving/<name>/<number>     a small file that names a version; that of the last one serves
 
-The version file is written last and never overwritten. So a run that fails registers nothing, and
+The small files are written last and never overwritten. So a run that fails changes nothing, and
 two runs that finish together take different numbers where creating a file is atomic.
 """
 
@@ -41,38 +42,52 @@ class ModelRegistry:
     model_name: str = MODEL_NAME
     experiment: str = EXPERIMENT
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, root: str) -> "ModelRegistry":
+        """With the names in `spark.shoplake.model.name` and `spark.shoplake.model.experiment`."""
+        name = spark.conf.get("spark.shoplake.model.name", MODEL_NAME)
+        return cls(spark, root, name, spark.conf.get("spark.shoplake.model.experiment", EXPERIMENT))
+
     def register(
         self,
         model: ChurnModel,
         params: Mapping[str, str],
         metrics: Mapping[str, float | None],
-        run_name: str = RUN_NAME,
+        as_candidate: bool = False,
     ) -> int:
-        """Save the model, log its run, and return its new version number."""
+        """Save the model, log its run, and return its version, which serves unless a candidate."""
         run_id = uuid.uuid4().hex
-        storage.write_text(self.spark, self._path("artifacts", f"{run_id}.json"), model.to_json())
-        self._log(run_id, run_name, params, metrics)
-        version = max(self.versions(), default=0)
-        while True:
-            version += 1
-            with suppress(FileExistsError):
-                storage.write_text(self.spark, self._version_path(version), run_id)
-                return version
+        model.save(self.spark, self._path("artifacts", run_id))
+        self._log(run_id, params, metrics)
+        version = self._append("models", run_id)
+        if not as_candidate:
+            self.serve(version)
+        return version
+
+    def log_metrics(self, version: int, metrics: Mapping[str, float | None]) -> None:
+        """Add metrics to the run of a version."""
+        self._log(self._run_id(version), {}, metrics)
 
     def versions(self) -> list[int]:
         """The registered version numbers, in rising order."""
-        sizes = storage.file_sizes(self.spark, self._path("models", self.model_name))
-        return sorted(int(name) for name, size in sizes.items() if name.isdecimal() and size > 0)
+        return self._numbers("models")
+
+    def serve(self, version: int) -> None:
+        """Make the version the one that scores from now on."""
+        self._require(version)
+        self._append("serving", str(version))
+
+    def serving_version(self) -> int:
+        """The version that scores unless another is asked for."""
+        if not (decisions := self._numbers("serving")):
+            raise LookupError(f"{self.root} has no serving version of {self.model_name}.")
+        return int(self._read("serving", decisions[-1]))
 
     def load(self, version: int | None = None) -> ChurnModel:
-        """The given version of the model, or the latest."""
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=1)
-        if version not in versions:
-            raise LookupError(f"{self.root} has no version {version} of {self.model_name}.")
-        artifact = self._path("artifacts", f"{self._run_id(version)}.json")
-        return ChurnModel.from_json(storage.read_text(self.spark, artifact))
+        """The given version of the model, or the serving one."""
+        version = self.serving_version() if version is None else version
+        self._require(version)
+        return ChurnModel.load(self.spark, self._path("artifacts", self._run_id(version)))
 
     def run_log(self) -> DataFrame:
         """The parameters and metrics of every version, with `model_version` and `is_latest`."""
@@ -86,11 +101,11 @@ class ModelRegistry:
         registered = entries.join(literal_rows(self.spark, runs, schema), "run_id")
         return registered.select("model_version", *entries.columns, "is_latest")
 
-    def _log(self, run_id: str, run_name: str, params: Mapping, metrics: Mapping) -> None:
+    def _log(self, run_id: str, params: Mapping, metrics: Mapping) -> None:
         run = {
             "model_name": self.model_name,
             "experiment": self.experiment,
-            "run_name": run_name,
+            "run_name": RUN_NAME,
             "run_id": run_id,
             "logged_at": datetime.now(UTC).isoformat(),
         }
@@ -102,13 +117,31 @@ class ModelRegistry:
             for name, value in metrics.items()
         ]
         lines = "".join(f"{json.dumps(entry)}\n" for entry in entries)
-        storage.write_text(self.spark, self._path("runs", f"{run_id}.json"), lines)
+        storage.write_text(self.spark, self._path("runs", f"{uuid.uuid4().hex}.json"), lines)
+
+    def _require(self, version: int) -> None:
+        if version not in self.versions():
+            raise LookupError(f"{self.root} has no version {version} of {self.model_name}.")
 
     def _run_id(self, version: int) -> str:
-        return storage.read_text(self.spark, self._version_path(version))
+        return self._read("models", version)
 
-    def _version_path(self, version: int) -> str:
-        return self._path("models", self.model_name, str(version))
+    def _numbers(self, series: str) -> list[int]:
+        sizes = storage.file_sizes(self.spark, self._path(series, self.model_name))
+        return sorted(int(name) for name, size in sizes.items() if name.isdecimal() and size > 0)
+
+    def _read(self, series: str, number: int) -> str:
+        return storage.read_text(self.spark, self._path(series, self.model_name, str(number)))
+
+    def _append(self, series: str, text: str) -> int:
+        """Write the text under the next free number of the series, and return that."""
+        number = max(self._numbers(series), default=0)
+        while True:
+            number += 1
+            with suppress(FileExistsError):
+                file = self._path(series, self.model_name, str(number))
+                storage.write_text(self.spark, file, text)
+                return number
 
     def _path(self, *names: str) -> str:
         return storage.join_path(self.root, *names)
@@ -117,3 +150,9 @@ class ModelRegistry:
 def read_run_log(registry: ModelRegistry) -> DataFrame:
     """List the parameters and metrics of every registered version of the model, newest first."""
     return registry.run_log().orderBy("model_version", "entry_name", ascending=[False, True])
+
+
+def serve_version(registry: ModelRegistry, version: int) -> int:
+    """Let this version of the model score from now on, for example to go back to an earlier one."""
+    registry.serve(version)
+    return version

@@ -17,7 +17,7 @@ from shoplake.sources.tables import replace_table
 def answer_requests(
     requests: Requests, registry: ModelRegistry, table_path: str, version: int | None = None
 ) -> DataFrame:
-    """Score every record of every request with a registered model, and store the predictions."""
+    """Score every record of every request with the serving model, and store the predictions."""
     scored = registry.load(version).score(distinct_records(requests))
     return replace_table(scored.drop("sent_ms", *FEATURES), table_path)
 
@@ -26,8 +26,8 @@ def answer_payload(payload: str, registry: ModelRegistry, version: int | None =
     """Score the records of one request, given as the JSON text {"dataframe_records": [...]}."""
     schema = f"dataframe_records array<struct<{RECORD_SCHEMA}>>"
     request = F.from_json(F.lit(payload), schema, {"mode": "FAILFAST"})
-    records = registry.spark.range(1).select(F.inline(request["dataframe_records"]))
-    return registry.load(version).score(records)
+    listed = registry.spark.range(1).select(F.posexplode(request["dataframe_records"]))
+    return registry.load(version).score(listed.select("pos", "col.*")).orderBy("pos").drop("pos")
 
 
 def explain_requests(

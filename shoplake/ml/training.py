@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame
 from shoplake.ml.features import IS_TEST, IS_TRAIN, feature_columns, labelled_rows, split_labelled
 from shoplake.ml.metrics import measure, risk_deciles
 from shoplake.ml.model import ChurnModel
-from shoplake.ml.preprocessing import Term
 from shoplake.ml.registry import ModelRegistry
 from shoplake.schemas import LABEL, SILVER_KEY, Silver, StoredSilver
-from shoplake.sources.literals import literal_rows
 from shoplake.sources.tables import replace_table
 
 RESULT_SCHEMA = "train_rows bigint, test_rows bigint, accuracy double, f1 double, roc_auc double"
-_WEIGHT_SCHEMA = "feature string, category string, support_rows bigint, weight double"
-# The weights of rare categories settle long after the scores do.
-_WEIGHT_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -31,19 +26,26 @@ class TrainingResult:
     roc_auc: float | None
 
 
-def train_and_register(silver: StoredSilver, registry: ModelRegistry) -> TrainingResult:
-    """Train the churn model, measure it on a stratified hold-out, and register a new version."""
+def train_and_register(
+    silver: StoredSilver, registry: ModelRegistry, as_candidate: bool = False
+) -> TrainingResult:
+    """Train the churn model, measure it on a stratified hold-out, and register a new version.
+
+    The new version serves at once, unless it is registered `as_candidate`.
+    """
     model, scored = _fit_with_holdout(silver)
     metrics = measure(scored.where(IS_TEST)).first().asDict()
     test_rows = metrics.pop("test_rows")
-    version = registry.register(model, _run_parameters(silver), metrics)
+    version = registry.register(model, _run_parameters(silver), metrics, as_candidate)
     return TrainingResult(version, model.preprocessing.row_count, test_rows, **metrics)
 
 
-def register_final_model(silver: StoredSilver, registry: ModelRegistry) -> int:
+def register_final_model(
+    silver: StoredSilver, registry: ModelRegistry, as_candidate: bool = False
+) -> int:
     """Train on all labelled rows, without a hold-out, and return the registered version."""
     model = ChurnModel.fit(labelled_rows(silver))
-    return registry.register(model, _run_parameters(silver), metrics={})
+    return registry.register(model, _run_parameters(silver), {}, as_candidate)
 
 
 def store_holdout_predictions(silver: Silver, table_path: str) -> DataFrame:
@@ -61,11 +63,7 @@ def holdout_by_country(silver: Silver) -> DataFrame:
 
 def model_weights(silver: Silver) -> DataFrame:
     """Fit the model on all labelled rows and list its weights, with the rows behind each."""
-    model = ChurnModel.fit(labelled_rows(silver), tolerance=_WEIGHT_TOLERANCE)
-    terms = [Term("intercept", None, model.preprocessing.row_count), *model.preprocessing.terms()]
-    weighted = zip(terms, [model.intercept, *model.weights], strict=True)
-    report = [{**term._asdict(), "weight": weight} for term, weight in weighted]
-    return literal_rows(silver.sparkSession, report, _WEIGHT_SCHEMA)
+    return ChurnModel.fit(labelled_rows(silver)).terms()
 
 
 def lift_by_decile(silver: Silver) -> DataFrame:

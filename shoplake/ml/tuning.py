@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -26,16 +26,17 @@ def cross_validate(
     silver: Silver,
     c_values: Sequence[float] = (0.01, 0.1, 1.0),
     folds: int = 3,
-    fits_at_once: int = 5,
+    folds_at_once: int = 3,
 ) -> DataFrame:
     """Cross-validate the penalty strength, keeping all versions of a customer in one fold.
 
-    `is_best` marks the strength with the highest mean `roc_auc`. A fit caches its training rows
-    while it runs, so lower `fits_at_once` if the executors are short of memory.
+    `is_best` marks the strength with the highest mean `roc_auc`. Each fold is prepared and turned
+    into vectors once for all strengths. A fit caches these while it runs, so lower `folds_at_once`
+    if the executors are short of memory.
     """
     rows = labelled_rows(silver).withColumn("fold_no", F.expr(f"int(pmod(customer_id, {folds}))"))
     sizes = dict(rows.groupBy("fold_no").count().collect())
-    areas = _areas_under_curve(_scored_folds(rows, c_values, folds, fits_at_once))
+    areas = _areas_under_curve(_scored_folds(rows, c_values, folds, folds_at_once))
     best = _best_strength(areas)
     report = [
         {
@@ -52,20 +53,20 @@ def cross_validate(
 
 
 def _scored_folds(
-    rows: DataFrame, c_values: Sequence[float], folds: int, fits_at_once: int
+    rows: DataFrame, c_values: Sequence[float], folds: int, folds_at_once: int
 ) -> list[DataFrame]:
     """Each fold's scores under each strength, unless the other folds lack a class."""
-    spark, fold = rows.sparkSession, F.col("fold_no")
-    training = [rows.where(fold != fold_no) for fold_no in range(folds)]
-    prepared = side_by_side(spark, [partial(Preprocessing.fit, train) for train in training])
 
-    def score(c: float, fold_no: int) -> DataFrame:
-        model = ChurnModel.fit(training[fold_no], prepared[fold_no], c)
-        return model.score(rows.where(fold == fold_no)).withColumn("c_value", F.lit(float(c)))
+    def score(fold_no: int) -> list[DataFrame]:
+        train, test = rows.where(f"fold_no != {fold_no}"), rows.where(f"fold_no = {fold_no}")
+        prepared = Preprocessing.fit(train)
+        if not prepared.has_both_classes:
+            return []
+        models = zip(c_values, ChurnModel.fit_each(train, prepared, c_values), strict=True)
+        return [model.score(test).withColumn("c_value", F.lit(float(c))) for c, model in models]
 
-    trainable = [fold_no for fold_no in range(folds) if prepared[fold_no].has_both_classes]
-    fits = [partial(score, c, fold_no) for c, fold_no in product(c_values, trainable)]
-    return side_by_side(spark, fits, fits_at_once)
+    actions = [partial(score, fold_no) for fold_no in range(folds)]
+    return list(chain.from_iterable(side_by_side(rows.sparkSession, actions, folds_at_once)))
 
 
 def _areas_under_curve(scored: Sequence[DataFrame]) -> dict[float, dict[int, float]]:

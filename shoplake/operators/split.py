@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 1_000
 # The upper 16 bits of a row's 64-bit draw name its bucket.
 _BUCKET_SHIFT = 48
 
@@ -40,17 +39,14 @@ def with_stratified_split(
 def _last_buckets(draws: DataFrame, test_share: float) -> list[Row]:
     """For each class with test rows: their `quota`, last `bucket` and rows `taken` before it."""
     whole_class = Window.partitionBy("label")
-    found = (
+    return (
         draws.groupBy("label", "bucket")
         .agg(F.count("*").alias("size"))
         .withColumn("quota", F.floor(F.sum("size").over(whole_class) * test_share + 0.5))
         .withColumn("taken", F.sum("size").over(whole_class.orderBy("bucket")) - F.col("size"))
         .where("taken < quota AND quota <= taken + size")
-        .take(MAX_CLASSES + 1)
+        .collect()
     )
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"Cannot stratify by more than {MAX_CLASSES} classes.")
-    return found
 
 
 def _last_draws(draws: DataFrame, last_buckets: Sequence[Row]) -> dict:

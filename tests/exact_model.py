@@ -60,10 +60,12 @@ class ExactModel:
     def _solve(self) -> np.ndarray:
         weights = np.zeros(len(self.terms))
         penalty = np.diag([0.0] + [1.0] * (len(self.terms) - 1))
-        for _ in range(15):
-            chance = 1 / (1 + np.exp(-self.design @ weights))
+        for _ in range(40):
+            chance = np.exp(-np.logaddexp(0, -self.design @ weights))
             gradient = self.c * self.design.T @ (chance - self.labels) + penalty @ weights
             curvature = self.c * (self.design.T * (chance * (1 - chance))) @ self.design + penalty
             weights = weights - np.linalg.solve(curvature, gradient)
+            if np.abs(gradient).max() < 1e-5:
+                break
         assert np.abs(gradient).max() < 1e-3
         return weights

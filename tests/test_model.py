@@ -5,17 +5,20 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
-from shoplake.ml import metrics, preprocessing, queries, scoring, training, tuning
+from shoplake.ml import metrics, promotion, queries, scoring, training, tuning
 from shoplake.ml.features import labelled_rows
 from shoplake.ml.model import ChurnModel
+from shoplake.ml.preprocessing import Preprocessing, TextFeature
 from shoplake.ml.registry import ModelRegistry, read_run_log
 from shoplake.ml.sql import LABELLED_ROWS, REQUEST_RECORDS
+from shoplake.plans.queries import promote_churn_model
 from shoplake.schemas import FEATURES, SILVER_KEY
-from shoplake.silver.sql import LIVE_CUSTOMERS
+from shoplake.silver.sql import LIVE_CUSTOMERS, UPSERTED_SILVER
 from shoplake.streaming.queries import stream_churn_scores
+from shoplake.streaming.sql import LATEST_CUSTOMERS
 from tests.exact_model import ExactModel, area_under_curve, is_present, labels_of
 from tests.support import assert_rows, by_key, customer, frame, silver
 
@@ -220,16 +223,20 @@ def test_registry_keeps_every_version_and_nothing_of_a_failed_run(spark, tmp_pat
     assert [entry.model_version for entry in read_run_log(registry).collect()] == [3] * 2 + [1] * 5
 
 
-def test_any_text_can_be_the_fill_value_of_a_saved_model(spark):
+def test_any_text_can_be_the_fill_value_of_a_saved_model(spark, tmp_path):
     # Made up to look like SQL, a variable and an escape at once.
     text = "'); ${spark.master} \" \\"
     rows = [customer(n, country=text if n % 2 else None, gender=None, age=None) for n in range(6)]
     labelled = labelled_rows(silver(spark, rows))
     model = ChurnModel.fit(labelled)
     fitted = model.preprocessing
-    assert (fitted.medians["age"], fitted.categories) == (0.0, {"country": {text: 3}})
+    assert (fitted.medians["age"], fitted.texts) == (0.0, {"country": TextFeature(1, text, 0)})
     assert fitted.fill(labelled).where("country_slot != 0").isEmpty()
-    assert ChurnModel.from_json(model.to_json()) == model
+    model.save(spark, str(tmp_path))
+    loaded = ChurnModel.load(spark, str(tmp_path))
+    assert loaded.preprocessing.texts == fitted.texts
+    assert_rows(loaded.terms(), model.terms().collect())
+    assert_rows(loaded.score(labelled), model.score(labelled).collect())
 
 
 def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
@@ -240,11 +247,63 @@ def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
     assert len(ChurnModel.fit(labelled).score(labelled.repartition(2)).collect()) == 6
 
 
-def test_a_column_of_free_text_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 5)
-    rows = silver(spark, [customer(n, country=str(n)) for n in range(9)])
-    with pytest.raises(ValueError, match="distinct values"):
-        preprocessing.Preprocessing.fit(rows)
+def test_a_feature_may_have_any_number_of_categories(spark):
+    rows = spark.range(510_000).selectExpr("lpad(id, 6, '0') AS country", "id % 2 AS churn")
+    fitted = Preprocessing.fit(rows)
+    assert fitted.texts == {"country": TextFeature(510_000, "000000", 0)}
+    assert fitted.fill(rows).where("country_slot != int(country)").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("feature", "value"),
+    [("annual_income_usd", 1e9 - 1), ("annual_income_usd", 1e12), ("total_orders", 2**31 - 1)],
+)
+def test_one_extreme_row_does_not_end_the_fit_early(spark, large_sample, feature, value):
+    rows = [*large_sample.rows(LABELLED_ROWS), customer(0, churn=0, **{feature: value})]
+    exact, model = ExactModel(rows), ChurnModel.fit(labelled_rows(silver(spark, rows)))
+    weights = np.array([model.intercept, *model.weights])
+    assert model.converged
+    assert exact.objective(weights) <= 1.0001 * exact.objective(exact.weights)
+
+
+def test_a_fit_that_misses_the_minimum_says_so(spark, sample, monkeypatch, caplog):
+    monkeypatch.setattr("shoplake.ml.model.MAX_ITERATIONS", 1)
+    assert not ChurnModel.fit(labelled_rows(silver(spark, sample.rows(LABELLED_ROWS)))).converged
+    assert "has not converged" in caplog.text
+
+
+def test_both_versions_are_judged_on_the_later_customers(spark, sample):
+    later = [row for row in sample.rows(LATEST_CUSTOMERS) if row["churn"] in (0, 1)]
+    first, second = sorted(promote_churn_model(spark, sample.path).collect())
+    for version, statement in ((first, LABELLED_ROWS), (second, UPSERTED_SILVER)):
+        train = [row for row in sample.rows(statement) if row["churn"] in (0, 1)]
+        chances = zip(later, ExactModel(train).probabilities(later), strict=True)
+        exact = [Row(churn=r["churn"], churn_probability=p, prediction=p > 0.5) for r, p in chances]
+        assert version[1:4] == ("RetentionModel", "retention_review", len(train))
+        assert version[4:8] == pytest.approx(tuple(metrics_of(exact).values()), abs=0.005)
+    is_better = second.roc_auc > first.roc_auc
+    assert (first.is_serving, second.is_serving) == (not is_better, is_better)
+
+
+def test_only_a_strictly_better_candidate_comes_to_serve(spark, tmp_path):
+    def churning(ages):
+        rows = [customer(n, age=n, churn=int(n in ages)) for n in range(20)]
+        return silver(spark, rows).select("age", "churn")
+
+    def review(train, later):
+        report = sorted(promotion.retrain_and_promote(train, later, registry).collect())
+        return [(row.model_version, row.roc_auc, row.is_serving) for row in report]
+
+    registry = ModelRegistry(spark, str(tmp_path))
+    young, old = churning(range(10)), churning(range(10, 20))
+    training.register_final_model(young, registry)
+    assert review(young, young) == [(1, 1.0, True), (2, 1.0, False)]
+    assert review(old, old.limit(0)) == [(1, None, True), (3, None, False)]
+    with pytest.raises(ValueError, match="both churned and active"):
+        review(churning([]), old)
+    assert registry.load().weights[0] < 0
+    assert review(old, old) == [(1, 0.0, False), (4, 1.0, True)]
+    assert registry.load().weights[0] > 0
 
 
 def test_metrics_of_a_single_class(spark):
