@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shoplake.functions.clock import HOUR_PARTS, hour_parts
 from shoplake.functions.json_text import is_json_object, utf8_text
 from shoplake.functions.values import is_blank
+from shoplake.operators.joins import salted_join
 from shoplake.schemas import LINE_POSITION, BronzeLines, Messages, text_ddl
 from shoplake.session import shuffle_tasks
 from shoplake.sources.literals import literal_rows
 from shoplake.sources.scratch import materialize
-from shoplake.sources.storage import list_names
-from shoplake.sources.tables import refuse_self_overwrite
+from shoplake.sources.storage import exists, list_names, reads_from
 
 FOLDER_LEVELS = ("topic", *HOUR_PARTS)
 
@@ -24,7 +24,7 @@ def is_landable() -> Column:
 
 
 def bronze_lines(messages: DataFrame, folder_time: Column) -> DataFrame:
-    """Wrap each landable message as the line `{topic, kafka_ts, data}`, in the column `value`.
+    """Wrap each message, which must be landable, as the line `{topic, kafka_ts, data}` in `value`.
 
     The other columns name its folder: the topic and the UTC hour of `folder_time`. The message is
     embedded as it came, so unknown fields and JSON types survive. Its line breaks can only be white
@@ -39,8 +39,8 @@ def bronze_lines(messages: DataFrame, folder_time: Column) -> DataFrame:
         F.regexp_replace(F.col("msg_value").cast("string"), r"[\r\n]", " "),
         F.lit("}"),
     )
-    landable = messages.where(is_landable()).withColumns(hour_parts(F.unix_millis(folder_time)))
-    return landable.select(line.alias("value"), *FOLDER_LEVELS)
+    placed = messages.withColumns(hour_parts(F.unix_millis(folder_time)))
+    return placed.select(line.alias("value"), *FOLDER_LEVELS)
 
 
 def backfill_by_hour(messages: Messages, bronze_path: str) -> DataFrame:
@@ -49,8 +49,8 @@ def backfill_by_hour(messages: Messages, bronze_path: str) -> DataFrame:
     Only the hours that occur in the messages are replaced, so one hour can be redone on its own.
     Rebalancing gives a quiet hour one file and splits a busy hour between tasks.
     """
-    lines = bronze_lines(messages, F.col("msg_ts")).hint("rebalance", *FOLDER_LEVELS)
-    stored = _replace_folders(lines, bronze_path, FOLDER_LEVELS)
+    lines = bronze_lines(messages.where(is_landable()), F.col("msg_ts"))
+    stored = _replace_folders(lines.hint("rebalance", *FOLDER_LEVELS), bronze_path, FOLDER_LEVELS)
     kafka_ts = F.regexp_extract("value", r'"kafka_ts":(-?\d+)', 1).try_cast("bigint")
     return stored.groupBy("topic", F.concat_ws("/", *HOUR_PARTS).alias("hour_prefix")).agg(
         F.count("*").alias("line_count"),
@@ -86,8 +86,10 @@ def _deal_into_files(lines: DataFrame, days: DataFrame, file_bytes: int) -> Data
     files_needed = F.ceil(F.col("day_bytes") / max(total_bytes / tasks, file_bytes / 8))
     file_no = F.pmod(F.xxhash64(*LINE_POSITION), F.least("files_before", files_needed))
     task_no = F.pmod(F.hash("day_folder") + file_no, F.lit(tasks)).cast("int")
+    large = days.where(F.col("day_bytes") * 4 * shuffle_tasks(lines.sparkSession) >= total_bytes)
+    hot = [day.day_folder for day in large.collect()]
     return (
-        lines.join(days, "day_folder")
+        salted_join(lines, days, "day_folder", hot, spread_by="line_text", how="inner")
         .select(F.col("line_text").alias("value"), "day_folder", task_no.alias("task_no"))
         .repartitionById(tasks, "task_no")
         .drop("task_no")
@@ -95,14 +97,16 @@ def _deal_into_files(lines: DataFrame, days: DataFrame, file_bytes: int) -> Data
 
 
 def _measure_days(stored: DataFrame) -> DataFrame:
+    """Lines are told apart by their digest and length, so that their text is not shuffled again."""
+    digest, size = F.unhex(F.sha2("value", 256)), F.octet_length("value").alias("size")
     texts = (
-        stored.groupBy("day_folder", "value")
+        stored.groupBy("day_folder", digest, size)
         .agg(F.count("*").alias("copies"))
         .groupBy("day_folder")
         .agg(
             F.sum("copies").alias("line_count"),
             F.count("*").alias("distinct_lines"),
-            F.sum(F.col("copies") * F.octet_length("value")).alias("text_bytes"),
+            F.sum(F.col("copies") * F.col("size")).alias("text_bytes"),
         )
     )
     files = stored.groupBy("day_folder").agg(F.count_distinct("file_name").alias("files_after"))
@@ -111,10 +115,11 @@ def _measure_days(stored: DataFrame) -> DataFrame:
 
 def _replace_folders(lines: DataFrame, path: str, levels: tuple[str, ...]) -> DataFrame:
     """Replace the folders that the lines belong to, and return all lines stored below `path`."""
-    refuse_self_overwrite(lines, path)
+    spark = lines.sparkSession
+    if exists(spark, path) and reads_from(lines, path):
+        raise ValueError(f"Cannot replace folders of {path} with lines that are read from it.")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*levels).text(path)
-    spark = lines.sparkSession
     if not any(name.startswith(f"{levels[0]}=") for name in list_names(spark, path)):
         return literal_rows(spark, [], text_ddl(("value", *levels, "file_name")))
     stored = spark.read.schema(text_ddl(("value", *levels))).text(path, lineSep="\n")

@@ -73,10 +73,16 @@ def find_orphans(customers: Messages, orders: Messages, products: Messages) -> D
 
 def price_at_order_time(orders: Messages, products: Messages) -> DataFrame:
     """Price every newly placed order at the product price in force when it was committed."""
+    return placed_orders(orders, products)
+
+
+def placed_orders(orders: DataFrame, products: DataFrame, *more_fields: str) -> DataFrame:
+    """The rows of `price_at_order_time`, with more fields of the order behind them."""
+    fields = ["id", "product_id", *more_fields]
     placed = (
-        distinct_changes(parse_changes(orders, ["id", "product_id", "quantity"]))
+        distinct_changes(parse_changes(orders, [*fields, "quantity"]))
         .where("op = 'c'")
-        .select("id", "lsn", "commit_ms", "product_id", to_integer("quantity").alias("quantity"))
+        .select(*fields, "lsn", "commit_ms", to_integer("quantity").alias("quantity"))
     )
     prices = distinct_changes(parse_changes(products, ["id", "price"])).select(
         F.col("id").alias("product_id"),
@@ -93,6 +99,7 @@ def price_at_order_time(orders: Messages, products: Messages) -> DataFrame:
         "quantity",
         "version.price",
         "quantity * version.price AS amount",
+        *more_fields,
     )
 
 

@@ -179,17 +179,19 @@ ORPHAN_ORDERS = f"""
     WHERE customer_state <> 'ok' OR product_state <> 'ok'
 """
 
-HISTORIC_PRICES = f"""
+PLACED_ORDERS = f"""
     SELECT o.id AS order_id, o.lsn, o.commit_ms AS ordered_ms, o.new_product_id AS product_id,
            {sql.integer("o.new_quantity")} AS quantity,
            CASE WHEN p.op <> 'd' THEN {sql.double("p.new_price")} END AS price,
-           quantity * price AS amount
+           quantity * price AS amount, o.new_customer_id AS customer_id
     FROM (SELECT * FROM ({last_per("id, lsn", "order_cdc")}) WHERE op = 'c') o
     LEFT JOIN ({last_per("id, lsn", "product_cdc")}) p
            ON p.id = o.new_product_id AND p.commit_ms <= o.commit_ms
     QUALIFY row_number() OVER (PARTITION BY o.id, o.lsn ORDER BY p.commit_ms DESC, p.lsn DESC) = 1
 """
 
+HISTORIC_PRICES = f"SELECT * EXCLUDE (customer_id) FROM ({PLACED_ORDERS})"
+
 DAILY_REVENUE = f"""
     SELECT {sql.period_start("ordered_ms", DAY_MS)} AS day_start_ms, count(*) AS placed_orders,
            count(amount) AS priced_orders, sum(amount) AS revenue, avg(amount) AS avg_order_value

@@ -1,6 +1,6 @@
 """Rebuilding source tables from their changes: as they are now, as they were, and over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.changes.envelope import (
@@ -13,15 +13,17 @@ from shoplake.changes.envelope import (
 from shoplake.ingest.exports import export_rows
 from shoplake.operators.dedupe import latest_per_key
 from shoplake.operators.merge import merge_rows
-from shoplake.operators.ordered import with_previous, with_running
 from shoplake.schemas import (
     CONTACT_FIELDS,
     LINE_POSITION,
+    MESSAGE_POSITION,
     ORDER_FIELDS,
     CsvLines,
     Messages,
     text_ddl,
 )
+from shoplake.sources.scratch import materialize
+from shoplake.sources.storage import join_path
 from shoplake.sources.tables import replace_table
 from shoplake.sources.versioned import VersionedTable
 
@@ -50,12 +52,17 @@ def merge_orders(table: VersionedTable, orders: Messages) -> DataFrame:
     """Merge inserts, updates and deletes from the change topic into the orders table.
 
     Stored rows compete with the changes by log position, and exported rows, which have none, lose
-    to any change. The table forgets deleted ids, so pass the whole retained topic and not only its
-    new messages. Returns the new table with each row's `merge_action`: inserted, updated or kept.
+    to any change. Deletes are remembered beside the table, so a late change revives no order and
+    the topic can be merged in any portions. Returns the new table with each row's `merge_action`:
+    inserted, updated or kept.
     """
-    stored, changes = table.read(_ORDER_TABLE_SCHEMA), parse_changes(orders, ORDER_FIELDS)
+    changes = materialize(last_changes(parse_changes(orders, ORDER_FIELDS)), "changes")
+    deletes = _remember_deletes(table, changes.where("op = 'd'"))
+    is_in_force = "op = 'd' OR deleted_at IS NULL OR lsn > deleted_at"
+    incoming = changes.join(deletes, "id", "left").where(is_in_force).drop("deleted_at")
+    stored = table.read(_ORDER_TABLE_SCHEMA)
     merged = (
-        merge_rows(stored, changes, ["id"], CHANGE_ORDER, table.size_bytes())
+        merge_rows(stored, incoming, ["id"], CHANGE_ORDER, table.size_bytes())
         .where("op IS DISTINCT FROM 'd'")
         .select(*ORDER_FIELDS, "lsn", "merge_action")
     )
@@ -84,18 +91,27 @@ def restore_orders(orders: Messages, moment_ms: int) -> DataFrame:
 def price_periods(products: Messages) -> DataFrame:
     """One row for each stretch of time in which a product existed with one price.
 
-    A change may open a period, close the one before, or both. Counting the openings numbers the
-    periods, and the two ends of a period then meet under its number.
+    The changes are shuffled once, by product and block of the log, and reduced there to their
+    turns: those that list, reprice or delete the product. One summary of each block then meets the
+    other blocks, to number the periods and to end each block's last one.
     """
-    ends = """stack(2, opens = 1, opens_before + 1, price, commit_ms, NULL,
-                       was_listed, opens_before, NULL, NULL, commit_ms)
-              AS (applies, period_no, price, valid_from_ms, valid_to_ms)"""
+    blocks = _turns_by_block(products)
+    turns = F.expr("slice(turns, if(continues, 2, 1), size(turns))")
+    inside = Window.partitionBy("id", "block").orderBy("lsn")
+    period_no = F.col("periods_before") + F.count("listing").over(inside)
+    valid_to_ms = F.coalesce(F.lead("commit_ms").over(inside), "next_turn_ms")
     return (
-        with_running(_price_changes(products), ["id"], ["lsn"], sums=["opens"], block=log_block())
-        .selectExpr("id AS product_id", ends)
-        .where("applies")
-        .groupBy("product_id", F.col("period_no").cast("int").alias("period_no"))
-        .agg(*(F.max(name).alias(name) for name in ("price", "valid_from_ms", "valid_to_ms")))
+        blocks.join(_block_links(blocks), ["id", "block"])
+        .select("id", "block", "periods_before", "next_turn_ms", F.inline(turns))
+        .select(
+            F.col("id").alias("product_id"),
+            period_no.cast("int").alias("period_no"),
+            "listing",
+            F.col("commit_ms").alias("valid_from_ms"),
+            valid_to_ms.alias("valid_to_ms"),
+        )
+        .where("listing IS NOT NULL")
+        .select("product_id", "period_no", "listing.price", "valid_from_ms", "valid_to_ms")
         .withColumn("is_current", F.isnull("valid_to_ms"))
     )
 
@@ -105,14 +121,56 @@ def rebuild_price_history(products: Messages, table_path: str) -> DataFrame:
     return replace_table(price_periods(products), table_path)
 
 
-def _price_changes(products: DataFrame) -> DataFrame:
-    """The deletes, and the changes that open a period by listing a product or by repricing it."""
-    changes = distinct_changes(parse_changes(products, ["id", "price"]))
-    keeps_price = "was_listed AND price <=> previous.price"
+def _remember_deletes(table: VersionedTable, deletes: DataFrame) -> DataFrame:
+    """Add to the log position that each id was last `deleted_at`, and return all of them.
+
+    A delete stays true whether or not its merge gets to finish, so this is safe to store first.
+    """
+    markers = VersionedTable(table.spark, join_path(table.root, "_deletes"))
+    known = deletes.selectExpr("id", "lsn AS deleted_at")
+    if markers.current():
+        known = known.union(markers.read("id string, deleted_at bigint"))
+    return markers.commit(known.groupBy("id").agg(F.max("deleted_at").alias("deleted_at")))
+
+
+def _turns_by_block(products: DataFrame) -> DataFrame:
+    """For each product and block, in order, its first change and those that alter its `listing`.
+
+    A listing holds the price, and is null while the product is deleted.
+    """
+    changes = parse_changes(products, ["id", "price"]).withColumn("block", log_block())
+    # Saying that neither is null lets both users of the result share one shuffle.
+    by_block = changes.where("id IS NOT NULL AND block IS NOT NULL").repartition("id", "block")
+    inside = Window.partitionBy("id", "block").orderBy("lsn")
+    is_same = F.lag(F.struct("listing")).over(inside).eqNullSafe(F.struct("listing"))
     return (
-        with_previous(changes, ["id"], "lsn", ["op", "price"], log_block())
-        .withColumn("was_listed", F.expr("coalesce(previous.op != 'd', false)"))
-        .withColumn("opens", F.expr(f"int(op != 'd' AND NOT ({keeps_price}))"))
-        .where("opens = 1 OR op = 'd'")
-        .select("id", "lsn", "commit_ms", "price", "was_listed", "opens")
+        latest_per_key(by_block, ["id", "block", "lsn"], MESSAGE_POSITION)
+        .withColumn("listing", F.when(F.col("op") != "d", F.struct("price")))
+        .withColumn("turn", F.when(~is_same, F.struct("lsn", "commit_ms", "listing")))
+        .groupBy("id", "block")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
+
+
+def _block_links(blocks: DataFrame) -> DataFrame:
+    """Whether a block's first change only `continues` the listing, and what lies around it."""
+    summaries = blocks.selectExpr(
+        "id",
+        "block",
+        "turns[0].listing AS first_listing",
+        "element_at(turns, -1).listing AS last_listing",
+        "slice(turns.commit_ms, 1, 2) AS first_times",
+        "size(array_compact(turns.listing)) AS listings",
+    )
+    in_order = Window.partitionBy("id").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("first_listing").eqNullSafe(F.lag("last_listing").over(in_order))
+    periods = F.expr("sum(listings - int(continues AND first_listing IS NOT NULL))")
+    next_turn = F.expr("lead(get(first_times, int(continues))) IGNORE NULLS")
+    return summaries.withColumn("continues", continues).select(
+        "id",
+        "block",
+        "continues",
+        F.zeroifnull(periods.over(earlier)).alias("periods_before"),
+        next_turn.over(in_order).alias("next_turn_ms"),
     )

@@ -23,7 +23,7 @@ def with_previous(
     """Add `previous`: a struct of `columns` from the key's preceding row, null on its first.
 
     `order` has no nulls and no repeats inside a key, and `block` never falls as it rises. Only the
-    first and last row of each block meet the key's other blocks.
+    first and last row of each block are shuffled again, to meet the key's other blocks.
     """
     state = F.struct(*columns)
     inside = Window.partitionBy(*keys, block).orderBy(order)
@@ -31,9 +31,9 @@ def with_previous(
         {"previous": F.lag(state).over(inside), "_next": F.lead(order).over(inside)}
     )
     is_interior = F.isnotnull("previous") & F.isnotnull("_next")
-    edges_together = Window.partitionBy(*keys, F.when(is_interior, block)).orderBy(order)
-    previous = F.coalesce("previous", F.lag(state).over(edges_together))
-    return marked.withColumn("previous", previous).drop("_next")
+    previous = F.coalesce("previous", F.lag(state).over(Window.partitionBy(*keys).orderBy(order)))
+    edges = marked.where(~is_interior).withColumn("previous", previous)
+    return marked.where(is_interior).union(edges).drop("_next")
 
 
 def with_running(

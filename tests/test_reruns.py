@@ -1,6 +1,8 @@
 """Jobs that store their result can be run again, and touch only what they should."""
 
 import json
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -18,8 +20,18 @@ from shoplake.sources.database import Database
 from shoplake.sources.inputs import Inputs
 from shoplake.sources.lines import read_lines
 from shoplake.sources.tables import read_table
-from shoplake.sources.versioned import VersionedTable
-from tests.support import NEW_YEAR_MS, assert_rows, assert_same, customer, frame, message, silver
+from shoplake.sources.versioned import VersionedTable, list_superseded
+from tests.support import (
+    NEW_YEAR_MS,
+    assert_rows,
+    assert_same,
+    change,
+    customer,
+    frame,
+    message,
+    silver,
+    topic,
+)
 
 
 @pytest.fixture(params=["small table", "few keys into a large table", "many keys"])
@@ -85,7 +97,7 @@ def test_gold_is_one_record_that_spells_out_null_figures(spark, tmp_path):
     rows = silver(spark, [customer(n, ts_ms=None) for n in range(20)])
     for _ in range(2):
         publish_kpis(rows, str(tmp_path))
-    (file,) = tmp_path.glob("part-*")
+    (file,) = Path(VersionedTable(spark, str(tmp_path)).folder()).glob("part-*")
     record = json.loads(file.read_text())
     assert (list(record), record["rows_total"], record["min_ts_ms"]) == (list(KPI_TYPES), 20, None)
 
@@ -118,3 +130,28 @@ def test_erasing_again_changes_nothing_and_no_file_keeps_an_erased_row(spark, aw
     every_file = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
     assert every_file.count() < inputs.silver().count()
     assert_same(every_file, awkward.sql(silver_sql.SILVER_AFTER_ERASURE))
+
+
+def test_a_later_run_names_exactly_the_folders_that_still_hold_erased_rows(spark, tmp_path):
+    rows = silver(spark, [customer(1), customer(2)])
+    standing.store_standing_silver(rows, VersionedTable(spark, str(tmp_path)))
+    table = VersionedTable(spark, str(tmp_path))
+    standing.erase_deleted(table, topic(spark, change("d", 1, before={"id": "1"})))
+    for superseded in list_superseded(table).collect():
+        shutil.rmtree(superseded.folder)
+    every_file = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert_rows(every_file.select("customer_id"), [(2,)])
+
+
+def test_a_late_update_revives_no_order_but_a_new_create_does(spark, tmp_path):
+    def merged(*changes):
+        table = VersionedTable(spark, str(tmp_path))
+        tables.merge_orders(table, topic(spark, *changes))
+        return [(row.id, row.lsn) for row in read_table(spark, str(tmp_path)).collect()]
+
+    export = frame(spark, [("orders", "a.csv", 2, "1,7,lamp,1")], CSV_LINE_SCHEMA)
+    tables.store_exported_orders(export, VersionedTable(spark, str(tmp_path)))
+    assert merged(change("d", 9, before={"id": "1"})) == []
+    assert merged(change("u", 5, {"id": "1"})) == []
+    assert merged(change("c", 12, {"id": "1"})) == [("1", 12)]
+    assert merged(change("d", 9, before={"id": "1"})) == [("1", 12)]
