@@ -22,6 +22,12 @@ KPI_TYPES = {
     "min_ts_ms": "bigint",
     "max_ts_ms": "bigint",
 }
+_MEANS = [name for name, sql_type in KPI_TYPES.items() if sql_type == "double"]
+PARTIAL_TYPES = {
+    **{name: sql_type for name, sql_type in KPI_TYPES.items() if name not in _MEANS},
+    **{f"{name}_sum": "double" for name in _MEANS},
+    **{f"{name}_count": "bigint" for name in _MEANS},
+}
 
 # 2 ** 16 registers give the estimated customer count a standard error of 0.4 percent.
 _SKETCH_BITS = 16
@@ -34,17 +40,27 @@ def row_figures() -> list[Column]:
 
     Means skip null and non-finite values. A churn other than 0 or 1 is on neither side of the rate.
     """
-    return [
-        F.count("*").alias("rows_total"),
-        F.expr("sum(int(churn <=> 1)) AS churned_customers"),
-        F.expr("avg(if(churn IN (0, 1), churn, NULL)) AS churn_rate"),
-        F.avg("age").alias("avg_age"),
-        F.avg(finite("annual_income_usd")).alias("avg_income_usd"),
-        F.avg("total_orders").alias("avg_total_orders"),
-        F.avg(finite("avg_order_value")).alias("avg_order_value_mean"),
-        F.min("ts_ms").alias("min_ts_ms"),
-        F.max("ts_ms").alias("max_ts_ms"),
-    ]
+    means = [F.avg(value).alias(name) for name, value in _averaged().items()]
+    return [*_counts_and_extremes(), *means]
+
+
+def partial_figures() -> list[Column]:
+    """The same with each mean as a sum and a count, so that `add_up_figures` can merge them."""
+    sums = [F.sum(value).cast("double").alias(f"{name}_sum") for name, value in _averaged().items()]
+    counts = [F.count(value).alias(f"{name}_count") for name, value in _averaged().items()]
+    return [*_counts_and_extremes(), *sums, *counts]
+
+
+def add_up_figures(parts: DataFrame) -> DataFrame:
+    """Merge rows of `PARTIAL_TYPES` into one."""
+    folds = dict.fromkeys(PARTIAL_TYPES, F.sum) | {"min_ts_ms": F.min, "max_ts_ms": F.max}
+    return parts.agg(*(fold(name).alias(name) for name, fold in folds.items()))
+
+
+def finish_figures(totals: DataFrame) -> DataFrame:
+    """The ten key figures from a row of `PARTIAL_TYPES`."""
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in _MEANS}
+    return totals.withColumns(means).select(*KPI_TYPES)
 
 
 def customer_kpis(silver: Silver, estimate_customers: bool = False) -> DataFrame:
@@ -87,3 +103,22 @@ def segment_kpis(silver: Silver) -> DataFrame:
 def publish_segment_kpis(silver: Silver, table_path: str) -> DataFrame:
     """Replace the gold table of key figures by country and gender, with subtotals."""
     return replace_table(segment_kpis(silver), table_path)
+
+
+def _counts_and_extremes() -> list[Column]:
+    return [
+        F.count("*").alias("rows_total"),
+        F.expr("sum(int(churn <=> 1)) AS churned_customers"),
+        F.min("ts_ms").alias("min_ts_ms"),
+        F.max("ts_ms").alias("max_ts_ms"),
+    ]
+
+
+def _averaged() -> dict[str, Column]:
+    return {
+        "churn_rate": F.expr("if(churn IN (0, 1), churn, NULL)"),
+        "avg_age": F.col("age"),
+        "avg_income_usd": finite("annual_income_usd"),
+        "avg_total_orders": F.col("total_orders"),
+        "avg_order_value_mean": finite("avg_order_value"),
+    }

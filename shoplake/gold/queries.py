@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.gold import breakdowns, kpis
+from shoplake.gold import breakdowns, kpis, training_set
+from shoplake.silver.build import silver_rows
 from shoplake.sources.inputs import Inputs
 from shoplake.sources.scratch import run_folder
 
@@ -32,3 +33,11 @@ def kpis_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and orders of the live customers in each income decile."""
     return breakdowns.income_deciles(Inputs(spark, data_dir).silver())
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every churn label in bronze with the orders placed before it."""
+    inputs = Inputs(spark, data_dir)
+    silver = silver_rows(inputs.bronze(), last_line_wins=True, use_message_time=True)
+    topics = inputs.messages("order_cdc"), inputs.messages("product_cdc")
+    return training_set.publish_training_set(silver, *topics, run_folder(spark, "training-set"))

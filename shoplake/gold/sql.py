@@ -1,8 +1,9 @@
 """What the gold jobs return, as DuckDB SQL for the tests to compare with."""
 
+from shoplake.changes.sql import PLACED_ORDERS
 from shoplake.functions import sql
 from shoplake.functions.clock import DAY_MS
-from shoplake.silver.sql import LIVE_CUSTOMERS
+from shoplake.silver.sql import LAST_RECORDS_WITH_MESSAGE_TIME, LIVE_CUSTOMERS
 
 FIGURES = f"""
     count(*) AS rows_total, count(DISTINCT customer_id) AS customers_distinct,
@@ -50,3 +51,12 @@ INCOME_DECILES = f"""
            avg(churn) FILTER (churn IN (0, 1)) AS churn_rate, avg(total_orders) AS avg_total_orders
     FROM ranked GROUP BY decile
 """
+
+LABELS_WITH_HISTORY = f"""
+    SELECT l.customer_id, ts_ms, churn, count(ordered_ms) AS prior_orders,
+           count(*) FILTER (ordered_ms >= ts_ms - {7 * DAY_MS}) AS recent_orders,
+           avg(amount) AS prior_order_value, ts_ms - max(ordered_ms) AS idle_ms
+    FROM ({LAST_RECORDS_WITH_MESSAGE_TIME}) l
+    LEFT JOIN ({PLACED_ORDERS}) o ON o.customer_id = l.customer_id::varchar AND ordered_ms < ts_ms
+    WHERE churn IN (0, 1) AND ts_ms >= 0 GROUP BY l.customer_id, ts_ms, churn
+"""
