@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.clock import HOUR_MS, period_start
 from shoplake.functions.json_text import parse_objects, utf8_text
-from shoplake.gold.kpis import KPI_TYPES, row_figures
+from shoplake.gold import kpis
 from shoplake.ml.features import request_records
 from shoplake.ml.registry import ModelRegistry
 from shoplake.operators.dedupe import latest_per_key
@@ -31,35 +31,35 @@ from shoplake.schemas import (
     text_struct,
 )
 from shoplake.silver.build import silver_records, typed_fields
-from shoplake.sources.tables import replace_record
+from shoplake.sources.tables import write_record
+from shoplake.sources.versioned import VersionedTable
 from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, start_batches
 from shoplake.streaming.running_table import RunningTable, TableWriter
 from shoplake.streaming.sinks import append_batches
-from shoplake.streaming.state import first_arrivals, totals_and_new_keys
+from shoplake.streaming.state import first_arrivals
 
 SCORE_SCHEMA = (
     "request_id bigint, record_no int, sent_ms bigint, churn_probability double, prediction int"
 )
 
 _MESSAGE_ORDER = ("msg_ts", *MESSAGE_POSITION)
-_ROW_FIGURES = ddl({name: kind for name, kind in KPI_TYPES.items() if name != "customers_distinct"})
+_RULE_AND_HOUR = ("hour_start_ms", "column_name", "mostly")
 
 _LATEST_CUSTOMERS = RunningTable(
     f"{ddl(CUSTOMER_TYPES)}, msg_ts timestamp, partition_no int, msg_offset bigint",
+    keys=["customer_id"],
     merge=lambda rows: latest_per_key(rows, ["customer_id"], _MESSAGE_ORDER),
 )
 _HOURLY_QUALITY = RunningTable(
     "hour_start_ms bigint, column_name string, mostly double, considered bigint, unexpected bigint",
-    merge=lambda rows: rows.groupBy("hour_start_ms", "column_name", "mostly").agg(
+    keys=_RULE_AND_HOUR,
+    merge=lambda rows: rows.groupBy(*_RULE_AND_HOUR).agg(
         F.sum("considered").alias("considered"), F.sum("unexpected").alias("unexpected")
     ),
 )
-_GOLD_FIGURES = RunningTable(
-    f"total struct<{_ROW_FIGURES}>, new_keys bigint",
-    merge=lambda rows: rows.agg(
-        F.max_by("total", "total.rows_total").alias("total"), F.sum("new_keys").alias("new_keys")
-    ),
-)
+_GOLD_FIGURES = RunningTable(ddl(kpis.PARTIAL_TYPES), keys=[], merge=kpis.add_up_figures)
+# Readers may still be on this many earlier gold records.
+_KEPT_GOLD_RECORDS = 10
 
 
 def with_customer(messages: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
@@ -96,20 +96,27 @@ def read_latest_customers(spark: SparkSession, table_path: str) -> DataFrame:
 def keep_gold_record(
     silver: SilverStream, gold_path: str, state_path: str, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
-    """Replace the gold JSON record after each batch of silver rows, never rereading older rows."""
+    """Replace the gold JSON record after each batch of silver rows, never rereading older rows.
+
+    The stream's state holds only the ids seen so far. All else is added to one stored row of sums.
+    """
     spark = silver.sparkSession
-    figures = TableWriter(_GOLD_FIGURES, spark, state_path)
+    figures, gold = TableWriter(_GOLD_FIGURES, spark, state_path), VersionedTable(spark, gold_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        figures.store(batch, batch_id)
-        record = (
-            _GOLD_FIGURES.read(spark, state_path)
-            .selectExpr("total.*", "new_keys AS customers_distinct")
-            .fillna(0, ["rows_total", "customers_distinct"])
+        sides = batch.groupBy("is_new_id").agg(F.struct(*kpis.partial_figures()).alias("part"))
+        added = sides.selectExpr(
+            "first(if(is_new_id, NULL, part), true) AS rows",
+            "sum(if(is_new_id, part.rows_total, 0)) AS customers_distinct",
         )
-        replace_record(record.select(*KPI_TYPES), gold_path)
-
-    updates = totals_and_new_keys(silver, [], ["customer_id"], F.struct(*row_figures()))
+        counts = ["rows_total", "customers_distinct"]
+        figures.store(added.select("rows.*", "customers_distinct").fillna(0, counts), batch_id)
+        write_record(kpis.finish_figures(_GOLD_FIGURES.read(spark, state_path)), gold)
+        gold.drop_superseded(keep=_KEPT_GOLD_RECORDS)
+
+    new_ids = first_arrivals(silver.select("customer_id").dropna(), ["customer_id"])
+    marked = new_ids.withColumn("is_new_id", F.lit(True))
+    updates = silver.unionByName(marked, allowMissingColumns=True)
     return start_batches(updates, publish, state_path, trigger)
 
 

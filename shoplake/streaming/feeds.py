@@ -1,4 +1,4 @@
-"""Stateless streams: landing a topic in bronze, and unpacking or viewing the change topics."""
+"""Stateless streams: unpacking or viewing the change topics."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.bronze.files import FOLDER_LEVELS, bronze_lines, is_landable
 from shoplake.changes.envelope import after_images
 from shoplake.functions.json_layout import indent_json
 from shoplake.functions.json_text import is_json_value, utf8_text
@@ -21,29 +20,6 @@ VIEW_SCHEMA = (
 )
 
 
-def land_topic(
-    messages: MessageStream,
-    bronze_path: str,
-    unreadable_path: str,
-    flush_rows: int = 1_000_000,
-    trigger: Trigger = EVERY_30_SECONDS,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Land a topic as JSON lines in folders by topic and UTC hour of writing.
-
-    A file is closed after `flush_rows` lines and at the end of every batch, so no line waits longer
-    than the trigger. A second query sets aside the messages that are not one whole JSON object.
-    """
-    lines = bronze_lines(messages, folder_time=F.current_timestamp())
-    landing = append_rows(
-        lines, bronze_path, trigger, "text", FOLDER_LEVELS, maxRecordsPerFile=flush_rows
-    )
-    try:
-        return landing, append_rows(messages.where(~is_landable()), unreadable_path, trigger)
-    except Exception:
-        landing.stop()
-        raise
-
-
 def unpack_changes(
     messages: MessageStream,
     fields: Sequence[str],

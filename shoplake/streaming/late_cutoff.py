@@ -3,12 +3,17 @@
 Spark's watermark drops late rows unseen, and which rows it drops depends on batch boundaries. Here
 each partition has a clock instead: the latest `msg_ts` at any lower offset. A message is late if
 that clock had passed the end of its hour plus the allowance. An hour closes when all clocks have,
-not waiting for partitions that lag far behind. Every message is either counted or in `late/`.
+not waiting for partitions that have long been silent. Every message is counted or in `late/`.
+
+A message dated implausibly far ahead is counted in its own hour but moves no clock, so that one
+sender with a wrong date makes nothing late.
 """
 
 import json
+import time
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +44,11 @@ _HOUR_SCHEMA = (
     "hour_start_ms bigint, messages bigint, readable_messages bigint, churned bigint, "
     "labelled bigint, incomes bigint, income_sum double"
 )
-_STATE_SCHEMAS = {"clocks": "partition_no int, sent_ms bigint", "open": _HOUR_SCHEMA}
+# The topic is believed to have reached an hour once this many of its messages have.
+WITNESSES = 100
+# `heard_ms` is the time of the foremost clock when the partition last delivered a message.
+_CLOCK_SCHEMA = "partition_no int, clock_ms bigint, heard_ms bigint"
+_STATE_SCHEMAS = {"clocks": _CLOCK_SCHEMA, "open": _HOUR_SCHEMA}
 _OUTPUT_SCHEMAS = {"closed": _HOUR_SCHEMA, "late": f"{MESSAGE_SCHEMA}, hour_start_ms bigint"}
 
 
@@ -96,17 +105,24 @@ def close_hours(
     messages: MessageStream,
     folder: str,
     allowance_minutes: int = 60,
-    max_lag_minutes: int = 24 * 60,
+    max_idle_minutes: int = 24 * 60,
+    max_lead_minutes: int = 24 * 60,
     trigger: Trigger = EVERY_30_SECONDS,
 ) -> StreamingQuery:
-    """Close hourly customer figures after a lateness allowance, diverting later messages."""
+    """Close hourly customer figures after a lateness allowance, diverting later messages.
+
+    A partition is not waited for once the others have moved on by `max_idle_minutes` without a
+    message from it. A time is implausible if it is over `max_lead_minutes` ahead of the bulk of the
+    topic, or if it lies in the future.
+    """
     timed = messages.withColumn("sent_ms", F.unix_millis("msg_ts"))
     timed = timed.withColumn("hour_start_ms", period_start("sent_ms", HOUR_MS))
     process = partial(
         _process_batch,
         tables=_Tables(messages.sparkSession, folder),
         allowance_ms=allowance_minutes * MINUTE_MS,
-        max_lag_ms=max_lag_minutes * MINUTE_MS,
+        max_idle_ms=max_idle_minutes * MINUTE_MS,
+        max_lead_ms=max_lead_minutes * MINUTE_MS,
     )
     return start_batches(timed, process, folder, trigger)
 
@@ -137,24 +153,32 @@ def read_hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _process_batch(
-    batch: DataFrame, batch_id: int, tables: _Tables, allowance_ms: int, max_lag_ms: int
+    batch: DataFrame,
+    batch_id: int,
+    tables: _Tables,
+    allowance_ms: int,
+    max_idle_ms: int,
+    max_lead_ms: int,
 ) -> None:
     before = tables.progress()
     if before.batch_id >= batch_id:
         return
+    old_clocks, open_hours = (tables.read(name, before.batch_id) for name in ("clocks", "open"))
     deadline = F.col("hour_start_ms") + HOUR_MS + allowance_ms
-    judged = _judge(batch, tables.read("clocks", before.batch_id), before, deadline).persist()
+    is_plausible = F.col("sent_ms") <= _horizon_ms(batch, open_hours, old_clocks, max_lead_ms)
+    timed = batch.withColumn("clock_ms", F.when(is_plausible, F.col("sent_ms")))
+    judged = _judge(timed, old_clocks, before, deadline).persist()
     on_time = judged.where("msg_offset IS NOT NULL AND NOT is_late")
-    hours = _add_to_hours(on_time, tables.read("open", before.batch_id)).persist()
+    hours = _add_to_hours(on_time, open_hours).persist()
     try:
-        clocks = judged.groupBy("partition_no").agg(F.max("sent_ms").alias("sent_ms"))
-        slowest_awaited = F.greatest(F.min("sent_ms"), F.max("sent_ms") - max_lag_ms)
-        passed_ms = clocks.agg(F.greatest(slowest_awaited, F.lit(before.passed_ms))).first()[0]
+        clocks, slowest_ms = _advance_clocks(judged, max_idle_ms)
+        passed_ms = max({slowest_ms, before.passed_ms} - {None}, default=None)
+        is_closed = F.coalesce(deadline <= passed_ms, F.lit(False))
         tables.commit(
             _Progress(batch_id, passed_ms),
             clocks=clocks,
-            open=hours.where(deadline > passed_ms),
-            closed=hours.where(deadline <= passed_ms),
+            open=hours.where(~is_closed),
+            closed=hours.where(is_closed),
             late=judged.where("is_late").select(*batch.columns).drop("sent_ms"),
         )
     finally:
@@ -162,16 +186,47 @@ def _process_batch(
         judged.unpersist()
 
 
+def _horizon_ms(
+    batch: DataFrame, open_hours: DataFrame, clocks: DataFrame, max_lead_ms: int
+) -> int | None:
+    """The latest plausible time. Until there is a clock, a majority is witness enough."""
+    counts = (
+        batch.selectExpr("hour_start_ms", "1L AS messages")
+        .union(open_hours.select("hour_start_ms", "messages"))
+        .groupBy("hour_start_ms")
+        .agg(F.sum("messages").alias("messages"))
+        .orderBy(F.desc("hour_start_ms"))
+        .take(2 * WITNESSES)
+    )
+    foremost_ms = clocks.agg(F.max("clock_ms")).first()[0]
+    reaching = list(accumulate(hour.messages for hour in counts))
+    needed = min(WITNESSES, reaching[-1] // 2 + 1) if counts and foremost_ms is None else WITNESSES
+    believed = [hour.hour_start_ms for hour, n in zip(counts, reaching, strict=True) if n >= needed]
+    reached_ms = max({foremost_ms, *believed} - {None}, default=None)
+    return None if reached_ms is None else min(reached_ms + max_lead_ms, time.time_ns() // 10**6)
+
+
 def _judge(batch: DataFrame, clocks: DataFrame, before: _Progress, deadline: Column) -> DataFrame:
     """Add `is_late`. The stored clocks take part as rows without an offset, which sort first."""
     timeline = batch.unionByName(clocks, allowMissingColumns=True)
     ordered = with_running(
-        timeline, ["partition_no"], ["msg_offset"], maxima=["sent_ms"], block=offset_block()
+        timeline, ["partition_no"], ["msg_offset"], maxima=["clock_ms"], block=offset_block()
     )
-    clock = F.greatest("sent_ms_before", F.lit(before.passed_ms))
+    clock = F.greatest("clock_ms_before", F.lit(before.passed_ms))
     return ordered.withColumn("is_late", F.coalesce(deadline <= clock, F.lit(False)))
 
 
+def _advance_clocks(judged: DataFrame, max_idle_ms: int) -> tuple[DataFrame, int | None]:
+    """The clocks after the batch, and the slowest of those that are still waited for."""
+    foremost = F.lit(judged.agg(F.max("clock_ms")).first()[0]).cast("bigint")
+    heard = F.when(F.isnull("msg_offset"), F.col("heard_ms")).otherwise(foremost)
+    clocks = judged.groupBy("partition_no").agg(
+        F.max("clock_ms").alias("clock_ms"), F.max(heard).alias("heard_ms")
+    )
+    awaited = clocks.where(F.col("heard_ms") >= foremost - max_idle_ms)
+    return clocks, awaited.agg(F.min("clock_ms")).first()[0]
+
+
 def _add_to_hours(on_time: DataFrame, open_hours: DataFrame) -> DataFrame:
     return (
         with_customer(on_time, ["annual_income_usd", "churn"])

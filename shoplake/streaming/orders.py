@@ -1,49 +1,44 @@
 """Streams over the change topics. Arrival order, batch boundaries and restarts change no result."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.changes.envelope import CHANGE_ORDER, created_rows, last_changes, parse_changes
 from shoplake.functions.casts import to_integer
-from shoplake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_number, period_start
-from shoplake.operators.dedupe import drop_nearby_copies
+from shoplake.functions.clock import HOUR_MS, MINUTE_MS, period_start
 from shoplake.operators.intervals import merge_close_spans
 from shoplake.schemas import ORDER_FIELDS, MessageStream, SourcedStream, text_ddl
-from shoplake.session import shuffle_tasks
-from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger, settings_of_first_start
+from shoplake.streaming.runner import EVERY_30_SECONDS, Trigger
 from shoplake.streaming.running_table import RunningTable
-from shoplake.streaming.sinks import append_rows
 from shoplake.streaming.state import first_arrivals, totals_and_new_keys
 
 SESSION_GAP_MS = 30 * MINUTE_MS
-SIGNUP_ORDER_SCHEMA = (
-    "customer_id string, signup_ms bigint, order_id string, ordered_ms bigint, wait_ms bigint"
-)
 
 _COUNT_GROUP = ("source_table", "hour_start_ms", "op")
-_MAX_DEFAULT_SALTS = 64
 
 _ORDER_MIRROR = RunningTable(
     f"{text_ddl(ORDER_FIELDS)}, op string, lsn bigint, partition_no int, msg_offset bigint",
+    keys=["id"],
     merge=last_changes,
 )
 _CHANGE_COUNTS = RunningTable(
     "source_table string, hour_start_ms bigint, op string, total bigint, new_keys bigint",
+    keys=_COUNT_GROUP,
     merge=lambda rows: rows.groupBy(*_COUNT_GROUP).agg(
         F.max("total").alias("total"), F.sum("new_keys").alias("new_keys")
     ),
 )
 _PRODUCT_UNITS = RunningTable(
     "product_id string, units_added bigint, units_removed bigint",
+    keys=["product_id"],
     merge=lambda rows: rows.groupBy("product_id").agg(
         F.sum("units_added").alias("units_added"), F.sum("units_removed").alias("units_removed")
     ),
 )
 _ORDER_SESSIONS = RunningTable(
     "customer_id string, first_ms bigint, last_ms bigint, order_count bigint",
+    keys=["customer_id"],
     merge=lambda rows: merge_close_spans(rows, "customer_id", "order_count", SESSION_GAP_MS),
 )
 
@@ -70,7 +65,7 @@ def keep_change_counts(
     """Count deliveries and distinct changes per table, commit hour and kind of change."""
     changes = parse_changes(messages, keep=["source_table"])
     changes = changes.withColumn("hour_start_ms", period_start("commit_ms", HOUR_MS))
-    updates = totals_and_new_keys(changes, _COUNT_GROUP, ["id", "lsn"], F.count("*"))
+    updates = totals_and_new_keys(changes, _COUNT_GROUP, ["id", "lsn"])
     return _CHANGE_COUNTS.follow(updates, table_path, trigger)
 
 
@@ -133,47 +128,3 @@ def keep_order_sessions(
 def read_order_sessions(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the shopping sessions, open ones included."""
     return _ORDER_SESSIONS.read(spark, table_path)
-
-
-def match_signup_orders(
-    customers: MessageStream,
-    orders: MessageStream,
-    table_path: str,
-    salts: int | None = None,
-    trigger: Trigger = EVERY_30_SECONDS,
-) -> StreamingQuery:
-    """Append the orders placed within a day of their customer's signup, whichever arrives first.
-
-    The streams join on customer, order day and a salt, with each signup copied to its two possible
-    days and all `salts`. A hot customer's orders thus spread over tasks, and an order only meets
-    the signups of two days. By default `salts` grows with the shuffle tasks, and a resumed stream
-    keeps the number that it began with.
-    """
-    spark = orders.sparkSession
-    salts = salts or min(math.ceil(shuffle_tasks(spark) / 2), _MAX_DEFAULT_SALTS)
-    salts = settings_of_first_start(spark, table_path, salts=salts)["salts"]
-    signups = (
-        _distinct(created_rows(customers, ["id"]))
-        .toDF("customer_id", "signup_ms")
-        .withColumn("day", period_number("signup_ms", DAY_MS))
-        .withColumn("day", F.expr("explode(array(day, day + 1))"))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    )
-    placed = (
-        _distinct(created_rows(orders, ["id", "customer_id"]).where("customer_id IS NOT NULL"))
-        .toDF("order_id", "customer_id", "ordered_ms")
-        .withColumn("day", period_number("ordered_ms", DAY_MS))
-        .withColumn("salt", F.expr(f"int(pmod(xxhash64(order_id, ordered_ms), {salts}))"))
-    )
-    matches = (
-        signups.join(placed, ["customer_id", "day", "salt"])
-        .withColumn("wait_ms", F.col("ordered_ms") - F.col("signup_ms"))
-        .where(F.col("wait_ms").between(0, DAY_MS))
-        .drop("day", "salt")
-    )
-    return append_rows(matches, table_path, trigger)
-
-
-def _distinct(stream: DataFrame) -> DataFrame:
-    """Each row once, in append mode, which a join needs and `first_arrivals` cannot give."""
-    return drop_nearby_copies(stream).distinct()

@@ -15,8 +15,8 @@ from shoplake.schemas import CHANGE_FIELDS, SILVER_SCHEMA, ddl, text_ddl
 from shoplake.sources.inputs import Inputs
 from shoplake.sources.lines import read_lines
 from shoplake.sources.scratch import run_folder
-from shoplake.sources.tables import read_table
-from shoplake.streaming import customers, feeds, late_cutoff, orders
+from shoplake.sources.tables import read_record, read_table
+from shoplake.streaming import customers, feeds, landing, late_cutoff, orders, signups
 from shoplake.streaming.runner import UNTIL_DRAINED, await_all
 
 
@@ -24,7 +24,7 @@ def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the customers topic in bronze, and return the landed lines."""
     messages = Inputs(spark, data_dir).messages("customer_topic", streaming=True)
     bronze, unreadable = run_folder(spark, "bronze"), run_folder(spark, "unreadable")
-    await_all(*feeds.land_topic(messages, bronze, unreadable, trigger=UNTIL_DRAINED))
+    await_all(landing.land_topic(messages, bronze, unreadable, trigger=UNTIL_DRAINED))
     return landed_messages(read_lines(spark, bronze))
 
 
@@ -67,7 +67,7 @@ def stream_gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold record after all silver rows have streamed in."""
     silver = Inputs(spark, data_dir).stream("customer_profiles")
     gold = _drain(spark, customers.keep_gold_record, silver, state_path=run_folder(spark, "state"))
-    return spark.read.schema(ddl(KPI_TYPES)).json(gold)
+    return read_record(spark, gold, ddl(KPI_TYPES))
 
 
 def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,8 @@ def stream_signup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders placed within a day of their customer's signup."""
     inputs = Inputs(spark, data_dir)
     topics = [inputs.messages(table, streaming=True) for table in ("customer_cdc", "order_cdc")]
-    table = _drain(spark, orders.match_signup_orders, *topics)
-    return read_table(spark, table, orders.SIGNUP_ORDER_SCHEMA)
+    table = _drain(spark, signups.match_signup_orders, *topics)
+    return read_table(spark, table, signups.SIGNUP_ORDER_SCHEMA)
 
 
 def _unpacked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Starting and awaiting streaming queries."""
 
-import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -48,15 +47,6 @@ def start_batches(
     return start(rows.sparkSession, writer, output_path, trigger)
 
 
-def settings_of_first_start(spark: SparkSession, output_path: str, **settings: object) -> dict:
-    """The settings that the query was first started with, for those that its state depends on."""
-    file = storage.join_path(output_path, _CHECKPOINT, "settings.json")
-    stored = storage.read_json(spark, file)
-    if stored is None:
-        storage.write_text(spark, file, json.dumps(settings), overwrite=True)
-    return stored or settings
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

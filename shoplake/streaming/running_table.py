@@ -1,44 +1,68 @@
-"""Tables that a stream keeps current by merging each batch into them, exactly once."""
+"""Tables that a stream keeps current by merging each batch into them, exactly once.
 
+    <batch>/_bucket=<n>/     the rows of each bucket that the batch touched, merged
+    <batch>/buckets.json     for every bucket of the table, the batch that holds it now
+
+Rows are dealt into buckets by their key, and a batch rewrites only the buckets of its own keys. The
+list is written last and makes the batch count, so readers see the table before it or after it.
+"""
+
+import json
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.session import shuffle_tasks
 from shoplake.sources import storage
-from shoplake.sources.literals import literal_rows
-from shoplake.sources.versioned import Version, VersionFolders
+from shoplake.sources.tables import read_folders
+from shoplake.sources.versioned import write_committed
 from shoplake.streaming.runner import Trigger, start_batches
 from shoplake.streaming.sinks import discard
 
+_BUCKET = "_bucket"
+_LIST = "buckets.json"
+
+
+class _Layout(NamedTuple):
+    """The table after `batch_id`. `holders` has for each bucket its batch, or None if empty."""
+
+    batch_id: int
+    holders: Sequence[int | None]
+
+    def folders(self, path: str, buckets: Iterable[int] | None = None) -> list[str]:
+        """Where these buckets lie, by default all of them."""
+        buckets = range(len(self.holders)) if buckets is None else buckets
+        return [
+            storage.join_path(path, str(self.holders[bucket]), f"{_BUCKET}={bucket}")
+            for bucket in buckets
+            if self.holders[bucket] is not None
+        ]
+
 
 @dataclass(frozen=True)
 class RunningTable:
     """A kind of table, defined by how its rows are merged.
 
-    `merge` reduces rows of `schema` to rows of `schema`, such as the newest or the sum per key.
-    Merging parts and then their results must equal merging everything at once.
+    `merge` reduces the rows of `schema` that share their `keys` to fewer such rows, like the newest
+    or the sum. Merging parts and then their results must equal merging everything at once.
 
-    A table of up to `rewrite_bytes` is rewritten with every batch. A larger one is kept in a few
-    parts that reading merges, and a part is only rewritten once those after it have grown as large.
-    So the work follows the size of the batches, and hardly that of the table.
+    A table has as many buckets as its stream had shuffle tasks at first. They use the shuffle's own
+    hash, so each task of a merge writes one bucket and nothing is shuffled twice.
     """
 
     schema: str
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    rewrite_bytes: int = 256 << 20
     reader_grace_seconds: float = 3600
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The table as of the last stored batch."""
-        parts = VersionFolders(spark, path).live()
-        if not parts:
-            return literal_rows(spark, [], self.schema)
-        stored = _read_parts(spark, parts, self.schema)
-        return self.merge(stored) if len(parts) > 1 else stored
+        return read_folders(spark, _last_layout(spark, path).folders(path), self.schema)
 
     def follow(self, rows: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
         """Start or resume merging the stream into the table at `path`."""
@@ -48,46 +72,65 @@ class RunningTable:
 class TableWriter:
     """Stores the batches of one stream in a running table.
 
-    It also removes the parts that it wrote itself, once they have been outdated for the table's
+    It also removes the buckets that it wrote itself, once they have been outdated for the table's
     `reader_grace_seconds`. Those left by earlier runs are never removed.
     """
 
     def __init__(self, table: RunningTable, spark: SparkSession, path: str):
         self._table = table
         self._spark = spark
-        self._versions = VersionFolders(spark, path)
-        # A finished part never changes, and measuring a large one means listing all its files.
-        self._size_of = lru_cache(partial(storage.size_bytes, spark))
-        self._outdated_since: dict[Version, float] = {}
+        self._path = path
+        self._layout = _last_layout(spark, path)
+        self._own = storage.OwnFolders(spark)
+        self._outdated_since: dict[str, float] = {}
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch into the table, unless a batch of this number is already in it."""
-        parts = self._versions.live()
-        if parts and parts[-1].number >= batch_id:
+        if self._layout.batch_id >= batch_id:
             discard(batch)
             return
-        kept = self._parts_to_keep(parts)
-        if rewritten := parts[kept:]:
-            batch = batch.unionByName(_read_parts(self._spark, rewritten, self._table.schema))
-        since = parts[kept - 1].number + 1 if kept else 0
-        self._versions.write(self._table.merge(batch), batch_id, since)
-        self._retire(rewritten)
-
-    def _parts_to_keep(self, parts: Sequence[Version]) -> int:
-        sizes = [self._size_of(part.folder) for part in parts]
-        for index, size in enumerate(sizes):
-            if size <= max(self._table.rewrite_bytes, sum(sizes[index + 1 :])):
-                return index
-        return len(parts)
-
-    def _retire(self, parts: Sequence[Version]) -> None:
+        batch.persist()
+        try:
+            before, self._layout = self._layout, self._rewrite_buckets(batch, batch_id)
+        finally:
+            batch.unpersist()
+        self._retire(self._in_use(before) - self._in_use(self._layout))
+
+    def _rewrite_buckets(self, batch: DataFrame, batch_id: int) -> _Layout:
+        table, before, path = self._table, self._layout, self._path
+        bucket = _bucket_of(table.keys, len(before.holders))
+        touched = {row[0] for row in batch.select(bucket).distinct().collect()}
+        holders = [batch_id if n in touched else holder for n, holder in enumerate(before.holders)]
+        after, folder = _Layout(batch_id, holders), storage.join_path(path, str(batch_id))
+        for new_folder in (folder, *after.folders(path, touched)):
+            self._own.claim(new_folder)
+        stored = read_folders(batch.sparkSession, before.folders(path, touched), table.schema)
+        merged = table.merge(batch.unionByName(stored))
+        write_committed(merged.withColumn(_BUCKET, bucket), folder, [_BUCKET])
+        listing = json.dumps(after._asdict())
+        storage.write_text(self._spark, storage.join_path(folder, _LIST), listing)
+        return after
+
+    def _in_use(self, layout: _Layout) -> set[str]:
+        batches = {layout.batch_id, *layout.holders} - {None}
+        batch_folders = (storage.join_path(self._path, str(batch_id)) for batch_id in batches)
+        return {*batch_folders, *layout.folders(self._path)}
+
+    def _retire(self, folders: Iterable[str]) -> None:
         now = time.monotonic()
-        self._outdated_since.update(dict.fromkeys(parts, now))
-        for part, since in list(self._outdated_since.items()):
+        self._outdated_since.update(dict.fromkeys(folders, now))
+        for folder, since in list(self._outdated_since.items()):
             if now - since >= self._table.reader_grace_seconds:
-                self._versions.drop_own([part])
-                del self._outdated_since[part]
+                self._own.remove(folder)
+                del self._outdated_since[folder]
+
+
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets)) if keys else F.lit(0)
 
 
-def _read_parts(spark: SparkSession, parts: Sequence[Version], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(part.folder for part in parts))
+def _last_layout(spark: SparkSession, path: str) -> _Layout:
+    batches = sorted(filter(str.isdecimal, storage.list_names(spark, path)), key=int, reverse=True)
+    lists = (storage.read_json(spark, storage.join_path(path, name, _LIST)) for name in batches)
+    last = next(filter(None, lists), None)
+    return _Layout(**last) if last else _Layout(-1, [None] * shuffle_tasks(spark))

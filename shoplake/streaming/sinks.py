@@ -1,7 +1,5 @@
 """Where streams append rows. Each batch is stored exactly once, even if it is replayed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +9,7 @@ from shoplake.streaming.runner import Trigger, start, start_batches
 
 
 def append_rows(
-    rows: DataFrame,
-    path: str,
-    trigger: Trigger,
-    sink_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-    **options: object,
+    rows: DataFrame, path: str, trigger: Trigger, sink_format: str = "parquet"
 ) -> StreamingQuery:
     """Append an append-only stream to one of Spark's sinks, such as parquet, json or console.
 
@@ -26,8 +19,8 @@ def append_rows(
     names = storage.list_names(rows.sparkSession, path)
     if "_spark_metadata" not in names and any(map(storage.is_visible, names)):
         raise ValueError(f"{path} holds files that a stream's log would hide; use a new folder.")
-    writer = rows.writeStream.outputMode("append").format(sink_format).partitionBy(*partition_by)
-    writer = writer.options(path=path, truncate=False, **options)
+    writer = rows.writeStream.outputMode("append").format(sink_format)
+    writer = writer.options(path=path, truncate=False)
     return start(rows.sparkSession, writer, path, trigger)
 
 

@@ -6,6 +6,7 @@ from shoplake.functions import sql
 from shoplake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from shoplake.quality.sql import VALUE_RULES
 from shoplake.schemas import CHANGE_FIELDS, CUSTOMER_FIELDS
+from shoplake.streaming.late_cutoff import WITNESSES
 
 _TYPED_TOPIC = f"""
     SELECT *, {sql.typed_customer(sql.json_text("{}"))},
@@ -53,14 +54,22 @@ LATEST_CUSTOMERS = f"""
 
 # With an allowance of an hour, and waiting for no partition that lags by more than a day.
 CLOSED_HOURS = f"""
-    WITH judged AS (
-        SELECT *, hour_start_ms + {2 * HOUR_MS} > max(sent_ms) OVER (
-                      PARTITION BY partition_no ORDER BY msg_offset) AS on_time
-        FROM ({_TYPED_TOPIC})
-    ), clocks AS (SELECT max(sent_ms) AS clock FROM judged GROUP BY partition_no)
+    WITH topic AS ({_TYPED_TOPIC}), believed AS (
+        SELECT hour_start_ms FROM topic
+        QUALIFY row_number() OVER (ORDER BY sent_ms DESC)
+                = least({WITNESSES}, count(*) OVER () // 2 + 1)
+    ), timed AS (
+        SELECT *, CASE WHEN sent_ms <= least((FROM believed) + {DAY_MS}, epoch_ms(now()))
+                       THEN sent_ms END AS clock_ms
+        FROM topic
+    ), judged AS (
+        SELECT *, coalesce(hour_start_ms + {2 * HOUR_MS} > max(clock_ms) OVER (
+                      PARTITION BY partition_no ORDER BY msg_offset), true) AS on_time
+        FROM timed
+    ), clocks AS (SELECT max(clock_ms) AS clock FROM judged GROUP BY partition_no)
     SELECT hour_start_ms,
-           hour_start_ms + {2 * HOUR_MS}
-               <= (SELECT greatest(min(clock), max(clock) - {DAY_MS}) FROM clocks) AS is_closed,
+           coalesce(hour_start_ms + {2 * HOUR_MS} <= (SELECT min(clock) FROM clocks), false)
+               AS is_closed,
            count(*) FILTER (on_time) AS messages, count(doc) FILTER (on_time) AS readable_messages,
            count(*) FILTER (on_time AND churn = 1) AS churned,
            avg(churn) FILTER (on_time AND churn IN (0, 1)) AS churn_rate,

@@ -8,7 +8,7 @@ in the checkpoint, and a replay therefore decides the same. Write the results in
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _IS_NEW = "min(_batch_time) = max(_batch_time) AS _is_new"
@@ -21,15 +21,14 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").select(*stream.columns)
 
 
-def totals_and_new_keys(
-    stream: DataFrame, groups: Sequence[str], keys: Sequence[str], total: Column
-) -> DataFrame:
-    """A running aggregate and an exact distinct count from one stateful step.
+def totals_and_new_keys(stream: DataFrame, groups: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A running row count and an exact distinct count from one stateful step.
 
     Each batch emits two kinds of rows with the `groups` columns. One row per touched group has
-    `total`, the aggregate over all of the group's rows so far. One row per key that is new in its
+    `total`, the number of all of the group's rows so far. One row per key that is new in its
     group has `new_keys` 1, so that `new_keys` summed over all batches counts the distinct keys.
     """
+    total = F.count("*")
     seen = (
         _with_batch_time(stream)
         .groupingSets([[*groups, *keys], [*groups]], *groups, *keys)

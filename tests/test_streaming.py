@@ -2,11 +2,14 @@
 
 import json
 import random
+import time
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.bronze.records import landed_messages
 from shoplake.functions.clock import HOUR_MS, MINUTE_MS
@@ -19,10 +22,9 @@ from shoplake.schemas import CHANGE_FIELDS, MESSAGE_SCHEMA, PRODUCT_FIELDS, ddl
 from shoplake.silver.sql import ALL_RECORDS
 from shoplake.sources.inputs import TABLE_SCHEMAS, Inputs
 from shoplake.sources.lines import read_lines
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_record, read_table
 from shoplake.sources.topics import FolderTopic, union_sources
-from shoplake.sources.versioned import VersionFolders
-from shoplake.streaming import customers, feeds, late_cutoff, orders, sql
+from shoplake.streaming import customers, feeds, landing, late_cutoff, orders, signups, sql
 from shoplake.streaming.runner import UNTIL_DRAINED, await_all
 from shoplake.streaming.running_table import RunningTable, TableWriter
 from tests.support import (
@@ -56,8 +58,7 @@ def interrupted(spark, awkward, tmp_path):
             for table in tables:
                 file = Path(inputs.path(table)) / f"{half}.parquet"
                 write_rows(file, rows[table][half::2], TABLE_SCHEMAS[table])
-            started = job(*map(inputs.stream, tables), str(output), trigger=UNTIL_DRAINED)
-            await_all(*(started if isinstance(started, tuple) else [started]))
+            await_all(job(*map(inputs.stream, tables), str(output), trigger=UNTIL_DRAINED))
             forget_last_commit(output)
         return str(output)
 
@@ -89,14 +90,23 @@ def test_order_table_survives_a_crash(spark, awkward, interrupted, job, read, ex
     assert_same(read(spark, interrupted(job, "order_cdc")), awkward.sql(expected))
 
 
-def test_signup_matches_survive_a_crash_and_a_change_of_salts(spark, awkward, interrupted):
-    salts = iter([None, 7])
+def test_signup_matches_survive_a_crash_and_each_event_is_stored_once(spark, awkward, interrupted):
+    table = interrupted(signups.match_signup_orders, "customer_cdc", "order_cdc")
+    assert_same(read_table(spark, table), awkward.sql(sql.SIGNUP_ORDERS))
+    events = spark.read.parquet(f"{table}/_seen/*", recursiveFileLookup=True).select("event")
+    assert events.count() == events.distinct().count()
 
-    def job(*arguments, trigger):
-        return orders.match_signup_orders(*arguments, next(salts), trigger)
 
-    table = interrupted(job, "customer_cdc", "order_cdc")
-    assert_same(read_table(spark, table), awkward.sql(sql.SIGNUP_ORDERS))
+def test_a_batch_that_died_between_its_events_and_its_matches_is_made_up_for(spark, tmp_path):
+    signup = change("c", 1, {"id": "7"}, commit_ms=-1)
+    order = change("c", 1, {"id": "a", "customer_id": "7"}, commit_ms=5)
+    topics = stream_of(spark, tmp_path / "one", signup), stream_of(spark, tmp_path / "two", order)
+    table = str(tmp_path / "matches")
+    with patch.object(signups, "write_committed", side_effect=OSError):
+        with pytest.raises(StreamingQueryException):
+            await_all(signups.match_signup_orders(*topics, table, UNTIL_DRAINED))
+    await_all(signups.match_signup_orders(*topics, table, UNTIL_DRAINED))
+    assert_rows(read_table(spark, table), [("7", -1, "a", 5, 6)])
 
 
 def test_change_counts_survive_a_crash(spark, awkward, interrupted):
@@ -136,8 +146,11 @@ def test_gold_survives_a_crash(spark, awkward, interrupted, tmp_path):
     def job(silver, path, trigger):
         return customers.keep_gold_record(silver, gold_path, path, trigger)
 
-    interrupted(job, "customer_profiles")
-    assert_same(spark.read.json(gold_path, ddl(KPI_TYPES)), awkward.sql(CUSTOMER_KPIS))
+    state_path = interrupted(job, "customer_profiles")
+    assert_same(read_record(spark, gold_path, ddl(KPI_TYPES)), awkward.sql(CUSTOMER_KPIS))
+    # Of each customer, the state has only the times of the first and of the latest batch.
+    state = spark.read.load(f"{state_path}/_checkpoint", "statestore")
+    assert [kind for _, kind in state.select("value.*").dtypes] == ["timestamp"] * 2
 
 
 def test_scores_survive_a_crash(spark, awkward, interrupted, tmp_path):
@@ -156,7 +169,7 @@ def test_landing_survives_a_crash_and_loses_no_message(spark, awkward, interrupt
     unreadable_path = str(tmp_path / "unreadable")
 
     def job(messages, path, trigger):
-        return feeds.land_topic(messages, path, unreadable_path, flush_rows=50, trigger=trigger)
+        return landing.land_topic(messages, path, unreadable_path, flush_rows=50, trigger=trigger)
 
     lines = read_lines(spark, interrupted(job, "customer_topic"))
     assert_same(landed_messages(lines).drop("data", "folder"), awkward.sql(sql.LANDED_FIELDS))
@@ -165,72 +178,138 @@ def test_landing_survives_a_crash_and_loses_no_message(spark, awkward, interrupt
     assert lines.count() + set_aside == len(awkward.sql("SELECT * FROM customer_topic"))
 
 
-def test_a_large_table_is_kept_in_few_parts_and_seldom_rewritten(spark, tmp_path):
+class LandingTopic:
+    """A topic of numbered messages, and the bronze folder that it lands in."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.sent = spark, folder, 0
+
+    def send(self, count):
+        messages = [message(n, {"n": n}) for n in range(self.sent, self.sent + count)]
+        write_rows(self.folder / "next.parquet", messages, MESSAGE_SCHEMA)
+        (self.folder / "topic").mkdir(exist_ok=True)
+        self.sent += count
+        (self.folder / "next.parquet").rename(self.folder / "topic" / f"{self.sent}.parquet")
+
+    def land(self, **options):
+        topic, bronze, aside = (str(self.folder / name) for name in ("topic", "bronze", "aside"))
+        return landing.land_topic(FolderTopic(topic).stream(self.spark), bronze, aside, **options)
+
+    def landed(self):
+        lines = read_lines(self.spark, str(self.folder / "bronze")).collect()
+        return sorted(json.loads(line.line_text)["data"]["n"] for line in lines)
+
+
+def test_messages_land_when_enough_wait_and_at_the_end_from_one_read(spark, tmp_path):
+    topic = LandingTopic(spark, tmp_path)
+    topic.send(0)
+    query = topic.land(flush_rows=50, flush_seconds=3_600, trigger={"processingTime": "0 seconds"})
+    for more, landed in ((49, 0), (1, 50), (49, 50)):
+        topic.send(more)
+        query.processAllAvailable()
+        assert topic.landed() == list(range(landed))
+    query.stop()
+    assert topic.landed() == list(range(99))
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 99
+    assert len(list((tmp_path / "bronze" / "_landing").glob("[!.]*"))) == 1
+
+
+def test_fewer_messages_land_at_the_age_limit_though_the_topic_is_silent(spark, tmp_path):
+    topic = LandingTopic(spark, tmp_path)
+    topic.send(49)
+    query, deadline = topic.land(flush_rows=50, flush_seconds=1), time.monotonic() + 60
+    while not topic.landed() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert (topic.landed(), query.isActive) == (list(range(49)), True)
+    query.stop()
+
+
+@pytest.mark.parametrize("step", ["write_text", "is_file"])
+def test_a_flush_that_dies_before_or_after_its_marker_repeats_nothing(spark, tmp_path, step):
+    topic = LandingTopic(spark, tmp_path)
+    topic.send(10)
+    query = topic.land(flush_seconds=3_600)
+    query.processAllAvailable()
+    with patch(f"shoplake.sources.storage.{step}", side_effect=OSError), pytest.raises(OSError):
+        query.stop()
+        await_all(query)
+    topic.send(5)
+    await_all(topic.land(trigger=UNTIL_DRAINED))
+    assert topic.landed() == list(range(15))
+
+
+def test_a_batch_rewrites_only_its_buckets_and_reading_shuffles_nothing(spark, tmp_path, capsys):
     def add_up(rows):
-        return rows.selectExpr("sum(units) AS units")
-
-    table = RunningTable("units bigint", add_up, rewrite_bytes=0, reader_grace_seconds=0)
-    path, one_unit = str(tmp_path), spark.range(1).selectExpr("1L AS units")
-    TableWriter(table, spark, path).store(one_unit, 0)
-
-    writer, oldest_parts = TableWriter(table, spark, path), set()
-    for batch_id in (1, 1, 2, 3, 3, 4, 5, 6):
-        writer.store(one_unit, batch_id)
-        assert_rows(table.read(spark, path), [(batch_id + 1,)])
-        parts = VersionFolders(spark, path).live()
-        assert len(parts) <= 3
-        oldest_parts.add(parts[0])
-    assert 1 < len(oldest_parts) <= 4
-    # The outdated parts are gone, except for the one that another run wrote.
-    outdated = [version for version in VersionFolders(spark, path).all() if version not in parts]
-    assert [version.number for version in outdated] == [0]
-
-
-def test_small_batches_are_merged_with_each_other_and_not_with_a_large_table(spark, tmp_path):
-    table, path = RunningTable("id bigint", DataFrame.distinct, rewrite_bytes=20_000), str(tmp_path)
+        return rows.groupBy("id").agg(F.sum("units").alias("units"))
+
+    def units(*ids):
+        return spark.range(*ids).selectExpr("id", "1L AS units")
+
+    table, path = RunningTable("id bigint, units bigint", ["id"], add_up, 0), str(tmp_path)
+    TableWriter(table, spark, path).store(units(1_000), 0)
     writer = TableWriter(table, spark, path)
-    writer.store(spark.range(50_000), 0)
-    for batch_id in (1, 2, 3):
-        writer.store(spark.range(49_999, 50_000 + batch_id), batch_id)
-    parts = VersionFolders(spark, path).live()
-    assert [(part.since, part.number) for part in parts] == [(0, 0), (1, 3)]
-    assert table.read(spark, path).count() == 50_003
+    for batch_id in (1, 1, 2, 3, 3):
+        writer.store(units(7, 8), batch_id)
+    writer.store(units(0), 4)
+    assert_rows(table.read(spark, path), [(n, 4 if n == 7 else 1) for n in range(1_000)])
+    table.read(spark, path).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    # The outdated buckets are gone, except for the one that another run wrote.
+    batches = Counter(file.parts[-3] for file in tmp_path.glob("*/*/part-*"))
+    assert batches == {"0": 8, "3": 1}
 
 
-def test_a_closed_hour_never_changes_and_leaves_the_state(cluster_like, tmp_path):
+@pytest.fixture
+def deliver(cluster_like, tmp_path):
+    """Send (partition, offset, minute); get each hour's (is_closed, on time, late)."""
     spark, topic, folder = cluster_like, tmp_path / "topic", tmp_path / "hours"
 
-    def deliver(*arrivals):
-        """Send (partition, offset, minute); get each hour's (is_closed, on time, late)."""
+    def send(*arrivals):
         messages = [
             message(offset, {"churn": 1}, minute * MINUTE_MS, partition)
             for partition, offset, minute in arrivals
         ]
         write_rows(topic / f"{arrivals[0][1]}.parquet", messages, MESSAGE_SCHEMA)
         stream = FolderTopic(str(topic)).stream(spark)
-        await_all(late_cutoff.close_hours(stream, str(folder), 60, 300, UNTIL_DRAINED))
+        await_all(late_cutoff.close_hours(stream, str(folder), 60, 300, trigger=UNTIL_DRAINED))
         forget_last_commit(folder)
         return {
             hour.hour_start_ms // HOUR_MS: (hour.is_closed, hour.messages, hour.late_messages)
             for hour in late_cutoff.read_hourly_figures(spark, str(folder)).collect()
         }
 
+    return send
+
+
+def test_a_closed_hour_never_changes_and_leaves_the_state(spark, deliver, tmp_path):
     # Partition 0 moves past the first hour's allowance, but partition 1 keeps that hour open.
     hours = deliver((0, 1, 10), (0, 2, 120), (0, 3, 59), (1, 1, 20))
     assert hours == {0: (False, 2, 1), 2: (False, 1, 0)}
-    # Partition 1 falls too far behind to be waited for.
+    # Partition 1 is far behind, but is waited for as long as it delivers.
     hours = deliver((1, 4, 30), (0, 4, 430))
-    assert hours == {0: (True, 3, 1), 2: (False, 1, 0), 7: (False, 1, 0)}
-    # Not even a new partition reopens the hour.
-    hours = deliver((2, 5, 40), (1, 5, 130))
-    assert hours == {0: (True, 3, 2), 2: (False, 2, 0), 7: (False, 1, 0)}
+    assert hours == {0: (False, 3, 1), 2: (False, 1, 0), 7: (False, 1, 0)}
+    # It falls silent for too long.
+    hours = deliver((0, 5, 740), (2, 5, 425))
+    assert hours == {0: (True, 3, 1), 2: (True, 1, 0), 7: (False, 2, 0), 12: (False, 1, 0)}
+    # Not even a new partition reopens an hour.
+    hours = deliver((3, 6, 40), (2, 6, 435))
+    assert hours == {0: (True, 3, 2), 2: (True, 1, 0), 7: (False, 3, 0), 12: (False, 1, 0)}
     # Partition 0 has kept its clock through a batch without any of its messages.
-    hours = deliver((0, 6, 130))
-    assert hours == {0: (True, 3, 2), 2: (False, 2, 1), 7: (False, 1, 0)}
+    assert deliver((0, 7, 430)) == hours | {7: (False, 3, 1)}
+
+    late = late_cutoff.read_late_messages(spark, str(tmp_path / "hours"))
+    assert_rows(late.select("partition_no", "msg_offset"), [(0, 3), (3, 6), (0, 7)])
+    assert spark.read.parquet(str(tmp_path / "hours" / "state" / "0" / "open")).count() == 2
+
 
-    late = late_cutoff.read_late_messages(spark, str(folder))
-    assert_rows(late.select("partition_no", "msg_offset"), [(0, 3), (2, 5), (0, 6)])
-    assert spark.read.parquet(str(folder / "state" / "0" / "open")).count() == 2
+def test_a_message_dated_far_ahead_makes_no_punctual_one_late(deliver):
+    year = 365 * 24
+    deliver((0, 1, 10), (0, 2, 60 * year), (1, 1, 20))
+    deliver((0, 3, 60 * year))
+    # However many agree on it, a time in the future is wrong.
+    deliver(*((2, offset, 500 * 60 * year) for offset in range(100, 300)))
+    hours = deliver((0, 4, 30), *((1, offset, 40) for offset in range(4, 14)))
+    assert hours == {0: (False, 13, 0), year: (False, 2, 0), 500 * year: (False, 200, 0)}
 
 
 def stream_of(spark, folder, *values):
@@ -249,12 +328,14 @@ def test_changes_can_be_shown_on_the_console_without_the_empty_ones(spark, tmp_p
     assert (progress["numInputRows"], progress["sink"]["numOutputRows"]) == (3, 1)
 
 
-def test_a_stream_does_not_hide_the_files_that_a_folder_already_holds(spark, tmp_path):
+def test_a_stream_hides_no_files_and_lands_none_where_they_would_be_hidden(spark, tmp_path):
     stream = stream_of(spark, tmp_path / "topic", {})
     (tmp_path / "used" / "customers").mkdir(parents=True)
-    for bronze, unreadable in (("used", "new"), ("new", "used")):
-        with pytest.raises(ValueError, match="use a new folder"):
-            feeds.land_topic(stream, str(tmp_path / bronze), str(tmp_path / unreadable))
+    with pytest.raises(ValueError, match="use a new folder"):
+        feeds.unpack_changes(stream, ["id"], str(tmp_path / "used"))
+    (tmp_path / "logged" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="use a new folder"):
+        landing.land_topic(stream, str(tmp_path / "logged"), str(tmp_path / "aside"))
     assert spark.streams.active == []
 
 
