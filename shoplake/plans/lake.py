@@ -1,22 +1,30 @@
 """The places that a chained run writes to, and its steps from bronze onwards."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.gold.kpis import publish_kpis
+from shoplake.gold.kpis import customer_kpis, publish_kpis
 from shoplake.ml.registry import ModelRegistry
 from shoplake.ml.training import train_and_register
 from shoplake.quality import validation
 from shoplake.schemas import SILVER_SCHEMA
-from shoplake.silver.build import rebuild_silver
+from shoplake.silver.build import silver_rows
+from shoplake.sources import storage
 from shoplake.sources.storage import join_path
-from shoplake.sources.tables import read_table
+from shoplake.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Each step reads what the step before it stored, and returns a small summary of its own."""
+    """Each step returns a small summary of its own.
+
+    The first one stores a version of silver, and the others are told which. So a run goes on with
+    its own rows, whatever other runs have stored since.
+    """
 
     spark: SparkSession
     silver_path: str
@@ -37,31 +45,49 @@ class Lake:
             runs_path=join_path(root, "runs"),
         )
 
+    @property
+    def silver(self) -> VersionedTable:
+        """The silver table."""
+        return VersionedTable(self.spark, self.silver_path)
+
     @property
     def registry(self) -> ModelRegistry:
-        """The churn model's versions."""
-        return ModelRegistry(self.spark, self.registry_path)
+        """The versions of the churn model, under the names that the session sets."""
+        return ModelRegistry.from_session(self.spark, self.registry_path)
 
     def build_silver(self, bronze: DataFrame) -> dict:
-        """Replace silver so that a retry gives the same table."""
-        silver = rebuild_silver(bronze, self.silver_path, last_line_wins=True)
-        return {"silver_rows": silver.count()}
+        """Store a new `silver_version`, so that a retry gives the same rows."""
+        version = self.silver.write(silver_rows(bronze, last_line_wins=True))
+        row_count = self.silver.read(SILVER_SCHEMA, version).count()
+        return {"silver_version": version, "silver_rows": row_count}
 
-    def validate_silver(self) -> dict:
+    def validate_silver(self, version: int) -> dict:
         """Write the quality report. `failed_rules` is None if the gate passes."""
-        silver = read_table(self.spark, self.silver_path)
-        report = validation.validate(silver, self.report_path).collect()
+        report = validation.validate(self.silver.read(version=version), self.report_path).collect()
         return {
             "rules": len(report),
             "skipped_rules": sum(rule.status == "skipped" for rule in report),
-            "failed_rules": validation.rule_list(validation.log_failures(report)) or None,
+            "failed_rules": validation.rule_list(validation.log_findings(report)) or None,
         }
 
-    def publish_gold(self) -> dict:
-        """Replace the gold record."""
-        silver = read_table(self.spark, self.silver_path, SILVER_SCHEMA)
-        return publish_kpis(silver, self.gold_path).first().asDict()
+    def publish_gold(self, version: int) -> dict:
+        """Compute the gold figures, and publish them unless those of newer silver are."""
+        silver = self.silver.read(SILVER_SCHEMA, version)
+        is_newest = self._take_turn("gold", version)
+        figures = publish_kpis(silver, self.gold_path) if is_newest else customer_kpis(silver)
+        return figures.first().asDict()
+
+    def train_model(self, version: int) -> dict:
+        """Train and register a model. It serves unless one of newer silver does."""
+        silver, is_newest = self.silver.read(version=version), self._take_turn("model", version)
+        return asdict(train_and_register(silver, self.registry, as_candidate=not is_newest))
 
-    def train_model(self) -> dict:
-        """Train on silver and register the model."""
-        return asdict(train_and_register(read_table(self.spark, self.silver_path), self.registry))
+    def _take_turn(self, product: str, version: int) -> bool:
+        """Note that the product is made from this silver version, and say if that is its newest."""
+        folder = join_path(self.runs_path, "sources", product)
+        storage.write_text(self.spark, join_path(folder, str(version)), "", overwrite=True)
+        names = filter(str.isdecimal, storage.list_names(self.spark, folder))
+        newest = max(map(int, names))
+        if newest > version:
+            log.warning("The %s of silver version %s stays in use.", product, newest)
+        return newest == version

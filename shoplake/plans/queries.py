@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.ml.promotion import retrain_and_promote
+from shoplake.ml.registry import ModelRegistry
+from shoplake.ml.training import register_final_model
 from shoplake.plans import runs
 from shoplake.plans.lake import Lake
+from shoplake.silver import standing
 from shoplake.sources.inputs import Inputs
 from shoplake.sources.scratch import run_folder
+from shoplake.streaming.queries import stream_latest_customers
 
 
 def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,5 +28,19 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_end_to_end(Inputs(spark, data_dir).exports(), _new_lake(spark))
 
 
+def promote_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "RetentionModel",
+    experiment: str = "retention_review",
+) -> DataFrame:
+    """Train on silver before and after merging bronze, and serve the better one on the topic."""
+    inputs, lake = Inputs(spark, data_dir), _new_lake(spark)
+    registry = ModelRegistry(spark, lake.registry_path, model_name, experiment)
+    register_final_model(standing.store_standing_silver(inputs.silver(), lake.silver), registry)
+    updated = standing.upsert_bronze(lake.silver, inputs.bronze())
+    return retrain_and_promote(updated, stream_latest_customers(spark, data_dir), registry)
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake.under(spark, run_folder(spark, "lake"))

@@ -1,6 +1,7 @@
 """The chained runs. A scheduler starts them, usually at the top of every hour."""
 
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,10 @@ from shoplake.sources.storage import join_path
 from shoplake.sources.tables import read_table
 from shoplake.sources.topics import FolderTopic
 from shoplake.sources.versioned import is_committed
-from shoplake.streaming.feeds import land_topic
+from shoplake.streaming.landing import land_topic
 from shoplake.streaming.runner import UNTIL_DRAINED, await_all
 
+_GATE = "validate_silver"
 _STEP_SCHEMA = "step_no int, step_name string, status string, row_count bigint, failed_rules string"
 _LAYER_SCHEMA = (
     "loaded_rows bigint, rejected_rows bigint, sent_rows bigint, bronze_rows bigint, "
@@ -41,8 +43,8 @@ def run_hourly(
     the model's metrics as one row.
     """
     steps = _steps(lake, "hourly", run_id, retry_delay_seconds)
-    steps.run("bronze_to_silver", lambda: lake.build_silver(bronze))
-    outcome = _gold_and_model(lake, steps)
+    built = steps.run("bronze_to_silver", lambda: lake.build_silver(bronze))
+    outcome = _gold_and_model(lake, steps, built["silver_version"])
     return literal_rows(lake.spark, [outcome], f"{ddl(KPI_TYPES)}, {RESULT_SCHEMA}")
 
 
@@ -54,7 +56,8 @@ def run_gated(
 ) -> DataFrame:
     """Run the hourly chain with the quality gate after silver, and report on each of its steps.
 
-    A failed gate is an outcome and not an error: earlier gold and models stay as they are.
+    A failed gate is an outcome and not an error: earlier gold and models stay as they are, and the
+    next call with the same `run_id` starts again from bronze.
     """
     outcome = _through_gate(bronze, lake, _steps(lake, "gated", run_id, retry_delay_seconds))
     passed = outcome["gate_passed"]
@@ -108,7 +111,7 @@ def run_end_to_end(
 
     def land() -> dict:
         messages, unreadable_path = topic.stream(spark), join_path(steps.folder, "unreadable")
-        await_all(*land_topic(messages, bronze_path, unreadable_path, trigger=UNTIL_DRAINED))
+        await_all(land_topic(messages, bronze_path, unreadable_path, trigger=UNTIL_DRAINED))
         return {"bronze_rows": read_lines(spark, bronze_path).count()}
 
     outcome = steps.run("load_csv_tables", load)
@@ -119,19 +122,23 @@ def run_end_to_end(
 
 
 def _steps(lake: Lake, chain: str, run_id: str | None, retry_delay_seconds: float) -> Steps:
+    """The run's first attempt that the gate has not turned down."""
     run_id = run_id or f"{datetime.now(UTC):%Y-%m-%dT%H}"
-    return Steps(lake.spark, join_path(lake.runs_path, chain, run_id), retry_delay_seconds)
+    folders = (join_path(lake.runs_path, chain, run_id, str(attempt)) for attempt in count(1))
+    attempts = (Steps(lake.spark, folder, retry_delay_seconds) for folder in folders)
+    return next(steps for steps in attempts if not (steps.outcome(_GATE) or {}).get("failed_rules"))
 
 
 def _through_gate(bronze: DataFrame, lake: Lake, steps: Steps) -> dict:
     outcome = steps.run("bronze_to_silver", lambda: lake.build_silver(bronze))
-    outcome |= steps.run("validate_silver", lake.validate_silver)
+    version = outcome["silver_version"]
+    outcome |= steps.run(_GATE, lambda: lake.validate_silver(version))
     outcome["gate_passed"] = outcome["failed_rules"] is None
     if outcome["gate_passed"]:
-        outcome |= _gold_and_model(lake, steps)
+        outcome |= _gold_and_model(lake, steps, version)
     return outcome
 
 
-def _gold_and_model(lake: Lake, steps: Steps) -> dict:
-    figures = steps.run("silver_to_gold", lake.publish_gold)
-    return figures | steps.run("train_churn_model", lake.train_model)
+def _gold_and_model(lake: Lake, steps: Steps, silver_version: int) -> dict:
+    figures = steps.run("silver_to_gold", lambda: lake.publish_gold(silver_version))
+    return figures | steps.run("train_churn_model", lambda: lake.train_model(silver_version))

@@ -26,15 +26,21 @@ class Steps:
     retry_delay_seconds: float = RETRY_DELAY_SECONDS
     retries: int = RETRIES
 
+    def outcome(self, name: str) -> dict | None:
+        """What the step recorded, if it has finished."""
+        return storage.read_json(self.spark, self._marker(name))
+
     def run(self, name: str, action: Callable[[], dict]) -> dict:
         """The step's recorded outcome if it has finished before; otherwise run and record it."""
-        marker = storage.join_path(self.folder, f"{name}.json")
-        outcome = storage.read_json(self.spark, marker)
+        outcome = self.outcome(name)
         if outcome is None:
             outcome = self._attempt(name, action)
-            storage.write_text(self.spark, marker, json.dumps(outcome), overwrite=True)
+            storage.write_text(self.spark, self._marker(name), json.dumps(outcome), overwrite=True)
         return outcome
 
+    def _marker(self, name: str) -> str:
+        return storage.join_path(self.folder, f"{name}.json")
+
     def _attempt(self, name: str, action: Callable[[], dict]) -> dict:
         for _ in range(self.retries):
             try:

@@ -55,12 +55,12 @@ def validate(rows: DataFrame, report_path: str, suite: Suite = SILVER_SUITE) ->
     return report_rows(replace_record(evaluate(rows, suite), report_path, indented=True))
 
 
-def log_failures(report: Sequence[Row]) -> list[Row]:
-    """Log the report's failed rules with their parameters, and return them."""
-    failed = [rule for rule in report if rule.status == "failed"]
-    for rule in failed:
-        log.warning("Failed quality rule %s %s", rule.rule_name, rule.parameters)
-    return failed
+def log_findings(report: Sequence[Row]) -> list[Row]:
+    """Log the report's failed and skipped rules with their parameters, and return the failed."""
+    for rule in report:
+        if rule.status != "passed":
+            log.warning("Quality rule %s %s: %s", rule.rule_name, rule.status, rule.parameters)
+    return [rule for rule in report if rule.status == "failed"]
 
 
 def rule_list(failed: Sequence[Row]) -> str:
@@ -71,7 +71,7 @@ def rule_list(failed: Sequence[Row]) -> str:
 def enforce_quality(silver: StoredSilver, report_path: str) -> DataFrame:
     """Check silver against its rules, store the report, and fail if any rule does."""
     report = validate(silver, report_path)
-    if failed := log_failures(report.collect()):
+    if failed := log_findings(report.collect()):
         raise QualityGateError(failed)
     return report
 

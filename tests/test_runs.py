@@ -13,6 +13,7 @@ from shoplake.plans import queries, runs, sql
 from shoplake.plans.lake import Lake
 from shoplake.plans.steps import Steps
 from shoplake.schemas import CSV_LINE_SCHEMA, CUSTOMER_FIELDS, LINE_SCHEMA
+from shoplake.sources.tables import read_record
 from tests.support import assert_same, customer, frame
 
 
@@ -67,6 +68,39 @@ def test_a_failed_gate_leaves_earlier_gold_and_models_alone(spark, tmp_path):
     assert (set(Path(lake.gold_path).iterdir()), lake.registry.versions()) == (gold_files, [1])
 
 
+def die_before_gold(bronze, lake, run_id):
+    with patch.object(Lake, "publish_gold", side_effect=OSError), pytest.raises(OSError):
+        runs.run_gated(bronze, lake, run_id)
+
+
+def statuses(report):
+    return [step.status for step in report.collect()]
+
+
+def test_a_resumed_run_goes_on_with_its_own_rows_and_a_rejected_one_starts_over(spark, tmp_path):
+    lake, sound = Lake.under(spark, str(tmp_path)), bronze_of(spark, map(customer, range(20)))
+    ancient = bronze_of(spark, [customer(n, age=900) for n in range(30)])
+    die_before_gold(sound, lake, "A")
+    assert statuses(runs.run_gated(ancient, lake, "B"))[1] == "failed"
+
+    assert statuses(runs.run_gated(ancient, lake, "A")) == ["done"] * 4
+    assert read_record(spark, lake.gold_path).first().avg_age == 29.5
+    assert lake.registry.load().preprocessing.medians["age"] < 40
+
+    repaired = bronze_of(spark, [customer(n, age=50) for n in range(30)])
+    assert statuses(runs.run_gated(repaired, lake, "B")) == ["done"] * 4
+    assert read_record(spark, lake.gold_path).first().avg_age == 50
+
+
+def test_an_old_run_replaces_neither_newer_gold_nor_a_newer_model(spark, tmp_path):
+    lake, old = Lake.under(spark, str(tmp_path)), bronze_of(spark, map(customer, range(20)))
+    die_before_gold(old, lake, "old")
+    runs.run_hourly(bronze_of(spark, map(customer, range(30))), lake, "new")
+    assert statuses(runs.run_gated(old, lake, "old")) == ["done"] * 4
+    assert read_record(spark, lake.gold_path).first().rows_total == 30
+    assert (lake.registry.versions(), lake.registry.serving_version()) == ([1, 2], 1)
+
+
 def test_chains_with_the_same_run_id_do_not_take_over_each_others_steps(spark, tmp_path):
     lake, versions = Lake.under(spark, str(tmp_path)), [customer(1, ts_ms=n) for n in range(3)]
     with patch.object(Lake, "train_model", return_value={}):
