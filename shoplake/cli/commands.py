@@ -4,12 +4,13 @@ from shoplake.bronze import audit as bronze_audit
 from shoplake.bronze import files, records
 from shoplake.changes import accounts, orders, tables
 from shoplake.changes import audit as change_audit
-from shoplake.gold import breakdowns, kpis
-from shoplake.ingest import exports, publish, topic_audit
+from shoplake.gold import breakdowns, kpis, training_set
+from shoplake.ingest import by_header, exports, publish, topic_audit
 from shoplake.ml import (
     diagnostics,
     features,
     preprocessing,
+    promotion,
     registry,
     scoring,
     segments,
@@ -19,8 +20,9 @@ from shoplake.ml import (
 from shoplake.plans import runs
 from shoplake.quality import offenders, profile, validation
 from shoplake.silver import build, reconcile, standing, versions
+from shoplake.sources import versioned
 from shoplake.streaming import customers as customer_streams
-from shoplake.streaming import feeds, late_cutoff
+from shoplake.streaming import feeds, landing, late_cutoff, signups
 from shoplake.streaming import orders as order_streams
 
 COMMANDS = {
@@ -28,6 +30,7 @@ COMMANDS = {
     "run-gated": runs.run_gated,
     "run-end-to-end": runs.run_end_to_end,
     "csv-load": exports.load_exports,
+    "csv-load-by-header": by_header.load_by_header,
     "csv-malformed": exports.malformed_lines,
     "csv-types": exports.infer_column_types,
     "source-publish": publish.publish,
@@ -54,6 +57,8 @@ COMMANDS = {
     "gold-segments": kpis.publish_segment_kpis,
     "gold-daily": breakdowns.publish_daily_snapshots,
     "gold-income-deciles": breakdowns.income_deciles,
+    "gold-training-set": training_set.publish_training_set,
+    "table-superseded": versioned.list_superseded,
     "quality-validate": validation.enforce_quality,
     "quality-profile": profile.profile_columns,
     "quality-quarantine": offenders.quarantine_rows,
@@ -87,6 +92,8 @@ COMMANDS = {
     "features-quantiles": diagnostics.quantiles_by_country,
     "model-train": training.train_and_register,
     "model-train-final": training.register_final_model,
+    "model-promote": promotion.retrain_and_promote,
+    "model-serve": registry.serve_version,
     "model-holdout": training.store_holdout_predictions,
     "model-by-country": training.holdout_by_country,
     "model-weights": training.model_weights,
@@ -99,13 +106,13 @@ COMMANDS = {
     "model-check-requests": scoring.check_requests,
     "model-spend-at-risk": scoring.publish_spend_at_risk,
     "model-segments": segments.segment_customers,
-    "stream-land": feeds.land_topic,
+    "stream-land": landing.land_topic,
     "stream-unpack": feeds.unpack_changes,
     "stream-view": feeds.view_topics,
     "stream-silver": customer_streams.follow_bronze,
     "stream-gold": customer_streams.keep_gold_record,
     "stream-scores": customer_streams.score_request_stream,
-    "stream-signup-orders": order_streams.match_signup_orders,
+    "stream-signup-orders": signups.match_signup_orders,
     "stream-latest-customers": customer_streams.keep_latest_customers,
     "stream-hourly-quality": customer_streams.keep_hourly_quality,
     "stream-closed-hours": late_cutoff.close_hours,

@@ -77,8 +77,6 @@ def _run(job: Callable, options: argparse.Namespace, spark: SparkSession) -> int
 def _deliver(result: object, output: str | None) -> None:
     if isinstance(result, StreamingQuery):
         await_all(result)
-    elif isinstance(result, tuple):
-        await_all(*result)
     elif not isinstance(result, DataFrame):
         print(result)
     elif output:

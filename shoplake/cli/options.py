@@ -15,13 +15,14 @@ from typing import NamedTuple, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake import schemas
-from shoplake.ml.registry import EXPERIMENT, MODEL_NAME, ModelRegistry
+from shoplake.ml.registry import ModelRegistry
 from shoplake.plans.lake import Lake
 from shoplake.sources.database import SETTINGS_PREFIX, Database
-from shoplake.sources.lines import read_exports, read_lines, stream_lines
+from shoplake.sources.lines import read_csv_files, read_exports, read_lines, stream_lines
 from shoplake.sources.tables import read_table, stream_table
 from shoplake.sources.topics import Topic, open_topic, union_sources
 from shoplake.sources.versioned import VersionedTable
+from shoplake.streaming.customers import read_latest_customers
 from shoplake.streaming.runner import UNTIL_DRAINED, Trigger
 
 
@@ -35,6 +36,9 @@ class _Opener:
     def exports(self, folder: str) -> DataFrame:
         return read_exports(self.spark, folder)
 
+    def csv_files(self, folders: Sequence[str]) -> DataFrame:
+        return reduce(DataFrame.union, [read_csv_files(self.spark, folder) for folder in folders])
+
     def source_customers(self, location: str) -> DataFrame:
         if not location.startswith("table:"):
             return read_table(self.spark, location, schemas.text_ddl(schemas.CUSTOMER_FIELDS))
@@ -73,6 +77,9 @@ class _Opener:
     def silver_stream(self, path: str) -> DataFrame:
         return stream_table(self.spark, path, schemas.SILVER_SCHEMA, **self.source_options)
 
+    def latest_customers(self, path: str) -> DataFrame:
+        return read_latest_customers(self.spark, path)
+
     def requests(self, path: str) -> DataFrame:
         return read_table(self.spark, path, schemas.REQUEST_SCHEMA)
 
@@ -83,9 +90,7 @@ class _Opener:
         return VersionedTable(self.spark, root)
 
     def registry(self, root: str) -> ModelRegistry:
-        name = self.spark.conf.get("spark.shoplake.model.name", MODEL_NAME)
-        experiment = self.spark.conf.get("spark.shoplake.model.experiment", EXPERIMENT)
-        return ModelRegistry(self.spark, root, name, experiment)
+        return ModelRegistry.from_session(self.spark, root)
 
     def lake(self, root: str) -> Lake:
         return Lake.under(self.spark, root)
@@ -115,6 +120,7 @@ _TOPIC = "kafka://host:port/topic, or a folder of archived messages"
 _NAMED_TOPICS = "NAME=TOPIC for each topic"
 _INPUTS = {
     schemas.CsvLines: _Input(_Opener.exports, "folder of CSV exports"),
+    schemas.CsvFiles: _Input(_Opener.csv_files, "one or more folders of CSV exports", "+"),
     schemas.SourceCustomers: _Input(_Opener.source_customers, "Parquet folder, or table:NAME"),
     schemas.Messages: _Input(_Opener.messages, _TOPIC),
     schemas.MessageStream: _Input(_Opener.message_stream, _TOPIC),
@@ -125,13 +131,14 @@ _INPUTS = {
     schemas.Silver: _Input(_Opener.silver, "silver table"),
     schemas.StoredSilver: _Input(_Opener.stored_silver, "silver table"),
     schemas.SilverStream: _Input(_Opener.silver_stream, "silver table that is only appended to"),
+    schemas.LatestCustomers: _Input(_Opener.latest_customers, "table of stream-latest-customers"),
     schemas.Requests: _Input(_Opener.requests, "Parquet table of scoring requests"),
     schemas.RequestStream: _Input(_Opener.request_stream, "Parquet folder of scoring requests"),
     Topic: _Input(_Opener.topic, _TOPIC),
     VersionedTable: _Input(_Opener.versioned_table, "folder of a versioned table"),
     ModelRegistry: _Input(_Opener.registry, "folder of the model registry"),
     Lake: _Input(_Opener.lake, "root folder of the lake"),
-    Trigger: _Input(_Opener.trigger, "time between batches (default: '30 seconds'), or 'drain'"),
+    Trigger: _Input(_Opener.trigger, "time between batches, like '30 seconds', or 'drain'"),
 }
 _FROM_SESSION = {SparkSession: lambda spark: spark, Database | None: Database.from_session}
 

@@ -1,6 +1,7 @@
 """The command line, from files on disk to exit statuses."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,8 @@ import pytest
 from shoplake.cli.commands import COMMANDS
 from shoplake.cli.main import build_parser, main
 from shoplake.schemas import CUSTOMER_FIELDS
-from shoplake.sources.tables import read_table
-from tests.support import customer
+from shoplake.sources.tables import read_record, read_table
+from tests.support import assert_rows, customer, settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -50,7 +51,7 @@ def test_commands_carry_an_export_to_gold(spark, run, tmp_path):
     assert read_table(spark, str(tmp_path / "rejects")).first().customer_id == "99"
     assert read_table(spark, str(tmp_path / "health")).first().messages == 12
     assert read_table(spark, str(tmp_path / "lateness")).first().total_lines == 12
-    assert spark.read.json(str(tmp_path / "gold")).first().customers_distinct == 12
+    assert read_record(spark, str(tmp_path / "gold")).first().customers_distinct == 12
 
 
 def test_a_failed_gate_gives_exit_status_one(run, tmp_path):
@@ -62,6 +63,32 @@ def test_a_failed_gate_gives_exit_status_one(run, tmp_path):
     assert not (tmp_path / "lake" / "gold").exists()
 
 
+def test_a_run_registers_under_the_names_that_scoring_looks_for(spark, run, tmp_path, caplog):
+    lines = [json.dumps({"data": customer(n)}) for n in range(20)]
+    write_lines(tmp_path / "raw" / "customers/2026/01/05/13/a.jsonl", lines)
+    ask = 'model-ask --registry @lake/registry --payload {"dataframe_records":[{"age":30}]}'
+    names = {"spark.shoplake.model.name": "Mine", "spark.shoplake.model.experiment": "trial"}
+    with settings(spark, names):
+        assert (run("run-gated --bronze @raw --lake @lake"), run(ask)) == (0, 0)
+        assert run("model-runs --registry @lake/registry --output @log") == 0
+    assert read_table(spark, str(tmp_path / "log")).first()[2:4] == ("Mine", "trial")
+    assert run(ask) == 3
+    # These lines have no event time, so neither rule about it applies.
+    assert len(re.findall(r"Quality rule \w+ skipped: .*ts_ms", caplog.text)) == 2
+
+
+def test_files_with_their_own_headers_load_into_one_table(spark, run, tmp_path):
+    write_lines(tmp_path / "old" / "returns.csv", ["ID,reason", "1,broken"])
+    write_lines(tmp_path / "new" / "returns" / "a.csv", ["refunded,id", "yes,2", "no,3,surplus"])
+    for _ in range(2):
+        assert run("csv-load-by-header --files @old @new --folder @tables") == 0
+    returns = read_table(spark, str(tmp_path / "tables" / "returns")).drop("_line")
+    assert returns.columns == ["id", "refunded", "reason"]
+    assert_rows(returns, [("1", None, "broken"), ("2", "yes", None)])
+    aside = read_table(spark, str(tmp_path / "tables" / "set-aside")).select("line_text", "fault")
+    assert_rows(aside, [("no,3,surplus", "surplus_fields")])
+
+
 def test_a_broken_job_is_not_mistaken_for_a_failed_gate(run, caplog):
     assert run("quality-validate --silver @nowhere --report-path @report") == 3
     assert "nowhere" in caplog.text

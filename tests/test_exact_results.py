@@ -24,6 +24,7 @@ from tests.support import assert_same
 
 EXPECTED = {
     ingest.load_csv_tables: ingest_sql.LOADED_TABLES,
+    ingest.load_csv_by_header: ingest_sql.VALUES_BY_HEADER,
     ingest.malformed_csv_lines: ingest_sql.MALFORMED_LINES,
     ingest.csv_column_types: ingest_sql.COLUMN_TYPES,
     ingest.database_table_extract: ingest_sql.SOURCE_ROWS,
@@ -45,6 +46,7 @@ EXPECTED = {
     gold.kpis_by_segment: gold_sql.SEGMENT_KPIS,
     gold.kpis_daily_snapshot: gold_sql.DAILY_SNAPSHOTS,
     gold.churn_by_income_decile: gold_sql.INCOME_DECILES,
+    gold.point_in_time_training_set: gold_sql.LABELS_WITH_HISTORY,
     quality.validate_silver: quality_sql.VALIDATION_REPORT,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.duplicate_customer_ids: quality_sql.REPEATED_CUSTOMERS,
@@ -90,6 +92,8 @@ EXPECTED = {
 
 # The queries that report on empty input, or read back a folder that it leaves without data.
 WITHOUT_INPUT = [
+    ingest.load_csv_tables,
+    ingest.load_csv_by_header,
     bronze.bronze_backfill_by_hour,
     silver.silver_upsert,
     gold.silver_to_gold,
@@ -101,6 +105,8 @@ WITHOUT_INPUT = [
     ml.feature_drift,
     streaming.stream_gold_kpis,
     streaming.stream_late_cutoff,
+    streaming.stream_order_upserts,
+    streaming.stream_signup_orders,
     plans.gated_hourly_run,
 ]
 

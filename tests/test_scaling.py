@@ -1,12 +1,18 @@
 """What lets the jobs grow: hot keys are shared between tasks, and plans do no needless work."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.bronze.queries import compact_bronze
 from shoplake.changes import queries as changes
+from shoplake.changes.tables import price_periods
 from shoplake.gold import kpis
+from shoplake.ingest.exports import load_exports
+from shoplake.ml.preprocessing import Preprocessing
+from shoplake.ml.tuning import cross_validate
 from shoplake.operators import merge
 from shoplake.operators.joins import as_of_join, lookup
 from shoplake.operators.ordered import with_previous, with_running
@@ -15,7 +21,8 @@ from shoplake.quality.suites import SILVER_SUITE
 from shoplake.quality.validation import evaluate
 from shoplake.silver.build import silver_rows
 from shoplake.sources.inputs import Inputs
-from tests.support import settings
+from shoplake.streaming.signups import pair_events
+from tests.support import change, customer, settings, silver, topic
 
 ROWS = 24_000
 
@@ -43,6 +50,18 @@ def assert_evenly_spread(rows, computed):
     assert max(task.n for task in tasks.collect()) < ROWS / 4
 
 
+def shuffled_rows(rows):
+    """Compute the rows, and give how many records each shuffle wrote, smallest first."""
+    rows.collect()
+    written, nodes = [], [rows._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        below = [node.children().apply(n) for n in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else below
+    return sorted(written)
+
+
 def test_lookup_spreads_hot_and_null_keys(spark, facts):
     table = spark.range(ROWS).selectExpr("id AS key", "id * 10 AS label")
     assert_evenly_spread(lookup(facts, {"key": table}, spread_by="id"), "label")
@@ -62,6 +81,54 @@ def test_previous_rows_spread_a_hot_key(facts):
     assert_evenly_spread(linked, "previous")
 
 
+def test_only_the_edges_of_blocks_are_shuffled_a_second_time(facts):
+    linked = with_previous(facts.where("key = 0"), ["key"], "id", ["id"], F.shiftright("id", 10))
+    assert shuffled_rows(linked) == [2 * 24, ROWS / 3]
+
+
+def test_price_changes_are_shuffled_once_and_then_only_as_block_summaries(cluster_like, tmp_path):
+    prices = [change("u", n << 18, {"id": "lamp", "price": str(n // 2)}) for n in range(640)]
+    topic(cluster_like, *prices).write.parquet(str(tmp_path), "append")
+    periods = price_periods(cluster_like.read.parquet(str(tmp_path)))
+    assert (shuffled_rows(periods), periods.count()) == ([10, 10, 640], 320)
+
+
+def test_compaction_measures_its_lines_without_shuffling_them(spark, awkward, plan_of):
+    exchanges = re.findall("Exchange .*", plan_of(compact_bronze(spark, awkward.path)))
+    assert exchanges and not any("value#" in exchange for exchange in exchanges)
+
+
+def test_the_exports_are_read_once_for_all_tables(spark, awkward, tmp_path):
+    exports = Inputs(spark, awkward.path).read("csv_lines")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    load_exports(exports.mapInArrow(counted, exports.schema), str(tmp_path))
+    assert reads.value == exports.count()
+
+
+def test_each_fold_is_turned_into_vectors_once_for_all_strengths(spark):
+    rows = silver(spark, map(customer, range(30))).select("customer_id", "age", "churn")
+    original = Preprocessing.vectorize
+    with patch.object(Preprocessing, "vectorize", autospec=True, side_effect=original) as vectorize:
+        cross_validate(rows)
+    assert vectorize.call_count == 3
+
+
+def test_the_orders_of_a_hot_customer_meet_their_signup_in_many_tasks(facts):
+    def events(rows, order_id):
+        fields = f"string(nvl(key, id)) AS customer_id, {order_id} AS order_id, time AS time_ms"
+        return rows.selectExpr(f"struct({fields}) AS event")
+
+    matches = pair_events(events(facts, "string(NULL)").distinct(), events(facts, "string(id)"))
+    assert matches.count() == ROWS
+    assert_evenly_spread(matches, "wait_ms")
+
+
 def test_a_small_merge_into_a_large_table_leaves_the_other_rows_in_their_tasks(facts, plan_of):
     incoming = facts.where("id < 3").withColumn("version", F.lit(1))
     merged = merge.merge_rows(facts, incoming, ["id"], ["version"], stored_bytes=1 << 40)

@@ -8,11 +8,34 @@ from shoplake.changes import accounts, audit, orders, tables
 from shoplake.changes.envelope import created_rows
 from shoplake.functions.clock import DAY_MS, HOUR_MS
 from shoplake.gold import breakdowns
+from shoplake.gold.training_set import publish_training_set
 from shoplake.ingest import topic_audit
-from shoplake.schemas import LINE_SCHEMA, MESSAGE_SCHEMA
+from shoplake.ingest.exports import infer_column_types
+from shoplake.ml.diagnostics import drift
+from shoplake.schemas import (
+    CSV_LINE_SCHEMA,
+    CUSTOMER_FIELDS,
+    LINE_SCHEMA,
+    MESSAGE_SCHEMA,
+    REQUEST_SCHEMA,
+    text_ddl,
+)
+from shoplake.silver import reconcile
 from shoplake.silver.build import silver_rows
-from shoplake.sources.topics import union_sources
-from tests.support import NEW_YEAR_MS, assert_rows, change, customer, frame, message, silver, topic
+from shoplake.sources.topics import FolderTopic, union_sources
+from shoplake.streaming.orders import keep_product_units, read_product_units
+from shoplake.streaming.runner import UNTIL_DRAINED, await_all
+from tests.support import (
+    NEW_YEAR_MS,
+    assert_rows,
+    change,
+    customer,
+    frame,
+    message,
+    moment,
+    silver,
+    topic,
+)
 
 
 def order(order_id, product_id="lamp", quantity="1"):
@@ -149,3 +172,123 @@ def test_a_create_is_found_however_its_op_is_spelled(spark):
     escaped = json.dumps(change("c", 1, {"id": "1"})).replace('"c"', f'"\\u{ord("c"):04x}"')
     messages = topic(spark, escaped, change("c", 2, {"id": "2"}), change("u", 3, {"id": "c"}))
     assert_rows(created_rows(messages, ["id"]).select("id"), [("1",), ("2",)])
+
+
+def test_orders_meet_their_current_customer_and_product_or_are_orphans(spark, tmp_path):
+    ann, bo = {"id": "1", "name": "Ann", "email": "a@x.test"}, {"id": "2"}
+    people = [change("c", 1, ann), change("c", 2, bo), change("d", 3, before=bo)]
+    goods = [change("u", 2, lamp("2.50")), change("c", 1, lamp("9"))]
+    placed = [
+        change("c", 1, order("sound", quantity="4")),
+        change("c", 2, order("left behind", "desk") | {"customer_id": "2"}),
+        change("c", 3, order("anonymous", quantity="two") | {"customer_id": None}),
+        change("c", 4, order("cancelled", "desk")),
+        change("d", 5, before=order("cancelled")),
+    ]
+    topics = [topic(spark, *changes) for changes in (people, placed, goods)]
+    assert_rows(
+        orders.enrich_orders(*topics, str(tmp_path)),
+        [
+            ("sound", "1", "lamp", "Ann", "a@x.test", "Lamp", 4, 2.5, 10.0),
+            ("left behind", "2", "desk", None, None, None, 1, None, None),
+            ("anonymous", None, "lamp", None, None, "Lamp", None, 2.5, None),
+        ],
+    )
+    assert_rows(
+        orders.find_orphans(*topics).select("order_id", "customer_state", "product_state"),
+        [("left behind", "deleted", "unknown"), ("anonymous", "missing", "ok")],
+    )
+
+
+def test_orders_at_a_past_moment_and_what_became_of_them(spark):
+    early = [change("c", n, order(name), commit_ms=10) for n, name in enumerate("abcd")]
+    later = [
+        change("d", 5, before=order("d"), commit_ms=99),
+        change("u", 6, order("b", quantity="5"), commit_ms=100),
+        change("d", 7, before=order("c"), commit_ms=100),
+        change("c", 8, order("e"), commit_ms=100),
+    ]
+    restored = tables.restore_orders(topic(spark, *later, *early), moment_ms=100)
+    assert_rows(
+        restored.select("id", "quantity", "later_fate"),
+        [("a", "1", "untouched"), ("b", "1", "updated"), ("c", "1", "deleted")],
+    )
+
+
+def test_best_sellers_follow_each_buyers_newest_country(spark):
+    people = [customer(1, ts_ms=1, country="South"), customer(1, ts_ms=2), customer(2)]
+    bought = [*[("1", "lamp")] * 3, ("2", "lamp"), ("2", "rug"), ("1", "desk")]
+    placed = [
+        change("c", n, order(str(n), product) | {"customer_id": buyer})
+        for n, (buyer, product) in enumerate([*bought, ("9", "rug")])
+    ]
+    ranked = orders.best_sellers_by_country(topic(spark, *placed), silver(spark, people), top=2)
+    assert_rows(ranked, [("North", 1, "lamp", 4, 2, 0.75), ("North", 2, "desk", 1, 1, 1.0)])
+
+
+def test_the_journal_has_each_change_once_with_the_fields_that_it_changed(spark, tmp_path):
+    repriced = change("u", 2, lamp("3", "Desk lamp"), lamp("2"))
+    goods = [change("c", 1, lamp("2")), repriced, repriced, change("u", 3, lamp("3"), lamp("3"))]
+    journal = audit.write_journal(topic(spark), topic(spark), topic(spark, *goods), str(tmp_path))
+    assert_rows(
+        journal.select("lsn", "op", "deliveries", "changed_fields"),
+        [(1, "c", 1, None), (2, "u", 2, "name,price"), (3, "u", 1, "")],
+    )
+
+
+def test_source_and_silver_differ_in_each_possible_way(spark):
+    in_source = [customer(1), customer(2, age=" 99 "), customer(3)]
+    texts = [{name: str(value) for name, value in row.items()} for row in in_source]
+    source = frame(spark, texts, text_ddl(CUSTOMER_FIELDS))
+    report = reconcile.diff_with_source(source, silver(spark, map(customer, [1, 2, 4])))
+    assert_rows(
+        report.select("customer_id", "status"),
+        [(1, "equal"), (2, "different"), (3, "only_source"), (4, "only_silver")],
+    )
+
+
+def test_one_stray_value_decides_a_columns_type(spark):
+    texts = ["id,price,note", "1,2.5,7", "2,3,n/a", "3,", "4,1,1,surplus"]
+    lines = [("goods", "a.csv", n, text) for n, text in enumerate(texts, start=1)]
+    assert_rows(
+        infer_column_types(frame(spark, lines, CSV_LINE_SCHEMA)).drop("dataset", "column_no"),
+        [
+            ("id", 0, 3, 0, 0, "bigint"),
+            ("price", 1, 1, 1, 0, "double"),
+            ("note", 1, 1, 0, 1, "string"),
+        ],
+    )
+
+
+def test_drift_is_the_largest_gap_between_two_distributions(spark):
+    trained = silver(spark, [customer(n, age=10 * n) for n in (1, 2, 3, 4)])
+    asked = [customer(0, age=35, country="South"), customer(0, age=50), customer(0, age=None), None]
+    requests = frame(spark, [(1, moment(0), asked)] * 2, REQUEST_SCHEMA)
+    report = drift(trained, requests).where("feature IN ('age', 'country')")
+    assert_rows(report, [("age", 4, 0, 2, 2, 0.75, None), ("country", 4, 0, 3, 1, 1 / 3, 1)])
+
+
+def test_units_follow_an_order_from_one_product_to_another(spark, tmp_path):
+    two_lamps, three_desks = order("a", "lamp", "2"), order("a", "desk", "3")
+    changes = [change("c", 1, two_lamps), *[change("u", 2, three_desks, two_lamps)] * 2]
+    changes += [change("c", 3, order("b", "desk")), change("d", 4, before=order("b", "desk"))]
+    messages, table = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "units")
+    topic(spark, *changes).write.parquet(messages.path)
+    await_all(keep_product_units(messages.stream(spark), table, UNTIL_DRAINED))
+    assert_rows(read_product_units(spark, table), [("lamp", 2, 2, 0), ("desk", 4, 1, 3)])
+
+
+def test_a_label_sees_only_the_orders_before_its_own_millisecond(spark, tmp_path):
+    prices = topic(spark, change("c", 1, lamp("10"), commit_ms=50))
+    times = {"unpriced": 40, "old": 899, "recent": 900, "too late": 1_000}
+    placed = [
+        change("c", n, order(name, quantity=str(n)), commit_ms=time)
+        for n, (name, time) in enumerate(times.items())
+    ]
+    placed += [change("c", 9, order("padded") | {"customer_id": "01"}, commit_ms=950), placed[1]]
+    versions = [customer(1, ts_ms=time) for time in (40, 41, 1_000, -1, None)]
+    labels = silver(spark, [*versions, customer(3, churn=2)])
+    assert_rows(
+        publish_training_set(labels, topic(spark, *placed), prices, str(tmp_path), recent_ms=100),
+        [(1, 40, 1, 0, 0, None, None), (1, 41, 1, 1, 1, None, 1), (1, 1_000, 1, 3, 1, 15.0, 100)],
+    )
