@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.expressions import let
+from shoplake.functions.values import let
 
 
 def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int = 1) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import let
 from shoplake.llm import documents
-from shoplake.llm.expressions import let, words_of
+from shoplake.llm.words import words_of
 
 REPEAT_WINDOW = 8
 
