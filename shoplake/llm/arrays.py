@@ -55,13 +55,19 @@ def changes(values: np.ndarray) -> np.ndarray:
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable sorting order of keys that are not negative.
 
-    Sorting keys with their positions in the low bits is several times faster than `argsort`.
+    A plain `argsort` is only fast for 16-bit keys and for keys that are nearly in order. Others are
+    sorted with their positions in the low bits, for which the widest give up their own at first.
     """
-    position_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + position_bits > 63:
-        return np.argsort(keys, kind="stable")
-    packed = (keys.astype(np.int64) << position_bits) | np.arange(len(keys))
-    return np.sort(packed) & ((1 << position_bits) - 1)
+    key_bits, position_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    excess = max(0, key_bits + position_bits - 63)
+    order = (keys >> excess).astype(np.int64, copy=False)
+    order <<= position_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << position_bits) - 1
+    return order[np.argsort(keys[order], kind="stable")] if excess else order
 
 
 def group(keys: np.ndarray) -> Groups:
@@ -69,19 +75,22 @@ def group(keys: np.ndarray) -> Groups:
     order = stable_order(keys)
     ordered = keys[order]
     is_first = changes(ordered)
-    index = np.empty(len(keys), np.int64)
+    index, firsts = np.empty(len(keys), np.int64), np.flatnonzero(is_first)
     index[order] = np.cumsum(is_first) - 1
-    return Groups(ordered[is_first], order[is_first], index)
+    return Groups(ordered[firsts], order[firsts], index)
 
 
 def mix(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of the integer columns, in which their order matters."""
     hashed = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashed = (hashed + column.astype(np.uint64, copy=False)) * _STEP
-    hashed = (hashed ^ (hashed >> 30)) * _FIRST_MIX
-    hashed = (hashed ^ (hashed >> 27)) * _SECOND_MIX
-    return hashed ^ (hashed >> 31)
+        hashed += column.astype(np.uint64, copy=False)
+        hashed *= _STEP
+    for shift, multiplier in ((30, _FIRST_MIX), (27, _SECOND_MIX)):
+        hashed ^= hashed >> shift
+        hashed *= multiplier
+    hashed ^= hashed >> 31
+    return hashed
 
 
 def binary_column(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
@@ -90,9 +99,9 @@ def binary_column(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def joined_bytes(column: pa.ChunkedArray) -> np.ndarray:
+def joined_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a binary column, end to end."""
-    values = column.cast(pa.large_binary()).combine_chunks()
+    values = pa.chunked_array(column).cast(pa.large_binary()).combine_chunks()
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset :]
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[len(values)]]

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shoplake.llm.arrays import mix, owners
+from shoplake.llm.arrays import changes, mix, owners, stable_order, struct_lists
 from shoplake.llm.tasks import Columns
 from shoplake.llm.words import Words, hash_words, split_words
 
-WINDOW_SCHEMA = "min_hash long, doc_id long, anchor int, start int, end int"
+WINDOW_SCHEMA = """
+    doc_id long, windows array<struct<min_hash: long, anchor: int, lead: int, length: int>>
+"""
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,14 @@ def shingle_hashes(words: Words, shingle_words: int) -> np.ndarray:
 
 
 def compact_windows(batch: pa.RecordBatch, matching: Matching) -> Columns:
-    """The windows of the texts under every hash function.
+    """The `windows` of each text under every hash function.
+
+    A window stands for `length` passages that begin at consecutive words, the first `lead` words
+    before the `anchor`. They have the shingle at the anchor as their `min_hash`. Under each
+    function, a passage is in exactly one window.
 
-    The passages that begin from word `start` up to but without `end` have the shingle at word
-    `anchor` as their `min_hash`. Under each function, a passage is in exactly one window.
+    Neighbouring windows with one min-hash are joined, or a text that repeats itself would have one
+    at nearly every word. Only such a window has passages that begin behind its anchor.
     """
     words = split_words(batch["text"].to_pylist())
     shingles = shingle_hashes(words, matching.shingle_words)
@@ -66,19 +72,28 @@ def compact_windows(batch: pa.RecordBatch, matching: Matching) -> Columns:
         last_starts = words.counts[texts] - matching.passage_words
         ends = np.minimum(anchors + right + 1 - span, last_starts) + 1
         windows = np.stack([hashed[nodes].view(np.int64), texts, anchors, starts, ends])
-        found.append(windows[:, starts < ends])
-    min_hashes, texts, anchors, starts, ends = np.concatenate(found, axis=1)
-    return {
-        "min_hash": min_hashes,
-        "doc_id": batch["doc_id"].take(texts),
-        "anchor": anchors,
-        "start": starts,
-        "end": ends,
-    }
+        found.append(_join_neighbours(*windows.compress(starts < ends, axis=1)))
+    windows = np.concatenate(found, axis=1)
+    min_hashes, texts, anchors, starts, ends = windows.take(stable_order(windows[1]), axis=1)
+    extents = {"anchor": anchors, "lead": anchors - starts, "length": ends - starts}
+    by_text = struct_lists(texts, len(batch), min_hash=min_hashes, **extents)
+    return {"doc_id": batch["doc_id"], "windows": by_text}
+
+
+def _join_neighbours(
+    min_hashes: np.ndarray,
+    texts: np.ndarray,
+    anchors: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+) -> np.ndarray:
+    bounds = np.append(np.flatnonzero(changes(min_hashes) | changes(texts)), len(texts))
+    beginnings = [column[bounds[:-1]] for column in (min_hashes, texts, anchors, starts)]
+    return np.stack([*beginnings, ends[bounds[1:] - 1]])
 
 
 def _wide_subtrees(values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The Cartesian tree's nodes that may span enough, and how far their subtrees reach each way.
+    """The Cartesian tree's nodes that span enough, and how far their subtrees reach each way.
 
     A subtree ends before the nearest smaller value, and of equal ones the first is the ancestor.
     The ends are found by descending a table of range minima, and only as far as a passage reaches,
@@ -103,4 +118,5 @@ def _wide_subtrees(values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarra
         width = 1 << level
         first -= width * (minima[level][first - width] > own)
         end += width * (minima[level][end] >= own)
-    return nodes, np.minimum(at - first, reach), np.minimum(end - at - 1, reach)
+    wide = np.flatnonzero(end - first >= span)
+    return nodes[wide], np.minimum(at - first, reach)[wide], np.minimum(end - at - 1, reach)[wide]

@@ -18,12 +18,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.values import let
 from shoplake.llm import documents
-from shoplake.llm.compact_windows import WINDOW_SCHEMA, Matching, compact_windows
-from shoplake.llm.expressions import let, words_of
+from shoplake.llm.compact_windows import Matching
 from shoplake.llm.intervals import covered_length, merge_spans, overlaps
 from shoplake.llm.passage_checks import CHECKED_SCHEMA, check_passages
 from shoplake.llm.tasks import map_texts, store
+from shoplake.llm.window_collisions import find_collisions
+from shoplake.llm.words import words_of
 
 # Sources are handed out in pages, so that a long one is not copied whole to every candidate.
 _PAGE_WORDS = 512
@@ -41,7 +43,7 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     without an id take no part.
     """
     texts = docs.select(documents.doc_id(), documents.valid_text()).dropna()
-    collisions = _collisions(texts, matching)
+    collisions = find_collisions(_as_bytes(texts), matching)
     from_others = collisions.where(F.col("doc_id") != F.col("source_id"))
     candidates = store(overlaps(from_others, _ALIGNMENT, matching.min_shared), "candidates")
     suspects = overlaps(collisions, ["doc_id"], matching.hashes - matching.min_shared + 1)
@@ -91,27 +93,8 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     )
 
 
-def _collisions(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The windows whose min-hash several documents have, aligned with the first such window.
-
-    The windows are computed twice, which costs less than storing them. Each task reduces a hot
-    min-hash before the first shuffle, and adaptive execution splits it in the join.
-    """
-    binary = texts.withColumn("text", F.col("text").cast("binary"))
-    windows = map_texts(binary, partial(compact_windows, matching=matching), WINDOW_SCHEMA)
-    shared = (
-        windows.groupBy("min_hash")
-        .agg(F.min(F.struct("doc_id", "anchor")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where(F.col("first.doc_id") < F.col("last_id"))
-        .select("min_hash", "first.*")
-        .toDF("min_hash", "source_id", "source_anchor")
-    )
-    collisions = (
-        windows.join(store(shared, "shared"), "min_hash")
-        .withColumn("shift", F.col("source_anchor") - F.col("anchor"))
-        .where((F.col("doc_id") != F.col("source_id")) | (F.col("shift") != 0))
-    )
-    return store(collisions.select(*_ALIGNMENT, "start", "end"), "collisions")
+def _as_bytes(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.col("text").cast("binary"))
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -170,8 +153,7 @@ def _check(
             F.collect_list(F.when(~is_candidate, F.struct("start", "end"))).alias("suspects"),
         )
     )
-    joined = texts.join(store(work, "excerpts"), "doc_id")
-    joined = joined.withColumn("text", F.col("text").cast("binary"))
+    joined = _as_bytes(texts).join(store(work, "excerpts"), "doc_id")
     checked = map_texts(joined, partial(check_passages, matching=matching), CHECKED_SCHEMA)
     return store(checked, "checked")
 

@@ -42,10 +42,13 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply the function to slices of whole rows that hold about `SLICE_BYTES` of `text` each."""
-    return map_batches(rows, lambda batches: map(function, _slices(batches)), schema)
+    """Apply the function to slices of whole rows that hold about `slice_bytes` of `text` each."""
+    return map_batches(rows, lambda batches: map(function, _slices(batches, slice_bytes)), schema)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -85,9 +88,9 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversabl
             yield f"{prefix}/{entry.name}", entry
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bytes_before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        starts = np.flatnonzero(changes(bytes_before // SLICE_BYTES))
+        starts = np.flatnonzero(changes(bytes_before // size))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
             yield batch.slice(start, end - start)

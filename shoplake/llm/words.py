@@ -5,13 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import binary_column, bounds_of
+from shoplake.llm.arrays import binary_column, bounds_of, joined_bytes, mix, owners
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _LOWER_CASE = bytes(range(256)).lower()
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,18 @@ def split_words(
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word that is the same in every process."""
-    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+    """A 64-bit hash of each word that is the same in every process, taken eight bytes at a time."""
+    lengths = pc.binary_length(words).to_numpy()
+    chunk_bounds, byte_bounds = bounds_of(lengths // 8 + 1), bounds_of(lengths)
+    word_of = owners(chunk_bounds)
+    bytes_left = lengths[word_of] - 8 * (np.arange(len(word_of)) - chunk_bounds[word_of])
+    data = np.pad(joined_bytes(words), (0, 8))
+    from_each_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    chunks = from_each_byte[byte_bounds[1:][word_of] - bytes_left]
+    chunks &= _FIRST_BYTES.take(bytes_left, mode="clip")
+    return np.diff(np.cumsum(mix(bytes_left, chunks))[chunk_bounds[1:] - 1], prepend=np.uint64(0))
+
+
+def words_of(text: Column) -> Column:
+    """The same words in Spark, case unchanged. Its patterns know only ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

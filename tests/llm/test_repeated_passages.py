@@ -1,6 +1,7 @@
 """Compact windows and repeats, against looking at every passage."""
 
 import random
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,18 @@ def test_every_passage_is_in_exactly_the_window_of_its_min_hash(passage, shingle
     matching = Matching(passage, shingle, hashes=1)
     texts = [random_text(1, 400), "a " * 120, "", random_text(2, passage), "a b c " * 50, "x"]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": [t.encode() for t in texts]})
-    windows = pa.table(compact_windows(batch, matching)).to_pylist()
-    found = [(w["doc_id"], at, w["anchor"]) for w in windows for at in range(w["start"], w["end"])]
-    expected = []
-    for doc_id, text in enumerate(texts):
+    found = pa.table(compact_windows(batch, matching))["windows"].to_pylist()
+    for text, windows in zip(texts, found, strict=True):
         hashes = shingle_hashes(split_words([text.encode()]), shingle) * (mix(np.array([1])) | 1)
-        for start in range(len(hashes) - passage + 1):
-            inside = hashes[start : start + matching.passage_shingles]
-            expected.append((doc_id, start, start + np.argmin(inside)))
-    assert sorted(found) == expected
+        anchors = [
+            start + np.argmin(hashes[start : start + matching.passage_shingles])
+            for start in range(len(hashes) - passage + 1)
+        ]
+        expected = []
+        for min_hash, run in groupby(enumerate(anchors), lambda pair: hashes[pair[1]]):
+            (start, anchor), *others = run
+            expected.append((min_hash.view(np.int64), anchor, anchor - start, 1 + len(others)))
+        assert [tuple(window.values()) for window in windows] == expected
 
 
 def test_later_copies_are_cut_to_the_word_and_shorter_echoes_stay(cluster_like):
@@ -106,6 +110,8 @@ def test_tangled_copies_lose_no_verbatim_repeat_and_every_match_is_true(cluster_
         words = ["edit" if draw.random() < 0.01 else w for w in base[start : start + length]]
         rows.append((doc_id, " ".join(random_words(doc_id + 1, draw.randrange(20, 90)) + words)))
     rows += [(300, "ho " * 200), (301, "hey " + "ho " * 70), (302, "a b " * 90), (303, "b a " * 40)]
+    stutter = [word for n, word in enumerate(base[:60]) for _ in range(3 + n % 17)]
+    rows += [(400 + n, " ".join(stutter[draw.randrange(500) :][: 50 + 3 * n])) for n in range(30)]
     assert_complete_and_true(find_repeats(corpus(cluster_like, rows)).collect(), rows)
 
 
