@@ -1,23 +1,24 @@
 """Token ids from a `tokenizers` file, for batches of texts."""
 
 import os
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shoplake.llm.arrays import bounds_of, ranges
-from shoplake.llm.words import split_words
+from shoplake.llm.arrays import bounds_of, group, ranges
+from shoplake.llm.words import hash_words, split_words
 from shoplake.sources import storage
 
 ID_TYPE = np.dtype("<u4")
 
-# Two generations of remembered words take about 130 bytes a word.
-_WORDS_PER_GENERATION = 500_000
-_TEXTS_AT_ONCE = 2_000
+# A remembered word takes about 40 bytes. Beyond this many, all are forgotten.
+_MAX_WORDS = 2_500_000
+_TEXTS_AT_ONCE = 200
 _SPACING_PROBE = "One two,  three\n\nfour\t5."
 
 
@@ -38,18 +39,17 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts end to end, and the bounds between them."""
         if not self._drops_white_space:
-            return _end_to_end(self._ask_library(texts))
+            return self._ask_library([text.decode() for text in texts])
         words = split_words(texts, lower=False)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids, bounds = _end_to_end(self._recall(spellings))
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        numbers = self._remember(words.vocabulary)
+        starts = self._bounds[numbers]
+        lengths = (self._bounds[numbers + 1] - starts)[words.codes]
+        return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -62,32 +62,35 @@ class TextEncoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        probe = _SPACING_PROBE.encode()
-        whole, *words = self._ask_library([probe, *probe.split()])
-        return whole == b"".join(words)
-
-    def _recall(self, words: Sequence[bytes]) -> list[bytes]:
-        if len(self._recent) > _WORDS_PER_GENERATION:
-            self._older, self._recent = self._recent, {}
-        encoded = list(map(self._recent.get, words))
-        missed = {word: self._older.get(word) for word, ids in zip(words, encoded) if ids is None}
-        unknown = [word for word, ids in missed.items() if ids is None]
-        missed.update(zip(unknown, self._ask_library(unknown), strict=True))
-        self._recent.update(missed)
-        return [missed[word] if ids is None else ids for word, ids in zip(words, encoded)]
-
-    def _ask_library(self, texts: Sequence[bytes]) -> list[bytes]:
-        encoded = []
+        ids, bounds = self._ask_library([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        return np.array_equal(*np.split(ids, [bounds[1]]))
+
+    def _forget(self) -> None:
+        """Words are numbered as they come, and found by their sorted 64-bit hashes."""
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._ids, self._bounds = np.zeros(0, ID_TYPE), bounds_of([])
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The number of each of the distinct words, once the new ones have been encoded."""
+        if len(self._hashes) > _MAX_WORDS:
+            self._forget()
+        hashes, first, index = group(hash_words(words))
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = np.append(self._hashes, np.uint64(0))[places] != hashes
+        ids, bounds = self._ask_library(words.take(first[is_new]).cast(pa.string()).to_pylist())
+        numbers = len(self._hashes) + np.cumsum(is_new) - 1
+        numbers[~is_new] = self._numbers[places[~is_new]]
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+        self._numbers = np.insert(self._numbers, places[is_new], numbers[is_new])
+        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._ids = np.append(self._ids, ids)
+        return numbers[index]
+
+    def _ask_library(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = array("I"), []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text.decode() for text in texts[start : start + _TEXTS_AT_ONCE]]
-            results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [result.ids for result in results]
-            data = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            bounds = bounds_of(list(map(len, ids))) * ID_TYPE.itemsize
-            encoded += [data[first:end] for first, end in pairwise(bounds.tolist())]
-        return encoded
-
-
-def _end_to_end(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(sizes // ID_TYPE.itemsize)
+            some = texts[start : start + _TEXTS_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, ID_TYPE), bounds_of(lengths)

@@ -78,7 +78,7 @@ def test_documents_are_cut_only_where_that_saves_padding():
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(token_ids, "_WORDS_PER_GENERATION", 5)
+    monkeypatch.setattr(token_ids, "_MAX_WORDS", 5)
     definition = Path(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER).read_text()
     encoder = token_ids.TextEncoder(definition)
     found = [encoder.encode([(text or "").encode()])[0].tolist() for text in ODD_TEXTS * 2]
