@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shoplake.llm.arrays import bounds_of, group, mix
-from shoplake.llm.words import hash_words, split_words
+from shoplake.llm.arrays import bounds_of, group, mix, stable_order
+
+END = 0
 
 _ROOT = 0
 _STRETCH_TOKENS = 128
@@ -38,34 +39,36 @@ class Level:
 
 
 class NGrams:
-    """The `tokens` of some texts, and their n-grams as `levels` from single tokens up to `order`.
+    """The n-grams of some texts, as `levels` from single tokens up to `order`.
 
-    A text's tokens are its lower-cased words and one end token. That token is also the history in
-    which every text begins.
+    The `tokens` are numbers into their hashes, the `keys`. Each text ends with `END`, which is also
+    the history in which every text begins.
     """
 
-    def __init__(self, texts: Sequence[bytes], order: int):
-        words = split_words(texts)
-        self.end_token = len(words.vocabulary)
-        self.tokens = np.insert(words.codes, words.bounds[1:], self.end_token)
-        self.bounds = bounds_of(words.counts + 1)
-        keys = np.append(hash_words(words.vocabulary), np.uint64(1))
+    def __init__(self, tokens: np.ndarray, keys: np.ndarray, order: int):
+        self.tokens = tokens
+        self.bounds = np.append(0, np.flatnonzero(tokens == END) + 1)
+        self.token_bits = len(keys).bit_length()
         root = np.full(len(keys), _ROOT)
-        self.levels = [Level(root, np.arange(len(keys)), root, keys, self.tokens)]
+        self.levels = [Level(root, np.arange(len(keys)), root, keys, tokens)]
         while len(self.levels) < order:
             self.levels.append(self._extend(self.levels[-1]))
 
     def _extend(self, below: Level) -> Level:
         words = self.levels[0]
         histories = np.roll(below.at, 1)
-        histories[self.bounds[:-1]] = self.end_token if below is words else -1
-        positions = np.flatnonzero(histories >= 0)
-        grams = group((histories * len(words.keys) + self.tokens)[positions])
-        at = np.full(len(self.tokens), -1)
-        at[positions] = grams.index
-        context, token = np.divmod(grams.keys, len(words.keys))
+        histories[self.bounds[:-1]] = END if below is words else -1
+        # Positions without a history sort last, as one group that is then left out.
+        codes = histories << self.token_bits | self.tokens
+        no_history = np.flatnonzero(histories < 0)
+        codes[no_history] = len(below.keys) << self.token_bits
+        codes, first, at = group(codes)
+        at[no_history] = -1
+        count = len(codes) - bool(len(no_history))
+        context = codes[:count] >> self.token_bits
+        token = codes[:count] - (context << self.token_bits)
         keys = mix(below.keys[context], words.keys[token])
-        return Level(context, token, below.at[positions[grams.first]], keys, at)
+        return Level(context, token, below.at[first[:count]], keys, at)
 
 
 @dataclass(frozen=True)
@@ -86,24 +89,26 @@ class BackoffAutomaton:
 
     def __init__(self, ngrams: NGrams, weights: Sequence[Weights]):
         self._order = len(ngrams.levels)
-        self._labels = ngrams.end_token + 1
-        self._end_token = ngrams.end_token
+        self._label_bits = ngrams.token_bits
         # The root comes first, and then the states of each level but the highest.
         first_state = bounds_of([1, *(len(level.keys) for level in ngrams.levels)])
-        self._start = first_state[1] + ngrams.end_token if self._order > 1 else _ROOT
+        self._start = first_state[1] + END if self._order > 1 else _ROOT
 
-        arcs, failures = [], [([_ROOT], [0.0])]
+        arcs, failures = [], [([_ROOT], [1.0])]
         for length, (level, weight) in enumerate(zip(ngrams.levels, weights, strict=True), start=1):
             sources = first_state[length - 1] + level.context
             targets = first_state[length - 1] + level.suffix
             if length < self._order:
-                failures.append((targets, np.log10(weight.backoff)))
+                failures.append((targets, weight.backoff))
                 targets = first_state[length] + np.arange(len(level.keys))
-            targets = np.where(level.token == ngrams.end_token, self._start, targets)
-            parts = (sources * self._labels + level.token, targets, np.log10(weight.probability))
-            arcs.append([part[weight.has_arc] for part in parts])
+            targets = np.where(level.token == END, self._start, targets)
+            parts = (sources << self._label_bits | level.token, targets, weight.probability)
+            present = np.flatnonzero(weight.has_arc)
+            arcs.append([part[present] for part in parts])
         self._arcs, self._targets, self._weights = map(np.concatenate, zip(*arcs, strict=True))
         self._fallbacks, self._penalties = map(np.concatenate, zip(*failures, strict=True))
+        sources = self._arcs >> self._label_bits
+        self._first_arc = bounds_of(np.bincount(sources, minlength=len(self._fallbacks)))
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """Read the tokens once from left to right, and return each one's log10 probability.
@@ -113,23 +118,27 @@ class BackoffAutomaton:
         """
         lead = self._order - 1
         padding = (lead, -len(tokens) % _STRETCH_TOKENS)
-        padded = np.pad(tokens, padding, constant_values=self._end_token)
+        padded = np.pad(tokens, padding, constant_values=END)
         windows = np.lib.stride_tricks.sliding_window_view(padded, lead + _STRETCH_TOKENS)
         stretches = windows[::_STRETCH_TOKENS]
         states = np.full(len(stretches), self._start)
-        weights = [self._advance(states, labels) for labels in stretches.T]
-        return np.stack(weights[lead:], axis=1).ravel()[: len(tokens)]
+        weights = [self._advance(states, labels) for labels in np.ascontiguousarray(stretches.T)]
+        return np.log10(np.stack(weights[lead:]).T.ravel()[: len(tokens)])
 
     def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Move each state over its label, in place, and return the weight of the arcs taken."""
-        weights = np.zeros(len(states))
-        moving = np.arange(len(states))
-        while len(moving):
-            here = states[moving]
-            wanted = here * self._labels + labels[moving]
-            arcs = np.minimum(np.searchsorted(self._arcs, wanted), len(self._arcs) - 1)
-            fits = self._arcs[arcs] == wanted
-            weights[moving] += np.where(fits, self._weights[arcs], self._penalties[here])
-            states[moving] = np.where(fits, self._targets[arcs], self._fallbacks[here])
-            moving = moving[~fits]
+        wanted = states << self._label_bits | labels
+        # The root has an arc for every label, and most other states have one at most.
+        arcs, is_root = self._first_arc[states], states == _ROOT
+        several = np.flatnonzero((self._first_arc[states + 1] - arcs > 1) & ~is_root)
+        several = several[stable_order(wanted[several])]
+        arcs[several] = np.searchsorted(self._arcs, wanted[several])
+        arcs = np.minimum(arcs + labels * is_root, len(self._arcs) - 1)
+
+        failing = np.flatnonzero(self._arcs[arcs] != wanted)
+        fallbacks, penalties = self._fallbacks[states[failing]], self._penalties[states[failing]]
+        states[:], weights = self._targets[arcs], self._weights[arcs]
+        if len(failing):
+            weights[failing] = penalties * self._advance(fallbacks, labels[failing])
+            states[failing] = fallbacks
         return weights

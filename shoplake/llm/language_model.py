@@ -2,16 +2,15 @@
 
 The model is interpolated absolute discounting, after Ney, Essen and Kneser, "On Structuring
 Probabilistic Dependences in Stochastic Language Modelling" (1994). It keeps every n-gram, so it
-grows with the corpus and is never held in one place. Documents are dealt into blocks. For each
-length of n-grams, from the longest down, the blocks add up their counts through a shuffle and store
-the sums that concern them. Each block then builds the part of the backoff automaton that its texts
-can reach, and walks them through it.
+grows with the corpus and is never held in one place. Documents are read once and stored as blocks
+of tokens. For each length of n-grams, from the longest down, the blocks add up their counts through
+a shuffle and store the sums that concern them. Each block then builds the part of the backoff
+automaton that its texts can reach, and walks them through it.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoplake.llm import documents
+from shoplake.llm import documents, varints
 from shoplake.llm import ngram_tallies as tallies
-from shoplake.llm.arrays import reduce_each
-from shoplake.llm.automaton import BackoffAutomaton, NGrams, Weights
-from shoplake.llm.tasks import ship_package, store
+from shoplake.llm.arrays import reduce_each, stable_order
+from shoplake.llm.automaton import END, BackoffAutomaton, NGrams, Weights
+from shoplake.llm.tasks import Columns, map_texts, store
+from shoplake.llm.words import hash_words, split_words
 
-# A task needs about fifty times this much memory. Larger blocks shuffle less.
-BLOCK_BYTES = 3 << 20
+# A task needs about forty times this much memory. Larger blocks shuffle less.
+BLOCK_BYTES = 6 << 20
 
 # Added to the count of every word, and of one more that stands for all unknown ones.
 _PSEUDO_COUNT = 0.5
+_END_KEY = 1
+_BLOCK_SCHEMA = "doc_id array<long>, held_out array<boolean>, tokens binary, keys binary"
 _SCORES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -55,41 +57,56 @@ def score_documents(
     A null or empty text has just the end token. Repeated rows each count and are each scored. A
     null in `held_out` is false. Without any training text, all scores are zero.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
     held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     texts = docs.select(documents.doc_id(), held_out, documents.text_bytes())
-    total_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    shards = math.ceil(total_bytes / block_bytes)
-    # A row's block depends on the row alone, so a retried task rebuilds exactly the same blocks.
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    blocks = map_texts(texts, _encode_block, _BLOCK_SCHEMA, block_bytes)
+    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    shards = blocks.count()
 
-    answers = spark.createDataFrame(tallies.ANSWER.empty_table()).withColumn("length", F.lit(0))
-    totals = []
+    answers, totals = [], []
     for length in range(order, 0, -1):
         ask = partial(_ask, length=length, order=order)
-        questions = _per_block(texts, answers, shards, ask, tallies.QUESTION).groupBy("shard")
+        questions = _per_block(blocks, answers, shards, ask, tallies.QUESTION).groupBy("shard")
         answered = questions.applyInArrow(tallies.answer, from_arrow_schema(tallies.ANSWER))
-        answered = store(answered.withColumn("length", F.lit(length)), "tallies")
+        answers.append(store(answered.withColumn("length", F.lit(length)), "tallies"))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies.TOTALS]
-        totals.insert(0, answered.agg(*sums).first().asDict())
-        answers = answers.unionByName(answered)
-    scores = _per_block(texts, answers, shards, partial(_score, totals=totals), _SCORES)
+        totals.insert(0, answers[-1].agg(*sums).first().asDict())
+    scores = _per_block(blocks, answers, shards, partial(_score, totals=totals), _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _encode_block(batch: pa.RecordBatch) -> Columns:
+    """The texts as one row. Commoner words get lower numbers, which take fewer bytes."""
+    words = split_words(batch["text"].to_pylist())
+    commonest_first = stable_order(np.bincount(words.codes))[::-1]
+    numbers = np.empty(len(commonest_first), np.int64)
+    numbers[commonest_first] = END + 1 + np.arange(len(numbers))
+    tokens = np.insert(numbers[words.codes], words.bounds[1:], END)
+    keys = np.insert(hash_words(words.vocabulary)[commonest_first], END, _END_KEY)
+    return {
+        "doc_id": [batch["doc_id"].to_pylist()],
+        "held_out": [batch["held_out"].to_pylist()],
+        "tokens": varints.pack(tokens, np.array([0, len(tokens)])),
+        "keys": [keys.tobytes()],
+    }
+
+
 @dataclass(frozen=True)
 class _Block:
-    """The rows of one block in a fixed order, and the answers that it has had so far."""
+    """The one `row` of a block, and the answers that it has had so far."""
 
-    number: int
-    rows: pa.Table
-    answers: pa.Table
+    row: pa.Table
+    answers: pa.Table | None
     shards: int
 
+    def column(self, name: str) -> pa.Array:
+        """The `doc_id` or `held_out` of each text."""
+        return self.row[name][0].values
+
     def ngrams(self, order: int) -> NGrams:
         """The block's n-grams up to this length."""
-        return NGrams(self.rows["text"].to_pylist(), order)
+        keys = np.frombuffer(self.row["keys"][0].as_py(), np.uint64)
+        return NGrams(varints.unpack(self.row["tokens"]), keys, order)
 
     def tally(self, ngrams: NGrams, length: int) -> tallies.Tally:
         """What the whole corpus has of the block's n-grams of this length."""
@@ -98,30 +115,38 @@ class _Block:
 
 
 def _per_block(
-    texts: DataFrame,
-    answers: DataFrame,
+    blocks: DataFrame,
+    answers: Sequence[DataFrame],
     shards: int,
     work: Callable[[_Block], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
-    def on_block(key: tuple[pa.Scalar], rows: pa.Table, own_answers: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "held_out", "text")])
-        return work(_Block(key[0].as_py(), rows, own_answers, shards))
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in pa.table(batch).to_batches(max_chunksize=1):
+                yield from work(_Block(pa.table(row), None, shards)).to_batches()
+
+    def with_answers(row: pa.Table, own_answers: pa.Table) -> pa.Table:
+        return work(_Block(row, own_answers, shards))
 
-    blocks = texts.groupBy("block").cogroup(answers.groupBy("block"))
-    return blocks.applyInArrow(on_block, from_arrow_schema(schema))
+    if not answers:
+        return blocks.mapInArrow(alone, from_arrow_schema(schema))
+    answered = reduce(DataFrame.union, answers).drop(*tallies.TOTALS).groupBy("block")
+    paired = blocks.groupBy("block").cogroup(answered)
+    return paired.applyInArrow(with_answers, from_arrow_schema(schema))
 
 
 def _ask(block: _Block, length: int, order: int) -> pa.Table:
     """The block's n-grams of this length, with their counts and the followers that it owns."""
     ngrams = block.ngrams(min(length + 1, order))
     level = ngrams.levels[length - 1]
-    trains = ~np.repeat(block.rows["held_out"].to_numpy(), np.diff(ngrams.bounds))
+    trains = ~np.repeat(np.asarray(block.column("held_out")), np.diff(ngrams.bounds))
     followed = np.empty(0, np.int64)
     if length < order:
         followed = ngrams.levels[length].context[block.tally(ngrams, length + 1).is_owned]
     followers = np.bincount(followed, minlength=len(level.keys))
-    return tallies.ask(block.number, level.keys, level.count(trains), followers, block.shards)
+    number = block.row["block"][0].as_py()
+    return tallies.ask(number, level.keys, level.count(trains), followers, block.shards)
 
 
 def _score(block: _Block, totals: Sequence[Totals]) -> pa.Table:
@@ -130,11 +155,11 @@ def _score(block: _Block, totals: Sequence[Totals]) -> pa.Table:
     weights = _smooth(ngrams, counted, totals)
     tokens, bounds = ngrams.tokens, ngrams.bounds
     columns = {
-        "doc_id": block.rows["doc_id"],
-        "held_out": block.rows["held_out"],
+        "doc_id": block.column("doc_id"),
+        "held_out": block.column("held_out"),
         "n_tokens": np.diff(bounds),
         "n_known": reduce_each((counted[0].counts > 0)[tokens], bounds),
-        "train_tokens": np.full(len(block.rows), totals[0]["occurrences"]),
+        "train_tokens": np.full(len(bounds) - 1, totals[0]["occurrences"]),
         "base_score": reduce_each(np.log10(weights[0].probability)[tokens], bounds),
         "score": reduce_each(BackoffAutomaton(ngrams, weights).traverse(tokens), bounds),
     }

@@ -15,10 +15,12 @@ from shoplake.llm.arrays import (
     binary_column,
     bounds_of,
     changes,
+    group,
     joined_bytes,
     reduce_each,
     stable_order,
 )
+from shoplake.llm.varints import pack, unpack
 
 _ADDRESS = [("block", pa.int64()), ("shard", pa.int64())]
 _FIGURES = [("counts", pa.binary()), ("followers", pa.binary())]
@@ -29,8 +31,7 @@ ANSWER = pa.schema([*_ADDRESS, *_FIGURES, *((name, pa.int64()) for name in TOTAL
 # Shards hold a few million n-grams at any corpus size. Within one, this many bytes of the hash
 # confuse an n-gram with another about once in a hundred million.
 _KEY_BYTES = 6
-_DIGIT_BITS = 7
-_MORE_DIGITS = 1 << _DIGIT_BITS
+_KEY_LAYOUT = np.dtype([("sent", f"V{_KEY_BYTES}"), ("rest", f"V{8 - _KEY_BYTES}")])
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,13 @@ def ask(
     """A block's rows for the shards, with its own share of both figures."""
     order, shard_of = _route(keys, shards)
     bounds = np.append(np.flatnonzero(changes(shard_of)), len(keys))
-    low_bytes = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
+    low_bytes = keys[order].view(_KEY_LAYOUT)["sent"].copy().view(np.uint8)
     columns = {
         "block": np.full(len(bounds) - 1, block),
         "shard": shard_of[bounds[:-1]],
         "keys": binary_column(low_bytes, bounds * _KEY_BYTES),
-        "counts": _pack(counts[order], bounds),
-        "followers": _pack(followers[order], bounds),
+        "counts": pack(counts[order], bounds),
+        "followers": pack(followers[order], bounds),
     }
     return pa.Table.from_pydict(columns, QUESTION)
 
@@ -66,21 +67,22 @@ def ask(
 def answer(questions: pa.Table) -> pa.Table:
     """A shard's row for each block that asked, with totals over the n-grams that the block owns."""
     bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // _KEY_BYTES)
-    low_bytes = joined_bytes(questions["keys"]).reshape(-1, _KEY_BYTES)
-    keys = np.pad(low_bytes, [(0, 0), (0, 8 - _KEY_BYTES)]).view(np.uint64).ravel()
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    keys = np.zeros(bounds[-1], _KEY_LAYOUT)
+    keys["sent"] = joined_bytes(questions["keys"]).view(_KEY_LAYOUT["sent"])
+    grams = group(keys.view(np.uint64))
     counts, followers = (
-        np.bincount(numbers, _unpack(questions[name])).astype(np.int64)[numbers]
+        np.bincount(grams.index, unpack(questions[name])).astype(np.int64)[grams.index]
         for name in ("counts", "followers")
     )
-    # The numbers are given out in order, so their running maximum rises at each first occurrence.
-    is_owned = changes(np.maximum.accumulate(numbers)) & (counts > 0)
+    is_owned = np.zeros(len(keys), bool)
+    is_owned[grams.first] = True
+    is_owned &= counts > 0
     owned_counts = counts * is_owned
     columns = {
         "block": questions["block"],
         "shard": questions["shard"],
-        "counts": _pack(2 * counts + is_owned, bounds),
-        "followers": _pack(followers, bounds),
+        "counts": pack(2 * counts + is_owned, bounds),
+        "followers": pack(followers, bounds),
         "occurrences": reduce_each(owned_counts, bounds),
         "distinct": reduce_each(is_owned, bounds),
         "seen_once": reduce_each(owned_counts == 1, bounds),
@@ -94,8 +96,8 @@ def read_answers(answers: pa.Table, keys: np.ndarray, shards: int) -> Tally:
     answers = answers.sort_by("shard")
     order, _ = _route(keys, shards)
     marked_counts, followers = np.empty((2, len(keys)), np.int64)
-    marked_counts[order] = _unpack(answers["counts"])
-    followers[order] = _unpack(answers["followers"])
+    marked_counts[order] = unpack(answers["counts"])
+    followers[order] = unpack(answers["followers"])
     return Tally(marked_counts >> 1, followers, marked_counts & 1 == 1)
 
 
@@ -104,28 +106,3 @@ def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     shard_of = ((keys >> 32) * shards >> 32).astype(np.int64)
     order = stable_order(shard_of)
     return order, shard_of[order]
-
-
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The values between the bounds as variable-length integers, most of which take one byte."""
-    widths = np.ones(len(values), np.int64)
-    for bits in range(_DIGIT_BITS, int(values.max(initial=0)).bit_length(), _DIGIT_BITS):
-        widths += values >= 1 << bits
-    offsets = bounds_of(widths)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        goes_on = values >= _MORE_DIGITS
-        data[places] = values & (_MORE_DIGITS - 1) | goes_on * _MORE_DIGITS
-        values, places = values[goes_on] >> _DIGIT_BITS, places[goes_on] + 1
-    return binary_column(data, offsets[bounds])
-
-
-def _unpack(column: pa.ChunkedArray) -> np.ndarray:
-    data = joined_bytes(column)
-    places = np.flatnonzero(data < _MORE_DIGITS)
-    values, unfinished = data[places].astype(np.int64), np.arange(len(places))
-    while len(places):
-        goes_on = data[places - 1] >= _MORE_DIGITS
-        unfinished, places = unfinished[goes_on], places[goes_on] - 1
-        values[unfinished] = values[unfinished] << _DIGIT_BITS | data[places] - _MORE_DIGITS
-    return values
