@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import is_local
-from shoplake.sources.storage import OwnFolders, join_path
+from shoplake.sources.storage import OwnFolders, join_path, reads_from
 
 _open_scopes: list[OwnFolders] = []
 
@@ -44,6 +45,15 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
         _open_scopes.pop().remove_all()
 
 
+def without_leftovers(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run the steps, and remove those of their working tables that their result does not read."""
+    heir = _open_scopes[-1] if _open_scopes else OwnFolders(spark)
+    with working_tables(spark):
+        result = steps()
+        _open_scopes[-1].hand_over(partial(reads_from, result), heir)
+    return result
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

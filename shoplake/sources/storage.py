@@ -1,6 +1,7 @@
 """Folder listings and small marker files on any file system that Spark can reach."""
 
 import json
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -139,6 +140,12 @@ class OwnFolders:
         file_system, target = _resolve(self._spark, folder)
         return file_system.delete(target, True)
 
+    def hand_over(self, is_needed: Callable[[str], bool], heir: "OwnFolders") -> None:
+        """Leave the folders that are still needed to another owner in the same run."""
+        needed = set(filter(is_needed, self._created))
+        self._created -= needed
+        heir._created |= needed
+
     def remove_all(self) -> None:
         """Remove every folder that this run created."""
         for folder in sorted(self._created):

@@ -13,7 +13,7 @@ from shoplake.schemas import MESSAGE_SCHEMA
 from shoplake.session import object_store_settings
 from shoplake.sources.database import Database
 from shoplake.sources.lines import read_csv_files, read_exports, read_lines
-from shoplake.sources.scratch import materialize, run_folder, working_tables
+from shoplake.sources.scratch import materialize, run_folder, without_leftovers, working_tables
 from shoplake.sources.storage import exists
 from shoplake.sources.tables import read_record, read_table, replace_record, replace_table
 from shoplake.sources.topics import FolderTopic, from_kafka_columns, open_topic
@@ -141,6 +141,22 @@ def test_working_tables_are_removed_with_their_block_and_no_others_are(spark):
     assert outside.count() == 1
 
 
+def test_steps_leave_only_the_tables_that_their_result_reads_to_the_block_around_them(spark):
+    tables = []
+
+    def steps():
+        tables.append(materialize(spark.range(3), "first"))
+        tables.append(materialize(tables[0].where("id > 0"), "second"))
+        return tables[1].where("id > 1")
+
+    def remaining():
+        return [exists(spark, table.inputFiles()[0]) for table in tables]
+
+    with working_tables(spark):
+        assert (without_leftovers(spark, steps).count(), remaining()) == (1, [False, True])
+    assert remaining() == [False, False]
+
+
 def test_sending_to_a_folder_topic_continues_its_offsets(spark, tmp_path):
     topic = open_topic(str(tmp_path / "topic"))
     numbers = spark.range(10, numPartitions=2)
