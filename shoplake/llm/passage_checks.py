@@ -24,7 +24,8 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
 
     Both hold ranges of passage starts. A candidate also has its `source_id`, the `shift` from its
     own word positions to the source's, and the `excerpt` of the source from word `excerpt_start`.
-    Passages that match one after another become one match, with their lowest similarity.
+    Passages that match one after another become one match, with their lowest similarity. A match
+    only settles a passage if every equal passage is sure to have the same candidate.
     """
     candidates, suspects = _Ranges(batch["candidates"]), _Ranges(batch["suspects"])
     passages = _Passages([*batch["text"].to_pylist(), *candidates.field("excerpt")], matching)
@@ -51,7 +52,8 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
     is_unsettled = np.zeros(len(passages.shingles), bool)
     suspect, suspect_starts = suspects.each_start()
     is_unsettled[passages.locate(suspects.texts[suspect], suspect_starts)] = True
-    is_unsettled[passages.locate(texts[matched], starts[matched])] = False
+    settled = matched[~candidates.field("has_joined")[pairs[matched]]]
+    is_unsettled[passages.locate(texts[settled], starts[settled])] = False
     places = np.flatnonzero(is_unsettled)
     holders = np.searchsorted(passages.bounds, places, side="right") - 1
     unsettled = struct_lists(

@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from shoplake.functions.values import let
 from shoplake.llm import documents
 from shoplake.llm.compact_windows import Matching
-from shoplake.llm.intervals import covered_length, merge_spans, overlaps
+from shoplake.llm.intervals import covered_length, merge_spans
 from shoplake.llm.passage_checks import CHECKED_SCHEMA, check_passages
 from shoplake.llm.tasks import map_texts, store
-from shoplake.llm.window_collisions import find_collisions
+from shoplake.llm.window_collisions import colliding_passages
 from shoplake.llm.words import words_of
 
 # Sources are handed out in pages, so that a long one is not copied whole to every candidate.
 _PAGE_WORDS = 512
-_ALIGNMENT = ("doc_id", "source_id", "shift")
 
 
 def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -43,10 +42,8 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     without an id take no part.
     """
     texts = docs.select(documents.doc_id(), documents.valid_text()).dropna()
-    collisions = find_collisions(_as_bytes(texts), matching)
-    from_others = collisions.where(F.col("doc_id") != F.col("source_id"))
-    candidates = store(overlaps(from_others, _ALIGNMENT, matching.min_shared), "candidates")
-    suspects = overlaps(collisions, ["doc_id"], matching.hashes - matching.min_shared + 1)
+    ranges = colliding_passages(_as_bytes(texts), matching)
+    candidates, suspects = ranges.where("source_id IS NOT NULL"), ranges.where("source_id IS NULL")
     checked = _check(texts, _with_excerpts(candidates, texts, matching), suspects, matching)
     unsettled = checked.select("doc_id", F.inline("unsettled"))
     verified = checked.select("doc_id", F.inline("matches"))
@@ -177,7 +174,13 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
         )
     )
     alignment = {"source_start": F.col("start") + F.col("shift"), "similarity": F.lit(1.0)}
-    return overlaps(repeated, _ALIGNMENT).withColumns(alignment).drop("shift")
+    return (
+        repeated.groupBy("doc_id", "source_id", "shift")
+        .agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .select("*", F.inline("spans"))
+        .withColumns(alignment)
+        .drop("shift", "spans")
+    )
 
 
 def _by_document(repeats: DataFrame) -> DataFrame:

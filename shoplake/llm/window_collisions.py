@@ -1,4 +1,4 @@
-"""Bringing together the compact windows of different documents that share a min-hash."""
+"""Finding the passages whose compact windows collide with earlier ones under enough hashes."""
 
 import math
 from collections.abc import Iterator
@@ -6,74 +6,170 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import binary_column, changes, joined_bytes
+from shoplake.llm.arrays import (
+    binary_column,
+    bounds_of,
+    changes,
+    group,
+    joined_bytes,
+    owners,
+    ranges,
+    stable_order,
+)
 from shoplake.llm.compact_windows import WINDOW_SCHEMA, Matching, compact_windows
 from shoplake.llm.tasks import Columns, map_batches, map_texts, store
 
-_WINDOWS_PER_SHARD = 1_000_000
+_WINDOWS_PER_SHARD = 500_000
+_POSITION_BITS = 32
+_RANGE_SCHEMA = "doc_id long, source_id long, shift int, has_joined boolean, start int, end int"
+# What is known about a min-hash: its first window, whether another document has it too, and whether
+# any of its windows was joined from several.
+_SIGHTING = np.dtype(
+    {
+        "names": ["min_hash", "doc_id", "anchor", "is_shared", "has_joined"],
+        "formats": [np.uint64, np.int64, np.int32, bool, bool],
+    }
+)
 
 
-def find_collisions(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Align each window whose min-hash several documents have with the first such window.
+def colliding_passages(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Ranges of passage starts, from `start` up to but without `end`, of two kinds.
 
-    Returns doc_id, the `start` and `end` of the window's passage starts, `source_id`, and the
-    `shift` from its word positions to the source's. Each task reduces a hot min-hash before every
-    shuffle, and adaptive execution splits it in the joins.
+    A candidate has a `source_id` and the `shift` to that document's word positions: under at least
+    `min_shared` hash functions, the first window with its min-hash lies there. A suspect has
+    neither: under fewer than `min_shared` functions is it that first window itself.
 
-    The first window itself is left out, unless a window that was joined from several has its
-    min-hash. The shift of such a one holds for only some of its passages, so the first window
-    cannot count on being found by it.
+    The shift of a joined window holds for only some of its passages. Where a min-hash `has_joined`
+    windows, equal passages may thus get different candidates, and no window counts as the first.
     """
     by_text = map_texts(texts, partial(compact_windows, matching=matching), WINDOW_SCHEMA)
-    by_text = store(by_text, "windows")
-    windows = by_text.select("doc_id", F.inline("windows"))
-    shared = store(windows.join(_repeated_hashes(by_text), "min_hash", "left_semi"), "shared")
-    groups = shared.groupBy("min_hash").agg(
-        F.min(F.struct("doc_id", "anchor")).alias("first"),
-        F.max("doc_id").alias("last_id"),
-        F.bool_or(F.col("length") > F.col("lead") + 1).alias("has_joined"),
-    )
-    start = F.col("anchor") - F.col("lead")
+    by_text = store(by_text.withColumn("n_windows", F.size("windows")), "windows")
+    shards = math.ceil((by_text.agg(F.sum("n_windows")).first()[0] or 1) / _WINDOWS_PER_SHARD)
+    start, shift = F.col("anchor") - F.col("lead"), F.col("source_anchor") - F.col("anchor")
+    # One side of the join has each min-hash once. Adaptive execution splits the other's hot ones.
     collisions = (
-        shared.join(groups.where(F.col("first.doc_id") < F.col("last_id")), "min_hash")
-        .where((F.struct("doc_id", "anchor") != F.col("first")) | F.col("has_joined"))
-        .select(
-            "doc_id",
-            F.col("first.doc_id").alias("source_id"),
-            (F.col("first.anchor") - F.col("anchor")).alias("shift"),
-            start.alias("start"),
-            (start + F.col("length")).alias("end"),
-        )
+        by_text.select("doc_id", F.inline("windows"))
+        .join(_shared_hashes(by_text, shards).hint("shuffle_hash"), "min_hash")
+        .where((F.col("doc_id") != F.col("source_id")) | (shift != 0) | F.col("has_joined"))
+        .withColumns({"shift": shift, "start": start, "end": start + F.col("length")})
+        .select("doc_id", "source_id", "shift", "has_joined", "start", "end")
     )
-    return store(collisions, "collisions")
+    by_shard = collisions.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    joined = by_shard.applyInArrow(lambda rows: _join_intervals(rows, matching), _RANGE_SCHEMA)
+    return store(joined, "ranges")
 
 
-def _repeated_hashes(by_text: DataFrame) -> DataFrame:
-    """The min-hashes of more than one window.
+def _shared_hashes(by_text: DataFrame, shards: int) -> DataFrame:
+    """The min-hashes of several documents, each with its first window.
 
     Nearly all occur once, and sorting them in packed runs costs a fraction of aggregating rows.
+    Each batch is reduced before the shuffle, so a hot min-hash weighs no more than another.
     """
-    hashes = by_text.select("windows.min_hash")
-    total = hashes.agg(F.sum(F.size("min_hash"))).first()[0] or 1
-    deal = partial(_deal_hashes, shards=math.ceil(total / _WINDOWS_PER_SHARD))
-    runs = map_batches(hashes, deal, "shard long, hashes binary")
-    return store(runs.groupBy("shard").applyInArrow(_repeated, "min_hash long"), "repeated")
+    deal = partial(_deal_sightings, shards=shards)
+    runs = map_batches(by_text, deal, "shard long, sightings binary")
+    schema = "min_hash long, source_id long, source_anchor int, has_joined boolean"
+    return store(runs.groupBy("shard").applyInArrow(_merge_runs, schema), "shared")
 
 
-def _deal_hashes(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
+def _deal_sightings(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
     for batch in batches:
-        hashes = np.sort(batch["min_hash"].flatten().to_numpy().view(np.uint64))
-        # Two copies of a hot hash say as much as all of them.
-        hashes = np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])
-        shard_of = (hashes >> 32) * shards >> 32
-        bounds = np.append(np.flatnonzero(changes(shard_of)), len(hashes))
-        yield {"shard": shard_of[bounds[:-1]], "hashes": binary_column(hashes, 8 * bounds)}
-
-
-def _repeated(runs: pa.Table) -> pa.Table:
-    hashes = np.sort(joined_bytes(runs["hashes"]).view(np.int64))
-    repeats = hashes[~changes(hashes)]
-    return pa.table({"min_hash": repeats[changes(repeats)]})
+        min_hashes, anchors, leads, lengths = map(np.asarray, batch["windows"].flatten().flatten())
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), batch["windows"].value_lengths())
+        alone, is_joined = np.zeros(len(doc_ids), bool), lengths > leads + 1
+        seen = _merge_sightings(min_hashes.view(np.uint64), doc_ids, anchors, alone, is_joined)
+        # Min-hashes are small numbers, so only their low bits are spread evenly.
+        shard_of = seen["min_hash"].astype(np.uint32) % shards
+        order = stable_order(shard_of)
+        bounds = np.append(np.flatnonzero(changes(shard_of[order])), len(order))
+        runs = binary_column(seen.take(order).view(np.uint8), bounds * _SIGHTING.itemsize)
+        yield {"shard": shard_of[order[bounds[:-1]]], "sightings": runs}
+
+
+def _merge_runs(runs: pa.Table) -> pa.Table:
+    seen = joined_bytes(runs["sightings"]).view(_SIGHTING)
+    seen = _merge_sightings(*(seen[name] for name in _SIGHTING.names))
+    shared = seen[seen["is_shared"]]
+    first = {"source_id": shared["doc_id"].copy(), "source_anchor": shared["anchor"].copy()}
+    min_hashes = shared["min_hash"].astype(np.int64)
+    return pa.table({"min_hash": min_hashes, **first, "has_joined": shared["has_joined"].copy()})
+
+
+def _merge_sightings(
+    min_hashes: np.ndarray,
+    doc_ids: np.ndarray,
+    anchors: np.ndarray,
+    is_shared: np.ndarray,
+    has_joined: np.ndarray,
+) -> np.ndarray:
+    hashes = group(min_hashes)
+    first_ids = doc_ids[hashes.first]
+    np.minimum.at(first_ids, hashes.index, np.ascontiguousarray(doc_ids))
+    in_first = doc_ids == first_ids[hashes.index]
+    first_anchors = np.full(len(first_ids), np.iinfo(np.int32).max, np.int32)
+    np.minimum.at(first_anchors, hashes.index[in_first], anchors[in_first])
+    merged = np.zeros(len(first_ids), _SIGHTING)
+    merged["min_hash"], merged["doc_id"], merged["anchor"] = hashes.keys, first_ids, first_anchors
+    merged["is_shared"][hashes.index[is_shared | ~in_first]] = True
+    merged["has_joined"][hashes.index[has_joined]] = True
+    return merged
+
+
+def _join_intervals(collisions: pa.Table, matching: Matching) -> pa.Table:
+    """The candidates and suspects among all collisions of some documents."""
+    texts = np.unique(collisions["doc_id"], return_inverse=True)[1]
+    suspected = _covered(collisions, texts, matching.hashes - matching.min_shared + 1)
+    from_others = collisions.filter(pc.field("doc_id") != pc.field("source_id"))
+    candidates = _candidates(from_others, matching)
+    suspects = _as_ranges(collisions.select(["doc_id"]), *suspected)
+    return pa.concat_tables([candidates, suspects], promote_options="default")
+
+
+def _candidates(collisions: pa.Table, matching: Matching) -> pa.Table:
+    """Hashes count for their source whatever their shift, since an added word changes that.
+
+    Each shift is then tried for the passages of its own windows that have enough of them.
+    """
+    ids = (collisions["doc_id"], collisions["source_id"])
+    texts, sources = (np.unique(column, return_inverse=True)[1] for column in ids)
+    pairs = group(texts << _POSITION_BITS | sources).index
+    shifts, has_joined = np.asarray(collisions["shift"]), np.asarray(collisions["has_joined"])
+    alignments = (pairs << 1 | has_joined) << _POSITION_BITS | shifts.view(np.uint32)
+    rows, *aligned = _covered(collisions, alignments, 1)
+    backers, *backed = _covered(collisions, pairs, matching.min_shared)
+
+    starts, ends = pairs[rows] << _POSITION_BITS | np.stack(aligned)
+    backed_starts, backed_ends = pairs[backers] << _POSITION_BITS | np.stack(backed)
+    first = np.searchsorted(backed_ends, starts, side="right")
+    counts = np.searchsorted(backed_starts, ends) - first
+    own, other = owners(bounds_of(counts)), ranges(first, counts)
+    starts, ends = np.maximum(starts[own], backed_starts[other]), ends[own]
+    return _as_ranges(collisions, rows[own], starts, np.minimum(ends, backed_ends[other]))
+
+
+def _covered(
+    intervals: pa.Table, keys: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each longest stretch that lies in `depth` intervals of one key: a row with it, start and end.
+
+    With starts and ends sorted on their own, these are the stretches from a start to the end that
+    is `depth - 1` places earlier. No intervals are ever paired.
+    """
+    groups = group(keys)
+    sides = (np.asarray(intervals[side]) for side in ("start", "end"))
+    opens, closes = (np.sort(groups.index << _POSITION_BITS | side) for side in sides)
+    opens = opens[depth - 1 :]
+    is_stretch = opens < closes[: len(opens)]
+    opens, closes = opens[is_stretch], closes[: len(opens)][is_stretch]
+    after_gap = np.ones(len(opens), bool)
+    after_gap[1:] = opens[1:] > closes[:-1]
+    opens, closes = opens[after_gap], closes[np.roll(after_gap, -1)]
+    return groups.first[opens >> _POSITION_BITS], opens.astype(np.int32), closes.astype(np.int32)
+
+
+def _as_ranges(table: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    columns = dict(zip(table.column_names, table.take(rows).columns, strict=True))
+    return pa.table(columns | {"start": starts.astype(np.int32), "end": ends.astype(np.int32)})
