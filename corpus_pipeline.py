@@ -4,15 +4,20 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 last return the columns of their input. `shoplake.llm` says what becomes of odd rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.decontamination import drop_contaminated
+from shoplake.llm.packing import cut_documents, place_pieces
 from shoplake.llm.quality_rules import drop_low_quality
-from shoplake.llm.queries import packing_plan, read_table
+from shoplake.llm.queries import END_ID, PACKING_TOKENIZER, read_table
 from shoplake.llm.repeated_passages import remove_repeats
 from shoplake.llm.simhash import drop_near_duplicates
 from shoplake.llm.tasks import store
+from shoplake.sources.scratch import without_leftovers
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,12 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences, one row for each piece."""
-    return packing_plan(docs)
+    """Tokenize the documents and place their pieces in sequences of 4096 tokens.
+
+    Returns one row for each piece, with its token `ids`, their checksum, and its place.
+    """
+    pieces = place_pieces(cut_documents(docs, PACKING_TOKENIZER, END_ID))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -57,7 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
+
+    def apply(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        return store(stage(spark, docs, sf_dir), name)
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = without_leftovers(spark, partial(apply, name, stage, docs))
     return docs

@@ -24,11 +24,19 @@ def text_hash() -> Column:
     return F.xxhash64(_text()).alias("text_hash")
 
 
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space, which is all that Spark's patterns know."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` and `text_hash` are not among the rejected ones."""
-    keyed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
-    keys = rejected.select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed.join(keys, "key", "left_anti").select("row.*")
+    return _join_verdicts(docs, rejected, "left_anti").select("row.*")
+
+
+def one_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of the documents for each chosen `doc_id` and `text_hash`."""
+    return _join_verdicts(docs, chosen, "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -52,3 +60,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Inside structs, a null id equals itself and no column of the documents can clash."""
+    keyed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
+    return keyed.join(verdicts.select(F.struct("doc_id", "text_hash").alias("key")), "key", how)

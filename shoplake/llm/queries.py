@@ -48,13 +48,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The pieces of the documents in sequences of 4096 tokens, with a checksum for their ids."""
-    pieces = cut_documents(docs, PACKING_TOKENIZER, END_ID)
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum."""
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), PACKING_TOKENIZER, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
@@ -115,7 +110,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hex, and the first document of its group."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    in_hex = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", in_hex, "component_id")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from shoplake.llm.intervals import covered_length, merge_spans
 from shoplake.llm.passage_checks import CHECKED_SCHEMA, check_passages
 from shoplake.llm.tasks import map_texts, store
 from shoplake.llm.window_collisions import colliding_passages
-from shoplake.llm.words import words_of
+from shoplake.sources.scratch import without_leftovers
 
 # Sources are handed out in pages, so that a long one is not copied whole to every candidate.
 _PAGE_WORDS = 512
@@ -42,12 +42,7 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     without an id take no part.
     """
     texts = docs.select(documents.doc_id(), documents.valid_text()).dropna()
-    ranges = colliding_passages(_as_bytes(texts), matching)
-    candidates, suspects = ranges.where("source_id IS NOT NULL"), ranges.where("source_id IS NULL")
-    checked = _check(texts, _with_excerpts(candidates, texts, matching), suspects, matching)
-    unsettled = checked.select("doc_id", F.inline("unsettled"))
-    verified = checked.select("doc_id", F.inline("matches"))
-    return store(verified.unionByName(_verbatim_repeats(unsettled, matching)), "repeats")
+    return without_leftovers(docs.sparkSession, partial(_search, texts, matching))
 
 
 def report_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -90,6 +85,16 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     )
 
 
+def _search(texts: DataFrame, matching: Matching) -> DataFrame:
+    collide = partial(colliding_passages, _as_bytes(texts), matching)
+    ranges = without_leftovers(texts.sparkSession, collide)
+    candidates, suspects = ranges.where("source_id IS NOT NULL"), ranges.where("source_id IS NULL")
+    checked = _check(texts, _with_excerpts(candidates, texts, matching), suspects, matching)
+    unsettled = checked.select("doc_id", F.inline("unsettled"))
+    verified = checked.select("doc_id", F.inline("matches"))
+    return store(verified.unionByName(_verbatim_repeats(unsettled, matching)), "repeats")
+
+
 def _as_bytes(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", F.col("text").cast("binary"))
 
@@ -115,7 +120,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching)
     pages = (
         texts.withColumnRenamed("doc_id", "source_id")
         .join(candidates.select("source_id").distinct(), "source_id", "left_semi")
-        .select("source_id", F.posexplode(let(words_of(F.col("text")), pages_of)))
+        .select("source_id", F.posexplode(let(documents.words_of(F.col("text")), pages_of)))
         .toDF("source_id", "page", "page_text")
     )
     touched = F.sequence(page_of(F.col("start") + shift), page_of(F.col("end") - 1 + shift))

@@ -32,25 +32,26 @@ _FINGERPRINTS_FOR_HALVES = 1 << 29
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) for every row, the fingerprint as a signed 64-bit integer.
+    """(doc_id, text_hash, fingerprint) for every row, the fingerprint as a signed 64-bit integer.
 
     A bit is set if over half of the XXH64 hashes of the text's lower-cased word shingles have it.
     A text shorter than a shingle is one shingle, and one without words has fingerprint zero.
     """
     return map_texts(
-        docs.select(documents.doc_id(), documents.text_bytes()),
+        docs.select(documents.doc_id(), documents.text_hash(), documents.text_bytes()),
         partial(_fingerprint_texts, shingle_words=shingle_words),
-        "doc_id long, fingerprint long",
+        "doc_id long, text_hash long, fingerprint long",
     )
 
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int | None = None
 ) -> DataFrame:
-    """`fingerprints` with `component_id`, the smallest doc_id that a chain of links reaches.
+    """`fingerprints` with the smallest doc_id and fingerprint that a chain of links reaches.
 
-    Fingerprints link at `max_distance` or fewer differing bits, so all empty texts are one group.
-    Rows without an id link like any other; `component_id` is null if a group has only such rows.
+    These are `component_id` and `root`. Fingerprints link at `max_distance` or fewer differing
+    bits, so all empty texts are one group. Rows without an id link like any other, and a group that
+    has only such rows has a null `component_id`.
     """
     rows = store(fingerprints(docs, shingle_words), "fingerprints")
     return group_fingerprints(rows, max_distance, segments)
@@ -59,7 +60,7 @@ def near_duplicate_groups(
 def group_fingerprints(
     rows: DataFrame, max_distance: int = 4, segments: int | None = None
 ) -> DataFrame:
-    """Add `component_id` to stored rows with a `doc_id` and a `fingerprint`.
+    """Add `component_id` and `root` to stored rows with a `doc_id` and a `fingerprint`.
 
     Copies are searched as one fingerprint. The number of `segments` changes only the cost, and by
     default suits the number of distinct fingerprints.
@@ -74,7 +75,7 @@ def group_fingerprints(
     named = salted_join(rooted, names, "root", hot_keys(rooted, "root")["root"], "fingerprint")
     hot = hot_keys(rows, "fingerprint")["fingerprint"]
     grouped = salted_join(rows, named, "fingerprint", hot, spread_by="doc_id")
-    return grouped.select(*rows.columns, "component_id")
+    return grouped.select(*rows.columns, "component_id", "root")
 
 
 def drop_near_duplicates(
@@ -82,17 +83,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest doc_id.
 
-    Of rows that share that id, any one stays. A row without an id never stands for a group.
+    Of rows that share that id, one stays. A row without an id stays only if its group has no other.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(documents.doc_id(), F.struct("*").alias("row"))
-    return rows.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("root")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    return documents.one_of_each(docs, groups.agg(first).select("first.*"))
 
 
 def _fingerprint_texts(batch: pa.RecordBatch, shingle_words: int) -> Columns:
     found = [_fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
-    return {"doc_id": batch["doc_id"], "fingerprint": found}
+    return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": found}
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.values import let
 from shoplake.llm import documents
-from shoplake.llm.words import words_of
 
 REPEAT_WINDOW = 8
 
@@ -34,7 +33,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = {
-        "words": words_of(text),
+        "words": documents.words_of(text),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
     }
     word_chars = F.length(F.array_join(words, ""))

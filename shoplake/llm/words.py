@@ -6,8 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import binary_column, bounds_of, joined_bytes, mix, owners
 
@@ -60,8 +58,3 @@ def hash_words(words: pa.Array) -> np.ndarray:
     chunks = from_each_byte[byte_bounds[1:][word_of] - bytes_left]
     chunks &= _FIRST_BYTES.take(bytes_left, mode="clip")
     return np.diff(np.cumsum(mix(bytes_left, chunks))[chunk_bounds[1:] - 1], prepend=np.uint64(0))
-
-
-def words_of(text: Column) -> Column:
-    """The same words in Spark, case unchanged. Its patterns know only ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

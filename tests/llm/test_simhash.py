@@ -44,7 +44,7 @@ def test_the_sample_is_grouped_as_by_all_pairs(spark):
 
 def test_odd_rows_each_get_a_fingerprint_and_a_group(cluster_like):
     expected = grouped([(doc_id, fingerprint(text)) for doc_id, text in odd_rows()])
-    found = near_duplicate_groups(corpus(cluster_like, odd_rows()))
+    found = near_duplicate_groups(corpus(cluster_like, odd_rows())).drop("text_hash", "root")
     assert_rows(found, [(doc_id, signed(value), name) for doc_id, value, name in expected])
 
 
@@ -62,14 +62,15 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(cluster_like, segments, di
     rows = list(zip(draw.sample(range(10_000), len(values)), values, strict=True))
     table = frame(cluster_like, [(n, signed(v)) for n, v in rows], "doc_id long, fingerprint long")
     expected = [(doc_id, signed(value), name) for doc_id, value, name in grouped(rows, distance)]
-    assert_rows(group_fingerprints(table, distance, segments), expected)
+    assert_rows(group_fingerprints(table, distance, segments).drop("root"), expected)
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = random_text(1, 3_000), random_text(2, 100)
     rows = [(7, text), (3, text + " more"), (9, text.upper()), (5, other), (5, other), (8, None)]
-    docs = corpus(spark, [*rows, (10, ""), (None, other)])
+    rows += [(10, ""), (None, other), (None, "lone"), (None, "lone"), (5, "x")]
+    docs = corpus(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(ids_and_texts(kept), [rows[1], rows[3], rows[5]])
+    assert_rows(ids_and_texts(kept), [rows[1], rows[3], rows[5], (None, "lone"), (5, "x")])
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
