@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm import merge_transducer, queries, state_maps
+from shoplake.llm.__main__ import main
 from shoplake.llm.token_counts import CompiledTokenizer, count_tokens
 from tests.llm.corpus import corpus, odd_rows, sample_dir, sample_rows
 from tests.support import assert_rows
@@ -85,3 +86,8 @@ def test_the_scan_composes_maps_as_a_loop_would():
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(corpus(spark, []), queries.PACKING_TOKENIZER)
+
+
+def test_counts_can_be_stored_from_the_command_line(spark, tmp_path):
+    main(["count-tokens", sample_dir(), str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == len(sample_rows("documents"))
