@@ -11,9 +11,8 @@ files moved at the next start. So every line appears in bronze once, in a file t
 """
 
 import time
-from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
-from threading import Lock
+from threading import Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,19 +114,31 @@ class Landing(StreamingQuery):
 
     def __init__(self, query: StreamingQuery, held: _HeldMessages, flush_seconds: float):
         super().__init__(query._jsq)
-        pool = ThreadPoolExecutor(1)
-        self._flushing = pool.submit(_flush_in_time, query, held, flush_seconds)
-        pool.shutdown(wait=False)
+        self._failure: Exception | None = None
+        self._watcher = Thread(target=self._watch, args=(held, flush_seconds), daemon=True)
+        self._watcher.start()
 
     def awaitTermination(self, timeout: int | None = None) -> bool:
         """Wait for the last flush and say whether it is done, or raise what ended the query."""
-        done, _ = wait([self._flushing], timeout)
-        return bool(done) and self._flushing.result() is None
+        self._watcher.join(timeout)
+        has_ended = not self._watcher.is_alive()
+        if has_ended and self._failure:
+            raise self._failure
+        return has_ended
 
     def stop(self) -> None:
         """Stop reading, and flush what has been read."""
         super().stop()
-        wait([self._flushing])
+        self._watcher.join()
+
+    def _watch(self, held: _HeldMessages, flush_seconds: float) -> None:
+        try:
+            while not super().awaitTermination(timeout=1):
+                held.flush_after(flush_seconds)
+            held.flush_after(0)
+        except Exception as error:
+            self._failure = error
+            super().stop()
 
 
 def land_topic(
@@ -149,12 +160,3 @@ def land_topic(
         raise ValueError(f"A stream's log in {bronze_path} would hide new files; use a new folder.")
     held = _HeldMessages(spark, bronze_path, unreadable_path, flush_rows)
     return Landing(start_batches(messages, held.add, bronze_path, trigger), held, flush_seconds)
-
-
-def _flush_in_time(query: StreamingQuery, held: _HeldMessages, flush_seconds: float) -> None:
-    try:
-        while not query.awaitTermination(timeout=1):
-            held.flush_after(flush_seconds)
-        held.flush_after(0)
-    finally:
-        query.stop()

@@ -130,7 +130,10 @@ def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def _last_layout(spark: SparkSession, path: str) -> _Layout:
-    batches = sorted(filter(str.isdecimal, storage.list_names(spark, path)), key=int, reverse=True)
+    names = list(filter(storage.is_visible, storage.list_names(spark, path)))
+    if not all(map(str.isdecimal, names)):
+        raise ValueError(f"{path} holds something else than the batches of a running table.")
+    batches = sorted(names, key=int, reverse=True)
     lists = (storage.read_json(spark, storage.join_path(path, name, _LIST)) for name in batches)
     last = next(filter(None, lists), None)
     return _Layout(**last) if last else _Layout(-1, [None] * shuffle_tasks(spark))

@@ -74,21 +74,26 @@ def _match_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     matches_path = storage.join_path(table_path, f"batch={batch_id}")
     if is_committed(spark, matches_path):
         return
+    days = _store_new_events(batch, batch_id, seen_path)
+    events = _seen_around(spark, seen_path, days)
+    old, new = events.where(f"batch_id < {batch_id}"), events.where(f"batch_id = {batch_id}")
+    write_committed(pair_events(events, new).union(pair_events(new, old)), matches_path)
+
+
+def _store_new_events(batch: DataFrame, batch_id: int, path: str) -> list[int]:
+    """File the events that no earlier batch had, in place of a failed attempt; return the days."""
     day = F.pmod(period_number("event.time_ms", DAY_MS), F.lit(_DAY_FOLDERS))
-    arrived = batch.distinct().persist()
-    days = [row[0] for row in arrived.select(day).distinct().collect()]
-    seen = _seen_around(spark, seen_path, days).where(F.col("batch_id") < batch_id).select("event")
-    new = arrived.join(seen, "event", "left_anti").persist()
+    number = F.lit(batch_id).cast("bigint")
+    arrived = batch.distinct().withColumn("day", day).persist()
     try:
-        filed = new.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": day})
-        filed = filed.withColumn("batch", F.col("batch_id")).hint("rebalance", "day")
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(seen_path, "overwrite", ["day", "batch"])
-        matches = pair_events(new.union(seen), new).union(pair_events(new, seen))
-        write_committed(matches, matches_path)
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        seen = _seen_around(batch.sparkSession, path, days).where(F.col("batch_id") < number)
+        new = arrived.join(seen, "event", "left_anti").hint("rebalance", "day")
+        writer = new.withColumns({"batch_id": number, "batch": number}).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
     finally:
-        new.unpersist()
         arrived.unpersist()
+    return days
 
 
 def _seen_around(spark: SparkSession, path: str, days: Iterable[int]) -> DataFrame:
