@@ -38,8 +38,8 @@ _STRICT_OPTIONS = {
 _END_MARK = secrets.token_hex(4)
 # The numbers that the parser respells: those with a fraction or an exponent, and negative zero.
 _RESPELLED_NUMBER = r"-?\d++[.eE][\d.eE+-]++|-0"
-# What the parser makes of them.
-_RESPELLING = r'\A(?:-?\d++\.|0\z|"-?Infinity")'
+# What the parser makes of them, and of containers.
+_RESPELLING = r'\A(?:-?\d++\.|0\z|"-?Infinity"|[\[{])'
 _UP_TO_NUMBER = rf'\G((?:{STRING}|[^"\d-]++|(?!{_RESPELLED_NUMBER})-?\d++)*+)({_RESPELLED_NUMBER})'
 # An empty container, a bracket, or all that lies between two brackets.
 _TOKEN = rf'[\[{{]\s*+[\]}}]|[\[\]{{}}]|(?:{STRING}|[^"\[\]{{}}]++)++'
@@ -129,8 +129,8 @@ def _is_respelled(text: Column, parsed: Column, path: str) -> Column:
     value, name = _field(parsed, path), path.rpartition(".")[2]
     was_number = text.rlike(rf'"{name}"\s*+:\s*+(?:{_RESPELLED_NUMBER})')
     # Only an escape of an ASCII letter or an underscore can spell the name in another way.
-    was_number |= text.rlike(r"\\u00[4-7]")
-    return value.rlike(r"\A[\[{]") | (value.rlike(_RESPELLING).eqNullSafe(True) & was_number)
+    may_be_so = was_number | value.rlike(r"\A[\[{]") | text.rlike(r"\\u00[4-7]")
+    return value.rlike(_RESPELLING).eqNullSafe(True) & may_be_so
 
 
 def _as_spelled(text: Column, parsed: Column, sql_type: str, paths: Sequence[str]) -> Column:
