@@ -4,4 +4,4 @@ Customer rows travel from CSV exports and message topics through bronze (raw JSO
 (typed, deduplicated Parquet) to gold figures and a churn model, with quality rules in between.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
