@@ -11,7 +11,7 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check silver against its thirteen rules, log the failures and return the stored report."""
     silver = Inputs(spark, data_dir).stored_silver()
     report = validation.validate(silver, run_folder(spark, "report"))
-    validation.log_failures(report.collect())
+    validation.log_findings(report.collect())
     return report.drop("parameters")
 
 
