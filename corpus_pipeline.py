@@ -31,14 +31,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, and drop what has no words left.
-
-    `n_chars`, if the documents have it, is counted anew.
-    """
-    cut = remove_repeats(docs)
-    if "n_chars" not in cut.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType))
+    """Cut out the passages that an earlier document has, and drop what has no words left."""
+    return remove_repeats(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import let
+from shoplake.functions.values import evaluate_once, let
 from shoplake.llm import documents
 from shoplake.llm.compact_windows import Matching
 from shoplake.llm.intervals import covered_length, merge_spans
@@ -73,14 +73,19 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     """The rows with their repeats cut out of `text`, each word with the white space behind it.
 
     The first document with a passage keeps it. A row that loses all its words is dropped, and one
-    without repeats is unchanged, a null text too. Rows that share an id get the same cuts.
+    without repeats is unchanged, a null text too. Rows that share an id get the same cuts. If there
+    is a column `n_chars`, it is counted anew for a text that was cut.
     """
+    text, is_whole = _without_spans(F.col("row.text"), F.col("spans")), F.isnull("spans")
+    cut = F.col("row").withField("text", F.col("rest"))
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
     rows = docs.select(documents.doc_id(), F.struct("*").alias("row"))
-    text = _without_spans(F.col("row.text"), F.col("spans"))
+    marked = rows.join(_by_document(find_repeats(docs, matching)), "doc_id", "left")
     return (
-        rows.join(_by_document(find_repeats(docs, matching)), "doc_id", "left")
-        .where(F.isnull("spans") | (text != ""))
-        .select(F.col("row").withField("text", text).alias("row"))
+        evaluate_once(marked, "rest", text)
+        .where(is_whole | (F.col("rest") != ""))
+        .select(F.when(is_whole, F.col("row")).otherwise(cut).alias("row"))
         .select("row.*")
     )
 
