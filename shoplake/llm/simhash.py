@@ -154,7 +154,7 @@ def _buckets(distinct: DataFrame, masks: list[int]) -> DataFrame:
     entries = distinct.withColumn("mask", F.explode(literal_array(masks, "long")))
     entries = entries.withColumn("segment", _segment(F.col("fingerprint")))
     parts = F.ceil(F.count("*") / _BUCKET_PART).alias("parts")
-    crowded = entries.groupBy(*key).agg(parts).where(F.col("parts") > 1)
+    crowded = store(entries.groupBy(*key).agg(parts).where(F.col("parts") > 1), "crowded")
     return (
         entries.join(crowded, key, "left")
         .groupBy(*key, F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
