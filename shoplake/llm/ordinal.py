@@ -4,6 +4,7 @@ See McCullagh, "Regression Models for Ordinal Data" (1980). All grades share one
 P(grade >= k) = sigmoid(score - threshold[k]) with rising thresholds, so tails never cross.
 """
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,9 +13,11 @@ import numpy as np
 
 from shoplake.llm.arrays import reduce_each
 
+log = logging.getLogger(__name__)
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
-_MAX_STEPS = 200
+_MAX_STEPS = 1_000
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 _SUFFICIENT_DECREASE = 1e-4
@@ -58,10 +61,14 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: floa
     if len(grades) < 2:
         return OrdinalModel(grades if len(grades) else np.zeros(1), np.zeros(0), np.zeros(width))
 
+    # What all rows have in common acts like the thresholds, and the search would crawl between the
+    # two. So it works with scores that are centred on the mean row.
+    mean_row = rows.transposed_times(np.full(len(ranks), 1 / len(ranks)), width)
+
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, spacing = np.split(parameters, [width])
         cuts = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
-        scores = rows.times(weights)
+        scores = rows.times(weights) - mean_row @ weights
         over, under = scores - cuts[ranks], cuts[ranks + 1] - scores
         # The probability between two cuts, as a product that stays exact far out in the tails.
         between = -np.expm1(-np.diff(cuts))[ranks]
@@ -69,17 +76,18 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: floa
         by_lower_cut = _sigmoid(-over) + (1 - between) / between
         by_upper_cut = -_sigmoid(-under) - (1 - between) / between
         by_threshold = np.bincount(ranks, by_lower_cut)[1:] + np.bincount(ranks, by_upper_cut)[:-1]
-        by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-        by_weights = rows.transposed_times(-by_lower_cut - by_upper_cut, width) + penalty * weights
+        by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(spacing[1:]))
+        by_score = -by_lower_cut - by_upper_cut
+        by_weights = rows.transposed_times(by_score - by_score.mean(), width) + penalty * weights
         return loss + penalty * weights @ weights / 2, np.append(by_weights, by_spacing)
 
     weights, spacing = np.split(_minimise(objective, np.zeros(width + len(grades) - 1)), [width])
-    return OrdinalModel(grades, _thresholds(spacing), weights)
+    return OrdinalModel(grades, _thresholds(spacing) + mean_row @ weights, weights)
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:
-    """From the first threshold and the logarithms of the gaps, which keeps them in order."""
-    return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
+    """From the first threshold and the gaps before softplus, which keeps them in order."""
+    return np.cumsum(np.append(spacing[0], np.logaddexp(0, spacing[1:])))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -101,7 +109,8 @@ def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
         gain = value - next_value
         point, value, gradient = point + step, next_value, next_gradient
         if gain <= _TOLERANCE * value:
-            break
+            return point
+    log.warning("The fit has not converged in %s steps.", _MAX_STEPS)
     return point
 
 
