@@ -62,7 +62,7 @@ def test_a_failed_gate_still_writes_its_report(spark, tmp_path, caplog):
         validation.enforce_quality(rows, str(tmp_path))
     assert [(rule.considered, rule.unexpected) for rule in raised.value.failures] == [(3, 2)]
     assert '"column": "customer_id"' in caplog.text
-    (file,) = tmp_path.glob("part-*")
+    (file,) = tmp_path.glob("v*/part-*")
     report = json.loads(file.read_text())
     assert len(report.pop("results")) == 13
     assert report == {"suite_name": "customers_silver_suite", "row_count": 3, "suite_passed": False}
