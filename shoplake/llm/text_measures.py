@@ -1,5 +1,8 @@
 """Counts that describe a text, from Spark's own functions and without a shuffle."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,16 +82,27 @@ def _repeated_words(words: Column) -> Column:
 
     window_count = F.size(words) - (REPEAT_WINDOW - 1)
     starts = F.sequence(F.lit(1), window_count)
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     windows = F.transform(starts, lambda at: F.struct(window(at).alias("words"), at.alias("start")))
     repeated_starts = let(F.sort_array(windows), _starts_of_equal_neighbours)
     return (
         F.when(window_count < 2, 0)
-        .when(_distinct(hashes) == window_count, 0)
+        .when(_distinct(_window_hashes(words)) == F.size(words), 0)
         .otherwise(let(repeated_starts, _words_covered))
     )
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word, cut short at the text's end, by doubling their width."""
+
+    def doubled(width: int) -> Callable[[Column], Column]:
+        return lambda hashes: F.zip_with(
+            hashes, F.slice(hashes, width + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b)
+        )
+
+    widths = (1 << level for level in range(REPEAT_WINDOW.bit_length() - 1))
+    return reduce(let, map(doubled, widths), words)
+
+
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def is_repeated(window: Column, i: Column) -> Column:
         before, after = F.get(windows, i - 1), F.get(windows, i + 1)
