@@ -15,12 +15,12 @@ from shoplake.ml.preprocessing import Preprocessing, TextFeature
 from shoplake.ml.registry import ModelRegistry, read_run_log
 from shoplake.ml.sql import LABELLED_ROWS, REQUEST_RECORDS
 from shoplake.plans.queries import promote_churn_model
-from shoplake.schemas import FEATURES, SILVER_KEY
+from shoplake.schemas import FEATURES, SILVER_KEY, SILVER_SCHEMA
 from shoplake.silver.sql import LIVE_CUSTOMERS, UPSERTED_SILVER
 from shoplake.streaming.queries import stream_churn_scores
 from shoplake.streaming.sql import LATEST_CUSTOMERS
 from tests.exact_model import ExactModel, area_under_curve, is_present, labels_of
-from tests.support import assert_rows, by_key, customer, frame, silver
+from tests.support import assert_rows, by_key, customer, frame, silver, write_rows
 
 RECORD_KEY = ("request_id", "record_no")
 STRENGTHS = (0.01, 0.1, 1)
@@ -258,9 +258,11 @@ def test_a_feature_may_have_any_number_of_categories(spark):
     ("feature", "value"),
     [("annual_income_usd", 1e9 - 1), ("annual_income_usd", 1e12), ("total_orders", 2**31 - 1)],
 )
-def test_one_extreme_row_does_not_end_the_fit_early(spark, large_sample, feature, value):
+def test_one_extreme_row_does_not_end_the_fit_early(spark, large_sample, tmp_path, feature, value):
     rows = [*large_sample.rows(LABELLED_ROWS), customer(0, churn=0, **{feature: value})]
-    exact, model = ExactModel(rows), ChurnModel.fit(labelled_rows(silver(spark, rows)))
+    write_rows(tmp_path / "silver.parquet", rows, SILVER_SCHEMA)
+    stored = labelled_rows(spark.read.parquet(str(tmp_path)))
+    exact, model = ExactModel(rows), ChurnModel.fit(stored)
     weights = np.array([model.intercept, *model.weights])
     assert model.converged
     assert exact.objective(weights) <= 1.0001 * exact.objective(exact.weights)
