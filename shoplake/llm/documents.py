@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.sources.scratch import materialize
+
+# So many ids or spans take about 140 MB in a join's lookup table.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 
 def doc_id() -> Column:
     """The document's id in 64 bits."""
@@ -29,6 +34,16 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
+def broadcast_if_few(rows: DataFrame, entries: int | None = None) -> DataFrame:
+    """Store rows that are to be joined to the documents, and broadcast them if they are few.
+
+    No text is then shuffled. Rows with arrays must say how many `entries` they hold in all.
+    """
+    stored = materialize(rows, "keys")
+    is_few = (stored.count() if entries is None else entries) <= MAX_BROADCAST_ENTRIES
+    return F.broadcast(stored) if is_few else stored
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` and `text_hash` are not among the rejected ones."""
     return _join_verdicts(docs, rejected, "left_anti").select("row.*")
@@ -65,4 +80,5 @@ def _text() -> Column:
 def _join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """Inside structs, a null id equals itself and no column of the documents can clash."""
     keyed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(verdicts.select(F.struct("doc_id", "text_hash").alias("key")), "key", how)
+    keys = broadcast_if_few(verdicts.select("doc_id", "text_hash"))
+    return keyed.join(keys.select(F.struct("doc_id", "text_hash").alias("key")), "key", how)

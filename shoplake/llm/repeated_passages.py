@@ -3,8 +3,8 @@
 1. Every text becomes compact windows, each the min-hash of a range of passages.
 2. A window collides with the first window of the corpus that has its min-hash. However many
    documents share a passage, each thus has one partner for it under each hash function.
-3. An interval join finds the passages that collide with the same stretch of one source under
-   enough functions. They are verified against an excerpt of the source.
+3. An interval join finds the passages that collide with one source under enough functions. They are
+   verified against an excerpt of that source.
 4. A passage may collide under most functions and yet match none of its partners, since those can
    be different documents that each hold only a part of it. Such passages are compared with each
    other by their exact content.
@@ -57,7 +57,7 @@ def report_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     return (
         docs.select(documents.doc_id(), "text")
         .join(_by_document(repeats), "doc_id", "left")
-        .join(sources.distinct(), "doc_id", "left")
+        .join(documents.broadcast_if_few(sources.distinct()), "doc_id", "left")
         .select(
             "doc_id",
             (F.isnotnull("spans") | F.isnotnull("is_source")).alias("has_repeats"),
@@ -122,9 +122,10 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching)
             lambda number: F.array_join(F.slice(words, page_start(number) + 1, size), " "),
         )
 
+    sources = documents.broadcast_if_few(candidates.select("source_id").distinct())
     pages = (
         texts.withColumnRenamed("doc_id", "source_id")
-        .join(candidates.select("source_id").distinct(), "source_id", "left_semi")
+        .join(sources, "source_id", "left_semi")
         .select("source_id", F.posexplode(let(documents.words_of(F.col("text")), pages_of)))
         .toDF("source_id", "page", "page_text")
     )
@@ -160,7 +161,9 @@ def _check(
             F.collect_list(F.when(~is_candidate, F.struct("start", "end"))).alias("suspects"),
         )
     )
-    joined = _as_bytes(texts).join(store(work, "excerpts"), "doc_id")
+    work = store(work, "excerpts")
+    concerned = texts.join(documents.broadcast_if_few(work.select("doc_id")), "doc_id", "left_semi")
+    joined = _as_bytes(concerned).join(work, "doc_id")
     checked = map_texts(joined, partial(check_passages, matching=matching), CHECKED_SCHEMA)
     return store(checked, "checked")
 
@@ -194,10 +197,11 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _by_document(repeats: DataFrame) -> DataFrame:
-    return repeats.groupBy("doc_id").agg(
+    merged = repeats.groupBy("doc_id").agg(
         merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
+    return documents.broadcast_if_few(merged, entries=repeats.count())
 
 
 def _without_spans(text: Column, spans: Column) -> Column:

@@ -65,6 +65,7 @@ def test_odd_items_in_odd_rows(cluster_like, block_bytes):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+@pytest.mark.usefixtures("cluster_like")
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(1, "a b"), (3, "A-b c"), (3, "b"), (None, "a b c"), (None, None), (1, "a b")]
     docs = corpus(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
