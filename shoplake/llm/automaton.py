@@ -15,6 +15,7 @@ from shoplake.llm.arrays import bounds_of, group, mix, stable_order
 END = 0
 
 _ROOT = 0
+_INDEX = np.int32
 _STRETCH_TOKENS = 128
 
 
@@ -46,17 +47,17 @@ class NGrams:
     """
 
     def __init__(self, tokens: np.ndarray, keys: np.ndarray, order: int):
-        self.tokens = tokens
+        self.tokens = tokens.astype(_INDEX)
         self.bounds = np.append(0, np.flatnonzero(tokens == END) + 1)
         self.token_bits = len(keys).bit_length()
-        root = np.full(len(keys), _ROOT)
-        self.levels = [Level(root, np.arange(len(keys)), root, keys, tokens)]
+        root = np.full(len(keys), _ROOT, _INDEX)
+        self.levels = [Level(root, np.arange(len(keys), dtype=_INDEX), root, keys, self.tokens)]
         while len(self.levels) < order:
             self.levels.append(self._extend(self.levels[-1]))
 
     def _extend(self, below: Level) -> Level:
         words = self.levels[0]
-        histories = np.roll(below.at, 1)
+        histories = np.roll(below.at, 1).astype(np.int64)
         histories[self.bounds[:-1]] = END if below is words else -1
         # Positions without a history sort last, as one group that is then left out.
         codes = histories << self.token_bits | self.tokens
@@ -65,10 +66,10 @@ class NGrams:
         codes, first, at = group(codes)
         at[no_history] = -1
         count = len(codes) - bool(len(no_history))
-        context = codes[:count] >> self.token_bits
-        token = codes[:count] - (context << self.token_bits)
+        context = (codes[:count] >> self.token_bits).astype(_INDEX)
+        token = (codes[:count] & (1 << self.token_bits) - 1).astype(_INDEX)
         keys = mix(below.keys[context], words.keys[token])
-        return Level(context, token, below.at[first[:count]], keys, at)
+        return Level(context, token, below.at[first[:count]], keys, at.astype(_INDEX))
 
 
 @dataclass(frozen=True)
@@ -91,24 +92,27 @@ class BackoffAutomaton:
         self._order = len(ngrams.levels)
         self._label_bits = ngrams.token_bits
         # The root comes first, and then the states of each level but the highest.
-        first_state = bounds_of([1, *(len(level.keys) for level in ngrams.levels)])
+        first_state = bounds_of([1, *(len(level.keys) for level in ngrams.levels)]).tolist()
+        first_arc = bounds_of([np.count_nonzero(weight.has_arc) for weight in weights])
+        states, arcs = first_state[self._order], first_arc[-1]
         self._start = first_state[1] + END if self._order > 1 else _ROOT
+        self._fallbacks, self._penalties = np.zeros(states, _INDEX), np.ones(states)
+        self._targets, self._weights = np.empty(arcs, _INDEX), np.empty(arcs)
+        # An arc is known by its state and its label, and they are in that order.
+        self._arcs = np.empty(arcs, np.int64)
 
-        arcs, failures = [], [([_ROOT], [1.0])]
         for length, (level, weight) in enumerate(zip(ngrams.levels, weights, strict=True), start=1):
-            sources = first_state[length - 1] + level.context
             targets = first_state[length - 1] + level.suffix
             if length < self._order:
-                failures.append((targets, weight.backoff))
-                targets = first_state[length] + np.arange(len(level.keys))
-            targets = np.where(level.token == END, self._start, targets)
-            parts = (sources << self._label_bits | level.token, targets, weight.probability)
-            present = np.flatnonzero(weight.has_arc)
-            arcs.append([part[present] for part in parts])
-        self._arcs, self._targets, self._weights = map(np.concatenate, zip(*arcs, strict=True))
-        self._fallbacks, self._penalties = map(np.concatenate, zip(*failures, strict=True))
-        sources = self._arcs >> self._label_bits
-        self._first_arc = bounds_of(np.bincount(sources, minlength=len(self._fallbacks)))
+                own = slice(first_state[length], first_state[length + 1])
+                self._fallbacks[own], self._penalties[own] = targets, weight.backoff
+                targets = np.arange(own.start, own.stop, dtype=_INDEX)
+            targets[level.token == END] = self._start
+            present, own = weight.has_arc, slice(first_arc[length - 1], first_arc[length])
+            sources = first_state[length - 1] + level.context[present].astype(np.int64)
+            self._arcs[own] = sources << self._label_bits | level.token[present]
+            self._targets[own], self._weights[own] = targets[present], weight.probability[present]
+        self._first_arc = bounds_of(np.bincount(self._arcs >> self._label_bits, minlength=states))
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """Read the tokens once from left to right, and return each one's log10 probability.
@@ -127,7 +131,7 @@ class BackoffAutomaton:
 
     def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Move each state over its label, in place, and return the weight of the arcs taken."""
-        wanted = states << self._label_bits | labels
+        wanted = states.astype(np.int64) << self._label_bits | labels
         # The root has an arc for every label, and most other states have one at most.
         arcs, is_root = self._first_arc[states], states == _ROOT
         several = np.flatnonzero((self._first_arc[states + 1] - arcs > 1) & ~is_root)

@@ -151,14 +151,14 @@ def _ask(block: _Block, length: int, order: int) -> pa.Table:
 
 def _score(block: _Block, totals: Sequence[Totals]) -> pa.Table:
     ngrams = block.ngrams(len(totals))
-    counted = [block.tally(ngrams, length) for length in range(1, len(totals) + 1)]
+    counted = (block.tally(ngrams, length) for length in range(1, len(totals) + 1))
     weights = _smooth(ngrams, counted, totals)
     tokens, bounds = ngrams.tokens, ngrams.bounds
     columns = {
         "doc_id": block.column("doc_id"),
         "held_out": block.column("held_out"),
         "n_tokens": np.diff(bounds),
-        "n_known": reduce_each((counted[0].counts > 0)[tokens], bounds),
+        "n_known": reduce_each((block.tally(ngrams, 1).counts > 0)[tokens], bounds),
         "train_tokens": np.full(len(bounds) - 1, totals[0]["occurrences"]),
         "base_score": reduce_each(np.log10(weights[0].probability)[tokens], bounds),
         "score": reduce_each(BackoffAutomaton(ngrams, weights).traverse(tokens), bounds),
@@ -167,14 +167,15 @@ def _score(block: _Block, totals: Sequence[Totals]) -> pa.Table:
 
 
 def _smooth(
-    ngrams: NGrams, counted: Sequence[tallies.Tally], totals: Sequence[Totals]
+    ngrams: NGrams, counted: Iterator[tallies.Tally], totals: Sequence[Totals]
 ) -> list[Weights]:
     """Each n-gram gives up a discount, which its context hands out by the next shorter model."""
     mass = totals[0]["occurrences"] + _PSEUDO_COUNT * (totals[0]["distinct"] + 1)
-    probability = (counted[0].counts + _PSEUDO_COUNT) / mass
+    below = next(counted)
+    probability = (below.counts + _PSEUDO_COUNT) / mass
     has_arc = np.ones(len(probability), bool)
     weights = []
-    for level, below, own, total in zip(ngrams.levels[1:], counted, counted[1:], totals[1:]):
+    for level, own, total in zip(ngrams.levels[1:], counted, totals[1:], strict=True):
         # The leave-one-out estimate, kept strictly between 0 and 1 for the smallest corpora.
         discount = (total["seen_once"] + 1) / (total["seen_once"] + 2 * total["seen_twice"] + 2)
         context_counts = np.maximum(below.counts, 1)
@@ -182,5 +183,5 @@ def _smooth(
         weights.append(Weights(has_arc, probability, backoff))
         kept = np.maximum(own.counts - discount, 0) / context_counts[level.context]
         probability = kept + backoff[level.context] * probability[level.suffix]
-        has_arc = own.counts > 0
+        below, has_arc = own, own.counts > 0
     return [*weights, Weights(has_arc, probability, backoff=np.ones(0))]

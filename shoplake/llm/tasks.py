@@ -24,7 +24,10 @@ SLICE_BYTES = 2 << 20
 
 _PACKAGE = __name__.partition(".")[0]
 _PACKAGE_ARCHIVE = f"{_PACKAGE}-tasks.zip"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def map_batches(
@@ -57,13 +60,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Spark would keep them until some garbage collection, so that the steps of an operator would
     need the sum of their disk space and not just the most.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    session = rows.sparkSession.conf
+    before = {name: session.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            session.set(name, value)
         return materialize(rows, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            session.set(name, value)
 
 
 def ship_package(spark: SparkSession) -> None:
