@@ -1,12 +1,14 @@
 """Token ids from a `tokenizers` file, for batches of texts."""
 
 import os
-from array import array
+import re
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,11 +17,14 @@ from shoplake.llm.words import hash_words, split_words
 from shoplake.sources import storage
 
 ID_TYPE = np.dtype("<u4")
+# The ids of several texts end to end, and the bounds between them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 # A remembered word takes about 40 bytes. Beyond this many, all are forgotten.
 _MAX_WORDS = 2_500_000
-_TEXTS_AT_ONCE = 200
-_SPACING_PROBE = "One two,  three\n\nfour\t5."
+_WORDS_AT_ONCE = 200
+_CLOSING_PUNCTUATION, _SET_OFF = r"([a-z])([.,;:!?]+)$", r"\1 \2"
+_PROBE = "One two,  three:\n\nfour\t5. six. seven?!"
 
 
 def read_tokenizer(spark: SparkSession, file: str) -> str:
@@ -33,23 +38,21 @@ def read_tokenizer(spark: SparkSession, file: str) -> str:
 class TextEncoder:
     """Gives the ids of the `tokenizers` library, without truncation, padding or added tokens.
 
-    A tokenizer that drops white space encodes each word on its own. The library is then asked only
-    about words that have not been seen lately, which is several times faster.
+    A tokenizer that drops white space and sets punctuation off encodes each word on its own. The
+    library is then asked only about words not seen before, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         self._forget()
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the UTF-8 texts end to end, and the bounds between them."""
-        if not self._drops_white_space:
+    def encode(self, texts: Sequence[bytes]) -> Encoded:
+        """The ids of the UTF-8 texts."""
+        if not self._goes_by_word:
             return self._ask_library([text.decode() for text in texts])
-        words = split_words(texts, lower=False)
-        numbers = self._remember(words.vocabulary)
-        starts = self._bounds[numbers]
-        lengths = (self._bounds[numbers + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        if len(self._hashes) > _MAX_WORDS:
+            self._forget()
+        return self._encode_by_word(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -61,36 +64,65 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        ids, bounds = self._ask_library([_SPACING_PROBE, *_SPACING_PROBE.split()])
+    def _goes_by_word(self) -> bool:
+        words = (re.sub(_CLOSING_PUNCTUATION, _SET_OFF, word) for word in _PROBE.split())
+        ids, bounds = self._ask_library([_PROBE, *" ".join(words).split()])
         return np.array_equal(*np.split(ids, [bounds[1]]))
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token has the model's end-of-word suffix."""
+        vocabulary = self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
     def _forget(self) -> None:
-        """Words are numbered as they come, and found by their sorted 64-bit hashes."""
-        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._ids, self._bounds = np.zeros(0, ID_TYPE), bounds_of([])
+        """Words are numbered as they come, and found by their sorted 64-bit hashes.
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The number of each of the distinct words, once the new ones have been encoded."""
-        if len(self._hashes) > _MAX_WORDS:
-            self._forget()
-        hashes, first, index = group(hash_words(words))
+        The first one is the empty word, under the highest hash, so that every search ends in range.
+        """
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._ids, self._bounds = np.zeros(0, ID_TYPE), bounds_of([0])
+
+    def _encode_by_word(self, texts: Sequence[bytes]) -> Encoded:
+        words = split_words(texts, lower=False)
+        hashes, first, index = group(hash_words(words.vocabulary))
+        is_new = self._hashes[np.searchsorted(self._hashes, hashes)] != hashes
+        if is_new.any():
+            self._learn(hashes[is_new], words.vocabulary.take(first[is_new]).cast(pa.string()))
+        numbers = self._numbers[np.searchsorted(self._hashes, hashes)][index]
+        starts = self._bounds[numbers]
+        lengths = (self._bounds[numbers + 1] - starts)[words.codes]
+        return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
+        """Remember the ids of new words. One with closing punctuation is two that may be known."""
+        spaced = pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, _SET_OFF)
+        is_two, is_plain = map(np.asarray, (pc.not_equal(spaced, words), pc.utf8_is_alpha(words)))
+        parts = [self._encode_by_word(spaced.filter(is_two).cast(pa.binary()).to_pylist())]
+        order = [np.flatnonzero(kind) for kind in (is_two, is_plain, ~is_two & ~is_plain)]
+        for chosen, encode in ((order[1], self._ask_as_one_text), (order[2], self._ask_library)):
+            texts = words.take(chosen).to_numpy(zero_copy_only=False).tolist()
+            starts = range(0, len(texts), _WORDS_AT_ONCE)
+            parts += [encode(texts[start : start + _WORDS_AT_ONCE]) for start in starts]
+
+        numbers = len(self._hashes) + np.argsort(np.concatenate(order))
         places = np.searchsorted(self._hashes, hashes)
-        is_new = np.append(self._hashes, np.uint64(0))[places] != hashes
-        ids, bounds = self._ask_library(words.take(first[is_new]).cast(pa.string()).to_pylist())
-        numbers = len(self._hashes) + np.cumsum(is_new) - 1
-        numbers[~is_new] = self._numbers[places[~is_new]]
-        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
-        self._numbers = np.insert(self._numbers, places[is_new], numbers[is_new])
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
-        self._ids = np.append(self._ids, ids)
-        return numbers[index]
-
-    def _ask_library(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = array("I"), []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                lengths.append(len(encoding))
-        return np.array(ids, ID_TYPE), bounds_of(lengths)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._numbers = np.insert(self._numbers, places, numbers)
+        lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
+
+    def _ask_as_one_text(self, words: Sequence[str]) -> Encoded:
+        """That halves the cost, and holds if the ids show exactly one end for each word."""
+        ids, _ = self._ask_library([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._ask_library(words)
+
+    def _ask_library(self, texts: Sequence[str]) -> Encoded:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        return np.fromiter(ids, ID_TYPE), bounds_of(list(map(len, encodings)))

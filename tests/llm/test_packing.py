@@ -1,6 +1,7 @@
 """Packing, as an exact round trip from texts to sequences and back to ids."""
 
 import os
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby
@@ -85,5 +86,16 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     assert found == [ids[:-1] for ids in library_ids(ODD_TEXTS * 2)]
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    draw = random.Random(1)
+    parts = [*"    \n..,!''asttAİΣé1字ǅ", "\u0301", "\u00a0", "\u0958", "<|endoftext|>", "word"]
+    texts = ["".join(draw.choices(parts, k=n % 40)) for n in range(6_000)]
+    definition = Path(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER).read_text()
+    encoder = token_ids.TextEncoder(definition)
+    for some in (texts[:3_000], texts[2_000:]):
+        ids, bounds = encoder.encode([text.encode() for text in some])
+        assert [[*own, END_ID] for own in np.split(ids, bounds[1:-1])] == library_ids(some)
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack_documents(corpus(spark, []), PACKING_TOKENIZER, END_ID).collect() == []
