@@ -34,13 +34,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def broadcast_if_few(rows: DataFrame, entries: int | None = None) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, entries: str = "1") -> DataFrame:
     """Store rows that are to be joined to the documents, and broadcast them if they are few.
 
-    No text is then shuffled. Rows with arrays must say how many `entries` they hold in all.
+    No text is then shuffled. `entries` is SQL for the number that one row holds.
     """
     stored = materialize(rows, "keys")
-    is_few = (stored.count() if entries is None else entries) <= MAX_BROADCAST_ENTRIES
+    is_few = (stored.selectExpr(f"sum({entries})").first()[0] or 0) <= MAX_BROADCAST_ENTRIES
     return F.broadcast(stored) if is_few else stored
 
 

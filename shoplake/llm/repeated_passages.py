@@ -175,8 +175,9 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
         .where(F.col("first.doc_id") < F.col("last_id"))
     )
+    # Adaptive execution can split the join's hot passages only once the aggregate is out of it.
     repeated = (
-        passages.join(firsts, content)
+        passages.join(store(firsts, "firsts"), content)
         .where(F.col("doc_id") > F.col("first.doc_id"))
         .select(
             "doc_id",
@@ -201,7 +202,7 @@ def _by_document(repeats: DataFrame) -> DataFrame:
         merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
-    return documents.broadcast_if_few(merged, entries=repeats.count())
+    return documents.broadcast_if_few(merged, entries="size(spans) + size(source_ids)")
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
