@@ -10,6 +10,7 @@ from shoplake.llm.words import split_words
 
 CHECKED_SCHEMA = """
     doc_id long,
+    text_hash long,
     matches array<struct<
         start: long, end: long, source_id: long, source_start: long, similarity: double
     >>,
@@ -63,7 +64,8 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
         first_shingle=passages.shingles[places].view(np.int64),
         all_shingles=passages.digests(places).view(np.int64),
     )
-    return {"doc_id": batch["doc_id"], "matches": matches, "unsettled": unsettled}
+    carried = {name: batch[name] for name in ("doc_id", "text_hash")}
+    return carried | {"matches": matches, "unsettled": unsettled}
 
 
 class _Ranges:

@@ -29,34 +29,36 @@ from shoplake.sources.scratch import without_leftovers
 
 # Sources are handed out in pages, so that a long one is not copied whole to every candidate.
 _PAGE_WORDS = 512
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The stretches of words whose every passage nearly repeats one of an earlier document.
 
-    Returns doc_id, the words from `start` up to but without `end`, `source_id`, `source_start` and
-    the lowest `similarity` of its passages. Stretches of one document may overlap.
+    Returns doc_id, text_hash, the words from `start` up to but without `end`, `source_id`,
+    `source_start` and the lowest `similarity` of its passages. Stretches of one text may overlap.
 
     Words are runs between ASCII white space, with A-Z lower-cased. A text shorter than a passage
     has no repeats. Repeats within a document or between rows of one id do not count, and rows
-    without an id take no part.
+    without an id take no part. Rows that share an id are each verified by their own text.
     """
-    texts = docs.select(documents.doc_id(), documents.valid_text()).dropna()
+    texts = docs.select(documents.doc_id(), documents.text_hash(), documents.valid_text())
+    texts = texts.where(F.isnotnull("doc_id"))
     return without_leftovers(docs.sparkSession, partial(_search, texts, matching))
 
 
 def report_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for every row: what it repeats, and its text without that.
 
-    The columns are doc_id, `has_repeats` (it repeats another document or is a source for one),
+    The columns are doc_id, `has_repeats` (it repeats a document, or one repeats its id's text),
     `n_removed_words`, the merged `spans` of those words, their `source_ids`, and `text`.
     """
     repeats = find_repeats(docs, matching)
     sources = repeats.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source"))
     spans = F.coalesce("spans", F.array())
     return (
-        docs.select(documents.doc_id(), "text")
-        .join(_by_document(repeats), "doc_id", "left")
+        docs.select(documents.doc_id(), documents.text_hash(), "text")
+        .join(_by_text(repeats), _TEXT_KEY, "left")
         .join(documents.broadcast_if_few(sources.distinct()), "doc_id", "left")
         .select(
             "doc_id",
@@ -73,15 +75,15 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     """The rows with their repeats cut out of `text`, each word with the white space behind it.
 
     The first document with a passage keeps it. A row that loses all its words is dropped, and one
-    without repeats is unchanged, a null text too. Rows that share an id get the same cuts. If there
+    without repeats is unchanged, a null text too, even if another row with its id is cut. If there
     is a column `n_chars`, it is counted anew for a text that was cut.
     """
     text, is_whole = _without_spans(F.col("row.text"), F.col("spans")), F.isnull("spans")
     cut = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
-    rows = docs.select(documents.doc_id(), F.struct("*").alias("row"))
-    marked = rows.join(_by_document(find_repeats(docs, matching)), "doc_id", "left")
+    rows = docs.select(documents.doc_id(), documents.text_hash(), F.struct("*").alias("row"))
+    marked = rows.join(_by_text(find_repeats(docs, matching)), _TEXT_KEY, "left")
     return (
         evaluate_once(marked, "rest", text)
         .where(is_whole | (F.col("rest") != ""))
@@ -91,12 +93,12 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 
 
 def _search(texts: DataFrame, matching: Matching) -> DataFrame:
-    collide = partial(colliding_passages, _as_bytes(texts), matching)
+    collide = partial(colliding_passages, _as_bytes(texts.drop("text_hash")), matching)
     ranges = without_leftovers(texts.sparkSession, collide)
     candidates, suspects = ranges.where("source_id IS NOT NULL"), ranges.where("source_id IS NULL")
     checked = _check(texts, _with_excerpts(candidates, texts, matching), suspects, matching)
-    unsettled = checked.select("doc_id", F.inline("unsettled"))
-    verified = checked.select("doc_id", F.inline("matches"))
+    unsettled = checked.select(*_TEXT_KEY, F.inline("unsettled"))
+    verified = checked.select(*_TEXT_KEY, F.inline("matches"))
     return store(verified.unionByName(_verbatim_repeats(unsettled, matching)), "repeats")
 
 
@@ -180,7 +182,7 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
         passages.join(store(firsts, "firsts"), content)
         .where(F.col("doc_id") > F.col("first.doc_id"))
         .select(
-            "doc_id",
+            *_TEXT_KEY,
             F.col("first.doc_id").alias("source_id"),
             (F.col("first.start") - F.col("start")).alias("shift"),
             "start",
@@ -189,7 +191,7 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
     )
     alignment = {"source_start": F.col("start") + F.col("shift"), "similarity": F.lit(1.0)}
     return (
-        repeated.groupBy("doc_id", "source_id", "shift")
+        repeated.groupBy(*_TEXT_KEY, "source_id", "shift")
         .agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
         .select("*", F.inline("spans"))
         .withColumns(alignment)
@@ -197,8 +199,8 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _by_document(repeats: DataFrame) -> DataFrame:
-    merged = repeats.groupBy("doc_id").agg(
+def _by_text(repeats: DataFrame) -> DataFrame:
+    merged = repeats.groupBy(*_TEXT_KEY).agg(
         merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )

@@ -132,8 +132,9 @@ def test_odd_rows_and_an_empty_table_pass_unchanged(spark):
     assert report_repeats(corpus(spark, [])).collect() == []
 
 
-def test_rows_that_share_an_id_get_the_same_cuts(spark):
-    passage = random_text(1, 60)
-    rows = [(1, passage), (2, f"own {passage}"), (2, f"own {passage}"), (2, "own"), (2, None)]
-    expected = [(1, passage), (2, "own "), (2, "own "), (2, "own")]
-    assert_rows(ids_and_texts(remove_repeats(corpus(spark, rows))), expected)
+def test_rows_that_share_an_id_each_lose_only_their_own_repeats(spark):
+    passage, other = random_text(1, 60), random_text(2, 70)
+    untouched = [(1, passage), (1, other), (2, random_text(3, 90)), (2, "own"), (2, None)]
+    copies = [(2, f"own {passage}"), (2, f"own {passage}"), (2, f"{other} and its own end")]
+    expected = [*untouched, (2, "own "), (2, "own "), (2, "and its own end")]
+    assert_rows(ids_and_texts(remove_repeats(corpus(spark, untouched + copies))), expected)
