@@ -44,7 +44,7 @@ def find_contamination(
 
     Returns doc_id, text_hash, n_words, `spans` of the words inside any occurrence (from `start`,
     up to but without `end`), their number `n_hit`, and `item_ids`: the distinct ids, sorted as
-    strings, of the items that occur. Repeated rows give one row.
+    strings, of the items that occur. Every row gives one row, a repeated one too.
 
     Null and empty texts have no words, on either side. An item without an id marks words like any
     other, but is not listed.
@@ -55,15 +55,7 @@ def find_contamination(
         index = docs.sparkSession.sparkContext.broadcast(_BenchmarkIndex(items, window_words))
         passes.append(store(map_texts(texts, partial(_search, index=index), _FINDINGS), "findings"))
         index.destroy()
-    return (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(
-            merge_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        )
-        .withColumn("n_hit", covered_length(F.col("spans")))
-    )
+    return _merge_passes(passes).withColumn("n_hit", covered_length(F.col("spans")))
 
 
 def drop_contaminated(
@@ -125,6 +117,23 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
 
 
+def _merge_passes(passes: list[DataFrame]) -> DataFrame:
+    """Each pass has every row, so the first one's rows take the hits of all."""
+    key = F.struct("doc_id", "text_hash").alias("key")
+    hits = (
+        reduce(DataFrame.unionByName, passes)
+        .where(F.size("spans") > 0)
+        .groupBy(key)
+        .agg(
+            merge_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
+    )
+    rows = passes[0].select(key, "n_words").join(store(hits, "hits"), "key", "left")
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
+    return rows.select("key.*", "n_words", *lists)
+
+
 def _search(batch: pa.RecordBatch, index: Broadcast) -> Columns:
     benchmark: _BenchmarkIndex = index.value
     words = split_words(batch["text"].to_pylist(), _SEPARATORS)

@@ -61,7 +61,7 @@ def test_odd_items_in_odd_rows(cluster_like, block_bytes):
     rows = [*odd_rows(), *((60 + n, random_text(n, 8 * n, 2)) for n in range(12))]
     docs, benchmark = corpus(cluster_like, rows), corpus(cluster_like, items, ITEMS)
     found = find_contamination(docs, benchmark, block_bytes=block_bytes)
-    expected = [(doc_id, *findings(text, items)) for doc_id, text in set(rows)]
+    expected = [(doc_id, *findings(text, items)) for doc_id, text in rows]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
