@@ -23,7 +23,7 @@ WINDOW_SCHEMA = """
 
 @dataclass(frozen=True)
 class Matching:
-    """When two passages of `passage_words` are near duplicates, and how they are searched for.
+    """When two passages of `passage_words` or more are near duplicates, and how they are found.
 
     They are if the Jaccard similarity of their sets of word shingles is at least `similarity`.
     They are compared if `min_shared` of their `hashes` min-hashes agree. With the defaults, that

@@ -1,10 +1,13 @@
 """Comparing candidate passages with the excerpts of their sources, shingle by shingle."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from shoplake.llm.arrays import bounds_of, changes, owners, ranges, reduce_each, struct_lists
 from shoplake.llm.compact_windows import Matching, shingle_hashes
+from shoplake.llm.long_passages import Stretch, similar_passages
 from shoplake.llm.tasks import Columns
 from shoplake.llm.words import split_words
 
@@ -12,7 +15,8 @@ CHECKED_SCHEMA = """
     doc_id long,
     text_hash long,
     matches array<struct<
-        start: long, end: long, source_id: long, source_start: long, similarity: double
+        start: long, end: long, source_id: long, source_start: long, source_end: long,
+        similarity: double, as_whole: boolean
     >>,
     unsettled array<struct<start: long, first_shingle: long, all_shingles: long>>
 """
@@ -26,7 +30,8 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
     Both hold ranges of passage starts. A candidate also has its `source_id`, the `shift` from its
     own word positions to the source's, and the `excerpt` of the source from word `excerpt_start`.
     Passages that match one after another become one match, with their lowest similarity. A match
-    only settles a passage if every equal passage is sure to have the same candidate.
+    only settles a passage if every equal passage is sure to have the same candidate. Where words
+    are left over, the longer passages in the candidates' ranges are verified `as_whole`.
     """
     candidates, suspects = _Ranges(batch["candidates"]), _Ranges(batch["suspects"])
     passages = _Passages([*batch["text"].to_pylist(), *candidates.field("excerpt")], matching)
@@ -40,15 +45,24 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
     is_new_run = changes(pairs[matched]) | changes(matched - np.arange(len(matched)))
     run_bounds = np.append(np.flatnonzero(is_new_run), len(matched))
     first, last = matched[run_bounds[:-1]], matched[run_bounds[1:] - 1]
-    matches = struct_lists(
-        texts[first],
-        len(batch),
-        start=starts[first],
-        end=starts[last] + matching.passage_words,
-        source_id=candidates.field("source_id")[pairs[first]],
-        source_start=source_starts[first],
-        similarity=reduce_each(similarity[matched], run_bounds, np.minimum),
-    )
+    found = {
+        "text": texts[first],
+        "start": starts[first],
+        "end": starts[last] + matching.passage_words,
+        "source_id": candidates.field("source_id")[pairs[first]],
+        "source_start": source_starts[first],
+        "source_end": source_starts[last] + matching.passage_words,
+        "similarity": reduce_each(similarity[matched], run_bounds, np.minimum),
+        "as_whole": np.zeros(len(first), bool),
+    }
+    is_open = np.ones(len(passages.shingles), bool)
+    cut_from = passages.bounds[found["text"]] + found["start"]
+    is_open[ranges(cut_from, found["end"] - found["start"])] = False
+    if longer := list(_long_matches(candidates, passages, len(batch), is_open, matching)):
+        found = {name: np.append(found[name], [row[name] for row in longer]) for name in found}
+    order = np.argsort(found["text"], kind="stable")
+    found = {name: column[order] for name, column in found.items()}
+    matches = struct_lists(found.pop("text"), len(batch), **found)
 
     is_unsettled = np.zeros(len(passages.shingles), bool)
     suspect, suspect_starts = suspects.each_start()
@@ -100,6 +114,11 @@ class _Passages:
         """The places of those passages that lie inside their text."""
         return (self.bounds[texts] + starts)[self._exist(texts, starts)]
 
+    def shingles_of(self, text: int) -> np.ndarray:
+        """All shingles of one text."""
+        first, end = self.bounds[text : text + 2]
+        return self.shingles[first : max(first, end - self._matching.shingle_words + 1)]
+
     def digests(self, places: np.ndarray) -> np.ndarray:
         """A hash of each passage's shingles."""
         return self._sums[places + self._matching.passage_shingles] - self._sums[places]
@@ -139,5 +158,38 @@ class _Passages:
         return (_distinct_counts(first) + _distinct_counts(second) - either) / either
 
 
+def _long_matches(
+    candidates: _Ranges, passages: _Passages, n_texts: int, is_open: np.ndarray, matching: Matching
+) -> Iterator[dict]:
+    starts, ends, shifts, source_ids = map(candidates.field, ("start", "end", "shift", "source_id"))
+    for parts, source in _joined_excerpts(candidates, passages, n_texts):
+        text = candidates.texts[parts[0]]
+        start = max(0, min(starts[parts]) - matching.shingle_words)
+        end = max(ends[parts]) + matching.passage_words
+        own = Stretch(start, passages.shingles_of(text)[start:end])
+        words = is_open[passages.bounds[text] + start :][: end - start + matching.shingle_words]
+        for match in similar_passages(own, source, shifts[parts], words, matching):
+            yield match | {"text": text, "source_id": source_ids[parts[0]]}
+
+
+def _joined_excerpts(
+    candidates: _Ranges, passages: _Passages, n_texts: int
+) -> Iterator[tuple[list[int], Stretch]]:
+    """Put together again what pages and shifts have parted: the candidates, and their excerpt."""
+    keys = (candidates.texts, *map(candidates.field, ("source_id", "source_hash", "excerpt_start")))
+    in_order = sorted(zip(*(key.tolist() for key in keys), range(len(candidates.texts))))
+    parts, pieces, current, first, end = [], [], None, 0, 0
+    for *pair, start, part in in_order:
+        if pair != current or start > end:
+            if parts:
+                yield parts, Stretch(first, np.concatenate(pieces))
+            parts, pieces, current, first, end = [], [], pair, start, start
+        parts.append(part)
+        pieces.append(passages.shingles_of(n_texts + part)[end - start :])
+        end += len(pieces[-1])
+    if parts:
+        yield parts, Stretch(first, np.concatenate(pieces))
+
+
 def _distinct_counts(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)

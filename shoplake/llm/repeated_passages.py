@@ -4,7 +4,8 @@
 2. A window collides with the first window of the corpus that has its min-hash. However many
    documents share a passage, each thus has one partner for it under each hash function.
 3. An interval join finds the passages that collide with one source under enough functions. They are
-   verified against an excerpt of that source.
+   verified against an excerpt of that source, and where they fail, so are the longer passages
+   that they make up.
 4. A passage may collide under most functions and yet match none of its partners, since those can
    be different documents that each hold only a part of it. Such passages are compared with each
    other by their exact content.
@@ -33,10 +34,12 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The stretches of words whose every passage nearly repeats one of an earlier document.
+    """The stretches of words that nearly repeat an earlier document, of a passage's length or more.
 
     Returns doc_id, text_hash, the words from `start` up to but without `end`, `source_id`,
-    `source_start` and the lowest `similarity` of its passages. Stretches of one text may overlap.
+    `source_start`, `source_end` and `similarity`. That is the whole stretch's if it matches
+    `as_whole`, and otherwise the lowest of its shortest passages, all of which match. Stretches of
+    one text may overlap.
 
     Words are runs between ASCII white space, with A-Z lower-cased. A text shorter than a passage
     has no repeats. Repeats within a document or between rows of one id do not count, and rows
@@ -125,11 +128,12 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching)
         )
 
     sources = documents.broadcast_if_few(candidates.select("source_id").distinct())
+    each_page = F.posexplode(let(documents.words_of(F.col("text")), pages_of))
     pages = (
         texts.withColumnRenamed("doc_id", "source_id")
         .join(sources, "source_id", "left_semi")
-        .select("source_id", F.posexplode(let(documents.words_of(F.col("text")), pages_of)))
-        .toDF("source_id", "page", "page_text")
+        .select("source_id", "text_hash", each_page)
+        .toDF("source_id", "source_hash", "page", "page_text")
     )
     touched = F.sequence(page_of(F.col("start") + shift), page_of(F.col("end") - 1 + shift))
     on_page = {
@@ -189,7 +193,8 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
             (F.col("start") + matching.passage_words).alias("end"),
         )
     )
-    alignment = {"source_start": F.col("start") + F.col("shift"), "similarity": F.lit(1.0)}
+    alignment = {f"source_{side}": F.col(side) + F.col("shift") for side in ("start", "end")}
+    alignment |= {"similarity": F.lit(1.0), "as_whole": F.lit(False)}
     return (
         repeated.groupBy(*_TEXT_KEY, "source_id", "shift")
         .agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))

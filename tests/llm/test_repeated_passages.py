@@ -47,7 +47,13 @@ def assert_complete_and_true(repeats: list, rows: list[tuple]) -> set[tuple]:
     for row in repeats:
         own = words[row.doc_id][row.start : row.end]
         source = words[row.source_id][row.source_start :]
-        lowest = min(jaccard(own[i : i + 50], source[i : i + 50]) for i in range(len(own) - 49))
+        if row.as_whole:
+            source = source[: row.source_end - row.source_start]
+            assert len(own) >= 50 and own[:5] == source[:5] and own[-5:] == source[-5:]
+            lowest = jaccard(own, source)
+        else:
+            starts = range(len(own) - 49)
+            lowest = min(jaccard(own[i : i + 50], source[i : i + 50]) for i in starts)
         assert row.source_id < row.doc_id
         assert row.similarity == pytest.approx(lowest) and lowest >= 0.8
     return found
@@ -102,6 +108,23 @@ def test_a_changed_added_or_missing_word_hides_no_passage(spark):
     assert [row.doc_id for row in report if not row.has_repeats] == [200]
 
 
+def test_a_long_passage_matches_as_a_whole_where_its_shortest_ones_fail(spark):
+    rows, expected = [], set()
+    # The passage moves across the end of its source's first page.
+    for number in range(24):
+        words = random_words(number, 80)
+        edited = words[:39] + ["new", "other", "words"][: 1 + number % 3] + words[41:]
+        assert jaccard(words, edited) >= 0.8
+        source = random_words(100 + number, 440 + 4 * number) + words + ["source"]
+        copy = random_words(200 + number, 30) + edited + random_words(300 + number, 30)
+        rows += [(number, " ".join(source)), (100 + number, " ".join(copy))]
+        expected |= {(100 + number, 30 + at) for at in range(len(edited))}
+    too_far = words[:37] + random_words(400, 6) + words[43:]
+    assert jaccard(words, too_far) < 0.8
+    rows.append((200, " ".join(too_far)))
+    assert assert_complete_and_true(find_repeats(corpus(spark, rows)).collect(), rows) == expected
+
+
 def test_tangled_copies_lose_no_verbatim_repeat_and_every_match_is_true(cluster_like):
     draw, base, rows = random.Random(5), random_words(0, 1_500), []
     # Short fragments come first, and so lead most min-hashes without matching anything.
