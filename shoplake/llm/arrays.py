@@ -36,6 +36,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Intervals in the order of their starts, with those that overlap made one."""
+    reached, is_first = np.maximum.accumulate(ends), np.ones(len(starts), bool)
+    is_first[1:] = starts[1:] >= reached[:-1]
+    return starts[is_first], reached[np.roll(is_first, -1)]
+
+
 def reduce_each(values: np.ndarray, bounds: np.ndarray, fold: np.ufunc = np.add) -> np.ndarray:
     """The sum, or another fold, of each sequence; zero for an empty one."""
     filled = np.diff(bounds) > 0
@@ -99,6 +106,11 @@ def binary_column(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each sequence as one binary value."""
+    return binary_column(values.view(np.uint8), bounds * values.itemsize).cast(pa.binary())
+
+
 def joined_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a binary column, end to end."""
     values = pa.chunked_array(column).cast(pa.large_binary()).combine_chunks()

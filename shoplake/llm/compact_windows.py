@@ -60,24 +60,29 @@ def compact_windows(batch: pa.RecordBatch, matching: Matching) -> Columns:
     """
     words = split_words(batch["text"].to_pylist())
     shingles = shingle_hashes(words, matching.shingle_words)
-    text_of = owners(words.bounds)
+    min_hashes, texts, anchors, starts, ends = windows_of(shingles, words.bounds, matching)
+    extents = {"anchor": anchors, "lead": anchors - starts, "length": ends - starts}
+    by_text = struct_lists(texts, len(batch), min_hash=min_hashes, **extents)
+    return {"doc_id": batch["doc_id"], "windows": by_text}
+
+
+def windows_of(shingles: np.ndarray, bounds: np.ndarray, matching: Matching) -> np.ndarray:
+    """Min-hash, text, anchor, start and end of the windows of texts with a shingle at each word."""
+    text_of, counts = owners(bounds), np.diff(bounds)
     span = matching.passage_shingles
     found = []
     for multiplier in mix(np.arange(1, matching.hashes + 1)) | 1:
         hashed = shingles * multiplier
         nodes, left, right = _wide_subtrees((hashed >> 32).astype(np.uint32), span)
         texts = text_of[nodes]
-        anchors = nodes - words.bounds[texts]
+        anchors = nodes - bounds[texts]
         starts = np.maximum(anchors - left, 0)
-        last_starts = words.counts[texts] - matching.passage_words
+        last_starts = counts[texts] - matching.passage_words
         ends = np.minimum(anchors + right + 1 - span, last_starts) + 1
         windows = np.stack([hashed[nodes].view(np.int64), texts, anchors, starts, ends])
         found.append(_join_neighbours(*windows.compress(starts < ends, axis=1)))
     windows = np.concatenate(found, axis=1)
-    min_hashes, texts, anchors, starts, ends = windows.take(stable_order(windows[1]), axis=1)
-    extents = {"anchor": anchors, "lead": anchors - starts, "length": ends - starts}
-    by_text = struct_lists(texts, len(batch), min_hash=min_hashes, **extents)
-    return {"doc_id": batch["doc_id"], "windows": by_text}
+    return windows.take(stable_order(windows[1]), axis=1)
 
 
 def _join_neighbours(

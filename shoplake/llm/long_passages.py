@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shoplake.llm.arrays import bounds_of, changes, group
+from shoplake.llm.arrays import bounds_of, changes, group, stable_order
 from shoplake.llm.compact_windows import Matching
 
 
@@ -30,44 +30,89 @@ def similar_passages(
     own word positions to the source's tell which of them are meant.
     """
     span, tail = matching.passage_shingles, matching.shingle_words - 1
-    mine, theirs = own.shingles.tolist(), source.shingles.tolist()
-    shared = np.flatnonzero(list(map(set(theirs).__contains__, mine)))
+    held = set(source.shingles.tolist())
+    shared = np.flatnonzero([shingle in held for shingle in own.shingles.tolist()])
     if not len(shared) or shared[-1] - shared[0] + 1 < span:
         return
     if not is_open[shared[0] : shared[-1] + 1 + tail].any():
         return
 
-    codes = group(np.concatenate([own.shingles, source.shingles]).view(np.uint64)).index
-    own_codes, source_codes = codes[: len(mine)], codes[len(mine) :]
+    codes = group(np.concatenate([own.shingles, source.shingles])).index
+    own_codes, source_codes = np.split(codes, [len(own.shingles)])
+    mine, theirs = _Side(own_codes, source_codes), _Side(source_codes, own_codes)
     offsets = {shift + own.start - source.start for shift in shifts}
     starts, ends, source_starts, source_ends = _runs(shared, own_codes, source_codes, offsets)
-    only_own, only_source = _lacking(own_codes, source_codes), _lacking(source_codes, own_codes)
     open_before = bounds_of(is_open)
     for run, (start, source_start) in enumerate(zip(starts, source_starts, strict=True)):
+        if open_before[shared[-1] + 1 + tail] == open_before[start]:
+            return
         follows = (source_starts > source_start) & (source_ends > source_ends[run])
         follows[:run], follows[run] = False, True
         follows &= (ends - start >= span) & (open_before[ends + tail] > open_before[start])
         if not follows.any():
             continue
         to, source_to = ends[follows], source_ends[follows]
-        extra = only_own[to] - only_own[start]
-        missing = only_source[source_to] - only_source[source_start]
+        extra, missing = mine.lacking(start, to), theirs.lacking(source_start, source_to)
         most_shared = np.minimum(to - start - extra, source_to - source_start - missing)
         may_match = most_shared / (most_shared + extra + missing) >= matching.similarity
-        for end, source_end in sorted(zip(to[may_match], source_to[may_match]), reverse=True):
-            one, other = set(mine[start:end]), set(theirs[source_start:source_end])
-            if (similarity := len(one & other) / len(one | other)) >= matching.similarity:
-                is_open[start : end + tail] = False
-                open_before = bounds_of(is_open)
-                yield {
-                    "start": int(own.start + start),
-                    "end": int(own.start + end + tail),
-                    "source_start": int(source.start + source_start),
-                    "source_end": int(source.start + source_end + tail),
-                    "similarity": similarity,
-                    "as_whole": True,
-                }
-                break
+        if not may_match.any():
+            continue
+        to, source_to = to[may_match], source_to[may_match]
+        longest_first = np.lexsort((-source_to, -to))
+        to, source_to = to[longest_first], source_to[longest_first]
+        sets = (*mine.distinct(start, to), *theirs.distinct(source_start, source_to))
+        if match := _first_similar(*sets, matching.similarity):
+            chosen, similarity = match
+            is_open[start : to[chosen] + tail] = False
+            open_before = bounds_of(is_open)
+            yield {
+                "start": int(own.start + start),
+                "end": int(own.start + to[chosen] + tail),
+                "source_start": int(source.start + source_start),
+                "source_end": int(source.start + source_to[chosen] + tail),
+                "similarity": similarity,
+                "as_whole": True,
+            }
+
+
+class _Side:
+    """The shingles of one of two stretches, numbered together with the other's."""
+
+    def __init__(self, codes: np.ndarray, others: np.ndarray):
+        order = stable_order(codes)
+        self._codes, self._previous = codes, np.empty(len(codes), np.int64)
+        self._previous[order] = np.where(changes(codes[order]), -1, np.roll(order, 1))
+        is_held = np.zeros(len(codes) + len(others), bool)
+        is_held[others] = True
+        self._lacking_before = bounds_of((self._previous < 0) & ~is_held[codes])
+
+    def lacking(self, start: int, ends: np.ndarray) -> np.ndarray:
+        """How many distinct shingles up to each end the other side lacks at least."""
+        return self._lacking_before[ends] - self._lacking_before[start]
+
+    def distinct(self, start: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles in the order in which they come, and their count up to each end."""
+        firsts = start + np.flatnonzero(self._previous[start : ends.max()] < start)
+        return self._codes[firsts], np.searchsorted(firsts, ends)
+
+
+def _first_similar(
+    own: np.ndarray, n_own: np.ndarray, source: np.ndarray, n_source: np.ndarray, threshold: float
+) -> tuple[int, float] | None:
+    """The first pair of counts for which so many shingles of each are similar, and how similar."""
+    rank_of = np.full(max(own.max(), source.max()) + 1, len(source))
+    rank_of[source] = np.arange(len(source))
+    ranks, totals = rank_of[own], n_own + n_source
+    in_source, in_own = bounds_of(ranks < len(source))[n_own], np.sort(ranks).searchsorted(n_source)
+    most_shared = np.minimum(in_source, in_own)
+    left = np.flatnonzero(most_shared / (totals - most_shared) >= threshold)
+    while len(left):
+        pair = left[0]
+        shared = np.count_nonzero(ranks[: n_own[pair]] < n_source[pair])
+        if (similarity := shared / (totals[pair] - shared)) >= threshold:
+            return pair, float(similarity)
+        left = left[(n_own[left] != n_own[pair]) | (n_source[left] != n_source[pair])]
+    return None
 
 
 def _runs(shared: np.ndarray, own: np.ndarray, source: np.ndarray, offsets: set[int]) -> np.ndarray:
@@ -85,12 +130,3 @@ def _runs(shared: np.ndarray, own: np.ndarray, source: np.ndarray, offsets: set[
         sides = (shared[is_first], shared[is_last] + 1, partners[is_first], partners[is_last] + 1)
         runs.update(zip(*(side.tolist() for side in sides), strict=True))
     return np.array(sorted(runs)).T
-
-
-def _lacking(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """How many distinct shingles before each position are not among the others."""
-    is_held = np.zeros(len(codes) + len(others), bool)
-    is_held[others] = True
-    distinct, is_lacking = group(codes), np.zeros(len(codes), bool)
-    is_lacking[distinct.first] = ~is_held[distinct.keys]
-    return bounds_of(is_lacking)

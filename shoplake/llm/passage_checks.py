@@ -5,20 +5,33 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from shoplake.llm.arrays import bounds_of, changes, owners, ranges, reduce_each, struct_lists
+from shoplake.llm.arrays import (
+    bounds_of,
+    changes,
+    owners,
+    packed,
+    ranges,
+    reduce_each,
+    struct_lists,
+    united,
+)
 from shoplake.llm.compact_windows import Matching, shingle_hashes
 from shoplake.llm.long_passages import Stretch, similar_passages
 from shoplake.llm.tasks import Columns
 from shoplake.llm.words import split_words
 
-CHECKED_SCHEMA = """
+MATCHES_SCHEMA = """
     doc_id long,
     text_hash long,
     matches array<struct<
         start: long, end: long, source_id: long, source_start: long, source_end: long,
         similarity: double, as_whole: boolean
-    >>,
-    unsettled array<struct<start: long, first_shingle: long, all_shingles: long>>
+    >>
+"""
+CHECKED_SCHEMA = f"""
+    {MATCHES_SCHEMA},
+    unsettled array<struct<start: long, first_shingle: long, all_shingles: long>>,
+    regions array<struct<start: long, size: long, shingles: binary, is_open: binary>>
 """
 
 _PAIRS_AT_ONCE = 10_000
@@ -32,6 +45,8 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
     Passages that match one after another become one match, with their lowest similarity. A match
     only settles a passage if every equal passage is sure to have the same candidate. Where words
     are left over, the longer passages in the candidates' ranges are verified `as_whole`.
+
+    The text's `regions`, ranges too, are returned with their shingles and their unmatched words.
     """
     candidates, suspects = _Ranges(batch["candidates"]), _Ranges(batch["suspects"])
     passages = _Passages([*batch["text"].to_pylist(), *candidates.field("excerpt")], matching)
@@ -79,7 +94,8 @@ def check_passages(batch: pa.RecordBatch, matching: Matching) -> Columns:
         all_shingles=passages.digests(places).view(np.int64),
     )
     carried = {name: batch[name] for name in ("doc_id", "text_hash")}
-    return carried | {"matches": matches, "unsettled": unsettled}
+    regions = _filled_regions(_Ranges(batch["regions"]), passages, len(batch), is_open, matching)
+    return carried | {"matches": matches, "unsettled": unsettled, "regions": regions}
 
 
 class _Ranges:
@@ -158,6 +174,24 @@ class _Passages:
         return (_distinct_counts(first) + _distinct_counts(second) - either) / either
 
 
+def _filled_regions(
+    regions: _Ranges, passages: _Passages, n_texts: int, is_open: np.ndarray, matching: Matching
+) -> pa.Array:
+    region, starts = regions.each_start()
+    places = np.sort(passages.locate(regions.texts[region], starts))
+    firsts, ends = united(places, places + matching.passage_words)
+    n_words, sizes = ends - firsts, ends - firsts - matching.shingle_words + 1
+    texts = np.searchsorted(passages.bounds, firsts, side="right") - 1
+    return struct_lists(
+        texts,
+        n_texts,
+        start=firsts - passages.bounds[texts],
+        size=sizes,
+        shingles=packed(passages.shingles[ranges(firsts, sizes)], bounds_of(sizes)),
+        is_open=packed(is_open[ranges(firsts, n_words)], bounds_of(n_words)),
+    )
+
+
 def _long_matches(
     candidates: _Ranges, passages: _Passages, n_texts: int, is_open: np.ndarray, matching: Matching
 ) -> Iterator[dict]:

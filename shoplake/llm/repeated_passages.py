@@ -2,13 +2,16 @@
 
 1. Every text becomes compact windows, each the min-hash of a range of passages.
 2. A window collides with the first window of the corpus that has its min-hash. However many
-   documents share a passage, each thus has one partner for it under each hash function.
+   documents share a passage, each thus has one first partner for it under each hash function.
 3. An interval join finds the passages that collide with one source under enough functions. They are
    verified against an excerpt of that source, and where they fail, so are the longer passages
    that they make up.
 4. A passage may collide under most functions and yet match none of its partners, since those can
    be different documents that each hold only a part of it. Such passages are compared with each
    other by their exact content.
+5. The first partners may be looser variants or fragments of a passage that a later document nearly
+   has. So words that are still unmatched, and around which earlier documents have enough shingles
+   for a match, are tried against all earlier holders of their windows' min-hashes.
 
 Step 4 makes the search complete for verbatim repeats: if a passage is not matched with its first
 occurrence in step 3, then that occurrence leads under too few functions, and both reach step 4.
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.values import evaluate_once, let
 from shoplake.llm import documents
 from shoplake.llm.compact_windows import Matching
+from shoplake.llm.further_sources import further_matches
 from shoplake.llm.intervals import covered_length, merge_spans
 from shoplake.llm.passage_checks import CHECKED_SCHEMA, check_passages
 from shoplake.llm.tasks import map_texts, store
@@ -96,13 +100,21 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 
 
 def _search(texts: DataFrame, matching: Matching) -> DataFrame:
+    checked = without_leftovers(texts.sparkSession, partial(_check_first_partners, texts, matching))
+    verified = checked.select(*_TEXT_KEY, F.inline("matches"))
+    unsettled = checked.select(*_TEXT_KEY, F.inline("unsettled"))
+    verbatim = store(_verbatim_repeats(unsettled, matching), "verbatim")
+    cut = F.coalesce("spans", F.array()).alias("cut")
+    with_cuts = checked.join(_by_text(verbatim), _TEXT_KEY, "left")
+    further = further_matches(with_cuts.select(*_TEXT_KEY, cut, F.inline("regions")), matching)
+    return store(verified.unionByName(verbatim).unionByName(further), "repeats")
+
+
+def _check_first_partners(texts: DataFrame, matching: Matching) -> DataFrame:
     collide = partial(colliding_passages, _as_bytes(texts.drop("text_hash")), matching)
     ranges = without_leftovers(texts.sparkSession, collide)
-    candidates, suspects = ranges.where("source_id IS NOT NULL"), ranges.where("source_id IS NULL")
-    checked = _check(texts, _with_excerpts(candidates, texts, matching), suspects, matching)
-    unsettled = checked.select(*_TEXT_KEY, F.inline("unsettled"))
-    verified = checked.select(*_TEXT_KEY, F.inline("matches"))
-    return store(verified.unionByName(_verbatim_repeats(unsettled, matching)), "repeats")
+    candidates, others = ranges.where("source_id IS NOT NULL"), ranges.where("source_id IS NULL")
+    return _check(texts, _with_excerpts(candidates, texts, matching), others, matching)
 
 
 def _as_bytes(texts: DataFrame) -> DataFrame:
@@ -154,17 +166,19 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching)
 
 
 def _check(
-    texts: DataFrame, candidates: DataFrame, suspects: DataFrame, matching: Matching
+    texts: DataFrame, candidates: DataFrame, others: DataFrame, matching: Matching
 ) -> DataFrame:
     """Bring each text together with its candidates, whose size is in proportion to its own."""
     is_candidate = F.isnotnull("source_id")
-    candidate = F.struct(*candidates.drop("doc_id").columns)
+    candidate = F.struct(*candidates.drop("doc_id", "is_region").columns)
+    is_region, extent = F.col("is_region"), F.struct("start", "end")
     work = (
-        candidates.unionByName(suspects, allowMissingColumns=True)
+        candidates.unionByName(others, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(is_candidate, candidate)).alias("candidates"),
-            F.collect_list(F.when(~is_candidate, F.struct("start", "end"))).alias("suspects"),
+            F.collect_list(F.when(~is_region, extent)).alias("suspects"),
+            F.collect_list(F.when(is_region, extent)).alias("regions"),
         )
     )
     work = store(work, "excerpts")

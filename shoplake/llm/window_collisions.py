@@ -25,7 +25,10 @@ from shoplake.llm.tasks import Columns, map_batches, map_texts, store
 
 _WINDOWS_PER_SHARD = 500_000
 _POSITION_BITS = 32
-_RANGE_SCHEMA = "doc_id long, source_id long, shift int, has_joined boolean, start int, end int"
+_RANGE_SCHEMA = """
+    doc_id long, source_id long, shift int, has_joined boolean, start int, end int,
+    is_region boolean
+"""
 # What is known about a min-hash: its first window, whether another document has it too, and whether
 # any of its windows was joined from several.
 _SIGHTING = np.dtype(
@@ -37,11 +40,12 @@ _SIGHTING = np.dtype(
 
 
 def colliding_passages(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Ranges of passage starts, from `start` up to but without `end`, of two kinds.
+    """Ranges of passage starts, from `start` up to but without `end`, of three kinds.
 
     A candidate has a `source_id` and the `shift` to that document's word positions: under at least
     `min_shared` hash functions, the first window with its min-hash lies there. A suspect has
-    neither: under fewer than `min_shared` functions is it that first window itself.
+    neither: under fewer than `min_shared` functions is it that first window itself. Nor has one
+    that `is_region`: under `min_shared` functions any other document, even a later one, shares it.
 
     The shift of a joined window holds for only some of its passages. Where a min-hash `has_joined`
     windows, equal passages may thus get different candidates, and no window counts as the first.
@@ -54,7 +58,6 @@ def colliding_passages(texts: DataFrame, matching: Matching) -> DataFrame:
     collisions = (
         by_text.select("doc_id", F.inline("windows"))
         .join(_shared_hashes(by_text, shards).hint("shuffle_hash"), "min_hash")
-        .where((F.col("doc_id") != F.col("source_id")) | (shift != 0) | F.col("has_joined"))
         .withColumns({"shift": shift, "start": start, "end": start + F.col("length")})
         .select("doc_id", "source_id", "shift", "has_joined", "start", "end")
     )
@@ -119,13 +122,19 @@ def _merge_sightings(
 
 
 def _join_intervals(collisions: pa.Table, matching: Matching) -> pa.Table:
-    """The candidates and suspects among all collisions of some documents."""
-    texts = np.unique(collisions["doc_id"], return_inverse=True)[1]
-    suspected = _covered(collisions, texts, matching.hashes - matching.min_shared + 1)
-    from_others = collisions.filter(pc.field("doc_id") != pc.field("source_id"))
-    candidates = _candidates(from_others, matching)
-    suspects = _as_ranges(collisions.select(["doc_id"]), *suspected)
-    return pa.concat_tables([candidates, suspects], promote_options="default")
+    """The candidates, suspects and regions among all collisions of some documents."""
+    is_from_other = pc.field("doc_id") != pc.field("source_id")
+    candidates = _candidates(collisions.filter(is_from_other), matching)
+    later = collisions.filter(is_from_other | (pc.field("shift") != 0) | pc.field("has_joined"))
+    suspects = _in_enough(later, matching.hashes - matching.min_shared + 1, is_region=False)
+    regions = _in_enough(collisions, matching.min_shared, is_region=True)
+    return pa.concat_tables([candidates, suspects, regions], promote_options="default")
+
+
+def _in_enough(windows: pa.Table, depth: int, is_region: bool) -> pa.Table:
+    texts = np.unique(windows["doc_id"], return_inverse=True)[1]
+    found = _as_ranges(windows.select(["doc_id"]), *_covered(windows, texts, depth))
+    return found.append_column("is_region", pa.repeat(is_region, len(found)))
 
 
 def _candidates(collisions: pa.Table, matching: Matching) -> pa.Table:

@@ -40,6 +40,24 @@ def jaccard(first: list, second: list) -> float:
     return len(one & other) / len(one | other)
 
 
+def near_repeats(rows: list[tuple]) -> set[tuple]:
+    """(doc_id, position) of each word in a passage like an earlier one that has the same ends."""
+    earlier, repeated = {}, set()
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        for start in range(len(words) - 49):
+            own = words[start : start + 50]
+            alike = earlier.setdefault((*own[:5], *own[-5:]), [])
+            if any(other_id < doc_id and jaccard(own, other) >= 0.8 for other_id, other in alike):
+                repeated.update((doc_id, start + step) for step in range(50))
+            alike.append((doc_id, own))
+    return repeated
+
+
+def changed(words: list[str], *places: int) -> list[str]:
+    return [f"{word}-changed" if at in places else word for at, word in enumerate(words)]
+
+
 def assert_complete_and_true(repeats: list, rows: list[tuple]) -> set[tuple]:
     found = {(row.doc_id, at) for row in repeats for at in range(row.start, row.end)}
     assert verbatim_repeats(rows) <= found
@@ -125,6 +143,22 @@ def test_a_long_passage_matches_as_a_whole_where_its_shortest_ones_fail(spark):
     assert assert_complete_and_true(find_repeats(corpus(spark, rows)).collect(), rows) == expected
 
 
+def test_looser_variants_and_fragments_that_come_first_hide_no_near_repeat(cluster_like):
+    texts, long_copies = [], []
+    for number in range(10):
+        chain = random_words(number, 55)
+        texts += [changed(chain, *(20, 30, 10, 40, 25)[:steps]) for steps in range(6)]
+        whole = random_words(100 + number, 80)
+        for start in (0, 17, 34, 50):
+            texts.append(random_words(1_000 + len(texts), 30) + whole[start : start + 30])
+        texts += [whole, changed(whole, 25)[:55], changed(whole, 39, 40)]
+        long_copies.append(len(texts) - 1)
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    found = assert_complete_and_true(find_repeats(corpus(cluster_like, rows)).collect(), rows)
+    expected = near_repeats(rows) | {(doc_id, at) for doc_id in long_copies for at in range(80)}
+    assert len(found) == len(expected) == 10 * (6 * 55 + 80) and found == expected
+
+
 def test_tangled_copies_lose_no_verbatim_repeat_and_every_match_is_true(cluster_like):
     draw, base, rows = random.Random(5), random_words(0, 1_500), []
     # Short fragments come first, and so lead most min-hashes without matching anything.
