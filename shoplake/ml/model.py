@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.ml.preprocessing import Preprocessing
 from shoplake.schemas import LABEL
 from shoplake.sources import storage
-from shoplake.sources.literals import literal_array, literal_rows
+from shoplake.sources.literals import literal_rows
 from shoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ _WEIGHT_SCHEMA = "feature string, category string, support_rows bigint, weight d
 class ChurnModel:
     """Preprocessing and classifier as one model. `weights` follow the preprocessing's places.
 
-    Scoring builds no vectors: it is column arithmetic, which runs on batches and streams alike.
+    Scoring builds no vectors: it takes joins and arithmetic, on batches and streams alike.
     """
 
     preprocessing: Preprocessing
@@ -79,25 +79,27 @@ class ChurnModel:
         """
         added = [self._probability().alias("churn_probability")]
         if explain:
-            parts = self.preprocessing.weigh(self.weights)
+            parts = self._parts()
             effects = {name: part - self._typical_part(name) for name, part in parts.items()}
             added += [effect.alias(f"{name}_effect") for name, effect in effects.items()]
-        scored = self.preprocessing.fill(rows).select(*rows.columns, *added)
+        weighed = self.preprocessing.weigh(self.preprocessing.fill(rows), self.weights)
+        scored = weighed.select(*rows.columns, *added)
         return scored.withColumn("prediction", (F.col("churn_probability") > THRESHOLD).cast("int"))
 
     def terms(self) -> DataFrame:
         """The `weight` of the intercept, each number and each category, with the rows behind it."""
-        fitted, places = self.preprocessing, self.preprocessing.places()
+        fitted = self.preprocessing
         weights = {"intercept": self.intercept, **dict(zip(fitted.medians, self.weights))}
         numbers = [
             {"feature": name, "support_rows": fitted.row_count, "weight": weight}
             for name, weight in weights.items()
         ]
-        starts = (F.when(F.col("feature") == name, places[name].start) for name in fitted.texts)
-        place = F.coalesce(*starts, F.lit(0)) + F.col("slot")
-        weight = F.get(literal_array(self.weights, "double"), place)
-        categories = fitted.categories.select("feature", "category", "support_rows", weight)
-        return literal_rows(categories.sparkSession, numbers, _WEIGHT_SCHEMA).union(categories)
+        terms = literal_rows(fitted.categories.sparkSession, numbers, _WEIGHT_SCHEMA)
+        for name in fitted.texts:
+            categories = fitted.categories.where(F.col("feature") == name)
+            weighed = categories.join(fitted.slot_weights(name, self.weights), "slot")
+            terms = terms.union(weighed.select(*terms.columns))
+        return terms
 
     @classmethod
     def _fit_to_minimum(cls, vectors: DataFrame, fitted: Preprocessing, c: float) -> "ChurnModel":
@@ -132,10 +134,14 @@ class ChurnModel:
             (F.avg(residual * F.col(f"{name}_filled")) + penalty * weight) / (abs(median) or 1)
             for (name, median), weight in zip(medians.items(), self.weights)
         ]
-        return max(map(abs, filled.agg(F.avg(residual), *slopes).first()))
+        weighed = self.preprocessing.weigh(filled, self.weights)
+        return max(map(abs, weighed.agg(F.avg(residual), *slopes).first()))
+
+    def _parts(self) -> dict[str, Column]:
+        return {name: F.col(f"{name}_part") for name in self.preprocessing.places()}
 
     def _probability(self) -> Column:
-        log_odds = sum(self.preprocessing.weigh(self.weights).values(), F.lit(self.intercept))
+        log_odds = sum(self._parts().values(), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
     def _typical_part(self, feature: str) -> float:

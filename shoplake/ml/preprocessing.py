@@ -6,9 +6,10 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.concurrency import side_by_side
@@ -16,9 +17,9 @@ from shoplake.functions.values import finite
 from shoplake.ml import features
 from shoplake.ml.features import NUMERIC_FEATURES, TEXT_FEATURES
 from shoplake.operators.medians import exact_medians
+from shoplake.operators.ordered import with_running
 from shoplake.schemas import FEATURES, LABEL, Requests, Silver
 from shoplake.sources import storage
-from shoplake.sources.literals import literal_array
 from shoplake.sources.scratch import materialize
 
 _CATEGORY_SCHEMA = "feature string, category string, slot int, support_rows bigint"
@@ -110,14 +111,21 @@ class Preprocessing:
             )
         return rows
 
-    def weigh(self, weights: Sequence[float]) -> dict[str, Column]:
-        """Each feature's part of the weighted sum of a row's vector, from the columns of `fill`."""
-        own = {name: list(weights[place]) for name, place in self.places().items()}
-        parts = {name: F.col(f"{name}_filled") * own[name][0] for name in self.medians}
+    def slot_weights(self, feature: str, weights: Sequence[float]) -> DataFrame:
+        """The `weight` of each `slot` of a text feature, from those of the whole vector."""
+        own = pa.array(weights[self.places()[feature]], pa.float64())
+        table = pa.table({"slot": pa.array(range(len(own)), pa.int32()), "weight": own})
+        return self.categories.sparkSession.createDataFrame(table)
+
+    def weigh(self, filled: DataFrame, weights: Sequence[float]) -> DataFrame:
+        """Add `<feature>_part`, its part of the vector's weighted sum, to the rows from `fill`."""
+        for name, weight in zip(self.medians, weights):
+            filled = filled.withColumn(f"{name}_part", F.col(f"{name}_filled") * weight)
         for name in self.texts:
-            by_slot = literal_array([*own[name], 0.0], "double")
-            parts[name] = F.get(by_slot, f"{name}_slot")
-        return parts
+            slot, part = f"{name}_slot", f"{name}_part"
+            filled = filled.join(self.slot_weights(name, weights).toDF(slot, part), slot, "left")
+            filled = filled.withColumn(part, F.coalesce(part, F.lit(0.0)))
+        return filled
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `fill` and the vector `features`.
@@ -174,33 +182,35 @@ def encode_records(requests: Requests, silver: Silver) -> DataFrame:
 def _count_values(rows: DataFrame, texts: Sequence[str]) -> dict:
     """All fields of a `Preprocessing` but the medians. One pass counts the label like a feature."""
     columns = [LABEL, *texts]
-    in_order = Window.partitionBy("feature").orderBy(F.asc_nulls_last("category"))
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    commonest = F.expr("min_by(category, struct(category IS NULL, -count, category))").over(whole)
-    missing = F.expr("sum(if(category IS NULL, count, 0))").over(whole)
     counts = materialize(
         rows.select(*(F.col(name).cast("string") for name in columns))
         .unpivot([], columns, "feature", "category")
         .groupBy("feature", "category")
-        .count()
-        .withColumn("slot", F.row_number().over(in_order) - 1)
-        .withColumns({"is_commonest": F.col("category") == commonest, "missing": missing})
-        .where("category IS NOT NULL"),
-        "categories",
+        .count(),
+        "counts",
     )
     summary = counts.groupBy("feature").agg(
-        F.count("*").alias("slots"),
-        F.expr("max_by(struct(category, slot), is_commonest) AS commonest"),
+        F.count("category").alias("slots"),
+        F.expr("min_by(category, struct(category IS NULL, -count, category)) AS commonest"),
+        F.expr("sum(if(category IS NULL, count, 0)) AS missing"),
         *(F.expr(f"sum(if(category = '{n}', count, 0)) AS rows_with_{n}") for n in (0, 1)),
     )
-    found = {row.feature: row for row in summary.collect()}
+    known = counts.where("category IS NOT NULL").withColumn("one", F.lit(1))
+    numbered = materialize(
+        with_running(known, ["feature"], ["category"], sums=["one"])
+        .withColumn("slot", F.col("one_before").cast("int"))
+        .join(F.broadcast(summary), "feature"),
+        "categories",
+    )
+    found = {row.feature: row for row in numbered.where("category = commonest").collect()}
+    described = {n: TextFeature(row.slots, row.category, row.slot) for n, row in found.items()}
     label = found.get(LABEL)
-    support = "count + if(is_commonest, missing, 0) AS support_rows"
+    support = "count + if(category = commonest, missing, 0) AS support_rows"
     return {
         "churned_rows": label.rows_with_1 if label else 0,
         "active_rows": label.rows_with_0 if label else 0,
-        "texts": {n: TextFeature(found[n].slots, *found[n].commonest) for n in texts if n in found},
-        "categories": counts.where(F.col("feature") != LABEL).selectExpr(
+        "texts": {name: described[name] for name in texts if name in found},
+        "categories": numbered.where(F.col("feature") != LABEL).selectExpr(
             "feature", "category", "slot", support
         ),
     }

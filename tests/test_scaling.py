@@ -11,6 +11,7 @@ from shoplake.changes import queries as changes
 from shoplake.changes.tables import price_periods
 from shoplake.gold import kpis
 from shoplake.ingest.exports import load_exports
+from shoplake.ml.model import ChurnModel
 from shoplake.ml.preprocessing import Preprocessing
 from shoplake.ml.tuning import cross_validate
 from shoplake.operators import merge
@@ -76,6 +77,16 @@ def test_running_sums_spread_a_hot_key(facts):
     assert_evenly_spread(with_running(facts, ["key"], ["id"], sums=["time"]), "time_before")
 
 
+def test_a_feature_s_categories_are_spread_and_their_weights_joined(facts):
+    rows = facts.selectExpr("lpad(id, 5, '0') AS country", "id % 2 AS churn")
+    fitted = Preprocessing.fit(rows)
+    files = fitted.categories.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(row["count"] for row in files.collect()) < ROWS / 4
+    scored = ChurnModel(fitted, 0.0, [float(n) for n in range(ROWS)]).score(rows, explain=True)
+    assert scored.where("country_effect = int(country)").count() == ROWS
+    assert len(scored._jdf.queryExecution().analyzed().toString()) < ROWS
+
+
 def test_previous_rows_spread_a_hot_key(facts):
     linked = with_previous(facts, ["key"], "id", ["id"], block=F.shiftright("id", 7))
     assert_evenly_spread(linked, "previous")
