@@ -87,6 +87,13 @@ def group(keys: np.ndarray) -> Groups:
     return Groups(ordered[firsts], order[firsts], index)
 
 
+def repeat_distances(keys: np.ndarray) -> np.ndarray:
+    """How far back each key, which is not negative, came last; zero if it is new."""
+    order, distances = stable_order(keys), np.empty(len(keys), np.int64)
+    distances[order] = np.where(changes(keys[order]), 0, order - np.roll(order, 1))
+    return distances
+
+
 def mix(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of the integer columns, in which their order matters."""
     hashed = np.zeros(len(columns[0]), np.uint64)

@@ -1,29 +1,39 @@
 """Comparing the passages that their first partners left open with all their earlier ones.
 
 Variants of one passage collide in pairs, and a row for each pair would flood the shuffle. So the
-open stretches are dealt into blocks, a source goes once to each block that it collides with, and
-the pairs are made inside the tasks. A block with many sources is compared with them in parts.
+open stretches are dealt into blocks by family, a source goes once to each block that has a probe in
+it, and the pairs are made inside the tasks. A block with many sources is compared with them in
+parts.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplake.llm import documents
-from shoplake.llm.arrays import bounds_of, changes, group, joined_bytes, owners, ranges
-from shoplake.llm.compact_windows import Matching
-from shoplake.llm.intervals import merge_spans
+from shoplake.llm.arrays import (
+    bounds_of,
+    changes,
+    group,
+    joined_bytes,
+    owners,
+    ranges,
+    stable_order,
+)
+from shoplake.llm.compact_windows import Matching, windows_of
 from shoplake.llm.long_passages import Stretch, similar_passages
 from shoplake.llm.passage_checks import MATCHES_SCHEMA
 from shoplake.llm.shared_stretches import shared_stretches
+from shoplake.llm.source_excerpts import source_excerpts
 from shoplake.llm.tasks import store
+from shoplake.sources.scratch import without_leftovers
 
 _BLOCK_BYTES = 512 << 10
 _PART_BYTES = 2 << 20
@@ -37,105 +47,115 @@ def further_matches(regions: DataFrame, matching: Matching) -> DataFrame:
     Every earlier stretch is a possible source, a matched one too. Of equal ones the first stands
     for all, so a passage with many copies is compared once.
     """
-    stretches = shared_stretches(regions, matching)
-    key, weight = F.struct("doc_id", "text_hash", "start"), F.length("shingles")
-    own = stretches.where("has_open")
-    blocks = math.ceil((own.agg(F.sum(weight)).first()[0] or 1) / _BLOCK_BYTES)
-    own = own.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
-
-    source = F.struct("digest", "doc_id", "text_hash", "start", "shingles", "windows")
-    firsts = stretches.groupBy("digest").agg(F.min_by(source, key).alias("first"))
-    firsts = store(firsts.select("first.*"), "sources")
-    routes = _routes(own, firsts, matching)
-    size = (F.col("end") - F.col("skipped")) * _SHINGLE_BYTES
-    parts = routes.groupBy("block").agg(F.ceil(F.sum(size) / _PART_BYTES).alias("parts"))
-    excerpt = {
-        "start": F.col("start") + F.col("skipped"),
-        "shingles": F.substring("shingles", F.col("skipped") * _SHINGLE_BYTES + 1, size),
-        "part": F.pmod("digest", "parts"),
-    }
-    parts = documents.broadcast_if_few(parts)
-    sources = routes.join(firsts.drop("windows"), "digest").join(parts, "block")
-    sources = sources.withColumns(excerpt)
+    spark = regions.sparkSession
+    stretches = without_leftovers(spark, partial(_distinct_stretches, regions, matching))
+    own = _in_blocks(stretches.where("has_open"))
+    sources = without_leftovers(spark, partial(source_excerpts, own, stretches, matching))
+    sources = sources.withColumn("block", F.explode("blocks")).drop("blocks")
+    loads = sources.groupBy("block").agg(F.sum("size").alias("size"))
+    loads = loads.withColumn("parts", F.ceil(F.col("size") * _SHINGLE_BYTES / _PART_BYTES))
+    parts = documents.broadcast_if_few(loads.drop("size"))
+    sources = sources.join(parts, "block").withColumn("part", F.pmod("digest", "parts"))
     own = own.join(parts, "block").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    return _verify(own, sources, matching)
 
-    schema = to_arrow_schema(StructType.fromDDL(MATCHES_SCHEMA))
-    tiles = store(own, "open").groupBy("block", "part").cogroup(sources.groupBy("block", "part"))
-    verified = tiles.applyInArrow(
-        lambda rows, others: pa.Table.from_pylist(_compare(rows, others, matching), schema),
-        MATCHES_SCHEMA,
-    )
-    return verified.select("doc_id", "text_hash", F.inline("matches"))
 
+def _distinct_stretches(regions: DataFrame, matching: Matching) -> DataFrame:
+    """All stretches with open words, and the first of equal ones among the others."""
+    stretches, key = shared_stretches(regions, matching), F.struct("doc_id", "text_hash", "start")
+    equal = stretches.where("NOT has_open").groupBy("digest")
+    firsts = equal.agg(F.min_by(F.struct(*stretches.columns), key).alias("first"))
+    return store(firsts.select("first.*").union(stretches.where("has_open")), "distinct")
 
-def _routes(own: DataFrame, sources: DataFrame, matching: Matching) -> DataFrame:
-    """For each block, the ranges of sources that its windows cover, from `skipped` to `end`.
 
-    A range counts if enough of them have open words. These are its `windows`, placed within it.
-    """
-    wanted = own.select("block", F.inline("windows")).groupBy("block", "min_hash")
-    wanted = store(wanted.agg(F.max("has_open").alias("has_open")), "wanted")
-    anchor, skipped, reach = F.col("anchor"), F.col("skipped"), matching.passage_words
-    covered = F.struct(
-        F.greatest(F.lit(0), anchor - reach).cast("int").alias("start"),
-        (anchor + reach).cast("int").alias("end"),
-    )
-    inside = F.filter("windows", lambda window: window["anchor"].between(skipped, F.col("end")))
-    placed = F.transform(inside, lambda each: each.withField("anchor", each["anchor"] - skipped))
-    is_backed = F.size("windows") >= matching.min_shared
-    open_window = F.when(F.col("has_open"), F.struct("min_hash", "anchor"))
-    routes = (
-        sources.select("digest", F.inline("windows"))
-        .drop("has_open")
-        .join(wanted, "min_hash")
-        .groupBy("block", "digest")
-        .agg(F.collect_list(open_window).alias("windows"), F.collect_list(covered).alias("spans"))
-        .where(is_backed)
-        .select("block", "digest", "windows", F.inline(merge_spans(F.col("spans"))))
-        .withColumnRenamed("start", "skipped")
-        .withColumn("windows", placed)
+def _weight(stretches: DataFrame) -> int:
+    """The bytes of all shingles, and never zero."""
+    return (stretches.agg(F.sum("size")).first()[0] or 1) * _SHINGLE_BYTES
+
+
+def _in_blocks(own: DataFrame) -> DataFrame:
+    """Give each stretch a `block`. A family is spread over no more of them than it would fill."""
+    filled = F.ceil(F.sum("size") * _SHINGLE_BYTES / _BLOCK_BYTES).alias("filled")
+    large = documents.broadcast_if_few(own.groupBy("family").agg(filled).where("filled > 1"))
+    share = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.coalesce("filled", F.lit(1)))
+    block = F.pmod(F.hash("family") + share, F.lit(math.ceil(_weight(own) / _BLOCK_BYTES)))
+    dealt = own.join(large, "family", "left").withColumn("block", block)
+    return store(dealt.drop("family", "filled", "digest", "has_open"), "open")
+
+
+def _verify(own: DataFrame, sources: DataFrame, matching: Matching) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(MATCHES_SCHEMA))
+    own, sources = (rows.drop("parts").groupBy("block", "part") for rows in (own, sources))
+    verified = own.cogroup(sources).applyInArrow(
+        lambda rows, others: pa.Table.from_pylist(_compare(rows, others, matching), schema),
+        MATCHES_SCHEMA,
     )
-    return store(routes.where(is_backed), "routes")
+    return store(verified.select("doc_id", "text_hash", F.inline("matches")), "further")
 
 
 def _compare(stretches: pa.Table, others: pa.Table, matching: Matching) -> list[dict]:
     if not len(others):
         return []
+    hashes, owner, anchors, starts, ends = _windows(stretches, matching)
+    n_words = np.asarray(stretches["size"]) + matching.shingle_words - 1
+    open_before, firsts = bounds_of(joined_bytes(stretches["is_open"])), bounds_of(n_words)[owner]
+    ends = np.minimum(ends - 1 + matching.passage_words, n_words[owner])
+    has_open = open_before[firsts + ends] > open_before[firsts + starts]
+    splits = owner[has_open].searchsorted(np.arange(1, len(stretches)))
+    windows = np.split(np.stack([hashes[has_open], anchors[has_open]]), splits, axis=1)
     sources = _Sources(others, matching)
-    return [row | {"matches": list(sources.matches(row))} for row in stretches.to_pylist()]
+    return [
+        row | {"matches": list(sources.matches(row, *open_windows))}
+        for row, open_windows in zip(stretches.to_pylist(), windows, strict=True)
+    ]
+
+
+def _windows(stretches: pa.Table, matching: Matching) -> np.ndarray:
+    """A stretch that is shorter than a passage is filled up with its last shingle."""
+    shingles = joined_bytes(stretches["shingles"]).view(np.uint64)
+    bounds = bounds_of(np.asarray(stretches["size"]))
+    filled = np.maximum(np.diff(bounds), matching.passage_shingles) + matching.shingle_words - 1
+    places = np.minimum(ranges(bounds[:-1], filled), np.repeat(bounds[1:] - 1, filled))
+    return windows_of(shingles[places], bounds_of(filled), matching)
 
 
 class _Sources:
-    """Stretches in the order of their documents, with an index of their windows."""
+    """Stretches in the order of their documents, with indexes of their windows and shingles."""
 
     def __init__(self, rows: pa.Table, matching: Matching):
         rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "start")])
         self._matching = matching
         self._ids, self._starts = np.asarray(rows["doc_id"]), np.asarray(rows["start"])
         self._shingles = joined_bytes(rows["shingles"]).view(np.uint64)
-        self._sizes = np.asarray(pc.binary_length(rows["shingles"])) // self._shingles.itemsize
+        self._sizes = np.asarray(rows["size"])
         self._bounds = bounds_of(self._sizes)
         self._distinct, _, self._codes = group(self._shingles)
-        holders = group(self._codes * len(rows) + owners(self._bounds)).keys % len(rows)
-        self._repeats_itself = np.bincount(holders) < self._sizes
-        windows = rows["windows"].combine_chunks()
-        hashes, anchors = (np.asarray(windows.flatten().field(n)) for n in ("min_hash", "anchor"))
-        order = np.argsort(hashes)
-        self._hashes, self._anchors = hashes[order], anchors[order]
-        self._holders = owners(bounds_of(np.asarray(windows.value_lengths())))[order]
-
-    def matches(self, row: dict) -> Iterator[dict]:
-        """Try the earlier sources that collide enough, for as long as they may match open words."""
+        held = group(self._codes * len(rows) + owners(self._bounds)).keys
+        codes, self._code_holders = np.divmod(held, len(rows))
+        self._code_bounds = bounds_of(np.bincount(codes))
+        self._repeats_itself = np.bincount(self._code_holders) < self._sizes
+        hashes, holders, anchors, _, _ = _windows(rows, matching)
+        order = stable_order(hashes.view(np.uint64))
+        self._hashes = hashes.view(np.uint64)[order]
+        self._holders, self._anchors = holders[order], anchors[order]
+
+    def matches(self, row: dict, hashes: np.ndarray, anchors: np.ndarray) -> Iterator[dict]:
+        """Try the earlier sources that have a probe and collide enough with the open windows.
+
+        Each is tried only if it may match words that are still open.
+        """
         own = Stretch(row["start"], np.frombuffer(row["shingles"], np.uint64))
         is_open = np.frombuffer(row["is_open"], bool).copy()
-        windows = [(w["min_hash"], w["anchor"]) for w in row["windows"] if w["has_open"]]
-        hashes, anchors = np.array(windows).T
-        first = self._hashes.searchsorted(hashes)
-        counts = self._hashes.searchsorted(hashes, side="right") - first
+        first = self._hashes.searchsorted(hashes.view(np.uint64))
+        counts = self._hashes.searchsorted(hashes.view(np.uint64), side="right") - first
         hits = ranges(first, counts)
         holders, offsets = self._holders[hits], self._anchors[hits] - np.repeat(anchors, counts)
         collisions = np.bincount(holders)[: self._ids.searchsorted(row["doc_id"])]
         colliding = np.flatnonzero(collisions >= self._matching.min_shared)
+        if not len(colliding):
+            return
+        probes = own.shingles[np.frombuffer(row["is_probe"], bool)]
+        colliding = colliding[self._hold_any(probes)[colliding]]
         tried = None
         for number, start, end in self._prospects(own.shingles, colliding, is_open):
             if number == tried or not is_open[start:end].any():
@@ -147,6 +167,19 @@ class _Sources:
             for match in similar_passages(own, source, shifts, is_open, self._matching):
                 yield match | {"source_id": self._ids[number]}
 
+    def _known(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those shingles that a source has, and their codes."""
+        codes = np.minimum(self._distinct.searchsorted(shingles), len(self._distinct) - 1)
+        known = np.flatnonzero(self._distinct[codes] == shingles)
+        return known, codes[known]
+
+    def _hold_any(self, shingles: np.ndarray) -> np.ndarray:
+        """Whether each source has one of the shingles."""
+        _, codes = self._known(np.unique(shingles))
+        first, holds = self._code_bounds[codes], np.zeros(len(self._ids), bool)
+        holds[self._code_holders[ranges(first, self._code_bounds[codes + 1] - first)]] = True
+        return holds
+
     def _prospects(self, own: np.ndarray, sources: np.ndarray, is_open: np.ndarray) -> list[tuple]:
         """The source, start and end of whatever may match open words, by source.
 
@@ -176,10 +209,9 @@ class _Sources:
 
     def _runs(self, own: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each run of shared shingles: its source, own start, place among all, and length."""
-        codes = np.minimum(self._distinct.searchsorted(own), len(self._distinct) - 1)
-        known = np.flatnonzero(self._distinct[codes] == own)
+        known, codes = self._known(own)
         position_of = np.full(len(self._distinct), -2, np.int32)
-        position_of[codes[known]] = known
+        position_of[codes] = known
         bounds = bounds_of(self._sizes[sources])
         positions = position_of[self._codes[ranges(self._bounds[sources], self._sizes[sources])]]
         is_break = np.ones(len(positions) + 1, bool)

@@ -9,9 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shoplake.llm.arrays import bounds_of, changes, group, stable_order
+from shoplake.llm.arrays import bounds_of, changes, group, repeat_distances
 from shoplake.llm.compact_windows import Matching
 
+_PAIRS_AT_ONCE = 30_000
+_ROUNDING = 1e-6
+
 
 class Stretch(NamedTuple):
     """Consecutive `shingles` of a text, the first of which begins at word `start`."""
@@ -39,25 +42,17 @@ def similar_passages(
 
     codes = group(np.concatenate([own.shingles, source.shingles])).index
     own_codes, source_codes = np.split(codes, [len(own.shingles)])
-    mine, theirs = _Side(own_codes, source_codes), _Side(source_codes, own_codes)
+    mine, theirs = _Side(own_codes, source_codes, span), _Side(source_codes, own_codes, span)
     offsets = {shift + own.start - source.start for shift in shifts}
-    starts, ends, source_starts, source_ends = _runs(shared, own_codes, source_codes, offsets)
+    runs = _runs(shared, own_codes, source_codes, offsets)
     open_before = bounds_of(is_open)
-    for run, (start, source_start) in enumerate(zip(starts, source_starts, strict=True)):
+    for start, source_start, to, source_to in _in_reach(runs, mine, theirs, open_before, matching):
         if open_before[shared[-1] + 1 + tail] == open_before[start]:
             return
-        follows = (source_starts > source_start) & (source_ends > source_ends[run])
-        follows[:run], follows[run] = False, True
-        follows &= (ends - start >= span) & (open_before[ends + tail] > open_before[start])
-        if not follows.any():
-            continue
-        to, source_to = ends[follows], source_ends[follows]
-        extra, missing = mine.lacking(start, to), theirs.lacking(source_start, source_to)
-        most_shared = np.minimum(to - start - extra, source_to - source_start - missing)
-        may_match = most_shared / (most_shared + extra + missing) >= matching.similarity
-        if not may_match.any():
+        has_open = open_before[to + tail] > open_before[start]
+        if not has_open.any():
             continue
-        to, source_to = to[may_match], source_to[may_match]
+        to, source_to = to[has_open], source_to[has_open]
         longest_first = np.lexsort((-source_to, -to))
         to, source_to = to[longest_first], source_to[longest_first]
         sets = (*mine.distinct(start, to), *theirs.distinct(source_start, source_to))
@@ -75,20 +70,33 @@ def similar_passages(
             }
 
 
+def tallies(is_held: np.ndarray, distances: np.ndarray, near: int) -> tuple[np.ndarray, ...]:
+    """Three running counts that bound the distinct shingles of any range: from, to and lacking.
+
+    At most `to[end] - from[start]` are held, and at least `lacking[end] - lacking[start]` are not.
+    One whose repeat distance is `near` or less counts only in a range that begins between the two.
+    """
+    is_echo, has_echo = is_held & (distances > 0) & (distances <= near), np.zeros_like(is_held)
+    has_echo[np.flatnonzero(is_echo) - distances[is_echo]] = True
+    counted = (is_held & ~has_echo, is_held & ~is_echo, ~is_held & (distances == 0))
+    return tuple(map(bounds_of, counted))
+
+
 class _Side:
     """The shingles of one of two stretches, numbered together with the other's."""
 
-    def __init__(self, codes: np.ndarray, others: np.ndarray):
-        order = stable_order(codes)
-        self._codes, self._previous = codes, np.empty(len(codes), np.int64)
-        self._previous[order] = np.where(changes(codes[order]), -1, np.roll(order, 1))
+    def __init__(self, codes: np.ndarray, others: np.ndarray, span: int):
+        distances = repeat_distances(codes)
+        self._codes = codes
+        self._previous = np.where(distances, np.arange(len(codes)) - distances, -1)
         is_held = np.zeros(len(codes) + len(others), bool)
         is_held[others] = True
-        self._lacking_before = bounds_of((self._previous < 0) & ~is_held[codes])
+        self._from, self._to, self._lacking = tallies(is_held[codes], distances, span)
 
-    def lacking(self, start: int, ends: np.ndarray) -> np.ndarray:
-        """How many distinct shingles up to each end the other side lacks at least."""
-        return self._lacking_before[ends] - self._lacking_before[start]
+    def counts(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tallies of held and of lacking shingles, each at the starts and at the ends."""
+        held = np.stack([self._from[starts], self._to[ends]])
+        return held, np.stack([self._lacking[starts], self._lacking[ends]])
 
     def distinct(self, start: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles in the order in which they come, and their count up to each end."""
@@ -96,6 +104,35 @@ class _Side:
         return self._codes[firsts], np.searchsorted(firsts, ends)
 
 
+def _in_reach(
+    runs: np.ndarray, mine: _Side, theirs: _Side, open_before: np.ndarray, matching: Matching
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Both starts of each run that may begin a match for open words, and the ends that it may have.
+
+    The tallies of either side bound the similarity, and add up along the runs.
+    """
+    starts, ends, source_starts, source_ends = runs
+    share, tail = matching.similarity, matching.shingle_words - 1
+    held, extra = mine.counts(starts, ends)
+    source_held, missing = theirs.counts(source_starts, source_ends)
+    before, after = (1 - share) * held - share * (extra + missing)
+    source_before, source_after = (1 - share) * source_held - share * (extra + missing)
+    to_open_word = open_before.searchsorted(open_before[starts], side="right") - tail
+    least_ends = np.maximum(starts + matching.passage_shingles, to_open_word)
+    numbers, step = np.arange(len(starts)), _PAIRS_AT_ONCE // len(starts) + 1
+    for skipped in range(0, len(starts), step):
+        first, last = numbers[skipped : skipped + step, None], slice(skipped, None)
+        follows = source_starts[last] > source_starts[first]
+        follows &= source_ends[last] > source_ends[first]
+        np.fill_diagonal(follows, True)
+        follows &= ends[last] >= least_ends[first]
+        follows &= after[last] >= before[first] - _ROUNDING
+        follows &= source_after[last] >= source_before[first] - _ROUNDING
+        for run in skipped + np.flatnonzero(follows.any(axis=1)):
+            later = skipped + np.flatnonzero(follows[run - skipped])
+            yield starts[run], source_starts[run], ends[later], source_ends[later]
+
+
 def _first_similar(
     own: np.ndarray, n_own: np.ndarray, source: np.ndarray, n_source: np.ndarray, threshold: float
 ) -> tuple[int, float] | None:

@@ -11,7 +11,8 @@
    other by their exact content.
 5. The first partners may be looser variants or fragments of a passage that a later document nearly
    has. So words that are still unmatched, and around which earlier documents have enough shingles
-   for a match, are tried against all earlier holders of their windows' min-hashes.
+   for a match, are tried against all earlier holders of their windows' min-hashes that have one of
+   the shingles which a match cannot do without.
 
 Step 4 makes the search complete for verbatim repeats: if a passage is not matched with its first
 occurrence in step 3, then that occurrence leads under too few functions, and both reach step 4.

@@ -4,6 +4,10 @@ Passages around a common line collide with each other in pairs, though they shar
 two passages are only as similar as the share of either's shingles that occur in another document.
 Counting those shingles thus rules such pairs out before they are made, and rules out no match.
 
+The same count tells by which shingles to look for a source. A match is found by the rarest shingle
+that it shares. A shingle is thus a probe only where those at least as frequent as itself are enough
+for a match, and a common line amid rarer words has none.
+
 Regions are dealt into blocks. A block asks the shards about each of its distinct shingles once, so
 a hot shingle weighs no more than another.
 """
@@ -26,20 +30,25 @@ from shoplake.llm.arrays import (
     packed,
     ranges,
     reduce_each,
-    struct_lists,
+    repeat_distances,
     united,
 )
-from shoplake.llm.compact_windows import Matching, windows_of
+from shoplake.llm.compact_windows import Matching
+from shoplake.llm.long_passages import tallies
 from shoplake.llm.tasks import ship_package, store
 
-_SHINGLES_PER_BLOCK = 500_000
+SHINGLES_PER_BLOCK = 500_000
+RUN_SCHEMA = "block long, shard long, entries binary"
+
 _ROUNDING = 0.01
-_HOLDER = np.dtype([("shingle", np.uint64), ("first_id", np.int64), ("is_shared", bool)])
-_ANSWER = np.dtype([("is_shared", bool), ("has_earlier", bool)])
-_RUN_SCHEMA = "block long, shard long, entries binary"
+_HOLDER = np.dtype(
+    [("shingle", np.uint64), ("first_id", np.int64), ("is_shared", bool), ("count", np.float32)]
+)
+# The frequency is the number of occurrences as a power of two, rounded up.
+_ANSWER = np.dtype([("is_shared", bool), ("has_earlier", bool), ("frequency", np.uint8)])
 _STRETCH_SCHEMA = """
-    doc_id long, text_hash long, start long, digest long, shingles binary, is_open binary,
-    has_open boolean, windows array<struct<min_hash: long, anchor: long, has_open: boolean>>
+    doc_id long, text_hash long, start long, size long, digest long, shingles binary,
+    is_open binary, has_open boolean, is_probe binary, family long
 """
 
 
@@ -49,22 +58,51 @@ def shared_stretches(regions: DataFrame, matching: Matching) -> DataFrame:
     A region has doc_id, text_hash, `start`, `size` packed `shingles`, and for each word whether it
     `is_open`, that is not yet matched. In a stretch, words stay open only outside the text's `cut`
     spans, and if earlier documents have enough shingles around them. It also has a `digest` of its
-    content, and its compact `windows`, which say whether one of their passages `has_open` words.
+    content. Every match for its open words shares a shingle that `is_probe`, so it `has_open` words
+    only if it has a probe. Those that look for the same sources tend to be of one `family`.
     """
     ship_package(regions.sparkSession)
-    blocks = math.ceil((regions.agg(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_BLOCK)
+    blocks = math.ceil((regions.agg(F.sum("size")).first()[0] or 1) / SHINGLES_PER_BLOCK)
     first, end = F.col("start"), F.col("start") + F.col("size") + matching.shingle_words - 1
     cut = F.filter("cut", lambda span: (span["start"] < end) & (span["end"] > first))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
     regions = regions.withColumns({"block": block, "cut": cut})
     asking = regions.select("block", "doc_id", "size", "shingles").groupBy("block")
-    questions = asking.applyInArrow(lambda rows: _ask(rows, blocks), _RUN_SCHEMA)
-    answers = store(questions.groupBy("shard").applyInArrow(_answer, _RUN_SCHEMA), "holders")
+    questions = asking.applyInArrow(lambda rows: _ask(rows, blocks), RUN_SCHEMA)
+    answers = store(questions.groupBy("shard").applyInArrow(_answer, RUN_SCHEMA), "holders")
     answered = regions.groupBy("block").cogroup(answers.groupBy("block"))
     found = answered.applyInArrow(lambda rows, runs: _narrow(rows, runs, matching), _STRETCH_SCHEMA)
     return store(found, "stretches")
 
 
+def shingles_and_ids(regions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of regions or stretches end to end, and the document of each."""
+    doc_ids = np.repeat(np.asarray(regions["doc_id"]), np.asarray(regions["size"]))
+    return joined_bytes(regions["shingles"]).view(np.uint64), doc_ids
+
+
+def runs_by_shard(block: int, entries: np.ndarray, shingles: np.ndarray, shards: int) -> pa.Table:
+    """Cut a block's entries, which are in the order of their shingles, into a run per shard."""
+    shard_of = ((shingles >> 32) * shards >> 32).astype(np.int64)
+    bounds = np.append(np.flatnonzero(changes(shard_of)), len(entries))
+    blocks, runs = np.full(len(bounds) - 1, block), packed(entries, bounds)
+    return pa.table({"block": blocks, "shard": shard_of[bounds[:-1]], "entries": runs})
+
+
+def distances_within(codes: np.ndarray, region_of: np.ndarray) -> np.ndarray:
+    """How far back each numbered shingle came last in its region; zero if it is new there."""
+    return repeat_distances(codes * (region_of.max(initial=0) + 1) + region_of)
+
+
+def possible_sources(
+    is_held: np.ndarray, is_repeat: np.ndarray, region_of: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where others hold enough of the shingles to be repeating a passage: starts and sizes."""
+    # A passage's source is shorter than itself by the words that were added.
+    shortest = math.floor(matching.passage_shingles * matching.similarity)
+    return _dense(is_held, is_repeat, region_of, shortest, matching.similarity)
+
+
 def _holders(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles in order with their holders, and each shingle's place among them."""
     distinct = group(shingles)
@@ -76,18 +114,10 @@ def _holders(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.
     return holders, distinct.index
 
 
-def _shingles_and_ids(regions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    doc_ids = np.repeat(np.asarray(regions["doc_id"]), np.asarray(regions["size"]))
-    return joined_bytes(regions["shingles"]).view(np.uint64), doc_ids
-
-
 def _ask(regions: pa.Table, shards: int) -> pa.Table:
-    holders, _ = _holders(*_shingles_and_ids(regions))
-    shard_of = ((holders["shingle"] >> 32) * shards >> 32).astype(np.int64)
-    bounds = np.append(np.flatnonzero(changes(shard_of)), len(holders))
-    block = np.full(len(bounds) - 1, regions["block"][0].as_py())
-    entries = packed(holders, bounds)
-    return pa.table({"block": block, "shard": shard_of[bounds[:-1]], "entries": entries})
+    holders, index = _holders(*shingles_and_ids(regions))
+    holders["count"] = np.bincount(index)
+    return runs_by_shard(regions["block"][0].as_py(), holders, holders["shingle"], shards)
 
 
 def _answer(runs: pa.Table) -> pa.Table:
@@ -96,20 +126,20 @@ def _answer(runs: pa.Table) -> pa.Table:
     answers = np.zeros(len(asked), _ANSWER)
     answers["is_shared"] = asked["is_shared"] | holders["is_shared"][index]
     answers["has_earlier"] = holders["first_id"][index] < asked["first_id"]
+    answers["frequency"] = np.ceil(np.log2(np.bincount(index, asked["count"])))[index]
     bounds = bounds_of(np.asarray(pc.binary_length(runs["entries"]))) // _HOLDER.itemsize
     return runs.select(["block", "shard"]).append_column("entries", packed(answers, bounds))
 
 
 def _narrow(regions: pa.Table, runs: pa.Table, matching: Matching) -> pa.Table:
     span, tail = matching.passage_shingles, matching.shingle_words - 1
-    shingles, doc_ids = _shingles_and_ids(regions)
+    shingles, doc_ids = shingles_and_ids(regions)
     holders, index = _holders(shingles, doc_ids)
     answers = joined_bytes(runs.sort_by("shard")["entries"]).view(_ANSWER)[index]
     is_seen = answers["has_earlier"] | (doc_ids > holders["first_id"][index])
     bounds = bounds_of(np.asarray(regions["size"]))
     region_of = owners(bounds)
-    is_repeat = np.ones(len(shingles), bool)
-    is_repeat[group(index * len(regions) + region_of).first] = False
+    is_repeat = distances_within(index, region_of) > 0
 
     word_at = np.arange(len(shingles)) + tail * region_of
     starts, sizes = _dense(is_seen, is_repeat, region_of, span, matching.similarity)
@@ -117,24 +147,25 @@ def _narrow(regions: pa.Table, runs: pa.Table, matching: Matching) -> pa.Table:
     is_open, may_match = np.zeros_like(was_open), ranges(word_at[starts], sizes + tail)
     is_open[may_match] = was_open[may_match]
 
-    # A passage's source is shorter than itself by the words that were added.
-    shortest = math.floor(span * matching.similarity)
-    is_shared = answers["is_shared"]
-    starts, sizes = _dense(is_shared, is_repeat, region_of, shortest, matching.similarity)
+    starts, sizes = possible_sources(answers["is_shared"], is_repeat, region_of, matching)
     homes = regions.select(["doc_id", "text_hash", "start"]).take(region_of[starts])
-    shingles, own_bounds = shingles[ranges(starts, sizes)], bounds_of(sizes)
+    kept, own_bounds = ranges(starts, sizes), bounds_of(sizes)
+    shingles, frequencies = shingles[kept], (answers["frequency"] * is_seen)[kept]
     is_open, word_bounds = is_open[ranges(word_at[starts], sizes + tail)], bounds_of(sizes + tail)
     digests = reduce_each(mix(shingles, ranges(np.zeros_like(sizes), sizes)), own_bounds)
+    is_probe = _probes(frequencies, index[kept], sizes, is_open, matching)
     return pa.table(
         {
             "doc_id": homes["doc_id"],
             "text_hash": homes["text_hash"],
             "start": np.asarray(homes["start"]) + starts - bounds[region_of[starts]],
+            "size": sizes,
             "digest": digests.view(np.int64),
             "shingles": packed(shingles, own_bounds),
             "is_open": packed(is_open, word_bounds),
-            "has_open": reduce_each(is_open, word_bounds, np.logical_or),
-            "windows": _windows(shingles, sizes, is_open, matching),
+            "has_open": reduce_each(is_probe, own_bounds, np.logical_or),
+            "is_probe": packed(is_probe, own_bounds),
+            "family": _families(shingles, frequencies, is_probe, own_bounds),
         }
     )
 
@@ -157,26 +188,60 @@ def _dense(
     Similarity counts a shingle once, so one that its region repeats never counts against it again.
     """
     held = np.flatnonzero(is_held)
+    balance = np.cumsum(is_held | is_repeat)[held] - share * (held + 1)
+    return _without_loss(held, balance - (1 - share), balance, region_of, shortest)
+
+
+def _without_loss(
+    held: np.ndarray, before: np.ndarray, after: np.ndarray, region_of: np.ndarray, shortest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The union of the stretches between held places over which a balance does not fall."""
     # The fall between two regions is more than any stretch can make up for.
-    fall = region_of[held] * (len(is_held) + 1)
-    balance = np.cumsum(is_held | is_repeat)[held] - fall - share * (held + 1)
-    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
-    needed = balance - (1 - share) - _ROUNDING
+    fall = region_of[held] * (len(region_of) + 1)
+    best_ahead = np.maximum.accumulate((after - fall)[::-1])[::-1]
+    needed = before - fall - _ROUNDING
     ends = held[np.searchsorted(-best_ahead, -needed, side="right") - 1] + 1
     is_long = ends - held >= shortest
     starts, ends = united(held[is_long], ends[is_long])
     return starts, ends - starts
 
 
-def _windows(
-    shingles: np.ndarray, sizes: np.ndarray, is_open: np.ndarray, matching: Matching
-) -> pa.Array:
-    """A stretch that is shorter than a passage is filled up with its last shingle."""
-    tail, bounds = matching.shingle_words - 1, bounds_of(sizes)
-    filled = np.maximum(sizes, matching.passage_shingles) + tail
-    places = np.minimum(ranges(bounds[:-1], filled), np.repeat(bounds[1:] - 1, filled))
-    hashes, owner, anchors, starts, ends = windows_of(shingles[places], bounds_of(filled), matching)
-    open_before, first_words = bounds_of(is_open), bounds_of(sizes + tail)[owner]
-    ends = np.minimum(ends - 1 + matching.passage_words, sizes[owner] + tail)
-    has_open = open_before[first_words + ends] > open_before[first_words + starts]
-    return struct_lists(owner, len(sizes), min_hash=hashes, anchor=anchors, has_open=has_open)
+def _probes(
+    frequencies: np.ndarray,
+    codes: np.ndarray,
+    sizes: np.ndarray,
+    is_open: np.ndarray,
+    matching: Matching,
+) -> np.ndarray:
+    """Whether each shingle can be the rarest that a match for open words shares with its source.
+
+    The frequency of a shingle that no earlier document has is zero.
+    """
+    span, tail = matching.passage_shingles, matching.shingle_words - 1
+    bounds, open_before = bounds_of(sizes), bounds_of(is_open)
+    is_probe, share = np.zeros(len(frequencies), bool), matching.similarity
+    left = np.flatnonzero(np.diff(open_before[bounds_of(sizes + tail)]))
+    distances, places = np.zeros(len(codes), np.int64), ranges(bounds[left], sizes[left])
+    distances[places] = distances_within(codes[places], np.repeat(left, sizes[left]))
+    for least in range(1, int(frequencies.max(initial=0)) + 1):
+        places, owner = ranges(bounds[left], sizes[left]), np.repeat(left, sizes[left])
+        is_held = frequencies[places] >= least
+        held = np.flatnonzero(is_held)
+        *counts, lacking = tallies(is_held, distances[places], span)
+        before, after = ((1 - share) * count - share * lacking for count in counts)
+        starts, lengths = _without_loss(held, before[held], after[held + 1], owner, span)
+        first_words = places[starts] + tail * owner[starts]
+        has_open = open_before[first_words + lengths + tail] > open_before[first_words]
+        inside = places[ranges(starts[has_open], lengths[has_open])]
+        is_probe[inside[frequencies[inside] == least]] = True
+        left = np.unique(owner[starts[has_open]])
+    return is_probe
+
+
+def _families(
+    shingles: np.ndarray, frequencies: np.ndarray, is_probe: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """The smallest of each stretch's shingles that are as frequent as its commonest probe."""
+    commonest = reduce_each(frequencies * is_probe, bounds, np.maximum)[owners(bounds)]
+    alike = np.where(frequencies == commonest, shingles.view(np.int64), np.iinfo(np.int64).max)
+    return reduce_each(alike, bounds, np.minimum)

@@ -6,8 +6,9 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
-from shoplake.llm import queries
+from shoplake.llm import further_sources, queries
 from shoplake.llm.arrays import mix
 from shoplake.llm.compact_windows import Matching, compact_windows, shingle_hashes
 from shoplake.llm.repeated_passages import find_repeats, remove_repeats, report_repeats
@@ -77,6 +78,20 @@ def assert_complete_and_true(repeats: list, rows: list[tuple]) -> set[tuple]:
     return found
 
 
+@pytest.fixture
+def shuffled_sources(monkeypatch) -> list[int]:
+    """The number of source shingles in each shuffle that brings sources to open passages."""
+    counts, cogroup = [], GroupedData.cogroup
+
+    def counting(own, sources):
+        if "part" in sources._df.columns:
+            counts.append(sources._df.selectExpr("sum(length(shingles)) DIV 8").first()[0] or 0)
+        return cogroup(own, sources)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counting)
+    return counts
+
+
 @pytest.mark.parametrize(("passage", "shingle"), [(50, 5), (12, 1), (9, 1), (3, 2), (2, 2)])
 def test_every_passage_is_in_exactly_the_window_of_its_min_hash(passage, shingle):
     matching = Matching(passage, shingle, hashes=1)
@@ -159,6 +174,18 @@ def test_looser_variants_and_fragments_that_come_first_hide_no_near_repeat(clust
     assert len(found) == len(expected) == 10 * (6 * 55 + 80) and found == expected
 
 
+def test_a_common_line_does_not_send_its_holders_to_every_block(
+    spark, monkeypatch, shuffled_sources
+):
+    monkeypatch.setattr(further_sources, "_BLOCK_BYTES", 2_000)
+    chains = [random_words(0, 32) + random_words(number, 23) for number in range(1, 61)]
+    texts = [changed(chain, *(36, 46)[:steps]) for chain in chains for steps in range(3)]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    found = assert_complete_and_true(find_repeats(corpus(spark, rows)).collect(), rows)
+    assert found == {(doc_id, at) for doc_id, _ in rows if doc_id % 3 for at in range(55)}
+    assert 0 < sum(shuffled_sources) <= sum(map(len, texts))
+
+
 def test_tangled_copies_lose_no_verbatim_repeat_and_every_match_is_true(cluster_like):
     draw, base, rows = random.Random(5), random_words(0, 1_500), []
     # Short fragments come first, and so lead most min-hashes without matching anything.
