@@ -3,12 +3,12 @@
 Variants of one passage collide in pairs, and a row for each pair would flood the shuffle. So the
 open stretches are dealt into blocks by family, a source goes once to each block that has a probe in
 it, and the pairs are made inside the tasks. A block with many sources is compared with them in
-parts.
+parts. Where those copies outweigh the stretches themselves, the blocks take turns on the disk.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ from shoplake.sources.scratch import without_leftovers
 
 _BLOCK_BYTES = 512 << 10
 _PART_BYTES = 2 << 20
+_LEAST_TURN_BYTES = 256 << 20
 _SHINGLE_BYTES = 8
 _ROUNDING = 1e-6
 
@@ -57,7 +58,12 @@ def further_matches(regions: DataFrame, matching: Matching) -> DataFrame:
     parts = documents.broadcast_if_few(loads.drop("size"))
     sources = sources.join(parts, "block").withColumn("part", F.pmod("digest", "parts"))
     own = own.join(parts, "block").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
-    return _verify(own, sources, matching)
+
+    copied = _weight(own.select("size").union(sources.select("size")))
+    turns = math.ceil(copied / max(_weight(stretches), _LEAST_TURN_BYTES))
+    in_turn = (F.pmod(F.xxhash64("block", "part"), F.lit(turns)) == turn for turn in range(turns))
+    found = (_verify(own.where(is_due), sources.where(is_due), matching) for is_due in in_turn)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _distinct_stretches(regions: DataFrame, matching: Matching) -> DataFrame:

@@ -1,7 +1,7 @@
 """Compact windows and repeats, against looking at every passage."""
 
 import random
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -186,6 +186,21 @@ def test_a_common_line_does_not_send_its_holders_to_every_block(
     assert 0 < sum(shuffled_sources) <= sum(map(len, texts))
 
 
+def test_a_large_family_of_variants_is_not_shuffled_all_at_once(
+    spark, monkeypatch, shuffled_sources
+):
+    sizes = {"_BLOCK_BYTES": 6_000, "_PART_BYTES": 16_000, "_LEAST_TURN_BYTES": 0}
+    for name, size in sizes.items():
+        monkeypatch.setattr(further_sources, name, size)
+    texts = []
+    for endings in product("abc", repeat=4):
+        ending_at = dict(zip((10, 20, 30, 40), endings, strict=True))
+        texts.append([word + ending_at.get(at, "") for at, word in enumerate(random_words(0, 55))])
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    assert_rows(ids_and_texts(remove_repeats(corpus(spark, rows))), rows[:1])
+    assert max(shuffled_sources) <= 2 * sum(map(len, texts)) < sum(shuffled_sources)
+
+
 def test_tangled_copies_lose_no_verbatim_repeat_and_every_match_is_true(cluster_like):
     draw, base, rows = random.Random(5), random_words(0, 1_500), []
     # Short fragments come first, and so lead most min-hashes without matching anything.
