@@ -87,19 +87,24 @@ class ChurnModel:
         return scored.withColumn("prediction", (F.col("churn_probability") > THRESHOLD).cast("int"))
 
     def terms(self) -> DataFrame:
-        """The `weight` of the intercept, each number and each category, with the rows behind it."""
+        """The `weight` of the intercept, each number and each category, with the rows behind it.
+
+        The intercept comes first, and the others in the order of the model's vector.
+        """
         fitted = self.preprocessing
         weights = {"intercept": self.intercept, **dict(zip(fitted.medians, self.weights))}
         numbers = [
-            {"feature": name, "support_rows": fitted.row_count, "weight": weight}
-            for name, weight in weights.items()
+            {"feature": name, "support_rows": fitted.row_count, "weight": weight, "place": place}
+            for place, (name, weight) in enumerate(weights.items(), start=-1)
         ]
-        terms = literal_rows(fitted.categories.sparkSession, numbers, _WEIGHT_SCHEMA)
+        schema = f"{_WEIGHT_SCHEMA}, place int"
+        terms = literal_rows(fitted.categories.sparkSession, numbers, schema)
         for name in fitted.texts:
             categories = fitted.categories.where(F.col("feature") == name)
             weighed = categories.join(fitted.slot_weights(name, self.weights), "slot")
-            terms = terms.union(weighed.select(*terms.columns))
-        return terms
+            placed = weighed.withColumn("place", F.col("slot") + fitted.places()[name].start)
+            terms = terms.union(placed.select(*terms.columns))
+        return terms.orderBy("place").drop("place")
 
     @classmethod
     def _fit_to_minimum(cls, vectors: DataFrame, fitted: Preprocessing, c: float) -> "ChurnModel":
