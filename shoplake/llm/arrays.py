@@ -60,37 +60,49 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """The stable sorting order of keys that are not negative.
+    """The stable sorting order of keys that are not negative."""
+    order, is_exact = _order_by_high_bits(keys)
+    return order if is_exact else order[np.argsort(keys[order], kind="stable")]
+
+
+def _order_by_high_bits(keys: np.ndarray) -> tuple[np.ndarray, bool]:
+    """A stable order, and whether all bits of the keys counted.
 
     A plain `argsort` is only fast for 16-bit keys and for keys that are nearly in order. Others are
-    sorted with their positions in the low bits, for which the widest give up their own at first.
+    sorted with their positions in the low bits, for which the widest give up their own.
     """
     key_bits, position_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
     if key_bits <= 16:
-        return np.argsort(keys.astype(np.uint16), kind="stable")
+        return np.argsort(keys.astype(np.uint16), kind="stable"), True
     excess = max(0, key_bits + position_bits - 63)
-    order = (keys >> excess).astype(np.int64, copy=False)
+    order = np.right_shift(keys, excess, out=np.empty(len(keys), np.int64), casting="unsafe")
     order <<= position_bits
     order |= np.arange(len(keys))
     order.sort()
     order &= (1 << position_bits) - 1
-    return order[np.argsort(keys[order], kind="stable")] if excess else order
+    return order, not excess
 
 
 def group(keys: np.ndarray) -> Groups:
     """Group equal keys, which are not negative."""
-    order = stable_order(keys)
+    order, is_exact = _order_by_high_bits(keys)
     ordered = keys[order]
+    if not is_exact and (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
     is_first = changes(ordered)
+    numbers = is_first.astype(np.int64)
+    numbers[:1] = 0
     index, firsts = np.empty(len(keys), np.int64), np.flatnonzero(is_first)
-    index[order] = np.cumsum(is_first) - 1
+    index[order] = numbers.cumsum(out=numbers)
     return Groups(ordered[firsts], order[firsts], index)
 
 
 def repeat_distances(keys: np.ndarray) -> np.ndarray:
     """How far back each key, which is not negative, came last; zero if it is new."""
-    order, distances = stable_order(keys), np.empty(len(keys), np.int64)
-    distances[order] = np.where(changes(keys[order]), 0, order - np.roll(order, 1))
+    order, distances = stable_order(keys), np.zeros(len(keys), np.int64)
+    again = np.flatnonzero(~changes(keys[order]))
+    distances[order[again]] = order[again] - order[again - 1]
     return distances
 
 

@@ -8,17 +8,18 @@ a passage's length span enough for a passage.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from shoplake.llm.arrays import changes, mix, owners, stable_order, struct_lists
 from shoplake.llm.tasks import Columns
-from shoplake.llm.words import Words, hash_words, split_words
+from shoplake.llm.words import HashedWords, Words, split_and_hash
 
-WINDOW_SCHEMA = """
-    doc_id long, windows array<struct<min_hash: long, anchor: int, lead: int, length: int>>
-"""
+# The many passes over so much text, or so many words, stay within a processor's cache.
+CACHED_BYTES = 384 << 10
+_CACHED_WORDS = 80_000
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,10 @@ class Matching:
         return self.passage_words - self.shingle_words + 1
 
 
-def shingle_hashes(words: Words, shingle_words: int) -> np.ndarray:
+def shingle_hashes(words: Words | HashedWords, shingle_words: int) -> np.ndarray:
     """The hash of the shingle that starts at each word. A text's last few have no meaning."""
-    hashes = np.pad(hash_words(words.vocabulary)[words.codes], (0, shingle_words - 1))
-    return mix(*(hashes[skip : skip + len(words.codes)] for skip in range(shingle_words)))
+    hashes, n_words = np.pad(words.hashes, (0, shingle_words - 1)), words.bounds[-1]
+    return mix(*(hashes[skip : skip + n_words] for skip in range(shingle_words)))
 
 
 def compact_windows(batch: pa.RecordBatch, matching: Matching) -> Columns:
@@ -58,7 +59,7 @@ def compact_windows(batch: pa.RecordBatch, matching: Matching) -> Columns:
     Neighbouring windows with one min-hash are joined, or a text that repeats itself would have one
     at nearly every word. Only such a window has passages that begin behind its anchor.
     """
-    words = split_words(batch["text"].to_pylist())
+    words = split_and_hash(batch["text"].to_pylist())
     shingles = shingle_hashes(words, matching.shingle_words)
     min_hashes, texts, anchors, starts, ends = windows_of(shingles, words.bounds, matching)
     extents = {"anchor": anchors, "lead": anchors - starts, "length": ends - starts}
@@ -68,6 +69,15 @@ def compact_windows(batch: pa.RecordBatch, matching: Matching) -> Columns:
 
 def windows_of(shingles: np.ndarray, bounds: np.ndarray, matching: Matching) -> np.ndarray:
     """Min-hash, text, anchor, start and end of the windows of texts with a shingle at each word."""
+    found, firsts = [], np.flatnonzero(changes(bounds[:-1] // _CACHED_WORDS))
+    for first, end in pairwise([0, *firsts[1:], len(bounds) - 1]):
+        some = bounds[first : end + 1]
+        found.append(_windows_at_once(shingles[some[0] : some[-1]], some - some[0], matching))
+        found[-1][1] += first
+    return np.concatenate(found, axis=1)
+
+
+def _windows_at_once(shingles: np.ndarray, bounds: np.ndarray, matching: Matching) -> np.ndarray:
     text_of, counts = owners(bounds), np.diff(bounds)
     span = matching.passage_shingles
     found = []
@@ -79,8 +89,9 @@ def windows_of(shingles: np.ndarray, bounds: np.ndarray, matching: Matching) ->
         starts = np.maximum(anchors - left, 0)
         last_starts = counts[texts] - matching.passage_words
         ends = np.minimum(anchors + right + 1 - span, last_starts) + 1
-        windows = np.stack([hashed[nodes].view(np.int64), texts, anchors, starts, ends])
-        found.append(_join_neighbours(*windows.compress(starts < ends, axis=1)))
+        columns = (hashed[nodes].view(np.int64), texts, anchors, starts, ends)
+        has_passages = starts < ends
+        found.append(_join_neighbours(*(column[has_passages] for column in columns)))
     windows = np.concatenate(found, axis=1)
     return windows.take(stable_order(windows[1]), axis=1)
 
@@ -101,27 +112,28 @@ def _wide_subtrees(values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarra
     """The Cartesian tree's nodes that span enough, and how far their subtrees reach each way.
 
     A subtree ends before the nearest smaller value, and of equal ones the first is the ancestor.
-    The ends are found by descending a table of range minima, and only as far as a passage reaches,
-    so that a degenerate tree costs no more than a balanced one.
+    Only a node that is a minimum of some passage can span enough, and a value that ends its subtree
+    within a passage's reach is such a minimum too. So these nodes need only look at each other, and
+    a degenerate tree costs no more than a balanced one.
     """
     reach = span - 1
-    margin = 2 * span
-    minima = [np.pad(values, margin, constant_values=np.iinfo(values.dtype).max)]
-    for level in range(1, reach.bit_length()):
-        half = 1 << (level - 1)
-        minima.append(np.minimum(minima[-1][:-half], minima[-1][half:]))
-
-    nodes = np.arange(len(values))
-    if len(minima) > 1:
-        # One side of a wide enough subtree holds half a passage.
-        side, width = minima[-2], 1 << (len(minima) - 2)
-        before, after = side[margin - width :][: len(values)], side[margin + 1 :][: len(values)]
-        nodes = np.flatnonzero((before > values) | (after >= values))
-    own, at = values[nodes], nodes + margin
-    first, end = at.copy(), at + 1
-    for level in reversed(range(len(minima))):
-        width = 1 << level
-        first -= width * (minima[level][first - width] > own)
-        end += width * (minima[level][end] >= own)
-    wide = np.flatnonzero(end - first >= span)
-    return nodes[wide], np.minimum(at - first, reach)[wide], np.minimum(end - at - 1, reach)[wide]
+    margin = np.full(reach, np.iinfo(values.dtype).max, values.dtype)
+    minima = _sliding(np.minimum, np.concatenate([margin, values, margin]), span)
+    nodes = np.flatnonzero(_sliding(np.maximum, minima, span) == values)
+    own, (left, right) = values[nodes], np.full((2, len(nodes)), reach)
+    left[1:] = np.minimum(np.diff(nodes) - 1 + reach * (own[:-1] > own[1:]), reach)
+    run_starts = np.flatnonzero(changes(own))
+    next_other = np.repeat(run_starts[1:], np.diff(run_starts))
+    followed = slice(len(next_other))
+    gaps = nodes[next_other] - nodes[followed] - 1
+    right[followed] = np.minimum(gaps + reach * (own[next_other] > own[followed]), reach)
+    is_wide = left + right >= reach
+    return nodes[is_wide], left[is_wide], right[is_wide]
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The minimum or maximum of every `span` consecutive values."""
+    width = 1
+    while step := min(width, span - width):
+        values, width = extreme(values[:-step], values[step:]), width + step
+    return values

@@ -9,6 +9,7 @@ parts. Where those copies outweigh the stretches themselves, the blocks take tur
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,10 @@ _PART_BYTES = 2 << 20
 _LEAST_TURN_BYTES = 256 << 20
 _SHINGLE_BYTES = 8
 _ROUNDING = 1e-6
+_SLACK = 0.01
+_HOLDER_BITS = 32
+# No position follows this one.
+_NOWHERE = -2
 
 
 def further_matches(regions: DataFrame, matching: Matching) -> DataFrame:
@@ -136,8 +141,11 @@ class _Sources:
         self._sizes = np.asarray(rows["size"])
         self._bounds = bounds_of(self._sizes)
         self._distinct, _, self._codes = group(self._shingles)
-        held = group(self._codes * len(rows) + owners(self._bounds)).keys
-        codes, self._code_holders = np.divmod(held, len(rows))
+        self._codes_of = [self._codes[start:end] for start, end in pairwise(self._bounds.tolist())]
+        self._own_places = np.full(len(self._distinct), _NOWHERE, np.int32)
+        held = np.sort(self._codes << _HOLDER_BITS | owners(self._bounds))
+        held = held[changes(held)]
+        codes, self._code_holders = held >> _HOLDER_BITS, held & (1 << _HOLDER_BITS) - 1
         self._code_bounds = bounds_of(np.bincount(codes))
         self._repeats_itself = np.bincount(self._code_holders) < self._sizes
         hashes, holders, anchors, _, _ = _windows(rows, matching)
@@ -160,16 +168,17 @@ class _Sources:
         colliding = np.flatnonzero(collisions >= self._matching.min_shared)
         if not len(colliding):
             return
-        probes = own.shingles[np.frombuffer(row["is_probe"], bool)]
+        known, codes = self._known(own.shingles)
+        probes = codes[np.frombuffer(row["is_probe"], bool)[known]]
         colliding = colliding[self._hold_any(probes)[colliding]]
         tried = None
-        for number, start, end in self._prospects(own.shingles, colliding, is_open):
+        for number, start, end in self._prospects(own.shingles, known, codes, colliding, is_open):
             if number == tried or not is_open[start:end].any():
                 continue
             tried = number
             shingles = self._shingles[self._bounds[number] : self._bounds[number + 1]]
             source = Stretch(self._starts[number], shingles)
-            shifts = offsets[holders == number] + source.start - own.start
+            shifts = (offsets[holders == number] + source.start - own.start).tolist()
             for match in similar_passages(own, source, shifts, is_open, self._matching):
                 yield match | {"source_id": self._ids[number]}
 
@@ -179,29 +188,40 @@ class _Sources:
         known = np.flatnonzero(self._distinct[codes] == shingles)
         return known, codes[known]
 
-    def _hold_any(self, shingles: np.ndarray) -> np.ndarray:
-        """Whether each source has one of the shingles."""
-        _, codes = self._known(np.unique(shingles))
+    def _hold_any(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each source has one of the shingles with these codes."""
+        codes = np.sort(codes)
+        codes = codes[changes(codes)]
         first, holds = self._code_bounds[codes], np.zeros(len(self._ids), bool)
         holds[self._code_holders[ranges(first, self._code_bounds[codes + 1] - first)]] = True
         return holds
 
-    def _prospects(self, own: np.ndarray, sources: np.ndarray, is_open: np.ndarray) -> list[tuple]:
+    def _prospects(
+        self,
+        own: np.ndarray,
+        known: np.ndarray,
+        codes: np.ndarray,
+        sources: np.ndarray,
+        is_open: np.ndarray,
+    ) -> list[tuple]:
         """The source, start and end of whatever may match open words, by source.
 
         Unless a side repeats itself, lengths and counts of shared shingles bound the similarity.
         """
-        is_plain = ~self._repeats_itself[sources] & (len(set(own.tolist())) == len(own))
+        is_plain = ~self._repeats_itself[sources] & changes(np.sort(own)).all()
         found = [(number, 0, len(is_open)) for number in sources[~is_plain].tolist()]
         if not is_plain.any():
             return found
-        holders, starts, source_starts, lengths = self._runs(own, sources[is_plain])
+        holders, starts, source_starts, lengths = self._runs(known, codes, sources[is_plain])
         threshold, tail = self._matching.similarity, self._matching.shingle_words - 1
         ends, open_before = starts + lengths + tail, bounds_of(is_open)
         # Shared shingles less the threshold's share of all shingles, which adds up along the runs.
         before = (1 + threshold) * bounds_of(lengths)[:-1] - threshold * (starts + source_starts)
         after = before + (1 - threshold) * lengths + _ROUNDING
-        first = last = np.arange(len(holders))
+        # The fall between two sources keeps the runs of a later one from counting as ahead.
+        fall = np.cumsum(changes(holders)) * (after.max(initial=0) - before.min(initial=0) + 2)
+        best_ahead = np.maximum.accumulate((after - fall)[::-1])[::-1] + fall + _SLACK
+        first = last = np.flatnonzero(best_ahead >= before)
         has_next = ~np.roll(changes(holders), -1)
         while len(first):
             is_similar = after[last] >= before[first]
@@ -211,15 +231,19 @@ class _Sources:
             columns = (holders[first[is_similar]], start, end)
             found += zip(*(column[counts].tolist() for column in columns), strict=True)
             first, last = first[has_next[last]], last[has_next[last]] + 1
+            in_reach = best_ahead[last] >= before[first]
+            first, last = first[in_reach], last[in_reach]
         return sorted(found)
 
-    def _runs(self, own: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _runs(
+        self, known: np.ndarray, codes: np.ndarray, sources: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Each run of shared shingles: its source, own start, place among all, and length."""
-        known, codes = self._known(own)
-        position_of = np.full(len(self._distinct), -2, np.int32)
-        position_of[codes] = known
         bounds = bounds_of(self._sizes[sources])
-        positions = position_of[self._codes[ranges(self._bounds[sources], self._sizes[sources])]]
+        theirs = np.concatenate([self._codes_of[number] for number in sources.tolist()])
+        self._own_places[codes] = known
+        positions = self._own_places.take(theirs)
+        self._own_places[codes] = _NOWHERE
         is_break = np.ones(len(positions) + 1, bool)
         is_break[1:-1] = np.diff(positions) != 1
         is_break[bounds] = True

@@ -5,6 +5,7 @@ a longer one. So each stretch from one run of shared shingles to a later one is
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ import numpy as np
 from shoplake.llm.arrays import bounds_of, changes, group, repeat_distances
 from shoplake.llm.compact_windows import Matching
 
+_FEW_RUNS = 64
 _PAIRS_AT_ONCE = 30_000
 _ROUNDING = 1e-6
 
@@ -33,17 +35,72 @@ def similar_passages(
     own word positions to the source's tell which of them are meant.
     """
     span, tail = matching.passage_shingles, matching.shingle_words - 1
-    held = set(source.shingles.tolist())
-    shared = np.flatnonzero([shingle in held for shingle in own.shingles.tolist()])
+    if not len(source.shingles) or not is_open.any():
+        return
+    order, own_order = source.shingles.argsort(), own.shingles.argsort()
+    held, wanted = source.shingles[order], own.shingles[own_order]
+    places, partners = held[:-1].searchsorted(wanted), np.empty_like(own_order)
+    partners[own_order] = np.where(held[places] == wanted, order[places], -1)
+    shared = np.flatnonzero(partners >= 0)
     if not len(shared) or shared[-1] - shared[0] + 1 < span:
         return
     if not is_open[shared[0] : shared[-1] + 1 + tail].any():
         return
 
+    runs = _side_by_side(shared, partners[shared]).T
+    if len(runs) <= _FEW_RUNS and changes(held).all() and changes(wanted).all():
+        found = _by_lengths(runs.tolist(), is_open, matching)
+    else:
+        found = _by_sets(own, source, shared, shifts, is_open, matching)
+    for start, end, source_start, source_end, similarity in found:
+        yield {
+            "start": int(own.start + start),
+            "end": int(own.start + end + tail),
+            "source_start": int(source.start + source_start),
+            "source_end": int(source.start + source_end + tail),
+            "similarity": similarity,
+            "as_whole": True,
+        }
+
+
+def _by_lengths(runs: list[list[int]], is_open: np.ndarray, matching: Matching) -> Iterator[tuple]:
+    """Like `_by_sets` where neither side has a shingle twice, so that lengths are sizes of sets."""
+    tail, threshold = matching.shingle_words - 1, matching.similarity
+    before = [0, *accumulate(end - start for start, end, _, _ in runs)]
+    for first, (start, _, source_start, _) in enumerate(runs):
+        if not is_open[start : runs[-1][1] + tail].any():
+            return
+        for last in reversed(range(first, len(runs))):
+            _, end, _, source_end = runs[last]
+            if end - start < matching.passage_shingles:
+                break
+            total, most = end - start + source_end - source_start, before[last + 1] - before[first]
+            if source_end <= source_start or most < threshold * (total - most) - _ROUNDING:
+                continue
+            if not is_open[start : end + tail].any():
+                break
+            between = runs[first : last + 1]
+            shared = sum(to - at for _, _, at, to in between if source_start <= at < source_end)
+            if (similarity := shared / (total - shared)) >= threshold:
+                is_open[start : end + tail] = False
+                yield start, end, source_start, source_end, similarity
+                break
+
+
+def _by_sets(
+    own: Stretch,
+    source: Stretch,
+    shared: np.ndarray,
+    shifts: Iterable[int],
+    is_open: np.ndarray,
+    matching: Matching,
+) -> Iterator[tuple]:
+    """From each run, the longest match for open words: its range on each side, and similarity."""
+    span, tail = matching.passage_shingles, matching.shingle_words - 1
     codes = group(np.concatenate([own.shingles, source.shingles])).index
-    own_codes, source_codes = np.split(codes, [len(own.shingles)])
+    own_codes, source_codes = codes[: len(own.shingles)], codes[len(own.shingles) :]
     mine, theirs = _Side(own_codes, source_codes, span), _Side(source_codes, own_codes, span)
-    offsets = {shift + own.start - source.start for shift in shifts}
+    offsets = {shift + own.start - source.start for shift in set(shifts)}
     runs = _runs(shared, own_codes, source_codes, offsets)
     open_before = bounds_of(is_open)
     for start, source_start, to, source_to in _in_reach(runs, mine, theirs, open_before, matching):
@@ -60,14 +117,7 @@ def similar_passages(
             chosen, similarity = match
             is_open[start : to[chosen] + tail] = False
             open_before = bounds_of(is_open)
-            yield {
-                "start": int(own.start + start),
-                "end": int(own.start + to[chosen] + tail),
-                "source_start": int(source.start + source_start),
-                "source_end": int(source.start + source_to[chosen] + tail),
-                "similarity": similarity,
-                "as_whole": True,
-            }
+            yield start, to[chosen], source_start, source_to[chosen], similarity
 
 
 def tallies(is_held: np.ndarray, distances: np.ndarray, near: int) -> tuple[np.ndarray, ...]:
@@ -79,7 +129,9 @@ def tallies(is_held: np.ndarray, distances: np.ndarray, near: int) -> tuple[np.n
     is_echo, has_echo = is_held & (distances > 0) & (distances <= near), np.zeros_like(is_held)
     has_echo[np.flatnonzero(is_echo) - distances[is_echo]] = True
     counted = (is_held & ~has_echo, is_held & ~is_echo, ~is_held & (distances == 0))
-    return tuple(map(bounds_of, counted))
+    counts = np.zeros((len(counted), len(is_held) + 1), np.int64)
+    counts[:, 1:] = counted
+    return tuple(counts.cumsum(axis=1, out=counts))
 
 
 class _Side:
@@ -154,16 +206,26 @@ def _first_similar(
 
 def _runs(shared: np.ndarray, own: np.ndarray, source: np.ndarray, offsets: set[int]) -> np.ndarray:
     """The starts and ends of the runs of shingles that both have, own ones first and in order."""
-    size, runs = len(source), set()
-    keys, wanted = np.sort(source * size + np.arange(size)), own[shared] * size
-    first, last = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted + size) - 1
-    for offset in offsets if (first < last).any() else [0]:
+    size, codes = len(source), own[shared]
+    keys, wanted = np.sort(source * size + np.arange(size)), codes * size
+    bounds = bounds_of(np.bincount(source))
+    first, last = bounds[codes], bounds[codes + 1] - 1
+    if (first == last).all():
+        return _side_by_side(shared, keys[first] - wanted)
+    runs = set()
+    for offset in offsets:
         expected = wanted + shared + offset
         behind = np.clip(np.searchsorted(keys, expected), first, last)
         left, right = keys[np.maximum(behind - 1, first)], keys[behind]
         partners = np.where(expected - left < right - expected, left, right) - wanted
-        is_first = changes(shared - np.arange(len(shared))) | changes(partners - shared)
-        is_last = np.roll(is_first, -1)
-        sides = (shared[is_first], shared[is_last] + 1, partners[is_first], partners[is_last] + 1)
-        runs.update(zip(*(side.tolist() for side in sides), strict=True))
+        runs.update(zip(*_side_by_side(shared, partners).tolist(), strict=True))
     return np.array(sorted(runs)).T
+
+
+def _side_by_side(places: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """The starts and ends, on either side, of the runs in which both advance one at a time."""
+    is_break = np.ones(len(places) + 1, bool)
+    is_break[1:-1] = (places[1:] - places[:-1] != 1) | (partners[1:] - partners[:-1] != 1)
+    breaks = np.flatnonzero(is_break)
+    first, last = breaks[:-1], breaks[1:] - 1
+    return np.array([places[first], places[last] + 1, partners[first], partners[last] + 1])

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shoplake.llm.arrays import (
     bounds_of,
@@ -18,7 +19,7 @@ from shoplake.llm.arrays import (
 from shoplake.llm.compact_windows import Matching, shingle_hashes
 from shoplake.llm.long_passages import Stretch, similar_passages
 from shoplake.llm.tasks import Columns
-from shoplake.llm.words import split_words
+from shoplake.llm.words import split_and_hash
 
 MATCHES_SCHEMA = """
     doc_id long,
@@ -119,10 +120,10 @@ class _Passages:
     """The shingles of some texts end to end. A `place` is a position among all of them."""
 
     def __init__(self, texts: list[bytes], matching: Matching):
-        words = split_words(texts)
+        words = split_and_hash(texts)
         self.bounds = words.bounds
         self.shingles = shingle_hashes(words, matching.shingle_words)
-        self._last_starts = words.counts - matching.passage_words
+        self._last_starts = np.diff(words.bounds) - matching.passage_words
         self._sums = np.cumsum(np.pad(self.shingles, (1, 0)))
         self._matching = matching
 
@@ -155,23 +156,30 @@ class _Passages:
         for some in np.array_split(differing, len(differing) // _PAIRS_AT_ONCE + 1):
             for edge in (0, self._matching.passage_shingles - 1):
                 some = some[self._occurs_near(own[some] + edge, other[some] + edge, sources[some])]
-            result[some] = self._jaccard(own[some], other[some])
+            if len(some):
+                result[some] = self._jaccard(own[some], other[some])
         return result
 
     def _exist(self, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return (starts >= 0) & (starts <= self._last_starts[texts])
 
     def _occurs_near(self, own: np.ndarray, other: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        slack = self._matching.shingle_words
+        slack, occurs = self._matching.shingle_words, self.shingles[own] == self.shingles[other]
+        moved = np.flatnonzero(~occurs)
+        own, other, sources = own[moved], other[moved], sources[moved]
         first, last = self.bounds[sources, None], self.bounds[sources + 1, None] - slack
         nearby = np.clip(other[:, None] + np.arange(-slack, slack + 1), first, last)
-        return (self.shingles[nearby] == self.shingles[own, None]).any(axis=1)
+        occurs[moved] = (self.shingles[nearby] == self.shingles[own, None]).any(axis=1)
+        return occurs
 
     def _jaccard(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        steps = np.arange(self._matching.passage_shingles)
-        first, second = self.shingles[own[:, None] + steps], self.shingles[other[:, None] + steps]
-        either = _distinct_counts(np.hstack([first, second]))
-        return (_distinct_counts(first) + _distinct_counts(second) - either) / either
+        """A shingle gives up the last bit of its hash to tell its side, so one sort counts all."""
+        passages = sliding_window_view(self.shingles, self._matching.passage_shingles)
+        both = np.hstack([passages[own] & ~np.uint64(1), passages[other] | 1])
+        both.sort()
+        differences = both[:, 1:] ^ both[:, :-1]
+        shared = np.count_nonzero(differences == 1, axis=1)
+        return shared / (1 + np.count_nonzero(differences > 1, axis=1))
 
 
 def _filled_regions(
@@ -223,7 +231,3 @@ def _joined_excerpts(
         end += len(pieces[-1])
     if parts:
         yield parts, Stretch(first, np.concatenate(pieces))
-
-
-def _distinct_counts(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)

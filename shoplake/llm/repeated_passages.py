@@ -20,12 +20,12 @@ occurrence in step 3, then that occurrence leads under too few functions, and bo
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import evaluate_once, let
 from shoplake.llm import documents
-from shoplake.llm.compact_windows import Matching
+from shoplake.llm.compact_windows import CACHED_BYTES, Matching
 from shoplake.llm.further_sources import further_matches
 from shoplake.llm.intervals import covered_length, merge_spans
 from shoplake.llm.passage_checks import CHECKED_SCHEMA, check_passages
@@ -140,6 +140,11 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching)
             lambda number: F.array_join(F.slice(words, page_start(number) + 1, size), " "),
         )
 
+    def page_up_to(position: Column) -> Column:
+        n_words = position - page_start(page)
+        words = F.call_function("substring_index", F.col("page_text"), F.lit(" "), n_words)
+        return words.cast("binary")
+
     sources = documents.broadcast_if_few(candidates.select("source_id").distinct())
     each_page = F.posexplode(let(documents.words_of(F.col("text")), pages_of))
     pages = (
@@ -154,14 +159,13 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, matching: Matching)
         "end": F.least("end", (page + 1) * _PAGE_WORDS - shift),
     }
     first = F.greatest(F.lit(0), F.col("start") + shift - before)
-    length = F.col("end") + shift + behind - first
-    excerpt = F.slice(F.split("page_text", " "), first - page_start(page) + 1, length)
+    excerpt = F.substr(page_up_to(F.col("end") + shift + behind), F.length(page_up_to(first)) + 1)
     return (
         candidates.withColumn("page", F.explode(touched))
         .withColumns(on_page)
         .where(F.col("start") < F.col("end"))
         .join(pages, ["source_id", "page"])
-        .withColumns({"excerpt_start": first, "excerpt": F.array_join(excerpt, " ").cast("binary")})
+        .withColumns({"excerpt_start": first, "excerpt": excerpt})
         .drop("page", "page_text")
     )
 
@@ -185,8 +189,8 @@ def _check(
     work = store(work, "excerpts")
     concerned = texts.join(documents.broadcast_if_few(work.select("doc_id")), "doc_id", "left_semi")
     joined = _as_bytes(concerned).join(work, "doc_id")
-    checked = map_texts(joined, partial(check_passages, matching=matching), CHECKED_SCHEMA)
-    return store(checked, "checked")
+    check = partial(check_passages, matching=matching)
+    return store(map_texts(joined, check, CHECKED_SCHEMA, CACHED_BYTES), "checked")
 
 
 def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
@@ -210,12 +214,24 @@ def _verbatim_repeats(passages: DataFrame, matching: Matching) -> DataFrame:
     )
     alignment = {f"source_{side}": F.col(side) + F.col("shift") for side in ("start", "end")}
     alignment |= {"similarity": F.lit(1.0), "as_whole": F.lit(False)}
+    return _united(repeated).withColumns(alignment).drop("shift")
+
+
+def _united(passages: DataFrame) -> DataFrame:
+    """Passages of one length, with those of one source and shift that touch or overlap made one."""
+    aligned = Window.partitionBy(*_TEXT_KEY, "source_id", "shift")
+    in_order, edges_in_order = aligned.orderBy("start"), aligned.orderBy("start", "is_last")
+    edges = {
+        "is_first": F.coalesce(F.lag("end").over(in_order) < F.col("start"), F.lit(True)),
+        "is_last": F.coalesce(F.col("end") < F.lead("start").over(in_order), F.lit(True)),
+    }
+    end = F.when(F.col("is_last"), F.col("end")).otherwise(F.lead("end").over(edges_in_order))
     return (
-        repeated.groupBy(*_TEXT_KEY, "source_id", "shift")
-        .agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        .select("*", F.inline("spans"))
-        .withColumns(alignment)
-        .drop("shift", "spans")
+        passages.withColumns(edges)
+        .where("is_first OR is_last")
+        .withColumn("end", end)
+        .where("is_first")
+        .drop(*edges)
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import (
+    Groups,
     bounds_of,
     changes,
     group,
@@ -91,7 +92,10 @@ def runs_by_shard(block: int, entries: np.ndarray, shingles: np.ndarray, shards:
 
 def distances_within(codes: np.ndarray, region_of: np.ndarray) -> np.ndarray:
     """How far back each numbered shingle came last in its region; zero if it is new there."""
-    return repeat_distances(codes * (region_of.max(initial=0) + 1) + region_of)
+    places, distances = np.flatnonzero((np.bincount(codes) > 1)[codes]), np.zeros_like(codes)
+    steps = repeat_distances(codes[places] * (region_of.max(initial=0) + 1) + region_of[places])
+    distances[places] = places - places[np.arange(len(places)) - steps]
+    return distances
 
 
 def possible_sources(
@@ -103,11 +107,16 @@ def possible_sources(
     return _dense(is_held, is_repeat, region_of, shortest, matching.similarity)
 
 
-def _holders(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles in order with their holders, and each shingle's place among them."""
+def _first_ids(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[Groups, np.ndarray]:
     distinct = group(shingles)
     first_ids = doc_ids[distinct.first]
-    np.minimum.at(first_ids, distinct.index, np.ascontiguousarray(doc_ids))
+    np.minimum.at(first_ids, distinct.index, doc_ids)
+    return distinct, first_ids
+
+
+def _holders(shingles: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order with their holders, and each shingle's place among them."""
+    distinct, first_ids = _first_ids(shingles, doc_ids)
     holders = np.zeros(len(first_ids), _HOLDER)
     holders["shingle"], holders["first_id"] = distinct.keys, first_ids
     holders["is_shared"][distinct.index[doc_ids > first_ids[distinct.index]]] = True
@@ -122,10 +131,10 @@ def _ask(regions: pa.Table, shards: int) -> pa.Table:
 
 def _answer(runs: pa.Table) -> pa.Table:
     asked = joined_bytes(runs["entries"]).view(_HOLDER)
-    holders, index = _holders(asked["shingle"], asked["first_id"])
+    holders, index = _holders(asked["shingle"].copy(), asked["first_id"].copy())
     answers = np.zeros(len(asked), _ANSWER)
-    answers["is_shared"] = asked["is_shared"] | holders["is_shared"][index]
-    answers["has_earlier"] = holders["first_id"][index] < asked["first_id"]
+    answers["is_shared"] = asked["is_shared"] | holders["is_shared"].take(index)
+    answers["has_earlier"] = holders["first_id"].take(index) < asked["first_id"]
     answers["frequency"] = np.ceil(np.log2(np.bincount(index, asked["count"])))[index]
     bounds = bounds_of(np.asarray(pc.binary_length(runs["entries"]))) // _HOLDER.itemsize
     return runs.select(["block", "shard"]).append_column("entries", packed(answers, bounds))
@@ -134,9 +143,9 @@ def _answer(runs: pa.Table) -> pa.Table:
 def _narrow(regions: pa.Table, runs: pa.Table, matching: Matching) -> pa.Table:
     span, tail = matching.passage_shingles, matching.shingle_words - 1
     shingles, doc_ids = shingles_and_ids(regions)
-    holders, index = _holders(shingles, doc_ids)
-    answers = joined_bytes(runs.sort_by("shard")["entries"]).view(_ANSWER)[index]
-    is_seen = answers["has_earlier"] | (doc_ids > holders["first_id"][index])
+    (_, _, index), first_ids = _first_ids(shingles, doc_ids)
+    answers = joined_bytes(runs.sort_by("shard")["entries"]).view(_ANSWER).take(index)
+    is_seen = answers["has_earlier"] | (doc_ids > first_ids[index])
     bounds = bounds_of(np.asarray(regions["size"]))
     region_of = owners(bounds)
     is_repeat = distances_within(index, region_of) > 0
@@ -200,9 +209,13 @@ def _without_loss(
     fall = region_of[held] * (len(region_of) + 1)
     best_ahead = np.maximum.accumulate((after - fall)[::-1])[::-1]
     needed = before - fall - _ROUNDING
-    ends = held[np.searchsorted(-best_ahead, -needed, side="right") - 1] + 1
-    is_long = ends - held >= shortest
-    starts, ends = united(held[is_long], ends[is_long])
+    # A stretch that needs no less than the one from the held place before it lies inside that one.
+    is_first = np.ones(len(held), bool)
+    is_first[1:] = needed[1:] < needed[:-1]
+    starts = held[is_first]
+    ends = held[np.searchsorted(-best_ahead, -needed[is_first], side="right") - 1] + 1
+    is_long = ends - starts >= shortest
+    starts, ends = united(starts[is_long], ends[is_long])
     return starts, ends - starts
 
 

@@ -87,8 +87,9 @@ def _answer(questions: pa.Table, runs: pa.Table) -> pa.Table:
     wants = joined_bytes(runs["entries"]).view(_WANT)
     wants = _merged(*(wants[name] for name in _WANT.names))
     wanted, asked = wants["shingle"].copy(), joined_bytes(questions["entries"]).view(np.uint64)
-    first = wanted.searchsorted(asked)
-    counts = wanted.searchsorted(asked, side="right") - first
+    first, counts = wanted[:-1].searchsorted(asked), np.zeros(len(asked), np.int64)
+    known = np.flatnonzero(wanted[first] == asked)
+    counts[known] = wanted.searchsorted(asked[known], side="right") - first[known]
     asked_bounds = bounds_of(np.asarray(pc.binary_length(questions["entries"]))) // asked.itemsize
     bounds = bounds_of(counts)[asked_bounds]
     entries = packed(wants.take(ranges(first, counts)), bounds)
@@ -103,8 +104,8 @@ def _cut(sources: pa.Table, runs: pa.Table, matching: Matching) -> pa.Table:
     counts = np.bincount(distinct.keys.searchsorted(wants["shingle"]), minlength=len(distinct.keys))
     hits = ranges(bounds_of(counts)[distinct.index], counts[distinct.index])
     places = owners(bounds_of(counts[distinct.index]))
-    is_later = wants["last_id"][hits] > doc_ids[places]
-    places, blocks = places[is_later], wants["block"][hits[is_later]]
+    is_later = wants["last_id"].take(hits) > doc_ids[places]
+    places, blocks = places[is_later], wants["block"].take(hits[is_later])
 
     owner, (is_held, may_match) = owners(bounds), np.zeros((2, len(shingles)), bool)
     is_held[places] = True

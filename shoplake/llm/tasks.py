@@ -51,7 +51,16 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply the function to slices of whole rows that hold about `slice_bytes` of `text` each."""
-    return map_batches(rows, lambda batches: map(function, _slices(batches, slice_bytes)), schema)
+    return map_batches(rows, lambda batches: map(function, slices(batches, slice_bytes)), schema)
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of whole rows that hold about `size` bytes of `text` each."""
+    for batch in batches:
+        bytes_before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        starts = np.flatnonzero(changes(bytes_before // size))
+        for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
+            yield batch.slice(start, end - start)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -91,11 +100,3 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversabl
             yield from _sources(entry, f"{prefix}/{entry.name}")
         elif entry.name.endswith(".py"):
             yield f"{prefix}/{entry.name}", entry
-
-
-def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bytes_before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        starts = np.flatnonzero(changes(bytes_before // size))
-        for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
-            yield batch.slice(start, end - start)

@@ -1,8 +1,14 @@
-"""Finding the passages whose compact windows collide with earlier ones under enough hashes."""
+"""Finding the passages whose compact windows collide with earlier ones under enough hashes.
+
+A text has a window for about every third word, so windows travel packed, never as a row each. The
+texts are stored in blocks. A block asks the shards about each of its distinct min-hashes once, so a
+hot one weighs no more than another, and hears only of those that several documents have.
+"""
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +23,20 @@ from shoplake.llm.arrays import (
     group,
     joined_bytes,
     owners,
+    packed,
     ranges,
     stable_order,
 )
-from shoplake.llm.compact_windows import WINDOW_SCHEMA, Matching, compact_windows
-from shoplake.llm.tasks import Columns, map_batches, map_texts, store
+from shoplake.llm.compact_windows import CACHED_BYTES, Matching, compact_windows
+from shoplake.llm.tasks import Columns, map_batches, slices, store
 
 _WINDOWS_PER_SHARD = 500_000
 _POSITION_BITS = 32
+_WINDOW_FIELDS = {"min_hash": np.uint64, "anchor": np.int32, "lead": np.int32, "length": np.int32}
+_WINDOW_SCHEMA = """
+    block long, doc_id long, n_windows long, min_hash binary, anchor binary, lead binary,
+    length binary
+"""
 _RANGE_SCHEMA = """
     doc_id long, source_id long, shift int, has_joined boolean, start int, end int,
     is_region boolean
@@ -37,6 +49,12 @@ _SIGHTING = np.dtype(
         "formats": [np.uint64, np.int64, np.int32, bool, bool],
     }
 )
+_COLLISION = np.dtype(
+    {
+        "names": ["source_id", "shift", "has_joined", "start", "end"],
+        "formats": [np.int64, np.int32, bool, np.int32, np.int32],
+    }
+)
 
 
 def colliding_passages(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -50,55 +68,80 @@ def colliding_passages(texts: DataFrame, matching: Matching) -> DataFrame:
     The shift of a joined window holds for only some of its passages. Where a min-hash `has_joined`
     windows, equal passages may thus get different candidates, and no window counts as the first.
     """
-    by_text = map_texts(texts, partial(compact_windows, matching=matching), WINDOW_SCHEMA)
-    by_text = store(by_text.withColumn("n_windows", F.size("windows")), "windows")
+    pack = partial(_pack_windows, matching=matching, block_size=_WINDOWS_PER_SHARD)
+    by_text = map_batches(texts, pack, _WINDOW_SCHEMA)
+    block = F.xxhash64(F.spark_partition_id(), "block")
+    by_text = store(by_text.where("n_windows > 0").withColumn("block", block), "windows")
     shards = math.ceil((by_text.agg(F.sum("n_windows")).first()[0] or 1) / _WINDOWS_PER_SHARD)
-    start, shift = F.col("anchor") - F.col("lead"), F.col("source_anchor") - F.col("anchor")
-    # One side of the join has each min-hash once. Adaptive execution splits the other's hot ones.
-    collisions = (
-        by_text.select("doc_id", F.inline("windows"))
-        .join(_shared_hashes(by_text, shards).hint("shuffle_hash"), "min_hash")
-        .withColumns({"shift": shift, "start": start, "end": start + F.col("length")})
-        .select("doc_id", "source_id", "shift", "has_joined", "start", "end")
-    )
+    answered = by_text.groupBy("block").cogroup(_shared_hashes(by_text, shards).groupBy("block"))
+    collisions = answered.applyInArrow(_collide, "doc_id long, collisions binary")
+    # Rows that share an id can lie in different blocks.
     by_shard = collisions.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     joined = by_shard.applyInArrow(lambda rows: _join_intervals(rows, matching), _RANGE_SCHEMA)
     return store(joined, "ranges")
 
 
+def _pack_windows(
+    batches: Iterator[pa.RecordBatch], matching: Matching, block_size: int
+) -> Iterator[Columns]:
+    """Each field of a text's windows as bytes, and the number of its block within the task."""
+    n_earlier = 0
+    for texts in slices(batches, CACHED_BYTES):
+        lists = compact_windows(texts, matching)["windows"]
+        windows, bounds = lists.flatten(), bounds_of(np.asarray(lists.value_lengths()))
+        fields = {
+            name: packed(np.asarray(windows.field(name)).astype(kind), bounds)
+            for name, kind in _WINDOW_FIELDS.items()
+        }
+        blocks = (n_earlier + bounds[:-1]) // block_size
+        yield {"block": blocks, "doc_id": texts["doc_id"], "n_windows": np.diff(bounds), **fields}
+        n_earlier += bounds[-1]
+
+
+def _unpack_windows(texts: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [joined_bytes(texts[name]).view(kind) for name, kind in _WINDOW_FIELDS.items()]
+
+
 def _shared_hashes(by_text: DataFrame, shards: int) -> DataFrame:
-    """The min-hashes of several documents, each with its first window.
+    """For each block, the `sightings` in the whole corpus of its min-hashes that are shared.
 
-    Nearly all occur once, and sorting them in packed runs costs a fraction of aggregating rows.
-    Each batch is reduced before the shuffle, so a hot min-hash weighs no more than another.
+    Most occur once, and sorting them in packed runs costs a fraction of aggregating rows.
     """
     deal = partial(_deal_sightings, shards=shards)
-    runs = map_batches(by_text, deal, "shard long, sightings binary")
-    schema = "min_hash long, source_id long, source_anchor int, has_joined boolean"
-    return store(runs.groupBy("shard").applyInArrow(_merge_runs, schema), "shared")
+    runs = map_batches(by_text, deal, "block long, shard long, sightings binary")
+    answers = runs.groupBy("shard").applyInArrow(_merge_runs, "block long, sightings binary")
+    return store(answers, "shared")
 
 
 def _deal_sightings(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
     for batch in batches:
-        min_hashes, anchors, leads, lengths = map(np.asarray, batch["windows"].flatten().flatten())
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), batch["windows"].value_lengths())
-        alone, is_joined = np.zeros(len(doc_ids), bool), lengths > leads + 1
-        seen = _merge_sightings(min_hashes.view(np.uint64), doc_ids, anchors, alone, is_joined)
-        # Min-hashes are small numbers, so only their low bits are spread evenly.
-        shard_of = seen["min_hash"].astype(np.uint32) % shards
-        order = stable_order(shard_of)
-        bounds = np.append(np.flatnonzero(changes(shard_of[order])), len(order))
-        runs = binary_column(seen.take(order).view(np.uint8), bounds * _SIGHTING.itemsize)
-        yield {"shard": shard_of[order[bounds[:-1]]], "sightings": runs}
+        firsts = np.flatnonzero(changes(np.asarray(batch["block"])))
+        for first, end in pairwise([*firsts, len(batch)]):
+            yield _runs_of_block(batch.slice(first, end - first), shards)
+
+
+def _runs_of_block(texts: pa.RecordBatch, shards: int) -> Columns:
+    min_hashes, anchors, leads, lengths = _unpack_windows(texts)
+    doc_ids = np.repeat(np.asarray(texts["doc_id"]), np.asarray(texts["n_windows"]))
+    alone, is_joined = np.zeros(len(doc_ids), bool), lengths > leads + 1
+    seen, _ = _merge_sightings(min_hashes, doc_ids, anchors, alone, is_joined)
+    # Min-hashes are small numbers, so only their low bits are spread evenly.
+    shard_of = seen["min_hash"].astype(np.uint32) % shards
+    order = stable_order(shard_of)
+    bounds = np.append(np.flatnonzero(changes(shard_of[order])), len(order))
+    runs = binary_column(seen.take(order).view(np.uint8), bounds * _SIGHTING.itemsize)
+    blocks = pa.repeat(texts["block"][0], len(runs))
+    return {"block": blocks, "shard": shard_of[order[bounds[:-1]]], "sightings": runs}
 
 
 def _merge_runs(runs: pa.Table) -> pa.Table:
-    seen = joined_bytes(runs["sightings"]).view(_SIGHTING)
-    seen = _merge_sightings(*(seen[name] for name in _SIGHTING.names))
-    shared = seen[seen["is_shared"]]
-    first = {"source_id": shared["doc_id"].copy(), "source_anchor": shared["anchor"].copy()}
-    min_hashes = shared["min_hash"].astype(np.int64)
-    return pa.table({"min_hash": min_hashes, **first, "has_joined": shared["has_joined"].copy()})
+    asked = joined_bytes(runs["sightings"]).view(_SIGHTING)
+    seen, index = _merge_sightings(*(asked[name].copy() for name in _SIGHTING.names))
+    shared = np.flatnonzero(seen["is_shared"].take(index))
+    counts = np.asarray(pc.binary_length(runs["sightings"])) // _SIGHTING.itemsize
+    bounds = shared.searchsorted(bounds_of(counts))
+    answers = {"block": runs["block"], "sightings": packed(seen.take(index[shared]), bounds)}
+    return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
 def _merge_sightings(
@@ -107,7 +150,8 @@ def _merge_sightings(
     anchors: np.ndarray,
     is_shared: np.ndarray,
     has_joined: np.ndarray,
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """One sighting for each min-hash, and the place among them of each that was given."""
     hashes = group(min_hashes)
     first_ids = doc_ids[hashes.first]
     np.minimum.at(first_ids, hashes.index, np.ascontiguousarray(doc_ids))
@@ -118,11 +162,32 @@ def _merge_sightings(
     merged["min_hash"], merged["doc_id"], merged["anchor"] = hashes.keys, first_ids, first_anchors
     merged["is_shared"][hashes.index[is_shared | ~in_first]] = True
     merged["has_joined"][hashes.index[has_joined]] = True
-    return merged
-
-
-def _join_intervals(collisions: pa.Table, matching: Matching) -> pa.Table:
+    return merged, hashes.index
+
+
+def _collide(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """For each text of a block, the `collisions` of its windows with their min-hashes' first."""
+    if not len(answers):
+        return pa.table({"doc_id": texts["doc_id"][:0], "collisions": pa.array([], pa.binary())})
+    min_hashes, anchors, leads, lengths = _unpack_windows(texts)
+    shared = joined_bytes(answers["sightings"]).view(_SIGHTING)
+    places = np.asarray(pc.index_in(min_hashes, pa.array(shared["min_hash"].copy())).fill_null(-1))
+    hits = np.flatnonzero(places >= 0)
+    firsts, found = shared.take(places[hits]), np.empty(len(hits), _COLLISION)
+    found["source_id"], found["shift"] = firsts["doc_id"], firsts["anchor"] - anchors[hits]
+    found["has_joined"], found["start"] = firsts["has_joined"], anchors[hits] - leads[hits]
+    found["end"] = found["start"] + lengths[hits]
+    bounds = hits.searchsorted(bounds_of(np.asarray(texts["n_windows"])))
+    by_text = pa.table({"doc_id": texts["doc_id"], "collisions": packed(found, bounds)})
+    return by_text.filter(np.diff(bounds) > 0)
+
+
+def _join_intervals(texts: pa.Table, matching: Matching) -> pa.Table:
     """The candidates, suspects and regions among all collisions of some documents."""
+    found = joined_bytes(texts["collisions"]).view(_COLLISION)
+    counts = np.asarray(pc.binary_length(texts["collisions"])) // _COLLISION.itemsize
+    fields = {name: found[name].copy() for name in _COLLISION.names}
+    collisions = pa.table({"doc_id": np.repeat(np.asarray(texts["doc_id"]), counts), **fields})
     is_from_other = pc.field("doc_id") != pc.field("source_id")
     candidates = _candidates(collisions.filter(is_from_other), matching)
     later = collisions.filter(is_from_other | (pc.field("shift") != 0) | pc.field("has_joined"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoplake.llm.arrays import binary_column, bounds_of, joined_bytes, mix, owners
+from shoplake.llm.arrays import binary_column, bounds_of, joined_bytes, mix, owners, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -31,6 +32,18 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    @property
+    def hashes(self) -> np.ndarray:
+        """The hash of every word."""
+        return hash_words(self.vocabulary)[self.codes]
+
+
+class HashedWords(NamedTuple):
+    """The words of several texts end to end, known only by their `hashes`."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
 
 def split_words(
     texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = True
@@ -58,3 +71,22 @@ def hash_words(words: pa.Array) -> np.ndarray:
     chunks = from_each_byte[byte_bounds[1:][word_of] - bytes_left]
     chunks &= _FIRST_BYTES.take(bytes_left, mode="clip")
     return np.diff(np.cumsum(mix(bytes_left, chunks))[chunk_bounds[1:] - 1], prepend=np.uint64(0))
+
+
+def split_and_hash(texts: Sequence[bytes]) -> HashedWords:
+    """The hashes and bounds of `split_words(texts)`, without the cost of finding a vocabulary."""
+    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    each_byte = np.frombuffer(data, np.uint8)
+    in_word = (each_byte != ord(" ")) & ((each_byte < ord("\t")) | (each_byte > ord("\r")))
+    before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    starts, lengths = before + 1, last - before
+    from_each_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def hash_chunks(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return mix(bytes_left, from_each_byte[places] & _FIRST_BYTES.take(bytes_left, mode="clip"))
+
+    hashes, longer = hash_chunks(starts, lengths), np.flatnonzero(lengths >= 8)
+    n_further = lengths[longer] // 8
+    word_of, skipped = np.repeat(longer, n_further), 8 * ranges(np.ones_like(longer), n_further)
+    np.add.at(hashes, word_of, hash_chunks(starts[word_of] + skipped, lengths[word_of] - skipped))
+    return HashedWords(hashes, starts.searchsorted(bounds_of([len(text) + 1 for text in texts])))

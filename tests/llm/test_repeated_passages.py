@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 
-from shoplake.llm import further_sources, queries
+from shoplake.llm import further_sources, long_passages, queries, window_collisions
 from shoplake.llm.arrays import mix
 from shoplake.llm.compact_windows import Matching, compact_windows, shingle_hashes
 from shoplake.llm.repeated_passages import find_repeats, remove_repeats, report_repeats
 from shoplake.llm.words import split_words
 from tests.llm.corpus import (
+    ODD_TEXTS,
     corpus,
     ids_and_texts,
     odd_rows,
@@ -23,6 +24,7 @@ from tests.llm.corpus import (
     sample_rows,
 )
 from tests.support import assert_rows
+from tests.test_scaling import shuffled_rows
 
 
 def verbatim_repeats(rows: list[tuple], length: int = 50) -> set[tuple]:
@@ -111,6 +113,48 @@ def test_every_passage_is_in_exactly_the_window_of_its_min_hash(passage, shingle
         assert [tuple(window.values()) for window in windows] == expected
 
 
+def test_odd_texts_in_a_large_batch_have_the_min_hash_of_every_passage():
+    matching = Matching(7, 2, hashes=1)
+    every_length = " ".join("Ab"[length % 2] * length for length in range(1, 40))
+    texts = [f"{text} {every_length}".encode() for text in ODD_TEXTS]
+    texts += [bytes(range(256)) * 4, b"", random_text(1, 90_000, 3).encode(), b"x y z " * 9, b""]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = compact_windows(batch, matching)["windows"].to_pylist()
+    for text, windows in zip(texts, found, strict=True):
+        hashes = (shingle_hashes(split_words([text]), 2) * (mix(np.array([1])) | 1)).tolist()
+        expected = [min(hashes[start : start + 6]) for start in range(len(hashes) - 6)]
+        assert list(enumerate(expected)) == [
+            (window["anchor"] - window["lead"] + step, window["min_hash"] % 2**64)
+            for window in windows
+            for step in range(window["length"])
+        ]
+
+
+def test_windows_are_shuffled_by_the_text_and_not_as_a_row_each(spark, monkeypatch):
+    counts, store = [], window_collisions.store
+
+    def counting(rows, label):
+        counts.extend(shuffled_rows(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(window_collisions, "store", counting)
+    rows = [(doc_id, random_text(doc_id % 10, 2_000)) for doc_id in range(20)]
+    assert_rows(ids_and_texts(remove_repeats(corpus(spark, rows))), rows[:10])
+    assert 0 < max(counts) <= len(rows)
+
+
+def test_collisions_do_not_depend_on_the_blocks_and_shards(cluster_like, monkeypatch):
+    base = random_words(0, 600)
+    texts = [random_words(n + 1, 60) + base[17 * n :][: 10 * n] for n in range(30)]
+    rows = [(n % 20, " ".join(words).encode()) for n, words in enumerate(texts)]
+    rows += [(30, b"ho " * 90), (31, b"ho " * 70), (32, random_text(32, 900).encode()), (33, b"")]
+    docs = corpus(cluster_like, rows, "doc_id long, text binary").select("doc_id", "text")
+    expected = list(map(tuple, window_collisions.colliding_passages(docs, Matching()).collect()))
+    assert {source_id for doc_id, source_id, *_ in expected if doc_id == 31} == {30, None}
+    monkeypatch.setattr(window_collisions, "_WINDOWS_PER_SHARD", 100)
+    assert_rows(window_collisions.colliding_passages(docs, Matching()), expected)
+
+
 def test_later_copies_are_cut_to_the_word_and_shorter_echoes_stay(cluster_like):
     passage, echo = random_text(1, 51), random_text(2, 49)
     rows = [
@@ -158,6 +202,22 @@ def test_a_long_passage_matches_as_a_whole_where_its_shortest_ones_fail(spark):
     assert assert_complete_and_true(find_repeats(corpus(spark, rows)).collect(), rows) == expected
 
 
+def test_lengths_of_runs_give_the_same_long_passages_as_sets_of_shingles(monkeypatch):
+    def matches(seed: int) -> list[dict]:
+        draw = np.random.default_rng(seed)
+        source = mix(np.arange(400))
+        pieces = np.split(source, np.sort(draw.integers(400, size=6)))
+        pieces.insert(draw.integers(6), pieces.pop(draw.integers(7)))
+        own = np.where(draw.random(400) < seed / 800, mix(source), np.concatenate(pieces))
+        sides = long_passages.Stretch(3, own), long_passages.Stretch(8, source)
+        return list(long_passages.similar_passages(*sides, [5], draw.random(404) < 0.1, Matching()))
+
+    by_lengths = [matches(seed) for seed in range(200)]
+    monkeypatch.setattr(long_passages, "_FEW_RUNS", 0)
+    assert by_lengths == [matches(seed) for seed in range(200)]
+    assert {0, 1, 2, 3} <= set(map(len, by_lengths))
+
+
 def test_looser_variants_and_fragments_that_come_first_hide_no_near_repeat(cluster_like):
     texts, long_copies = [], []
     for number in range(10):
