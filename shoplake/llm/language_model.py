op1_lm_scores: stop reshuffling stored blocks in every pass

Symptom: Scoring 0.51 GB of documents wrote and read 3,769 MB of shuffle, 7.4 times the input.
Evidence: Each of three passes regrouped all stored data by block: the same 461 MB of tokens every time, and 713 MB of n-gram sums in all, some of which the pass never read.
Fix: Store the token blocks in buckets, one per shuffle partition, and send them only the sums that a pass reads. The buckets need a short-lived external table in the session's catalog.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 744 -> 670 s, shuffle 4.16 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.94 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 5195 -> 4682 s, shuffle 44.55 -> 26.38 GB, spill 0.00 -> 0.00 GB, read 32.42 -> 30.89 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 318 -> 350 s, shuffle 1.15 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -5,7 +5,8 @@ Probabilistic Dependences in Stochastic Language Modelling" (1994). It keeps eve
 grows with the corpus and is never held in one place. Documents are read once and stored as blocks
 of tokens. For each length of n-grams, from the longest down, the blocks add up their counts through
 a shuffle and store the sums that concern them. Each block then builds the part of the backoff
-automaton that its texts can reach, and walks them through it.
+automaton that its texts can reach, and walks them through it. The blocks lie in buckets, so the
+sums come to them and their tokens are never shuffled.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -60,13 +61,16 @@ def score_documents(
     held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     texts = docs.select(documents.doc_id(), held_out, documents.text_bytes())
     blocks = map_texts(texts, _encode_block, _BLOCK_SCHEMA, block_bytes)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = store(blocks, "blocks", bucket_by="block")
     shards = blocks.count()
 
     answers, totals = [], []
     for length in range(order, 0, -1):
         ask = partial(_ask, length=length, order=order)
-        questions = _per_block(blocks, answers, shards, ask, tallies.QUESTION).groupBy("shard")
+        # To count followers, a block only has to know which of the next longer n-grams it owns.
+        longer = [answers[-1].drop("followers")] if answers else []
+        questions = _per_block(blocks, longer, shards, ask, tallies.QUESTION).groupBy("shard")
         answered = questions.applyInArrow(tallies.answer, from_arrow_schema(tallies.ANSWER))
         answers.append(store(answered.withColumn("length", F.lit(length)), "tallies"))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies.TOTALS]

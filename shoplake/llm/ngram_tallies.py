@@ -43,7 +43,7 @@ class Tally:
     """
 
     counts: np.ndarray
-    followers: np.ndarray
+    followers: np.ndarray | None
     is_owned: np.ndarray
 
 
@@ -92,12 +92,14 @@ def answer(questions: pa.Table) -> pa.Table:
 
 
 def read_answers(answers: pa.Table, keys: np.ndarray, shards: int) -> Tally:
-    """The sums for the keys that a block asked about."""
+    """The sums for the keys that a block asked about; no `followers` if the answers have none."""
     answers = answers.sort_by("shard")
     order, _ = _route(keys, shards)
-    marked_counts, followers = np.empty((2, len(keys)), np.int64)
+    marked_counts, followers = np.empty(len(keys), np.int64), None
     marked_counts[order] = unpack(answers["counts"])
-    followers[order] = unpack(answers["followers"])
+    if "followers" in answers.column_names:
+        followers = np.empty(len(keys), np.int64)
+        followers[order] = unpack(answers["followers"])
     return Tally(marked_counts >> 1, followers, marked_counts & 1 == 1)
 
 

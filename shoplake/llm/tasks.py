@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.llm.arrays import bounds_of, changes
 from shoplake.sources import storage
-from shoplake.sources.scratch import materialize, run_folder
+from shoplake.sources.scratch import materialize, materialize_in_buckets, run_folder
 
 Columns = Mapping[str, object]
 
@@ -27,6 +27,8 @@ _PACKAGE_ARCHIVE = f"{_PACKAGE}-tasks.zip"
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A task writes to so many buckets without sorting its rows, which covers a usual input split.
+    "spark.sql.maxConcurrentOutputFileWriters": "100",
 }
 
 
@@ -63,17 +65,20 @@ def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, end - start)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, bucket_by: str | None = None) -> DataFrame:
     """Compute the rows into a shared working table, and free the shuffle files that it took.
 
     Spark would keep them until some garbage collection, so that the steps of an operator would
-    need the sum of their disk space and not just the most.
+    need the sum of their disk space and not just the most. With `bucket_by`, later steps can group
+    the table by that column without shuffling it.
     """
     session = rows.sparkSession.conf
     before = {name: session.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
             session.set(name, value)
+        if bucket_by:
+            return materialize_in_buckets(rows, label, bucket_by)
         return materialize(rows, label)
     finally:
         for name, value in before.items():

@@ -8,9 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.session import is_local
+from shoplake.session import SHUFFLE_TASKS, is_local
 from shoplake.sources.storage import OwnFolders, join_path, reads_from
 
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+
 _open_scopes: list[OwnFolders] = []
 
 
@@ -32,6 +34,25 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Like `materialize`, but grouping or joining the result by `key` does not shuffle it.
+
+    The table has one bucket for each shuffle task. A task writes a file for every bucket that it
+    has rows of, so this suits few and large rows.
+    """
+    spark = rows.sparkSession
+    folder, name = run_folder(spark, label), f"shoplake_{uuid.uuid4().hex}"
+    if _open_scopes:
+        _open_scopes[-1].claim(folder)
+    buckets = min(int(spark.conf.get(SHUFFLE_TASKS)), int(spark.conf.get(_MAX_BUCKETS)))
+    # Only a catalog's tables have buckets. The reader and the files outlive the catalog's entry.
+    try:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the working tables that `materialize` writes inside the block when the block ends.

@@ -3,14 +3,17 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm import queries
+from shoplake.llm import language_model, queries
 from shoplake.llm.language_model import score_documents
+from shoplake.sources.scratch import working_tables
 from tests.llm.corpus import corpus, odd_rows, random_text, sample_dir, sample_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 END = None
 
@@ -58,6 +61,16 @@ def expected_scores(rows: list[tuple], is_held_out, order: int) -> list[tuple]:
     return [(doc_id, is_held_out(doc_id), *model.figures(text)) for doc_id, text in rows]
 
 
+def shuffles_by_block(rows) -> list[tuple[set, int]]:
+    """For each planned shuffle by block, its columns and the number of tables that feed it."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange" and "block#" in node.outputPartitioning().toString():
+            found.append((set(node.schema().fieldNames()), node.collectLeaves().size()))
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_many_blocks_score_odd_rows_as_one_model_would(cluster_like, order):
     rows = [*odd_rows(), *((100 + n, random_text(n, n * 7, 12)) for n in range(40))]
@@ -66,6 +79,31 @@ def test_many_blocks_score_odd_rows_as_one_model_would(cluster_like, order):
     assert_rows(scores.drop("perplexity"), expected)
 
 
+def test_tokens_stay_in_place_and_each_pass_is_sent_only_the_sums_that_it_reads(cluster_like):
+    docs = corpus(cluster_like, [(n, random_text(n, 30, 12)) for n in range(9)])
+    with patch.object(language_model, "store", side_effect=language_model.store) as store:
+        scores = score_documents(docs)
+    _, _, bigrams, words = (call.args[0] for call in store.call_args_list)
+    counts = {"block", "shard", "length", "counts"}
+    assert shuffles_by_block(bigrams) == shuffles_by_block(words) == [(counts, 1)]
+    assert shuffles_by_block(scores) == [({*counts, "followers"}, 3)]
+
+
+@pytest.mark.parametrize(
+    "later",
+    [{"spark.sql.shuffle.partitions": "7"}, {"spark.sql.sources.bucketing.enabled": "false"}],
+)
+def test_blocks_meet_their_sums_under_other_settings_and_leave_no_table(cluster_like, later):
+    rows = [(None, "a b"), (None, None), (1, ""), (2, "a b c"), (2, "a b c"), (2, "b c a b")]
+    shared = Path(cluster_like.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shoplake/blocks-*")), cluster_like.catalog.listTables()
+    with working_tables(cluster_like):
+        scores = score_documents(corpus(cluster_like, rows), block_bytes=4)
+        with settings(cluster_like, later):
+            assert_rows(scores.drop("perplexity"), expected_scores(rows, lambda _: False, 3))
+    assert (set(shared.glob("shoplake/blocks-*")), cluster_like.catalog.listTables()) == before
+
+
 def test_every_history_has_a_whole_distribution():
     model = PlainModel([random_text(n, 30, 6) for n in range(20)], 3)
     outcomes = [gram for gram in model.counts if len(gram) == 1] + [(b"unknown",)]
