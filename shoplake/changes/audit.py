change_chain_breaks: shuffle ordinary orders only once

Symptom: Auditing 827,584 order messages (0.03 GB) wrote 202 MB of shuffle and read 250 MB.
Evidence: Nearly every change went through four shuffles: one to drop redeliveries, two by log block and one for block edges. Blocks only help a hot order; 768,670 of the 777,304 changes were edges.
Fix: Store the needed columns of the parsed changes once and set hot ids apart. Those keep the blockwise path; for all others one shuffle by id serves both to drop redeliveries and to link the changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 445 -> 377 s, shuffle 2.16 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.54 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 1606 -> 1221 s, shuffle 13.40 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 3.27 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 414 -> 374 s, shuffle 2.16 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.54 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.changes.envelope import distinct_changes, log_block, open_envelopes, parse_changes
 from shoplake.functions.clock import DAY_MS, period_start
 from shoplake.functions.values import names_where
 from shoplake.operators.ordered import with_previous
+from shoplake.operators.skew import split_hot_keys
 from shoplake.schemas import (
     CHANGE_FIELDS,
     MESSAGE_POSITION,
@@ -45,9 +46,20 @@ def write_journal(
 
 
 def chain_breaks(orders: Messages) -> DataFrame:
-    """Detect lost order changes: list each change that does not continue the one before it."""
+    """Detect lost order changes: list each change that does not continue the one before it.
+
+    One shuffle by id serves both to drop redeliveries and to link the changes. Only those of a hot
+    id are shared between tasks, block by block.
+    """
     state = ORDER_FIELDS[1:]
-    changes = distinct_changes(parse_changes(orders, ORDER_FIELDS, keep=["before"]))
+
+    def link(deliveries: DataFrame, block: Column | None) -> DataFrame:
+        changes = distinct_changes(deliveries)
+        return with_previous(changes, ["id"], "lsn", ["lsn", "op", *state], block)
+
+    parsed = parse_changes(orders, ORDER_FIELDS, keep=["before"])
+    needed = parsed.drop("commit_ms").withColumn("before", F.col("before").dropFields("id"))
+    ordinary, hot = split_hot_keys(needed, ["id"])
     continues = " AND ".join(f"before.{name} <=> previous.{name}" for name in state)
     break_kind = f"""
         CASE WHEN op = 'r' THEN NULL
@@ -57,7 +69,8 @@ def chain_breaks(orders: Messages) -> DataFrame:
              WHEN NOT ({continues}) THEN 'before_mismatch' END AS break_kind
     """
     return (
-        with_previous(changes, ["id"], "lsn", ["lsn", "op", *state], log_block())
+        link(ordinary.repartition("id"), block=None)
+        .union(link(hot, log_block()))
         .selectExpr("id AS order_id", "lsn", "op", "previous.lsn AS previous_lsn", break_kind)
         .where("break_kind IS NOT NULL")
     )

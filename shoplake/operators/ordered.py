@@ -18,20 +18,24 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block: Column
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block: Column | None
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, null on its first.
 
     `order` has no nulls and no repeats inside a key, and `block` never falls as it rises. Only the
-    first and last row of each block are shuffled again, to meet the key's other blocks.
+    first and last row of each block are shuffled again, to meet the key's other blocks. For keys
+    that are known to fit into a task, a `block` of None saves that shuffle.
     """
     state = F.struct(*columns)
+    previous_in_key = F.lag(state).over(Window.partitionBy(*keys).orderBy(order))
+    if block is None:
+        return rows.withColumn("previous", previous_in_key)
     inside = Window.partitionBy(*keys, block).orderBy(order)
     marked = rows.withColumns(
         {"previous": F.lag(state).over(inside), "_next": F.lead(order).over(inside)}
     )
     is_interior = F.isnotnull("previous") & F.isnotnull("_next")
-    previous = F.coalesce("previous", F.lag(state).over(Window.partitionBy(*keys).orderBy(order)))
+    previous = F.coalesce("previous", previous_in_key)
     edges = marked.where(~is_interior).withColumn("previous", previous)
     return marked.where(is_interior).union(edges).drop("_next")
 

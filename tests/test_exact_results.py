@@ -99,6 +99,7 @@ WITHOUT_INPUT = [
     gold.silver_to_gold,
     quality.validate_silver,
     quality.column_profile,
+    changes.change_chain_breaks,
     changes.linked_accounts,
     ml.imputation_values,
     ml.feature_auc,

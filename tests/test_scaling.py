@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.bronze.queries import compact_bronze
 from shoplake.changes import queries as changes
+from shoplake.changes.audit import chain_breaks
 from shoplake.changes.tables import price_periods
 from shoplake.gold import kpis
 from shoplake.ingest.exports import load_exports
@@ -17,6 +18,7 @@ from shoplake.ml.tuning import cross_validate
 from shoplake.operators import merge
 from shoplake.operators.joins import as_of_join, lookup
 from shoplake.operators.ordered import with_previous, with_running
+from shoplake.operators.skew import split_hot_keys
 from shoplake.operators.split import with_stratified_split
 from shoplake.quality.suites import SILVER_SUITE
 from shoplake.quality.validation import evaluate
@@ -97,6 +99,31 @@ def test_only_the_edges_of_blocks_are_shuffled_a_second_time(facts):
     assert shuffled_rows(linked) == [2 * 24, ROWS / 3]
 
 
+def test_hot_and_null_keys_are_set_apart_and_the_session_is_left_as_it_was(spark, facts):
+    before = spark.conf.getAll
+    ordinary, hot = split_hot_keys(facts, ["key", "time"])
+    assert dict(hot.groupBy("key").count().collect()) == {0: ROWS / 3, None: ROWS / 3}
+    assert (ordinary.count(), spark.conf.getAll) == (ROWS / 3, before)
+
+
+def test_the_changes_of_ordinary_orders_are_shuffled_once(cluster_like):
+    creates = [change("c", n << 24, {"id": str(n % 100)}) for n in range(200)]
+    breaks = chain_breaks(topic(cluster_like, *creates))
+    assert (shuffled_rows(breaks), breaks.count()) == ([200], 100)
+
+
+def test_the_changes_of_a_hot_order_are_linked_in_many_tasks(spark, facts):
+    creates = [change("c", n << 17, {"id": "hot"}) for n in range(ROWS // 3)]
+    breaks = chain_breaks(topic(spark, *creates))
+    assert breaks.where(f"lsn - previous_lsn = {1 << 17}").count() == len(creates) - 1
+    assert_evenly_spread(breaks, "break_kind")
+
+
+def test_a_flood_of_redeliveries_is_reduced_before_any_shuffle(cluster_like):
+    flood = topic(cluster_like, *[change("u", 1, {"id": "hot"})] * 500).coalesce(2)
+    assert max(shuffled_rows(chain_breaks(flood))) <= 2
+
+
 def test_price_changes_are_shuffled_once_and_then_only_as_block_summaries(cluster_like, tmp_path):
     prices = [change("u", n << 18, {"id": "lamp", "price": str(n // 2)}) for n in range(640)]
     topic(cluster_like, *prices).write.parquet(str(tmp_path), "append")

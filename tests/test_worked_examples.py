@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from shoplake.bronze import audit as bronze_audit
 from shoplake.bronze.records import raw_view
 from shoplake.changes import accounts, audit, orders, tables
@@ -157,6 +159,29 @@ def test_each_kind_of_lost_change_breaks_the_chain(spark):
     )
 
 
+@pytest.mark.parametrize("other_orders", [0, 30, 300], ids=["alone", "hot", "ordinary"])
+def test_odd_changes_break_a_chain_alike_whatever_the_order_s_share(cluster_like, other_orders):
+    bare, one = {"id": "1"}, {"id": "1", "quantity": "1"}
+    # The damaged messages are made up for the test.
+    no_changes = [None, "", '{"payload": {', change("u", 1, {"id": None})]
+    changes = [
+        change("u", 3 << 24, bare, {**bare, "quantity": ""}),
+        change("c", -1, one),
+        change("c", -1, bare),
+        change("u", 1, bare, {**bare, "quantity": None}),
+        change("u", 4 << 24, one),
+        change("u", 5 << 24, one),
+    ]
+    others = [change("c", 1, {"id": f"other {n}"}) for n in range(other_orders)]
+    assert_rows(
+        audit.chain_breaks(topic(cluster_like, *no_changes, *changes, *others, *changes)),
+        [
+            ("1", 3 << 24, "u", 1, "before_mismatch"),
+            ("1", 5 << 24, "u", 4 << 24, "before_mismatch"),
+        ],
+    )
+
+
 def test_accounts_are_linked_through_past_addresses_but_not_through_placeholders(spark):
     # The addresses are made up for the test.
     uses = [("9", "a@x.test"), ("10", " A@X.test "), ("10", "b@x.test"), ("11", "b@x.test")]
