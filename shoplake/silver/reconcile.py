silver_key_conflicts: shuffle ordinary keys only once

Symptom: Finding conflicts in 540,000 bronze lines (0.02 GB) wrote and read 73 MB of shuffle.
Evidence: Records were shuffled by key and content (25 MB), then by key with a minimum, maximum and count for every column (48 MB). That only helps a hot key: the step between them cut 513,865 rows to 502,209.
Fix: Store the typed records once and set hot keys apart. Those keep both steps; all others are shuffled once by key, where a window numbers their variants and drops keys with a single record.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 374 -> 309 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.52 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1076 -> 1088 s, shuffle 4.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 3.12 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 317 -> 322 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.52 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -1,9 +1,10 @@
 """Comparing silver with where it came from: conflicting bronze records and the source table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import finite, names_where
+from shoplake.operators.skew import split_hot_keys
 from shoplake.schemas import (
     CUSTOMER_FIELDS,
     CUSTOMER_STATE,
@@ -18,22 +19,34 @@ from shoplake.silver.versions import live_rows
 
 
 def key_conflicts(bronze: BronzeLines) -> DataFrame:
-    """Find the silver keys whose bronze records disagree, and the columns they disagree on."""
+    """Find the silver keys whose bronze records disagree, and the columns they disagree on.
+
+    Records are shuffled once, by key. Only those of a hot key are first grouped by content, so
+    that tasks can share them.
+    """
     content = (*CUSTOMER_STATE, "op")
     differs = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
         for name in content
     }
-    return (
-        silver_records(bronze)
-        .groupBy(*SILVER_KEY, *content)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*SILVER_KEY)
-        .agg(
-            F.sum("copies").alias("records"),
-            F.count("*").alias("variants"),
+
+    def summarize(rows: DataFrame, records: Column, variants: Column) -> DataFrame:
+        return rows.groupBy(*SILVER_KEY).agg(
+            records.alias("records"),
+            variants.cast("bigint").alias("variants"),
             names_where(differs).alias("differing_columns"),
         )
+
+    ordinary, hot = split_hot_keys(silver_records(bronze).select(*SILVER_KEY, *content), SILVER_KEY)
+    by_content = Window.partitionBy(*SILVER_KEY).orderBy(*content)
+    whole_key = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = ordinary.withColumns(
+        {"variant": F.dense_rank().over(by_content), "records": F.count("*").over(whole_key)}
+    ).where("records > 1")
+    counted = hot.groupBy(*SILVER_KEY, *content).agg(F.count("*").alias("copies"))
+    return (
+        summarize(repeated, records=F.count("*"), variants=F.max("variant"))
+        .union(summarize(counted, records=F.sum("copies"), variants=F.count("*")))
         .where("variants > 1")
     )
 

@@ -96,6 +96,7 @@ WITHOUT_INPUT = [
     ingest.load_csv_by_header,
     bronze.bronze_backfill_by_hour,
     silver.silver_upsert,
+    silver.silver_key_conflicts,
     gold.silver_to_gold,
     quality.validate_silver,
     quality.column_profile,

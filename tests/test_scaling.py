@@ -23,6 +23,7 @@ from shoplake.operators.split import with_stratified_split
 from shoplake.quality.suites import SILVER_SUITE
 from shoplake.quality.validation import evaluate
 from shoplake.silver.build import silver_rows
+from shoplake.silver.reconcile import key_conflicts
 from shoplake.sources.inputs import Inputs
 from shoplake.streaming.signups import pair_events
 from tests.support import change, customer, settings, silver, topic
@@ -65,6 +66,11 @@ def shuffled_rows(rows):
     return sorted(written)
 
 
+def bronze_lines(rows, customer_id, age):
+    data = f"struct({customer_id} AS customer_id, {age} AS age)"
+    return rows.selectExpr(f"to_json(struct({data} AS data)) AS line_text")
+
+
 def test_lookup_spreads_hot_and_null_keys(spark, facts):
     table = spark.range(ROWS).selectExpr("id AS key", "id * 10 AS label")
     assert_evenly_spread(lookup(facts, {"key": table}, spread_by="id"), "label")
@@ -124,6 +130,17 @@ def test_a_flood_of_redeliveries_is_reduced_before_any_shuffle(cluster_like):
     assert max(shuffled_rows(chain_breaks(flood))) <= 2
 
 
+def test_the_records_of_ordinary_silver_keys_are_shuffled_once(cluster_like):
+    conflicts = key_conflicts(bronze_lines(cluster_like.range(200), "id % 100", age="id"))
+    assert (shuffled_rows(conflicts), conflicts.count()) == ([200], 100)
+
+
+def test_the_variants_of_a_hot_silver_key_are_counted_in_every_task(facts):
+    conflicts = key_conflicts(bronze_lines(facts, "7", age="id"))
+    assert shuffled_rows(conflicts) == [8, ROWS]
+    assert conflicts.collect() == [(7, None, ROWS, ROWS, "age")]
+
+
 def test_price_changes_are_shuffled_once_and_then_only_as_block_summaries(cluster_like, tmp_path):
     prices = [change("u", n << 18, {"id": "lamp", "price": str(n // 2)}) for n in range(640)]
     topic(cluster_like, *prices).write.parquet(str(tmp_path), "append")

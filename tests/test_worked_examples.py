@@ -69,6 +69,24 @@ def test_the_last_written_line_of_a_key_wins_with_its_nulls(spark):
     assert_rows(accounted, [("a", 1, 0, 0, 0, 1, 0), ("b", 6, 1, 1, 1, 1, 2)])
 
 
+@pytest.mark.parametrize("other_keys", [0, 30, 300], ids=["alone", "mixed", "ordinary"])
+def test_odd_records_conflict_alike_whatever_the_key_s_share(cluster_like, other_keys):
+    def record(customer_id, **fields):
+        return json.dumps({"ts_ms": 5, "data": {"customer_id": customer_id, **fields}})
+
+    # The damaged lines are made up for the test.
+    lines = [None, "", line(1)[:-1], line(None, 1), line(None, 2)]
+    lines += [line(1, 30), line(1, "30.5"), line(1, 31), line(1), line(1, 32, ts_ms=5)]
+    lines += [record(2, avg_order_value="0.0"), record(2, avg_order_value="-0.0")]
+    lines += [record(3, country=""), record(3, gender="")]
+    lines += [record(4, country="a"), record(4, country="A"), record(5), record(5, churn="n/a")]
+    lines = [*lines, *(line(100 + n) for n in range(other_keys)), *lines]
+    assert_rows(
+        reconcile.key_conflicts(frame(cluster_like, zip(lines), "line_text string")),
+        [(1, None, 8, 3, "age"), (3, 5, 4, 2, "country,gender"), (4, 5, 4, 2, "country")],
+    )
+
+
 def test_the_raw_view_keeps_spellings_and_shows_an_unreadable_line_as_nulls(spark):
     texts = [
         '{"topic": "t", "ts_ms": "5", "data": {"age": 1e2, "country": [1, "a"], "churn": 0.50}}',
